@@ -19,6 +19,12 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Combine one-row tables into one row. They are computed at the same time, without a join."""
+    parts = union_all(summaries)
+    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+
+
 def overall(table: DataFrame, aggregate: Column) -> Column:
     """One aggregate over the whole table, as a value to compare any row with.
 

@@ -1,0 +1,39 @@
+"""A quick first look at a huge table: one scan, and only fixed-size sketches are shuffled."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftgauge.functions.text import column_named
+
+# 2**14 registers: a standard error under 1% in 16 KB.
+SKETCH_BITS = 14
+# With this many counters a frequency is off by under 0.2% of the values.
+COUNTERS = 2000
+
+
+def approx_column_profile(table: DataFrame) -> DataFrame:
+    """Per column: its exact ``value_count``, roughly how many values differ, and the commonest.
+
+    Nulls are ignored. Where no value stands out from the sketch's error, any value is as good a
+    ``top_value`` as another, and the lowest is given with a count of 1.
+    """
+    profiles = []
+    for name in table.columns:
+        text = column_named(name).cast("string")
+        # The distinct-count sketch would skip empty strings, so it is fed hashes.
+        distinct = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
+        # Null is ranked too, so the commonest value is in first or second place.
+        leaders = F.call_function("approx_top_k", text, F.lit(2), F.lit(COUNTERS))
+        top = F.get(F.filter(leaders, lambda leader: leader["item"].isNotNull()), 0)
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(text).alias("value_count"),
+                F.hll_sketch_estimate(distinct).alias("distinct_estimate"),
+                F.coalesce(top["item"], F.min(text)).alias("top_value"),
+                F.coalesce(top["count"], F.least(F.count(text), F.lit(1))).alias(
+                    "top_count_estimate"
+                ),
+            )
+        )
+    return table.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))

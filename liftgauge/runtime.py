@@ -1,5 +1,6 @@
 """Running jobs on a cluster: shared scratch space, checkpoints, caching and concurrent actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,15 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
+def self_contained(function: Callable) -> Callable:
+    """Have Spark send this function's code to its Python workers, instead of only its name.
+
+    Executors then need no copy of this package, so the function must not use anything from it.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def describe_error(error: Exception) -> str:
     """One line that says why a step failed, without the stack trace."""
     if isinstance(error, Py4JJavaError):

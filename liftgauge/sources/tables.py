@@ -65,6 +65,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise
 
 
+def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables of one data folder, by name."""
+    return {name: read_table(spark, folder, name) for name in names}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows. Arrow hands them over, so reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
