@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.operators.merge import latest_per_key
+from liftgauge.operators.totals import union_all
 from liftgauge.sources import storage
 
 COMMIT_NO = "commit_no"
@@ -90,18 +91,20 @@ class KeyedTable:
         return merged.select(self._initial.columns)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, at most one per key, as a version above the current one."""
+        """Insert or replace ``rows``, as a version above the current one.
+
+        They may hold several versions of a row only if ``newest_by`` tells these apart.
+        """
         if version <= self.version():
             raise ValueError(f"version {version} is not newer than the stored table")
         snapshot, pending = self._current()
-        if self._snapshots.numbers() and len(pending) + 1 < self._fold_every:
-            self._changes.write(version, rows.select(self._initial.columns))
-            return
-        changes = rows.withColumn(COMMIT_NO, F.lit(version))
-        if pending:
-            changes = changes.unionByName(self._changes.read(pending))
-        folded = latest_per_key(changes.unionByName(snapshot), self._keys, self._order)
-        self._snapshots.write(version, folded.select(self._initial.columns))
+        versions = [rows.withColumn(COMMIT_NO, F.lit(version))]
+        target = self._changes
+        if not self._snapshots.numbers() or len(pending) + 1 >= self._fold_every:
+            versions += [snapshot, self._changes.read(pending)] if pending else [snapshot]
+            target = self._snapshots
+        latest = latest_per_key(union_all(versions), self._keys, self._order)
+        target.write(version, latest.select(self._initial.columns))
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention policy to expire."""

@@ -13,6 +13,7 @@ from liftgauge.functions.csv_text import is_well_quoted, split_fields
 from liftgauge.functions.dates import exact_date
 from liftgauge.functions.numbers import finite, plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
+from liftgauge.operators.cleaning import require_columns
 
 # Spark's defaults escape quotes with a backslash, trim cells on writing and repair stray quotes.
 WRITE_OPTIONS = {
@@ -68,6 +69,15 @@ def read_text_csv(
     return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
 
 
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str, *, multiline: bool = True
+) -> DataFrame:
+    """Read the columns of ``schema``, found by name. Raises once, naming all that are absent."""
+    fields = StructType.fromDDL(schema)
+    text = read_text_csv(spark, path, null_tokens=[""], multiline=multiline)
+    return require_columns(text, fields.names).select(typed_cells(fields))
+
+
 def read_header(spark: SparkSession, path: str, *, multiline: bool = True) -> list[str]:
     """The column names exactly as the file spells them."""
     try:
@@ -101,11 +111,18 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     )
 
 
-def typed_cell(text: Column, kind: str) -> Column:
-    """Read a cell as ``string``, ``date``, ``double`` or ``bigint``; null if it is not one."""
-    if kind == "double":
-        return finite(plain_number(text))
-    return {"string": null_if_token, "date": exact_date, "bigint": whole_number}[kind](text)
+def typed_cells(fields: StructType) -> list[Column]:
+    """Text columns read as their declared types. A cell that is not of its type becomes null."""
+    readers = {
+        "string": null_if_token,
+        "date": exact_date,
+        "bigint": whole_number,
+        "double": lambda text: finite(plain_number(text)),
+    }
+    return [
+        readers[field.dataType.simpleString()](column_named(field.name)).alias(field.name)
+        for field in fields
+    ]
 
 
 def _is_merely_short(uneven: Column, width: int) -> Column:

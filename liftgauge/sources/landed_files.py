@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftgauge.functions.csv_text import first_record, is_well_quoted, split_fields, split_records
-from liftgauge.sources.csv_files import typed_cell
+from liftgauge.sources.csv_files import typed_cells
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +75,11 @@ def typed_records(files: DataFrame, schema: str) -> DataFrame:
         F.get("cells", F.col("places")[number]).alias(name)
         for number, name in enumerate(fields.names)
     ]
-    values = [
-        typed_cell(F.col(field.name), field.dataType.simpleString()).alias(field.name)
-        for field in fields
-    ]
     return (
         explode_records(parse_files(files, fields.names).withColumn("places", places))
         .where(F.col("record_no").isNotNull())
         .select("file_id", "record_no", *cells)
-        .select("file_id", "record_no", *values)
+        .select("file_id", "record_no", *typed_cells(fields))
     )
 
 
