@@ -11,7 +11,7 @@ from liftgauge.campaigns.metrics import roas_band, roll_up
 from liftgauge.operators.totals import overall, stack, union_all
 from liftgauge.runtime import checkpoint
 from liftgauge.sources.csv_files import read_typed_csv
-from liftgauge.sources.landed_files import rejected_files, typed_records
+from liftgauge.sources.landed_files import read_landing_folder, rejected_files, typed_records
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import SCHEMAS
 
@@ -32,6 +32,12 @@ def load_files(files: DataFrame, output: OutputFolder) -> DataFrame:
     return written["campaign_rows"]
 
 
+def load_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Load a landing folder's CSV files into one typed table, and list those rejected."""
+    output = OutputFolder(spark, output_dir, inputs=[landing_dir])
+    return load_files(read_landing_folder(spark, landing_dir), output)
+
+
 def run_report(
     spark: SparkSession, campaign_csv: str, output_dir: str, *, multiline: bool = True
 ) -> DataFrame:

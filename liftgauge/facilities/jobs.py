@@ -69,6 +69,11 @@ def read_prepared(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def run_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Build the dashboard's table from the two prepared CSV tables in ``data_dir``."""
+    return build_dashboard(**read_prepared(spark, data_dir), output_dir=output_dir)
+
+
 def build_dashboard(hospitals: DataFrame, measures: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``dashboard`` table: the measures under every choice of slicers."""
     table = scorecards.dashboard(register.relate(hospitals, measures))

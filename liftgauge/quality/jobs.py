@@ -15,6 +15,7 @@ from liftgauge.quality.quarantine import with_reasons
 from liftgauge.quality.rules import Rules, read_rules
 from liftgauge.runtime import STEP_ERRORS, cached, checkpoint, describe_error, run_together
 from liftgauge.sources.csv_files import read_text_csv
+from liftgauge.sources.landed_files import read_landing_folder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import small_table
 
@@ -73,6 +74,11 @@ def gate_files(
     return gate.ledger()
 
 
+def gate_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Audit the new CSV files in a landing folder, and load those that do not fail."""
+    return gate_files(read_landing_folder(spark, landing_dir), output_dir)
+
+
 def quarantine_rows(
     table: DataFrame,
     output: OutputFolder,
