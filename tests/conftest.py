@@ -1,10 +1,9 @@
-"""One Spark session for all tests."""
+"""One Spark session for all tests, and the data folders that they share."""
 
 import pytest
 
 from liftgauge.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +17,18 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving, so that any dependence on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return awkward.write_folder(tmp_path_factory.mktemp("empty"), empty=True)

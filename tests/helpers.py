@@ -48,11 +48,6 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
     }
 
 
-def stated_queries(queries: ModuleType, sql: ModuleType) -> list[str]:
-    """The names of the queries whose result is also stated in SQL."""
-    return [name for name in public_functions(queries) if hasattr(sql, name.upper())]
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
