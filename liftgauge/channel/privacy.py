@@ -52,6 +52,8 @@ def publish_rates_only(
             result = desk.result(query)
             leaked = leaked_columns(result)
             if leaked:
+                # Run it all the same, into nothing, to tell its author if it is also broken.
+                result.write.format("noop").mode("append").save()
                 return query.file_path, "blocked", ",".join(leaked), 0, None
             written = output.write_table(table_name, storable(result))
             return query.file_path, "published", None, written.count(), table_name

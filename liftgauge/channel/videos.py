@@ -6,37 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import leading_date
-from liftgauge.functions.numbers import nan_to_null, plain_number, whole_number
-from liftgauge.operators.cleaning import require_columns
-from liftgauge.sources.csv_files import read_text_csv
+from liftgauge.functions.numbers import nan_to_null
+from liftgauge.sources.csv_files import read_typed_csv
+from liftgauge.sources.tables import SCHEMAS
 
 CHANGE_DATE = date(2025, 10, 1)
 BEFORE, AFTER = "Before", "After"
 
-EXPORT_COLUMNS = (
-    "video_title",
-    "publish_date",
-    "impressions",
-    "ctr_percent",
-    "views",
-    "avg_percent_viewed",
-    "subscribers_gained",
-)
-
 
 def read_export_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read an export's seven columns. The date stays text, so a bad one can be shown as it came."""
-    # No reader tokens: a video may well be titled "None" or "NA".
-    text = read_text_csv(spark, path, null_tokens=[""], multiline=multiline)
-    return require_columns(text, EXPORT_COLUMNS).select(
-        "video_title",
-        "publish_date",
-        whole_number(F.col("impressions")).alias("impressions"),
-        plain_number(F.col("ctr_percent")).alias("ctr_percent"),
-        whole_number(F.col("views")).alias("views"),
-        plain_number(F.col("avg_percent_viewed")).alias("avg_percent_viewed"),
-        whole_number(F.col("subscribers_gained")).alias("subscribers_gained"),
-    )
+    return read_typed_csv(spark, path, SCHEMAS["video_export"], multiline=multiline)
 
 
 def tag_periods(export: DataFrame, change_date: date = CHANGE_DATE) -> DataFrame:

@@ -8,6 +8,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ _ARGUMENTS = {
 }
 _POLICY = ("--as-of", "--win-back-days", "--suppress-days")
 
-_JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
+JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "import-videos": (
         channel.import_videos,
         ("export_csv", "output_dir", "--change-date", "--single-line"),
@@ -81,28 +82,29 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, show its outcome and return the exit code."""
-    options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("liftgauge").setLevel(logging.INFO)
     try:
-        limits = {
-            name: options.pop(name)
-            for name in ("as_of", "win_back_days", "suppress_days")
-            if name in options
-        }
-        if limits:
-            options["policy"] = SunsetPolicy(**limits)
+        job, options = parse(argv)
         return _show(job(SparkSession.getActiveSession() or build_session(), **options))
     except STEP_ERRORS as error:
         print(f"error: {describe_error(error)}", file=sys.stderr)
         return COULD_NOT_RUN
 
 
+def parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:
+    """The job that the arguments name, and the keyword arguments to call it with."""
+    options = vars(_parser().parse_args(argv))
+    given = [field.name for field in fields(SunsetPolicy) if field.name in options]
+    if given:
+        options["policy"] = SunsetPolicy(**{name: options.pop(name) for name in given})
+    return options.pop("job"), options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (job, arguments) in _JOBS.items():
+    for name, (job, arguments) in JOBS.items():
         command = commands.add_parser(
             name,
             help=job.__doc__.partition("\n")[0].replace("``", ""),

@@ -67,8 +67,5 @@ def whole_number(text: Column) -> Column:
         F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), text.try_cast("bigint"))
         .when(~text.rlike(rf"\A\s*+[+-]?{_DECIMAL}\s*+\z"), None)
         .when(significant == 0, 0)
-        .when(
-            before_point.between(significant, 19),
-            text.try_cast("decimal(19,0)").try_cast("bigint"),
-        )
+        .when(significant <= before_point, text.try_cast("decimal(19,0)").try_cast("bigint"))
     )

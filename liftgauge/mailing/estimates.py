@@ -41,7 +41,9 @@ def approx_open_delay_percentiles(engagement: DataFrame, sends: DataFrame) -> Da
     Hours count from the start of the send date. Opens timed before that are left out.
     """
     sent_at = F.col("send_date").cast("timestamp_ntz")
-    hours = F.timestamp_diff("MICROSECOND", sent_at, "open_datetime") / _MICROSECONDS_PER_HOUR
+    # Subtraction keeps to the wall clock; ``timestamp_diff`` would pass through the session's zone.
+    seconds = (F.col("open_datetime") - sent_at).cast("decimal(18,6)").cast("double")
+    hours = F.rint(seconds * 1_000_000) / _MICROSECONDS_PER_HOUR
     levels = (50, 90, 99)
     estimates = F.percentile_approx(hours, [level / 100 for level in levels], PERCENTILE_ACCURACY)
     return (

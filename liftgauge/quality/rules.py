@@ -73,7 +73,10 @@ def _parse(text: str) -> dict[str, tuple]:
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
-    rules = json.loads(text, parse_int=float, parse_constant=refuse)
+    try:
+        rules = json.loads(text, parse_int=float, parse_constant=refuse)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
     if not isinstance(rules, dict) or not all(isinstance(rule, dict) for rule in rules.values()):
         raise ValueError("expected an object with one object per column")
     bounds = {column: (rule.get("min"), rule.get("max")) for column, rule in rules.items()}

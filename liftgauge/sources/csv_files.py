@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from liftgauge.errors import InputError
 from liftgauge.functions.csv_text import is_well_quoted, split_fields
 from liftgauge.functions.dates import exact_date
-from liftgauge.functions.numbers import finite, plain_number, whole_number
+from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
 from liftgauge.operators.cleaning import require_columns
+from liftgauge.runtime import run_together
 
 # Spark's defaults escape quotes with a backslash, trim cells on writing and repair stray quotes.
 WRITE_OPTIONS = {
@@ -24,7 +26,14 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {"encoding": "UTF-8", "escape": '"', "unescapedQuoteHandling": "RAISE_ERROR"}
+_READ_OPTIONS = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Null is written as nothing and the empty string as a pair of quotes. Spark keeps the two
+    # apart only if its own word for null is one that no cell holds: a Unicode noncharacter.
+    "nullValue": chr(0xFDD0),
+}
 
 _UNEVEN_RECORD = "_uneven_record"
 
@@ -39,14 +48,16 @@ def read_text_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
-    Empty cells and ``null_tokens`` become null, and short records are filled with nulls. A file
-    without a header or with a repeated name in it raises ``InputError`` at once. A record that is
-    longer than the header or badly quoted fails the first job that reads it.
+    Cells with nothing in them and ``null_tokens`` become null, and short records are filled with
+    nulls. A file with no header, a repeated name in it or an unclosed quote raises ``InputError``
+    at once. A record that is overlong or badly quoted fails the first job that reads it.
 
     ``position`` names an extra column whose values sort in file order. Pass ``multiline=False``
     if no cell holds a line break: Spark can then split one large file across many tasks.
     """
-    header = read_header(spark, path, multiline=multiline)
+    header, _ = run_together(
+        spark, [partial(step, spark, path, multiline) for step in (_header, _require_closed_quotes)]
+    )
     # Spark takes names that differ only in case for the same name, so such files go by position.
     by_position = len({name.lower() for name in header}) < len(header) or "" in header
     names = [f"cell_{number}" for number in range(len(header))] if by_position else header
@@ -74,50 +85,24 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read the columns of ``schema``, found by name. Raises once, naming all that are absent."""
     fields = StructType.fromDDL(schema)
-    text = read_text_csv(spark, path, null_tokens=[""], multiline=multiline)
+    text = read_text_csv(spark, path, null_tokens=(), multiline=multiline)
     return require_columns(text, fields.names).select(typed_cells(fields))
 
 
-def read_header(spark: SparkSession, path: str, *, multiline: bool = True) -> list[str]:
-    """The column names exactly as the file spells them."""
-    try:
-        record = spark.read.csv(path, multiLine=multiline, **_READ_OPTIONS).first()
-    except AnalysisException as error:
-        raise InputError(f"there is no CSV file at {path}") from error
-    if record is None:
-        raise InputError(f"{path} has no header")
-    header = [name or "" for name in record]
-    repeated = [name for name, count in Counter(header).items() if count > 1]
-    if repeated:
-        raise InputError(f"the header of {path} repeats: {', '.join(map(repr, repeated))}")
-    return header
-
-
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written with ``WRITE_OPTIONS`` back into its types.
-
-    Null was written as nothing and the empty string as a pair of quotes. Spark keeps the two
-    apart only if its own name for null is something that no cell says: a Unicode noncharacter.
-    """
+    """Read CSV that was written with ``WRITE_OPTIONS`` back into its types."""
     return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        multiLine=True,
-        lineSep="\n",
-        nullValue="\ufdd0null\ufdd0",
-        mode="FAILFAST",
-        **_READ_OPTIONS,
+        path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **_READ_OPTIONS
     )
 
 
 def typed_cells(fields: StructType) -> list[Column]:
     """Text columns read as their declared types. A cell that is not of its type becomes null."""
     readers = {
-        "string": null_if_token,
+        "string": lambda text: text,
         "date": exact_date,
         "bigint": whole_number,
-        "double": lambda text: finite(plain_number(text)),
+        "double": plain_number,
     }
     return [
         readers[field.dataType.simpleString()](column_named(field.name)).alias(field.name)
@@ -125,6 +110,32 @@ def typed_cells(fields: StructType) -> list[Column]:
     ]
 
 
+def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
+    """The column names exactly as the file spells them; Spark's own reading would mend them."""
+    try:
+        record = spark.read.csv(path, multiLine=multiline, **_READ_OPTIONS).first()
+    except AnalysisException as error:
+        raise InputError(f"there is no CSV file at {path}") from error
+    if record is None:
+        raise InputError(f"{path} has no header")
+    header = [name or "" for name in record]
+    repeated = [name for name, count in Counter(header).items() if count > 1]
+    if repeated:
+        raise InputError(f"the header of {path} repeats: {', '.join(map(repr, repeated))}")
+    return header
+
+
+def _require_closed_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Count quotes, since the parser lets one that is never closed swallow the rest of a file."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unclosed = spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path")
+    if multiline:
+        unclosed = unclosed.groupBy("file_path").count().where(F.col("count") % 2 == 1)
+    example = unclosed.first()
+    if example:
+        raise InputError(f"a quote in {example.file_path} is never closed")
+
+
 def _is_merely_short(uneven: Column, width: int) -> Column:
     """True, unless a record that does not fit the header is overlong or broken: that raises."""
     sound = is_well_quoted(uneven) & (F.size(split_fields(uneven)) <= width)

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from liftgauge.functions.csv_text import first_record, is_well_quoted, split_fields, split_records
+from liftgauge.functions.numbers import finite
+from liftgauge.functions.text import null_if_token
 from liftgauge.sources.csv_files import typed_cells
 
 
@@ -66,20 +68,22 @@ def parse_files(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 def typed_records(files: DataFrame, schema: str) -> DataFrame:
     """The records of all usable files under ``schema``, with ``file_id`` and ``record_no``.
 
-    Columns are found by name in each file's header and others are ignored. A cell that is not of
-    its column's type becomes null.
+    Columns are found by name in each file's header and others are ignored. Reader tokens,
+    infinities and cells that are not of their column's type become null.
     """
     fields = StructType.fromDDL(schema)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in fields.names))
     cells = [
-        F.get("cells", F.col("places")[number]).alias(name)
+        null_if_token(F.get("cells", F.col("places")[number])).alias(name)
         for number, name in enumerate(fields.names)
     ]
+    doubles = [field.name for field in fields if field.dataType == DoubleType()]
     return (
         explode_records(parse_files(files, fields.names).withColumn("places", places))
         .where(F.col("record_no").isNotNull())
         .select("file_id", "record_no", *cells)
         .select("file_id", "record_no", *typed_cells(fields))
+        .withColumns({name: finite(F.col(name)) for name in doubles})
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftgauge.errors import InputError
+from liftgauge.sources import storage
 from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.tables import SCHEMAS, small_table
 
@@ -63,6 +64,9 @@ class LiveTable:
         return batch
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
+        resumable = storage.find(self._changes.sparkSession, self._checkpoint)
+        if self._table.version() >= 0 and not resumable:
+            raise InputError(f"the table cannot be resumed without {self._checkpoint}")
         return (
             self._changes.writeStream.outputMode("update")
             .option("checkpointLocation", self._checkpoint)

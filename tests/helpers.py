@@ -3,13 +3,15 @@
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftgauge.sources.tables import SCHEMAS, small_table
 
@@ -40,6 +42,24 @@ def write_file(path: Path, text: str) -> str:
     return str(path)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def failing(result: DataFrame) -> DataFrame:
+    """The same table, except that any task computing it fails."""
+    return result.where(F.assert_true(F.rand() + 1 < 0, "made to fail").isNull())
+
+
 def public_functions(module: ModuleType) -> dict[str, Callable]:
     return {
         name: function
