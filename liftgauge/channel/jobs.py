@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.channel import lift
@@ -19,9 +19,10 @@ from liftgauge.channel.videos import (
     tag_periods,
     unreadable_dates,
 )
+from liftgauge.operators.totals import side_by_side
 from liftgauge.plans.report import Question, Report, publish
 from liftgauge.plans.saved_sql import SqlDesk, queries_in_folder
-from liftgauge.runtime import checkpoint
+from liftgauge.runtime import cached, checkpoint
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table
 
@@ -40,51 +41,37 @@ class VideoImport:
 
 
 def import_videos(
-    spark: SparkSession,
-    export_csv: str,
-    output_dir: str,
-    change_date: date = CHANGE_DATE,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, export_csv: str, output_dir: str, change_date: date = CHANGE_DATE
 ) -> VideoImport:
     """Import a per-video CSV export, tagging each video Before or After the change date.
 
-    Replaces ``videos`` and ``rejected_videos``, the rows whose date is unreadable. If a required
-    column is absent, nothing is written.
+    Replaces ``videos`` and ``rejected_videos``, the rows whose date is unreadable. Nothing is
+    written if a required column is absent or the file is damaged.
     """
-    export = read_export_csv(spark, export_csv, multiline=multiline)
     output = OutputFolder(spark, output_dir, inputs=[export_csv])
-    rejects, periods = Observation(), Observation()
-
-    # Rejects go first: that pass reads every record, so a damaged file leaves the videos alone.
-    rejected = unreadable_dates(export).observe(rejects, F.count("*").alias("rejected"))
-    output.write_table("rejected_videos", rejected)
-    tagged = tag_periods(export, change_date).observe(
-        periods,
-        F.count("*").alias("loaded"),
-        F.count_if(F.col("period") == BEFORE).alias("before"),
-        F.count_if(F.col("period") == AFTER).alias("after"),
-    )
-    videos = output.write_table("videos", tagged)
-
-    counts = {**periods.get, **rejects.get}
-    log.info("loaded %(loaded)d: %(before)d Before, %(after)d After; %(rejected)d rejected", counts)
-    return VideoImport(videos, **counts)
+    with cached(read_export_csv(spark, export_csv)) as export:
+        videos, rejected = tag_periods(export, change_date), unreadable_dates(export)
+        counts = side_by_side(
+            videos.agg(
+                F.count("*").alias("loaded"),
+                F.count_if(F.col("period") == BEFORE).alias("before"),
+                F.count_if(F.col("period") == AFTER).alias("after"),
+            ),
+            rejected.agg(F.count("*").alias("rejected")),
+        ).first()
+        written = output.write_tables({"videos": videos, "rejected_videos": rejected})
+    log.info("loaded %d videos: %d Before, %d After; rejected %d", *counts)
+    return VideoImport(written["videos"], *counts)
 
 
 def run_report(
-    spark: SparkSession,
-    export_csv: str,
-    output_dir: str,
-    change_date: date = CHANGE_DATE,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, export_csv: str, output_dir: str, change_date: date = CHANGE_DATE
 ) -> Report:
     """Import the export, then publish the eleven rates-only results under ``report``.
 
     The videos table holds raw counts and stays outside that folder, so the folder can be shared.
     """
-    videos = import_videos(spark, export_csv, output_dir, change_date, multiline=multiline).videos
+    videos = import_videos(spark, export_csv, output_dir, change_date).videos
     tallies = checkpoint(lift.roll_up(lift.tally(videos)))
     output = OutputFolder(spark, f"{output_dir}/report", inputs=[export_csv])
     failures = publish(output, standard_questions(videos, tallies), check=require_rates_only)

@@ -43,23 +43,12 @@ _ARGUMENTS = {
     "--preview-rows": {"type": int, "help": "rows to keep of each result"},
     "--key": {"help": "a column that should be unique"},
     "--rules": {"dest": "rules_path", "help": "a JSON file of min and max per column"},
-    "--single-line": {
-        "dest": "multiline",
-        "action": "store_false",
-        "help": "no cell holds a line break, so large files can be read in parallel",
-    },
 }
 _POLICY = ("--as-of", "--win-back-days", "--suppress-days")
 
 JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "import-videos": (
-        channel.import_videos,
-        ("export_csv", "output_dir", "--change-date", "--single-line"),
-    ),
-    "channel-report": (
-        channel.run_report,
-        ("export_csv", "output_dir", "--change-date", "--single-line"),
-    ),
+    "import-videos": (channel.import_videos, ("export_csv", "output_dir", "--change-date")),
+    "channel-report": (channel.run_report, ("export_csv", "output_dir", "--change-date")),
     "channel-questions": (channel.publish_saved_questions, ("sql_dir", "data_dir", "output_dir")),
     "load-email": (mailing.load_database, ("data_dir", "output_dir", *_POLICY)),
     "email-report": (mailing.run_report, ("data_dir", "output_dir", *_POLICY)),
@@ -71,11 +60,11 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "sunset": (mailing.run_sunset, ("data_dir", "output_dir", *_POLICY)),
     "merge-updates": (mailing.merge_updates, ("data_dir", "output_dir")),
     "score-opens": (mailing.score_opens, ("data_dir", "output_dir", "--split-date")),
-    "prepare-facilities": (facilities.prepare, ("register_csv", "output_dir", "--single-line")),
+    "prepare-facilities": (facilities.prepare, ("register_csv", "output_dir")),
     "facility-dashboard": (facilities.run_dashboard, ("data_dir", "output_dir")),
     "load-campaigns": (campaigns.load_folder, ("landing_dir", "output_dir")),
-    "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir", "--single-line")),
-    "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules", "--single-line")),
+    "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir")),
+    "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
     "gate": (quality.gate_folder, ("landing_dir", "output_dir")),
 }
 

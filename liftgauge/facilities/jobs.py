@@ -39,16 +39,12 @@ class Prepared:
     top_rated: int
 
 
-def prepare(
-    spark: SparkSession, register_csv: str, output_dir: str, *, multiline: bool = True
-) -> Prepared:
+def prepare(spark: SparkSession, register_csv: str, output_dir: str) -> Prepared:
     """Clean the landed register and write ``hospitals.csv`` and ``measures.csv``.
 
     Nothing is written if a column is absent or the file is damaged.
     """
-    raw = read_text_csv(
-        spark, register_csv, null_tokens=register.NO_VALUE, position=_POSITION, multiline=multiline
-    )
+    raw = read_text_csv(spark, register_csv, null_tokens=(), position=_POSITION)
     output = OutputFolder(spark, output_dir, inputs=[register_csv])
     with cached(register.clean(register.plain_headers(raw), _POSITION)) as facilities:
         counts = facilities.agg(

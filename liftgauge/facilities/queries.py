@@ -16,6 +16,9 @@ SAVED_SLICERS = {
     "hospital_type": ("General Acute", "Rural Access"),
 }
 
+_RATING = "overall_rating"
+_DASHBOARD_COLUMNS = ("state", "hospital_type", _RATING, "safety_measure_count")
+
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's eighteen kept columns under their clean names, with null for no value."""
@@ -37,8 +40,7 @@ def coerce_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's rating and whether it is a top one. An unrated line is not."""
-    tidy = register.tidy_rows(_raw(spark, data_dir), LINE_NO)
-    return tidy.select(LINE_NO, "overall_rating", "is_top_rated")
+    return register.flag_top_rated(coerce_integer(spark, data_dir).select(LINE_NO, _RATING))
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,67 +67,75 @@ def vertical_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the five measures for every single choice of state and hospital type."""
-    tables = register.split(facility_clean(spark, data_dir))
+    tables = register.split(_facilities(spark, data_dir, *_DASHBOARD_COLUMNS))
     return jobs.build_dashboard(**tables, output_dir=new_run_folder(spark, "dashboard"))
 
 
 def sliced_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures under ``SAVED_SLICERS``."""
-    return scorecards.scorecard(facility_clean(spark, data_dir), slicers=SAVED_SLICERS)
+    facilities = _facilities(spark, data_dir, *_DASHBOARD_COLUMNS)
+    return scorecards.scorecard(facilities, slicers=SAVED_SLICERS)
 
 
 def facility_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facilities each state has, with and without emergency services."""
-    facilities = facility_clean(spark, data_dir)
-    return scorecards.scorecard(facilities, "facility_count", by=["state", "emergency_services"])
+    by = ("state", "emergency_services")
+    return scorecards.scorecard(_facilities(spark, data_dir, *by), "facility_count", by=by)
 
 
 def rated_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facilities of each type are rated, which shows where the ratings are thin."""
-    facilities = facility_clean(spark, data_dir)
+    facilities = _facilities(spark, data_dir, "hospital_type", _RATING)
     return scorecards.scorecard(facilities, "facility_count", "rated_count", by=["hospital_type"])
 
 
 def avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital types ranked by mean star rating."""
-    return scorecards.rating_ranking(facility_clean(spark, data_dir), by="hospital_type")
+    facilities = _facilities(spark, data_dir, "hospital_type", _RATING)
+    return scorecards.rating_ranking(facilities, by="hospital_type")
 
 
 def top_rated_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of owner, the share of its rated facilities with four stars or more."""
-    return scorecards.scorecard(
-        facility_clean(spark, data_dir), "rated_count", "top_rated_share", by=["hospital_ownership"]
-    )
+    by = ["hospital_ownership"]
+    facilities = _facilities(spark, data_dir, *by, _RATING)
+    return scorecards.scorecard(facilities, "rated_count", "top_rated_share", by=by)
 
 
 def avg_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of quality measures in each group, by hospital type."""
-    return scorecards.avg_measure_counts(facility_clean(spark, data_dir))
+    counts = register.MEASURE_COLUMNS.values()
+    return scorecards.avg_measure_counts(_facilities(spark, data_dir, "hospital_type", *counts))
 
 
 def rating_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by mean star rating, with the number of rated hospitals beside each mean."""
-    return scorecards.rating_ranking(facility_clean(spark, data_dir))
+    return scorecards.rating_ranking(_facilities(spark, data_dir, "state", _RATING))
 
 
 def count_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of hospitals under each kind of owner."""
-    return scorecards.count_by(facility_clean(spark, data_dir), "hospital_ownership")
+    facilities = _facilities(spark, data_dir, "hospital_ownership")
+    return scorecards.count_by(facilities, "hospital_ownership")
 
 
 def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of hospitals carries a star rating at all."""
-    return scorecards.rating_coverage(facility_clean(spark, data_dir))
+    return scorecards.rating_coverage(_facilities(spark, data_dir, _RATING))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hospitals spread over the star ratings."""
-    return scorecards.rating_distribution(facility_clean(spark, data_dir))
+    return scorecards.rating_distribution(_facilities(spark, data_dir, _RATING))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of hospitals by ownership, type and emergency services."""
-    return scorecards.category_mix(facility_clean(spark, data_dir))
+    return scorecards.category_mix(_facilities(spark, data_dir, *scorecards.CATEGORIES))
+
+
+def _facilities(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return register.one_per_facility(_raw(spark, data_dir), LINE_NO, only=columns)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cleaning the wide hospital register."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -43,41 +44,46 @@ def plain_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*("_".join(re.findall(r"\w+", name.lower())) for name in raw.columns))
 
 
-def kept_columns(raw: DataFrame, position: str) -> DataFrame:
+def kept_columns(raw: DataFrame, position: str, only: Collection[str] = ()) -> DataFrame:
     """``position`` and the eighteen columns in use, renamed, with null where there is no value.
 
-    Raises once, naming every one of them that is absent.
+    ``only`` narrows them to the id and the clean names given. Raises once, naming every wanted
+    column that is absent.
     """
+    names = {old: new for old, new in KEPT_COLUMNS.items() if not only or new in (KEY, *only)}
     return (
-        raw.transform(cleaning.require_columns, KEPT_COLUMNS)
-        .transform(cleaning.select_rename, {position: position, **KEPT_COLUMNS})
+        raw.transform(cleaning.require_columns, names)
+        .transform(cleaning.select_rename, {position: position, **names})
         .transform(cleaning.null_tokens, NO_VALUE)
     )
 
 
-def tidy_rows(raw: DataFrame, position: str) -> DataFrame:
-    """Every row with its text stripped, its rating and counts as integers, and ``is_top_rated``."""
+def flag_top_rated(rated: DataFrame) -> DataFrame:
+    """Add ``is_top_rated``, which is false for the unrated."""
+    return cleaning.membership_flag(rated, "is_top_rated", "overall_rating", TOP_RATINGS)
+
+
+def one_per_facility(raw: DataFrame, position: str, only: Collection[str] = ()) -> DataFrame:
+    """The ``kept_columns``, stripped and typed, of the first row by ``position`` for each id."""
     return (
-        kept_columns(raw, position)
+        kept_columns(raw, position, only)
         .transform(cleaning.trim_text, TEXT_COLUMNS.values())
+        .transform(cleaning.drop_null_keys, KEY)
+        .transform(cleaning.keep_first, KEY, position)
         .transform(cleaning.coerce_integer, INTEGER_COLUMNS.values())
-        .transform(cleaning.membership_flag, "is_top_rated", "overall_rating", TOP_RATINGS)
     )
 
 
 def clean(raw: DataFrame, position: str) -> DataFrame:
-    """One tidy row per facility: of rows that share an id, the first by ``position``."""
-    return (
-        tidy_rows(raw, position)
-        .transform(cleaning.drop_null_keys, KEY)
-        .transform(cleaning.keep_first, KEY, position)
-        .select(*TEXT_COLUMNS.values(), "overall_rating", "is_top_rated", *MEASURE_COLUMNS.values())
+    """The clean register: nineteen columns, and one row per facility."""
+    return flag_top_rated(one_per_facility(raw, position)).select(
+        *TEXT_COLUMNS.values(), "overall_rating", "is_top_rated", *MEASURE_COLUMNS.values()
     )
 
 
 def split(facilities: DataFrame) -> dict[str, DataFrame]:
     """The ``hospitals`` and ``measures`` tables, which share the facility id."""
-    counts = list(MEASURE_COLUMNS.values())
+    counts = [name for name in facilities.columns if name in MEASURE_COLUMNS.values()]
     groups = {"hospitals": facilities.drop(KEY, *counts).columns, "measures": counts}
     return cleaning.vertical_split(facilities, KEY, groups)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.facilities.register import MEASURE_COLUMNS, TOP_RATINGS
 from liftgauge.functions.rates import safe_divide
-from liftgauge.operators.totals import overall
+from liftgauge.operators.totals import overall, union_all
 
 CATEGORIES = ("hospital_ownership", "hospital_type", "emergency_services")
 
@@ -68,14 +68,15 @@ def dashboard(facilities: DataFrame) -> DataFrame:
     ``slice_by`` is ``all``, ``state``, ``type`` or ``state_type``. It tells a column that is not
     sliced by from one whose value is null.
     """
-    slice_by = F.get(F.lit(["state_type", "state", "type"]), F.grouping_id().cast("int"))
-    sliced = facilities.groupingSets(
-        [("state", "hospital_type"), ("state",), ("hospital_type",)], "state", "hospital_type"
-    ).agg(slice_by.alias("slice_by"), *measures())
-    # Computed apart, because a cube over no rows would have no total row either.
-    total = scorecard(facilities).withColumn("slice_by", F.lit("all"))
-    together = sliced.unionByName(total, allowMissingColumns=True)
-    return together.select("slice_by", *sliced.drop("slice_by").columns)
+    slice_by = F.get(F.lit(["state_type", "state", "type", "all"]), F.grouping_id().cast("int"))
+    cube = facilities.cube("state", "hospital_type").agg(slice_by.alias("slice_by"), *measures())
+    # A cube over no rows lacks even its total, so one of zeros is merged in.
+    zeros = scorecard(facilities.limit(0))
+    return (
+        union_all([cube, zeros.withColumn("slice_by", F.lit("all"))])
+        .groupBy("slice_by", "state", "hospital_type")
+        .agg(*(F.max(name).alias(name) for name in zeros.columns))
+    )
 
 
 def rating_coverage(facilities: DataFrame) -> DataFrame:

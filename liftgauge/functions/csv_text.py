@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|[^",\n]*+)'
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 # A record runs to the next LF or CRLF outside quotes. Empty lines match nothing and drop out.
-_RECORD = r'(?:\A\ufeff)?+((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
+_RECORD = rf'{_BYTE_ORDER_MARK}((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
 
 
 def split_records(content: Column) -> Column:
@@ -23,13 +24,22 @@ def first_record(content: Column) -> Column:
     return F.regexp_extract(content, _RECORD, 1)
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether every quote in a record opens a field, closes it or is doubled inside it."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def is_well_formed(content: Column, width: Column | int | None = None) -> Column:
+    """Whether every quote opens a field, closes it or is doubled inside it.
+
+    With a ``width`` of at least 1, also whether no record has more fields than that.
+    """
+    more_fields = F.lit("") if width is None else (F.lit(width) - 1).cast("string")
+    pattern = F.concat(
+        F.lit(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,{_FIELD}){{0,"),
+        more_fields,
+        F.lit(r"}+(?:\r?\n|\z))*+\z"),
+    )
+    return F.rlike(content, pattern)
 
 
 def split_fields(record: Column) -> Column:
-    """The cells of a well-quoted record, with their quotes taken off."""
+    """The cells of a well-formed record, with their quotes taken off."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(record, ",")

@@ -10,12 +10,12 @@ _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def leading_date(text: Column) -> Column:
     """The valid ``yyyy-MM-dd`` date that the text starts with, whatever follows; else null."""
-    return F.regexp_extract(text, _ISO_DAY, 0).try_cast("date")
+    return F.when(text.rlike(_ISO_DAY), text.substr(1, len("yyyy-MM-dd")).try_cast("date"))
 
 
 def exact_date(text: Column) -> Column:
     """The date if the whole text is a valid ``yyyy-MM-dd``; else null."""
-    return F.regexp_extract(text, rf"{_ISO_DAY}\z", 0).try_cast("date")
+    return F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

@@ -45,7 +45,14 @@ def looks_numeric(text: Column) -> Column:
     for mark in DECORATIONS:
         bare = F.replace(bare, F.lit(mark))
     number = rf"[+-]?(?:{_UNDERSCORED_DECIMAL}|(?i:inf|infinity|nan))"
-    return text.isNotNull() & bare.rlike(rf"\A{PADDING}{number}{PADDING}\z")
+    # Most cells are settled before any copy is made: they start with a letter that neither "inf"
+    # nor "nan" starts with, or they are bare digits.
+    is_word = text.rlike(r"\A(?i:[a-hj-mo-z])")
+    return (
+        F.when(text.rlike(r"\A[0-9]++\.?+[0-9]*+\z"), True)
+        .when(~is_word, bare.rlike(rf"\A{PADDING}{number}{PADDING}\z"))
+        .otherwise(False)
+    )
 
 
 def plain_number(text: Column) -> Column:

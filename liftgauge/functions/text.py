@@ -30,19 +30,28 @@ def column_named(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends. Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_tidy = _starts_visibly(text) & _starts_visibly(text.substr(-1, 1))
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
     """True for null and for text that is only white space. Never null."""
-    return text.isNull() | text.rlike(rf"\A{PADDING}\z")
+    return text.isNull() | (~_starts_visibly(text) & text.rlike(rf"\A{PADDING}\z"))
 
 
 def is_missing(text: Column) -> Column:
     """True for blanks, including those disguised as one of ``MISSING_TOKENS``. Never null."""
-    return text.isNull() | text.rlike(rf"\A{PADDING}(?i:{'|'.join(MISSING_TOKENS)}){PADDING}\z")
+    # Every token starts with "-", "N" or "n". Two range tests spare most cells the pattern.
+    cannot_be = text.between("0", "N") | text.between("O", "n")
+    spelled = text.rlike(rf"\A{PADDING}(?i:{'|'.join(MISSING_TOKENS)}){PADDING}\z")
+    return text.isNull() | (~cannot_be & spelled)
 
 
 def null_if_token(text: Column, tokens: Sequence[str] = READER_TOKENS) -> Column:
     """Null where the cell is exactly one of ``tokens``, otherwise the cell unchanged."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~text.isin(*tokens), text) if tokens else text
+
+
+def _starts_visibly(text: Column) -> Column:
+    """True only if the first character is printable ASCII; far cheaper than any pattern."""
+    return text.between("!", "~")

@@ -18,6 +18,8 @@ from liftgauge.functions.dates import start_of
 from liftgauge.functions.rates import percent
 
 FUNNEL = ("emails_sent", "opens", "clicks")
+KEEP, WIN_BACK, SUPPRESS = "keep", "win_back", "suppress"
+ACTIVE, INACTIVE = "active", "inactive"
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,18 @@ class SunsetPolicy:
         return self.as_of - timedelta(self.suppress_days)
 
     def stage(self) -> Column:
-        """``keep``, ``win_back`` or ``suppress``, from the ``last_open`` column."""
+        """The stage that the ``last_open`` column calls for. An open after ``as_of`` is recent."""
+        last_open = F.col("last_open")
         return (
-            F.when(opened_since(self.win_back_cutoff), "keep")
-            .when(opened_since(self.suppress_cutoff), "win_back")
-            .otherwise("suppress")
+            F.when(last_open >= start_of(self.win_back_cutoff), KEEP)
+            .when(last_open >= start_of(self.suppress_cutoff), WIN_BACK)
+            .otherwise(SUPPRESS)
         )
 
+    def status(self) -> Column:
+        """``inactive`` for those due to be suppressed, else ``active``."""
+        return F.when(self.stage() == SUPPRESS, INACTIVE).otherwise(ACTIVE)
+
 
 DEFAULT_POLICY = SunsetPolicy()
 
@@ -65,20 +72,24 @@ def totals_by_subscriber(engagement: DataFrame) -> DataFrame:
     return engagement.groupBy("subscriber_id").agg(*funnel_counts(), last_open)
 
 
-def open_times(engagement: DataFrame) -> DataFrame:
-    """``subscriber_id`` and, as ``last_open``, the open time of every email opened or clicked.
+def with_totals(subscribers: DataFrame, by_subscriber: DataFrame) -> DataFrame:
+    """Every subscriber with their ``totals_by_subscriber``; the counts are 0 if never mailed."""
+    return subscribers.join(by_subscriber, "subscriber_id", "left").fillna(0, FUNNEL)
 
-    Recency goes by the open time even for a click. Where only recent opens matter, use this
-    instead of ``totals_by_subscriber``: a filter on it reaches the scan.
-    """
-    return engagement.where(_engaged()).select(
-        "subscriber_id", F.col("open_datetime").alias("last_open")
-    )
 
+def with_last_open(
+    subscribers: DataFrame, engagement: DataFrame, since: date | None = None
+) -> DataFrame:
+    """Every subscriber with ``last_open``, the latest open time of an email opened or clicked.
 
-def opened_since(day: date) -> Column:
-    """Whether ``last_open`` is on or after ``day``, with no upper limit; null without an open."""
-    return F.col("last_open") >= start_of(day)
+    Recency goes by the open time even for a click. Where opens before some day make no difference,
+    pass it as ``since``: they are then skipped at the scan, as if they had not happened.
+    """
+    opens = engagement.where(_engaged())
+    if since:
+        opens = opens.where(F.col("open_datetime") >= start_of(since))
+    latest = opens.groupBy("subscriber_id").agg(F.max("open_datetime").alias("last_open"))
+    return subscribers.join(latest, "subscriber_id", "left")
 
 
 def funnel_counts() -> list[Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from liftgauge.runtime import cached, checkpoint
+from liftgauge.runtime import cached, checkpoint, shuffle_partitions
 
 
 def audience_adjusted_open_rate(
@@ -22,38 +22,33 @@ def audience_adjusted_open_rate(
     nobody has more rows than there are sends, and while the bases are few enough to broadcast, a
     sweep shuffles nothing but per-send sums.
     """
+    person = Window.partitionBy("subscriber_id")
     pairs = (
         engagement.groupBy("subscriber_id", "send_id")
         .agg(F.count("*").alias("emails"), F.count_if(F.col("opened") == 1).alias("opens"))
-        .repartition(_shuffle_partitions(engagement), "subscriber_id")
-        .sortWithinPartitions("subscriber_id")
+        .repartition(shuffle_partitions(engagement.sparkSession), "subscriber_id")
+        .withColumn("own_opens", F.sum("opens").over(person))
     )
-    person = Window.partitionBy("subscriber_id")
-    expected = F.sum(F.col("emails") * F.col("base")).over(person)
-    affinity = (F.sum("opens").over(person) + 1) / (expected + 1)
-    reach = F.sum(F.col("emails") * F.col("affinity"))
+    emails, opens = F.col("emails"), F.col("opens")
+    affinity = (F.col("own_opens") + 1) / (F.sum(emails * F.col("base")).over(person) + 1)
+    totals = [F.sum(emails).alias("emails"), F.sum(opens).alias("opens")]
 
     with cached(pairs):
-        bases = checkpoint(
-            pairs.groupBy("send_id").agg((F.sum("opens") / F.sum("emails")).alias("base"))
-        )
-        send_count = bases.count()
+        # A send's reach is the sum of affinity over its emails.
+        sends = checkpoint(pairs.groupBy("send_id").agg(*totals, F.sum(emails).alias("reach")))
+        send_count = sends.count()
         for _ in range(sweeps):
-            by_send = (
+            bases = sends.select("send_id", (opens / F.col("reach")).alias("base"))
+            sends = checkpoint(
                 pairs.join(broadcast_if_small(bases, send_count, broadcast_rows), "send_id")
-                .withColumn("affinity", affinity)
+                .withColumn("reach", emails * affinity)
                 .groupBy("send_id")
+                .agg(*totals, F.sum("reach").alias("reach"), F.max("base").alias("base"))
             )
-            bases = by_send.agg((F.sum("opens") / reach).alias("base"))
-        return checkpoint(
-            by_send.agg(
-                F.sum("emails").alias("emails_sent"),
-                (F.sum("opens") / F.sum("emails")).alias("open_rate"),
-                F.max("base").alias("adjusted_open_rate"),
-                (reach / F.sum("emails")).alias("audience_affinity"),
-            )
-        )
-
-
-def _shuffle_partitions(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sends.select(
+        "send_id",
+        emails.alias("emails_sent"),
+        (opens / emails).alias("open_rate"),
+        F.col("base").alias("adjusted_open_rate"),
+        (F.col("reach") / emails).alias("audience_affinity"),
+    )

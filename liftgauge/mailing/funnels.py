@@ -1,6 +1,6 @@
 """Open and click funnels of the whole list, of campaigns and of acquisition sources.
 
-``by_send`` and ``by_subscriber`` are the totals from ``activity``. A campaign pools all sends with
+``by_send`` and ``people`` are the totals from ``activity``. A campaign pools all the sends with
 its exact name. List-wide rates cover all engagement, also rows of unknown sends or subscribers,
 and comparisons with them use unrounded rates.
 """
@@ -28,12 +28,6 @@ def engagement_summary(by_send: DataFrame) -> DataFrame:
     )
 
 
-def engagement_by_send(by_send: DataFrame, sends: DataFrame) -> DataFrame:
-    """The funnel of each known send."""
-    names = sends.select("send_id", "campaign_name")
-    return names.join(by_send, "send_id").withColumns(funnel_rates())
-
-
 def engagement_by_campaign(by_send: DataFrame, sends: DataFrame) -> DataFrame:
     """The funnel of each campaign on each send date, best open rate first."""
     return (
@@ -45,10 +39,10 @@ def engagement_by_campaign(by_send: DataFrame, sends: DataFrame) -> DataFrame:
     )
 
 
-def engagement_by_source(by_subscriber: DataFrame, subscribers: DataFrame) -> DataFrame:
+def engagement_by_source(people: DataFrame) -> DataFrame:
     """The funnel of each source. ``subscribers_engaged`` counts all who were mailed."""
     return (
-        by_subscriber.join(subscribers, "subscriber_id")
+        people.where(F.col("emails_sent") > 0)
         .groupBy("source")
         .agg(F.count("*").alias("subscribers_engaged"), *pooled_counts())
         .withColumns(funnel_rates())
@@ -79,8 +73,9 @@ def rank_campaigns_by_click_rate(by_send: DataFrame, sends: DataFrame) -> DataFr
 
 def campaigns_below_avg_open_rate(by_send: DataFrame, sends: DataFrame) -> DataFrame:
     """Campaigns whose open rate falls short of the list-wide one, worst first."""
+    counts = ["emails_sent", "opens"]
     return (
-        _beside_whole_list(by_send, sends, "send_id", "campaign_name", ["emails_sent", "opens"])
+        _beside_whole_list(_named(by_send, sends), "campaign_name", counts, by_send)
         .where(_lead_over_list("opens", "emails_sent") < 0)
         .withColumn("open_rate_pct", percent("opens", "emails_sent", 1))
         .withColumn("overall_open_rate_pct", percent("whole.opens", "whole.emails_sent", 1))
@@ -89,11 +84,10 @@ def campaigns_below_avg_open_rate(by_send: DataFrame, sends: DataFrame) -> DataF
     )
 
 
-def sources_above_avg_click_rate(by_subscriber: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Sources whose click rate beats the list-wide one, best first."""
-    counts = ["emails_sent", "clicks"]
+def sources_above_avg_click_rate(people: DataFrame, all_mail: DataFrame) -> DataFrame:
+    """Sources whose click rate beats that of ``all_mail``, totals of any grain; best first."""
     return (
-        _beside_whole_list(by_subscriber, subscribers, "subscriber_id", "source", counts)
+        _beside_whole_list(people, "source", ["emails_sent", "clicks"], all_mail)
         .where(_lead_over_list("clicks", "emails_sent") > 0)
         .withColumn("click_rate_pct", percent("clicks", "emails_sent", 2))
         .withColumn("overall_click_rate_pct", percent("whole.clicks", "whole.emails_sent", 2))
@@ -119,7 +113,7 @@ def campaign_content_diagnosis(
     )
     counts = ["emails_sent", "opens", "clicks"]
     return (
-        _beside_whole_list(by_send, sends, "send_id", "campaign_name", counts)
+        _beside_whole_list(_named(by_send, sends), "campaign_name", counts, by_send)
         .where(F.col("opens") >= min_opens)
         .withColumns({**funnel_rates(), "diagnosis": diagnosis})
         .select("campaign_name", "opens", "open_rate_pct", "ctor_pct", "diagnosis")
@@ -134,19 +128,15 @@ def _lead_over_list(part: str, base: str) -> Column:
     return safe_divide(part, base) - safe_divide(f"whole.{part}", f"whole.{base}")
 
 
+def _named(by_send: DataFrame, sends: DataFrame) -> DataFrame:
+    # A plain equality would add a not-null filter to the scan of engagement. The list-wide sums
+    # have no such filter, and could then no longer share that scan.
+    return by_send.join(sends, by_send["send_id"].eqNullSafe(sends["send_id"]))
+
+
 def _beside_whole_list(
-    totals: DataFrame, dimension: DataFrame, key: str, label: str, counts: Sequence[str]
+    totals: DataFrame, label: str, counts: Sequence[str], all_mail: DataFrame
 ) -> DataFrame:
-    """``counts`` per ``label``, each row with the list-wide counts in the struct ``whole``.
-
-    Unknown keys are carried to the last step. The groups and the list-wide sums then need the
-    same rows, and come from one scan of engagement.
-    """
+    """``counts`` per ``label``, each row with those of ``all_mail`` in the struct ``whole``."""
     sums = [F.sum(name).alias(name) for name in counts]
-    return (
-        totals.join(dimension, key, "left")
-        .groupBy(label)
-        .agg(*sums, F.count(label).alias("known"))
-        .where(F.col("known") > 0)
-        .select(label, *counts, overall(totals, F.struct(*sums)).alias("whole"))
-    )
+    return totals.groupBy(label).agg(*sums).withColumn("whole", overall(all_mail, F.struct(*sums)))

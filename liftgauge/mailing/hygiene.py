@@ -4,8 +4,8 @@ Mailbox providers grade a sender on how its recipients respond, so mailing peopl
 costs inbox placement for everyone else. Someone never mailed, or who has just joined, has no
 open either and counts as quiet.
 
-``opens`` is any table with ``subscriber_id`` and ``last_open``: ``activity.open_times``, or
-``activity.totals_by_subscriber`` where those are at hand anyway.
+``people`` is the subscribers from ``activity.with_totals``. Where only recency matters, the cheaper
+``activity.with_last_open`` will do.
 """
 
 from dataclasses import replace
@@ -14,70 +14,58 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.functions.dates import start_of
 from liftgauge.functions.rates import percent
 from liftgauge.mailing.activity import (
+    ACTIVE,
     DEFAULT_POLICY,
     FUNNEL,
+    INACTIVE,
+    KEEP,
+    SUPPRESS,
     SunsetPolicy,
     funnel_counts,
     funnel_rates,
-    open_times,
-    opened_since,
+    pooled_counts,
     totals_by_subscriber,
+    with_last_open,
+    with_totals,
 )
 from liftgauge.operators.totals import overall, side_by_side
 
-ACTIVE, INACTIVE = "active", "inactive"
 
-
-def quiet_since(subscribers: DataFrame, opens: DataFrame, day: date) -> DataFrame:
-    """The subscribers without an open on or after ``day``. Their stored status plays no role."""
-    return subscribers.join(_openers_since(opens, day), "subscriber_id", "left_anti")
-
-
-def sunset_candidates(
-    subscribers: DataFrame, opens: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def sunset_candidates(people: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY) -> DataFrame:
     """Everyone quiet for long enough to get a win-back mailing, earliest signup first."""
     return (
-        quiet_since(subscribers, opens, policy.win_back_cutoff)
+        people.where(policy.stage() != KEEP)
         .select("subscriber_id", "email", "source", "signup_date", "status")
         .orderBy("signup_date", "subscriber_id")
     )
 
 
-def sunset_by_source(
-    subscribers: DataFrame, opens: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def sunset_by_source(people: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY) -> DataFrame:
     """How many people of each source have been quiet for long enough to be suppressed."""
     name = f"sunset_candidates_{policy.suppress_days}d"
     return (
-        quiet_since(subscribers, opens, policy.suppress_cutoff)
+        people.where(policy.stage() == SUPPRESS)
         .groupBy("source")
         .agg(F.count("*").alias(name))
         .orderBy(F.desc(name))
     )
 
 
-def sunset_stages(
-    subscribers: DataFrame, opens: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every subscriber's ``last_open`` and ``stage``: keep, win_back or suppress."""
-    latest = opens.groupBy("subscriber_id").agg(F.max("last_open").alias("last_open"))
-    return subscribers.join(latest, "subscriber_id", "left").select(
-        "subscriber_id", "email", "last_open", policy.stage().alias("stage")
-    )
+def sunset_stages(people: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every subscriber's ``last_open`` and ``stage``. Their stored status plays no role."""
+    return people.select("subscriber_id", "email", "last_open", policy.stage().alias("stage"))
 
 
 def refresh_status(
-    subscribers: DataFrame, opens: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
+    subscribers: DataFrame, engagement: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The subscribers with ``status`` set from their opens; the old one is ``previous_status``."""
-    openers = _openers_since(opens, policy.suppress_cutoff).withColumn("recent", F.lit(True))
     return (
-        subscribers.withColumn("previous_status", F.col("status"))
-        .join(openers, "subscriber_id", "left")
-        .withColumn("status", _status(F.col("recent")))
+        with_last_open(subscribers, engagement, since=policy.suppress_cutoff)
+        .withColumns({"previous_status": F.col("status"), "status": policy.status()})
         .select(*subscribers.columns, "previous_status")
     )
 
@@ -88,11 +76,10 @@ def status_changes(refreshed: DataFrame) -> DataFrame:
     return refreshed.select("subscriber_id", "previous_status", "status", changed.alias("changed"))
 
 
-def never_opened_by_source(subscribers: DataFrame, by_subscriber: DataFrame) -> DataFrame:
+def never_opened_by_source(people: DataFrame) -> DataFrame:
     """People without a single open, by source: those never mailed and those who did not respond."""
     return (
-        _with_lifetime_totals(subscribers, by_subscriber)
-        .where(F.col("opens") == 0)
+        people.where(F.col("opens") == 0)
         .groupBy("source")
         .agg(
             F.count("*").alias("subscribers"),
@@ -103,11 +90,10 @@ def never_opened_by_source(subscribers: DataFrame, by_subscriber: DataFrame) ->
     )
 
 
-def least_engaged(subscribers: DataFrame, by_subscriber: DataFrame, count: int = 25) -> DataFrame:
+def least_engaged(people: DataFrame, count: int = 25) -> DataFrame:
     """The people with the fewest opens and clicks; among equals, those who were mailed most."""
     return (
-        _with_lifetime_totals(subscribers, by_subscriber)
-        .withColumnRenamed("emails_sent", "emails_received")
+        people.withColumnRenamed("emails_sent", "emails_received")
         .select("subscriber_id", "source", "status", "emails_received", "opens", "clicks")
         .orderBy("opens", "clicks", F.desc("emails_received"), "subscriber_id")
         .limit(count)
@@ -138,16 +124,15 @@ def source_quality_scorecard(
     subscribers: DataFrame, by_subscriber: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rate each source on list share, funnel and recent activity, and count its stale statuses."""
-    true_status = _status(opened_since(policy.suppress_cutoff))
     sources = (
-        _with_lifetime_totals(subscribers, by_subscriber)
+        with_totals(subscribers, by_subscriber)
         .groupBy("source")
         .agg(
             F.count("*").alias("people"),
-            *(F.sum(name).alias(name) for name in FUNNEL),
-            F.count_if(opened_since(policy.win_back_cutoff)).alias("recent"),
-            F.count_if(true_status == INACTIVE).alias("cold"),
-            F.count_if(~true_status.eqNullSafe(F.col("status"))).alias("status_mismatches"),
+            *pooled_counts(),
+            F.count_if(policy.stage() == KEEP).alias("recent"),
+            F.count_if(policy.stage() == SUPPRESS).alias("cold"),
+            F.count_if(~policy.status().eqNullSafe(F.col("status"))).alias("status_mismatches"),
         )
     )
     return sources.withColumns(funnel_rates()).select(
@@ -176,11 +161,11 @@ def open_rate_after_suppression(
     cutoff, and spares people who had not joined yet. It is scored on the sends from that day on.
     """
     then = replace(policy, as_of=decided_on or policy.win_back_cutoff)
-    known_opens = open_times(engagement).where(~opened_since(then.as_of))
+    known_then = engagement.where(F.col("open_datetime") < start_of(then.as_of))
     later_sends = sends.where(F.col("send_date") >= then.as_of)
     later_mail = totals_by_subscriber(engagement.join(later_sends, "send_id", "left_semi"))
 
-    dropped = (F.col("signup_date") < then.as_of) & (F.col("status") == INACTIVE)
+    dropped = (F.col("signup_date") < then.as_of) & (then.stage() == SUPPRESS)
     audiences = [
         F.struct(
             F.lit(audience).alias("audience"),
@@ -189,8 +174,8 @@ def open_rate_after_suppression(
         for audience, belongs in (("kept", ~dropped), ("suppressed", dropped), ("all", F.lit(True)))
     ]
     return (
-        refresh_status(subscribers, known_opens, then)
-        .join(later_mail, "subscriber_id")
+        with_last_open(subscribers, known_then, since=then.suppress_cutoff)
+        .join(later_mail.drop("last_open"), "subscriber_id")
         .agg(F.array(*audiences).alias("audiences"))
         .select(F.inline("audiences"))
         .fillna(0)
@@ -198,18 +183,6 @@ def open_rate_after_suppression(
     )
 
 
-def _openers_since(opens: DataFrame, day: date) -> DataFrame:
-    return opens.where(opened_since(day)).select("subscriber_id").distinct()
-
-
-def _with_lifetime_totals(subscribers: DataFrame, by_subscriber: DataFrame) -> DataFrame:
-    return subscribers.join(by_subscriber, "subscriber_id", "left").fillna(0, FUNNEL)
-
-
-def _status(recent: Column) -> Column:
-    return F.when(recent, ACTIVE).otherwise(INACTIVE)
-
-
 def _status_counts() -> list[Column]:
     return [
         F.count_if(F.col("status") == status).alias(f"{status}_subscribers")

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from liftgauge.mailing import hygiene, report
 from liftgauge.mailing.activity import (
     DEFAULT_POLICY,
+    SUPPRESS,
+    WIN_BACK,
     SunsetPolicy,
-    open_times,
     totals_by_send,
     totals_by_subscriber,
+    with_last_open,
+    with_totals,
 )
 from liftgauge.mailing.propensity import OpenModel, score_quality
 from liftgauge.mailing.tenure import with_tenure
@@ -41,8 +44,7 @@ def load_database(
     """
     tables = read_tables(spark, data_dir, TABLES)
     require_constraints(tables, EMAIL_KEYS)
-    opens = open_times(tables["engagement"])
-    refreshed = hygiene.refresh_status(tables["subscribers"], opens, policy)
+    refreshed = hygiene.refresh_status(tables["subscribers"], tables["engagement"], policy)
     tables["subscribers"] = refreshed.drop("previous_status")
     return hygiene.list_overview(**_output(spark, output_dir, data_dir).write_tables(tables))
 
@@ -54,9 +56,9 @@ def run_report(
     subscribers, sends, engagement = read_tables(spark, data_dir, TABLES).values()
     with (
         cached(totals_by_send(engagement)) as by_send,
-        cached(totals_by_subscriber(engagement)) as by_subscriber,
+        cached(with_totals(subscribers, totals_by_subscriber(engagement))) as people,
     ):
-        inputs = (subscribers, sends, by_send, by_subscriber, policy)
+        inputs = (people, sends, by_send, policy)
         failures = publish(_output(spark, output_dir, data_dir), report.questions(*inputs))
         return Report(checkpoint(report.headline(*inputs)), failures)
 
@@ -84,8 +86,8 @@ def refresh_statuses(
 ) -> DataFrame:
     """Write ``subscribers`` with fresh statuses, and write and return the ``status_changes``."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    opens = open_times(read_table(spark, data_dir, "engagement"))
-    with cached(hygiene.refresh_status(subscribers, opens, policy)) as refreshed:
+    engagement = read_table(spark, data_dir, "engagement")
+    with cached(hygiene.refresh_status(subscribers, engagement, policy)) as refreshed:
         written = _output(spark, output_dir, data_dir).write_tables(
             {
                 "subscribers": refreshed.drop("previous_status"),
@@ -100,13 +102,14 @@ def run_sunset(
 ) -> DataFrame:
     """Write the ``win_back_list`` and the ``suppression_list``; return everyone's ``stages``."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    opens = open_times(read_table(spark, data_dir, "engagement"))
+    engagement = read_table(spark, data_dir, "engagement")
     output = _output(spark, output_dir, data_dir)
-    stages = output.write_table("stages", hygiene.sunset_stages(subscribers, opens, policy))
+    people = with_last_open(subscribers, engagement)
+    stages = output.write_table("stages", hygiene.sunset_stages(people, policy))
     output.write_tables(
         {
-            "win_back_list": stages.where(F.col("stage") == "win_back").drop("stage"),
-            "suppression_list": stages.where(F.col("stage") == "suppress").drop("stage"),
+            "win_back_list": stages.where(F.col("stage") == WIN_BACK).drop("stage"),
+            "suppression_list": stages.where(F.col("stage") == SUPPRESS).drop("stage"),
         }
     )
     return stages

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.rates import safe_divide
+from liftgauge.operators.joins import broadcast_if_small, look_up
 from liftgauge.runtime import checkpoint
 
 # How many emails' worth of belief each estimate puts in the level above it.
@@ -52,7 +53,7 @@ class OpenModel:
         return cls(
             open_rate,
             factors,
-            sources=cells.groupBy("source").agg(source_rate.alias("source_rate")),
+            sources=checkpoint(cells.groupBy("source").agg(source_rate.alias("source_rate"))),
             histories=cells.groupBy("subscriber_id").agg(*counts, exposure),
         )
 
@@ -66,8 +67,8 @@ class OpenModel:
         chance = F.least(own_rate * _look_up(self.tenure_factors, _tenure_band()), F.lit(1.0))
         baseline = _shrink(opens, F.col("emails"), self.open_rate, BASELINE_PRIOR_EMAILS)
         return (
-            emails.join(self.histories, "subscriber_id", "left")
-            .join(self.sources, "source", "left")
+            look_up(emails, self.histories, ["subscriber_id"], spread_by="engagement_id")
+            .join(broadcast_if_small(self.sources, self.sources.count()), "source", "left")
             .fillna({"emails": 0, "opens": 0, "exposure": 0.0, "source_rate": self.open_rate})
             .select(*emails.columns, chance.alias("open_probability"), baseline.alias("baseline"))
         )
@@ -83,6 +84,7 @@ def score_quality(scored: DataFrame) -> DataFrame:
     scorers = F.create_map(F.lit("model"), "open_probability", F.lit("baseline"), "baseline")
     outranked = F.sum(misses).over(Window.partitionBy("scorer").orderBy(score)) - misses / 2
     squared_error = hits * F.pow(1 - score, 2) + misses * F.pow(score, 2)
+    pairs = F.sum(hits).cast("double") * F.sum(misses)
     return (
         scored.select("opened", F.explode(scorers).alias("scorer", "score"))
         .groupBy("scorer", (F.rint(score * 10**_SCORE_PLACES) / 10**_SCORE_PLACES).alias("score"))
@@ -91,8 +93,7 @@ def score_quality(scored: DataFrame) -> DataFrame:
         .groupBy("scorer")
         .agg(
             F.sum(hits + misses).alias("emails"),
-            safe_divide(safe_divide(F.sum(hits * F.col("outranked")), F.sum(hits)), F.sum(misses))
-            .alias("auc"),
+            safe_divide(F.sum(hits * F.col("outranked")), pairs).alias("auc"),
             (F.sum(squared_error) / F.sum(hits + misses)).alias("mean_squared_error"),
         )
     )

@@ -4,10 +4,19 @@ Those that write results put them in a new folder under the cluster's shared one
 place, or other dates and limits, call the functions in ``jobs``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgauge.mailing import affinity, audience, estimates, funnels, growth, hygiene, jobs, tenure
-from liftgauge.mailing.activity import open_times, totals_by_send, totals_by_subscriber
+from liftgauge.mailing.activity import (
+    DEFAULT_POLICY,
+    funnel_counts,
+    totals_by_send,
+    totals_by_subscriber,
+    with_last_open,
+    with_totals,
+)
 from liftgauge.plans.saved_sql import queries_in_table, run_catalog
 from liftgauge.runtime import new_run_folder
 from liftgauge.sources.outputs import OutputFolder
@@ -48,7 +57,7 @@ def engagement_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each acquisition source."""
-    return funnels.engagement_by_source(_by_person(spark, data_dir), _people(spark, data_dir))
+    return funnels.engagement_by_source(_people(spark, data_dir))
 
 
 def ctor_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +72,8 @@ def campaigns_below_avg_open_rate(spark: SparkSession, data_dir: str) -> DataFra
 
 def sources_above_avg_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources whose click rate beats the list-wide rate."""
-    by_person = _by_person(spark, data_dir)
-    return funnels.sources_above_avg_click_rate(by_person, _people(spark, data_dir))
+    all_mail = _emails(spark, data_dir).agg(*funnel_counts())
+    return funnels.sources_above_avg_click_rate(_people(spark, data_dir), all_mail)
 
 
 def rank_campaigns_by_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +88,12 @@ def campaign_content_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New signups per month."""
-    return growth.subscriber_growth_by_month(_people(spark, data_dir))
+    return growth.subscriber_growth_by_month(_subscribers(spark, data_dir))
 
 
 def cumulative_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross size of the list, month by month."""
-    return growth.cumulative_subscribers(_people(spark, data_dir))
+    return growth.cumulative_subscribers(_subscribers(spark, data_dir))
 
 
 def signup_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,32 +103,33 @@ def signup_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sunset_candidates_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber without an open or click in the last 90 days."""
-    return hygiene.sunset_candidates(_people(spark, data_dir), _opens(spark, data_dir))
+    return hygiene.sunset_candidates(_recency(spark, data_dir, DEFAULT_POLICY.win_back_cutoff))
 
 
 def sunset_by_source_180d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers without an open or click in the last 180 days, counted by source."""
-    return hygiene.sunset_by_source(_people(spark, data_dir), _opens(spark, data_dir))
+    return hygiene.sunset_by_source(_recency(spark, data_dir, DEFAULT_POLICY.suppress_cutoff))
 
 
 def never_opened_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who never opened, by source, split into the never mailed and the unresponsive."""
-    return hygiene.never_opened_by_source(_people(spark, data_dir), _by_person(spark, data_dir))
+    return hygiene.never_opened_by_source(_people(spark, data_dir))
 
 
 def list_health_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and inactive subscribers per source, by stored status."""
-    return hygiene.list_health_by_source(_people(spark, data_dir))
+    return hygiene.list_health_by_source(_subscribers(spark, data_dir))
 
 
 def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 least engaged subscribers, with their lifetime counts."""
-    return hygiene.least_engaged(_people(spark, data_dir), _by_person(spark, data_dir))
+    return hygiene.least_engaged(_people(spark, data_dir))
 
 
 def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's list share, funnel, 90-day active rate and stale statuses."""
-    return hygiene.source_quality_scorecard(_people(spark, data_dir), _by_person(spark, data_dir))
+    subscribers = _subscribers(spark, data_dir)
+    return hygiene.source_quality_scorecard(subscribers, _by_person(spark, data_dir))
 
 
 def open_rate_after_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +154,12 @@ def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send paired with everyone who had signed up by its date."""
-    return audience.send_eligibility(_people(spark, data_dir), _sends(spark, data_dir))
+    return audience.send_eligibility(_subscribers(spark, data_dir), _sends(spark, data_dir))
 
 
 def audience_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 random recipients per send, favouring the source that its segment names."""
-    return audience.audience_sample(_people(spark, data_dir), _sends(spark, data_dir))
+    return audience.audience_sample(_subscribers(spark, data_dir), _sends(spark, data_dir))
 
 
 def tenure_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +193,7 @@ def approx_open_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return estimates.approx_open_delay_percentiles(emails, _sends(spark, data_dir))
 
 
-def _people(spark: SparkSession, data_dir: str) -> DataFrame:
+def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
@@ -195,8 +205,12 @@ def _emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "engagement")
 
 
-def _opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_times(_emails(spark, data_dir))
+def _people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_totals(_subscribers(spark, data_dir), _by_person(spark, data_dir))
+
+
+def _recency(spark: SparkSession, data_dir: str, since: date) -> DataFrame:
+    return with_last_open(_subscribers(spark, data_dir), _emails(spark, data_dir), since)
 
 
 def _by_send(spark: SparkSession, data_dir: str) -> DataFrame:

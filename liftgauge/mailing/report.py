@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.mailing import funnels, growth, hygiene
-from liftgauge.mailing.activity import SunsetPolicy
+from liftgauge.mailing.activity import KEEP, SUPPRESS, SunsetPolicy
 from liftgauge.operators.totals import side_by_side
 from liftgauge.plans.report import Question
 
 
 def questions(
-    subscribers: DataFrame,
-    sends: DataFrame,
-    by_send: DataFrame,
-    by_subscriber: DataFrame,
-    policy: SunsetPolicy,
+    people: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
 ) -> list[Question]:
     """The fourteen results, in reading order."""
     return [
@@ -31,7 +27,7 @@ def questions(
         Question(
             "engagement_by_source",
             "How do people respond, by where they signed up?",
-            lambda: funnels.engagement_by_source(by_subscriber, subscribers),
+            lambda: funnels.engagement_by_source(people),
         ),
         Question(
             "ctor_by_campaign",
@@ -46,17 +42,17 @@ def questions(
         Question(
             "sources_above_avg_click_rate",
             "Which sources click more often than the list overall?",
-            lambda: funnels.sources_above_avg_click_rate(by_subscriber, subscribers),
+            lambda: funnels.sources_above_avg_click_rate(people, by_send),
         ),
         Question(
             "subscriber_growth_by_month",
             "How many people joined in each month?",
-            lambda: growth.subscriber_growth_by_month(subscribers),
+            lambda: growth.subscriber_growth_by_month(people),
         ),
         Question(
             "cumulative_subscribers",
             "How many had ever joined by the end of each month?",
-            lambda: growth.cumulative_subscribers(subscribers),
+            lambda: growth.cumulative_subscribers(people),
         ),
         Question(
             "rank_campaigns_by_click_rate",
@@ -66,49 +62,45 @@ def questions(
         Question(
             f"sunset_candidates_{policy.win_back_days}d",
             f"Who has been quiet for {policy.win_back_days} days and is due a win-back mailing?",
-            lambda: hygiene.sunset_candidates(subscribers, by_subscriber, policy),
+            lambda: hygiene.sunset_candidates(people, policy),
         ),
         Question(
             f"sunset_by_source_{policy.suppress_days}d",
             f"Where did the people quiet for {policy.suppress_days} days come from?",
-            lambda: hygiene.sunset_by_source(subscribers, by_subscriber, policy),
+            lambda: hygiene.sunset_by_source(people, policy),
         ),
         Question(
             "never_opened_by_source",
             "Of those without a single open, how many were even mailed?",
-            lambda: hygiene.never_opened_by_source(subscribers, by_subscriber),
+            lambda: hygiene.never_opened_by_source(people),
         ),
         Question(
             "list_health_by_source",
             "What share of each source is marked active?",
-            lambda: hygiene.list_health_by_source(subscribers),
+            lambda: hygiene.list_health_by_source(people),
         ),
         Question(
             "subscriber_profile",
             "Who has responded least to the most mail?",
-            lambda: hygiene.least_engaged(subscribers, by_subscriber),
+            lambda: hygiene.least_engaged(people),
         ),
     ]
 
 
 def headline(
-    subscribers: DataFrame,
-    sends: DataFrame,
-    by_send: DataFrame,
-    by_subscriber: DataFrame,
-    policy: SunsetPolicy,
+    people: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
 ) -> DataFrame:
     """One row: the list-wide funnel, how many campaigns and sources stand out, and who is cold."""
     weak_campaigns = funnels.campaigns_below_avg_open_rate(by_send, sends)
-    strong_sources = funnels.sources_above_avg_click_rate(by_subscriber, subscribers)
+    strong_sources = funnels.sources_above_avg_click_rate(people, by_send)
     return side_by_side(
         funnels.engagement_summary(by_send).drop("total_opens", "total_clicks"),
         weak_campaigns.agg(F.count("*").alias("campaigns_below_average")),
         strong_sources.agg(F.count("*").alias("sources_above_average")),
-        subscribers.join(by_subscriber, "subscriber_id", "left").agg(
+        people.agg(
             F.count("*").alias("subscriber_count"),
-            F.count_if(policy.stage() != "keep").alias(f"cold_{policy.win_back_days}d"),
-            F.count_if(policy.stage() == "suppress").alias(f"cold_{policy.suppress_days}d"),
+            F.count_if(policy.stage() != KEEP).alias(f"cold_{policy.win_back_days}d"),
+            F.count_if(policy.stage() == SUPPRESS).alias(f"cold_{policy.suppress_days}d"),
             F.count_if(F.zeroifnull("opens") == 0).alias("never_opened"),
         ),
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftgauge.operators.joins import look_up
+
 # Interest halves every HALF_LIFE_DAYS, on top of a share that never fades.
 HALF_LIFE_DAYS = 270
 LASTING_INTEREST = 0.25
@@ -16,15 +18,17 @@ _ERROR_TOLERANCE = 1e-10
 
 
 def with_tenure(engagement: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
-    """The emails of known sends and subscribers, with ``tenure_days`` from signup to send.
-
-    Both lookups have one row per key, so adaptive execution can split a hot send or address.
-    """
-    return (
-        engagement.join(sends.select("send_id", "send_date"), "send_id")
-        .join(subscribers.select("subscriber_id", "signup_date", "source"), "subscriber_id")
-        .withColumn("tenure_days", F.datediff("send_date", "signup_date"))
-    )
+    """The emails of known sends and subscribers, with ``tenure_days`` from signup to send."""
+    dated = engagement.join(sends.select("send_id", "send_date"), "send_id")
+    signups = subscribers.select("subscriber_id", "signup_date", "source")
+    return look_up(
+        dated,
+        signups,
+        ["subscriber_id"],
+        spread_by="engagement_id",
+        how="inner",
+        counted_on=engagement,
+    ).withColumn("tenure_days", F.datediff("send_date", "signup_date"))
 
 
 def decay(tenure_days: Column, half_life_days: Column | int = HALF_LIFE_DAYS) -> Column:

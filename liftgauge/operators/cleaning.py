@@ -55,12 +55,10 @@ def drop_null_keys(table: DataFrame, key: str) -> DataFrame:
 def keep_first(table: DataFrame, key: str, position: str) -> DataFrame:
     """One row per key: the one with the lowest ``position``, which must be unique.
 
-    This is an aggregate, so a key with very many rows shrinks to one per task before the shuffle,
-    and columns that the caller goes on to ignore are never read.
+    This is an aggregate, so a key with very many rows shrinks to one per task before the shuffle.
     """
-    others = [name for name in table.columns if name != key]
-    firsts = [F.min_by(column_named(name), position).alias(name) for name in others]
-    return table.groupBy(key).agg(*firsts).select([column_named(name) for name in table.columns])
+    first = F.min_by(F.struct("*"), position).alias("first")
+    return table.groupBy(column_named(key)).agg(first).select("first.*")
 
 
 def vertical_split(

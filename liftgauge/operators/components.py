@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.operators.joins import look_up
 from liftgauge.runtime import checkpoint, self_contained
 
 # At 16 bytes an edge, this much is quicker to finish in memory than by a dozen more passes.
@@ -24,37 +25,36 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ``edges`` has two bigint columns, ``a`` and ``b``. Nodes linked to no other are not returned.
     """
-    labels = checkpoint(_label(edges, edges_per_task, depth=0))
-    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(lowest, "label").select("node", "component")
-
-
-def _label(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
-    """Give each ``node`` a ``label`` that it shares with exactly those it is connected to."""
     edges = checkpoint(
         edges.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    if edges.count() <= edges_per_task:
-        return edges.repartition(1).mapInArrow(_label_in_memory, "node bigint, label bigint")
+    edge_count = edges.count()
+    if edge_count <= edges_per_task:
+        return edges.repartition(1).mapInArrow(_label_in_memory, "node bigint, component bigint")
 
+    # The count falls with every pass, so it seeds fresh luck for each.
+    luckiest = F.min(F.least(_with_luck("a", edge_count), _with_luck("b", edge_count)))["node"]
     neighbours = edges.union(edges.select("b", "a"))
-    luckiest = F.min(F.least(_with_luck("a", depth), _with_luck("b", depth)))["node"]
-    merges = checkpoint(neighbours.groupBy("a").agg(luckiest).toDF("node", "into"))
+    choices = checkpoint(neighbours.groupBy("a").agg(luckiest).toDF("node", "choice"))
+    # A merged group goes by its lowest node, so the lowest of a component lasts to the end.
+    groups = choices.groupBy("choice").agg(F.min("node").alias("group"))
+    merges = checkpoint(look_up(choices, groups, ["choice"], spread_by="node").drop("choice"))
+
     contracted = (
-        edges.join(merges.toDF("a", "new_a"), "a")
-        .join(merges.toDF("b", "new_b"), "b")
+        edges.transform(look_up, merges.toDF("a", "new_a"), ["a"], spread_by="b")
+        .transform(look_up, merges.toDF("b", "new_b"), ["b"], spread_by="a", counted_on=edges)
         .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
     )
-    later = _label(contracted, edges_per_task, depth + 1).withColumnRenamed("node", "into")
-    return merges.join(later, "into", "left").select(
-        "node", F.coalesce("label", "into").alias("label")
+    later = connected_components(contracted, edges_per_task).toDF("group", "component")
+    return look_up(merges, later, ["group"], spread_by="node").select(
+        "node", F.coalesce("component", "group").alias("component")
     )
 
 
-def _with_luck(node: str, depth: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(depth), node).alias("luck"), F.col(node).alias("node"))
+def _with_luck(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("luck"), F.col(node).alias("node"))
 
 
 @self_contained
@@ -71,4 +71,4 @@ def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named
+from liftgauge.operators.joins import look_up
 
 _DIGEST_LENGTH = 64
 
@@ -40,22 +41,24 @@ def repeated_values(table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_original(table: DataFrame, name: str, columns: Sequence[str], position: str) -> DataFrame:
-    """Add ``name``: the ``position`` of the earliest other row that this one repeats, or null.
+def with_originals(table: DataFrame, position: str, **compared: Sequence[str]) -> DataFrame:
+    """Add, per keyword, the ``position`` of the earliest other row that a row repeats, or null.
 
-    Rows are compared on ``columns``, with nulls equal. Only repeated values are joined back.
-    Spark broadcasts them when they turn out to be few, and otherwise splits the hot ones.
+    The keyword names the new column, and its value the columns to compare, with nulls equal. Only
+    the repeated values are joined back.
     """
-    aliases = {column: f"_repeated_{number}" for number, column in enumerate(columns)}
-    repeated = (
-        table.groupBy([column_named(column).alias(alias) for column, alias in aliases.items()])
-        .agg(F.min(position).alias(name), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .drop("_rows")
-    )
-    same = [column_named(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
-    earlier = F.col(name) < F.col(position)
-    return table.join(repeated, [*same, earlier], "left").drop(*aliases.values())
+    marked = table
+    for name, columns in compared.items():
+        repeated = (
+            table.groupBy(*map(column_named, columns))
+            .agg(F.min(position).alias(name), F.count("*").alias("_rows"))
+            .where(F.col("_rows") > 1)
+            .drop("_rows")
+        )
+        marked = look_up(
+            marked, repeated, columns, spread_by=position, nulls_match=True, counted_on=table
+        ).withColumn(name, F.nullif(name, position))
+    return marked
 
 
 def _shorten(text: Column) -> Column:

@@ -1,14 +1,60 @@
-"""Joins beyond a plain equality."""
+"""Joins that stay parallel: on hot keys, on an inequality, and on a table of checked size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_number
+from liftgauge.functions.text import column_named
 from liftgauge.operators.totals import overall
+from liftgauge.runtime import shuffle_partitions
 
 # A million rows of a few numbers make a broadcast table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# A key is hot from this many rows, if it would also fill half of a shuffle partition.
+HOT_ROWS = 10_000
+_MOST_HOT_KEYS = 500
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    nulls_match: bool = False,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table that has one row per key, without sending a hot key to a single task.
+
+    A scan of the key columns finds the hot keys first. Their rows are scattered over all
+    partitions by ``spread_by``, a column that tells rows apart, and only their entries in
+    ``table`` are repeated to match. The result is that of the plain join.
+
+    If ``rows`` is costly to compute, ``counted_on`` is a cheaper table with much the same keys.
+    """
+    fingerprint = F.xxhash64(
+        *(column_named(key).try_cast(rows.schema[key].dataType) for key in keys)
+    )
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot = _hot_values(rows if counted_on is None else counted_on, fingerprint, partitions)
+    if hot:
+        # More lanes than partitions, because some lanes will hash to the same one.
+        is_hot, lanes = fingerprint.isin(hot), 4 * partitions
+        own_lane = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(lanes))).otherwise(0)
+        last_lane = F.when(is_hot, lanes - 1).otherwise(0)
+        rows = rows.withColumn("_lane", own_lane)
+        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        keys = [*keys, "_lane"]
+    if not nulls_match:
+        return rows.join(table, list(keys), how).drop("_lane")
+    aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    same = [column_named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same, how).drop("_lane", *aliases.values())
+
 
 def broadcast_if_small(table: DataFrame, row_count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows; else it joins by shuffle.
@@ -40,3 +86,11 @@ def join_on_or_before(
         .where(F.col(row_date) <= F.col(event_date))
         .drop("_first_month", "_month")
     )
+
+
+def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
+    """The hot values of an expression, from a frequent-items sketch: no rows are shuffled."""
+    leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS))
+    least = F.greatest(F.count("*") / (2 * partitions), F.lit(HOT_ROWS))
+    hot = F.filter("leaders", lambda leader: leader["count"] >= F.col("least"))
+    return rows.agg(leaders.alias("leaders"), least.alias("least")).select(hot["item"]).first()[0]

@@ -11,6 +11,7 @@ from liftgauge.operators.copies import count_copies, repeated_values
 from liftgauge.operators.totals import first_per_group, side_by_side, union_all
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.rules import Rules, is_out_of_range, is_outside
+from liftgauge.runtime import checkpoint
 
 EXAMPLES = 5
 
@@ -118,28 +119,29 @@ def type_problems(
     )
 
 
-def range_problems(table: DataFrame, rules: DataFrame, position: str) -> DataFrame:
-    """Check a table against any number of rule sets in one scan.
+def range_problems(
+    table: DataFrame, rules: DataFrame, position: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Check a table, or just its ``columns``, against any number of rule sets in one scan.
 
     ``rules`` has ``rule_set``, ``column_name``, ``min_value`` and ``max_value``. A rule with
     offenders gives ``out_of_range`` rows for its first few different values. A rule on a column
     that the table lacks gives one ``absent_column`` row.
     """
-    audited = [name for name in table.columns if name != position]
+    audited = columns or [name for name in table.columns if name != position]
     rule = ["rule_set", "column_name"]
-    # Rules meet each distinct number once, not each row.
-    numbers = (
+    offenders = checkpoint(
         melt_cells(table, audited, position)
-        .groupBy("column_name", plain_number(F.col("cell")).alias("value"))
+        .withColumn("value", plain_number(F.col("cell")))
+        .join(rules, "column_name")
+        .where(is_outside(F.col("value"), F.col("min_value"), F.col("max_value")))
+        .groupBy(*rule, "value")
         .agg(
             F.count("*").alias("rows"),
             F.min("position").alias("position"),
             F.min_by("cell", "position").alias("bad_example"),
         )
     )
-    offenders = numbers.join(rules, "column_name").where(
-        is_outside(F.col("value"), F.col("min_value"), F.col("max_value"))
-    )
     out_of_range = (
         first_per_group(offenders, "example_no", EXAMPLES, by=rule, order=["position"])
         .join(offenders.groupBy(rule).agg(F.sum("rows").alias("bad_count")), rule)

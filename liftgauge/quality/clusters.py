@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named, is_missing, strip
 from liftgauge.operators.components import EDGES_PER_TASK, connected_components
+from liftgauge.operators.joins import look_up
 from liftgauge.runtime import checkpoint
 
 
@@ -32,12 +33,12 @@ def duplicate_clusters(
     linked = rows
     for end in "ab":
         shared = (
-            rows.groupBy(end)
+            rows.dropna(subset=end)
+            .groupBy(end)
             .agg(F.min("row").alias(f"first_{end}"), F.count("*").alias("count"))
             .where(F.col("count") > 1)
-            .drop("count")
         )
-        linked = linked.join(shared, end, "left")
+        linked = look_up(linked, shared.drop("count"), [end], spread_by="row", counted_on=rows)
     ends = checkpoint(
         linked.select(
             "row",
@@ -45,13 +46,21 @@ def duplicate_clusters(
             F.greatest("first_a", "first_b").alias("b"),
         )
     )
-    components = connected_components(ends.select("a", "b"), edges_per_task)
-    clustered = ends.join(components, F.col("a") == F.col("node"), "left").select(
-        F.col("row").alias(position), F.coalesce("component", "a").alias("cluster_id")
+
+    components = connected_components(ends, edges_per_task).toDF("a", "cluster_id")
+    groups = checkpoint(
+        ends.groupBy("a")
+        .count()
+        .join(components, "a", "left")
+        .where((F.col("count") > 1) | F.col("cluster_id").isNotNull())
+        .withColumn("cluster_id", F.coalesce("cluster_id", "a"))
     )
-    sizes = clustered.groupBy("cluster_id").count().where(F.col("count") > 1)
-    return clustered.join(sizes, "cluster_id", "left").select(
-        position, "cluster_id", F.coalesce("count", F.lit(1)).alias("cluster_size")
+    sizes = groups.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
+    sized = look_up(groups, sizes, ["cluster_id"], spread_by="a")
+    return look_up(ends, sized, ["a"], spread_by="row").select(
+        F.col("row").alias(position),
+        F.coalesce("cluster_id", "row").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 

@@ -11,14 +11,13 @@ from liftgauge.quality.audit import worst_columns
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name
 from liftgauge.runtime import run_together
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
-from liftgauge.sources.landed_files import explode_records, parse_files
+from liftgauge.sources.landed_files import records
 
 
 def audit_files(files: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each file's ``verdict``, ``exit_code``, ``row_count`` and ``reasons``, on its own columns.
 
-    An unreadable file gets ERROR. Records are spread over the cluster by their content, so that
-    the cells of one very large file are not all checked by the same task.
+    An unreadable file gets ERROR. Equal records are counted first, and their cells checked once.
     """
     copies, cell = F.col("copies"), F.col("cell")
 
@@ -100,8 +99,7 @@ class Gate:
 def _records(files: DataFrame) -> DataFrame:
     """The files' records, as wide as their header and with reader tokens turned into nulls."""
     cells = F.transform("header", lambda _, place: null_if_token(F.get("cells", place)))
-    records = explode_records(parse_files(files))
-    return records.withColumn("cells", F.when(F.col("record_no").isNotNull(), cells))
+    return records(files).withColumn("cells", F.when(F.col("record_no").isNotNull(), cells))
 
 
 def _is_admitted() -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.operators.copies import repeated_values
@@ -42,7 +42,6 @@ def audit_csv(
     rules_path: str | None = None,
     *,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    multiline: bool = True,
 ) -> AuditResult:
     """Audit any CSV file as text, and write ``report.md`` and the ``findings`` table.
 
@@ -50,19 +49,17 @@ def audit_csv(
     """
     try:
         rules = read_rules(spark, rules_path) if rules_path else {}
-        text = read_text_csv(spark, csv_path, position=_POSITION, multiline=multiline)
+        text = read_text_csv(spark, csv_path, position=_POSITION)
         with cached(text):
-            results = _examine(text, key, rules, thresholds)
-            shown = run_together(spark, [result.collect for result in results.values()])
+            found, sections = _examine(text, key, rules, thresholds)
     except STEP_ERRORS as error:
         return AuditResult(Grade.ERROR, describe_error(error))
 
-    sections = dict(zip(results, shown, strict=True))
     output = OutputFolder(spark, output_dir, inputs=[csv_path])
-    written = output.write_table("findings", results["findings"])
+    written = output.write_table("findings", found)
     page = output.write_text("report.md", report.render(csv_path, sections))
     grade = Grade(sections["findings"][0].exit_code)
-    return AuditResult(grade, f"see {page}", written.orderBy("finding_no"))
+    return AuditResult(grade, f"see {page}", written)
 
 
 def gate_files(
@@ -104,8 +101,8 @@ def quarantine_rows(
 
 def _examine(
     text: DataFrame, key: str | None, rules: Rules, thresholds: Thresholds
-) -> dict[str, DataFrame]:
-    """The tables behind the report. Each has at most a few rows per column of the file."""
+) -> tuple[DataFrame, dict[str, list[Row]]]:
+    """The findings, and the rows of each report section: at most a few per column of the file."""
     spark, cells = text.sparkSession, text.drop(_POSITION)
     summary, profile = run_together(
         spark,
@@ -114,18 +111,29 @@ def _examine(
             lambda: checkpoint(checks.column_profile(cells, rules)),
         ],
     )
-    by_example = ["column_name", "example_no"]
-    results = {
-        "findings": checkpoint(findings(summary, profile, rules, thresholds)),
-        "overview": summary,
-        "missing_rates": checks.null_rates(profile, thresholds).orderBy(F.desc("null_rate")),
-        "stray_text": checks.type_problems(text, _POSITION, thresholds, profile).sort(by_example),
-    }
-    if key in cells.columns:
+    found = checkpoint(findings(summary, profile, rules, thresholds))
+
+    def missing_rates() -> list[Row]:
+        rates = checks.null_rates(profile, thresholds).collect()
+        return sorted(rates, key=lambda column: -column.null_rate)
+
+    def duplicate_key() -> list[Row]:
         keys = repeated_values(checks.melt_cells(text, [key], _POSITION), "cell")
-        commonest = keys.orderBy(F.desc("occurrences"), "key_value")
-        results["repeated_keys"] = commonest.limit(REPEATED_KEYS_SHOWN)
-    if rules:
-        listed = small_table(spark, [("", name, *rules[name]) for name in rules], _RULE_TABLE)
-        results["out_of_range"] = checks.range_problems(text, listed, _POSITION).sort(by_example)
-    return results
+        return keys.orderBy(F.desc("occurrences"), "key_value").head(REPEATED_KEYS_SHOWN)
+
+    def stray_text() -> list[Row]:
+        return sorted(checks.type_problems(text, _POSITION, thresholds, profile).collect())
+
+    def out_of_range() -> list[Row]:
+        broken = [row.column_name for row in faults if row.check_name == "out_of_range"]
+        listed = small_table(spark, [("", name, *rules[name]) for name in broken], _RULE_TABLE)
+        return sorted(checks.range_problems(text, listed, _POSITION, broken).collect())
+
+    # Examples cost another pass each, so they are fetched only for checks that found something.
+    faults = found.collect()
+    wanted = {"overview": summary.collect, "missing": missing_rates}
+    for examples in (duplicate_key, stray_text, out_of_range):
+        if any(fault.check_name == examples.__name__ for fault in faults):
+            wanted[examples.__name__] = examples
+    sections = dict(zip(wanted, run_together(spark, list(wanted.values())), strict=True))
+    return found, {"findings": faults, **sections}

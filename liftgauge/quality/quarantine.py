@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftgauge.functions.numbers import looks_numeric
 from liftgauge.functions.text import column_named, is_missing
 from liftgauge.operators.cleaning import require_columns
-from liftgauge.operators.copies import with_original
+from liftgauge.operators.copies import with_originals
 from liftgauge.quality.rules import Rules, is_out_of_range
 
 
@@ -37,8 +37,7 @@ def with_reasons(
     }
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     return (
-        table.transform(with_original, "_same_row", cells, position)
-        .transform(with_original, "_same_key", [key], position)
+        with_originals(table, position, _same_row=cells, _same_key=[key])
         .select(*map(column_named, table.columns), reasons.alias("reasons"))
         .withColumn("reasons", F.nullif("reasons", F.lit("")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions import numbers
 from liftgauge.operators.cleaning import null_tokens
-from liftgauge.operators.copies import repeated_values, with_original
+from liftgauge.operators.copies import repeated_values, with_originals
 from liftgauge.operators.totals import stack, union_all
 from liftgauge.quality import audit, checks, clusters, constraints, jobs, rules, sketches, standards
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
@@ -53,7 +53,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row that is an exact copy of an earlier one, and the line that it copies."""
 
     def copies(_: str, export: DataFrame) -> DataFrame:
-        marked = with_original(export, "first_line_no", export.drop(LINE_NO).columns, LINE_NO)
+        marked = with_originals(export, LINE_NO, first_line_no=export.drop(LINE_NO).columns)
         return marked.select(LINE_NO, "first_line_no").where(F.isnotnull("first_line_no"))
 
     return _per_export(spark, data_dir, copies)

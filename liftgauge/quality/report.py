@@ -12,15 +12,15 @@ SECTIONS = {
         ("row_count", "column_count", "duplicate_rows", "key_column", "key_state",
          "repeated_key_values"),
     ),
-    "missing_rates": ("Missing cells", ("column_name", "missing_count", "pct_missing", "flag")),
-    "repeated_keys": ("Most repeated keys", ("key_value", "occurrences")),
+    "missing": ("Missing cells", ("column_name", "missing_count", "pct_missing", "flag")),
+    "duplicate_key": ("Most repeated keys", ("key_value", "occurrences")),
     "stray_text": ("Text among numbers", ("column_name", "bad_count", "bad_example")),
-    "out_of_range": ("Range rules", ("column_name", "problem", "bad_count", "bad_example")),
+    "out_of_range": ("Values out of range", ("column_name", "bad_count", "bad_example")),
 }
 
 
 def render(source: str, results: Mapping[str, Sequence[Row]]) -> str:
-    """The verdict and its reasons, then a table for each of ``SECTIONS`` that was checked."""
+    """The verdict and its reasons, then a table for each of ``SECTIONS`` that is given."""
     found = results["findings"]
     lines = [f"# Audit of {_escape(source)}: {found[0].verdict}", ""]
     lines += [f"- **{finding.severity}** {_escape(finding.reason)}" for finding in found]
@@ -31,8 +31,6 @@ def render(source: str, results: Mapping[str, Sequence[Row]]) -> str:
 
 
 def _table(records: Sequence[Row], columns: Sequence[str]) -> list[str]:
-    if not records:
-        return ["Nothing found."]
     heading = [column.replace("_", " ") for column in columns]
     body = [[_escape(record[column]) for column in columns] for record in records]
     return [f"| {' | '.join(cells)} |" for cells in (heading, ["---"] * len(columns), *body)]

@@ -46,6 +46,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it outlives lost executors."""
     shared_folder(table.sparkSession)

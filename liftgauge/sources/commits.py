@@ -10,10 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftgauge.operators.merge import latest_per_key
 from liftgauge.operators.totals import union_all
 from liftgauge.sources import storage
+from liftgauge.sources.tables import small_table
 
 COMMIT_NO = "commit_no"
 
@@ -21,9 +23,10 @@ COMMIT_NO = "commit_no"
 class CommitFolder:
     """A folder of numbered commits. It reads as one table, partitioned by ``commit_no``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._schema = schema
 
     def numbers(self) -> list[int]:
         """The finished commits, oldest first."""
@@ -48,7 +51,8 @@ class CommitFolder:
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all finished ones."""
         chosen = self.numbers() if numbers is None else numbers
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.location, chosen))
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.option("basePath", self.path).parquet(*map(self.location, chosen))
 
     def location(self, number: int) -> str:
         """The plain Parquet folder of one commit."""
@@ -66,18 +70,23 @@ class KeyedTable:
 
     def __init__(
         self,
+        spark: SparkSession,
         path: str,
+        schema: StructType,
         keys: Sequence[str],
-        initial: DataFrame,
         *,
         newest_by: Sequence[str] = (),
+        initial: DataFrame | None = None,
         fold_every: int = 50,
     ):
-        self._snapshots = CommitFolder(initial.sparkSession, f"{path}/snapshots")
-        self._changes = CommitFolder(initial.sparkSession, f"{path}/changes")
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._snapshots = CommitFolder(spark, f"{path}/snapshots", schema)
+        self._changes = CommitFolder(spark, f"{path}/changes", schema)
         self._keys = list(keys)
+        self._newest_by = newest_by
         self._initial = initial
-        self._order = [*newest_by, COMMIT_NO]
         self._fold_every = fold_every
 
     def version(self) -> int:
@@ -86,9 +95,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change what the returned table holds."""
-        snapshot, pending = self._current()
-        merged = self._merge(snapshot, self._changes.read(pending)) if pending else snapshot
-        return merged.select(self._initial.columns)
+        snapshot, pending = self._snapshot(), self._pending()
+        if snapshot is None:
+            return small_table(self._spark, [], self._schema.toDDL())
+        if not pending:
+            return snapshot.select(self._schema.names)
+        # Only the changed keys are resolved, so that few changes leave the snapshot unshuffled.
+        changes = self._changes.read(pending)
+        changed = snapshot.join(changes, self._keys, "left_semi")
+        untouched = snapshot.join(changes, self._keys, "left_anti")
+        return untouched.unionByName(self._latest(changed, changes)).select(self._schema.names)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, as a version above the current one.
@@ -97,14 +113,14 @@ class KeyedTable:
         """
         if version <= self.version():
             raise ValueError(f"version {version} is not newer than the stored table")
-        snapshot, pending = self._current()
-        versions = [rows.withColumn(COMMIT_NO, F.lit(version))]
-        target = self._changes
+        versions, target = [rows.withColumn(COMMIT_NO, F.lit(version))], self._changes
+        pending = self._pending()
         if not self._snapshots.numbers() or len(pending) + 1 >= self._fold_every:
-            versions += [snapshot, self._changes.read(pending)] if pending else [snapshot]
+            earlier = [self._snapshot(), self._changes.read(pending) if pending else None]
+            versions += [table for table in earlier if table is not None]
             target = self._snapshots
-        latest = latest_per_key(union_all(versions), self._keys, self._order)
-        target.write(version, latest.select(self._initial.columns))
+        merged = self._latest(*versions) if self._newest_by or len(versions) > 1 else rows
+        target.write(version, merged.select(self._schema.names))
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention policy to expire."""
@@ -116,17 +132,16 @@ class KeyedTable:
             if number < newest
         ]
 
-    def _current(self) -> tuple[DataFrame, list[int]]:
-        """The newest snapshot, and the numbers of the changes that came after it."""
+    def _snapshot(self) -> DataFrame | None:
         newest = self._snapshots.latest()
-        if newest < 0:
-            return self._initial.withColumn(COMMIT_NO, F.lit(newest)), []
-        pending = [number for number in self._changes.numbers() if number > newest]
-        return self._snapshots.read([newest]), pending
-
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Resolve only the changed keys, so that few changes leave the snapshot unshuffled."""
-        changed = changes.select(self._keys)
-        versions = snapshot.join(changed, self._keys, "left_semi").unionByName(changes)
-        untouched = snapshot.join(changed, self._keys, "left_anti")
-        return untouched.unionByName(latest_per_key(versions, self._keys, self._order))
+        if newest >= 0:
+            return self._snapshots.read([newest])
+        return None if self._initial is None else self._initial.withColumn(COMMIT_NO, F.lit(newest))
+
+    def _pending(self) -> list[int]:
+        """The changes that came after the newest snapshot."""
+        newest = self._snapshots.latest()
+        return [number for number in self._changes.numbers() if number > newest]
+
+    def _latest(self, *versions: DataFrame) -> DataFrame:
+        return latest_per_key(union_all(versions), self._keys, [*self._newest_by, COMMIT_NO])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from liftgauge.errors import InputError
-from liftgauge.functions.csv_text import is_well_quoted, split_fields
+from liftgauge.functions.csv_text import is_well_formed, split_records
 from liftgauge.functions.dates import exact_date
 from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
@@ -44,7 +44,6 @@ def read_text_csv(
     *,
     null_tokens: Sequence[str] = READER_TOKENS,
     position: str | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
@@ -52,17 +51,18 @@ def read_text_csv(
     nulls. A file with no header, a repeated name in it or an unclosed quote raises ``InputError``
     at once. A record that is overlong or badly quoted fails the first job that reads it.
 
-    ``position`` names an extra column whose values sort in file order. Pass ``multiline=False``
-    if no cell holds a line break: Spark can then split one large file across many tasks.
+    ``position`` names an extra column whose values sort in file order. Large files are split
+    across tasks, unless a cell holds a line break: then each file has a task of its own.
     """
-    header, _ = run_together(
-        spark, [partial(step, spark, path, multiline) for step in (_header, _require_closed_quotes)]
+    header, multiline = run_together(
+        spark, [partial(look, spark, path) for look in (_header, _has_line_breaks_in_cells)]
     )
     # Spark takes names that differ only in case for the same name, so such files go by position.
     by_position = len({name.lower() for name in header}) < len(header) or "" in header
     names = [f"cell_{number}" for number in range(len(header))] if by_position else header
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN_RECORD)])
-    records = spark.read.csv(
+    # The parser can tell that a record is overlong only if it looks at all of its cells.
+    records = spark.read.option("columnPruning", False).csv(
         path,
         schema=schema,
         header=True,
@@ -80,12 +80,10 @@ def read_text_csv(
     return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: str, *, multiline: bool = True
-) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of ``schema``, found by name. Raises once, naming all that are absent."""
     fields = StructType.fromDDL(schema)
-    text = read_text_csv(spark, path, null_tokens=(), multiline=multiline)
+    text = read_text_csv(spark, path, null_tokens=())
     return require_columns(text, fields.names).select(typed_cells(fields))
 
 
@@ -110,10 +108,10 @@ def typed_cells(fields: StructType) -> list[Column]:
     ]
 
 
-def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
+def _header(spark: SparkSession, path: str) -> list[str]:
     """The column names exactly as the file spells them; Spark's own reading would mend them."""
     try:
-        record = spark.read.csv(path, multiLine=multiline, **_READ_OPTIONS).first()
+        record = spark.read.csv(path, multiLine=True, **_READ_OPTIONS).first()
     except AnalysisException as error:
         raise InputError(f"there is no CSV file at {path}") from error
     if record is None:
@@ -125,20 +123,25 @@ def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
     return header
 
 
-def _require_closed_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
-    """Count quotes, since the parser lets one that is never closed swallow the rest of a file."""
+def _has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Raises if a file does, which the parser would accept."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    unclosed = spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path")
-    if multiline:
-        unclosed = unclosed.groupBy("file_path").count().where(F.col("count") % 2 == 1)
-    example = unclosed.first()
-    if example:
-        raise InputError(f"a quote in {example.file_path} is never closed")
+    worst = (
+        spark.read.text(path)
+        .where(quotes % 2 == 1)
+        .groupBy("_metadata.file_path")
+        .agg((F.count("*") % 2).alias("unclosed"))
+        .orderBy(F.desc("unclosed"))
+        .first()
+    )
+    if worst and worst.unclosed:
+        raise InputError(f"a quote in {worst.file_path} is never closed")
+    return worst is not None
 
 
 def _is_merely_short(uneven: Column, width: int) -> Column:
     """True, unless a record that does not fit the header is overlong or broken: that raises."""
-    sound = is_well_quoted(uneven) & (F.size(split_fields(uneven)) <= width)
+    sound = is_well_formed(uneven, width) & (F.size(split_records(uneven)) <= 1)
     complaint = F.concat(F.lit("CSV record is longer than the header or badly quoted: "), uneven)
     return F.when(uneven.isNull() | sound, True).otherwise(F.raise_error(complaint))
 

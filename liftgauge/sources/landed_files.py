@@ -1,7 +1,7 @@
 """Many landed CSV files, each under its own header, as a table with one row per file.
 
-Such a table has a ``file_id`` and the file's whole ``content``. Files are parsed where they are
-scanned, without a shuffle. For a single export too large for one cell, use ``csv_files``.
+Such a table has a ``file_id`` and the file's whole ``content``. For a single export that is too
+large for one cell, use ``csv_files``.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from liftgauge.functions.csv_text import first_record, is_well_quoted, split_fields, split_records
+from liftgauge.functions.csv_text import first_record, is_well_formed, split_fields, split_records
 from liftgauge.functions.numbers import finite
 from liftgauge.functions.text import null_if_token
+from liftgauge.runtime import shuffle_partitions
 from liftgauge.sources.csv_files import typed_cells
 
+# The records of a larger file are spread over the cluster before their cells are looked at.
+LARGE_FILE_BYTES = 1 << 20
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``.csv`` file in a folder, with its path as ``file_id``.
@@ -30,7 +34,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file, whether it is ``accepted`` and which ``missing_columns`` its header lacks."""
     record = F.col("record")
-    header = F.when(is_well_quoted(record), split_fields(record)).otherwise(F.array())
+    header = F.when(is_well_formed(record), split_fields(record)).otherwise(F.array())
     return (
         files.select("file_id", first_record(F.col("content")).alias("record"))
         .select("file_id", _absent(required, header).alias("missing_columns"))
@@ -38,30 +42,32 @@ def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """Per file, its ``header``, its data ``records`` as arrays of cells, and any ``problem``.
+def records(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """A row per data record: ``file_id``, its ``header``, ``record_no`` from 1 and the ``cells``.
 
-    A problem makes the whole file unusable, and its ``records`` are null.
+    A file without records has one row, with a null ``record_no``. So has a file that cannot be
+    used at all, and ``problem`` says why. Only the records of large files are shuffled.
     """
-    header = F.get("rows", 0)
-    absent = _absent(required, header)
-    problem = (
-        F.when(header.isNull(), "no header")
-        .when(F.col("broken"), "broken quoting")
-        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated header name")
-        .when(
-            F.exists("rows", lambda cells: F.size(cells) > F.size(header)),
-            "record longer than the header",
+
+    def lines(chosen: DataFrame) -> DataFrame:
+        every_line = F.when(F.col("problem").isNull(), split_records(F.col("content")))
+        after_header = F.slice("lines", 2, F.size("lines"))
+        return (
+            _inspect(chosen, required)
+            .select("file_id", "header", "problem", every_line.alias("lines"))
+            .select("*", F.posexplode_outer(after_header).alias("place", "line"))
+            .drop("lines")
         )
-        .otherwise(F.concat(F.lit("missing columns: "), absent))
-    )
-    broken = F.exists("lines", lambda line: line.contains('"') & ~is_well_quoted(line))
-    records = F.when(F.col("problem").isNull(), F.slice("rows", 2, F.size("rows")))
-    return (
-        files.select("file_id", split_records(F.col("content")).alias("lines"))
-        .select("file_id", broken.alias("broken"), F.transform("lines", split_fields).alias("rows"))
-        .withColumn("problem", problem)
-        .select("file_id", header.alias("header"), records.alias("records"), "problem")
+
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    partitions = shuffle_partitions(files.sparkSession)
+    spread = lines(files.where(is_large)).repartition(partitions, "file_id", "place")
+    return spread.union(lines(files.where(~is_large))).select(
+        "file_id",
+        "header",
+        "problem",
+        (F.col("place") + 1).alias("record_no"),
+        split_fields(F.col("line")).alias("cells"),
     )
 
 
@@ -72,15 +78,13 @@ def typed_records(files: DataFrame, schema: str) -> DataFrame:
     infinities and cells that are not of their column's type become null.
     """
     fields = StructType.fromDDL(schema)
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in fields.names))
-    cells = [
-        null_if_token(F.get("cells", F.col("places")[number])).alias(name)
-        for number, name in enumerate(fields.names)
-    ]
+    by_name = F.map_from_arrays(F.slice("header", 1, F.size("cells")), "cells")
+    cells = [null_if_token(F.col("by_name")[name]).alias(name) for name in fields.names]
     doubles = [field.name for field in fields if field.dataType == DoubleType()]
     return (
-        explode_records(parse_files(files, fields.names).withColumn("places", places))
+        records(files, fields.names)
         .where(F.col("record_no").isNotNull())
+        .withColumn("by_name", by_name)
         .select("file_id", "record_no", *cells)
         .select("file_id", "record_no", *typed_cells(fields))
         .withColumns({name: finite(F.col(name)) for name in doubles})
@@ -89,17 +93,26 @@ def typed_records(files: DataFrame, schema: str) -> DataFrame:
 
 def rejected_files(files: DataFrame, schema: str) -> DataFrame:
     """The files that ``typed_records`` leaves out, each with its ``reason``."""
-    parsed = parse_files(files, StructType.fromDDL(schema).names)
-    # A filter would be pushed under the parsing steps and repeat them for every condition.
-    return parsed.select("file_id", F.explode(F.array_compact(F.array("problem"))).alias("reason"))
+    inspected = _inspect(files, StructType.fromDDL(schema).names)
+    # A filter would be pushed under the parsing of the header and repeat it for every condition.
+    reason = F.when(F.col("problem").isNotNull(), F.array("problem"))
+    return inspected.select("file_id", F.explode(reason).alias("reason"))
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """A row per record, with ``record_no`` from 1 and ``cells``. A file without any gets nulls."""
+def _inspect(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add each file's ``header``, and the ``problem`` that makes it unusable, if it has one."""
+    content, header = F.col("content"), F.col("header")
+    malformed = F.when(is_well_formed(content), "record longer than the header")
+    problem = (
+        F.when(F.col("record") == "", "no header")
+        .when(~is_well_formed(content, F.size(header)), malformed.otherwise("broken quoting"))
+        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated header name")
+        .otherwise(F.concat(F.lit("missing columns: "), _absent(required, header)))
+    )
     return (
-        parsed.select("*", F.posexplode_outer("records").alias("record_no", "cells"))
-        .drop("records")
-        .withColumn("record_no", F.col("record_no") + 1)
+        files.withColumn("record", first_record(content))
+        .withColumn("header", split_fields(F.col("record")))
+        .withColumn("problem", problem)
     )
 
 

@@ -7,6 +7,7 @@ order, batch split or restart.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftgauge.campaigns.summaries import daily_roas
 from liftgauge.functions.dates import hour_start
@@ -16,24 +17,24 @@ from liftgauge.mailing.activity import (
     SunsetPolicy,
     funnel_counts,
     funnel_rates,
+    totals_by_send,
     totals_by_subscriber,
 )
 from liftgauge.quality.checks import column_profile
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Thresholds, grade_name
 from liftgauge.quality.rules import Rules
-from liftgauge.sources.tables import small_table
+from liftgauge.sources.commits import KeyedTable
 from liftgauge.streaming.live_table import LiveTable
 
 
 def campaign_funnel(engagement: DataFrame, sends: DataFrame, path: str) -> LiveTable:
     """The open and click funnel of every known send. State is one row per send."""
     funnels = (
-        engagement.join(sends, "send_id")
-        .groupBy("send_id", "campaign_name")
-        .agg(*funnel_counts())
+        sends.select("send_id", "campaign_name")
+        .join(totals_by_send(engagement), "send_id")
         .withColumns(funnel_rates())
     )
-    return LiveTable(funnels, path, ["send_id"])
+    return LiveTable(funnels, _table_like(funnels, path, "send_id"))
 
 
 def subscriber_recency(
@@ -45,12 +46,13 @@ def subscriber_recency(
         .withColumnRenamed("emails_sent", "emails_received")
         .withColumn("stage", policy.stage())
     )
-    return LiveTable(people, path, ["subscriber_id"])
+    return LiveTable(people, _table_like(people, path, "subscriber_id"), large_state=True)
 
 
 def channel_roas(lines: DataFrame, path: str) -> LiveTable:
     """Each channel's daily return on ad spend and its band. State is a row per channel and day."""
-    return LiveTable(daily_roas(lines), path, ["date", "channel"])
+    days = daily_roas(lines)
+    return LiveTable(days, _table_like(days, path, "date", "channel"))
 
 
 def quality_monitor(
@@ -66,7 +68,7 @@ def quality_monitor(
         .where(seen > 0)
         .select("column_name", seen, missing, outside, grade_name(grade).alias("severity"))
     )
-    return LiveTable(columns, path, ["column_name"])
+    return LiveTable(columns, _table_like(columns, path, "column_name"))
 
 
 def updated_engagement(engagement: DataFrame, updates: DataFrame, path: str) -> LiveTable:
@@ -77,7 +79,9 @@ def updated_engagement(engagement: DataFrame, updates: DataFrame, path: str) ->
     """
     unset = {name: F.lit(None).cast(updates.schema[name].dataType) for name in feed.NEWEST_BY}
     initial = engagement.withColumns(unset)
-    return LiveTable(updates, path, feed.KEY, newest_by=feed.NEWEST_BY, initial=initial)
+    spark, schema = initial.sparkSession, initial.schema
+    table = KeyedTable(spark, path, schema, feed.KEY, newest_by=feed.NEWEST_BY, initial=initial)
+    return LiveTable(updates, table)
 
 
 def updated_send_totals(engagement: DataFrame) -> DataFrame:
@@ -111,21 +115,25 @@ def hourly_activity(updates: DataFrame, path: str) -> LiveTable:
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    empty = small_table(
-        updates.sparkSession, [], "hour_start timestamp_ntz, opens bigint, clicks bigint"
+    schema = StructType.fromDDL("hour_start timestamp_ntz, opens bigint, clicks bigint")
+    hours = KeyedTable(updates.sparkSession, path, schema, ["hour_start"])
+    return LiveTable(
+        new_events, hours, to_rows=lambda batch: _add_events(hours.read(), batch), large_state=True
     )
-    return _HourlyCounts(new_events, path, ["hour_start"], initial=empty)
-
-
-class _HourlyCounts(LiveTable):
-    def rows_to_store(self, batch: DataFrame) -> DataFrame:
-        """The hours that the batch's new events fall in, with these added to the stored counts."""
-        added = batch.groupBy(hour_start(F.col("time")).alias("hour_start")).agg(
-            F.count_if(F.col("kind") == "open").alias("new_opens"),
-            F.count_if(F.col("kind") == "click").alias("new_clicks"),
-        )
-        return added.join(self.read(), "hour_start", "left").select(
-            "hour_start",
-            (F.zeroifnull("opens") + F.col("new_opens")).alias("opens"),
-            (F.zeroifnull("clicks") + F.col("new_clicks")).alias("clicks"),
-        )
+
+
+def _add_events(hours: DataFrame, events: DataFrame) -> DataFrame:
+    """The hours that new events fall in, with these added to their stored counts."""
+    added = events.groupBy(hour_start(F.col("time")).alias("hour_start")).agg(
+        F.count_if(F.col("kind") == "open").alias("new_opens"),
+        F.count_if(F.col("kind") == "click").alias("new_clicks"),
+    )
+    return added.join(hours, "hour_start", "left").select(
+        "hour_start",
+        (F.zeroifnull("opens") + F.col("new_opens")).alias("opens"),
+        (F.zeroifnull("clicks") + F.col("new_clicks")).alias("clicks"),
+    )
+
+
+def _table_like(changes: DataFrame, path: str, *keys: str) -> KeyedTable:
+    return KeyedTable(changes.sparkSession, path, changes.schema, keys)

@@ -1,6 +1,7 @@
 """Keeping a stored table current from a stream, exactly once across stops and restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from liftgauge.errors import InputError
 from liftgauge.sources import storage
 from liftgauge.sources.commits import KeyedTable
-from liftgauge.sources.tables import SCHEMAS, small_table
+from liftgauge.sources.tables import SCHEMAS
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -21,30 +30,29 @@ def read_stream(
 
 
 class LiveTable:
-    """A table with one row per key, into which a stream of changed rows is upserted.
+    """A ``KeyedTable`` into which a stream of changed rows is upserted.
 
     ``changes`` is usually a streaming aggregate, of which each batch yields the groups it touched.
-    Where a batch can hold several versions of a row, or an older one can arrive later,
-    ``newest_by`` names the columns that decide. ``initial`` is what the table starts from.
+    ``to_rows`` turns a batch into the table's rows, where they differ. Set ``large_state`` if the
+    groups grow with the data: unless the session chooses a state store, they then live on disk.
 
-    Spark's checkpoint and the table both live under ``path``. A batch becomes the table's version
-    of the same number, so one that is replayed after a stop is recognised and not applied again.
+    Spark's checkpoint is kept beside the table. A batch becomes the table's version of the same
+    number, so one that is replayed after a stop is recognised and not applied again.
     """
 
     def __init__(
         self,
         changes: DataFrame,
-        path: str,
-        keys: Sequence[str],
+        table: KeyedTable,
         *,
-        newest_by: Sequence[str] = (),
-        initial: DataFrame | None = None,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        large_state: bool = False,
     ):
-        if initial is None:
-            initial = small_table(changes.sparkSession, [], changes.schema.toDDL())
         self._changes = changes
-        self._checkpoint = f"{path}/checkpoint"
-        self._table = KeyedTable(f"{path}/table", keys, initial, newest_by=newest_by)
+        self._table = table
+        self._checkpoint = f"{table.path}/checkpoint"
+        self._to_rows = to_rows
+        self._defaults = _STATE_ON_DISK if large_state else {}
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -59,28 +67,39 @@ class LiveTable:
         """Keep applying arrivals until the returned query is stopped."""
         return self._start(processingTime=every)
 
-    def rows_to_store(self, batch: DataFrame) -> DataFrame:
-        """The rows that a batch changes. Subclasses may combine the batch with the stored rows."""
-        return batch
-
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        resumable = storage.find(self._changes.sparkSession, self._checkpoint)
-        if self._table.version() >= 0 and not resumable:
+        spark = self._changes.sparkSession
+        if self._table.version() >= 0 and not storage.find(spark, self._checkpoint):
             raise InputError(f"the table cannot be resumed without {self._checkpoint}")
-        return (
+        writer = (
             self._changes.writeStream.outputMode("update")
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._apply)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with _defaults(spark, self._defaults):
+            return writer.start()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         stored = self._table.version()
         if batch_no == stored + 1:
-            self._table.upsert(batch_no, self.rows_to_store(batch))
+            self._table.upsert(batch_no, self._to_rows(batch))
         elif batch_no == stored:
             # The table has this batch, but Spark must still run it to bring its state up to date.
             batch.write.format("noop").mode("append").save()
         else:
             raise InputError(f"{self._checkpoint} is at batch {batch_no}, the table at {stored}")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -18,7 +18,7 @@ def test_every_argument_is_a_parameter_of_its_job(command):
     words = [command]
     for argument in arguments:
         words.append(argument)
-        if argument.startswith("--") and argument != "--single-line":
+        if argument.startswith("--"):
             words.append("2026-01-01" if argument.endswith(("date", "as-of")) else "5")
     parsed_job, options = cli.parse(words)
     assert parsed_job is job

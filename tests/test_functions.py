@@ -66,7 +66,7 @@ def test_very_long_cells_are_read_whole(spark):
     assert evaluate(spark, text.is_missing, [f"{padding}NA", f"{padding}x"]) == [True, False]
     assert evaluate(spark, numbers.looks_numeric, [f"{digits}1", f"{digits}x"]) == [True, False]
     quoted = '"' + 'a""\n' * 200_000
-    assert evaluate(spark, csv_text.is_well_quoted, [f'{quoted}"', quoted]) == [True, False]
+    assert evaluate(spark, csv_text.is_well_formed, [f'{quoted}"', quoted]) == [True, False]
 
 
 def test_undefined_quotients_are_null(spark):
@@ -123,4 +123,4 @@ def test_csv_text_gives_back_what_was_written(spark, files, line_end):
 
 def test_stray_quotes_are_broken_quoting(spark):
     records = ['a,"b""c",', '"a"b', 'a"b', '"a', ' "a"']
-    assert evaluate(spark, csv_text.is_well_quoted, records) == [True] + [False] * 4
+    assert evaluate(spark, csv_text.is_well_formed, records) == [True] + [False] * 4

@@ -6,7 +6,7 @@ import pytest
 
 from liftgauge.errors import InputError
 from liftgauge.mailing import funnels, hygiene, jobs, queries, sql
-from liftgauge.mailing.activity import SunsetPolicy, open_times
+from liftgauge.mailing.activity import SunsetPolicy, with_last_open
 from liftgauge.mailing.updates import apply_updates
 from liftgauge.runtime import STEP_ERRORS
 from liftgauge.sources.tables import read_table, read_tables, small_table
@@ -56,7 +56,7 @@ def test_recency_goes_by_the_open_time_from_the_start_of_the_cutoff_day(spark):
     ]
     emails = table(spark, "engagement", [(n, 1, n, *case[:4]) for n, case in enumerate(cases)])
     people = table(spark, "subscribers", [(n, "e", policy.as_of, "s", "active") for n in range(7)])
-    stages = hygiene.sunset_stages(people, open_times(emails), policy).orderBy("subscriber_id")
+    stages = hygiene.sunset_stages(with_last_open(people, emails), policy).orderBy("subscriber_id")
     assert [row.stage for row in stages.collect()] == [case[4] for case in cases] + ["suppress"]
 
 

@@ -13,7 +13,7 @@ from liftgauge.operators.components import EDGES_PER_TASK, connected_components
 from liftgauge.sources.tables import small_table
 from tests import by_hand
 from tests.awkward import NAN
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, configured, rows
 
 
 def test_every_missing_column_is_named_and_case_matters(spark):
@@ -73,6 +73,25 @@ def test_the_date_join_equals_the_nested_loop(spark):
     )
 
 
+@pytest.mark.parametrize(("hot_key", "nulls_match"), [(7, False), (None, False), (None, True)])
+def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, hot_key, nulls_match):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    facts = spark.range(60_000).withColumn("key", key)
+    labels = {None: "nothing", **{number: str(number) for number in range(7, 60_000, 2)}}
+    table = small_table(spark, labels.items(), "key int, label string")
+    plain_shuffle = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, plain_shuffle):
+        joined = joins.look_up(facts, table, ["key"], spread_by="id", nulls_match=nulls_match)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(60_000))
+    labels[None] = "nothing" if nulls_match else None
+    assert all(row.label == labels.get(row.key) for row in found)
+    assert max(Counter(row.task for row in found).values()) < 60_000 / 5
+
+
 def test_an_upsert_replaces_values_even_with_nulls(spark):
     stored = small_table(spark, [(1, "old"), (2, "same"), (3, None)], "id int, note string")
     changes = small_table(spark, [(1, None), (2, "same"), (4, None)], "id int, note string")

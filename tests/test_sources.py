@@ -57,12 +57,12 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_text_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, multiline):
+@pytest.mark.parametrize("cell", ["x", '"x\ny"'])
+def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, cell):
     for name, numbers in (("1.csv", range(50)), ("2.csv", range(50, 900))):
-        write_file(tmp_path / name, "n,m\n" + "".join(f"{number},x\n" for number in numbers))
+        write_file(tmp_path / name, "n,m\n" + "".join(f"{number},{cell}\n" for number in numbers))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        table = read_text_csv(spark, str(tmp_path), position="at", multiline=multiline)
+        table = read_text_csv(spark, str(tmp_path), position="at")
         assert [int(row.n) for row in table.orderBy("at").collect()] == list(range(900))
 
 
@@ -130,9 +130,11 @@ def test_an_unfinished_commit_is_invisible_and_then_redone(spark, tmp_path):
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_changes_and_snapshots(spark, tmp_path):
-    schema = "id int, at int, note string"
+    path, schema = str(tmp_path), "id int, at int, note string"
     initial = small_table(spark, [(1, None, "start"), (9, None, "untouched")], schema)
-    stored = KeyedTable(str(tmp_path), ["id"], initial, newest_by=["at"], fold_every=3)
+    stored = KeyedTable(
+        spark, path, initial.schema, ["id"], newest_by=["at"], initial=initial, fold_every=3
+    )
     batches = [
         [(1, 5, "a"), (1, 4, "older in the same batch")],
         [(1, 3, "late"), (2, 1, "new")],

@@ -91,6 +91,6 @@ def test_a_running_stream_keeps_the_table_current(spark, awkward_dir, tmp_path):
 def test_a_table_without_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):
     lines = read_stream(spark, awkward_dir, "campaign_rows")
     jobs.channel_roas(lines, f"{tmp_path}/first").catch_up()
-    shutil.copytree(tmp_path / "first" / "table", tmp_path / "second" / "table")
+    shutil.copytree(tmp_path / "first" / "snapshots", tmp_path / "second" / "snapshots")
     with pytest.raises(InputError, match="checkpoint"):
         jobs.channel_roas(lines, f"{tmp_path}/second").catch_up()
