@@ -65,6 +65,11 @@ def with_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(ratios)
 
 
+def profit() -> Column:
+    """Revenue less spend."""
+    return (hundredths(F.col("revenue")) - hundredths(F.col("spend"))) / 100
+
+
 def roas_band() -> Column:
     """``profitable`` where ``roas`` reaches break-even, ``underwater`` below it, else null."""
     roas = F.col("roas")

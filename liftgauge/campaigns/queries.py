@@ -17,6 +17,11 @@ def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.channel_summary(_lines(spark, data_dir))
 
 
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of spend, impressions and revenue, and its profit or loss."""
+    return summaries.channel_mix(_lines(spark, data_dir))
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate, revenue per conversion and return on ad spend for each segment."""
     return summaries.segment_summary(_lines(spark, data_dir))
@@ -62,6 +67,11 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.spend_response(_lines(spark, data_dir))
 
 
+def budget_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where one more dollar would pay for itself, and where spend should be cut."""
+    return response.budget_moves(_lines(spark, data_dir))
+
+
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report from the stored ad lines, and list its tables with their sizes."""
     output = OutputFolder(spark, new_run_folder(spark, "campaign-report"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.campaigns.metrics import BREAK_EVEN_ROAS
 from liftgauge.campaigns.summaries import PAIR
 from liftgauge.functions.numbers import is_finite
 
@@ -14,8 +15,29 @@ def spend_response(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
     Its slope, ``elasticity``, is the percentage by which revenue rises with 1% more spend. Lines
     need both labels and positive amounts. The fit is null with too few lines, or if either amount
-    never varies. It is one aggregation: only six running moments per pair are shuffled.
+    never varies. It is one aggregation: only a few running moments per pair are shuffled.
     """
+    return _fit(lines, min_lines).drop("roas")
+
+
+def budget_moves(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """For each fitted pair, what one more dollar would bring, and whether to ``raise`` or ``cut``.
+
+    Under the fitted curve that ``marginal_roas`` is elasticity times ROAS. A pair can be profitable
+    on average and still lose money on its last dollar.
+    """
+    marginal = F.col("marginal_roas")
+    return (
+        _fit(lines, min_lines)
+        .where(F.col("elasticity").isNotNull())
+        .select(*PAIR, "roas", "elasticity")
+        .withColumn("marginal_roas", F.col("elasticity") * F.col("roas"))
+        .withColumn("move", F.when(marginal >= BREAK_EVEN_ROAS, "raise").otherwise("cut"))
+        .orderBy(marginal.desc())
+    )
+
+
+def _fit(lines: DataFrame, min_lines: int) -> DataFrame:
     spend, revenue = F.col("spend"), F.col("revenue")
     logs = F.col("log_revenue"), F.col("log_spend")
     varies = (F.min(spend) < F.max(spend)) & (F.min(revenue) < F.max(revenue))
@@ -30,5 +52,6 @@ def spend_response(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
             F.when(fitted, F.regr_slope(*logs)).alias("elasticity"),
             F.when(fitted, F.regr_intercept(*logs)).alias("intercept"),
             F.when(fitted, F.regr_r2(*logs)).alias("r_squared"),
+            (F.sum(revenue) / F.sum(spend)).alias("roas"),
         )
     )

@@ -32,6 +32,13 @@ SELECT channel, spend, impressions, clicks, conversions, revenue, roas, cpa, con
 FROM {_summary("channel")}
 """
 
+CHANNEL_MIX = f"""
+SELECT channel, spend / nullif(sum(spend) OVER (), 0) AS spend_share,
+       impressions / nullif(sum(impressions) OVER (), 0) AS impressions_share,
+       revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share, revenue - spend AS profit
+FROM {_summary("channel")}
+"""
+
 SEGMENT_SUMMARY = f"""
 SELECT segment, clicks, conversions, revenue, spend, conversion_rate, revenue_per_conversion, roas
 FROM {_summary("segment")}
@@ -100,16 +107,25 @@ FROM (SELECT 'kpi' AS section, * FROM {_summary()}
       UNION ALL BY NAME SELECT side AS section, * FROM ({TOP_BOTTOM_PERFORMERS}))
 """
 
-SPEND_RESPONSE_MODEL = """
+_FITS = """(
+    SELECT channel, segment, count(*) AS rows_used, sum(revenue) / sum(spend) AS roas,
+           count(*) >= 30 AND count(DISTINCT spend) > 1 AND count(DISTINCT revenue) > 1 AS fitted,
+           regr_slope(ln(revenue), ln(spend)) AS slope,
+           regr_intercept(ln(revenue), ln(spend)) AS constant,
+           regr_r2(ln(revenue), ln(spend)) AS explained
+    FROM campaign_rows
+    WHERE channel IS NOT NULL AND segment IS NOT NULL
+      AND spend > 0 AND revenue > 0 AND isfinite(spend) AND isfinite(revenue)
+    GROUP BY ALL)"""
+
+SPEND_RESPONSE_MODEL = f"""
 SELECT channel, segment, rows_used, if(fitted, slope, NULL) AS elasticity,
        if(fitted, constant, NULL) AS intercept, if(fitted, explained, NULL) AS r_squared
-FROM (SELECT channel, segment, count(*) AS rows_used,
-             count(*) >= 30 AND count(DISTINCT spend) > 1 AND count(DISTINCT revenue) > 1 AS fitted,
-             regr_slope(ln(revenue), ln(spend)) AS slope,
-             regr_intercept(ln(revenue), ln(spend)) AS constant,
-             regr_r2(ln(revenue), ln(spend)) AS explained
-      FROM campaign_rows
-      WHERE channel IS NOT NULL AND segment IS NOT NULL
-        AND spend > 0 AND revenue > 0 AND isfinite(spend) AND isfinite(revenue)
-      GROUP BY ALL)
+FROM {_FITS}
+"""
+
+BUDGET_MOVES = f"""
+SELECT channel, segment, roas, slope AS elasticity, slope * roas AS marginal_roas,
+       if(marginal_roas >= 1, 'raise', 'cut') AS move
+FROM {_FITS} WHERE fitted
 """

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftgauge.campaigns.metrics import AMOUNTS, MONEY, RATIOS, revenue_change, roas_band, summarise
+from liftgauge.campaigns.metrics import (
+    AMOUNTS,
+    MONEY,
+    RATIOS,
+    profit,
+    revenue_change,
+    roas_band,
+    summarise,
+)
 from liftgauge.functions.dates import month_label, month_start
 from liftgauge.functions.numbers import nan_to_null
 from liftgauge.functions.rates import safe_divide
-from liftgauge.operators.totals import stack
+from liftgauge.operators.totals import overall, stack
 
 PAIR = ("channel", "segment")
 
@@ -21,6 +29,22 @@ def channel_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def channel_mix(lines: DataFrame) -> DataFrame:
+    """What each channel takes and gives, as shares of all channels, and its profit; worst first."""
+    shared = ("spend", "impressions", "revenue")
+    channels = summarise(lines, ["channel"])
+    totals = overall(channels, F.struct(*(F.sum(name).alias(name) for name in shared)))
+    return (
+        channels.withColumn("totals", totals)
+        .select(
+            "channel",
+            *(safe_divide(name, f"totals.{name}").alias(f"{name}_share") for name in shared),
+            profit().alias("profit"),
+        )
+        .orderBy("profit")
+    )
+
+
 def segment_summary(lines: DataFrame) -> DataFrame:
     """How well and how profitably each customer segment converts, best conversion rate first."""
     amounts = ("clicks", "conversions", "revenue", "spend")
@@ -43,14 +67,13 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 
 def channel_segment_trend(lines: DataFrame) -> DataFrame:
     """Each channel and segment pair month by month, with its profit per conversion."""
-    profit = F.col("revenue") - F.col("spend")
     return _by_month(lines, *PAIR).select(
         *PAIR,
         "month",
         "spend",
         "revenue",
         "roas",
-        safe_divide(profit, "conversions").alias("net_per_conversion"),
+        safe_divide(profit(), "conversions").alias("net_per_conversion"),
         revenue_change(within=PAIR).alias("mom_revenue_change"),
     )
 

@@ -99,6 +99,28 @@ def months_above_overall_ctr(tallies: DataFrame) -> DataFrame:
     return _as_monthly_result(months.where(F.col("rate") > F.col("overall")))
 
 
+def lift_year_over_year(tallies: DataFrame) -> DataFrame:
+    """Each month after the change against the same month a year earlier, if that came before it.
+
+    A lift that is only the time of year vanishes in this comparison.
+    """
+    after = F.col("period") == AFTER
+    month = F.when(after, F.col("month")).otherwise(F.add_months("month", 12))
+    rates = tallies.groupBy(month.alias("month")).agg(
+        weighted_ctr(~after).alias("before"), weighted_ctr(after).alias("after")
+    )
+    return (
+        rates.dropna()
+        .select(
+            month_label("month").alias("month"),
+            F.round("before", 2).alias("year_earlier_ctr"),
+            F.round("after", 2).alias("weighted_ctr_percent"),
+            F.round(percent_change(F.col("before"), F.col("after")), 1).alias("lift_percent"),
+        )
+        .orderBy("month")
+    )
+
+
 def retention_by_period(tallies: DataFrame) -> DataFrame:
     """The mean share of a video that viewers watched, unweighted."""
     return _by_period(tallies, avg_percent_viewed=F.round(_mean("avg_percent_viewed"), 1))

@@ -71,6 +71,11 @@ def months_above_overall_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.months_above_overall_ctr(_tallies(spark, data_dir))
 
 
+def lift_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lift of each month after the change over the same month a year earlier."""
+    return lift.lift_year_over_year(_tallies(spark, data_dir))
+
+
 def lift_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift with and without the most-shown hundredth of videos."""
     return robustness.lift_without_outliers(period_tag(spark, data_dir))

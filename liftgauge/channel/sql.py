@@ -60,6 +60,17 @@ SELECT month, {_rounded("rate", 2)} AS weighted_ctr_percent FROM months
 
 MONTHS_ABOVE_OVERALL_CTR = f"{WEIGHTED_CTR_BY_MONTH} WHERE rate > (SELECT {_RATE} FROM videos)"
 
+LIFT_YEAR_OVER_YEAR = f"""{_TABLES},
+sides AS (
+    SELECT period, date_trunc('month', publish_date) AS start, {_RATE} AS rate
+    FROM videos GROUP BY ALL HAVING rate IS NOT NULL)
+SELECT strftime(late.start, '%Y-%m') AS month, {_rounded("early.rate", 2)} AS year_earlier_ctr,
+       {_rounded("late.rate", 2)} AS weighted_ctr_percent,
+       {_rounded("100 * late.rate / nullif(early.rate, 0) - 100", 1)} AS lift_percent
+FROM sides early JOIN sides late ON late.start = early.start + INTERVAL 1 YEAR
+WHERE early.period = 'Before' AND late.period = 'After'
+"""
+
 RETENTION_BY_PERIOD = f"""{_TABLES}
 SELECT period, {_rounded("mean_viewed", 1)} AS avg_percent_viewed FROM periods
 """

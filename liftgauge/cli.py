@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftgauge import catalog
 from liftgauge.campaigns import jobs as campaigns
 from liftgauge.channel import jobs as channel
 from liftgauge.facilities import jobs as facilities
@@ -22,11 +23,14 @@ from liftgauge.plans.report import Report
 from liftgauge.quality import jobs as quality
 from liftgauge.runtime import STEP_ERRORS, describe_error
 from liftgauge.session import build_session
+from liftgauge.streaming import standard as streaming
 
 COULD_NOT_RUN = 2
 
 # Every argument is stored under the name of the job parameter that it sets.
 _ARGUMENTS = {
+    "query": {"choices": list(catalog.queries()), "metavar": "query", "help": "one of %(choices)s"},
+    "table": {"choices": list(streaming.LIVE_TABLES)},
     "export_csv": {"help": "the per-video export: a CSV file or a folder of them"},
     "register_csv": {"help": "the hospital register: a CSV file or a folder of them"},
     "campaign_csv": {"help": "the ad lines: a CSV file or a folder of them"},
@@ -43,6 +47,8 @@ _ARGUMENTS = {
     "--preview-rows": {"type": int, "help": "rows to keep of each result"},
     "--key": {"help": "a column that should be unique"},
     "--rules": {"dest": "rules_path", "help": "a JSON file of min and max per column"},
+    "--output-dir": {"help": "where to store the result; without it only the first rows are shown"},
+    "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},
 }
 _POLICY = ("--as-of", "--win-back-days", "--suppress-days")
 
@@ -66,6 +72,8 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir")),
     "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
     "gate": (quality.gate_folder, ("landing_dir", "output_dir")),
+    "stream": (streaming.keep_current, ("table", "data_dir", "output_dir", "--every")),
+    "query": (catalog.run_query, ("query", "data_dir", "--output-dir")),
 }
 
 

@@ -113,12 +113,13 @@ def _draw_numbers(counts: DataFrame, quota: int, matching_quota: int, seed: int)
 
     matching = F.sum(F.when(is_matching, eligible).otherwise(0)).over(send)
     wanted = F.when(is_matching, F.col("matched")).otherwise(quota - F.col("matched"))
-    drawn = draw_distinct(size, F.col("take"), F.lit(seed), "send_id", "stratum")
+    drawn = draw_distinct(size, F.col("take"), "own_seed")
     return (
         counts.withColumn("matched", F.least(matching, F.lit(matching_quota)))
         .withColumn("size", F.sum(eligible).over(stratum))
         .withColumn("start", F.sum(eligible).over(stratum.orderBy("pool")) - eligible)
         .withColumn("take", F.least(size, wanted))
+        .withColumn("own_seed", F.xxhash64(F.lit(seed), "send_id", "stratum"))
         .where(F.col("take") > 0)
         .select("*", F.posexplode(drawn).alias("place", "drawn"))
         .withColumns({"draw_no": F.col("place") + 1, "number": F.col("drawn") - start})

@@ -6,28 +6,37 @@ one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named
-from liftgauge.operators.joins import look_up
-
-_DIGEST_LENGTH = 64
+from liftgauge.operators.joins import BROADCAST_ROWS, look_up
+from liftgauge.runtime import checkpoint
 
 
 def count_copies(table: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``duplicate_rows``, the copies beyond the first of each row.
+    """One row: ``duplicate_rows``, the copies beyond the first of each row.
 
     Nulls equal each other, and so do NaNs.
     """
-    cells = table.toDF(*(f"cell_{number}" for number in range(len(table.columns))))
-    keys = [_shorten(F.col(name)) if kind == "string" else name for name, kind in cells.dtypes]
-    rows = F.coalesce(F.sum("count"), F.lit(0))
-    return (
-        cells.groupBy(keys)
-        .count()
-        .agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
-    )
+    groups = table.groupBy(*map(column_named, table.columns)).agg(F.count("*").alias("_rows"))
+    return groups.agg(F.zeroifnull(F.sum(F.col("_rows") - 1)).alias("duplicate_rows"))
+
+
+def possible_copies(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """A part of the table that holds all its repeated rows, found by shuffling 8 bytes per row.
+
+    Comparing just these is exact, and spares a mostly clean table a shuffle of all its cells. If
+    more than ``limit`` hashes repeat, too many to broadcast, the part is the whole table.
+    """
+    hashed = table.withColumn("_hash", F.xxhash64(*map(column_named, table.columns)))
+    suspects = checkpoint(repeated_values(hashed, "_hash").select("key_value").toDF("_hash"))
+    suspect_count = suspects.count()
+    if suspect_count == 0:
+        return table.where(F.lit(False))
+    if suspect_count > limit:
+        return table
+    return hashed.join(F.broadcast(suspects), "_hash", "left_semi").drop("_hash")
 
 
 def repeated_values(table: DataFrame, key: str) -> DataFrame:
@@ -59,8 +68,3 @@ def with_originals(table: DataFrame, position: str, **compared: Sequence[str]) -
             marked, repeated, columns, spread_by=position, nulls_match=True, counted_on=table
         ).withColumn(name, F.nullif(name, position))
     return marked
-
-
-def _shorten(text: Column) -> Column:
-    """Stand in for a long text with the SHA-256 of all of it, to keep it out of the shuffle."""
-    return F.when(F.octet_length(text) >= _DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text)

@@ -28,6 +28,15 @@ _OUTCOMES = (
 )
 _PREVIEWS = "file_path string, row_no int, row_json string"
 
+# SQLite's date('2026-06-01', '-90 day') and strftime('%Y-%m', day), and its format letters.
+_DATE_SHIFT = re.compile(
+    r"\bdate\(\s*([\w.]+|'[^']*')\s*,\s*'([+-]?\d+ (?:day|month|year)s?)'\s*\)", re.IGNORECASE
+)
+_STRFTIME = re.compile(
+    r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*([\w.]+)\s*\)", re.IGNORECASE
+)
+_LETTERS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
+
 
 @dataclass(frozen=True, order=True)
 class SavedQuery:
@@ -90,9 +99,10 @@ class SqlDesk:
 
     def result(self, query: SavedQuery) -> DataFrame:
         """The query's lazy result. Raises, and runs nothing, unless the text is a single query."""
+        text = _with_spark_dates(query.sql_text)
         # Only a query may follow DESCRIBE QUERY, so Spark's own parser does the vetting.
-        self._session.sql(f"DESCRIBE QUERY {query.sql_text}")
-        return self._session.sql(query.sql_text)
+        self._session.sql(f"DESCRIBE QUERY {text}")
+        return self._session.sql(text)
 
 
 def storable(result: DataFrame) -> DataFrame:
@@ -156,6 +166,16 @@ def _run_in_full(result: DataFrame, preview_rows: int) -> tuple[int, list[str]]:
     return size.get["rows"], [row[0] for row in first[:preview_rows]]
 
 
+def _with_spark_dates(text: str) -> str:
+    """Respell the two SQLite date idioms that saved questions commonly use and Spark lacks."""
+
+    def formatted(call: re.Match) -> str:
+        pattern = re.sub("%.", lambda letter: _LETTERS[letter[0]], call[1])
+        return f"date_format({call[2]}, '{pattern}')"
+
+    return _DATE_SHIFT.sub(r"date(date(\1) + INTERVAL \2)", _STRFTIME.sub(formatted, text))
+
+
 def _in_name_order(queries: list[SavedQuery], folder: str) -> list[SavedQuery]:
     if not queries:
         raise InputError(f"there are no .sql files in {folder}")

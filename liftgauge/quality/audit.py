@@ -1,6 +1,7 @@
 """From measurements to findings and a verdict: is this table fit for analysis?"""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from liftgauge.operators.totals import stack, union_all
 from liftgauge.quality.checks import column_profile, overview
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name, review_if
 from liftgauge.quality.rules import Rules
+from liftgauge.runtime import checkpoint, run_together
 
 FINDING_COLUMNS = ("check_name", "column_name", "affected", "severity", "verdict", "exit_code")
 
@@ -105,22 +107,27 @@ def audit_tables(
     tables: Mapping[str, DataFrame], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """A summary row and a verdict for each table, taking its first column as its key."""
-    parts = {
-        name: union_all([overview(table, table.columns[0]), column_profile(table)])
-        for name, table in tables.items()
-    }
     sizes = ("row_count", "column_count", "duplicate_rows", "repeated_key_values")
-    return (
-        stack("table_name", parts)
-        .groupBy("table_name")
-        .agg(*(F.max(name).alias(name) for name in sizes), *worst_columns(thresholds))
-        .select(
-            "table_name",
-            *sizes,
-            F.zeroifnull(F.try_divide("worst_missing", "row_count")).alias("worst_null_rate"),
-            "stray_text_columns",
-            grade_name(thresholds.grade_table()).alias("verdict"),
+
+    def summarise(table: DataFrame) -> DataFrame:
+        parts = run_together(
+            spark,
+            [
+                lambda: checkpoint(overview(table, table.columns[0], mostly_clean=True)),
+                lambda: checkpoint(column_profile(table)),
+            ],
         )
+        totals = [F.max(name).alias(name) for name in sizes]
+        return union_all(parts).agg(*totals, *worst_columns(thresholds))
+
+    spark = next(iter(tables.values())).sparkSession
+    summaries = run_together(spark, [partial(summarise, table) for table in tables.values()])
+    return stack("table_name", dict(zip(tables, summaries, strict=True))).select(
+        "table_name",
+        *sizes,
+        F.zeroifnull(F.try_divide("worst_missing", "row_count")).alias("worst_null_rate"),
+        "stray_text_columns",
+        grade_name(thresholds.grade_table()).alias("verdict"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.numbers import looks_numeric, plain_number
 from liftgauge.functions.text import is_blank, is_missing
-from liftgauge.operators.copies import count_copies, repeated_values
+from liftgauge.operators.copies import count_copies, possible_copies, repeated_values
 from liftgauge.operators.totals import first_per_group, side_by_side, union_all
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.rules import Rules, is_out_of_range, is_outside
@@ -46,21 +46,25 @@ def column_profile(table: DataFrame, rules: Rules | None = None) -> DataFrame:
     return totals.select(F.inline("columns"), "row_count")
 
 
-def overview(table: DataFrame, key: str | None = None) -> DataFrame:
+def overview(table: DataFrame, key: str | None = None, *, mostly_clean: bool = False) -> DataFrame:
     """One row: the table's size, its extra copies of rows and the state of its key.
 
     ``key_state`` is ``unique``, ``repeated`` or ``not_found``, and null if no key was named.
+    ``mostly_clean`` only changes the cost: copies are then looked for by hash first.
     """
     numbered, cells = _by_position(table)
-    counts = count_copies(table)
+    parts = [
+        numbered.agg(F.count("*").alias("row_count")),
+        count_copies(possible_copies(numbered) if mostly_clean else numbered),
+    ]
     repeats = F.col("repeated_key_values")
     if key in table.columns:
         keys = numbered.select(cells[table.columns.index(key)].alias("key"))
         repeated = repeated_values(keys, "key").agg(F.count("*").alias("repeated_key_values"))
-        counts = side_by_side(counts, repeated)
+        counts = side_by_side(*parts, repeated)
         state = F.when(repeats == 0, "unique").otherwise("repeated")
     else:
-        counts = counts.withColumn("repeated_key_values", F.lit(None).cast("bigint"))
+        counts = side_by_side(*parts).withColumn("repeated_key_values", F.lit(None).cast("bigint"))
         state = F.lit(None if key is None else "not_found")
     return counts.select(
         F.lit(key).cast("string").alias("key_column"),

@@ -54,7 +54,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it outlives lost executors."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    # Where adaptive execution found one partition enough, saying so spares later steps a shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 @contextmanager

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from liftgauge.errors import InputError
-from liftgauge.functions.csv_text import is_well_formed, split_records
+from liftgauge.functions.csv_text import is_well_formed, split_fields, split_records
 from liftgauge.functions.dates import exact_date
 from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
 from liftgauge.operators.cleaning import require_columns
 from liftgauge.runtime import run_together
+from liftgauge.sources import stitching
 
 # Spark's defaults escape quotes with a backslash, trim cells on writing and repair stray quotes.
 WRITE_OPTIONS = {
@@ -35,7 +36,11 @@ _READ_OPTIONS = {
     "nullValue": chr(0xFDD0),
 }
 
+# The largest file with line breaks in its cells that is left to a single task.
+BYTES_PER_TASK = 128 << 20
+
 _UNEVEN_RECORD = "_uneven_record"
+_POSITION = "_position"
 
 
 def read_text_csv(
@@ -48,35 +53,35 @@ def read_text_csv(
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
     Cells with nothing in them and ``null_tokens`` become null, and short records are filled with
-    nulls. A file with no header, a repeated name in it or an unclosed quote raises ``InputError``
-    at once. A record that is overlong or badly quoted fails the first job that reads it.
+    nulls. ``position`` names an extra column whose values sort in file order.
 
-    ``position`` names an extra column whose values sort in file order. Large files are split
-    across tasks, unless a cell holds a line break: then each file has a task of its own.
+    A file with no header, a repeated name in it or an unclosed quote raises ``InputError`` at
+    once. A record that is overlong or badly quoted fails the first job that reads it.
     """
-    header, multiline = run_together(
-        spark, [partial(look, spark, path) for look in (_header, _has_line_breaks_in_cells)]
+    header, unsplittable_bytes = run_together(
+        spark, [partial(look, spark, path) for look in (_header, _largest_multiline_file)]
     )
     # Spark takes names that differ only in case for the same name, so such files go by position.
     by_position = len({name.lower() for name in header}) < len(header) or "" in header
     names = [f"cell_{number}" for number in range(len(header))] if by_position else header
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN_RECORD)])
     # The parser can tell that a record is overlong only if it looks at all of its cells.
-    records = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=schema,
-        header=True,
-        multiLine=multiline,
-        enforceSchema=by_position,
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-        **_READ_OPTIONS,
-    )
+    options = dict(_READ_OPTIONS, columnNameOfCorruptRecord=_UNEVEN_RECORD, columnPruning="false")
+
+    if unsplittable_bytes > BYTES_PER_TASK:
+        records = _parse_stitched(stitching.read_records(spark, path), header, schema, options)
+    else:
+        records = (
+            spark.read.options(**options, header=True, enforceSchema=by_position)
+            .csv(path, schema, multiLine=unsplittable_bytes > 0)
+            .withColumns({_POSITION: stitching.file_order()} if position else {})
+        )
     columns = [
         null_if_token(column_named(name), null_tokens).alias(title)
         for name, title in zip(names, header, strict=True)
     ]
     if position:
-        columns.append(_file_order().alias(position))
+        columns.append(F.col(_POSITION).alias(position))
     return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
 
 
@@ -123,20 +128,36 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return header
 
 
-def _has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Raises if a file does, which the parser would accept."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+def _largest_multiline_file(spark: SparkSession, path: str) -> int:
+    """The size of the largest file in which a line ends inside quotes; 0 if there is none.
+
+    Raises if a whole file does, for the parser would let the open quote swallow all that follows.
+    """
     worst = (
         spark.read.text(path)
-        .where(quotes % 2 == 1)
-        .groupBy("_metadata.file_path")
+        .where(stitching.odd_quotes(F.col("value")) == 1)
+        .groupBy("_metadata.file_path", "_metadata.file_size")
         .agg((F.count("*") % 2).alias("unclosed"))
-        .orderBy(F.desc("unclosed"))
+        .orderBy(F.desc("unclosed"), F.desc("file_size"))
         .first()
     )
     if worst and worst.unclosed:
         raise InputError(f"a quote in {worst.file_path} is never closed")
-    return worst is not None
+    return worst.file_size if worst else 0
+
+
+def _parse_stitched(
+    records: DataFrame, header: list[str], schema: StructType, options: dict[str, str]
+) -> DataFrame:
+    record = F.col("record")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(split_fields(record) == F.lit(header), False)
+        .otherwise(F.raise_error(F.concat(F.lit("CSV files differ in their header: "), record)))
+    )
+    # As a generator, the parse happens once per record however many cells are used afterwards.
+    cells = F.inline(F.array(F.from_csv(record, schema.toDDL(), options)))
+    return records.where(is_data).select(cells, F.col("position").alias(_POSITION))
 
 
 def _is_merely_short(uneven: Column, width: int) -> Column:
@@ -144,11 +165,3 @@ def _is_merely_short(uneven: Column, width: int) -> Column:
     sound = is_well_formed(uneven, width) & (F.size(split_records(uneven)) <= 1)
     complaint = F.concat(F.lit("CSV record is longer than the header or badly quoted: "), uneven)
     return F.when(uneven.isNull() | sound, True).otherwise(F.raise_error(complaint))
-
-
-def _file_order() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("record"),
-    )

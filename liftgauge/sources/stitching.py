@@ -1,0 +1,58 @@
+"""Reading one very large CSV file in parallel although its cells hold line breaks.
+
+Spark gives such a file to a single task, because a split cannot tell whether it starts inside
+quotes. Counting can: a line ends inside quotes exactly if an odd number of quotes precede its end.
+So the file is read as lines, and the few that belong together are stitched back into records.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from liftgauge.operators.totals import with_total_before
+
+
+def odd_quotes(line: Column) -> Column:
+    """1 if the line holds an odd number of quotes, else 0."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+
+
+def file_order() -> Column:
+    """A value for each row of a file scan that sorts by file name and then by place in the file."""
+    return F.struct(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The raw text of every ``record``, with its ``position`` and whether it ``is_header``."""
+    text, flips = F.col("value"), F.col("flips")
+    scanned = spark.read.text(path, lineSep="\n").select(text, file_order().alias("position"))
+    lines = with_total_before(
+        scanned.select("*", "position.*"),
+        "flips",
+        odd_quotes(text),
+        by=["file_path"],
+        blocks=["file_block_start"],
+        within=["row"],
+    )
+    is_filled = ~text.isin("", "\r")
+    block = Window.partitionBy("file_path", "file_block_start").orderBy("row")
+    is_first = (F.col("file_block_start") == 0) & (F.count_if(is_filled).over(block) == 1)
+    lines = lines.withColumn("is_header", is_first)
+
+    # A record of several lines flips into quotes once and out again, so they agree on flips / 2.
+    is_whole = (flips % 2 == 0) & (odd_quotes(text) == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("position", text)))["value"]
+    stitched = (
+        lines.where(~is_whole)
+        .groupBy("file_path", F.shiftright(flips, 1))
+        .agg(
+            F.array_join(pieces, "\n").alias("value"),
+            F.min("position").alias("position"),
+            F.max("is_header").alias("is_header"),
+        )
+    )
+    columns = [F.regexp_replace(text, r"\r\z", "").alias("record"), "position", "is_header"]
+    return lines.where(is_whole & is_filled).select(columns).union(stitched.select(columns))

@@ -1,51 +1,40 @@
 """The live tables, built afresh from everything in a data folder and returned once caught up.
 
-To keep one current across runs, give the functions in ``jobs`` the same folder each time.
+To keep one current across runs, use ``standard.keep_current`` with the same folder each time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgauge.quality.standards import ORDER_RANGES
 from liftgauge.runtime import new_run_folder
-from liftgauge.sources.tables import LINE_NO, read_table
-from liftgauge.streaming import jobs
-from liftgauge.streaming.live_table import read_stream
+from liftgauge.streaming import jobs, standard
 
 
 def stream_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send's open and click funnel, from engagement read as a stream."""
-    engagement = read_stream(spark, data_dir, "engagement")
-    sends = read_table(spark, data_dir, "sends")
-    return jobs.campaign_funnel(engagement, sends, new_run_folder(spark, "funnel")).catch_up()
+    return standard.campaign_funnel(spark, data_dir, new_run_folder(spark, "funnel")).catch_up()
 
 
 def stream_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-send totals after the change feed has been streamed into a copy of engagement."""
-    engagement = read_table(spark, data_dir, "engagement")
-    updates = read_stream(spark, data_dir, "engagement_updates")
-    live = jobs.updated_engagement(engagement, updates, new_run_folder(spark, "engagement"))
+    live = standard.updated_engagement(spark, data_dir, new_run_folder(spark, "engagement"))
     return jobs.updated_send_totals(live.catch_up())
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opens and clicks per hour, from a feed that repeats and delays its messages."""
-    updates = read_stream(spark, data_dir, "engagement_updates")
-    return jobs.hourly_activity(updates, new_run_folder(spark, "hourly")).catch_up()
+    return standard.hourly_activity(spark, data_dir, new_run_folder(spark, "hourly")).catch_up()
 
 
 def stream_subscriber_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's lifetime counts, last open and sunset stage."""
-    engagement = read_stream(spark, data_dir, "engagement")
-    return jobs.subscriber_recency(engagement, new_run_folder(spark, "recency")).catch_up()
+    return standard.subscriber_recency(spark, data_dir, new_run_folder(spark, "recency")).catch_up()
 
 
 def stream_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily return on ad spend, with the days it is underwater flagged."""
-    lines = read_stream(spark, data_dir, "campaign_rows")
-    return jobs.channel_roas(lines, new_run_folder(spark, "daily-roas")).catch_up()
+    return standard.daily_roas(spark, data_dir, new_run_folder(spark, "daily-roas")).catch_up()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and out-of-range cells of the incoming orders, graded per column."""
-    orders = read_stream(spark, data_dir, "order_export").drop(LINE_NO)
-    return jobs.quality_monitor(orders, ORDER_RANGES, new_run_folder(spark, "quality")).catch_up()
+    return standard.order_quality(spark, data_dir, new_run_folder(spark, "quality")).catch_up()

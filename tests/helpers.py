@@ -1,12 +1,10 @@
 """Building small tables, and comparing results with DuckDB."""
 
-import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -60,14 +58,6 @@ def failing(result: DataFrame) -> DataFrame:
     return result.where(F.assert_true(F.rand() + 1 < 0, "made to fail").isNull())
 
 
-def public_functions(module: ModuleType) -> dict[str, Callable]:
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
@@ -96,10 +86,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert different[:3] == []
 
 
-def physical_plan(result: DataFrame) -> str:
-    """The plan as it finally ran, after adaptive execution."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, without the first drafts that adaptive execution has since replaced."""
+    kept, draft_column = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        if draft_column is not None and line[:draft_column].strip(" :"):
+            draft_column = None
+        if draft_column is None and "== Initial Plan ==" in line:
+            draft_column = line.index("==")
+        if draft_column is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _close(got, wanted) -> bool:

@@ -17,7 +17,7 @@ def test_every_argument_is_a_parameter_of_its_job(command):
     job, arguments = cli.JOBS[command]
     words = [command]
     for argument in arguments:
-        words.append(argument)
+        words.append({"query": "lift_summary", "table": "daily-roas"}.get(argument, argument))
         if argument.startswith("--"):
             words.append("2026-01-01" if argument.endswith(("date", "as-of")) else "5")
     parsed_job, options = cli.parse(words)
@@ -59,3 +59,8 @@ def test_a_landing_folder_is_loaded_and_gated(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "rejected_files").first().file_id.endswith("bare.csv")
     assert cli.main(["gate", f"{tmp_path}/in", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/records").first().cells["channel"] == "Email"
+
+
+def test_a_ready_made_query_can_be_stored(spark, awkward_dir, tmp_path):
+    assert cli.main(["query", "lift_summary", awkward_dir, "--output-dir", str(tmp_path)]) == 0
+    assert read_table(spark, str(tmp_path), "lift_summary").count() == 1

@@ -60,7 +60,17 @@ def test_tied_scores_share_a_rank_and_leave_a_gap(spark):
 def test_copies_count_beyond_the_first_with_nulls_and_nans_equal(spark):
     long_text = "x" * 500
     records = [(None, NAN)] * 3 + [("", NAN)] + [(long_text + end, 1.0) for end in "aab"]
-    assert rows(copies.count_copies(small_table(spark, records, "a string, b double"))) == [(7, 3)]
+    table = small_table(spark, records, "a string, b double")
+    assert rows(copies.count_copies(table)) == [(3,)]
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(10, 4), (1, 5)])
+def test_rows_that_only_share_a_hash_are_not_taken_for_copies(spark, limit, kept):
+    # Spark's hash skips nulls, so the first two rows collide.
+    records = [("x", None), (None, "x"), ("y", "y"), ("y", "y"), ("z", "z")]
+    suspects = copies.possible_copies(small_table(spark, records, "a string, b string"), limit)
+    assert suspects.count() == kept
+    assert rows(copies.count_copies(suspects)) == [(1,)]
 
 
 def test_the_date_join_equals_the_nested_loop(spark):

@@ -1,6 +1,7 @@
 """Running saved SQL questions, and publishing those that expose only rates."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -68,6 +69,14 @@ def test_files_run_in_name_order_and_previews_keep_the_result_order(spark, awkwa
     assert report.exit_code == 0
 
 
+def test_sqlite_date_idioms_are_understood(spark):
+    text = """SELECT strftime('%Y-%m', d.day), DATE('2026-06-01', '-90 day'),
+                     date(day, '+1 months'), 'date(day, ''+1 day'')'
+              FROM (SELECT DATE '2025-02-03' AS day) d"""
+    result = SqlDesk(spark, lambda _: {}).result(SavedQuery("dates.sql", text))
+    assert rows(result) == [("2025-02", date(2026, 3, 3), date(2025, 3, 3), "date(day, '+1 day')")]
+
+
 def test_a_folder_without_queries_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(InputError, match="no .sql files"):
         jobs.run_saved_questions(spark, str(tmp_path), awkward_dir, str(tmp_path))

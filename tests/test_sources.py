@@ -8,7 +8,7 @@ import pytest
 from liftgauge.campaigns.jobs import AD_LINES
 from liftgauge.errors import InputError
 from liftgauge.runtime import STEP_ERRORS
-from liftgauge.sources import landed_files
+from liftgauge.sources import csv_files, landed_files
 from liftgauge.sources.commits import CommitFolder, KeyedTable
 from liftgauge.sources.csv_files import read_text_csv
 from liftgauge.sources.outputs import OutputFolder
@@ -18,6 +18,17 @@ from tests.awkward import BOM, HEADER
 from tests.helpers import assert_same_rows, configured, data_dir, failing, rows, write_file
 
 
+@pytest.fixture(params=["as a small file", "as a large file"])
+def either_size(request, spark, monkeypatch):
+    """Run a test as it is, and again with every CSV file cut into tiny splits and stitched."""
+    if request.param == "as a small file":
+        yield
+        return
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", -1)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        yield
+
+
 def test_written_csv_comes_back_character_for_character(spark, tmp_path):
     spellings = (itertools.product('a ,"\r\n\\#', repeat=size) for size in range(4))
     cells = [None, "NA", "null", *map("".join, itertools.chain(*spellings))]
@@ -26,6 +37,14 @@ def test_written_csv_comes_back_character_for_character(spark, tmp_path):
     assert_same_rows(rows(OutputFolder(spark, str(tmp_path)).write_csv("cells", table)), records)
 
 
+def test_line_breaks_in_cells_survive_being_read_as_text(spark, tmp_path, either_size):
+    spellings = ["".join(letters) for letters in itertools.product('a,"\r\n', repeat=3)]
+    records = [(cell, cell[::-1]) for cell in [*spellings, "long\n\n" * 400]]
+    output = OutputFolder(spark, str(tmp_path))
+    output.write_csv("cells", small_table(spark, records, "`two\nlines` string, last string"))
+    assert_same_rows(rows(read_text_csv(spark, output.csv_path("cells"))), records)
+
+
 def test_written_csv_has_a_header_doubled_quotes_and_empty_nulls(spark, tmp_path):
     table = small_table(spark, [('a"b', None, "007")], "x string, y string, z string")
     OutputFolder(spark, str(tmp_path)).write_csv("out", table)
@@ -33,7 +52,7 @@ def test_written_csv_has_a_header_doubled_quotes_and_empty_nulls(spark, tmp_path
     assert part.read_bytes() == b'x,y,z\n"a""b",,007\n'
 
 
-def test_text_csv_skips_the_byte_order_mark_and_pads_short_records(spark, tmp_path):
+def test_text_csv_skips_a_byte_order_mark_and_pads_short_records(spark, tmp_path, either_size):
     path = write_file(tmp_path / "in.csv", f'{BOM}id,a.b,ID\r\n007,NA, NA\r\n\r\n"x,y"\r\n')
     table = read_text_csv(spark, path)
     assert table.columns == ["id", "a.b", "ID"]
@@ -45,12 +64,12 @@ def test_text_csv_skips_the_byte_order_mark_and_pads_short_records(spark, tmp_pa
     "content",
     ["", "\n\n", "a,a\n1,2\n", "a,b\n1,2,\n", 'a,b\n"1,2', 'a,b\n"1"x,2\n', 'a,b\n1,"2\n3,4\n'],
 )
-def test_unreadable_csv_is_refused(spark, tmp_path, content):
+def test_unreadable_csv_is_refused(spark, tmp_path, either_size, content):
     with pytest.raises(STEP_ERRORS):
         read_text_csv(spark, write_file(tmp_path / "in.csv", content)).select("a").collect()
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, either_size):
     write_file(tmp_path / "1.csv", "a,b\n1,2\n")
     write_file(tmp_path / "2.csv", "b,a\n2,1\n")
     with pytest.raises(STEP_ERRORS):
@@ -58,7 +77,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 @pytest.mark.parametrize("cell", ["x", '"x\ny"'])
-def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, cell):
+def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, either_size, cell):
     for name, numbers in (("1.csv", range(50)), ("2.csv", range(50, 900))):
         write_file(tmp_path / name, "n,m\n" + "".join(f"{number},{cell}\n" for number in numbers))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):

@@ -1,37 +1,42 @@
-"""Every query whose result is also stated in SQL must return exactly that."""
+"""Every query whose result is also stated in SQL must return exactly that, by a sound plan."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql, data_dir, public_functions
-
-AREAS = ("channel", "mailing", "facilities", "campaigns", "quality", "sources", "streaming")
-
-
-def stated_queries() -> list:
-    cases = []
-    for area in AREAS:
-        statements = vars(importlib.import_module(f"liftgauge.{area}.sql"))
-        queries = public_functions(importlib.import_module(f"liftgauge.{area}.queries"))
-        cases += [
-            pytest.param(query, statements[name.upper()], id=name)
-            for name, query in queries.items()
-            if name.upper() in statements
-        ]
-    return cases
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), stated_queries())
-
-
-def test_on_the_sample_tables(spark, query, sql):
-    assert_matches_sql(query(spark, data_dir("sf0.001")), sql, data_dir("sf0.001"))
-
-
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+from liftgauge import catalog
+from tests.helpers import assert_matches_sql, data_dir, plan_of
+
+STATEMENTS = {
+    name: statement
+    for area in catalog.AREAS
+    for name in catalog.queries(area)
+    if (statement := vars(importlib.import_module(f"liftgauge.{area}.sql")).get(name.upper()))
+}
+QUADRATIC_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check(spark, name, folder):
+    result = catalog.queries()[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert [step for step in QUADRATIC_OR_ROW_BY_ROW if step in plan_of(result)] == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, empty_dir):
+    """Start all selected cases side by side: on tables this small, one leaves most cores idle."""
+    folders = {"sample": data_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(check, spark, name, folders[tables])
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_the_result_is_as_stated(checks, name, tables):
+    checks[name, tables].result()
