@@ -13,11 +13,12 @@ from liftgauge.quality.gate import Gate
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.quarantine import with_reasons
 from liftgauge.quality.rules import Rules, read_rules
+from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
 from liftgauge.runtime import STEP_ERRORS, cached, checkpoint, describe_error, run_together
 from liftgauge.sources.csv_files import read_text_csv
 from liftgauge.sources.landed_files import read_landing_folder
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import small_table
+from liftgauge.sources.tables import LINE_NO, read_table, small_table
 
 REPEATED_KEYS_SHOWN = 25
 
@@ -99,6 +100,18 @@ def quarantine_rows(
     return both.select(position, sound.alias("accepted"), "reasons")
 
 
+def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Load the sound rows of ``order_export`` and quarantine the rest with their reasons."""
+    return quarantine_rows(
+        read_table(spark, data_dir, "order_export"),
+        OutputFolder(spark, output_dir),
+        position=LINE_NO,
+        key=EXPORT_KEYS["order_export"],
+        required=ORDER_REQUIRED,
+        rules=ORDER_RANGES,
+    )
+
+
 def _examine(
     text: DataFrame, key: str | None, rules: Rules, thresholds: Thresholds
 ) -> tuple[DataFrame, dict[str, list[Row]]]:

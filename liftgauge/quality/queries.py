@@ -11,9 +11,8 @@ from liftgauge.operators.cleaning import null_tokens
 from liftgauge.operators.copies import repeated_values, with_originals
 from liftgauge.operators.totals import stack, union_all
 from liftgauge.quality import audit, checks, clusters, constraints, jobs, rules, sketches, standards
-from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
+from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES
 from liftgauge.runtime import new_run_folder, run_together
-from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "events", "documents", "engagement", "video_export")
@@ -115,14 +114,7 @@ def audit_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound orders and quarantine the rest with their reasons."""
-    return jobs.quarantine_rows(
-        read_table(spark, data_dir, "order_export"),
-        OutputFolder(spark, new_run_folder(spark, "quarantine")),
-        position=LINE_NO,
-        key=EXPORT_KEYS["order_export"],
-        required=ORDER_REQUIRED,
-        rules=ORDER_RANGES,
-    )
+    return jobs.quarantine_orders(spark, data_dir, new_run_folder(spark, "quarantine"))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ from liftgauge.quality import jobs
 from liftgauge.quality.clusters import duplicate_clusters
 from liftgauge.quality.rules import rules_from_json
 from liftgauge.quality.sketches import approx_column_profile
-from liftgauge.quality.standards import ORDER_RANGES, ORDER_REQUIRED
-from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 from tests import by_hand
 from tests.helpers import assert_same_rows, data_dir, rows, table
@@ -32,14 +30,7 @@ def test_rule_files_must_be_strict_json_of_the_right_shape(spark):
 
 def test_every_order_lands_unchanged_in_exactly_one_output(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, "order_export")
-    jobs.quarantine_rows(
-        orders,
-        OutputFolder(spark, str(tmp_path)),
-        position=LINE_NO,
-        key="order_id",
-        required=ORDER_REQUIRED,
-        rules=ORDER_RANGES,
-    )
+    jobs.quarantine_orders(spark, awkward_dir, str(tmp_path))
     accepted, held = read_tables(spark, str(tmp_path), ["accepted", "quarantine"]).values()
     assert not accepted.isEmpty() and held.where("reasons IS NULL").isEmpty()
     assert_same_rows(rows(accepted) + rows(held.drop("reasons")), rows(orders))
