@@ -72,6 +72,7 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir")),
     "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
     "gate": (quality.gate_folder, ("landing_dir", "output_dir")),
+    "quarantine-orders": (quality.quarantine_orders, ("data_dir", "output_dir")),
     "stream": (streaming.keep_current, ("table", "data_dir", "output_dir", "--every")),
     "query": (catalog.run_query, ("query", "data_dir", "--output-dir")),
 }

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from liftgauge.facilities import register, scorecards
 from liftgauge.runtime import cached, run_together
-from liftgauge.sources.csv_files import read_text_csv, read_written_csv
+from liftgauge.sources.csv_files import POSITION, read_text_csv, read_written_csv
 from liftgauge.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
-_POSITION = "_file_position"
 _PREPARED_COLUMNS = {
     "hospitals": [
         *(f"{name} string" for name in register.TEXT_COLUMNS.values()),
@@ -44,9 +43,9 @@ def prepare(spark: SparkSession, register_csv: str, output_dir: str) -> Prepared
 
     Nothing is written if a column is absent or the file is damaged.
     """
-    raw = read_text_csv(spark, register_csv, null_tokens=(), position=_POSITION)
+    raw = read_text_csv(spark, register_csv, null_tokens=(), with_position=True)
     output = OutputFolder(spark, output_dir, inputs=[register_csv])
-    with cached(register.clean(register.plain_headers(raw), _POSITION)) as facilities:
+    with cached(register.clean(register.plain_headers(raw), POSITION)) as facilities:
         counts = facilities.agg(
             F.count("*"), F.count("overall_rating"), F.count_if("is_top_rated")
         ).first()

@@ -10,6 +10,7 @@ from liftgauge.errors import InputError
 from liftgauge.operators.joins import join_on_or_before
 from liftgauge.operators.sampling import draw_distinct
 from liftgauge.operators.totals import with_total_before
+from liftgauge.runtime import shuffle_partitions
 
 # The pool of everyone whose source is not the segment of any send.
 _UNNAMED = ""
@@ -17,12 +18,10 @@ _UNNAMED = ""
 
 def send_eligibility(subscribers: DataFrame, sends: DataFrame) -> DataFrame:
     """Every send's audience: all who had signed up by its date, that day included."""
-    return join_on_or_before(
-        subscribers.select("subscriber_id", "signup_date"),
-        "signup_date",
-        sends.select("send_id", "send_date"),
-        "send_date",
-    ).select("send_id", "subscriber_id")
+    # The join multiplies the rows, so even a list that fits one split is worth spreading first.
+    people = subscribers.repartition(shuffle_partitions(subscribers.sparkSession), "subscriber_id")
+    pairs = join_on_or_before(people, "signup_date", sends, "send_date")
+    return pairs.select("send_id", "subscriber_id")
 
 
 def audience_sample(

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_label, month_start
+from liftgauge.functions.sketches import distinct_sketch
 
-# 2**14 registers: a standard error under 1% in 16 KB.
-SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 
@@ -21,8 +20,8 @@ def approx_monthly_reach(engagement: DataFrame, sends: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.count("*").alias("emails_sent"),
-            F.hll_sketch_agg(person, SKETCH_BITS).alias("mailed"),
-            F.hll_sketch_agg(F.when(F.col("opened") == 1, person), SKETCH_BITS).alias("opened"),
+            distinct_sketch(person).alias("mailed"),
+            distinct_sketch(F.when(F.col("opened") == 1, person)).alias("opened"),
         )
     )
     to_date = F.hll_union_agg("mailed").over(Window.orderBy("month"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_number
+from liftgauge.functions.sketches import frequent_values
 from liftgauge.functions.text import column_named
 from liftgauge.operators.totals import overall
 from liftgauge.runtime import shuffle_partitions
@@ -90,7 +91,7 @@ def join_on_or_before(
 
 def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
     """The hot values of an expression, from a frequent-items sketch: no rows are shuffled."""
-    leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS))
+    leaders = frequent_values(value, _MOST_HOT_KEYS)
     least = F.greatest(F.count("*") / (2 * partitions), F.lit(HOT_ROWS))
     hot = F.filter("leaders", lambda leader: leader["count"] >= F.col("least"))
     return rows.agg(leaders.alias("leaders"), least.alias("least")).select(hot["item"]).first()[0]

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.functions.sketches import distinct_sketch, frequent_values
 from liftgauge.functions.text import column_named
 
-# 2**14 registers: a standard error under 1% in 16 KB.
-SKETCH_BITS = 14
-# With this many counters a frequency is off by under 0.2% of the values.
-COUNTERS = 2000
-
 
 def approx_column_profile(table: DataFrame) -> DataFrame:
     """Per column: its exact ``value_count``, roughly how many values differ, and the commonest.
@@ -21,9 +17,9 @@ def approx_column_profile(table: DataFrame) -> DataFrame:
     for name in table.columns:
         text = column_named(name).cast("string")
         # The distinct-count sketch would skip empty strings, so it is fed hashes.
-        distinct = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
+        distinct = distinct_sketch(F.when(text.isNotNull(), F.xxhash64(text)))
         # Null is ranked too, so the commonest value is in first or second place.
-        leaders = F.call_function("approx_top_k", text, F.lit(2), F.lit(COUNTERS))
+        leaders = frequent_values(text, 2)
         top = F.get(F.filter(leaders, lambda leader: leader["item"].isNotNull()), 0)
         profiles.append(
             F.struct(

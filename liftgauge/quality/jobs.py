@@ -15,14 +15,13 @@ from liftgauge.quality.quarantine import with_reasons
 from liftgauge.quality.rules import Rules, read_rules
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
 from liftgauge.runtime import STEP_ERRORS, cached, checkpoint, describe_error, run_together
-from liftgauge.sources.csv_files import read_text_csv
+from liftgauge.sources.csv_files import POSITION, read_text_csv
 from liftgauge.sources.landed_files import read_landing_folder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import LINE_NO, read_table, small_table
 
 REPEATED_KEYS_SHOWN = 25
 
-_POSITION = "_file_position"
 _RULE_TABLE = "rule_set string, column_name string, min_value double, max_value double"
 
 
@@ -50,7 +49,7 @@ def audit_csv(
     """
     try:
         rules = read_rules(spark, rules_path) if rules_path else {}
-        text = read_text_csv(spark, csv_path, position=_POSITION)
+        text = read_text_csv(spark, csv_path, with_position=True)
         with cached(text):
             found, sections = _examine(text, key, rules, thresholds)
     except STEP_ERRORS as error:
@@ -116,7 +115,7 @@ def _examine(
     text: DataFrame, key: str | None, rules: Rules, thresholds: Thresholds
 ) -> tuple[DataFrame, dict[str, list[Row]]]:
     """The findings, and the rows of each report section: at most a few per column of the file."""
-    spark, cells = text.sparkSession, text.drop(_POSITION)
+    spark, cells = text.sparkSession, text.drop(POSITION)
     summary, profile = run_together(
         spark,
         [
@@ -131,16 +130,16 @@ def _examine(
         return sorted(rates, key=lambda column: -column.null_rate)
 
     def duplicate_key() -> list[Row]:
-        keys = repeated_values(checks.melt_cells(text, [key], _POSITION), "cell")
+        keys = repeated_values(checks.melt_cells(text, [key], POSITION), "cell")
         return keys.orderBy(F.desc("occurrences"), "key_value").head(REPEATED_KEYS_SHOWN)
 
     def stray_text() -> list[Row]:
-        return sorted(checks.type_problems(text, _POSITION, thresholds, profile).collect())
+        return sorted(checks.type_problems(text, POSITION, thresholds, profile).collect())
 
     def out_of_range() -> list[Row]:
         broken = [row.column_name for row in faults if row.check_name == "out_of_range"]
         listed = small_table(spark, [("", name, *rules[name]) for name in broken], _RULE_TABLE)
-        return sorted(checks.range_problems(text, listed, _POSITION, broken).collect())
+        return sorted(checks.range_problems(text, listed, POSITION, broken).collect())
 
     # Examples cost another pass each, so they are fetched only for checks that found something.
     faults = found.collect()

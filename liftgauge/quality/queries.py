@@ -10,7 +10,16 @@ from liftgauge.functions import numbers
 from liftgauge.operators.cleaning import null_tokens
 from liftgauge.operators.copies import repeated_values, with_originals
 from liftgauge.operators.totals import stack, union_all
-from liftgauge.quality import audit, checks, clusters, constraints, jobs, rules, sketches, standards
+from liftgauge.quality import (
+    audit,
+    checks,
+    clusters,
+    constraints,
+    first_look,
+    jobs,
+    rules,
+    standards,
+)
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES
 from liftgauge.runtime import new_run_folder, run_together
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
@@ -146,7 +155,7 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how distinct each export column is, and which value dominates it."""
     return _per_export(
-        spark, data_dir, lambda _, export: sketches.approx_column_profile(export.drop(LINE_NO))
+        spark, data_dir, lambda _, export: first_look.approx_column_profile(export.drop(LINE_NO))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftgauge.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # What one step of a job can raise while the session itself stays usable.
 STEP_ERRORS = (InputError, PySparkException, Py4JJavaError)
@@ -47,8 +48,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where adaptive execution cannot choose.
+
+    This is the session's setting, except that one machine that sets none gets one per core.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -39,8 +39,10 @@ _READ_OPTIONS = {
 # The largest file with line breaks in its cells that is left to a single task.
 BYTES_PER_TASK = 128 << 20
 
+# The column that sorts records in file order, where a reader asks for it.
+POSITION = "_file_position"
+
 _UNEVEN_RECORD = "_uneven_record"
-_POSITION = "_position"
 
 
 def read_text_csv(
@@ -48,12 +50,12 @@ def read_text_csv(
     path: str,
     *,
     null_tokens: Sequence[str] = READER_TOKENS,
-    position: str | None = None,
+    with_position: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
     Cells with nothing in them and ``null_tokens`` become null, and short records are filled with
-    nulls. ``position`` names an extra column whose values sort in file order.
+    nulls. ``with_position`` adds the column ``POSITION``.
 
     A file with no header, a repeated name in it or an unclosed quote raises ``InputError`` at
     once. A record that is overlong or badly quoted fails the first job that reads it.
@@ -74,14 +76,14 @@ def read_text_csv(
         records = (
             spark.read.options(**options, header=True, enforceSchema=by_position)
             .csv(path, schema, multiLine=unsplittable_bytes > 0)
-            .withColumns({_POSITION: stitching.file_order()} if position else {})
+            .withColumns({POSITION: stitching.file_order()} if with_position else {})
         )
     columns = [
         null_if_token(column_named(name), null_tokens).alias(title)
         for name, title in zip(names, header, strict=True)
     ]
-    if position:
-        columns.append(F.col(_POSITION).alias(position))
+    if with_position:
+        columns.append(F.col(POSITION))
     return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
 
 
@@ -157,7 +159,7 @@ def _parse_stitched(
     )
     # As a generator, the parse happens once per record however many cells are used afterwards.
     cells = F.inline(F.array(F.from_csv(record, schema.toDDL(), options)))
-    return records.where(is_data).select(cells, F.col("position").alias(_POSITION))
+    return records.where(is_data).select(cells, F.col("position").alias(POSITION))
 
 
 def _is_merely_short(uneven: Column, width: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftgauge.errors import InputError
+from liftgauge.runtime import PARTITIONS_SETTING, shuffle_partitions
 from liftgauge.sources import storage
 from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.tables import SCHEMAS
@@ -52,7 +53,10 @@ class LiveTable:
         self._table = table
         self._checkpoint = f"{table.path}/checkpoint"
         self._to_rows = to_rows
-        self._defaults = _STATE_ON_DISK if large_state else {}
+        self._defaults = {
+            PARTITIONS_SETTING: str(shuffle_partitions(changes.sparkSession)),
+            **(_STATE_ON_DISK if large_state else {}),
+        }
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

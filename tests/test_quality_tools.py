@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from liftgauge.quality import jobs
 from liftgauge.quality.clusters import duplicate_clusters
+from liftgauge.quality.first_look import approx_column_profile
 from liftgauge.quality.rules import rules_from_json
-from liftgauge.quality.sketches import approx_column_profile
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 from tests import by_hand
 from tests.helpers import assert_same_rows, data_dir, rows, table

@@ -81,8 +81,9 @@ def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, ei
     for name, numbers in (("1.csv", range(50)), ("2.csv", range(50, 900))):
         write_file(tmp_path / name, "n,m\n" + "".join(f"{number},{cell}\n" for number in numbers))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        table = read_text_csv(spark, str(tmp_path), position="at")
-        assert [int(row.n) for row in table.orderBy("at").collect()] == list(range(900))
+        table = read_text_csv(spark, str(tmp_path), with_position=True)
+        in_order = table.orderBy(csv_files.POSITION).collect()
+    assert [int(row.n) for row in in_order] == list(range(900))
 
 
 @pytest.fixture(params=["awkward", "sample"])
