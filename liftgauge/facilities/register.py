@@ -67,9 +67,10 @@ def one_per_facility(raw: DataFrame, position: str, only: Collection[str] = ())
     """The ``kept_columns``, stripped and typed, of the first row by ``position`` for each id."""
     return (
         kept_columns(raw, position, only)
-        .transform(cleaning.trim_text, TEXT_COLUMNS.values())
+        .transform(cleaning.trim_text, [KEY])
         .transform(cleaning.drop_null_keys, KEY)
         .transform(cleaning.keep_first, KEY, position)
+        .transform(cleaning.trim_text, set(TEXT_COLUMNS.values()) - {KEY})
         .transform(cleaning.coerce_integer, INTEGER_COLUMNS.values())
     )
 

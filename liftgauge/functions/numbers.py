@@ -47,12 +47,10 @@ def looks_numeric(text: Column) -> Column:
     number = rf"[+-]?(?:{_UNDERSCORED_DECIMAL}|(?i:inf|infinity|nan))"
     # Most cells are settled before any copy is made: they start with a letter that neither "inf"
     # nor "nan" starts with, or they are bare digits.
-    is_word = text.rlike(r"\A(?i:[a-hj-mo-z])")
-    return (
-        F.when(text.rlike(r"\A[0-9]++\.?+[0-9]*+\z"), True)
-        .when(~is_word, bare.rlike(rf"\A{PADDING}{number}{PADDING}\z"))
-        .otherwise(False)
-    )
+    is_word = text.between("A", "~") & ~F.lit("IiNn").contains(text.substr(1, 1))
+    is_digits = text.rlike(r"\A[0-9]++\.?+[0-9]*+\z")
+    spelled = bare.rlike(rf"\A{PADDING}{number}{PADDING}\z")
+    return text.isNotNull() & ~is_word & (is_digits | spelled)
 
 
 def plain_number(text: Column) -> Column:
@@ -62,17 +60,21 @@ def plain_number(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The 64-bit integer that ``4``, ``+04``, ``4.0`` or ``4e0`` spells; null for anything else.
+    """The 64-bit integer that ``4``, ``+04``, ``4.0`` or ``4e0`` spells; null for anything else."""
+    # Inside a lambda the rare spellings generate no code. Inline, a few such columns would make a
+    # method too long for the JVM to compile, and slow down every row.
+    unusual = F.get(F.transform(F.array(text), _whole_decimal), 0)
+    return F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), text.try_cast("bigint")).otherwise(unusual)
+
 
-    Wholeness is decided on the digits, so no value passes through a double and loses precision.
-    """
+def _whole_decimal(text: Column) -> Column:
+    """Wholeness is decided on the digits, so that no value loses precision in a double."""
     mantissa = F.regexp_extract(text, r"[0-9.]++", 0)
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE](\S++)", 1).try_cast("double"), F.lit(0))
+    exponent = F.zeroifnull(F.regexp_substr(text, F.lit(r"(?<=[eE])\S++")).try_cast("double"))
     significant = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
     before_point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
     return (
-        F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), text.try_cast("bigint"))
-        .when(~text.rlike(rf"\A\s*+[+-]?{_DECIMAL}\s*+\z"), None)
+        F.when(~text.rlike(rf"\A\s*+[+-]?{_DECIMAL}\s*+\z"), None)
         .when(significant == 0, 0)
         .when(significant <= before_point, text.try_cast("decimal(19,0)").try_cast("bigint"))
     )

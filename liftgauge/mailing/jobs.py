@@ -144,9 +144,10 @@ def score_opens(
     Writes ``open_scores``, and ``model_quality``, which sets the model beside a simple baseline on
     those later emails.
     """
-    emails = with_tenure(**read_tables(spark, data_dir, TABLES))
+    subscribers, sends, engagement = read_tables(spark, data_dir, TABLES).values()
     is_past = F.col("send_date") < split_date
-    scored = OpenModel.train(emails.where(is_past)).score(emails.where(~is_past))
+    model = OpenModel.train(with_tenure(engagement, subscribers, sends.where(is_past)))
+    scored = model.score(engagement, subscribers, sends.where(~is_past))
 
     columns = ("engagement_id", "send_id", "subscriber_id", "open_probability")
     output = _output(spark, output_dir, data_dir)

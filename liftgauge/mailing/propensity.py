@@ -2,8 +2,11 @@
 
 An email's chance of an open is its recipient's own rate times a factor for how long they have been
 on the list. Their rate starts at that of their acquisition source and moves toward their own
-history as it grows. Every parameter is a shrunken ratio of sums, so training is one aggregation of
-engagement and gives the same model in any row order.
+history as it grows. The score averages that with the baseline, the person's plain past open rate,
+as a hedge against a tenure curve that does not carry over to later sends.
+
+Every parameter is a shrunken ratio of sums, so training is one aggregation of engagement and gives
+the same model in any row order.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.rates import safe_divide
-from liftgauge.operators.joins import broadcast_if_small, look_up
+from liftgauge.mailing.tenure import with_tenure
+from liftgauge.operators.joins import broadcast_if_small
 from liftgauge.runtime import checkpoint
 
 # How many emails' worth of belief each estimate puts in the level above it.
@@ -48,7 +52,7 @@ class OpenModel:
         open_rate = sum(band.opens for band in bands) / max(sum(band.emails for band in bands), 1)
         factors = {band.band: _tenure_factor(band.opens, band.emails, open_rate) for band in bands}
 
-        exposure = F.sum(F.col("emails") * _look_up(factors, F.col("band"))).alias("exposure")
+        exposure = F.sum(F.col("emails") * _factor_of(factors, F.col("band"))).alias("exposure")
         source_rate = _shrink(F.sum("opens"), exposure, open_rate, SOURCE_PRIOR_EMAILS)
         return cls(
             open_rate,
@@ -57,21 +61,24 @@ class OpenModel:
             histories=cells.groupBy("subscriber_id").agg(*counts, exposure),
         )
 
-    def score(self, emails: DataFrame) -> DataFrame:
-        """Add ``open_probability``, and as ``baseline`` the person's smoothed past open rate.
+    def score(self, engagement: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
+        """The emails of ``sends`` with their ``open_probability`` and the ``baseline``.
 
-        Only the subscriber, the source and the tenure of an email are looked at.
+        Only an email's recipient and date are looked at, never its own flags or times.
         """
         opens = F.col("opens")
         own_rate = _shrink(opens, F.col("exposure"), F.col("source_rate"), PERSON_PRIOR_EMAILS)
-        chance = F.least(own_rate * _look_up(self.tenure_factors, _tenure_band()), F.lit(1.0))
         baseline = _shrink(opens, F.col("emails"), self.open_rate, BASELINE_PRIOR_EMAILS)
-        return (
-            look_up(emails, self.histories, ["subscriber_id"], spread_by="engagement_id")
-            .join(broadcast_if_small(self.sources, self.sources.count()), "source", "left")
+        sources = broadcast_if_small(self.sources, self.sources.count())
+        people = (
+            subscribers.join(sources, "source", "left")
+            .join(self.histories, "subscriber_id", "left")
             .fillna({"emails": 0, "opens": 0, "exposure": 0.0, "source_rate": self.open_rate})
-            .select(*emails.columns, chance.alias("open_probability"), baseline.alias("baseline"))
+            .withColumns({"own_rate": own_rate, "baseline": baseline})
         )
+        faded = F.col("own_rate") * _factor_of(self.tenure_factors, _tenure_band())
+        chance = (F.least(faded, F.lit(1.0)) + F.col("baseline")) / 2
+        return with_tenure(engagement, people, sends).withColumn("open_probability", chance)
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def _tenure_factor(opens: int, emails: int, open_rate: float) -> float:
     return round(factor * _FACTOR_STEPS) / _FACTOR_STEPS
 
 
-def _look_up(factors: dict[int, float], band: Column) -> Column:
+def _factor_of(factors: dict[int, float], band: Column) -> Column:
     """A band's factor. Tenures longer than any in training take the longest band's."""
     longest = max(factors, default=0)
     table = F.lit([factors.get(number, 1.0) for number in range(longest + 1)])

@@ -18,12 +18,11 @@ _ERROR_TOLERANCE = 1e-10
 
 
 def with_tenure(engagement: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
-    """The emails of known sends and subscribers, with ``tenure_days`` from signup to send."""
+    """Each email of a known send, with its recipient's columns and ``tenure_days`` since signup."""
     dated = engagement.join(sends.select("send_id", "send_date"), "send_id")
-    signups = subscribers.select("subscriber_id", "signup_date", "source")
     return look_up(
         dated,
-        signups,
+        subscribers,
         ["subscriber_id"],
         spread_by="engagement_id",
         how="inner",

@@ -16,19 +16,22 @@ from liftgauge.runtime import checkpoint
 EXAMPLES = 5
 
 
-def column_profile(table: DataFrame, rules: Rules | None = None) -> DataFrame:
+def column_profile(
+    table: DataFrame, rules: Rules | None = None, *, count_numbers: bool = True
+) -> DataFrame:
     """A row of counts per column, all from one scan that shuffles only the counts.
 
     ``missing_count`` is nulls, NaNs and disguised blanks. ``filled_count`` is the non-blank text
-    cells and ``numeric_count`` those of them that look numeric; both are 0 for other types.
-    ``out_of_range_count`` is the cells that break the column's rule. Also works on a stream.
+    cells and ``numeric_count`` those of them that look numeric; both are 0 for other types, and
+    without ``count_numbers``, the costliest part. ``out_of_range_count`` is the cells that break
+    the column's rule. Also works on a stream.
     """
     none = F.lit(0).cast("bigint")
     numbered, cells = _by_position(table)
     counts = []
     for number, ((name, kind), cell) in enumerate(zip(table.dtypes, cells, strict=True)):
         filled = numeric = outside = none
-        if kind == "string":
+        if count_numbers and kind == "string":
             filled, numeric = F.count_if(~is_blank(cell)), F.count_if(looks_numeric(cell))
         if rules and name in rules:
             outside = F.count_if(is_out_of_range(cell.cast("string"), rules[name]))
@@ -139,9 +142,12 @@ def range_problems(
         .withColumn("value", plain_number(F.col("cell")))
         .join(rules, "column_name")
         .where(is_outside(F.col("value"), F.col("min_value"), F.col("max_value")))
+        # Counting each spelling first needs no sort, unlike picking the text of the first row.
+        .groupBy(*rule, "value", "cell")
+        .agg(F.count("*").alias("rows"), F.min("position").alias("position"))
         .groupBy(*rule, "value")
         .agg(
-            F.count("*").alias("rows"),
+            F.sum("rows").alias("rows"),
             F.min("position").alias("position"),
             F.min_by("cell", "position").alias("bad_example"),
         )

@@ -40,11 +40,11 @@ def audit_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing cells in every export column, disguised blanks included."""
-    return _per_export(
-        spark,
-        data_dir,
-        lambda _, export: checks.null_rates(checks.column_profile(export.drop(LINE_NO))),
-    ).orderBy("table_name", F.desc("null_rate"))
+
+    def rates(_: str, export: DataFrame) -> DataFrame:
+        return checks.null_rates(checks.column_profile(export.drop(LINE_NO), count_numbers=False))
+
+    return _per_export(spark, data_dir, rates).orderBy("table_name", F.desc("null_rate"))
 
 
 def null_severity(spark: SparkSession, data_dir: str) -> DataFrame:

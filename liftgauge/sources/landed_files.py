@@ -78,14 +78,16 @@ def typed_records(files: DataFrame, schema: str) -> DataFrame:
     infinities and cells that are not of their column's type become null.
     """
     fields = StructType.fromDDL(schema)
-    by_name = F.map_from_arrays(F.slice("header", 1, F.size("cells")), "cells")
-    cells = [null_if_token(F.col("by_name")[name]).alias(name) for name in fields.names]
+    cells = [
+        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
+        for name in fields.names
+    ]
     doubles = [field.name for field in fields if field.dataType == DoubleType()]
     return (
         records(files, fields.names)
         .where(F.col("record_no").isNotNull())
-        .withColumn("by_name", by_name)
         .select("file_id", "record_no", *cells)
+        .withColumns({name: null_if_token(F.col(name)) for name in fields.names})
         .select("file_id", "record_no", *typed_cells(fields))
         .withColumns({name: finite(F.col(name)) for name in doubles})
     )

@@ -64,7 +64,7 @@ def quality_monitor(
         thresholds.grade_missing(missing, seen), thresholds.grade_out_of_range(outside, seen)
     )
     columns = (
-        column_profile(rows, rules)
+        column_profile(rows, rules, count_numbers=False)
         .where(seen > 0)
         .select("column_name", seen, missing, outside, grade_name(grade).alias("severity"))
     )
