@@ -38,12 +38,14 @@ def load_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataF
     return load_files(read_landing_folder(spark, landing_dir), output)
 
 
-def run_report(spark: SparkSession, campaign_csv: str, output_dir: str) -> DataFrame:
+def run_report(
+    spark: SparkSession, campaign_csv: str, output_dir: str, date_format: str | None = None
+) -> DataFrame:
     """Turn a campaign CSV into the report and return its ``digest``.
 
     Nothing is written if a required column is absent or the file is damaged.
     """
-    lines = read_typed_csv(spark, campaign_csv, AD_LINES)
+    lines = read_typed_csv(spark, campaign_csv, AD_LINES, date=date_format)
     output = OutputFolder(spark, output_dir, inputs=[campaign_csv])
     return digest(write_report(lines, output, campaign_csv.rstrip("/").rpartition("/")[2]))
 

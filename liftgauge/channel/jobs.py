@@ -41,7 +41,11 @@ class VideoImport:
 
 
 def import_videos(
-    spark: SparkSession, export_csv: str, output_dir: str, change_date: date = CHANGE_DATE
+    spark: SparkSession,
+    export_csv: str,
+    output_dir: str,
+    change_date: date = CHANGE_DATE,
+    date_format: str | None = None,
 ) -> VideoImport:
     """Import a per-video CSV export, tagging each video Before or After the change date.
 
@@ -49,7 +53,7 @@ def import_videos(
     written if a required column is absent or the file is damaged.
     """
     output = OutputFolder(spark, output_dir, inputs=[export_csv])
-    with cached(read_export_csv(spark, export_csv)) as export:
+    with cached(read_export_csv(spark, export_csv, date_format)) as export:
         videos, rejected = tag_periods(export, change_date), unreadable_dates(export)
         counts = side_by_side(
             videos.agg(
@@ -65,13 +69,17 @@ def import_videos(
 
 
 def run_report(
-    spark: SparkSession, export_csv: str, output_dir: str, change_date: date = CHANGE_DATE
+    spark: SparkSession,
+    export_csv: str,
+    output_dir: str,
+    change_date: date = CHANGE_DATE,
+    date_format: str | None = None,
 ) -> Report:
     """Import the export, then publish the eleven rates-only results under ``report``.
 
     The videos table holds raw counts and stays outside that folder, so the folder can be shared.
     """
-    videos = import_videos(spark, export_csv, output_dir, change_date).videos
+    videos = import_videos(spark, export_csv, output_dir, change_date, date_format).videos
     tallies = checkpoint(lift.roll_up(lift.tally(videos)))
     output = OutputFolder(spark, f"{output_dir}/report", inputs=[export_csv])
     failures = publish(output, standard_questions(videos, tallies), check=require_rates_only)

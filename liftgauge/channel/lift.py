@@ -148,8 +148,10 @@ def subscribers_index_by_period(tallies: DataFrame) -> DataFrame:
 def headline(tallies: DataFrame) -> DataFrame:
     """Per period: its videos, its weighted CTR, and its views and CTR set against Before."""
     rate, views = F.col("rate"), F.col("mean_views")
-    periods = _by_period(
-        tallies, video_count=F.sum("video_count"), rate=weighted_ctr(), mean_views=_mean("views")
+    periods = tallies.groupBy("period").agg(
+        F.sum("video_count").alias("video_count"),
+        weighted_ctr().alias("rate"),
+        _mean("views").alias("mean_views"),
     )
     return periods.select(
         "period",
@@ -189,7 +191,7 @@ def _by_period(tallies: DataFrame, **measures: Column) -> DataFrame:
 
 def _index_by_period(tallies: DataFrame, column: str, name: str) -> DataFrame:
     index = percent("mean", _baseline(F.col("mean")), 0)
-    means = _by_period(tallies, mean=_mean(column))
+    means = tallies.groupBy("period").agg(_mean(column).alias("mean"))
     return _before_first(means.select("period", index.alias(name)))
 
 

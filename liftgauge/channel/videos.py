@@ -14,9 +14,9 @@ CHANGE_DATE = date(2025, 10, 1)
 BEFORE, AFTER = "Before", "After"
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
     """Read an export's seven columns. The date stays text, so a bad one can be shown as it came."""
-    return read_typed_csv(spark, path, SCHEMAS["video_export"])
+    return read_typed_csv(spark, path, SCHEMAS["video_export"], publish_date=date_format)
 
 
 def tag_periods(export: DataFrame, change_date: date = CHANGE_DATE) -> DataFrame:

@@ -40,6 +40,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder that holds the input tables"},
     "output_dir": {"help": "where to write; results of an earlier run are replaced"},
     "--change-date": {"type": date.fromisoformat, "help": "the first day of the After period"},
+    "--date-format": {"help": "a pattern for dates besides yyyy-MM-dd, such as 'MMM d, yyyy'"},
     "--split-date": {"type": date.fromisoformat, "help": "train before this day, score from it"},
     "--as-of": {"type": date.fromisoformat, "help": "the analysis date"},
     "--win-back-days": {"type": int, "help": "quiet days before a win-back mailing"},
@@ -50,11 +51,12 @@ _ARGUMENTS = {
     "--output-dir": {"help": "where to store the result; without it only the first rows are shown"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},
 }
+_EXPORT = ("export_csv", "output_dir", "--change-date", "--date-format")
 _POLICY = ("--as-of", "--win-back-days", "--suppress-days")
 
 JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "import-videos": (channel.import_videos, ("export_csv", "output_dir", "--change-date")),
-    "channel-report": (channel.run_report, ("export_csv", "output_dir", "--change-date")),
+    "import-videos": (channel.import_videos, _EXPORT),
+    "channel-report": (channel.run_report, _EXPORT),
     "channel-questions": (channel.publish_saved_questions, ("sql_dir", "data_dir", "output_dir")),
     "load-email": (mailing.load_database, ("data_dir", "output_dir", *_POLICY)),
     "email-report": (mailing.run_report, ("data_dir", "output_dir", *_POLICY)),
@@ -69,7 +71,7 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "prepare-facilities": (facilities.prepare, ("register_csv", "output_dir")),
     "facility-dashboard": (facilities.run_dashboard, ("data_dir", "output_dir")),
     "load-campaigns": (campaigns.load_folder, ("landing_dir", "output_dir")),
-    "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir")),
+    "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir", "--date-format")),
     "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
     "gate": (quality.gate_folder, ("landing_dir", "output_dir")),
     "quarantine-orders": (quality.quarantine_orders, ("data_dir", "output_dir")),

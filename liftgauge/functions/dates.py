@@ -18,6 +18,11 @@ def exact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))
 
 
+def as_iso(text: Column, pattern: str) -> Column:
+    """Respell a date that fits a Spark pattern, such as ``MMM d, yyyy``; keep any other text."""
+    return F.coalesce(F.try_to_date(text, pattern).cast("string"), text)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month. Group by this and label afterwards: formatting is slower."""
     return F.trunc(day, "month")

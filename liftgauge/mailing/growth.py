@@ -9,22 +9,14 @@ from liftgauge.functions.rates import percent
 
 def subscriber_growth_by_month(subscribers: DataFrame) -> DataFrame:
     """Signups in each month that had any, whatever became of them."""
-    return (
-        subscribers.groupBy(month_start("signup_date").alias("signup_month"))
-        .agg(F.count("*").alias("new_subscribers"))
-        .withColumn("signup_month", month_label("signup_month"))
-        .orderBy("signup_month")
-    )
+    return _signups(subscribers).orderBy("signup_month")
 
 
 def cumulative_subscribers(subscribers: DataFrame) -> DataFrame:
     """The gross size of the list, month by month. Nobody is subtracted."""
     to_date = F.sum("new_subscribers").over(Window.orderBy("signup_month"))
-    return (
-        subscriber_growth_by_month(subscribers)
-        .withColumn("cumulative_subscribers", to_date)
-        .orderBy("signup_month")
-    )
+    months = _signups(subscribers).withColumn("cumulative_subscribers", to_date)
+    return months.orderBy("signup_month")
 
 
 def signup_cohort_engagement(
@@ -54,7 +46,7 @@ def signup_cohort_engagement(
         )
         .withColumn("signup_month", month_label("signup_month"))
     )
-    return cells.join(subscriber_growth_by_month(subscribers), "signup_month").select(
+    return cells.join(_signups(subscribers), "signup_month").select(
         "signup_month",
         "months_since_signup",
         F.col("new_subscribers").alias("cohort_size"),
@@ -63,3 +55,11 @@ def signup_cohort_engagement(
         "subscribers_opened",
         percent("subscribers_opened", "subscribers_mailed", 1).alias("opened_pct"),
     )
+
+
+def _signups(subscribers: DataFrame) -> DataFrame:
+    return (
+        subscribers.groupBy(month_start("signup_date").alias("signup_month"))
+        .agg(F.count("*").alias("new_subscribers"))
+        .withColumn("signup_month", month_label("signup_month"))
+    )

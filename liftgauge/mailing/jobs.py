@@ -24,7 +24,7 @@ from liftgauge.plans.report import Report, publish
 from liftgauge.plans.saved_sql import PREVIEW_ROWS, SqlDesk, queries_in_folder, run_catalog
 from liftgauge.quality.constraints import require_constraints
 from liftgauge.quality.standards import EMAIL_KEYS
-from liftgauge.runtime import cached, checkpoint, run_together
+from liftgauge.runtime import cached, checkpoint
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, read_tables, table_path
@@ -54,10 +54,8 @@ def run_report(
 ) -> Report:
     """Publish the fourteen standard results. Between them they scan engagement twice."""
     subscribers, sends, engagement = read_tables(spark, data_dir, TABLES).values()
+    by_send = checkpoint(totals_by_send(engagement))
     with cached(with_totals(subscribers, totals_by_subscriber(engagement))) as people:
-        by_send, _ = run_together(
-            spark, [lambda: checkpoint(totals_by_send(engagement)), people.count]
-        )
         inputs = (people, sends, by_send, policy)
         failures = publish(_output(spark, output_dir, data_dir), report.questions(*inputs))
         return Report(checkpoint(report.headline(*inputs)), failures)

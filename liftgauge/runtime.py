@@ -68,9 +68,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table while several actions read it. Lost partitions are computed again."""
+    """Compute a table once and cache it while several actions read it.
+
+    It keeps its lineage, so partitions that are lost with an executor are computed again.
+    """
     try:
-        yield table.persist()
+        table.persist().count()
+        yield table
     finally:
         table.unpersist()
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached aggregates shrink to as few partitions as their size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and wide cleaning steps can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

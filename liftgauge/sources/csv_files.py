@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from liftgauge.errors import InputError
 from liftgauge.functions.csv_text import is_well_formed, split_fields, split_records
-from liftgauge.functions.dates import exact_date
+from liftgauge.functions.dates import as_iso, exact_date
 from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
 from liftgauge.operators.cleaning import require_columns
@@ -87,11 +87,17 @@ def read_text_csv(
     return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the columns of ``schema``, found by name. Raises once, naming all that are absent."""
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str, **date_patterns: str | None
+) -> DataFrame:
+    """Read the columns of ``schema``, found by name. Raises once, naming all that are absent.
+
+    Dates are ``yyyy-MM-dd``. A keyword gives a column a further pattern, as in ``day="M/d/yyyy"``.
+    """
     fields = StructType.fromDDL(schema)
-    text = read_text_csv(spark, path, null_tokens=())
-    return require_columns(text, fields.names).select(typed_cells(fields))
+    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+    respelled = {name: as_iso(F.col(name), form) for name, form in date_patterns.items() if form}
+    return text.withColumns(respelled).select(typed_cells(fields))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -25,7 +25,10 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A data folder's table as a stream under its declared schema: each new file is read once."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore a late file that is a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     # As a glob, the path may name a single file as well as a folder of parts.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 

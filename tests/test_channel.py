@@ -187,6 +187,14 @@ def test_the_import_sets_bad_dates_aside_and_can_be_repeated(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "rejected_videos").first().publish_date == "03/01/2025"
 
 
+def test_the_import_can_be_told_another_date_format(spark, tmp_path):
+    body = 'a,"Oct 3, 2025",1,2,3,4,5\nb,2025-01-01,1,2,3,4,5\nc,"Oct 32, 2025",1,2,3,4,5\n'
+    body += 'd,"Oct 3, 2025 and later",1,2,3,4,5\n'
+    export = write_file(tmp_path / "export.csv", f"{HEADER}\n{body}")
+    result = jobs.import_videos(spark, export, str(tmp_path), date_format="MMM d, yyyy")
+    assert (result.before, result.after, result.rejected) == (1, 1, 2)
+
+
 def test_the_import_names_all_missing_columns_before_writing(spark, tmp_path):
     export = write_file(tmp_path / "export.csv", HEADER.replace("views", "Views")[1:])
     with pytest.raises(MissingColumnsError, match="video_title, views"):

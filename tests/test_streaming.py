@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the batches, and however often they are stopped."""
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,8 @@ from liftgauge.streaming import jobs, sql
 from liftgauge.streaming.live_table import read_stream
 from tests.helpers import assert_matches_sql
 
+LONG_AGO = 1_000_000_000
+
 # For each statement: the table that is streamed, and how to build the live table from that stream,
 # a function that reads a fixed table, and a folder.
 LIVE_TABLES = {
@@ -65,7 +68,7 @@ def test_stops_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch
     shutil.copy(parts[0], arrivals)
     catch_up()
     for part, stop in zip(parts[1:], (stop_after_the_commit, stop_before_the_commit), strict=True):
-        shutil.copy(part, arrivals)
+        os.utime(shutil.copy(part, arrivals), (LONG_AGO, LONG_AGO))
         monkeypatch.setattr(KeyedTable, "upsert", stop)
         with pytest.raises(StreamingQueryException, match="stopped"):
             catch_up()
