@@ -7,6 +7,7 @@ run. An audit exits with its verdict instead: PASS 0, REVIEW 1, FAIL 3.
 import argparse
 import logging
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -89,7 +90,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return _show(job(SparkSession.getActiveSession() or build_session(), **options))
     except STEP_ERRORS as error:
         print(f"error: {describe_error(error)}", file=sys.stderr)
-        return COULD_NOT_RUN
+    except Exception:
+        # Left to Python, a crash would exit with 1, which a caller would take for REVIEW.
+        traceback.print_exc()
+    return COULD_NOT_RUN
 
 
 def parse(argv: Sequence[str] | None) -> tuple[Callable, dict]:

@@ -9,7 +9,7 @@ from liftgauge.functions.numbers import looks_numeric
 from liftgauge.functions.text import is_blank, is_missing, null_if_token
 from liftgauge.quality.audit import worst_columns
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name
-from liftgauge.runtime import run_together
+from liftgauge.runtime import cached, run_together
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
 from liftgauge.sources.landed_files import records
 
@@ -73,17 +73,13 @@ class Gate:
 
         After a stop, ``files`` must still include those of the load that was cut short.
         """
-        fresh = files
-        if self.verdicts.numbers():
-            fresh = files.join(self.verdicts.read(), "file_id", "left_anti")
-        self.verdicts.append(audit_files(fresh, self._thresholds))
-
-        writes = []
-        for target, choose in ((self.records, _admitted_records), (self.held, _held_files)):
-            for number in sorted(set(self.verdicts.numbers()) - set(target.numbers())):
-                verdicts = self.verdicts.read([number]).drop(COMMIT_NO)
-                writes.append(partial(target.write, number, choose(files, verdicts)))
-        run_together(files.sparkSession, writes)
+        if not self.verdicts.numbers():
+            self._admit(files)
+            return
+        self._store_pending(files)
+        with cached(files.join(self.verdicts.read(), "file_id", "left_anti")) as fresh:
+            if not fresh.isEmpty():
+                self._admit(fresh)
 
     def ledger(self) -> DataFrame:
         """Every file's verdict beside ``rows_loaded``, as counted in the target table."""
@@ -95,6 +91,19 @@ class Gate:
             .select("file_id", "verdict", "exit_code", "row_count", "rows_loaded")
         )
 
+    def _admit(self, files: DataFrame) -> None:
+        self.verdicts.append(audit_files(files, self._thresholds))
+        self._store_pending(files)
+
+    def _store_pending(self, files: DataFrame) -> None:
+        """Write the records and held files of every load that so far has only its verdicts."""
+        writes = []
+        for target, choose in ((self.records, _admitted_records), (self.held, _held_files)):
+            for number in sorted(set(self.verdicts.numbers()) - set(target.numbers())):
+                verdicts = self.verdicts.read([number]).drop(COMMIT_NO)
+                writes.append(partial(target.write, number, choose(files, verdicts)))
+        run_together(files.sparkSession, writes)
+
 
 def _records(files: DataFrame) -> DataFrame:
     """The files' records, as wide as their header and with reader tokens turned into nulls."""

@@ -3,26 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.operators.copies import repeated_values
-from liftgauge.quality import checks, report
-from liftgauge.quality.audit import findings
 from liftgauge.quality.gate import Gate
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.quarantine import with_reasons
+from liftgauge.quality.report import AuditReport
 from liftgauge.quality.rules import Rules, read_rules
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
-from liftgauge.runtime import STEP_ERRORS, cached, checkpoint, describe_error, run_together
+from liftgauge.runtime import STEP_ERRORS, cached, describe_error
 from liftgauge.sources.csv_files import POSITION, read_text_csv
 from liftgauge.sources.landed_files import read_landing_folder
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import LINE_NO, read_table, small_table
-
-REPEATED_KEYS_SHOWN = 25
-
-_RULE_TABLE = "rule_set string, column_name string, min_value double, max_value double"
+from liftgauge.sources.tables import LINE_NO, read_table
 
 
 @dataclass(frozen=True)
@@ -49,17 +43,15 @@ def audit_csv(
     """
     try:
         rules = read_rules(spark, rules_path) if rules_path else {}
-        text = read_text_csv(spark, csv_path, with_position=True)
-        with cached(text):
-            found, sections = _examine(text, key, rules, thresholds)
+        with cached(read_text_csv(spark, csv_path, with_position=True)) as text:
+            report = AuditReport(text, POSITION, key, rules, thresholds)
+            page = report.markdown(csv_path)
     except STEP_ERRORS as error:
         return AuditResult(Grade.ERROR, describe_error(error))
 
     output = OutputFolder(spark, output_dir, inputs=[csv_path])
-    written = output.write_table("findings", found)
-    page = output.write_text("report.md", report.render(csv_path, sections))
-    grade = Grade(sections["findings"][0].exit_code)
-    return AuditResult(grade, f"see {page}", written)
+    written = output.write_table("findings", report.findings)
+    return AuditResult(report.grade, f"see {output.write_text('report.md', page)}", written)
 
 
 def gate_files(
@@ -90,10 +82,10 @@ def quarantine_rows(
     Returns each row's ``position``, whether it was ``accepted`` and its ``reasons``, as written.
     """
     sound = F.col("reasons").isNull()
-    judged = with_reasons(table, position=position, key=key, required=required, rules=rules)
-    with cached(judged):
+    marked = with_reasons(table, position=position, key=key, required=required, rules=rules)
+    with cached(marked):
         accepted, held = output.write_tables(
-            {"accepted": judged.where(sound).drop("reasons"), "quarantine": judged.where(~sound)}
+            {"accepted": marked.where(sound).drop("reasons"), "quarantine": marked.where(~sound)}
         ).values()
     both = held.unionByName(accepted, allowMissingColumns=True)
     return both.select(position, sound.alias("accepted"), "reasons")
@@ -109,43 +101,3 @@ def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str) -> Da
         required=ORDER_REQUIRED,
         rules=ORDER_RANGES,
     )
-
-
-def _examine(
-    text: DataFrame, key: str | None, rules: Rules, thresholds: Thresholds
-) -> tuple[DataFrame, dict[str, list[Row]]]:
-    """The findings, and the rows of each report section: at most a few per column of the file."""
-    spark, cells = text.sparkSession, text.drop(POSITION)
-    summary, profile = run_together(
-        spark,
-        [
-            lambda: checkpoint(checks.overview(cells, key)),
-            lambda: checkpoint(checks.column_profile(cells, rules)),
-        ],
-    )
-    found = checkpoint(findings(summary, profile, rules, thresholds))
-
-    def missing_rates() -> list[Row]:
-        rates = checks.null_rates(profile, thresholds).collect()
-        return sorted(rates, key=lambda column: -column.null_rate)
-
-    def duplicate_key() -> list[Row]:
-        keys = repeated_values(checks.melt_cells(text, [key], POSITION), "cell")
-        return keys.orderBy(F.desc("occurrences"), "key_value").head(REPEATED_KEYS_SHOWN)
-
-    def stray_text() -> list[Row]:
-        return sorted(checks.type_problems(text, POSITION, thresholds, profile).collect())
-
-    def out_of_range() -> list[Row]:
-        broken = [row.column_name for row in faults if row.check_name == "out_of_range"]
-        listed = small_table(spark, [("", name, *rules[name]) for name in broken], _RULE_TABLE)
-        return sorted(checks.range_problems(text, listed, POSITION, broken).collect())
-
-    # Examples cost another pass each, so they are fetched only for checks that found something.
-    faults = found.collect()
-    wanted = {"overview": summary.collect, "missing": missing_rates}
-    for examples in (duplicate_key, stray_text, out_of_range):
-        if any(fault.check_name == examples.__name__ for fault in faults):
-            wanted[examples.__name__] = examples
-    sections = dict(zip(wanted, run_together(spark, list(wanted.values())), strict=True))
-    return found, {"findings": faults, **sections}

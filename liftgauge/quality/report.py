@@ -1,39 +1,94 @@
-"""An audit's result tables as one Markdown page. Each holds a few rows per audited column."""
+"""An audit as one Markdown page. Each of its tables holds at most a few rows per audited column."""
 
 import re
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Row
-
-# The title of each result table, in reading order, and the columns to show from it.
-SECTIONS = {
-    "overview": (
-        "Overview",
-        ("row_count", "column_count", "duplicate_rows", "key_column", "key_state",
-         "repeated_key_values"),
-    ),
-    "missing": ("Missing cells", ("column_name", "missing_count", "pct_missing", "flag")),
-    "duplicate_key": ("Most repeated keys", ("key_value", "occurrences")),
-    "stray_text": ("Text among numbers", ("column_name", "bad_count", "bad_example")),
-    "out_of_range": ("Values out of range", ("column_name", "bad_count", "bad_example")),
-}
-
-
-def render(source: str, results: Mapping[str, Sequence[Row]]) -> str:
-    """The verdict and its reasons, then a table for each of ``SECTIONS`` that is given."""
-    found = results["findings"]
-    lines = [f"# Audit of {_escape(source)}: {found[0].verdict}", ""]
-    lines += [f"- **{finding.severity}** {_escape(finding.reason)}" for finding in found]
-    for name, (title, columns) in SECTIONS.items():
-        if name in results:
-            lines += ["", f"## {title}", "", *_table(results[name], columns)]
-    return "\n".join(lines) + "\n"
-
-
-def _table(records: Sequence[Row], columns: Sequence[str]) -> list[str]:
-    heading = [column.replace("_", " ") for column in columns]
-    body = [[_escape(record[column]) for column in columns] for record in records]
-    return [f"| {' | '.join(cells)} |" for cells in (heading, ["---"] * len(columns), *body)]
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from liftgauge.operators.copies import repeated_values
+from liftgauge.quality import checks
+from liftgauge.quality.audit import findings
+from liftgauge.quality.grading import Grade, Thresholds
+from liftgauge.quality.rules import Rules
+from liftgauge.runtime import checkpoint, run_together
+from liftgauge.sources.tables import small_table
+
+REPEATED_KEYS_SHOWN = 25
+
+_RULE_TABLE = "rule_set string, column_name string, min_value double, max_value double"
+
+
+class AuditReport:
+    """Audits a table at once, and can then write up the result with examples.
+
+    ``position`` is the column that orders the rows; it is not audited. The table is read several
+    times, so cache it if it is costly.
+    """
+
+    def __init__(
+        self, table: DataFrame, position: str, key: str | None, rules: Rules, thresholds: Thresholds
+    ):
+        self._table, self._position, self._key = table, position, key
+        self._rules, self._thresholds = rules, thresholds
+        cells = table.drop(position)
+        self._overview, self._profile = run_together(
+            table.sparkSession,
+            [
+                lambda: checkpoint(checks.overview(cells, key)),
+                lambda: checkpoint(checks.column_profile(cells, rules)),
+            ],
+        )
+        self.findings = checkpoint(findings(self._overview, self._profile, rules, thresholds))
+        self._faults = self.findings.collect()
+        self.grade = Grade(self._faults[0].exit_code)
+
+    def markdown(self, source: str) -> str:
+        """The verdict and its reasons, FAIL ones first, then the figures and examples."""
+        sections = {"Overview": self._overview.collect, "Missing cells": self._missing_rates}
+        examples = {
+            "duplicate_key": ("Most repeated keys", self._repeated_keys),
+            "stray_text": ("Text among numbers", self._stray_text),
+            "out_of_range": ("Values out of range", self._out_of_range),
+        }
+        # Examples cost another pass each, so they are fetched only for checks that found something.
+        sections.update(section for check, section in examples.items() if self._columns_with(check))
+        tables = run_together(self._table.sparkSession, list(sections.values()))
+
+        lines = [f"# Audit of {_escape(source)}: {self.grade.name}", ""]
+        lines += [f"- **{fault.severity}** {_escape(fault.reason)}" for fault in self._faults]
+        for title, records in zip(sections, tables, strict=True):
+            lines += ["", f"## {title}", "", *_markdown_table(records)]
+        return "\n".join(lines) + "\n"
+
+    def _columns_with(self, check: str) -> list[str]:
+        return [fault.column_name for fault in self._faults if fault.check_name == check]
+
+    def _missing_rates(self) -> list[Row]:
+        rates = checks.null_rates(self._profile, self._thresholds)
+        return rates.orderBy(F.desc("null_rate")).drop("null_rate").collect()
+
+    def _repeated_keys(self) -> list[Row]:
+        keys = repeated_values(checks.melt_cells(self._table, [self._key], self._position), "cell")
+        return keys.orderBy(F.desc("occurrences"), "key_value").head(REPEATED_KEYS_SHOWN)
+
+    def _stray_text(self) -> list[Row]:
+        strays = checks.type_problems(self._table, self._position, self._thresholds, self._profile)
+        return sorted(strays.withColumn("numeric_share", F.round("numeric_share", 3)).collect())
+
+    def _out_of_range(self) -> list[Row]:
+        broken = self._columns_with("out_of_range")
+        listed = [("", name, *self._rules[name]) for name in broken]
+        rules = small_table(self._table.sparkSession, listed, _RULE_TABLE)
+        offenders = checks.range_problems(self._table, rules, self._position, broken)
+        with_bounds = offenders.join(rules, ["rule_set", "column_name"])
+        return sorted(with_bounds.drop("rule_set", "problem").collect())
+
+
+def _markdown_table(records: Sequence[Row]) -> list[str]:
+    heading = [column.replace("_", " ") for column in records[0].asDict()]
+    body = [map(_escape, record) for record in records]
+    return [f"| {' | '.join(cells)} |" for cells in (heading, ["---"] * len(heading), *body)]
 
 
 def _escape(value: object) -> str:

@@ -23,24 +23,31 @@ def graded(findings):
     return [(row.check_name, row.severity) for row in findings.collect()]
 
 
-@pytest.mark.parametrize(
-    ("cell", "times", "finding"),
-    [
-        (None, 4, ("none", "PASS")),
+def test_a_share_exactly_on_a_line_has_reached_it(spark):
+    # One column per case: an odd cell, on how many of a hundred rows, and what that should give.
+    cases = [
+        (None, 4, None),
         (None, 5, ("missing", "REVIEW")),
         (" ", 49, ("missing", "REVIEW")),
         (" ", 50, ("missing", "FAIL")),
         ("tbd", 20, ("stray_text", "REVIEW")),
-        ("tbd", 21, ("none", "PASS")),
-        ("10", 50, ("none", "PASS")),
-        ("$11", 50, ("none", "PASS")),
+        ("tbd", 21, None),
+        ("10", 50, None),
+        ("$11", 50, None),
         ("11", 9, ("out_of_range", "REVIEW")),
         ("11", 10, ("out_of_range", "FAIL")),
-    ],
-)
-def test_a_share_exactly_on_a_line_has_reached_it(spark, cell, times, finding):
-    found = audit(amounts(spark, cell, times), "id", {"amount": Bounds(high=10)})
-    assert graded(found) == [finding]
+    ]
+    names = [f"case_{number}" for number in range(len(cases))]
+    records = [
+        (f"r{row}", *(cell if row < times else "5" for cell, times, _ in cases))
+        for row in range(100)
+    ]
+    table = small_table(spark, records, ", ".join(f"{name} string" for name in ["id", *names]))
+    found = audit(table, "id", dict.fromkeys(names, Bounds(high=10)))
+    assert_same_rows(
+        rows(found.select("column_name", "check_name", "severity")),
+        [(name, *case[2]) for name, case in zip(names, cases, strict=True) if case[2]],
+    )
 
 
 @pytest.mark.parametrize(("copies", "severity"), [(9, "REVIEW"), (10, "FAIL")])
