@@ -36,8 +36,9 @@ _READ_OPTIONS = {
     "nullValue": chr(0xFDD0),
 }
 
-# The largest file with line breaks in its cells that is left to a single task.
-BYTES_PER_TASK = 128 << 20
+# The largest file with line breaks in its cells that is left to a single task. Stitching takes
+# several times the work, so it pays only once there are many splits to share it.
+BYTES_PER_TASK = 1 << 30
 
 # The column that sorts records in file order, where a reader asks for it.
 POSITION = "_file_position"

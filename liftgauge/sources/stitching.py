@@ -8,7 +8,10 @@ So the file is read as lines, and the few that belong together are stitched back
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.operators.totals import with_total_before
+from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.runtime import checkpoint
+
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def odd_quotes(line: Column) -> Column:
@@ -28,19 +31,7 @@ def file_order() -> Column:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The raw text of every ``record``, with its ``position`` and whether it ``is_header``."""
     text, flips = F.col("value"), F.col("flips")
-    scanned = spark.read.text(path, lineSep="\n").select(text, file_order().alias("position"))
-    lines = with_total_before(
-        scanned.select("*", "position.*"),
-        "flips",
-        odd_quotes(text),
-        by=["file_path"],
-        blocks=["file_block_start"],
-        within=["row"],
-    )
-    is_filled = ~text.isin("", "\r")
-    block = Window.partitionBy("file_path", "file_block_start").orderBy("row")
-    is_first = (F.col("file_block_start") == 0) & (F.count_if(is_filled).over(block) == 1)
-    lines = lines.withColumn("is_header", is_first)
+    lines = _lines(spark, path)
 
     # A record of several lines flips into quotes once and out again, so they agree on flips / 2.
     is_whole = (flips % 2 == 0) & (odd_quotes(text) == 0)
@@ -55,4 +46,29 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     columns = [F.regexp_replace(text, r"\r\z", "").alias("record"), "position", "is_header"]
-    return lines.where(is_whole & is_filled).select(columns).union(stitched.select(columns))
+    return lines.where(is_whole & _is_filled(text)).select(columns).union(stitched.select(columns))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``flips``: how many earlier lines of its file have odd quotes."""
+    text, odd = F.col("value"), F.col("odd")
+    so_far = Window.partitionBy(_SPLIT).orderBy("row")
+    is_header = (F.col("file_block_start") == 0) & (F.count_if(_is_filled(text)).over(so_far) == 1)
+    # Stored, since a second scan could be cut into other splits if executors have come or gone.
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n")
+        .select(text, odd_quotes(text).alias("odd"), file_order().alias("position"))
+        .select(text, odd, "position.*")
+        .withColumns({"flips": F.sum(odd).over(so_far) - odd, "is_header": is_header})
+    )
+    earlier = F.sum(odd).over(Window.partitionBy("file_path").orderBy("file_block_start")) - odd
+    splits = checkpoint(
+        lines.groupBy(_SPLIT).agg(F.sum(odd).alias("odd")).select(*_SPLIT, earlier.alias("earlier"))
+    )
+    return lines.join(broadcast_if_small(splits, splits.count()), _SPLIT).withColumns(
+        {"flips": F.col("flips") + F.col("earlier"), "position": F.struct(*_SPLIT, "row")}
+    )
+
+
+def _is_filled(line: Column) -> Column:
+    return ~line.isin("", "\r")
