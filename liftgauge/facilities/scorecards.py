@@ -71,7 +71,7 @@ def dashboard(facilities: DataFrame) -> DataFrame:
     slice_by = F.get(F.lit(["state_type", "state", "type", "all"]), F.grouping_id().cast("int"))
     cube = facilities.cube("state", "hospital_type").agg(slice_by.alias("slice_by"), *measures())
     # A cube over no rows lacks even its total, so one of zeros is merged in.
-    zeros = scorecard(facilities.limit(0))
+    zeros = scorecard(facilities.where(F.lit(False)))
     return (
         union_all([cube, zeros.withColumn("slice_by", F.lit("all"))])
         .groupBy("slice_by", "state", "hospital_type")

@@ -29,7 +29,9 @@ def possible_copies(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     Comparing just these is exact, and spares a mostly clean table a shuffle of all its cells. If
     more than ``limit`` hashes repeat, too many to broadcast, the part is the whole table.
     """
-    hashed = table.withColumn("_hash", F.xxhash64(*map(column_named, table.columns)))
+    # Spark cannot hash maps. Leaving them out only makes the part somewhat larger.
+    hashable = [column_named(name) for name, kind in table.dtypes if "map<" not in kind]
+    hashed = table.withColumn("_hash", F.xxhash64(F.lit(0), *hashable))
     suspects = checkpoint(repeated_values(hashed, "_hash").select("key_value").toDF("_hash"))
     suspect_count = suspects.count()
     if suspect_count == 0:

@@ -4,18 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named, is_missing, strip
-from liftgauge.operators.components import EDGES_PER_TASK, connected_components
+from liftgauge.operators.components import connected_components
 from liftgauge.operators.joins import look_up
 from liftgauge.runtime import checkpoint
 
 
-def duplicate_clusters(
-    table: DataFrame,
-    identifiers: tuple[str, str],
-    position: str,
-    *,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+def duplicate_clusters(table: DataFrame, identifiers: tuple[str, str], position: str) -> DataFrame:
     """Each row's ``cluster_id``, the lowest ``position`` in its cluster, and ``cluster_size``.
 
     Rows are linked if they agree on either identifier, whatever its case and padding. Missing
@@ -24,6 +18,29 @@ def duplicate_clusters(
     No pairs of rows are formed. Each value is represented by its first row, and every row is one
     edge between the representatives of its two values. Only the few real tangles survive that.
     """
+    ends = _rows_as_edges(table, identifiers, position)
+    components = connected_components(ends).toDF("a", "cluster_id")
+    groups = checkpoint(
+        ends.groupBy("a")
+        .count()
+        .join(components, "a", "left")
+        .where((F.col("count") > 1) | F.col("cluster_id").isNotNull())
+        .withColumn("cluster_id", F.coalesce("cluster_id", "a"))
+    )
+    sizes = groups.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
+    sized = look_up(groups, sizes, ["cluster_id"], spread_by="a")
+    return look_up(ends, sized, ["a"], spread_by="row").select(
+        F.col("row").alias(position),
+        F.coalesce("cluster_id", "row").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
+
+
+def _rows_as_edges(table: DataFrame, identifiers: tuple[str, str], position: str) -> DataFrame:
+    """Each ``row`` with the first rows that share a value with it: ``a`` and then ``b``.
+
+    A row that shares nothing is its own ``a``.
+    """
     rows = checkpoint(
         table.select(
             F.col(position).alias("row"),
@@ -39,7 +56,7 @@ def duplicate_clusters(
             .where(F.col("count") > 1)
         )
         linked = look_up(linked, shared.drop("count"), [end], spread_by="row", counted_on=rows)
-    ends = checkpoint(
+    return checkpoint(
         linked.select(
             "row",
             F.least("first_a", "first_b", "row").alias("a"),
@@ -47,22 +64,6 @@ def duplicate_clusters(
         )
     )
 
-    components = connected_components(ends, edges_per_task).toDF("a", "cluster_id")
-    groups = checkpoint(
-        ends.groupBy("a")
-        .count()
-        .join(components, "a", "left")
-        .where((F.col("count") > 1) | F.col("cluster_id").isNotNull())
-        .withColumn("cluster_id", F.coalesce("cluster_id", "a"))
-    )
-    sizes = groups.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
-    sized = look_up(groups, sizes, ["cluster_id"], spread_by="a")
-    return look_up(ends, sized, ["a"], spread_by="row").select(
-        F.col("row").alias(position),
-        F.coalesce("cluster_id", "row").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-    )
-
 
 def _comparable(name: str) -> Column:
     text = column_named(name)

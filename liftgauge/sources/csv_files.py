@@ -71,7 +71,7 @@ def read_text_csv(
     # The parser can tell that a record is overlong only if it looks at all of its cells.
     options = dict(_READ_OPTIONS, columnNameOfCorruptRecord=_UNEVEN_RECORD, columnPruning="false")
 
-    if unsplittable_bytes > BYTES_PER_TASK:
+    if unsplittable_bytes > BYTES_PER_TASK or (unsplittable_bytes and _uses_crlf(spark, path)):
         records = _parse_stitched(stitching.read_records(spark, path), header, schema, options)
     else:
         records = (
@@ -155,6 +155,12 @@ def _largest_multiline_file(spark: SparkSession, path: str) -> int:
     return worst.file_size if worst else 0
 
 
+def _uses_crlf(spark: SparkSession, path: str) -> bool:
+    """In such a file Spark's own reader would turn every CRLF inside a cell into a bare LF."""
+    starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    return starts.first().value.endswith("\r")
+
+
 def _parse_stitched(
     records: DataFrame, header: list[str], schema: StructType, options: dict[str, str]
 ) -> DataFrame:

@@ -43,9 +43,18 @@ def whole_number(cell: str | None) -> int | None:
     return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
 
 
+def has_quote_in_bare_field(content: str) -> bool:
+    """RFC 4180 forbids this, but Python's reader lets it pass."""
+    between_quotes = content.split('"')[:-1:2]
+    return any(text and text[-1] not in ",\n" for text in between_quotes)
+
+
 def parse_csv(content: str) -> tuple[list[str], list[list[str | None]]] | None:
     """A file's header and padded records with reader tokens as None; None if it is unreadable."""
-    text = io.StringIO(content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")
+    content = content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    if has_quote_in_bare_field(content):
+        return None
+    text = io.StringIO(content, newline="")
     try:
         header, *records = [record for record in csv.reader(text, strict=True) if record]
     except (csv.Error, ValueError):

@@ -4,7 +4,7 @@ import pytest
 
 from liftgauge.operators.cleaning import null_tokens
 from liftgauge.quality import checks, gate, jobs, queries, sql
-from liftgauge.quality.audit import FINDING_COLUMNS, audit
+from liftgauge.quality.audit import FINDING_COLUMNS, audit, audit_tables
 from liftgauge.quality.grading import Grade, Thresholds
 from liftgauge.quality.rules import Bounds
 from liftgauge.runtime import STEP_ERRORS
@@ -73,6 +73,16 @@ def test_a_dash_is_both_missing_and_stray_but_a_reader_token_only_missing(spark)
     assert graded(tokens) == [("missing", "REVIEW")]
 
 
+def test_wide_and_nested_tables_can_be_audited(spark):
+    texts = [f"string(id * {number}) AS `c.{number}`" for number in range(1, 121)]
+    tables = {
+        "wide": spark.range(20).selectExpr(*texts),
+        "nested": spark.range(20).selectExpr("id div 2", "array(1)", "map('k', id = 0)"),
+    }
+    summaries = audit_tables(tables).select("table_name", "duplicate_rows", "verdict")
+    assert_same_rows(rows(summaries), [("wide", 0, "PASS"), ("nested", 9, "FAIL")])
+
+
 def test_percent_missing_rounds_halves_to_even(spark):
     records = [(None if row < 1 else "x", None if row < 3 else "x") for row in range(400)]
     table = small_table(spark, records, "a string, b string")

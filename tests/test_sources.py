@@ -59,6 +59,13 @@ def test_text_csv_skips_a_byte_order_mark_and_pads_short_records(spark, tmp_path
     assert rows(table) == [("007", None, " NA"), ("x,y", None, None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("cell", ["x", "x\ny", "x\r\ny"])
+def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path, line_end, cell):
+    path = write_file(tmp_path / "in.csv", line_end.join([f'{BOM}"a","b"', f'"{cell}",1', "#,2"]))
+    assert_same_rows(rows(read_text_csv(spark, path).select("a", "b")), [(cell, "1"), ("#", "2")])
+
+
 # Damaged on purpose for the test.
 @pytest.mark.parametrize(
     "content",
@@ -103,6 +110,21 @@ def test_landed_files_are_typed_or_rejected_whole(files):
     assert all(reasons.values())
 
 
+def test_every_short_file_is_read_or_refused_as_by_hand(spark):
+    tokens = ["a", ",", '"', "\n", "\r\n"]
+    bodies = ["".join(body) for size in range(6) for body in itertools.product(tokens, repeat=size)]
+    contents = [start + body for start in ("", BOM, "x,y\n") for body in bodies]
+    landed = small_table(spark, enumerate(contents), "file_id bigint, content string")
+
+    read = {}
+    for row in sorted(landed_files.records(landed).collect(), key=lambda row: row.record_no or 0):
+        read.setdefault(row.file_id, None if row.problem else (row.header, []))
+        if row.record_no:
+            padding = [None] * (len(row.header) - len(row.cells))
+            read[row.file_id][1].append([cell or None for cell in row.cells] + padding)
+    assert [text for at, text in enumerate(contents) if read[at] != by_hand.parse_csv(text)] == []
+
+
 def test_only_the_header_decides_which_columns_are_missing(spark):
     cases = {
         f'{BOM}\r\n{HEADER},date,extra\r\n"never closed': None,
