@@ -4,7 +4,7 @@ One engagement row is one email, also where a send and a subscriber repeat. Open
 the sums of the stored flags, whatever the times say.
 
 Engagement dwarfs the other tables, and one mailing or one address may hold much of it. So it is
-summed per send or per subscriber first, and only those totals are joined.
+summed per send or per subscriber first wherever that will do, and the totals are joined.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from liftgauge.errors import InputError
 from liftgauge.functions.dates import start_of
 from liftgauge.functions.rates import percent
+from liftgauge.operators.joins import join_dimension
 
 FUNNEL = ("emails_sent", "opens", "clicks")
 KEEP, WIN_BACK, SUPPRESS = "keep", "win_back", "suppress"
@@ -92,6 +93,12 @@ def with_last_open(
     return subscribers.join(latest, "subscriber_id", "left")
 
 
+def with_send(engagement: DataFrame, sends: DataFrame, *columns: Column | str) -> DataFrame:
+    """The emails of the given sends, each with these ``columns`` of its send."""
+    chosen = sends.select("send_id", *columns)
+    return join_dimension(engagement, chosen, "send_id", spread_by="engagement_id")
+
+
 def funnel_counts() -> list[Column]:
     """Aggregates that count the funnel over engagement rows."""
     return [

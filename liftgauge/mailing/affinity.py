@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftgauge.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from liftgauge.operators.joins import broadcast_if_small
 from liftgauge.runtime import cached, checkpoint, shuffle_partitions
 
 
-def audience_adjusted_open_rate(
-    engagement: DataFrame, sweeps: int = 10, *, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def audience_adjusted_open_rate(engagement: DataFrame, sweeps: int = 10) -> DataFrame:
     """Separate each send's own appeal from the affinity of its recipients.
 
     An email's chance of an open is taken as its send's base rate times its subscriber's affinity.
@@ -40,7 +38,7 @@ def audience_adjusted_open_rate(
         for _ in range(sweeps):
             bases = sends.select("send_id", (opens / F.col("reach")).alias("base"))
             sends = checkpoint(
-                pairs.join(broadcast_if_small(bases, send_count, broadcast_rows), "send_id")
+                pairs.join(broadcast_if_small(bases, send_count), "send_id")
                 .withColumn("reach", emails * affinity)
                 .groupBy("send_id")
                 .agg(*totals, F.sum("reach").alias("reach"), F.max("base").alias("base"))

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
-from liftgauge.operators.joins import join_on_or_before
+from liftgauge.operators.joins import join_dimension, join_on_or_before
 from liftgauge.operators.sampling import draw_distinct
 from liftgauge.operators.totals import with_total_before
-from liftgauge.runtime import shuffle_partitions
+from liftgauge.runtime import checkpoint
 
 # The pool of everyone whose source is not the segment of any send.
 _UNNAMED = ""
@@ -18,9 +18,9 @@ _UNNAMED = ""
 
 def send_eligibility(subscribers: DataFrame, sends: DataFrame) -> DataFrame:
     """Every send's audience: all who had signed up by its date, that day included."""
-    # The join multiplies the rows, so even a list that fits one split is worth spreading first.
-    people = subscribers.repartition(shuffle_partitions(subscribers.sparkSession), "subscriber_id")
-    pairs = join_on_or_before(people, "signup_date", sends, "send_date")
+    people = subscribers.select("subscriber_id", "signup_date")
+    dates = sends.select("send_id", "send_date")
+    pairs = join_on_or_before(people, "signup_date", dates, "send_date")
     return pairs.select("send_id", "subscriber_id")
 
 
@@ -47,7 +47,7 @@ def audience_sample(
 
     named = sends.select(F.col("segment").alias("source"), _own_pool().alias("pool")).distinct()
     people = (
-        subscribers.join(named, "source", "left")
+        join_dimension(subscribers, named, "source", spread_by="subscriber_id", how="left")
         .fillna({"pool": _UNNAMED})
         .select("subscriber_id", "signup_date", "pool")
     )
@@ -83,7 +83,8 @@ def _number_by_signup(people: DataFrame) -> DataFrame:
 
 def _eligible_counts(people: DataFrame, sends: DataFrame) -> DataFrame:
     """Per send and pool: the pool's ``stratum`` there, and how many of it are ``eligible``."""
-    signups = people.groupBy("pool", "signup_date").count()
+    signups = checkpoint(people.groupBy("pool", "signup_date").count())
+    dates = sends.select("send_id", "segment", "send_date")
     sources = signups.select(F.col("pool").alias("target")).distinct()
     stratum = (
         F.when(F.col("target").isNull(), "all")
@@ -91,7 +92,7 @@ def _eligible_counts(people: DataFrame, sends: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        join_on_or_before(signups, "signup_date", sends, "send_date")
+        join_on_or_before(signups, "signup_date", dates, "send_date")
         .groupBy("send_id", "segment", "pool")
         .agg(F.sum("count").alias("eligible"))
         .join(sources, _own_pool() == F.col("target"), "left")

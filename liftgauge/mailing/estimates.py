@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_label, month_start
 from liftgauge.functions.sketches import distinct_sketch
+from liftgauge.mailing.activity import with_send
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
@@ -16,7 +17,7 @@ def approx_monthly_reach(engagement: DataFrame, sends: DataFrame) -> DataFrame:
     """Roughly how many different people were mailed and opened, in and up to each send month."""
     person = F.col("subscriber_id")
     months = (
-        engagement.join(sends.select("send_id", month_start("send_date").alias("month")), "send_id")
+        with_send(engagement, sends, month_start("send_date").alias("month"))
         .groupBy("month")
         .agg(
             F.count("*").alias("emails_sent"),
@@ -46,8 +47,7 @@ def approx_open_delay_percentiles(engagement: DataFrame, sends: DataFrame) -> Da
     levels = (50, 90, 99)
     estimates = F.percentile_approx(hours, [level / 100 for level in levels], PERCENTILE_ACCURACY)
     return (
-        engagement.where(F.col("opened") == 1)
-        .join(sends, "send_id")
+        with_send(engagement.where(F.col("opened") == 1), sends, "campaign_name", "send_date")
         .where(F.col("open_datetime") >= sent_at)
         .groupBy("campaign_name")
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_label, month_number, month_start
 from liftgauge.functions.rates import percent
+from liftgauge.mailing.activity import with_send
 
 
 def subscriber_growth_by_month(subscribers: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def signup_cohort_engagement(
     """
     # One row per person and day before the join, so that a heavily mailed address cannot skew it.
     person_days = (
-        engagement.join(sends, "send_id")
+        with_send(engagement, sends, "send_date")
         .groupBy("subscriber_id", "send_date")
         .agg(F.count("*").alias("emails"), F.max(F.col("opened") == 1).alias("any_open"))
     )

@@ -29,6 +29,7 @@ from liftgauge.mailing.activity import (
     pooled_counts,
     totals_by_subscriber,
     with_last_open,
+    with_send,
     with_totals,
 )
 from liftgauge.operators.totals import overall, side_by_side
@@ -163,7 +164,7 @@ def open_rate_after_suppression(
     then = replace(policy, as_of=decided_on or policy.win_back_cutoff)
     known_then = engagement.where(F.col("open_datetime") < start_of(then.as_of))
     later_sends = sends.where(F.col("send_date") >= then.as_of)
-    later_mail = totals_by_subscriber(engagement.join(later_sends, "send_id", "left_semi"))
+    later_mail = totals_by_subscriber(with_send(engagement, later_sends))
 
     dropped = (F.col("signup_date") < then.as_of) & (then.stage() == SUPPRESS)
     audiences = [

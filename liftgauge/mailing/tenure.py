@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftgauge.operators.joins import look_up
+from liftgauge.mailing.activity import with_send
+from liftgauge.operators.joins import join_dimension
 
 # Interest halves every HALF_LIFE_DAYS, on top of a share that never fades.
 HALF_LIFE_DAYS = 270
@@ -19,14 +20,9 @@ _ERROR_TOLERANCE = 1e-10
 
 def with_tenure(engagement: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
     """Each email of a known send, with its recipient's columns and ``tenure_days`` since signup."""
-    dated = engagement.join(sends.select("send_id", "send_date"), "send_id")
-    return look_up(
-        dated,
-        subscribers,
-        ["subscriber_id"],
-        spread_by="engagement_id",
-        how="inner",
-        counted_on=engagement,
+    dated = with_send(engagement, sends, "send_date")
+    return join_dimension(
+        dated, subscribers, "subscriber_id", spread_by="engagement_id", counted_on=engagement
     ).withColumn("tenure_days", F.datediff("send_date", "signup_date"))
 
 

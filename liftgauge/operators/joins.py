@@ -1,5 +1,6 @@
 """Joins that stay parallel: on hot keys, on an inequality, and on a table of checked size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from liftgauge.functions.dates import month_number
 from liftgauge.functions.sketches import frequent_values
 from liftgauge.functions.text import column_named
 from liftgauge.operators.totals import overall
-from liftgauge.runtime import shuffle_partitions
+from liftgauge.runtime import checkpoint, shuffle_partitions
 
 # A million rows of a few numbers make a broadcast table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -17,6 +18,9 @@ BROADCAST_ROWS = 1_000_000
 # A key is hot from this many rows, if it would also fill half of a shuffle partition.
 HOT_ROWS = 10_000
 _MOST_HOT_KEYS = 500
+# Lanes are much smaller than partitions, because several will hash to the same one.
+_LANES_PER_PARTITION = 16
+_MOST_LANES_PER_MONTH = 256
 
 
 def look_up(
@@ -40,15 +44,12 @@ def look_up(
     fingerprint = F.xxhash64(
         *(column_named(key).try_cast(rows.schema[key].dataType) for key in keys)
     )
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot = _hot_values(rows if counted_on is None else counted_on, fingerprint, partitions)
+    hot = _lanes_of_hot_values(rows if counted_on is None else counted_on, fingerprint)
     if hot:
-        # More lanes than partitions, because some lanes will hash to the same one.
-        is_hot, lanes = fingerprint.isin(hot), 4 * partitions
-        own_lane = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(lanes))).otherwise(0)
-        last_lane = F.when(is_hot, lanes - 1).otherwise(0)
-        rows = rows.withColumn("_lane", own_lane)
-        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        lanes = F.when(fingerprint.isin(list(hot)), lanes_of[fingerprint]).otherwise(1)
+        rows = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys = [*keys, "_lane"]
     if not nulls_match:
         return rows.join(table, list(keys), how).drop("_lane")
@@ -57,13 +58,28 @@ def look_up(
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop("_lane", *aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, row_count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """``look_up`` in a narrow table that is cheap to count, and is broadcast if found small."""
+    if dimension.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, how)
+    return look_up(rows, dimension, [key], spread_by=spread_by, how=how, counted_on=counted_on)
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows; else it joins by shuffle.
 
     Spark cannot tell in advance that an aggregate of a huge table is small. By the time it has
     measured it, the other side of the join is already being shuffled.
     """
-    return F.broadcast(table) if row_count <= limit else table
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
 
 
 def join_on_or_before(
@@ -72,26 +88,38 @@ def join_on_or_before(
     """Pair every event with the rows dated on or before it.
 
     A bare inequality would test each row against each event in a nested loop. Listing every event
-    under the months that it reaches back over makes it an equi-join. Spark then broadcasts the
-    events if they are small, and otherwise shuffles by month and splits the crowded months.
+    under the months that it reaches back over makes it an equi-join. That list is broadcast if it
+    is small. Otherwise each month is cut into lanes, as there are few months and one may be hot.
     """
     last_month = month_number(event_date)
-    by_month = (
+    by_month = checkpoint(
         events.withColumn("_first_month", overall(rows, month_number(F.min(row_date))))
         .where(F.col("_first_month") <= last_month)
-        .withColumn("_month", F.explode(F.sequence("_first_month", last_month)))
-    )
-    return (
-        rows.withColumn("_month", month_number(row_date))
-        .join(by_month, "_month")
-        .where(F.col(row_date) <= F.col(event_date))
-        .drop("_first_month", "_month")
+        .select(*events.columns, F.explode(F.sequence("_first_month", last_month)).alias("_month"))
     )
-
-
-def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
-    """The hot values of an expression, from a frequent-items sketch: no rows are shuffled."""
-    leaders = frequent_values(value, _MOST_HOT_KEYS)
-    least = F.greatest(F.count("*") / (2 * partitions), F.lit(HOT_ROWS))
-    hot = F.filter("leaders", lambda leader: leader["count"] >= F.col("least"))
-    return rows.agg(leaders.alias("leaders"), least.alias("least")).select(hot["item"]).first()[0]
+    partitions = shuffle_partitions(rows.sparkSession)
+    dated = rows.withColumn("_month", month_number(row_date))
+    if by_month.count() <= BROADCAST_ROWS:
+        # The join multiplies the rows, so even a table that fits one split is worth spreading.
+        pairs = dated.repartition(partitions, *rows.columns).join(F.broadcast(by_month), "_month")
+    else:
+        lanes = min(partitions, _MOST_LANES_PER_MONTH)
+        every_lane = by_month.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        own_lane = dated.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+        # Spark's size estimates ignore an explode, so left alone it might still broadcast.
+        pairs = own_lane.join(every_lane.hint("merge"), ["_month", "_lane"])
+    return pairs.where(F.col(row_date) <= F.col(event_date)).drop("_month", "_lane")
+
+
+def _lanes_of_hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
+    """Over how many lanes to scatter each hot value, from a sketch: no rows are shuffled.
+
+    Lanes go by a value's share of the rows, so the partitions bound their total.
+    """
+    leaders, total = rows.agg(frequent_values(value, _MOST_HOT_KEYS), F.count("*")).first()
+    partitions = shuffle_partitions(rows.sparkSession)
+    return {
+        leader: math.ceil(_LANES_PER_PARTITION * partitions * count / total)
+        for leader, count in leaders
+        if count >= max(HOT_ROWS, total / partitions / 2)
+    }

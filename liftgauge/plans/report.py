@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from liftgauge.runtime import STEP_ERRORS, describe_error, run_together
+from liftgauge.runtime import describe_error, run_together
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import small_table
 
@@ -52,7 +52,7 @@ def publish(
     def attempt(question: Question) -> str | None:
         try:
             output.write_table(question.name, check(question.answer()))
-        except STEP_ERRORS as error:
+        except Exception as error:
             message = describe_error(error)
             log.error("%s was not published: %s", question.name, message)
             return message

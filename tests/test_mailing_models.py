@@ -1,6 +1,7 @@
 """Audience draws, fitted models and estimates, against brute force and held-out data."""
 
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import date
 
 import numpy as np
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftgauge.mailing import jobs, queries, sql
-from liftgauge.mailing.affinity import audience_adjusted_open_rate
 from liftgauge.mailing.audience import audience_sample
+from liftgauge.operators import joins
 from liftgauge.sources.tables import read_table, read_tables
 from tests.helpers import (
     assert_matches_sql,
@@ -22,7 +23,15 @@ from tests.helpers import (
     table,
 )
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+@contextmanager
+def as_if_huge(spark):
+    """Treat every table as too large to broadcast, and a key with a few dozen rows as hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
+    with pytest.MonkeyPatch.context() as patch, configured(spark, settings):
+        patch.setattr(joins, "BROADCAST_ROWS", 0)
+        patch.setattr(joins, "HOT_ROWS", 30)
+        yield
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -69,16 +78,19 @@ def test_everyone_in_a_stratum_has_the_same_chance_in_each_send(spark):
 def test_the_draw_depends_on_the_seed_but_not_on_the_plan(spark, awkward_dir):
     subscribers, sends = read_tables(spark, awkward_dir, ["subscribers", "sends"]).values()
     first = sorted(rows(audience_sample(subscribers, sends, 20)))
-    with configured(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3"}):
+    with as_if_huge(spark):
         assert sorted(rows(audience_sample(subscribers.repartition(5), sends, 20))) == first
     assert sorted(rows(audience_sample(subscribers, sends, 20, seed=1))) != first
 
 
-def test_affinities_are_the_same_when_the_bases_are_too_many_to_broadcast(spark, awkward_dir):
-    engagement = read_table(spark, awkward_dir, "engagement")
-    with configured(spark, NO_BROADCAST):
-        result = audience_adjusted_open_rate(engagement, broadcast_rows=0)
-    assert_matches_sql(result, sql.AUDIENCE_ADJUSTED_OPEN_RATE, awkward_dir)
+@pytest.mark.parametrize(
+    "name",
+    ["audience_adjusted_open_rate", "tenure_decay", "signup_cohort_engagement", "send_eligibility"],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, name):
+    with as_if_huge(spark):
+        result = getattr(queries, name)(spark, awkward_dir)
+        assert_matches_sql(result, getattr(sql, name.upper()), awkward_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

@@ -73,7 +73,9 @@ def test_rows_that_only_share_a_hash_are_not_taken_for_copies(spark, limit, kept
     assert rows(copies.count_copies(suspects)) == [(1,)]
 
 
-def test_the_date_join_equals_the_nested_loop(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_the_date_join_equals_the_nested_loop(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     days = [date(2024, 12, 15) + timedelta(9 * step) for step in range(12)]
     signups = small_table(spark, [(day,) for day in [*days[3:], None]], "joined date")
     events = small_table(spark, [(day,) for day in [*days[:9], None]], "held date")
