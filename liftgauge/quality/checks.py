@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from liftgauge.functions.numbers import looks_numeric, plain_number
 from liftgauge.functions.text import is_blank, is_missing
 from liftgauge.operators.copies import count_copies, possible_copies, repeated_values
+from liftgauge.operators.joins import broadcast_if_small
 from liftgauge.operators.totals import first_per_group, side_by_side, union_all
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.rules import Rules, is_out_of_range, is_outside
@@ -137,10 +138,11 @@ def range_problems(
     """
     audited = columns or [name for name in table.columns if name != position]
     rule = ["rule_set", "column_name"]
+    rules = checkpoint(rules)
     offenders = checkpoint(
         melt_cells(table, audited, position)
         .withColumn("value", plain_number(F.col("cell")))
-        .join(rules, "column_name")
+        .join(broadcast_if_small(rules, rules.count()), "column_name")
         .where(is_outside(F.col("value"), F.col("min_value"), F.col("max_value")))
         # Counting each spelling first needs no sort, unlike picking the text of the first row.
         .groupBy(*rule, "value", "cell")
