@@ -1,74 +1,52 @@
-"""Connected components by random contraction.
+"""Connected components by linking every node to ever lower ones.
 
-In each pass every node merges into the luckiest of itself and its neighbours, where luck is a hash.
-That removes a constant share of the nodes on average whatever the graph's shape, so even one long
-chain takes a logarithmic number of passes (Bogeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Neighbours are aggregated and never listed, so hubs are harmless.
+Each node's lowest neighbour is its parent. A pass moves the node up to its grandparent and moves
+its other links up to the parents at both ends, until only stars around the lowest nodes are left.
+Chains halve with every pass (Liu and Tarjan, "Simple concurrent labeling algorithms for connected
+components", 2019). Neighbours are aggregated and never listed, so hubs are harmless.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftgauge.operators.joins import look_up
-from liftgauge.runtime import checkpoint, self_contained
-
-# At 16 bytes an edge, this much is quicker to finish in memory than by a dozen more passes.
-EDGES_PER_TASK = 500_000
+from liftgauge.operators.joins import join_counted
+from liftgauge.runtime import checkpoint
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, the lowest node that it is connected to.
 
     ``edges`` has two bigint columns, ``a`` and ``b``. Nodes linked to no other are not returned.
     """
-    edges = checkpoint(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    edge_count = edges.count()
-    if edge_count <= edges_per_task:
-        return edges.repartition(1).mapInArrow(_label_in_memory, "node bigint, component bigint")
-
-    # The count falls with every pass, so it seeds fresh luck for each.
-    luckiest = F.min(F.least(_with_luck("a", edge_count), _with_luck("b", edge_count)))["node"]
-    neighbours = edges.union(edges.select("b", "a"))
-    choices = checkpoint(neighbours.groupBy("a").agg(luckiest).toDF("node", "choice"))
-    # A merged group goes by its lowest node, so the lowest of a component lasts to the end.
-    groups = choices.groupBy("choice").agg(F.min("node").alias("group"))
-    merges = checkpoint(look_up(choices, groups, ["choice"], spread_by="node").drop("choice"))
-
-    contracted = (
-        edges.transform(look_up, merges.toDF("a", "new_a"), ["a"], spread_by="b")
-        .transform(look_up, merges.toDF("b", "new_b"), ["b"], spread_by="a", counted_on=edges)
-        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+    links = _downhill(edges, F.col("a"), F.col("b"))
+    while True:
+        unsettled = checkpoint(_unsettled_parents(links))
+        count = unsettled.count()
+        if not count:
+            centres = links.select("low", "low").distinct()
+            return links.union(centres).toDF("node", "component")
+        moved = links
+        for end, other in (("high", "low"), ("low", "high")):
+            parents = unsettled.toDF(end, f"{end}_parent")
+            moved = join_counted(
+                moved, parents, count, [end], spread_by=other, how="left", counted_on=links
+            )
+        high = F.when(F.col("low") != F.col("high_parent"), F.col("high_parent"))
+        links = _downhill(moved, F.coalesce(high, "high"), F.coalesce("low_parent", "low"))
+
+
+def _downhill(edges: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Every edge once, from its ``high`` to its ``low`` end."""
+    ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
+    return checkpoint(edges.where(a != b).select(*ends).distinct())
+
+
+def _unsettled_parents(links: DataFrame) -> DataFrame:
+    """The parent of each node that has one and yet is not just a leaf of a star."""
+    ends = links.union(links.select("low", F.lit(None))).toDF("node", "lower")
+    return (
+        ends.groupBy("node")
+        .agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
+        .where(F.col("parent").isNotNull() & (F.col("degree") > 1))
+        .drop("degree")
     )
-    later = connected_components(contracted, edges_per_task).toDF("group", "component")
-    return look_up(merges, later, ["group"], spread_by="node").select(
-        "node", F.coalesce("component", "group").alias("component")
-    )
-
-
-def _with_luck(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("luck"), F.col(node).alias("node"))
-
-
-@self_contained
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree's root under its lowest neighbouring root and flatten, until no edge spans."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -14,6 +14,7 @@ from liftgauge.runtime import checkpoint, shuffle_partitions
 
 # A million rows of a few numbers make a broadcast table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+_NARROW_ROW_BYTES = 48
 
 # A key is hot from this many rows, if it would also fill half of a shuffle partition.
 HOT_ROWS = 10_000
@@ -67,10 +68,36 @@ def join_dimension(
     how: str = "inner",
     counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """``look_up`` in a narrow table that is cheap to count, and is broadcast if found small."""
-    if dimension.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(dimension), key, how)
-    return look_up(rows, dimension, [key], spread_by=spread_by, how=how, counted_on=counted_on)
+    """``look_up`` in a table that is cheap to measure, and is broadcast if found small.
+
+    Its text counts by the byte, so a few rows of long labels are not taken for a small table.
+    """
+    text_bytes = [
+        F.coalesce(F.octet_length(column_named(name)), F.lit(0)).cast("bigint")
+        for name, kind in dimension.dtypes
+        if kind in ("string", "binary")
+    ]
+    size = dimension.agg(F.sum(sum(text_bytes, F.lit(_NARROW_ROW_BYTES)))).first()[0] or 0
+    narrow_rows = math.ceil(size / _NARROW_ROW_BYTES)
+    return join_counted(
+        rows, dimension, narrow_rows, [key], spread_by=spread_by, how=how, counted_on=counted_on
+    )
+
+
+def join_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    row_count: int,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """``look_up`` in a narrow table of ``row_count`` rows, which is broadcast if they are few."""
+    if row_count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return look_up(rows, table, keys, spread_by=spread_by, how=how, counted_on=counted_on)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:

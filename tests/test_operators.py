@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from liftgauge.errors import MissingColumnsError
 from liftgauge.operators import cleaning, copies, joins, merge, sampling, totals
-from liftgauge.operators.components import EDGES_PER_TASK, connected_components
+from liftgauge.operators.components import connected_components
+from liftgauge.runtime import configured
 from liftgauge.sources.tables import small_table
 from tests import by_hand
 from tests.awkward import NAN
-from tests.helpers import assert_same_rows, configured, rows
+from tests.helpers import assert_same_rows, rows
 
 
 def test_every_missing_column_is_named_and_case_matters(spark):
@@ -126,12 +127,19 @@ def test_distinct_draws_are_uniform_in_every_place(spark, size, count):
         assert all(abs(times - usual) < 5 * usual**0.5 for times in seen.values())
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 150, EDGES_PER_TASK])
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, edges_per_task):
+def test_components_of_long_chains_a_hub_and_a_tangle(spark):
     luck = random.Random(2)
     chain = luck.sample(range(1000), 300)
     edges = list(zip(chain, chain[1:], strict=False))
+    edges += [(node, node + 1) for node in range(2000, 2200)]
     edges += [(5000, spoke) for spoke in range(4900, 4999)] * 2
     edges += [tuple(luck.sample(range(-120, 0), 2)) for _ in range(70)]
-    found = connected_components(small_table(spark, edges, "a bigint, b bigint"), edges_per_task)
+    found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
     assert_same_rows(rows(found), by_hand.components(edges).items())
+
+
+def test_components_are_the_same_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    edges = [(5, 3), (3, 9), (9, 1), (7, 8), (8, 7), (4, 4), (6, None)]
+    found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+    assert_same_rows(rows(found), [(1, 1), (3, 1), (5, 1), (9, 1), (7, 7), (8, 7)])
