@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -17,6 +17,7 @@ from liftgauge.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What one step of a job can raise while the session itself stays usable.
 STEP_ERRORS = (InputError, PySparkException, Py4JJavaError)
@@ -66,6 +67,31 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``checkpoint`` for a large table: compressed, and with columns that can be read alone.
+
+    Nothing needs the shuffles behind it again, so Spark is told to let go of them at once.
+    """
+    spark = table.sparkSession
+    path = new_run_folder(spark, label)
+    with configured(spark, {_RELEASE_SHUFFLES_SETTING: "true"}):
+        table.write.parquet(path, compression="zstd")
+    return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Compute a table once and cache it while several actions read it.

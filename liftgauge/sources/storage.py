@@ -17,6 +17,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or ()]
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file, such as a saved query or a rule set."""
     system, location = _locate(spark, path)

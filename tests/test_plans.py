@@ -5,7 +5,8 @@ import re
 import pytest
 
 from liftgauge.mailing import queries
-from tests.helpers import configured, data_dir, plan_of
+from liftgauge.runtime import configured
+from tests.helpers import data_dir, plan_of
 
 
 def engagement_scans(spark, query):

@@ -7,7 +7,7 @@ import pytest
 
 from liftgauge.campaigns.jobs import AD_LINES
 from liftgauge.errors import InputError
-from liftgauge.runtime import STEP_ERRORS
+from liftgauge.runtime import configured, STEP_ERRORS
 from liftgauge.sources import csv_files, landed_files
 from liftgauge.sources.commits import CommitFolder, KeyedTable
 from liftgauge.sources.csv_files import read_text_csv
@@ -15,7 +15,7 @@ from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, small_table
 from tests import by_hand
 from tests.awkward import BOM, HEADER
-from tests.helpers import assert_same_rows, configured, data_dir, failing, rows, write_file
+from tests.helpers import assert_same_rows, data_dir, failing, rows, write_file
 
 
 @pytest.fixture(params=["as a small file", "as a large file"])
