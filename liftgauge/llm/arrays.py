@@ -69,3 +69,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, in ascending order."""
     values = np.sort(values)
     return values[run_starts(values)]
+
+
+def distinct_order(*columns: np.ndarray) -> np.ndarray:
+    """The numbers of the rows, sorted by all columns and without repeats."""
+    order = np.lexsort(columns[::-1])
+    return order[run_starts(*(column[order] for column in columns))]
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

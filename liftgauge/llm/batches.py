@@ -73,6 +73,14 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
     return widened.drop(*names).select("*", f"{holder}.*").drop(holder)
 
 
+def keep_where(
+    docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows, unchanged, that meet a condition on the columns that ``annotate`` gives their text."""
+    wrapped = docs.select(F.struct("*").alias("row"), "text")
+    return annotate(wrapped).where(condition).select("row.*")
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """``name``, lengthened until it is no column of ``table``."""
     taken = {column.lower() for column in table.columns}

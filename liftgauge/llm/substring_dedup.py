@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.binding import let
-from liftgauge.llm.arrays import mix, ranges, run_starts, window_hashes, window_minima
+from liftgauge.llm.arrays import (
+    distinct_order,
+    mix,
+    ranges,
+    run_starts,
+    window_hashes,
+    window_minima,
+)
 from liftgauge.llm.batches import (
     Columns,
     chunks,
@@ -179,7 +186,7 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         content = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary())
         kinds = content.dictionary_encode().indices.to_numpy()
         ids, digests = batch["id"].to_numpy()[rows], batch["digest"].to_numpy()[rows]
-        order = _distinct_order(kinds, ids, digests, starts)
+        order = distinct_order(kinds, ids, digests, starts)
         yield {
             "key": keys[order],
             "id": ids[order],
@@ -227,7 +234,7 @@ def _match(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
             size = max(_SEGMENTS_PER_SORT, len(carried))
             run, batch = pa.concat_batches([carried, batch[:size]]), batch[size:]
             last_key = run["key"][-1].as_py()
-            run = run.take(_distinct_order(*(run[name].to_numpy() for name in _POSITION)))
+            run = run.take(distinct_order(*(run[name].to_numpy() for name in _POSITION)))
             matches, originals = _match_run(run, min_bytes)
             carried = run.filter(originals & (run["key"].to_numpy() == last_key))
             yield matches
@@ -255,12 +262,6 @@ def _match_run(run: pa.RecordBatch, min_bytes: int) -> tuple[Columns, np.ndarray
     return matches, np.bincount(owners[factors == 0], minlength=len(run)) > 0
 
 
-def _distinct_order(*columns: np.ndarray) -> np.ndarray:
-    """The numbers of the rows, sorted by all columns and without repeats."""
-    order = np.lexsort(columns[::-1])
-    return order[run_starts(*(column[order] for column in columns))]
-
-
 def _merged(starts: Column, ends: Column) -> Column:
     """The union of ranges whose starts and ends were sorted separately."""
 

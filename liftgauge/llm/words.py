@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -89,3 +89,19 @@ class CharacterTable:
 def is_not_space(values: np.ndarray) -> np.ndarray:
     """False for the space and for U+0009 to U+000D, whether as bytes or as code points."""
     return (values != 32) & ((values < 9) | (values > 13))
+
+
+def caseless_words(texts: Sequence[str]) -> Words:
+    """Runs of letters and digits in any case. Starts and ends count code points of their own text."""
+    joined = Joined.of_characters(texts)
+    values = _CASELESS[joined.values]
+    # The capital of ß is SS, so it is hashed as two letters.
+    doubled = np.flatnonzero(joined.values == ord("ß"))
+    values = np.insert(values, doubled, ord("s"))
+    words = Words.of(Joined(values, joined.offsets + doubled.searchsorted(joined.offsets)), values > 0)
+    added, origins = doubled + np.arange(len(doubled)), joined.offsets[words.owners]
+    starts, ends = (edge - added.searchsorted(edge) - origins for edge in (words.starts, words.ends))
+    return replace(words, starts=starts, ends=ends)
+
+
+_CASELESS = CharacterTable(lambda letter: ord(letter.casefold()[0]) if letter.isalnum() else 0)
