@@ -1,13 +1,99 @@
 """Ready-made queries on a data folder with ``documents``, ``labels`` and ``benchmark``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.llm import jaccard_join, substring_dedup
+from liftgauge.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
 from liftgauge.llm.batches import spread, text_bytes
+from liftgauge.llm.examples import in_fold
+from liftgauge.llm.tokens import load_tokenizer
 from liftgauge.sources.tables import read_table
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a lexicon learned with a third of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select(*_verdict("toxicity", held_out, toxicity.MIN_SCORE), "toxic_terms")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best-matching licence, null without any, beside all that it carries."""
+    best = F.get("licenses", 0)
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(best[name].alias(name) for name in ("license", "coverage", "start", "end")),
+        F.size("licenses").cast("bigint").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("licenses"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and where the closest copy is."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    closest = F.get("leaks", 0)
+    return decontamination.find_leaks(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        *(closest[name].alias(name) for name in ("item_id", "edits", "start", "end")),
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and is typical of its source."""
+    return quality_rules.apply_quality_rules(_documents(spark, data_dir)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    docs = _documents(spark, data_dir)
+    model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(spelled(of_kind(*secret_scan.RULES)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality under trees fitted with a fifth of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.fit_quality_model(docs, labels)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select(*_verdict("quality_score", held_out, quality_classifier.MIN_SCORE))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a sum of its ids."""
+    pieces = packing.pack(_documents(spark, data_dir), load_tokenizer(spark), window=1024, end_id=0)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when later copies of 100 bytes go, and a digest of what stays."""
     cut = substring_dedup.remove_repeated_passages(_documents(spark, data_dir), min_bytes=100)
@@ -29,3 +115,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _verdict(score: str, held_out: Column, min_score: float) -> list[Column]:
+    predicted = (F.col(score) >= min_score).cast("int")
+    return [
+        F.col("doc_id"),
+        held_out.alias("held_out"),
+        F.col(score).alias("score"),
+        predicted.alias("predicted"),
+    ]
