@@ -23,6 +23,8 @@ from liftgauge.runtime import checkpoint
 SUPPORT = 0.75
 MAX_STEPS = 8
 
+# The start knows nothing of correlation, so its step trusts only the nearer half of the rows.
+_FIRST_SUPPORT = 0.5
 _REWEIGHTED_SUPPORT = 0.975
 # Steps end once no group's log determinant falls by more than this.
 _SETTLED = 0.05
@@ -61,15 +63,13 @@ def minimum_covariance_determinant(
     """
     start = checkpoint(_from_quartiles(rows, least_deviations, min_rows))
     estimates = Estimates(start, start.count(), len(least_deviations))
-    nearer = F.sum("count").over(Window.partitionBy("group").orderBy("bin")) - F.col("count")
-    room = SUPPORT * F.sum("count").over(Window.partitionBy("group")) - nearer
-    nearest = F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("count")))
+    estimates = _refit(rows, estimates, _nearest(_FIRST_SUPPORT), _FIRST_SUPPORT, least_deviations)
     for step in range(max_steps):
-        estimates = _refit(rows, estimates, nearest, SUPPORT, least_deviations)
+        estimates = _refit(rows, estimates, _nearest(SUPPORT), SUPPORT, least_deviations)
         if step and estimates.table.where(F.col("gain") > _SETTLED).isEmpty():
             break
     limit = F.lit(chi_square_quantile(_REWEIGHTED_SUPPORT, estimates.dimensions))
-    inliers = F.greatest(nearest, (F.col("bin") <= _bin_of(limit)).cast("double"))
+    inliers = F.greatest(_nearest(SUPPORT), (F.col("bin") <= _bin_of(limit)).cast("double"))
     return _refit(rows, estimates, inliers, _REWEIGHTED_SUPPORT, least_deviations)
 
 
@@ -93,6 +93,13 @@ def _bin_of(distance: Column) -> Column:
     return F.floor(F.log1p(distance) * _BINS_PER_E_FOLD)
 
 
+def _nearest(support: float) -> Column:
+    """The part of a bin that lies within the nearest ``support`` of its group's rows."""
+    nearer = F.sum("count").over(Window.partitionBy("group").orderBy("bin")) - F.col("count")
+    room = support * F.sum("count").over(Window.partitionBy("group")) - nearer
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("count")))
+
+
 def _from_quartiles(rows: DataFrame, least_deviations: Sequence[float], min_rows: int) -> DataFrame:
     # Rounding bounds the number of distinct values, which is all that exact percentiles keep.
     rounded = [F.round(F.col("vector")[i], 2) for i in range(len(least_deviations))]
