@@ -111,13 +111,14 @@ def _join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         records = []
         for fragment, file in zip(*batch.to_pydict().values(), strict=True):
-            if parts and (missing <= 0 or file != current_file):
-                records.append(_BLANK_LINE.encode().join(parts))
+            stretch = fragment + _BLANK_LINE.encode()
+            if parts and file == current_file:
+                parts.append(stretch[:missing])
+                stretch, missing = stretch[missing:], missing - len(parts[-1])
+            if parts and (not missing or file != current_file):
+                records.append(b"".join(parts))
                 parts = []
-            if parts:
-                parts.append(fragment)
-                missing -= len(_BLANK_LINE) + len(fragment)
-            elif declared := _DECLARED_LENGTH.match(fragment := fragment.lstrip(b"\r\n")):
-                parts, missing, current_file = [fragment], len(_BLANK_LINE) + int(declared[1]), file
+            if header := _DECLARED_LENGTH.match(stretch.lstrip(b"\r\n")):
+                parts, missing, current_file = [header.string], int(header[1]), file
         yield {"record": records}
-    yield {"record": [_BLANK_LINE.encode().join(parts)] if parts else []}
+    yield {"record": [b"".join(parts)] if parts else []}
