@@ -4,29 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftgauge.campaigns import summaries
 from liftgauge.campaigns.kpis import campaign_kpis, kpi_table
 from liftgauge.campaigns.metrics import roas_band, roll_up
 from liftgauge.operators.totals import overall, stack, union_all
 from liftgauge.runtime import checkpoint
-from liftgauge.sources.csv_files import read_typed_csv
-from liftgauge.sources.landed_files import read_landing_folder, rejected_files, typed_records
+from liftgauge.sources.csv_files import read_strict_csv
+from liftgauge.sources.landed_files import (
+    list_deliveries,
+    read_deliveries,
+    rejected_files,
+    typed_records,
+)
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import SCHEMAS
 
 AD_LINES = SCHEMAS["campaign_rows"]
 
 
-def load_files(files: DataFrame, output: OutputFolder) -> DataFrame:
-    """Read landed CSV files into one typed table, ``campaign_rows``, and return it.
+def load_files(records: DataFrame, output: OutputFolder) -> DataFrame:
+    """Put the records of landed files into one typed table, ``campaign_rows``, and return it.
 
     Files that are unreadable or lack a column are listed in ``rejected_files`` with the reason.
     """
     written = output.write_tables(
         {
-            "campaign_rows": typed_records(files, AD_LINES),
-            "rejected_files": rejected_files(files, AD_LINES),
+            "campaign_rows": typed_records(records, AD_LINES),
+            "rejected_files": rejected_files(records, StructType.fromDDL(AD_LINES).names),
         }
     )
     return written["campaign_rows"]
@@ -35,7 +41,7 @@ def load_files(files: DataFrame, output: OutputFolder) -> DataFrame:
 def load_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Load a landing folder's CSV files into one typed table, and list those rejected."""
     output = OutputFolder(spark, output_dir, inputs=[landing_dir])
-    return load_files(read_landing_folder(spark, landing_dir), output)
+    return load_files(read_deliveries(list_deliveries(spark, landing_dir)), output)
 
 
 def run_report(
@@ -43,9 +49,10 @@ def run_report(
 ) -> DataFrame:
     """Turn a campaign CSV into the report and return its ``digest``.
 
-    Nothing is written if a required column is absent or the file is damaged.
+    Nothing is written if a required column is absent, the file is damaged, or a date or amount
+    cannot be read: leaving it out would falsify the totals.
     """
-    lines = read_typed_csv(spark, campaign_csv, AD_LINES, date=date_format)
+    lines = read_strict_csv(spark, campaign_csv, AD_LINES, date=date_format)
     output = OutputFolder(spark, output_dir, inputs=[campaign_csv])
     return digest(write_report(lines, output, campaign_csv.rstrip("/").rpartition("/")[2]))
 

@@ -49,7 +49,7 @@ def prepare(spark: SparkSession, register_csv: str, output_dir: str) -> Prepared
         counts = facilities.agg(
             F.count("*"), F.count("overall_rating"), F.count_if("is_top_rated")
         ).first()
-        writes = [partial(output.write_csv, *part) for part in register.split(facilities).items()]
+        writes = [partial(output.export_csv, *part) for part in register.split(facilities).items()]
         hospitals, measures = run_together(spark, writes)
     log.info("wrote %d facilities: %d rated, %d top-rated", *counts)
     return Prepared(hospitals, measures, *counts)

@@ -1,17 +1,17 @@
-"""RFC 4180 text held in a column.
+"""The one CSV grammar of this library: RFC 4180, with LF or CRLF line ends.
 
-``from_csv`` needs one schema for all rows, takes one record per value and repairs bad quoting
-silently. Files that each bring their own header, and must be refused when broken, need these.
+Spark's own parser needs one schema for all rows, repairs bad quoting silently, drops records of
+spaces and takes a lone CR for a line end. Here a CR is data unless a LF or the end follows it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",\n]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?>{_OPENED}"|[^",\n]*+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-# A record runs to the next LF or CRLF outside quotes. Empty lines match nothing and drop out.
-_RECORD = rf'{_BYTE_ORDER_MARK}((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
+# A record runs to the next line end outside quotes. Empty lines match nothing and drop out.
+_RECORD = rf'{_BYTE_ORDER_MARK}((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++)'
 
 
 def split_records(content: Column) -> Column:
@@ -24,26 +24,38 @@ def first_record(content: Column) -> Column:
     return F.regexp_extract(content, _RECORD, 1)
 
 
-def is_well_formed(content: Column, width: Column | int | None = None) -> Column:
-    """Whether every quote opens a field, closes it or is doubled inside it.
+def is_well_formed(content: Column) -> Column:
+    """Whether every quote in a file opens a field, closes it or is doubled inside it."""
+    pattern = rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,|\r?\n|\r?\z))*+\z"
+    return ~content.contains('"') | content.rlike(pattern)
 
-    With a ``width`` of at least 1, also whether no record has more fields than that.
-    """
-    more_fields = F.lit("") if width is None else (F.lit(width) - 1).cast("string")
-    pattern = F.concat(
-        F.lit(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,{_FIELD}){{0,"),
-        more_fields,
-        F.lit(r"}+(?:\r?\n|\z))*+\z"),
-    )
-    return F.rlike(content, pattern)
+
+def is_sound_line(line: Column, starts_inside: bool) -> Column:
+    """``is_well_formed`` for a single line, which may start or end inside quotes."""
+    opened = F.concat(F.lit('"'), line) if starts_inside else line
+    return ~line.contains('"') | opened.rlike(rf"\A(?:{_FIELD},)*+(?:{_OPENED}|{_FIELD}\r?)\z")
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether the line leads into quotes or out of them."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def split_fields(record: Column) -> Column:
     """The cells of a well-formed record, with their quotes taken off."""
+    unquoted = F.transform(raw_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def raw_fields(record: Column) -> Column:
+    """The fields of a well-formed record as they are written, quotes and all."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+
+
+def cell_of(field: Column) -> Column:
+    """What a raw field holds. It is null if there is nothing, but empty for a pair of quotes."""
+    return F.when(field != "", _unquote(field))
 
 
 def _unquote(field: Column) -> Column:

@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftgauge.functions.text import PADDING
+
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MIXED_DAY = (
+    rf"(?s)\A{PADDING}"
+    r"(?:(?!0000)(\d{4})([-/])(\d\d?)\2(\d\d?)"
+    r"|(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+    r"|(?!0000)(\d{4})(\d\d)(\d\d))"
+    rf"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d.*+|{PADDING})\z"
+)
 
 
 def leading_date(text: Column) -> Column:
@@ -18,6 +27,15 @@ def exact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))
 
 
+def mixed_date(text: Column) -> Column:
+    """The real day spelled ``yyyy-M-d``, ``yyyy/M/d``, ``M/d/yyyy`` or ``yyyyMMdd``; else null.
+
+    Padding is ignored, and so is a following time of day with anything after it, zones included.
+    """
+    iso = F.regexp_replace(text, _MIXED_DAY, "$1$7$8-$3$5$9-$4$6$10")
+    return F.when(text.rlike(_MIXED_DAY), iso.try_cast("date"))
+
+
 def as_iso(text: Column, pattern: str) -> Column:
     """Respell a date that fits a Spark pattern, such as ``MMM d, yyyy``; keep any other text."""
     return F.coalesce(F.try_to_date(text, pattern).cast("string"), text)

@@ -2,10 +2,11 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,7 @@ _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.ena
 STEP_ERRORS = (InputError, PySparkException, Py4JJavaError)
 
 _CONCURRENT_ACTIONS = 8
+_SETTINGS_LOCK = threading.Lock()
 
 Result = TypeVar("Result")
 
@@ -67,14 +69,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
-def stored(table: DataFrame, label: str) -> DataFrame:
+def stored(table: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
     """``checkpoint`` for a large table: compressed, and with columns that can be read alone.
 
-    Nothing needs the shuffles behind it again, so Spark is told to let go of them at once.
+    Nothing needs the shuffles behind it again. With ``release_shuffles``, Spark lets go of their
+    disk space at once instead of at its next garbage collection.
     """
     spark = table.sparkSession
     path = new_run_folder(spark, label)
-    with configured(spark, {_RELEASE_SHUFFLES_SETTING: "true"}):
+    with ExitStack() as stack:
+        if release_shuffles:
+            stack.enter_context(_SETTINGS_LOCK)
+            stack.enter_context(configured(spark, {_RELEASE_SHUFFLES_SETTING: "true"}))
         table.write.parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(path)
 

@@ -1,24 +1,23 @@
 """CSV files on storage, read and written so that every cell survives character for character."""
 
 from collections import Counter
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from liftgauge.errors import InputError
-from liftgauge.functions.csv_text import is_well_formed, split_fields, split_records
-from liftgauge.functions.dates import as_iso, exact_date
+from liftgauge.functions.csv_text import cell_of, raw_fields, split_fields
+from liftgauge.functions.dates import as_iso, exact_date, mixed_date
 from liftgauge.functions.numbers import plain_number, whole_number
-from liftgauge.functions.text import READER_TOKENS, column_named, null_if_token
+from liftgauge.functions.text import READER_TOKENS, column_named, is_missing, null_if_token
 from liftgauge.operators.cleaning import require_columns
-from liftgauge.runtime import run_together
-from liftgauge.sources import stitching
+from liftgauge.runtime import stored
+from liftgauge.sources.csv_scan import CsvScan, scan_csv, visible_path
 
-# Spark's defaults escape quotes with a backslash, trim cells on writing and repair stray quotes.
+# Spark's defaults escape quotes with a backslash and trim cells on writing.
 WRITE_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,23 +26,10 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Null is written as nothing and the empty string as a pair of quotes. Spark keeps the two
-    # apart only if its own word for null is one that no cell holds: a Unicode noncharacter.
-    "nullValue": chr(0xFDD0),
-}
-
-# The largest file with line breaks in its cells that is left to a single task. Stitching takes
-# several times the work, so it pays only once there are many splits to share it.
-BYTES_PER_TASK = 1 << 30
 
 # The column that sorts records in file order, where a reader asks for it.
 POSITION = "_file_position"
-
-_UNEVEN_RECORD = "_uneven_record"
+_RECORD_BITS = 38
 
 
 def read_text_csv(
@@ -58,34 +44,32 @@ def read_text_csv(
     Cells with nothing in them and ``null_tokens`` become null, and short records are filled with
     nulls. ``with_position`` adds the column ``POSITION``.
 
-    A file with no header, a repeated name in it or an unclosed quote raises ``InputError`` at
-    once. A record that is overlong or badly quoted fails the first job that reads it.
+    A file with no header, a repeated name in it or broken quoting raises ``InputError`` at once.
+    An overlong record, or a header unlike the others, fails the first job that reads the table.
     """
-    header, unsplittable_bytes = run_together(
-        spark, [partial(look, spark, path) for look in (_header, _largest_multiline_file)]
+    try:
+        scan = scan_csv(spark, [visible_path(spark, path)])
+    except AnalysisException as error:
+        raise InputError(f"there is no CSV file at {path}") from error
+    header = _header(scan, path)
+
+    record, is_header = F.col("record"), F.col("record_no") == 0
+    same_names = split_fields(record) == F.lit(header)
+    is_data = F.when(~is_header, True).when(same_names, False).otherwise(_refuse("headers differ"))
+    fits = F.when(F.size("fields") <= len(header), True).otherwise(_refuse("record is too long"))
+    # As a generator, the split happens once per record however many cells are used afterwards.
+    split = scan.records.where(is_data).withColumn("fields", F.explode(F.array(raw_fields(record))))
+    names = [f"cell_{place}" for place in range(len(header))]
+    position = F.shiftleft(F.col("file_no").cast("bigint"), _RECORD_BITS) + F.col("record_no")
+    cells = split.where(fits).select(
+        *(cell_of(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
+        position.alias(POSITION),
     )
-    # Spark takes names that differ only in case for the same name, so such files go by position.
-    by_position = len({name.lower() for name in header}) < len(header) or "" in header
-    names = [f"cell_{number}" for number in range(len(header))] if by_position else header
-    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN_RECORD)])
-    # The parser can tell that a record is overlong only if it looks at all of its cells.
-    options = dict(_READ_OPTIONS, columnNameOfCorruptRecord=_UNEVEN_RECORD, columnPruning="false")
-
-    if unsplittable_bytes > BYTES_PER_TASK or (unsplittable_bytes and _uses_crlf(spark, path)):
-        records = _parse_stitched(stitching.read_records(spark, path), header, schema, options)
-    else:
-        records = (
-            spark.read.options(**options, header=True, enforceSchema=by_position)
-            .csv(path, schema, multiLine=unsplittable_bytes > 0)
-            .withColumns({POSITION: stitching.file_order()} if with_position else {})
-        )
     columns = [
-        null_if_token(column_named(name), null_tokens).alias(title)
+        null_if_token(F.col(name), null_tokens).alias(title)
         for name, title in zip(names, header, strict=True)
     ]
-    if with_position:
-        columns.append(F.col(POSITION))
-    return records.where(_is_merely_short(F.col(_UNEVEN_RECORD), len(header))).select(columns)
+    return cells.select(*columns, *[POSITION] * with_position)
 
 
 def read_typed_csv(
@@ -96,23 +80,45 @@ def read_typed_csv(
     Dates are ``yyyy-MM-dd``. A keyword gives a column a further pattern, as in ``day="M/d/yyyy"``.
     """
     fields = StructType.fromDDL(schema)
-    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
-    respelled = {name: as_iso(F.col(name), form) for name, form in date_patterns.items() if form}
-    return text.withColumns(respelled).select(typed_cells(fields))
+    return _respelled(spark, path, fields, date_patterns).select(typed_cells(fields))
+
+
+def read_strict_csv(
+    spark: SparkSession, path: str, schema: str, **date_patterns: str | None
+) -> DataFrame:
+    """``read_typed_csv`` that loses no cell. Dates may have any spelling of ``mixed_date``.
+
+    Raises, naming the columns, if a cell is neither of its type nor a stand-in for no value.
+    """
+    fields = StructType.fromDDL(schema)
+    cells = F.struct(*typed_cells(fields, mixed_date)).alias("_typed")
+    lost = (
+        F.when(F.col("_typed")[name].isNull() & ~is_missing(null_if_token(column_named(name))), name)
+        for name in fields.names
+    )
+    typed = _respelled(spark, path, fields, date_patterns).select(*map(column_named, fields.names), cells)
+    typed = stored(typed.select("_typed", F.array_compact(F.array(*lost)).alias("lost")), "typed")
+    losses = sorted(typed.select(F.explode("lost")).groupBy("col").count().collect())
+    if losses:
+        listed = ", ".join(f"{count} in {name}" for name, count in losses)
+        raise InputError(f"{path} has cells that cannot be read: {listed}")
+    return typed.select("_typed.*")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV that was written with ``WRITE_OPTIONS`` back into its types."""
-    return spark.read.csv(
-        path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **_READ_OPTIONS
-    )
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+    return text.select([column_named(field.name).cast(field.dataType) for field in fields])
 
 
-def typed_cells(fields: StructType) -> list[Column]:
+def typed_cells(
+    fields: StructType, read_date: Callable[[Column], Column] = exact_date
+) -> list[Column]:
     """Text columns read as their declared types. A cell that is not of its type becomes null."""
     readers = {
         "string": lambda text: text,
-        "date": exact_date,
+        "date": read_date,
         "bigint": whole_number,
         "double": plain_number,
     }
@@ -122,61 +128,26 @@ def typed_cells(fields: StructType) -> list[Column]:
     ]
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The column names exactly as the file spells them; Spark's own reading would mend them."""
-    try:
-        record = spark.read.csv(path, multiLine=True, **_READ_OPTIONS).first()
-    except AnalysisException as error:
-        raise InputError(f"there is no CSV file at {path}") from error
-    if record is None:
+def _respelled(
+    spark: SparkSession, path: str, fields: StructType, date_patterns: Mapping[str, str | None]
+) -> DataFrame:
+    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+    patterns = {name: form for name, form in date_patterns.items() if form}
+    return text.withColumns({name: as_iso(F.col(name), form) for name, form in patterns.items()})
+
+
+def _header(scan: CsvScan, path: str) -> list[str]:
+    """The column names exactly as the file spells them."""
+    if broken := scan.files.where("broken").first():
+        raise InputError(f"{broken.path} has broken quoting")
+    first = scan.records.where(F.col("record_no") == 0).select(split_fields(F.col("record"))).first()
+    if first is None:
         raise InputError(f"{path} has no header")
-    header = [name or "" for name in record]
-    repeated = [name for name, count in Counter(header).items() if count > 1]
+    repeated = [name for name, count in Counter(first[0]).items() if count > 1]
     if repeated:
         raise InputError(f"the header of {path} repeats: {', '.join(map(repr, repeated))}")
-    return header
-
-
-def _largest_multiline_file(spark: SparkSession, path: str) -> int:
-    """The size of the largest file in which a line ends inside quotes; 0 if there is none.
-
-    Raises if a whole file does, for the parser would let the open quote swallow all that follows.
-    """
-    worst = (
-        spark.read.text(path)
-        .where(stitching.odd_quotes(F.col("value")) == 1)
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg((F.count("*") % 2).alias("unclosed"))
-        .orderBy(F.desc("unclosed"), F.desc("file_size"))
-        .first()
-    )
-    if worst and worst.unclosed:
-        raise InputError(f"a quote in {worst.file_path} is never closed")
-    return worst.file_size if worst else 0
-
-
-def _uses_crlf(spark: SparkSession, path: str) -> bool:
-    """In such a file Spark's own reader would turn every CRLF inside a cell into a bare LF."""
-    starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    return starts.first().value.endswith("\r")
-
-
-def _parse_stitched(
-    records: DataFrame, header: list[str], schema: StructType, options: dict[str, str]
-) -> DataFrame:
-    record = F.col("record")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(split_fields(record) == F.lit(header), False)
-        .otherwise(F.raise_error(F.concat(F.lit("CSV files differ in their header: "), record)))
-    )
-    # As a generator, the parse happens once per record however many cells are used afterwards.
-    cells = F.inline(F.array(F.from_csv(record, schema.toDDL(), options)))
-    return records.where(is_data).select(cells, F.col("position").alias(POSITION))
+    return first[0]
 
 
-def _is_merely_short(uneven: Column, width: int) -> Column:
-    """True, unless a record that does not fit the header is overlong or broken: that raises."""
-    sound = is_well_formed(uneven, width) & (F.size(split_records(uneven)) <= 1)
-    complaint = F.concat(F.lit("CSV record is longer than the header or badly quoted: "), uneven)
-    return F.when(uneven.isNull() | sound, True).otherwise(F.raise_error(complaint))
+def _refuse(reason: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"CSV {reason}: "), "record"))

@@ -1,9 +1,14 @@
-"""Many landed CSV files, each under its own header, as a table with one row per file.
+"""Many landed CSV files, each under its own header, parsed once into one table of records.
 
-Such a table has a ``file_id`` and the file's whole ``content``. For a single export that is too
-large for one cell, use ``csv_files``.
+The files lie in a landing folder, or in a table with a ``file_id`` and each one's ``content``.
+Either way the result has a row per data record: ``file_id``, the file's ``header``, ``record_no``
+from 1, and the ``cells``, as wide as the header and with reader tokens as nulls. A file without
+records has one row, with a null ``record_no``. So has a file that cannot be read, and ``problem``
+says why.
 """
 
+import codecs
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,22 +18,97 @@ from pyspark.sql.types import DoubleType, StructType
 from liftgauge.functions.csv_text import first_record, is_well_formed, split_fields, split_records
 from liftgauge.functions.numbers import finite
 from liftgauge.functions.text import null_if_token
-from liftgauge.runtime import shuffle_partitions
+from liftgauge.operators.joins import look_up
+from liftgauge.runtime import checkpoint, stored
+from liftgauge.sources import storage
 from liftgauge.sources.csv_files import typed_cells
+from liftgauge.sources.csv_scan import scan_csv, visible_path
+from liftgauge.sources.tables import small_table
 
-# The records of a larger file are spread over the cluster before their cells are looked at.
-LARGE_FILE_BYTES = 1 << 20
+DELIVERIES = "path string, size bigint, modified bigint"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.csv`` file in a folder, with its path as ``file_id``.
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``as_deliveries`` for every file of a folder that ends in ``.csv``, in any case.
 
-    Spark does not list files of zero bytes, so these count as not having landed yet.
+    The folder is listed directly, since Spark's readers pass over empty and hidden files.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content")
+    files = [file for file in storage.list_files(spark, folder) if file.path.lower().endswith(".csv")]
+    return as_deliveries(small_table(spark, files, DELIVERIES))
+
+
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Add ``file_name``, and a ``file_id`` that changes when a file is landed again."""
+    return files.withColumns({
+        "file_id": F.format_string("%s?size=%d&modified=%d", "path", "size", "modified"),
+        "file_name": F.substring_index("path", "/", -1),
+    })
+
+
+def read_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The records of the listed files, and of no others. Large files are read in parallel."""
+    spark = deliveries.sparkSession
+    listed, patterns = [], []
+    for file_id, *status in deliveries.select("file_id", "path", "size", "modified").collect():
+        if storage.is_file(spark, status[0]):
+            source = visible_path(spark, status[0])
+            status = status if source == status[0] else storage.list_files(spark, source)[0]
+            patterns.append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", source))
+        listed.append((file_id, *status))
+    scan = scan_csv(spark, patterns)
+    cells = split_fields(F.col("record")).alias("cells")
+    parsed = stored(scan.records.select("file_no", "record_no", cells), "records")
+
+    shapes = parsed.groupBy("file_no").agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("cells"))).alias("header"),
+        F.max(F.size("cells")).alias("widest"),
+        F.max("record_no").alias("last_record"),
     )
+    expected = small_table(spark, listed, f"file_id string, {DELIVERIES}")
+    was_replaced = F.col("file_no").isNull() & (F.col("size") > len(codecs.BOM_UTF8))
+    problem = F.when(was_replaced, "changed while it was read").otherwise(
+        _problem(F.col("header"), F.col("broken"), F.col("widest"))
+    )
+    files = checkpoint(
+        expected.withColumn("path", _without_scheme(F.col("path")))
+        .join(scan.files.withColumn("path", _decoded(F.col("path"))), expected.columns[1:], "left")
+        .join(shapes, "file_no", "left")
+        .withColumn("problem", problem)
+    )
+    has_records = F.col("problem").isNull() & (F.col("last_record") > 0)
+    known = ["file_id", "header", "problem"]
+    data = parsed.where(F.col("record_no") > 0)
+    filled = files.where(has_records).select("file_no", *known)
+    return _in_final_form(
+        look_up(data, filled, ["file_no"], spread_by="record_no", how="inner").unionByName(
+            files.where(~has_records).select(known), allowMissingColumns=True
+        )
+    )
+
+
+def read_contents(files: DataFrame) -> DataFrame:
+    """The records of a table of files, from one scan and without a shuffle."""
+    content, parsed = F.col("content"), F.col("parsed")
+    header, widest = F.get(parsed, 0), F.array_max(F.transform(parsed, lambda cells: F.size(cells)))
+    data = F.when(F.col("problem").isNull(), F.slice(parsed, 2, F.size(parsed)))
+    records = (
+        files.select("file_id", content, F.transform(split_records(content), split_fields).alias("parsed"))
+        .withColumns({"header": header, "problem": _problem(header, ~is_well_formed(content), widest)})
+        .select("file_id", "header", "problem", F.posexplode_outer(data).alias("place", "cells"))
+        .withColumn("record_no", F.col("place") + 1)
+    )
+    return stored(_in_final_form(records), "records")
+
+
+def one_per_file(records: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, ``header`` and ``problem``."""
+    is_first = F.col("record_no").isNull() | (F.col("record_no") == 1)
+    return records.where(is_first).select("file_id", "header", "problem")
+
+
+def cell_named(name: str) -> Column:
+    """A record's cell under this exact name, or null if its file has no such column."""
+    return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
 def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -42,83 +122,62 @@ def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def records(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """A row per data record: ``file_id``, its ``header``, ``record_no`` from 1 and the ``cells``.
-
-    A file without records has one row, with a null ``record_no``. So has a file that cannot be
-    used at all, and ``problem`` says why. Only the records of large files are shuffled.
-    """
-
-    def lines(chosen: DataFrame) -> DataFrame:
-        every_line = F.when(F.col("problem").isNull(), split_records(F.col("content")))
-        after_header = F.slice("lines", 2, F.size("lines"))
-        return (
-            _inspect(chosen, required)
-            .select("file_id", "header", "problem", every_line.alias("lines"))
-            .select("*", F.posexplode_outer(after_header).alias("place", "line"))
-            .drop("lines")
-        )
-
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    partitions = shuffle_partitions(files.sparkSession)
-    spread = lines(files.where(is_large)).repartition(partitions, "file_id", "place")
-    return spread.union(lines(files.where(~is_large))).select(
-        "file_id",
-        "header",
-        "problem",
-        (F.col("place") + 1).alias("record_no"),
-        split_fields(F.col("line")).alias("cells"),
-    )
-
-
-def typed_records(files: DataFrame, schema: str) -> DataFrame:
+def typed_records(records: DataFrame, schema: str) -> DataFrame:
     """The records of all usable files under ``schema``, with ``file_id`` and ``record_no``.
 
     Columns are found by name in each file's header and others are ignored. Reader tokens,
     infinities and cells that are not of their column's type become null.
     """
     fields = StructType.fromDDL(schema)
-    cells = [
-        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
-        for name in fields.names
-    ]
     doubles = [field.name for field in fields if field.dataType == DoubleType()]
     return (
-        records(files, fields.names)
-        .where(F.col("record_no").isNotNull())
-        .select("file_id", "record_no", *cells)
-        .withColumns({name: null_if_token(F.col(name)) for name in fields.names})
+        records.where(F.col("record_no").isNotNull() & _unusable(fields.names).isNull())
+        .select("file_id", "record_no", *(cell_named(name).alias(name) for name in fields.names))
         .select("file_id", "record_no", *typed_cells(fields))
         .withColumns({name: finite(F.col(name)) for name in doubles})
     )
 
 
-def rejected_files(files: DataFrame, schema: str) -> DataFrame:
-    """The files that ``typed_records`` leaves out, each with its ``reason``."""
-    inspected = _inspect(files, StructType.fromDDL(schema).names)
-    # A filter would be pushed under the parsing of the header and repeat it for every condition.
-    reason = F.when(F.col("problem").isNotNull(), F.array("problem"))
-    return inspected.select("file_id", F.explode(reason).alias("reason"))
+def rejected_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The files that are unreadable or lack a required column, each with its ``reason``."""
+    reasons = one_per_file(records).select("file_id", _unusable(required).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())
 
 
-def _inspect(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Add each file's ``header``, and the ``problem`` that makes it unusable, if it has one."""
-    content, header = F.col("content"), F.col("header")
-    malformed = F.when(is_well_formed(content), "record longer than the header")
-    problem = (
-        F.when(F.col("record") == "", "no header")
-        .when(~is_well_formed(content, F.size(header)), malformed.otherwise("broken quoting"))
+def _problem(header: Column, broken: Column, widest: Column) -> Column:
+    return (
+        F.when(broken, "broken quoting")
+        .when(header.isNull(), "no header")
+        .when(widest > F.size(header), "record longer than the header")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated header name")
-        .otherwise(F.concat(F.lit("missing columns: "), _absent(required, header)))
     )
-    return (
-        files.withColumn("record", first_record(content))
-        .withColumn("header", split_fields(F.col("record")))
-        .withColumn("problem", problem)
+
+
+def _in_final_form(records: DataFrame) -> DataFrame:
+    cells = F.transform("header", lambda _, place: null_if_token(F.get("cells", place)))
+    return records.select(
+        "file_id",
+        F.when(F.col("problem").isNull(), F.col("header")).alias("header"),
+        "problem",
+        "record_no",
+        F.when(F.col("record_no").isNotNull(), cells).alias("cells"),
     )
 
 
+def _unusable(required: Sequence[str]) -> Column:
+    lacking = F.concat(F.lit("missing columns: "), _absent(required, F.col("header")))
+    return F.coalesce("problem", lacking)
+
+
 def _absent(required: Sequence[str], header: Column) -> Column:
     """The required names that the header lacks, joined by commas; null if there are none."""
     names = F.lit(list(required)).cast("array<string>")
     return F.nullif(F.array_join(F.array_except(names, header), ","), F.lit(""))
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[^/]*/+", "")
+
+
+def _decoded(uri: Column) -> Column:
+    return _without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))

@@ -9,7 +9,7 @@ from liftgauge.errors import InputError
 from liftgauge.runtime import run_together
 from liftgauge.sources import storage
 from liftgauge.sources.csv_files import WRITE_OPTIONS, read_written_csv
-from liftgauge.sources.tables import table_path
+from liftgauge.sources.tables import small_table, table_path
 
 
 class OutputFolder:
@@ -37,15 +37,30 @@ class OutputFolder:
         writes = [partial(self.write_table, name, table) for name, table in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
+    def withdraw(self, name: str) -> None:
+        """Empty a table of an earlier run, if there is one, so that it cannot pass for current."""
+        path = table_path(self.path, name)
+        if storage.exists(self.spark, path) and not self._holds_input(path):
+            self.write_table(name, small_table(self.spark, [], "withdrawn boolean"))
+
+    def table_names(self, folder: str) -> list[str]:
+        """The tables in a subfolder, named as ``write_table`` takes them."""
+        paths = storage.find(self.spark, table_path(self.path, f"{folder}/*"))
+        return [f"{folder}/{path.rpartition('/')[2].removesuffix('.parquet')}" for path in paths]
+
     def csv_path(self, name: str) -> str:
         """Where ``write_csv`` puts the part files of ``name``."""
         return f"{self.path}/{name}.csv"
 
-    def write_csv(self, name: str, table: DataFrame) -> DataFrame:
-        """Store UTF-8 CSV with a header, doubled quotes and empty cells for null; read it back."""
+    def write_csv(self, name: str, table: DataFrame) -> str:
+        """Store UTF-8 CSV with a header, doubled quotes and empty cells for null; return its path."""
         path = self._apart_from_inputs(self.csv_path(name))
         table.write.csv(path, mode="overwrite", **WRITE_OPTIONS)
-        return read_written_csv(self.spark, path, table.schema)
+        return path
+
+    def export_csv(self, name: str, table: DataFrame) -> DataFrame:
+        """``write_csv``, and return what was written, read back into its types."""
+        return read_written_csv(self.spark, self.write_csv(name, table), table.schema)
 
     def write_text(self, file_name: str, text: str) -> str:
         """Store a small text file and return its path."""
@@ -54,7 +69,10 @@ class OutputFolder:
         return path
 
     def _apart_from_inputs(self, path: str) -> str:
-        target = storage.qualified(self.spark, path)
-        if any(f"{source}/".startswith(f"{target}/") for source in self._inputs):
+        if self._holds_input(path):
             raise InputError(f"{path} holds an input of this job; choose another output folder")
         return path
+
+    def _holds_input(self, path: str) -> bool:
+        target = storage.qualified(self.spark, path)
+        return any(f"{source}/".startswith(f"{target}/") for source in self._inputs)

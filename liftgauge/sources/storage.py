@@ -1,10 +1,20 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 from liftgauge.errors import InputError
 
 
+class FileStatus(NamedTuple):
+    """A file's full path, its length in bytes, and when it was modified, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, with its scheme, so that two spellings of it compare equal."""
     system, location = _locate(spark, path)
@@ -17,6 +27,37 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or ()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[FileStatus]:
+    """All files directly in a folder, or the one file at this path."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise InputError(f"there is nothing at {path}")
+    return [
+        FileStatus(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in system.listStatus(location)
+        if entry.isFile()
+    ]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at exactly this path."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy one file, and return the path of the copy."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    return target
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
     system, location = _locate(spark, spark._jvm.java.net.URI(uri))

@@ -54,9 +54,14 @@ def parse_csv(content: str) -> tuple[list[str], list[list[str | None]]] | None:
     content = content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     if has_quote_in_bare_field(content):
         return None
-    text = io.StringIO(content, newline="")
+    # Python's reader would end a line at a lone CR, so another character stands in for it.
+    text = io.StringIO(re.sub(r"\r(?!\n|\Z)", "\ufdd0", content), newline="")
     try:
-        header, *records = [record for record in csv.reader(text, strict=True) if record]
+        header, *records = [
+            [cell.replace("\ufdd0", "\r") for cell in record]
+            for record in csv.reader(text, strict=True)
+            if record
+        ]
     except (csv.Error, ValueError):
         return None
     if len(set(header)) < len(header) or any(len(record) > len(header) for record in records):

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving, so that any dependence on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.retainedExecutions": "100",
         },
     )
     session.sparkContext.setLogLevel("OFF")

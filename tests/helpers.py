@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftgauge.sources.commits import CommitFolder
 from liftgauge.sources.tables import SCHEMAS, small_table
 
 
@@ -47,6 +50,19 @@ def failing(result: DataFrame) -> DataFrame:
     return result.where(F.assert_true(F.rand() + 1 < 0, "made to fail").isNull())
 
 
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Make every commit to a table of this name fail, as if the job had been stopped there."""
+    write = CommitFolder.write
+
+    def write_or_fail(folder: CommitFolder, number: int, content: DataFrame) -> None:
+        write(folder, number, failing(content) if folder.path.endswith(table_name) else content)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(CommitFolder, "write", write_or_fail)
+        yield
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
@@ -88,6 +104,34 @@ def plan_of(result: DataFrame) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, on leaving, holds the plan of every write, checkpoint and action inside."""
+    label, plans = uuid.uuid4().hex, []
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    listed = map(executions.apply, range(executions.size()))
+    plans += [one.physicalPlanDescription() for one in listed if one.description() == label]
+
+
+@contextmanager
+def row_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """A dict that, on leaving, says how many rows the session ``read`` and ``shuffled`` inside."""
+    context, tracker, traffic = spark._jsc.sc(), spark.sparkContext.statusTracker(), {}
+    first = context.dagScheduler().nextStageId()
+    yield traffic
+    context.listenerBus().waitUntilEmpty()
+    ran = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = list(map(context.statusStore().lastStageAttempt, ran))
+    traffic["read"] = sum(stage.inputRecords() for stage in stages)
+    traffic["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -4,11 +4,12 @@ import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftgauge.campaigns.jobs import AD_LINES
 from liftgauge.errors import InputError
-from liftgauge.runtime import configured, STEP_ERRORS
-from liftgauge.sources import csv_files, landed_files
+from liftgauge.runtime import STEP_ERRORS, configured
+from liftgauge.sources import csv_files, csv_scan, landed_files
 from liftgauge.sources.commits import CommitFolder, KeyedTable
 from liftgauge.sources.csv_files import read_text_csv
 from liftgauge.sources.outputs import OutputFolder
@@ -19,12 +20,11 @@ from tests.helpers import assert_same_rows, data_dir, failing, rows, write_file
 
 
 @pytest.fixture(params=["as a small file", "as a large file"])
-def either_size(request, spark, monkeypatch):
-    """Run a test as it is, and again with every CSV file cut into tiny splits and stitched."""
+def either_size(request, spark):
+    """Run a test as it is, and again with every CSV file cut into tiny splits."""
     if request.param == "as a small file":
         yield
         return
-    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", -1)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         yield
 
@@ -34,7 +34,7 @@ def test_written_csv_comes_back_character_for_character(spark, tmp_path):
     cells = [None, "NA", "null", *map("".join, itertools.chain(*spellings))]
     records = [(cell, 7, cell) for cell in cells] + [(None, None, None)]
     table = small_table(spark, records, "first string, number bigint, last string")
-    assert_same_rows(rows(OutputFolder(spark, str(tmp_path)).write_csv("cells", table)), records)
+    assert_same_rows(rows(OutputFolder(spark, str(tmp_path)).export_csv("cells", table)), records)
 
 
 def test_line_breaks_in_cells_survive_being_read_as_text(spark, tmp_path, either_size):
@@ -69,11 +69,32 @@ def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path, line_end,
 # Damaged on purpose for the test.
 @pytest.mark.parametrize(
     "content",
-    ["", "\n\n", "a,a\n1,2\n", "a,b\n1,2,\n", 'a,b\n"1,2', 'a,b\n"1"x,2\n', 'a,b\n1,"2\n3,4\n'],
+    [
+        "", "\n\n", "a,a\n1,2\n", "a,b\n1,2,\n", 'a,b\n"1,2', 'a,b\n"1"x,2\n', 'a,b\n1,"2\n3,4\n',
+        'a,b\n1,5" disk\n2,x\n3,7" disk\n',
+    ],
 )
 def test_unreadable_csv_is_refused(spark, tmp_path, either_size, content):
     with pytest.raises(STEP_ERRORS):
-        read_text_csv(spark, write_file(tmp_path / "in.csv", content)).select("a").collect()
+        read_text_csv(spark, write_file(tmp_path / "in.csv", content)).count()
+
+
+def test_spaces_lone_returns_and_mixed_line_ends_are_kept_apart(spark, tmp_path, either_size):
+    write_file(tmp_path / "1.csv", 'a,b\n1,"x\ny"\n2,y\r\n   \n3,x\ry\n')
+    write_file(tmp_path / "2.csv", 'a,b\r\n4,"x\r\ny"\r\n')
+    table = read_text_csv(spark, str(tmp_path))
+    expected = [("1", "x\ny"), ("2", "y"), ("   ", None), ("3", "x\ry"), ("4", "x\r\ny")]
+    assert_same_rows(rows(table), expected)
+    assert table.count() == 5
+
+
+def test_a_large_file_stays_split_beside_a_multiline_one(spark, tmp_path):
+    write_file(tmp_path / "large.csv", "a,b\n" + "".join(f"{n},x\n" for n in range(40_000)))
+    write_file(tmp_path / "small.csv", 'a,b\n1,"x\ny"\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        table = read_text_csv(spark, str(tmp_path))
+        per_task = [count for _, count in rows(table.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 40_001 and max(per_task) < 10_000
 
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, either_size):
@@ -101,28 +122,57 @@ def files(request, spark, awkward_dir):
 
 def test_landed_files_are_typed_or_rejected_whole(files):
     expected = {row.file_id: by_hand.typed_ad_lines(row.content) for row in files.collect()}
+    records = landed_files.read_contents(files)
     assert_same_rows(
-        rows(landed_files.typed_records(files, AD_LINES)),
+        rows(landed_files.typed_records(records, AD_LINES)),
         [(file_id, *line) for file_id, lines in expected.items() for line in lines or ()],
     )
-    reasons = dict(rows(landed_files.rejected_files(files, AD_LINES)))
+    reasons = dict(rows(landed_files.rejected_files(records, by_hand.AD_COLUMNS)))
     assert set(reasons) == {file_id for file_id, lines in expected.items() if lines is None}
     assert all(reasons.values())
 
 
-def test_every_short_file_is_read_or_refused_as_by_hand(spark):
-    tokens = ["a", ",", '"', "\n", "\r\n"]
-    bodies = ["".join(body) for size in range(6) for body in itertools.product(tokens, repeat=size)]
-    contents = [start + body for start in ("", BOM, "x,y\n") for body in bodies]
-    landed = small_table(spark, enumerate(contents), "file_id bigint, content string")
+def short_files(length):
+    """Every file of so many tokens, most of them damaged on purpose for the test."""
+    tokens = [" ", ",", '"', "\n", "\r\n", "\r"]
+    spellings = (itertools.product(tokens, repeat=size) for size in range(length + 1))
+    bodies = ["".join(body) for body in itertools.chain(*spellings)]
+    return [start + body for start in ("", BOM, "x,y\n") for body in bodies]
+
 
+def misread(records, contents):
     read = {}
-    for row in sorted(landed_files.records(landed).collect(), key=lambda row: row.record_no or 0):
+    for row in sorted(records.collect(), key=lambda row: row.record_no or 0):
         read.setdefault(row.file_id, None if row.problem else (row.header, []))
         if row.record_no:
-            padding = [None] * (len(row.header) - len(row.cells))
-            read[row.file_id][1].append([cell or None for cell in row.cells] + padding)
-    assert [text for at, text in enumerate(contents) if read[at] != by_hand.parse_csv(text)] == []
+            read[row.file_id][1].append(row.cells)
+            assert row.record_no == len(read[row.file_id][1])
+    return [text for file_id, text in contents.items() if read[file_id] != by_hand.parse_csv(text)]
+
+
+def test_every_short_file_in_a_table_is_read_or_refused_as_by_hand(spark):
+    contents = dict(enumerate(short_files(5)))
+    landed = small_table(spark, contents.items(), "file_id bigint, content string")
+    assert misread(landed_files.read_contents(landed), contents) == []
+
+
+@pytest.mark.parametrize(("split_bytes", "step"), [("128m", 5), ("2", 7)])
+def test_short_files_in_a_folder_are_read_alike_wherever_splits_fall(
+    spark, tmp_path, monkeypatch, split_bytes, step
+):
+    texts = [*short_files(4)[::step], '\n\n\n\n"a\n",b\r\n"\n\n""\r\n","\n,"\n\n1\n"\n\n\n\n\n\n"']
+    for number, text in enumerate(texts):
+        write_file(tmp_path / f"{number}.csv", text)
+    listed = landed_files.list_deliveries(spark, str(tmp_path))
+    contents = {row.file_id: texts[int(row.file_name[:-4])] for row in listed.collect()}
+    store = csv_scan.stored
+
+    def store_in_such_splits(lines, label):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            return store(lines.coalesce(8), label)
+
+    monkeypatch.setattr(csv_scan, "stored", store_in_such_splits)
+    assert misread(landed_files.read_deliveries(listed), contents) == []
 
 
 def test_only_the_header_decides_which_columns_are_missing(spark):
@@ -193,6 +243,6 @@ def test_a_keyed_table_keeps_the_newest_row_through_changes_and_snapshots(spark,
         for row in batch:
             expected[row[0]] = max(expected.get(row[0], row), row, key=lambda at: at[1] or 0)
     assert_same_rows(rows(stored.read()), expected.values())
-    assert len(stored.superseded()) == 3
+    assert len(stored.superseded()) == 4
     with pytest.raises(ValueError, match="not newer"):
         stored.upsert(2, initial)
