@@ -11,34 +11,47 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named
 from liftgauge.operators.joins import BROADCAST_ROWS, look_up
+from liftgauge.operators.totals import side_by_side, union_all
 from liftgauge.runtime import checkpoint
 
 
 def count_copies(table: DataFrame) -> DataFrame:
-    """One row: ``duplicate_rows``, the copies beyond the first of each row.
+    """One row: the ``row_count``, and ``duplicate_rows``, the copies beyond the first of each row.
 
     Nulls equal each other, and so do NaNs.
     """
     groups = table.groupBy(*map(column_named, table.columns)).agg(F.count("*").alias("_rows"))
-    return groups.agg(F.zeroifnull(F.sum(F.col("_rows") - 1)).alias("duplicate_rows"))
+    rows = F.zeroifnull(F.sum("_rows"))
+    return groups.agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
 
 
-def possible_copies(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """A part of the table that holds all its repeated rows, found by shuffling 8 bytes per row.
+def count_repeats(table: DataFrame, key: str, sieve_words: int = BROADCAST_ROWS) -> DataFrame:
+    """One row: ``duplicate_rows`` and ``repeated_key_values``, without shuffling most cells.
 
-    Comparing just these is exact, and spares a mostly clean table a shuffle of all its cells. If
-    more than ``limit`` hashes repeat, too many to broadcast, the part is the whole table.
+    One pass groups the keys with a hash of each row. The hashes that repeat set bits in a sieve of
+    at most ``sieve_words`` times 64, and only the rows that it lets through are compared in full.
     """
-    # Spark cannot hash maps. Leaving them out only makes the part somewhat larger.
+    # Spark cannot hash maps. Leaving them out only lets more rows through.
     hashable = [column_named(name) for name, kind in table.dtypes if "map<" not in kind]
     hashed = table.withColumn("_hash", F.xxhash64(F.lit(0), *hashable))
-    suspects = checkpoint(repeated_values(hashed, "_hash").select("key_value").toDF("_hash"))
-    suspect_count = suspects.count()
-    if suspect_count == 0:
-        return table.where(F.lit(False))
-    if suspect_count > limit:
-        return table
-    return hashed.join(F.broadcast(suspects), "_hash", "left_semi").drop("_hash")
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(sieve_words)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+
+    kinds = hashed.groupBy(column_named(key).alias("_key"), "_hash").agg(F.count("*").alias("_rows"))
+    sieve = kinds.where(F.col("_rows") > 1).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    keys = kinds.groupBy("_key").agg(F.sum("_rows").alias("_rows"))
+    repeats = F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1))
+    # Computed as one table, the two share their scan and its shuffle.
+    found = checkpoint(union_all([sieve, keys.agg(repeats.alias("repeated_key_values"))]))
+
+    sieve = found.where(F.col("_word").isNotNull()).select("_word", "_bits")
+    suspects = (
+        hashed.select("*", word)
+        .join(F.broadcast(sieve), "_word")
+        .where(F.lit(not sieve.isEmpty()) & (F.col("_bits").bitwiseAND(bit) != 0))
+        .drop("_hash", "_word", "_bits")
+    )
+    return side_by_side(count_copies(suspects).drop("row_count"), found.select("repeated_key_values"))
 
 
 def repeated_values(table: DataFrame, key: str) -> DataFrame:

@@ -34,7 +34,7 @@ def look_up(
     nulls_match: bool = False,
     counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has one row per key, without sending a hot key to a single task.
+    """Join rows to a table that has few rows per key, without sending a hot key to a single task.
 
     A scan of the key columns finds the hot keys first. Their rows are scattered over all
     partitions by ``spread_by``, a column that tells rows apart, and only their entries in

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.runtime import checkpoint
+
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, where null is lowest.
@@ -20,17 +23,15 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Replace stored rows by their changed versions, nulls included, and add the new ones.
 
     Both tables have one row per key. The result has the stored table's columns and
-    ``merge_action``, which is ``inserted``, ``updated`` or ``kept``.
+    ``merge_action``, which is ``inserted``, ``updated`` or ``kept``. While the changed keys are few
+    enough to broadcast, the stored table is scanned but not shuffled.
     """
-    values = F.struct(*(name for name in stored.columns if name not in keys))
-    action = (
-        F.when(F.col("_stored").isNull(), "inserted")
-        .when(F.col("_changed").isNull(), "kept")
-        .otherwise("updated")
-    )
-    return (
-        stored.select(*keys, values.alias("_stored"))
-        .join(changes.select(*keys, values.alias("_changed")), list(keys), "full")
-        .withColumns({"_row": F.coalesce("_changed", "_stored"), "merge_action": action})
-        .select(*keys, "_row.*", "merge_action")
+    keys, changes = list(keys), checkpoint(changes.select(stored.columns))
+    count = changes.count()
+    changed_keys = broadcast_if_small(changes.select(keys), count)
+    kept = stored.join(changed_keys, keys, "left_anti").withColumn("merge_action", F.lit("kept"))
+    known = stored.join(changed_keys, keys, "left_semi").select(
+        *keys, F.lit("updated").alias("merge_action")
     )
+    applied = changes.join(broadcast_if_small(known, count), keys, "left")
+    return kept.unionByName(applied.fillna({"merge_action": "inserted"}))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftgauge.operators.joins import broadcast_if_small
 from liftgauge.operators.merge import latest_per_key
 from liftgauge.operators.totals import union_all
 from liftgauge.sources import storage
@@ -63,7 +64,7 @@ class KeyedTable:
     """A stored table with one row per key, kept current by upserts.
 
     An upsert stores only the rows it changes, so its cost follows the batch and not the table.
-    The first one, and every ``fold_every``-th after it, writes a full snapshot instead, which
+    The first one, and every ``fold_every``-th after it, writes a full snapshot as well, which
     bounds the work of reading. Of two versions of a row the greater by ``newest_by`` wins, and
     after that the later upsert. ``initial`` is the table's content before any upsert.
     """
@@ -102,8 +103,9 @@ class KeyedTable:
             return snapshot.select(self._schema.names)
         # Only the changed keys are resolved, so that few changes leave the snapshot unshuffled.
         changes = self._changes.read(pending)
-        changed = snapshot.join(changes, self._keys, "left_semi")
-        untouched = snapshot.join(changes, self._keys, "left_anti")
+        keys = broadcast_if_small(changes.select(self._keys), changes.count())
+        changed = snapshot.join(keys, self._keys, "left_semi")
+        untouched = snapshot.join(keys, self._keys, "left_anti")
         return untouched.unionByName(self._latest(changed, changes)).select(self._schema.names)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
@@ -113,14 +115,15 @@ class KeyedTable:
         """
         if version <= self.version():
             raise ValueError(f"version {version} is not newer than the stored table")
-        versions, target = [rows.withColumn(COMMIT_NO, F.lit(version))], self._changes
-        pending = self._pending()
-        if not self._snapshots.numbers() or len(pending) + 1 >= self._fold_every:
-            earlier = [self._snapshot(), self._changes.read(pending) if pending else None]
-            versions += [table for table in earlier if table is not None]
-            target = self._snapshots
-        merged = self._latest(*versions) if self._newest_by or len(versions) > 1 else rows
-        target.write(version, merged.select(self._schema.names))
+        if self._newest_by:
+            rows = latest_per_key(rows, self._keys, self._newest_by)
+        is_first = not self._snapshots.numbers()
+        if is_first and self._initial is None:
+            self._snapshots.write(version, rows.select(self._schema.names))
+            return
+        self._changes.write(version, rows.select(self._schema.names))
+        if is_first or len(self._pending()) >= self._fold_every:
+            self._snapshots.write(version, self.read())
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention policy to expire."""

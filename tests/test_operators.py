@@ -65,13 +65,13 @@ def test_copies_count_beyond_the_first_with_nulls_and_nans_equal(spark):
     assert rows(copies.count_copies(table)) == [(3,)]
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(10, 4), (1, 5)])
-def test_rows_that_only_share_a_hash_are_not_taken_for_copies(spark, limit, kept):
+@pytest.mark.parametrize("sieve_words", [1, joins.BROADCAST_ROWS])
+def test_rows_that_only_share_a_hash_are_not_taken_for_copies(spark, sieve_words):
     # Spark's hash skips nulls, so the first two rows collide.
-    records = [("x", None), (None, "x"), ("y", "y"), ("y", "y"), ("z", "z")]
-    suspects = copies.possible_copies(small_table(spark, records, "a string, b string"), limit)
-    assert suspects.count() == kept
-    assert rows(copies.count_copies(suspects)) == [(1,)]
+    records = [(1, "x", None), (1, None, "x"), *[(None, "y", "y")] * 3]
+    records += [(number // 2, "z", "z") for number in range(4, 204)] + [(999, "z", "z")]
+    table = small_table(spark, records, "id int, a string, b string")
+    assert rows(copies.count_repeats(table, "id", sieve_words)) == [(102, 101)]
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
@@ -105,7 +105,9 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, hot_key, nu
     assert max(Counter(row.task for row in found).values()) < 60_000 / 5
 
 
-def test_an_upsert_replaces_values_even_with_nulls(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_an_upsert_replaces_values_even_with_nulls(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     stored = small_table(spark, [(1, "old"), (2, "same"), (3, None)], "id int, note string")
     changes = small_table(spark, [(1, None), (2, "same"), (4, None)], "id int, note string")
     assert_same_rows(

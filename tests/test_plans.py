@@ -5,8 +5,11 @@ import re
 import pytest
 
 from liftgauge.mailing import queries
+from liftgauge.quality.audit import audit_tables
 from liftgauge.runtime import configured
-from tests.helpers import data_dir, plan_of
+from liftgauge.sources.tables import read_table, read_tables
+from liftgauge.streaming.queries import stream_engagement_upsert
+from tests.helpers import data_dir, plan_of, row_traffic
 
 
 def engagement_scans(spark, query):
@@ -35,3 +38,19 @@ def test_one_scan_reads_only_the_needed_columns(spark, query, columns):
 def test_the_recency_cutoff_reaches_the_scan(spark):
     (scan,) = engagement_scans(spark, queries.sunset_candidates_90d)
     assert "GreaterThanOrEqual(open_datetime,2026-03-03" in scan
+
+
+@pytest.mark.parametrize("query", [queries.engagement_upsert, stream_engagement_upsert])
+def test_an_upsert_shuffles_the_feed_and_not_the_table(spark, query):
+    feed = read_table(spark, data_dir(), "engagement_updates").count()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), row_traffic(spark) as rows:
+        query(spark, data_dir()).count()
+    assert 0 < rows["shuffled"] < 3 * feed < read_table(spark, data_dir(), "engagement").count() / 3
+
+
+@pytest.mark.parametrize(("name", "scans"), [("engagement", 2), ("video_export", 3)])
+def test_an_audit_scans_a_table_at_most_three_times(spark, name, scans):
+    tables = read_tables(spark, data_dir(), [name])
+    with row_traffic(spark) as rows:
+        (summary,) = audit_tables(tables).collect()
+    assert round(rows["read"] / summary.row_count) == scans
