@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftgauge.operators.copies import count_repeats
 from liftgauge.operators.totals import stack, union_all
 from liftgauge.quality.checks import column_profile, overview
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name, review_if
@@ -17,6 +18,7 @@ FINDING_COLUMNS = ("check_name", "column_name", "affected", "severity", "verdict
 # The checks in the order they are reported. A reason is given the column, the count and the
 # percentage of rows, in that order.
 _REASONS = {
+    "unreadable": "The file cannot be read: %1$s.",
     "no_rows": "The table has no rows.",
     "missing": "'%1$s' has no value on %3$.0f%% of rows.",
     "duplicate_rows": "Extra copies of whole rows: %2$d, or %3$.0f%% of the table.",
@@ -26,6 +28,7 @@ _REASONS = {
     "absent_column": "There is a rule for '%1$s', but no such column.",
     "none": "Every check passed.",
 }
+CHECKS = list(_REASONS)
 
 
 def audit(
@@ -75,7 +78,7 @@ def findings(
     everything = Window.partitionBy()
     check, grade = F.col("check_name"), F.col("grade")
     present = F.collect_list(F.when(check == "missing", name)).over(everything)
-    check_no = F.array_position(F.lit(list(_REASONS)), check)
+    check_no = F.array_position(F.lit(CHECKS), check)
     return (
         union_all([whole_table, per_column])
         .withColumn("present", F.array_contains(present, name))
@@ -86,12 +89,18 @@ def findings(
         .select(
             F.row_number().over(Window.orderBy(grade.desc(), check_no, name)).alias("finding_no"),
             *FINDING_COLUMNS,
-            _reason().alias("reason"),
+            reason(check, name, F.col("affected"), rows).alias("reason"),
         )
         .orderBy("finding_no")
     )
 
 
+def reason(check: Column, subject: Column, affected: Column, rows: Column) -> Column:
+    """A finding in words. ``subject`` is its column, or what makes a file unreadable."""
+    templates = F.map_from_arrays(F.lit(CHECKS), F.lit(list(_REASONS.values())))
+    return F.printf(templates[check], subject, affected, F.bround(F.try_divide(affected * 100, rows)))
+
+
 def verdict(found: DataFrame) -> DataFrame:
     """``findings`` on one row: the verdict, its exit code, the faults and the first reason."""
     return found.agg(
@@ -106,19 +115,25 @@ def verdict(found: DataFrame) -> DataFrame:
 def audit_tables(
     tables: Mapping[str, DataFrame], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """A summary row and a verdict for each table, taking its first column as its key."""
+    """A summary row and a verdict for each table, taking its first column as its key.
+
+    A table is scanned twice, and a third time only if some of its rows may be copies.
+    """
     sizes = ("row_count", "column_count", "duplicate_rows", "repeated_key_values")
+    stray = thresholds.has_stray_text(F.col("numeric_count"), F.col("filled_count"))
 
     def summarise(table: DataFrame) -> DataFrame:
-        parts = run_together(
-            spark,
-            [
-                lambda: checkpoint(overview(table, table.columns[0], mostly_clean=True)),
-                lambda: checkpoint(column_profile(table)),
-            ],
+        numbered = table.toDF(*(f"cell_{place}" for place in range(len(table.columns))))
+        measures = [lambda: count_repeats(numbered, "cell_0"), lambda: checkpoint(column_profile(table))]
+        return (
+            union_all(run_together(spark, measures))
+            .withColumn("column_count", F.lit(len(table.columns)))
+            .agg(
+                *(F.max(name).alias(name) for name in sizes),
+                F.max("missing_count").alias("worst_missing"),
+                F.count_if(stray).cast("int").alias("stray_text_columns"),
+            )
         )
-        totals = [F.max(name).alias(name) for name in sizes]
-        return union_all(parts).agg(*totals, *worst_columns(thresholds))
 
     spark = next(iter(tables.values())).sparkSession
     summaries = run_together(spark, [partial(summarise, table) for table in tables.values()])
@@ -131,15 +146,6 @@ def audit_tables(
     )
 
 
-def worst_columns(thresholds: Thresholds) -> list[Column]:
-    """Aggregates that reduce a table's column profile to what its grade depends on."""
-    stray = thresholds.has_stray_text(F.col("numeric_count"), F.col("filled_count"))
-    return [
-        F.max("missing_count").alias("worst_missing"),
-        F.count_if(stray).cast("int").alias("stray_text_columns"),
-    ]
-
-
 def _candidates(measurements: DataFrame, *checks: tuple) -> DataFrame:
     """A row per check and row of measurements, from (check, column, count, grade) tuples."""
     structs = [
@@ -152,9 +158,3 @@ def _candidates(measurements: DataFrame, *checks: tuple) -> DataFrame:
         for check, column, affected, grade in checks
     ]
     return measurements.select(F.inline(F.array(*structs)), "row_count")
-
-
-def _reason() -> Column:
-    templates = F.map_from_arrays(F.lit(list(_REASONS)), F.lit(list(_REASONS.values())))
-    share = F.bround(F.try_divide(F.col("affected") * 100, "row_count"))
-    return F.printf(templates[F.col("check_name")], "column_name", "affected", share)

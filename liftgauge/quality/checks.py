@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.numbers import looks_numeric, plain_number
 from liftgauge.functions.text import is_blank, is_missing
-from liftgauge.operators.copies import count_copies, possible_copies, repeated_values
-from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.operators.copies import count_copies, repeated_values
+from liftgauge.operators.joins import join_counted
 from liftgauge.operators.totals import first_per_group, side_by_side, union_all
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.quality.rules import Rules, is_out_of_range, is_outside
@@ -50,17 +50,13 @@ def column_profile(
     return totals.select(F.inline("columns"), "row_count")
 
 
-def overview(table: DataFrame, key: str | None = None, *, mostly_clean: bool = False) -> DataFrame:
+def overview(table: DataFrame, key: str | None = None) -> DataFrame:
     """One row: the table's size, its extra copies of rows and the state of its key.
 
     ``key_state`` is ``unique``, ``repeated`` or ``not_found``, and null if no key was named.
-    ``mostly_clean`` only changes the cost: copies are then looked for by hash first.
     """
     numbered, cells = _by_position(table)
-    parts = [
-        numbered.agg(F.count("*").alias("row_count")),
-        count_copies(possible_copies(numbered) if mostly_clean else numbered),
-    ]
+    parts = [count_copies(numbered)]
     repeats = F.col("repeated_key_values")
     if key in table.columns:
         keys = numbered.select(cells[table.columns.index(key)].alias("key"))
@@ -142,7 +138,7 @@ def range_problems(
     offenders = checkpoint(
         melt_cells(table, audited, position)
         .withColumn("value", plain_number(F.col("cell")))
-        .join(broadcast_if_small(rules, rules.count()), "column_name")
+        .transform(join_counted, rules, rules.count(), ["column_name"], spread_by="position")
         .where(is_outside(F.col("value"), F.col("min_value"), F.col("max_value")))
         # Counting each spelling first needs no sort, unlike picking the text of the first row.
         .groupBy(*rule, "value", "cell")

@@ -1,142 +1,76 @@
 """Auditing landed CSV files one by one, and loading only those that are fit."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.functions.numbers import looks_numeric
-from liftgauge.functions.text import is_blank, is_missing, null_if_token
-from liftgauge.quality.audit import worst_columns
-from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name
-from liftgauge.runtime import cached, run_together
-from liftgauge.sources.commits import COMMIT_NO, CommitFolder
-from liftgauge.sources.landed_files import records
-
-
-def audit_files(files: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Each file's ``verdict``, ``exit_code``, ``row_count`` and ``reasons``, on its own columns.
-
-    An unreadable file gets ERROR. Equal records are counted first, and their cells checked once.
-    """
-    copies, cell = F.col("copies"), F.col("cell")
-
-    def cells_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies).otherwise(0))
-
-    columns = (
-        _records(files)
-        .groupBy("file_id", "problem", "cells")
-        .agg(F.count("record_no").alias("copies"))
-        .select("file_id", "problem", copies, F.posexplode_outer("cells").alias("place", "cell"))
-        .groupBy("file_id", "problem", "place")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.greatest(copies - 1, F.lit(0))).alias("duplicate_rows"),
-            cells_where(is_missing(cell)).alias("missing_count"),
-            cells_where(~is_blank(cell)).alias("filled_count"),
-            cells_where(looks_numeric(cell)).alias("numeric_count"),
-        )
-    )
-    readable = F.col("problem").isNull()
-    grade = F.when(readable, thresholds.grade_table()).otherwise(Grade.ERROR.code)
-    return (
-        columns.groupBy("file_id", "problem")
-        .agg(
-            F.when(readable, F.max("row_count")).alias("row_count"),
-            F.max("duplicate_rows").alias("duplicate_rows"),
-            F.lit(0).alias("repeated_key_values"),
-            *worst_columns(thresholds),
-        )
-        .withColumn("exit_code", grade)
-        .withColumns({"verdict": grade_name("exit_code"), "reasons": _reasons(thresholds)})
-        .select("file_id", "verdict", "exit_code", "row_count", "reasons")
-    )
+from liftgauge.operators.joins import join_dimension
+from liftgauge.quality.file_audit import audit_files
+from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
+from liftgauge.runtime import checkpoint
+from liftgauge.sources.commits import CommitFolder
+from liftgauge.sources.landed_files import read_contents, read_deliveries
 
 
 class Gate:
-    """A target table that takes the records of PASS and REVIEW files, each file at most once.
+    """A target table that takes the records of PASS and REVIEW files, each delivery at most once.
 
-    ``verdicts`` lists every file seen, ``records`` is the target table and ``held`` keeps the FAIL
-    and ERROR files whole, with their reasons. A load commits its verdicts first, and its records
-    and held files under the same number. So a stop leaves a visible gap, which the next load fills.
+    A load writes its records first, and they count once its verdicts are committed under the same
+    number. So a stopped load leaves nothing behind, and the next one takes up its files afresh.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
-        self.verdicts = CommitFolder(spark, f"{path}/verdicts")
-        self.records = CommitFolder(spark, f"{path}/records")
-        self.held = CommitFolder(spark, f"{path}/held")
+        self._verdicts = CommitFolder(spark, f"{path}/verdicts")
+        self._records = CommitFolder(spark, f"{path}/records")
         self._thresholds = thresholds
 
     def load(self, files: DataFrame) -> None:
-        """Audit the files whose ``file_id`` is new, then load or hold each.
+        """Audit the files whose ``file_id`` is new, and load those that are fit.
 
-        After a stop, ``files`` must still include those of the load that was cut short.
+        ``files`` has their ``content``, or lists deliveries. Known ones are not opened or parsed.
         """
-        if not self.verdicts.numbers():
-            self._admit(files)
-            return
-        self._store_pending(files)
-        with cached(files.join(self.verdicts.read(), "file_id", "left_anti")) as fresh:
-            if not fresh.isEmpty():
-                self._admit(fresh)
+        number = self._verdicts.latest() + 1
+        if number > 0:
+            files = checkpoint(files.join(self.verdicts(), "file_id", "left_anti"))
+            if files.isEmpty():
+                return
+        records = read_contents(files) if "content" in files.columns else read_deliveries(files)
+        verdicts = checkpoint(
+            audit_files(records, thresholds=self._thresholds)
+            .withColumn("reasons", F.col("findings.reason"))
+            .select("file_id", "verdict", "exit_code", "row_count", "reasons")
+        )
+        fit = verdicts.where(_is_fit()).select("file_id")
+        cells = F.map_from_arrays("header", "cells").alias("cells")
+        admitted = join_dimension(records, fit, "file_id", spread_by="record_no")
+        self._records.write(number, admitted.select("file_id", "record_no", cells))
+        self._verdicts.write(number, verdicts)
+
+    def exists(self) -> bool:
+        """Whether any load has finished, so that the tables below can be read."""
+        return bool(self._verdicts.numbers())
+
+    def verdicts(self) -> DataFrame:
+        """Every delivery seen: ``verdict``, ``exit_code``, ``row_count`` and ``reasons``."""
+        return self._verdicts.read()
+
+    def records(self) -> DataFrame:
+        """The target table. Files differ in their columns, so ``cells`` maps names to values."""
+        return self._records.read(self._verdicts.numbers())
+
+    def held(self) -> DataFrame:
+        """The FAIL and ERROR deliveries with their reasons. The files stay where they landed."""
+        return self.verdicts().where(~_is_fit())
 
     def ledger(self) -> DataFrame:
         """Every file's verdict beside ``rows_loaded``, as counted in the target table."""
-        loaded = self.records.read().groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+        loaded = self.records().groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
         return (
-            self.verdicts.read()
+            self.verdicts()
             .join(loaded, "file_id", "left")
             .fillna({"rows_loaded": 0})
             .select("file_id", "verdict", "exit_code", "row_count", "rows_loaded")
         )
 
-    def _admit(self, files: DataFrame) -> None:
-        self.verdicts.append(audit_files(files, self._thresholds))
-        self._store_pending(files)
-
-    def _store_pending(self, files: DataFrame) -> None:
-        """Write the records and held files of every load that so far has only its verdicts."""
-        writes = []
-        for target, choose in ((self.records, _admitted_records), (self.held, _held_files)):
-            for number in sorted(set(self.verdicts.numbers()) - set(target.numbers())):
-                verdicts = self.verdicts.read([number]).drop(COMMIT_NO)
-                writes.append(partial(target.write, number, choose(files, verdicts)))
-        run_together(files.sparkSession, writes)
-
 
-def _records(files: DataFrame) -> DataFrame:
-    """The files' records, as wide as their header and with reader tokens turned into nulls."""
-    cells = F.transform("header", lambda _, place: null_if_token(F.get("cells", place)))
-    return records(files).withColumn("cells", F.when(F.col("record_no").isNotNull(), cells))
-
-
-def _is_admitted() -> Column:
+def _is_fit() -> Column:
     return F.col("verdict").isin(Grade.PASS.name, Grade.REVIEW.name)
-
-
-def _admitted_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Files differ in their columns, so a record is stored as a map from column name to cell."""
-    admitted = files.join(verdicts.where(_is_admitted()), "file_id", "left_semi")
-    cells = F.map_from_arrays("header", "cells").alias("cells")
-    return _records(admitted).select("file_id", "record_no", cells)
-
-
-def _held_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    refused = verdicts.where(~_is_admitted()).select("file_id", "verdict", "reasons")
-    return files.join(refused, "file_id")
-
-
-def _reasons(thresholds: Thresholds) -> Column:
-    rows, missing = F.col("row_count"), F.col("worst_missing")
-    copies, strays = F.col("duplicate_rows"), F.col("stray_text_columns")
-    too_empty = thresholds.grade_missing(missing, rows) != Grade.PASS.code
-    return F.array_compact(
-        F.array(
-            F.col("problem"),
-            F.when(rows == 0, "no records"),
-            F.when(too_empty, F.format_string("missing cells in the emptiest column: %d", missing)),
-            F.when(copies > 0, F.format_string("extra copies of records: %d", copies)),
-            F.when(strays > 0, F.format_string("numeric columns with stray text: %d", strays)),
-        )
-    )

@@ -1,20 +1,24 @@
 """The quality jobs: audit a CSV file, gate landed files, quarantine bad rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from liftgauge.quality.file_audit import audit_files, with_pages
 from liftgauge.quality.gate import Gate
-from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
+from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name
 from liftgauge.quality.quarantine import with_reasons
-from liftgauge.quality.report import AuditReport
+from liftgauge.quality.report import AuditReport, error_page
 from liftgauge.quality.rules import Rules, read_rules
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES, ORDER_REQUIRED
-from liftgauge.runtime import STEP_ERRORS, cached, describe_error
+from liftgauge.runtime import STEP_ERRORS, cached, checkpoint, describe_error
+from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.csv_files import POSITION, read_text_csv
-from liftgauge.sources.landed_files import read_landing_folder
+from liftgauge.sources.landed_files import list_deliveries, read_deliveries
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import LINE_NO, read_table
 
@@ -37,21 +41,76 @@ def audit_csv(
     *,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> AuditResult:
-    """Audit any CSV file as text, and write ``report.md`` and the ``findings`` table.
+    """Audit any CSV file as text, and write a report and a findings table named after it.
 
-    The grade is ERROR, and nothing is written, if the file or the rules cannot be read.
+    The grade is ERROR if the file or the rules cannot be read. The report then says why, and any
+    earlier findings for that name are withdrawn.
     """
+    output = OutputFolder(spark, output_dir, inputs=[csv_path])
+    name = "audit-" + re.sub(r"[^\w.-]", "_", csv_path.rstrip("/").rpartition("/")[2])
     try:
         rules = read_rules(spark, rules_path) if rules_path else {}
         with cached(read_text_csv(spark, csv_path, with_position=True)) as text:
             report = AuditReport(text, POSITION, key, rules, thresholds)
             page = report.markdown(csv_path)
     except STEP_ERRORS as error:
+        output.withdraw(name)
+        output.write_text(f"{name}.md", error_page(csv_path, describe_error(error)))
         return AuditResult(Grade.ERROR, describe_error(error))
 
-    output = OutputFolder(spark, output_dir, inputs=[csv_path])
-    written = output.write_table("findings", report.findings)
-    return AuditResult(report.grade, f"see {output.write_text('report.md', page)}", written)
+    written = output.write_table(name, report.findings)
+    return AuditResult(report.grade, f"see {output.write_text(f'{name}.md', page)}", written)
+
+
+def audit_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    key: str | None = None,
+    rules_path: str | None = None,
+) -> DataFrame:
+    """Audit each CSV file of a folder alone, and keep a report on each that says what to fix."""
+    rules = read_rules(spark, rules_path) if rules_path else {}
+    files = list_deliveries(spark, landing_dir)
+    named = files.withColumn("origin", F.sha2("path", 256).substr(1, 12))
+    return report_on_files(named, read_deliveries(files), output_dir, key, rules)
+
+
+def report_on_files(
+    files: DataFrame,
+    records: DataFrame,
+    output_dir: str,
+    key: str | None = None,
+    rules: Rules | None = None,
+) -> DataFrame:
+    """Audit landed files, update their ``file_reports``, and return a row per finding.
+
+    A report is named by ``file_name`` and ``origin``, which tells apart the ``files`` of one name.
+    """
+    name = F.concat_ws("-", "file_name", "origin").alias("report_name")
+    audits = audit_files(records, key, rules).join(files.select("file_id", "file_name", name), "file_id")
+    audits = checkpoint(with_pages(audits, records, key, rules))
+    reports = file_reports(files.sparkSession, output_dir)
+    reports.upsert(reports.version() + 1, audits)
+    return audits.select("*", F.inline("findings")).select(
+        *("file_id", "check_name", "column_name", "affected"),
+        *(grade_name("grade").alias("severity"), "verdict", "report_name"),
+    )
+
+
+def file_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The latest Markdown ``page`` on every file audited into a folder, by ``report_name``.
+
+    One table serves millions of inputs far better than as many small files would.
+    """
+    schema = StructType.fromDDL("report_name string, file_name string, verdict string, page string")
+    return KeyedTable(spark, f"{output_dir}/reports", schema, ["report_name"])
+
+
+def show_reports(spark: SparkSession, output_dir: str, file_name: str) -> str:
+    """Print the reports that a folder audit left on the files of one name."""
+    reports = file_reports(spark, output_dir).read().where(F.col("file_name") == file_name)
+    return "\n\n".join(row.page for row in reports.orderBy("report_name").collect())
 
 
 def gate_files(
@@ -65,7 +124,7 @@ def gate_files(
 
 def gate_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Audit the new CSV files in a landing folder, and load those that do not fail."""
-    return gate_files(read_landing_folder(spark, landing_dir), output_dir)
+    return gate_files(list_deliveries(spark, landing_dir), output_dir)
 
 
 def quarantine_rows(

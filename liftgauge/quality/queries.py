@@ -22,6 +22,7 @@ from liftgauge.quality import (
 )
 from liftgauge.quality.standards import EXPORT_KEYS, ORDER_RANGES
 from liftgauge.runtime import new_run_folder, run_together
+from liftgauge.sources.landed_files import read_contents
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "events", "documents", "engagement", "video_export")
@@ -121,6 +122,13 @@ def audit_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.gate_files(files, new_run_folder(spark, "gate"))
 
 
+def audit_folder_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each landed campaign file against the range rules, and keep a report on each."""
+    files = read_table(spark, data_dir, "campaign_files").withColumn("origin", F.col("file_id"))
+    output_dir, ranges = new_run_folder(spark, "file-reports"), standards.AD_LINE_RANGES
+    return jobs.report_on_files(files, read_contents(files), output_dir, rules=ranges)
+
+
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound orders and quarantine the rest with their reasons."""
     return jobs.quarantine_orders(spark, data_dir, new_run_folder(spark, "quarantine"))

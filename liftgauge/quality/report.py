@@ -85,6 +85,11 @@ class AuditReport:
         return sorted(with_bounds.drop("rule_set", "problem").collect())
 
 
+def error_page(source: str, message: str) -> str:
+    """The page that stands in for a report when the audit could not be made."""
+    return f"# Audit of {_escape(source)}: ERROR\n\n- **ERROR** {_escape(message)}\n"
+
+
 def _markdown_table(records: Sequence[Row]) -> list[str]:
     heading = [column.replace("_", " ") for column in records[0].asDict()]
     body = [map(_escape, record) for record in records]

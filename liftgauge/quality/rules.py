@@ -1,4 +1,4 @@
-"""Range rules. A rule file is JSON such as ``{"age": {"min": 0, "max": 120}}``."""
+"""Range rules. A rule file is JSON such as ``{"quantity": {"min": 1, "max": 50}}``."""
 
 import json
 from collections.abc import Mapping

@@ -36,6 +36,9 @@ ORDER_RANGES = {
     "quantity": Bounds(1, 100),
     "discount_pct": Bounds(0, 100),
 }
+AD_LINE_RANGES = dict.fromkeys(
+    ("spend", "impressions", "clicks", "conversions", "revenue"), Bounds(low=0)
+)
 ORDER_REQUIRED = ("order_id", "customer_id", "price", "quantity")
 
 # The channels, segments and half-year that the campaign data is meant to cover.

@@ -12,6 +12,9 @@ from liftgauge.sources import storage
 from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.tables import SCHEMAS
 
+# By default Spark would ignore a late file that is a week older than the newest.
+ANY_AGE = "36500d"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,9 +28,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A data folder's table as a stream under its declared schema: each new file is read once."""
-    # By default Spark would ignore a late file that is a week older than the newest.
     reader = spark.readStream.schema(SCHEMAS[name]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
     )
     # As a glob, the path may name a single file as well as a folder of parts.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")

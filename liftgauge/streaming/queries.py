@@ -6,7 +6,8 @@ To keep one current across runs, use ``standard.keep_current`` with the same fol
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgauge.runtime import new_run_folder
-from liftgauge.streaming import jobs, standard
+from liftgauge.streaming import gate, jobs, standard
+from liftgauge.streaming.live_table import read_stream
 
 
 def stream_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,9 @@ def stream_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and out-of-range cells of the incoming orders, graded per column."""
     return standard.order_quality(spark, data_dir, new_run_folder(spark, "quality")).catch_up()
+
+
+def stream_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arriving campaign file's verdict, and how many of its records were loaded."""
+    files = read_stream(spark, data_dir, "campaign_files")
+    return gate.gate_contents(files, new_run_folder(spark, "live-gate"))

@@ -10,7 +10,14 @@ from liftgauge.quality.rules import Bounds
 from liftgauge.runtime import STEP_ERRORS
 from liftgauge.sources.tables import read_table, small_table
 from tests import by_hand
-from tests.helpers import assert_matches_sql, assert_same_rows, data_dir, failing, rows, write_file
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    rows,
+    stopping_at,
+    write_file,
+)
 
 
 def amounts(spark, cell, times):
@@ -118,7 +125,7 @@ def test_the_csv_audit_reports_reasons_keys_and_examples(spark, tmp_path):
         ("stray_text", "REVIEW"),
         ("absent_column", "REVIEW"),
     ]
-    page = (tmp_path / "report.md").read_text()
+    page = (tmp_path / "audit-in.csv.md").read_text()
     assert page.index("**FAIL**") < page.index("**REVIEW**") < page.index("## Overview")
     assert page.count(" | 2 |\n") == 25
     assert [f"word\\|{number}" in page for number in (9, 5, 4)] == [True, True, False]
@@ -144,7 +151,18 @@ def test_unreadable_input_or_rules_give_code_two(spark, tmp_path, content, rules
         spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", rules_path=f"{tmp_path}/rules.json"
     )
     assert result.grade == 2 and result.message
-    assert not (tmp_path / "out").exists()
+    (page,) = (tmp_path / "out").glob("audit-*")
+    assert "**ERROR**" in page.read_text()
+
+
+def test_audits_share_a_folder_and_an_error_replaces_an_earlier_pass(spark, tmp_path):
+    output = tmp_path / "out"
+    # The last delivery is damaged on purpose for the test.
+    for name, content in (("a.csv", "x\n1\n"), ("_b.csv", "x\n1\n"), ("a.csv", 'x\n5"\n7"\n')):
+        jobs.audit_csv(spark, write_file(tmp_path / name, content), str(output))
+    assert "PASS" in (output / "audit-_b.csv.md").read_text()
+    assert "PASS" not in (output / "audit-a.csv.md").read_text()
+    assert read_table(spark, str(output), "audit-a.csv").isEmpty()
 
 
 def expected_ledger(files):
@@ -156,17 +174,17 @@ def test_the_gate_decides_each_sample_file_as_by_hand(spark):
     assert_same_rows(rows(queries.audit_gate_load(spark, data_dir())), expected)
 
 
-def test_reruns_and_a_stop_load_no_file_twice(spark, awkward_dir, tmp_path, monkeypatch):
+def test_reruns_and_a_stop_load_no_file_twice(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "campaign_files")
     jobs.gate_files(files.where("file_id < 5"), str(tmp_path))
-    with monkeypatch.context() as stopped, pytest.raises(STEP_ERRORS):
-        stopped.setattr(gate, "_admitted_records", lambda files, _: failing(files))
-        jobs.gate_files(files.where("file_id < 20"), str(tmp_path))
+    for last_file, table in ((10, "records"), (20, "verdicts")):
+        with stopping_at(table), pytest.raises(STEP_ERRORS):
+            jobs.gate_files(files.where(f"file_id < {last_file}"), str(tmp_path))
 
     expected = expected_ledger(files)
     assert {row[1] for row in expected} == {grade.name for grade in Grade}
     for _ in range(2):
         assert_same_rows(rows(jobs.gate_files(files, str(tmp_path))), expected)
-    held = gate.Gate(spark, str(tmp_path)).held.read().collect()
+    held = gate.Gate(spark, str(tmp_path)).held().collect()
     assert sorted(row.file_id for row in held) == sorted(row[0] for row in expected if row[2] > 1)
     assert all(row.reasons for row in held)

@@ -5,13 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from liftgauge.quality import jobs
+from liftgauge.quality import jobs, queries
 from liftgauge.quality.clusters import duplicate_clusters
 from liftgauge.quality.first_look import approx_column_profile
 from liftgauge.quality.rules import rules_from_json
 from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 from tests import by_hand
-from tests.helpers import assert_same_rows, data_dir, rows, table
+from tests.helpers import assert_same_rows, data_dir, rows, store, table
 
 
 def test_rule_files_must_be_strict_json_of_the_right_shape(spark):
@@ -55,6 +55,15 @@ def test_clusters_equal_following_every_link(spark, awkward_dir, source):
     )
 
 
+def test_the_query_follows_a_long_chain_and_a_hub(spark, tmp_path):
+    chain = [(line, f"id{line // 2}", f"{(line + 1) // 2}@x.test") for line in range(400)]
+    hub = [(line, f"id{line}", "shared@x.test") for line in range(1000, 4000)]
+    people = [(line, key, None, email, None, None, None) for line, key, email in chain + hub]
+    folder = store(tmp_path, {"customer_export": table(spark, "customer_export", people)})
+    clusters = Counter(row[1:] for row in rows(queries.customer_duplicate_clusters(spark, folder)))
+    assert clusters == {(0, 400): 400, (1000, 3000): 3000}
+
+
 def test_an_id_never_links_to_an_equal_email(spark):
     people = [(1, "x", None, "-", None, None, None), (2, "-", None, "x", None, None, None)]
     customers = table(spark, "customer_export", people)
