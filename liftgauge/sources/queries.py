@@ -1,29 +1,54 @@
 """Exports and reloads of a data folder's tables, each returning what was really written."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.runtime import new_run_folder
+from liftgauge.operators.totals import stack
+from liftgauge.runtime import new_run_folder, run_together
+from liftgauge.sources import mixed_dates
 from liftgauge.sources.csv_files import read_text_csv
+from liftgauge.sources.landed_files import read_contents
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import LINE_NO, read_table
 
+_DATE_COLUMNS = {
+    "campaign_files": "date",
+    "customer_export": "signup_date",
+    "video_export": "publish_date",
+}
+
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer export as CSV and read it back as text, with reader tokens as nulls."""
     output = OutputFolder(spark, new_run_folder(spark, "customer-csv"))
-    output.write_csv("customers", read_table(spark, data_dir, "customer_export"))
-    text = read_text_csv(spark, output.csv_path("customers"))
+    path = output.write_csv("customers", read_table(spark, data_dir, "customer_export"))
+    text = read_text_csv(spark, path)
     return text.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mailing list as CSV and read it back into its types, which changes nothing."""
     output = OutputFolder(spark, new_run_folder(spark, "subscriber-csv"))
-    return output.write_csv("subscribers", read_table(spark, data_dir, "subscribers"))
+    return output.export_csv("subscribers", read_table(spark, data_dir, "subscribers"))
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store engagement as a typed table that replaces any earlier load, and return it."""
     output = OutputFolder(spark, new_run_folder(spark, "engagement-copy"))
     return output.write_table("engagement", read_table(spark, data_dir, "engagement"))
+
+
+def mixed_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the two exports and each campaign file with real dates, unless one cannot be read."""
+    output = OutputFolder(spark, new_run_folder(spark, "dated"))
+
+    def load(name: str, column: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        if name == "campaign_files":
+            return mixed_dates.load_files(read_contents(table), name, column, output)
+        return mixed_dates.load_table(table, name, column, output)
+
+    outcomes = run_together(spark, [partial(load, *pair) for pair in _DATE_COLUMNS.items()])
+    return stack("table_name", dict(zip(_DATE_COLUMNS, outcomes, strict=True)))
