@@ -1,5 +1,11 @@
 """Does the lift depend on which videos happened to be published?"""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +13,8 @@ from liftgauge.channel.lift import weighted_ctr, weighted_points
 from liftgauge.channel.videos import AFTER, BEFORE
 from liftgauge.functions.numbers import is_finite
 from liftgauge.functions.rates import percent_change
-from liftgauge.operators.sampling import draw_below
 from liftgauge.operators.totals import overall, union_all, with_total_before
-from liftgauge.runtime import checkpoint
+from liftgauge.runtime import checkpoint, self_contained, shuffle_partitions
 
 MIN_VIDEOS_FOR_INTERVAL = 30
 
@@ -64,31 +69,42 @@ def lift_without_outliers(videos: DataFrame, percentile: int = 99) -> DataFrame:
 
 
 def lift_bootstrap_interval(
-    videos: DataFrame,
-    *,
-    confidence: float = 0.95,
-    replicates: int = 1000,
-    lots: int = 1024,
-    seed: int = 42,
+    videos: DataFrame, *, confidence: float = 0.95, replicates: int = 1000, seed: int = 42
 ) -> DataFrame:
     """One row: the lift, and a percentile interval from redrawing each period with replacement.
 
-    Videos are dealt at random into ``lots`` per period, and it is the lots that are redrawn. Their
-    sums are independent draws just as the videos are, so the spread is the same, but resampling
-    costs the same for a billion videos as for a thousand. The interval is null if a period has
-    fewer than ``MIN_VIDEOS_FOR_INTERVAL`` videos.
+    In every replicate each video counts a Poisson number of times, which is what redrawing comes to
+    and needs no coordination. Tasks shuffle only their sums per replicate. The interval is null if
+    a period has fewer than ``MIN_VIDEOS_FOR_INTERVAL`` videos.
     """
-    dealt = checkpoint(_deal_into_lots(measured(videos), lots, seed))
+    copies = F.col("video_count")
+    # Videos have no key. So equal ones are counted, and draw their total from a seed of their values.
+    kinds = checkpoint(
+        measured(videos)
+        .groupBy("period", "impressions", weighted_points().alias("points"))
+        .agg(F.count("*").alias("video_count"))
+        .withColumn("seed", F.xxhash64(F.lit(seed), "period", "impressions", "points"))
+        .repartition(shuffle_partitions(videos.sparkSession), "seed")
+        .sortWithinPartitions("seed")
+    )
+    totals = kinds.withColumns({
+        "weight": copies * F.col("impressions").cast("double"),
+        "weighted_points": copies * F.col("points"),
+    })
     before, after = F.col("period") == BEFORE, F.col("period") == AFTER
     lift = percent_change(weighted_ctr(before), weighted_ctr(after))
     sizes = [F.sum(F.when(side, F.col("video_count")).otherwise(0)) for side in (before, after)]
 
-    observed = dealt.agg(
+    observed = totals.agg(
         F.coalesce(F.sum("video_count"), F.lit(0)).alias("video_count"),
         lift.alias("lift_percent"),
         ((F.least(*sizes) >= MIN_VIDEOS_FOR_INTERVAL) & lift.isNotNull()).alias("enough"),
     )
-    redrawn = _redraw(dealt, replicates, seed).groupBy("replicate").agg(lift.alias("redrawn_lift"))
+    sums = kinds.mapInArrow(
+        partial(_redraw, replicates),
+        "period string, replicate bigint, weight double, weighted_points double",
+    )
+    redrawn = sums.groupBy("replicate").agg(F.round(lift, 8).alias("redrawn_lift"))
     tail = (1 - confidence) / 2
     return union_all([observed, redrawn]).agg(
         F.max("video_count").alias("video_count"),
@@ -98,48 +114,17 @@ def lift_bootstrap_interval(
     )
 
 
-def _deal_into_lots(videos: DataFrame, lots: int, seed: int) -> DataFrame:
-    """Sum videos into random lots, the same ones in any row order.
-
-    Videos have no key, so equal ones are counted and then dealt one by one under their copy
-    number. A very common value is dealt in a bounded number of pieces instead. Each piece then
-    moves a redrawn total by the square root of the copies it stands for, its ``swing``, which
-    gives the variance of dealing every copy.
-    """
-    copies, pieces = F.col("copies"), F.col("pieces")
-    share = copies / pieces
-    lot = draw_below(lots, F.lit(seed), "impressions", "points", "piece")
-    return (
-        videos.groupBy("period", "impressions", weighted_points().alias("points"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("pieces", F.least(copies, F.lit(16 * lots)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .groupBy("period", lot.alias("lot"))
-        .agg(
-            F.sum(F.when(F.col("piece") == 1, copies)).alias("video_count"),
-            F.sum(share * F.col("impressions")).alias("weight"),
-            F.sum(share * F.col("points")).alias("weighted_points"),
-            F.sum(F.sqrt(share) * F.col("impressions")).alias("weight_swing"),
-            F.sum(F.sqrt(share) * F.col("points")).alias("points_swing"),
-        )
-    )
-
-
-def _redraw(dealt: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Each period's totals in every replicate, after drawing as many lots as the period has."""
-    periods = dealt.groupBy("period").agg(
-        F.sort_array(F.collect_list(F.struct("lot", "weight_swing", "points_swing"))).alias("lots"),
-        F.sum(F.col("weight") - F.col("weight_swing")).alias("fixed_weight"),
-        F.sum(F.col("weighted_points") - F.col("points_swing")).alias("fixed_points"),
-    )
-    pick = draw_below(F.size("lots"), F.lit(seed), "period", "replicate", "draw").cast("int")
-    drawn = F.get("lots", pick)
-    return (
-        periods.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("lots"))))
-        .groupBy("replicate", "period")
-        .agg(
-            (F.max("fixed_weight") + F.sum(drawn["weight_swing"])).alias("weight"),
-            (F.max("fixed_points") + F.sum(drawn["points_swing"])).alias("weighted_points"),
-        )
-    )
+@self_contained
+def _redraw(replicates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This task's share of each period's totals in every replicate."""
+    totals = defaultdict(lambda: np.zeros((2, replicates)))
+    for kind in (row for batch in batches for row in batch.to_pylist()):
+        draws = np.random.default_rng(kind["seed"] % 2**64).poisson(kind["video_count"], replicates)
+        totals[kind["period"]] += np.outer([float(kind["impressions"]), kind["points"]], draws)
+    for period, (weight, points) in totals.items():
+        yield pa.record_batch({
+            "period": [period] * replicates,
+            "replicate": np.arange(replicates),
+            "weight": weight,
+            "weighted_points": points,
+        })

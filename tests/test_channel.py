@@ -127,7 +127,7 @@ def test_confounds_that_cannot_be_told_apart_are_null(spark, months):
     assert rows(result) == [(len(records), None, None, None, None)]
 
 
-def assert_interval_fits_plain_bootstrap(videos, **options):
+def assert_interval_fits_plain_bootstrap(videos):
     luck, means, observed = np.random.default_rng(3), [], []
     records = usable(videos)
     for period in ("Before", "After"):
@@ -139,7 +139,7 @@ def assert_interval_fits_plain_bootstrap(videos, **options):
         observed.append(np.average(rates, weights=weights * counts))
     lifts = 100 * (means[1] / means[0] - 1)
 
-    result = robustness.lift_bootstrap_interval(videos, **options).first()
+    result = robustness.lift_bootstrap_interval(videos).first()
     assert result.video_count == len(records)
     assert result.lift_percent == pytest.approx(100 * (observed[1] / observed[0] - 1))
     assert 0.005 < np.mean(lifts < result.lift_low) < 0.06
@@ -155,7 +155,16 @@ def test_the_interval_holds_when_one_value_is_a_third_of_the_videos(spark):
         (CHANGE_DATE - timedelta(step % 2), 400 + step % 211, 3 + step % 7 / 10)
         for step in range(12_000)
     ]
-    assert_interval_fits_plain_bootstrap(videos_of(spark, records), lots=128)
+    assert_interval_fits_plain_bootstrap(videos_of(spark, records))
+
+
+@pytest.mark.parametrize("size", [30, 100])
+def test_two_viral_videos_widen_the_interval_instead_of_cancelling_out(spark, size):
+    days = ("2025-01-01", "2025-11-01")
+    records = [(day, 1000 + step, 5 + step % 10 / 10) for day in days for step in range(size)]
+    assert_interval_fits_plain_bootstrap(videos_of(spark, records))
+    records += [(days[1], 1_000_000, 2.0), (days[1], 1_000_136, 10.0)]
+    assert_interval_fits_plain_bootstrap(videos_of(spark, records))
 
 
 def test_the_interval_is_repeatable_in_any_row_order(spark, awkward_dir):
