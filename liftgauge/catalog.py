@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftgauge.sources.outputs import OutputFolder
 
-AREAS = ("channel", "mailing", "facilities", "campaigns", "quality", "sources", "streaming")
+AREAS = (
+    "channel", "mailing", "facilities", "campaigns", "quality", "questions", "sources", "streaming",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

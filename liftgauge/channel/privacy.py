@@ -1,37 +1,21 @@
 """The rates-only rule: published results may show how the channel did, not how large it is."""
 
-import logging
-import uuid
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from liftgauge.errors import InputError
-from liftgauge.plans.saved_sql import SavedQuery, SqlDesk, storable
-from liftgauge.runtime import STEP_ERRORS, describe_error, run_together
+from liftgauge.plans.answers import QuestionSet, leaked_columns, publish_answers
+from liftgauge.plans.saved_sql import SavedQuery, SqlDesk
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import small_table
-
-log = logging.getLogger(__name__)
 
 # Column names that give away a raw audience count.
 RAW_COUNTS = ("views", "impressions", "subscribers_gained", "subscribers")
 
-_DECISIONS = (
-    "file_path string, status string, leaked_columns string, rows_published bigint, "
-    "table_name string"
-)
-
-
-def leaked_columns(result: DataFrame) -> list[str]:
-    """The raw counts among a result's columns, by whole name in any case, lower-cased."""
-    return sorted({name.lower() for name in result.columns}.intersection(RAW_COUNTS))
-
 
 def require_rates_only(result: DataFrame) -> DataFrame:
     """Return the result, or raise if it exposes a raw count. No job runs."""
-    leaked = leaked_columns(result)
+    leaked = leaked_columns(result, RAW_COUNTS)
     if leaked:
         raise InputError(f"the result exposes raw counts: {', '.join(leaked)}")
     return result
@@ -40,29 +24,5 @@ def require_rates_only(result: DataFrame) -> DataFrame:
 def publish_rates_only(
     desk: SqlDesk, queries: Sequence[SavedQuery], output: OutputFolder
 ) -> DataFrame:
-    """Write the result of each saved query that exposes no raw count, and return the decisions.
-
-    Every query is ``published``, ``blocked`` or an ``error``; none stops the others. Each run
-    writes its results to a folder of its own, and the ``decisions`` table names the current ones.
-    """
-    results = f"results-{uuid.uuid4().hex}"
-
-    def decide(query: SavedQuery, table_name: str) -> tuple:
-        try:
-            result = desk.result(query)
-            leaked = leaked_columns(result)
-            if leaked:
-                # Run it all the same, into nothing, to tell its author if it is also broken.
-                result.write.format("noop").mode("append").save()
-                return query.file_path, "blocked", ",".join(leaked), 0, None
-            written = output.write_table(table_name, storable(result))
-            return query.file_path, "published", None, written.count(), table_name
-        except STEP_ERRORS as error:
-            log.error("%s was not published: %s", query.file_path, describe_error(error))
-            return query.file_path, "error", None, 0, None
-
-    decisions = run_together(
-        output.spark,
-        [partial(decide, query, f"{results}/{number}") for number, query in enumerate(queries, 1)],
-    )
-    return output.write_table("decisions", small_table(output.spark, decisions, _DECISIONS))
+    """Write the result of each saved query that exposes no raw count, and return the decisions."""
+    return publish_answers([QuestionSet(desk, queries, RAW_COUNTS)], output)

@@ -101,7 +101,8 @@ def rates_only_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = queries_in_table(read_table(spark, data_dir, "sql_files"), "channel")
     desk = SqlDesk(spark, lambda session: {"videos": period_tag(session, data_dir)})
     output = OutputFolder(spark, new_run_folder(spark, "channel-questions"))
-    return publish_rates_only(desk, queries, output).drop("table_name")
+    decisions = publish_rates_only(desk, queries, output)
+    return decisions.select("file_path", "status", "leaked_columns", "rows_published")
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:

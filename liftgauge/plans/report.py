@@ -46,7 +46,8 @@ def publish(
     """Write every answer as a table, and return the errors of those that failed, by name.
 
     ``check`` sees each result before it is written and raises to hold it back. One failure does
-    not stop the rest. The ``contents`` table, written last, lists every question and how it went.
+    not stop the rest, but withdraws that result of any earlier run. The ``contents`` table, written
+    last, lists every question and how it went.
     """
 
     def attempt(question: Question) -> str | None:
@@ -55,6 +56,7 @@ def publish(
         except Exception as error:
             message = describe_error(error)
             log.error("%s was not published: %s", question.name, message)
+            output.withdraw(question.name)
             return message
         return None
 

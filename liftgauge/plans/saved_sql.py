@@ -5,17 +5,19 @@ is no sandbox: a query runs with the rights of the job, so take files only from
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import dropwhile, islice, takewhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
 from liftgauge.functions.text import column_named
 from liftgauge.plans.report import Report
-from liftgauge.runtime import STEP_ERRORS, describe_error
+from liftgauge.runtime import STEP_ERRORS, describe_error, run_together, stored
 from liftgauge.sources import storage
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import small_table
@@ -30,12 +32,13 @@ _PREVIEWS = "file_path string, row_no int, row_json string"
 
 # SQLite's date('2026-06-01', '-90 day') and strftime('%Y-%m', day), and its format letters.
 _DATE_SHIFT = re.compile(
-    r"\bdate\(\s*([\w.]+|'[^']*')\s*,\s*'([+-]?\d+ (?:day|month|year)s?)'\s*\)", re.IGNORECASE
+    r"\bdate\(\s*([\w.`]+|'[^']*')\s*,\s*'([+-]?\d+ (?:day|month|year)s?)'\s*\)", re.IGNORECASE
 )
 _STRFTIME = re.compile(
-    r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*([\w.]+)\s*\)", re.IGNORECASE
+    r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*([\w.`]+)\s*\)", re.IGNORECASE
 )
 _LETTERS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
+_QUOTED_OR_COMMENT = re.compile(r"""--[^\r\n]*|/\*.*?\*/|'[^']*'|`[^`]*`|"((?:[^"]|"")+)" """.strip(), re.DOTALL)
 
 
 @dataclass(frozen=True, order=True)
@@ -67,21 +70,23 @@ def queries_in_folder(spark: SparkSession, folder: str) -> list[SavedQuery]:
     """The ``.sql`` files of a folder, in name order."""
     paths = storage.find(spark, f"{folder.rstrip('/')}/*.sql")
     found = [SavedQuery(path.rpartition("/")[2], storage.read_text(spark, path)) for path in paths]
-    return _in_name_order(found, folder)
+    if not found and not storage.exists(spark, folder):
+        raise InputError(f"there is no folder at {folder}")
+    return sorted(found)
 
 
 def queries_in_table(sql_files: DataFrame, folder: str) -> list[SavedQuery]:
     """The ``.sql`` files under ``folder`` in a table of ``file_path`` and ``sql_text``."""
     path = F.col("file_path")
     files = sql_files.where(path.startswith(f"{folder}/") & path.endswith(".sql"))
-    found = [SavedQuery(*row) for row in files.select("file_path", "sql_text").collect()]
-    return _in_name_order(found, folder)
+    return sorted(SavedQuery(*row) for row in files.select("file_path", "sql_text").collect())
 
 
 class SqlDesk:
     """A session of its own in which saved queries see the given tables and no other views.
 
-    ``tables`` is called with that session and returns the tables by name.
+    ``tables`` is called with that session and returns the tables by name. As analysts expect from
+    SQLite, dividing by zero gives null, and double quotes hold a name or, if there is none, a text.
     """
 
     def __init__(
@@ -92,6 +97,7 @@ class SqlDesk:
         for key, value in spark.conf.getAll.items():
             if inherited.get(key) != value and spark.conf.isModifiable(key):
                 self._session.conf.set(key, value)
+        self._session.conf.set("spark.sql.ansi.enabled", False)
         self._session.conf.set("spark.sql.runSQLOnFiles", False)
         self._session.conf.set("spark.sql.variable.substitute", False)
         for name, table in tables(self._session).items():
@@ -99,10 +105,18 @@ class SqlDesk:
 
     def result(self, query: SavedQuery) -> DataFrame:
         """The query's lazy result. Raises, and runs nothing, unless the text is a single query."""
-        text = _with_spark_dates(query.sql_text)
-        # Only a query may follow DESCRIBE QUERY, so Spark's own parser does the vetting.
-        self._session.sql(f"DESCRIBE QUERY {text}")
-        return self._session.sql(text)
+        literals = set()
+        while True:
+            text = _with_spark_dates(_with_backticks(query.sql_text, literals))
+            try:
+                # Only a query may follow DESCRIBE QUERY, so Spark's own parser does the vetting.
+                self._session.sql(f"DESCRIBE QUERY {text}")
+                return self._session.sql(text)
+            except AnalysisException as error:
+                unknown = (error.getMessageParameters() or {}).get("objectName", "")
+                if unknown in literals or f'"{unknown[1:-1]}"' not in query.sql_text:
+                    raise
+                literals.add(unknown)
 
 
 def storable(result: DataFrame) -> DataFrame:
@@ -127,6 +141,8 @@ def run_catalog(
 
     Writes ``outcomes``, a row per query, and ``previews``, each result's first rows as JSON.
     """
+    if not queries:
+        raise InputError("there are no .sql files to run")
     outcomes, previews, failures = [], [], {}
     for run_order, query in enumerate(queries, start=1):
         label = (query.file_path, run_order, query.question)
@@ -151,19 +167,15 @@ def _run_in_full(result: DataFrame, preview_rows: int) -> tuple[int, list[str]]:
     """A result's size and first rows, from a single execution that computes every cell.
 
     A bare ``count`` would skip the columns and so miss their errors, and a bare ``limit`` would
-    stop early. A top-k by position consumes all rows while each task keeps only the first few.
+    stop early. So the result is stored, and both are read from there.
     """
-    size = Observation()
-    first = (
-        storable(result)
-        .observe(size, F.count("*").alias("rows"))
-        .select(F.struct("*").alias("cells"), F.monotonically_increasing_id().alias("position"))
-        .orderBy("position")
-        .limit(max(preview_rows, 1))
-        .select(F.to_json("cells", {"ignoreNullFields": "false"}))
-        .collect()
+    cells = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("cells")
+    position = F.monotonically_increasing_id().alias("position")
+    rows = stored(storable(result).select(cells, position), "result")
+    count, first = run_together(
+        result.sparkSession, [rows.count, partial(rows.orderBy("position").take, preview_rows)]
     )
-    return size.get["rows"], [row[0] for row in first[:preview_rows]]
+    return count, [row.cells for row in first]
 
 
 def _with_spark_dates(text: str) -> str:
@@ -176,7 +188,13 @@ def _with_spark_dates(text: str) -> str:
     return _DATE_SHIFT.sub(r"date(date(\1) + INTERVAL \2)", _STRFTIME.sub(formatted, text))
 
 
-def _in_name_order(queries: list[SavedQuery], folder: str) -> list[SavedQuery]:
-    if not queries:
-        raise InputError(f"there are no .sql files in {folder}")
-    return sorted(queries)
+def _with_backticks(text: str, literals: Collection[str]) -> str:
+    """Respell double-quoted names, which Spark would read as text, except for ``literals``."""
+
+    def respelled(token: re.Match) -> str:
+        if token[1] is None:
+            return token[0]
+        name = "`" + token[1].replace('""', '"').replace("`", "``") + "`"
+        return token[0] if name in literals else name
+
+    return _QUOTED_OR_COMMENT.sub(respelled, text)

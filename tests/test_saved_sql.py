@@ -2,6 +2,8 @@
 
 import json
 from datetime import date
+from functools import partial
+from numbers import Number
 
 import pytest
 
@@ -10,10 +12,13 @@ from liftgauge.channel.privacy import publish_rates_only
 from liftgauge.errors import InputError
 from liftgauge.mailing import jobs
 from liftgauge.mailing import queries as mailing
+from liftgauge.plans.report import Question, publish
 from liftgauge.plans.saved_sql import SavedQuery, SqlDesk
+from liftgauge.questions.jobs import answer_folders
+from liftgauge.questions.queries import saved_question_answers
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import read_table
-from tests.helpers import data_dir, rows, run_sql, write_file
+from liftgauge.sources.tables import read_table, read_tables
+from tests.helpers import data_dir, rows, run_sql, store, write_file
 
 
 @pytest.mark.parametrize(
@@ -45,6 +50,8 @@ def test_only_single_read_only_queries_on_the_given_tables_run(spark, awkward_di
         "-- nothing here": None,
         "": None,
         "SELECT * FROM sends": 13,
+        "SELECT * FROM VALUES (1),(2),(3)": 3,
+        "SELECT d, (SELECT COUNT(*) FROM subscribers) FROM VALUES (90),(180) t(d)": 2,
     }
     for number, text in enumerate(row_counts):
         write_file(tmp_path / "sql" / f"{number:02}.sql", text)
@@ -77,6 +84,61 @@ def test_sqlite_date_idioms_are_understood(spark):
     assert rows(result) == [("2025-02", date(2026, 3, 3), date(2025, 3, 3), "date(day, '+1 day')")]
 
 
+def test_zero_divisors_give_null_and_double_quotes_hold_names(spark):
+    text = """-- it's a "comment
+              SELECT "a b", 1 / t."n", "plain text", 'say "n"' AS "x""y"
+              FROM (SELECT 7 AS "a b", 0 AS n) t"""
+    result = SqlDesk(spark, lambda _: {}).result(SavedQuery("quotes.sql", text))
+    assert rows(result) == [(7, None, "plain text", 'say "n"')]
+    assert result.columns[-1] == 'x"y'
+
+
+def test_a_guard_without_queries_decides_nothing(spark, empty_dir):
+    assert channel.rates_only_guard(spark, empty_dir).collect() == []
+
+
+def test_the_sample_answers_have_the_counts_and_totals_of_duckdb(spark, tmp_path):
+    tables = read_tables(spark, data_dir(), jobs.TABLES)
+    folder = store(tmp_path, {**tables, "videos": channel.period_tag(spark, data_dir())})
+    texts = dict(rows(read_table(spark, data_dir(), "sql_files")))
+    answers = saved_question_answers(spark, data_dir()).collect()
+    assert {row.file_path for row in answers} == {path for path in texts if path.endswith(".sql")}
+    assert {row.status for row in answers} == {"published", "blocked", "error"}
+    for row in answers:
+        assert (row.status == "error") == (row.error_message is not None)
+        if row.status != "published":
+            assert (row.column_no, row.row_count, row.filled_count) == (0, None, None)
+            continue
+        cells = run_sql(texts[row.file_path], folder).column(row.column_no - 1).to_pylist()
+        numbers = [float(cell) for cell in cells if isinstance(cell, Number)]
+        assert (row.row_count, row.filled_count) == (len(cells), len(cells) - cells.count(None))
+        assert row.value_total == (pytest.approx(sum(numbers)) if numbers else None)
+
+
+def test_no_old_answer_outlives_a_question_that_now_fails_or_is_blocked(spark, awkward_dir, tmp_path):
+    def run(email, channel):
+        write_file(tmp_path / "email" / "q.sql", f"-- Business question\n-- Which?\n{email}")
+        write_file(tmp_path / "channel" / "q.sql", channel)
+        folders = (f"{tmp_path}/email", f"{tmp_path}/channel", awkward_dir, f"{tmp_path}/out")
+        return answer_folders(spark, *folders).orderBy("file_path").collect()
+
+    first = run("SELECT * FROM sends", "SELECT DISTINCT period FROM videos")
+    answers = [partial(read_table, spark, f"{tmp_path}/out", row.table_name) for row in first]
+    assert [answer().count() for answer in answers] == [2, 13]
+    blocked, failed = run("SELECT nothing FROM sends", "SELECT views FROM videos")
+    assert (blocked.status, failed.status, failed.question) == ("blocked", "error", "Which?")
+    assert "nothing" in failed.error_message
+    assert [answer().count() for answer in answers] == [0, 0]
+
+
+def test_a_report_withdraws_the_old_result_of_a_failing_question(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for column in ("id", "nothing"):
+        failures = publish(output, [Question("ids", "Which?", partial(spark.range(3).select, column))])
+        assert read_table(spark, str(tmp_path), "ids").count() == (0 if failures else 3)
+    assert list(failures) == ["ids"]
+
+
 def test_a_folder_without_queries_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(InputError, match="no .sql files"):
         jobs.run_saved_questions(spark, str(tmp_path), awkward_dir, str(tmp_path))
@@ -104,4 +166,4 @@ def test_results_with_raw_counts_are_never_written(spark, awkward_dir, tmp_path)
     saved = [SavedQuery(f"../{number}.sql", text) for number, text in enumerate(expected)]
     decisions = publish_rates_only(desk, saved, OutputFolder(spark, str(tmp_path)))
     assert [row[1:4] for row in rows(decisions.orderBy("file_path"))] == list(expected.values())
-    assert len(list(tmp_path.glob("results-*/*"))) == 1
+    assert len(list(tmp_path.glob("answers/*"))) == 1
