@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
-from liftgauge.functions.dates import start_of
+from liftgauge.functions.dates import month_start, start_of
 from liftgauge.functions.rates import percent
 from liftgauge.operators.joins import join_dimension
 
@@ -86,13 +86,35 @@ def with_last_open(
     Recency goes by the open time even for a click. Where opens before some day make no difference,
     pass it as ``since``: they are then skipped at the scan, as if they had not happened.
     """
-    opens = engagement.where(_engaged())
-    if since:
-        opens = opens.where(F.col("open_datetime") >= start_of(since))
+    opens = opens_since(engagement, since)
     latest = opens.groupBy("subscriber_id").agg(F.max("open_datetime").alias("last_open"))
     return subscribers.join(latest, "subscriber_id", "left")
 
 
+def opens_since(engagement: DataFrame, since: date | None) -> DataFrame:
+    """The emails that were opened or clicked, if a day is given only those opened from then on."""
+    opens = engagement.where(_engaged())
+    return opens.where(F.col("open_datetime") >= start_of(since)) if since else opens
+
+
+def roll_up_people(people: DataFrame, policy: SunsetPolicy) -> DataFrame:
+    """People ``with_totals``, pooled as far as every result by source or month stays the same.
+
+    Those results count with ``headcount``, so that many can share a single pass over the list.
+    """
+    responses = (F.signum(name) for name in ("emails_sent", "opens"))
+    kind = F.struct(policy.stage(), *responses).alias("kind")
+    return people.groupBy("source", "status", month_start("signup_date").alias("signup_date"), kind).agg(
+        *pooled_counts(), F.max("last_open").alias("last_open"), F.count("*").alias("headcount")
+    )
+
+
+def headcount(people: DataFrame, condition: Column | bool = True) -> Column:
+    """An aggregate: the people who meet a condition, whether rows are single or rolled up."""
+    each = F.col("headcount") if "headcount" in people.columns else F.lit(1)
+    return F.zeroifnull(F.sum(F.when(F.lit(condition), each)))
+
+
 def with_send(engagement: DataFrame, sends: DataFrame, *columns: Column | str) -> DataFrame:
     """The emails of the given sends, each with these ``columns`` of its send."""
     chosen = sends.select("send_id", *columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.operators.joins import join_counted
 from liftgauge.runtime import cached, checkpoint, shuffle_partitions
 
 
@@ -38,7 +38,7 @@ def audience_adjusted_open_rate(engagement: DataFrame, sweeps: int = 10) -> Data
         for _ in range(sweeps):
             bases = sends.select("send_id", (opens / F.col("reach")).alias("base"))
             sends = checkpoint(
-                pairs.join(broadcast_if_small(bases, send_count), "send_id")
+                join_counted(pairs, bases, send_count, ["send_id"], spread_by="subscriber_id")
                 .withColumn("reach", emails * affinity)
                 .groupBy("send_id")
                 .agg(*totals, F.sum("reach").alias("reach"), F.max("base").alias("base"))

@@ -10,7 +10,7 @@ from liftgauge.errors import InputError
 from liftgauge.operators.joins import join_dimension, join_on_or_before
 from liftgauge.operators.sampling import draw_distinct
 from liftgauge.operators.totals import with_total_before
-from liftgauge.runtime import checkpoint
+from liftgauge.runtime import checkpoint, shuffle_partitions
 
 # The pool of everyone whose source is not the segment of any send.
 _UNNAMED = ""
@@ -67,7 +67,7 @@ def _number_by_signup(people: DataFrame) -> DataFrame:
     A bulk import can put much of the list on one day, so each day is cut into lanes by the leading
     bits of a hash. The order is that of the whole hash, and so the same for any number of lanes.
     """
-    lane_bits = people.sparkSession.sparkContext.defaultParallelism.bit_length()
+    lane_bits = shuffle_partitions(people.sparkSession).bit_length()
     spread = people.withColumn("luck", F.xxhash64("subscriber_id")).withColumn(
         "lane", F.shiftright("luck", 64 - lane_bits)
     )

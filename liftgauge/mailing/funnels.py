@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.rates import percent, safe_divide
-from liftgauge.mailing.activity import funnel_rates, pooled_counts
+from liftgauge.mailing.activity import funnel_rates, headcount, pooled_counts
 from liftgauge.operators.totals import overall, with_rank
 
 # With fewer opens than this, a click-to-open rate is mostly chance.
@@ -44,7 +44,7 @@ def engagement_by_source(people: DataFrame) -> DataFrame:
     return (
         people.where(F.col("emails_sent") > 0)
         .groupBy("source")
-        .agg(F.count("*").alias("subscribers_engaged"), *pooled_counts())
+        .agg(headcount(people).alias("subscribers_engaged"), *pooled_counts())
         .withColumns(funnel_rates())
         .orderBy(safe_divide("opens", "emails_sent").desc())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import month_label, month_number, month_start
 from liftgauge.functions.rates import percent
-from liftgauge.mailing.activity import with_send
+from liftgauge.mailing.activity import headcount, with_send
 
 
 def subscriber_growth_by_month(subscribers: DataFrame) -> DataFrame:
@@ -61,6 +61,6 @@ def signup_cohort_engagement(
 def _signups(subscribers: DataFrame) -> DataFrame:
     return (
         subscribers.groupBy(month_start("signup_date").alias("signup_month"))
-        .agg(F.count("*").alias("new_subscribers"))
+        .agg(headcount(subscribers).alias("new_subscribers"))
         .withColumn("signup_month", month_label("signup_month"))
     )

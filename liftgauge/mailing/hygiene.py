@@ -26,6 +26,7 @@ from liftgauge.mailing.activity import (
     SunsetPolicy,
     funnel_counts,
     funnel_rates,
+    headcount,
     pooled_counts,
     totals_by_subscriber,
     with_last_open,
@@ -50,7 +51,7 @@ def sunset_by_source(people: DataFrame, policy: SunsetPolicy = DEFAULT_POLICY) -
     return (
         people.where(policy.stage() == SUPPRESS)
         .groupBy("source")
-        .agg(F.count("*").alias(name))
+        .agg(headcount(people).alias(name))
         .orderBy(F.desc(name))
     )
 
@@ -83,9 +84,9 @@ def never_opened_by_source(people: DataFrame) -> DataFrame:
         people.where(F.col("opens") == 0)
         .groupBy("source")
         .agg(
-            F.count("*").alias("subscribers"),
-            F.count_if(F.col("emails_sent") == 0).alias("never_mailed"),
-            F.count_if(F.col("emails_sent") > 0).alias("mailed_but_never_opened"),
+            headcount(people).alias("subscribers"),
+            headcount(people, F.col("emails_sent") == 0).alias("never_mailed"),
+            headcount(people, F.col("emails_sent") > 0).alias("mailed_but_never_opened"),
         )
         .orderBy(F.desc("subscribers"))
     )
@@ -105,7 +106,7 @@ def list_health_by_source(subscribers: DataFrame) -> DataFrame:
     """Stored statuses per source. Any other spelling of a status counts only in the total."""
     return (
         subscribers.groupBy("source")
-        .agg(F.count("*").alias("total_subscribers"), *_status_counts())
+        .agg(headcount(subscribers).alias("total_subscribers"), *_status_counts(subscribers))
         .withColumn("active_pct", percent("active_subscribers", "total_subscribers", 1))
         .orderBy(F.desc("active_pct"))
     )
@@ -114,7 +115,7 @@ def list_health_by_source(subscribers: DataFrame) -> DataFrame:
 def list_overview(subscribers: DataFrame, sends: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row: the three tables' sizes, the statuses and the funnel, with 0 for undefined rates."""
     counts = side_by_side(
-        subscribers.agg(F.count("*").alias("subscriber_count"), *_status_counts()),
+        subscribers.agg(F.count("*").alias("subscriber_count"), *_status_counts(subscribers)),
         sends.agg(F.count("*").alias("send_count")),
         engagement.agg(*funnel_counts()),
     )
@@ -184,8 +185,8 @@ def open_rate_after_suppression(
     )
 
 
-def _status_counts() -> list[Column]:
+def _status_counts(subscribers: DataFrame) -> list[Column]:
     return [
-        F.count_if(F.col("status") == status).alias(f"{status}_subscribers")
+        headcount(subscribers, F.col("status") == status).alias(f"{status}_subscribers")
         for status in (ACTIVE, INACTIVE)
     ]

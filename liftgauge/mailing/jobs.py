@@ -1,7 +1,9 @@
 """The email programme's batch jobs. Each reads a data folder and writes to an output folder."""
 
 import logging
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from liftgauge.mailing.activity import (
     SUPPRESS,
     WIN_BACK,
     SunsetPolicy,
+    roll_up_people,
     totals_by_send,
     totals_by_subscriber,
     with_last_open,
@@ -20,11 +23,12 @@ from liftgauge.mailing.activity import (
 from liftgauge.mailing.propensity import OpenModel, score_quality
 from liftgauge.mailing.tenure import with_tenure
 from liftgauge.mailing.updates import apply_updates
+from liftgauge.mailing.win_back import PAST_DECISION, win_back_response
 from liftgauge.plans.report import Report, publish
 from liftgauge.plans.saved_sql import PREVIEW_ROWS, SqlDesk, queries_in_folder, run_catalog
 from liftgauge.quality.constraints import require_constraints
 from liftgauge.quality.standards import EMAIL_KEYS
-from liftgauge.runtime import cached, checkpoint
+from liftgauge.runtime import cached, checkpoint, run_together
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, read_tables, table_path
@@ -54,11 +58,18 @@ def run_report(
 ) -> Report:
     """Publish the fourteen standard results. Between them they scan engagement twice."""
     subscribers, sends, engagement = read_tables(spark, data_dir, TABLES).values()
-    by_send = checkpoint(totals_by_send(engagement))
-    with cached(with_totals(subscribers, totals_by_subscriber(engagement))) as people:
-        inputs = (people, sends, by_send, policy)
-        failures = publish(_output(spark, output_dir, data_dir), report.questions(*inputs))
-        return Report(checkpoint(report.headline(*inputs)), failures)
+    totals = [with_totals(subscribers, totals_by_subscriber(engagement)), totals_by_send(engagement)]
+    people, by_send = run_together(spark, [partial(checkpoint, table) for table in totals])
+    summed = (checkpoint(roll_up_people(people, policy)), sends, by_send, policy)
+    output = _output(spark, output_dir, data_dir)
+    headline, failures = run_together(
+        spark,
+        [
+            lambda: checkpoint(report.headline(*summed)),
+            lambda: publish(output, report.questions(people, *summed)),
+        ],
+    )
+    return Report(headline, failures)
 
 
 def run_saved_questions(
@@ -113,6 +124,20 @@ def run_sunset(
     return stages
 
 
+def review_win_back(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    decision_date: date = PAST_DECISION.as_of,
+    policy: SunsetPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Write and return how many of those due a win-back mailing on a past date opened in time."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    engagement = read_table(spark, data_dir, "engagement")
+    response = win_back_response(subscribers, engagement, replace(policy, as_of=decision_date))
+    return _output(spark, output_dir, data_dir).write_table("win_back_response", response)
+
+
 def merge_updates(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Apply ``engagement_updates`` to a copy of ``engagement`` and return the merged table.
 

@@ -8,7 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgauge.mailing import affinity, audience, estimates, funnels, growth, hygiene, jobs, tenure
+from liftgauge.mailing import (
+    affinity,
+    audience,
+    estimates,
+    funnels,
+    growth,
+    hygiene,
+    jobs,
+    tenure,
+    win_back,
+)
 from liftgauge.mailing.activity import (
     DEFAULT_POLICY,
     funnel_counts,
@@ -147,6 +157,11 @@ def sunset_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_sunset(spark, data_dir, new_run_folder(spark, "sunset"))
 
 
+def win_back_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the share of a past win-back list that opened again before being suppressed."""
+    return win_back.win_back_response(_subscribers(spark, data_dir), _emails(spark, data_dir))
+
+
 def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into engagement, and return the merged table."""
     return jobs.merge_updates(spark, data_dir, new_run_folder(spark, "merge"))

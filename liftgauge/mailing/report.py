@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.mailing import funnels, growth, hygiene
-from liftgauge.mailing.activity import KEEP, SUPPRESS, SunsetPolicy
+from liftgauge.mailing.activity import KEEP, SUPPRESS, SunsetPolicy, headcount
 from liftgauge.operators.totals import side_by_side
 from liftgauge.plans.report import Question
 
 
 def questions(
-    people: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
+    people: DataFrame, pooled: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
 ) -> list[Question]:
-    """The fourteen results, in reading order."""
+    """The fourteen results, in reading order. Only two need more than the ``pooled`` people."""
     return [
         Question(
             "engagement_summary",
@@ -27,7 +27,7 @@ def questions(
         Question(
             "engagement_by_source",
             "How do people respond, by where they signed up?",
-            lambda: funnels.engagement_by_source(people),
+            lambda: funnels.engagement_by_source(pooled),
         ),
         Question(
             "ctor_by_campaign",
@@ -42,17 +42,17 @@ def questions(
         Question(
             "sources_above_avg_click_rate",
             "Which sources click more often than the list overall?",
-            lambda: funnels.sources_above_avg_click_rate(people, by_send),
+            lambda: funnels.sources_above_avg_click_rate(pooled, by_send),
         ),
         Question(
             "subscriber_growth_by_month",
             "How many people joined in each month?",
-            lambda: growth.subscriber_growth_by_month(people),
+            lambda: growth.subscriber_growth_by_month(pooled),
         ),
         Question(
             "cumulative_subscribers",
             "How many had ever joined by the end of each month?",
-            lambda: growth.cumulative_subscribers(people),
+            lambda: growth.cumulative_subscribers(pooled),
         ),
         Question(
             "rank_campaigns_by_click_rate",
@@ -67,17 +67,17 @@ def questions(
         Question(
             f"sunset_by_source_{policy.suppress_days}d",
             f"Where did the people quiet for {policy.suppress_days} days come from?",
-            lambda: hygiene.sunset_by_source(people, policy),
+            lambda: hygiene.sunset_by_source(pooled, policy),
         ),
         Question(
             "never_opened_by_source",
             "Of those without a single open, how many were even mailed?",
-            lambda: hygiene.never_opened_by_source(people),
+            lambda: hygiene.never_opened_by_source(pooled),
         ),
         Question(
             "list_health_by_source",
             "What share of each source is marked active?",
-            lambda: hygiene.list_health_by_source(people),
+            lambda: hygiene.list_health_by_source(pooled),
         ),
         Question(
             "subscriber_profile",
@@ -88,19 +88,19 @@ def questions(
 
 
 def headline(
-    people: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
+    pooled: DataFrame, sends: DataFrame, by_send: DataFrame, policy: SunsetPolicy
 ) -> DataFrame:
     """One row: the list-wide funnel, how many campaigns and sources stand out, and who is cold."""
     weak_campaigns = funnels.campaigns_below_avg_open_rate(by_send, sends)
-    strong_sources = funnels.sources_above_avg_click_rate(people, by_send)
+    strong_sources = funnels.sources_above_avg_click_rate(pooled, by_send)
     return side_by_side(
         funnels.engagement_summary(by_send).drop("total_opens", "total_clicks"),
         weak_campaigns.agg(F.count("*").alias("campaigns_below_average")),
         strong_sources.agg(F.count("*").alias("sources_above_average")),
-        people.agg(
-            F.count("*").alias("subscriber_count"),
-            F.count_if(policy.stage() != KEEP).alias(f"cold_{policy.win_back_days}d"),
-            F.count_if(policy.stage() == SUPPRESS).alias(f"cold_{policy.suppress_days}d"),
-            F.count_if(F.zeroifnull("opens") == 0).alias("never_opened"),
+        pooled.agg(
+            headcount(pooled).alias("subscriber_count"),
+            headcount(pooled, policy.stage() != KEEP).alias(f"cold_{policy.win_back_days}d"),
+            headcount(pooled, policy.stage() == SUPPRESS).alias(f"cold_{policy.suppress_days}d"),
+            headcount(pooled, F.zeroifnull("opens") == 0).alias("never_opened"),
         ),
     )

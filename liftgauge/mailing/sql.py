@@ -263,3 +263,21 @@ SELECT send_id, {_SENT}, avg(hit) AS open_rate, max(base) AS adjusted_open_rate,
        avg(affinity) AS audience_affinity
 FROM sweep_10 GROUP BY ALL
 """
+
+WIN_BACK_RESPONSE = f"""
+WITH opens AS (
+    SELECT subscriber_id, open_datetime::DATE AS day FROM engagement WHERE opened = 1 OR clicked = 1
+), quiet AS (
+    SELECT subscriber_id, source, max(day) AS last_day
+    FROM subscribers JOIN opens USING (subscriber_id) WHERE day < DATE '2026-03-03'
+    GROUP BY ALL HAVING DATE '2026-03-03' - last_day BETWEEN 91 AND 180
+), people AS (
+    SELECT source, EXISTS (FROM opens WHERE opens.subscriber_id = quiet.subscriber_id
+                           AND day BETWEEN DATE '2026-03-03' AND last_day + 180) AS won
+    FROM quiet
+)
+SELECT source, count(*) AS win_back_subscribers, count(*) FILTER (won) AS won_back,
+       count(*) FILTER (NOT won) AS suppressed,
+       {_percent("won_back", "win_back_subscribers")} AS won_back_pct
+FROM people GROUP BY ROLLUP (source)
+"""
