@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftgauge.campaigns import jobs, kpis, response, summaries
+from liftgauge.campaigns import attribution, jobs, kpis, response, summaries
 from liftgauge.operators.totals import stack
 from liftgauge.runtime import new_run_folder
-from liftgauge.sources.landed_files import check_headers
+from liftgauge.sources.landed_files import check_headers, read_contents
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table
 
@@ -80,10 +80,15 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {name: table.agg(size) for name, table in written.items()})
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's credit for sales by first touch, last touch and equal shares."""
+    return attribution.attribute_revenue(read_table(spark, data_dir, "events"))
+
+
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed campaign files into one typed table, and list those that were rejected."""
     output = OutputFolder(spark, new_run_folder(spark, "campaign-load"))
-    return jobs.load_files(read_table(spark, data_dir, "campaign_files"), output)
+    return jobs.load_files(read_contents(read_table(spark, data_dir, "campaign_files")), output)
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:

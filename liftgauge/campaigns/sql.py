@@ -129,3 +129,28 @@ SELECT channel, segment, roas, slope AS elasticity, slope * roas AS marginal_roa
        if(marginal_roas >= 1, 'raise', 'cut') AS move
 FROM {_FITS} WHERE fitted
 """
+
+MULTI_TOUCH_ATTRIBUTION = """
+WITH known AS (
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
+), sales AS (
+    SELECT user_id, ts AS sold, coalesce(sum(value) FILTER (isfinite(value)), 0) AS revenue
+    FROM known WHERE event_type = 'purchase' GROUP BY user_id, ts
+), touches AS (
+    SELECT user_id, ts, event_id, event_type AS channel,
+           (SELECT min(sold) FROM sales WHERE sales.user_id = known.user_id AND sold >= ts) AS sold
+    FROM known WHERE event_type <> 'purchase'
+), paths AS (
+    SELECT user_id, sold, channel, revenue, row_number() OVER path AS place,
+           count(*) OVER path AS steps, last(channel) OVER path AS closer
+    FROM sales LEFT JOIN touches USING (user_id, sold)
+    WINDOW path AS (PARTITION BY user_id, sold ORDER BY ts, event_id, channel
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT channel, count(DISTINCT (user_id, sold)) AS sales_touched,
+       count(DISTINCT (user_id, sold)) FILTER (channel <> closer) AS assisted_sales,
+       sum(if(place = 1, revenue, 0)) AS first_touch_revenue,
+       sum(if(place = steps, revenue, 0)) AS last_touch_revenue,
+       sum(revenue / steps) AS linear_revenue
+FROM paths GROUP BY channel
+"""

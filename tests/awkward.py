@@ -39,7 +39,10 @@ EXTRA_SCHEMAS = {
     "facility_file": ", ".join(["line_no bigint", *(f"{name} string" for name in KEPT_COLUMNS)]),
     "orders": "o_orderkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
     "lineitem": "l_orderkey bigint, l_quantity double, l_returnflag string",
-    "events": "event_id bigint, value double, props string",
+    "events": (
+        "event_id bigint, value double, props string, user_id bigint, ts timestamp_ntz, "
+        "event_type string"
+    ),
     "documents": "doc_id bigint, text string",
 }
 
@@ -250,6 +253,16 @@ def _warehouse(luck: random.Random) -> dict[str, list[tuple]]:
     return {
         "orders": [(key, key / 4, datetime(2020, 1, 1)) for key in range(30)],
         "lineitem": [(1, luck.choice([NAN, None, 0.0, -0.0]), "A") for _ in range(30)],
-        "events": [(key, 1.5, "oops" if key == 3 else str(key)) for key in range(30)],
+        "events": [
+            (
+                key // 2,
+                luck.choice([1.5, 20.0, -3.0, None, NAN, float("inf")]),
+                "oops" if key == 3 else str(key),
+                luck.choice([1, 1, 1, 2, 3, key, None]),
+                luck.choice([datetime(2025, 3, 9) + timedelta(minutes=20 * luck.randrange(40))] * 9 + [None]),
+                luck.choice(["purchase", "Purchase", "view", "view", "click", "click", "", None]),
+            )
+            for key in range(300)
+        ],
         "documents": [(1, long_text + end) for end in "aab"] + [(key, "x") for key in range(2, 30)],
     }
