@@ -46,6 +46,7 @@ _LANE_SHINGLES = 1_000_000
 
 _DOCUMENT = ["id", "digest"]
 _CLASS = ["set_id", "set_check"]
+_stored = partial(stored, release_shuffles=True)
 
 
 def near_duplicate_groups(
@@ -92,9 +93,9 @@ def _grouped(docs: DataFrame, width: int, similarity: Similarity, lane_sets: int
     summary = read_texts(
         partial(_summarise, width), "set_id bigint, set_check bigint, n_shingles bigint", texts.text
     )
-    profiles = stored(with_fields(texts, summary).drop("text"), "profiles")
+    profiles = _stored(with_fields(texts, summary).drop("text"), "profiles")
     own = F.struct(*_DOCUMENT, "doc_id")
-    classes = stored(
+    classes = _stored(
         profiles.where(F.col("n_shingles") > 0)
         .groupBy(*_CLASS, "n_shingles")
         .agg(F.min(own).alias("first"), F.count("*").alias("copies"))
@@ -104,7 +105,7 @@ def _grouped(docs: DataFrame, width: int, similarity: Similarity, lane_sets: int
     members = _neighbourhoods(_candidate_cells(texts, width, similarity), classes, lane_sets)
     components = _link(members, _sets_of(members, classes, texts, width), similarity)
 
-    labelled = stored(
+    labelled = _stored(
         classes.join(components, "node", "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .withColumn("component", F.coalesce("component", "node")),
@@ -162,10 +163,10 @@ def _candidate_cells(texts: DataFrame, width: int, similarity: Similarity) -> Da
         partial(_sketch, width, similarity),
         "key bigint, lane int, set_id bigint, band int, spare int",
     )
-    shared = stored(repeated(cells).distinct(), "shared-cells")
+    shared = _stored(repeated(cells).distinct(), "shared-cells")
     holders = shared.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     sketch = Window.partitionBy("set_id", "band", "spare")
-    return stored(
+    return _stored(
         look_up(shared, holders, ["key"], spread_by="set_id", how="inner")
         .withColumn("place", F.row_number().over(sketch.orderBy(F.desc("holders"), "key")))
         .withColumn("typical", F.sum("holders").over(sketch))
@@ -183,7 +184,7 @@ def _neighbourhoods(cells: DataFrame, classes: DataFrame, lane_sets: int) -> Dat
         .where("n > 1")
     )
     weight = F.greatest("n_shingles", F.lit(_LANE_SHINGLES // lane_sets))
-    return stored(
+    return _stored(
         look_up(cells, centres, ["key"], spread_by="set_id", how="inner")
         .select("centre", "band", "set_id")
         .distinct()
@@ -208,7 +209,7 @@ def _sets_of(members: DataFrame, classes: DataFrame, texts: DataFrame, width: in
         F.col("text"),
     )
     once = first_per_group(found, "place", 1, by=["node"], order=["node"])
-    return stored(once.select("node", tokens["tokens"].alias("tokens")), "sets")
+    return _stored(once.select("node", tokens["tokens"].alias("tokens")), "sets")
 
 
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -230,7 +231,7 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     if split.isEmpty():
         return components
     grouped = split.join(components, "node", "left").withColumn("group", F.nvl("component", "node"))
-    across_lanes = _across_lanes(stored(grouped, "split-neighbourhoods"), count)
+    across_lanes = _across_lanes(_stored(grouped, "split-neighbourhoods"), count)
     return connected_components(_verify(across_lanes, sets, similarity).union(components))
 
 

@@ -85,7 +85,7 @@ def remove_repeated_passages(
     keyed = docs.withColumns(dict(zip(key, document_key(), strict=True)))
     texts = keyed.select(*key, text_bytes()).toDF("id", "digest", "text")
 
-    segments = stored(_suspect_segments(texts, min_bytes), "segments")
+    segments = stored(_suspect_segments(texts, min_bytes), "segments", release_shuffles=True)
     unsettled = segments.where(F.col("bytes").isNotNull())
     dealt = _split_crowded(unsettled, min_bytes, crowded_segments).repartition("key")
     matches = map_batches(
@@ -170,7 +170,8 @@ def _suspect_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
         texts, anchors.list_all, "key bigint, lane int, id bigint, digest bigint, place bigint"
     )
     marks = F.collect_set(F.struct("key", "place")).alias("marks")
-    marked = stored(repeated(listed).groupBy("id", "digest").agg(marks), "suspects")
+    marked = repeated(listed).groupBy("id", "digest").agg(marks)
+    marked = stored(marked, "suspects", release_shuffles=True)
     suspects = texts.join(marked.hint("shuffle_hash"), ["id", "digest"])
     return map_batches(suspects, partial(_cut_segments, min_bytes), _SEGMENT)
 
@@ -200,7 +201,7 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _split_crowded(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
     """Cut the segments of crowded anchors into single windows, keyed by all of their bytes."""
     variety = segments.groupBy("key").agg(F.count_distinct(F.xxhash64("bytes")).alias("variety"))
-    crowded = stored(variety.where(F.col("variety") > limit), "crowded")
+    crowded = stored(variety.where(F.col("variety") > limit), "crowded", release_shuffles=True)
     count = crowded.count()
     if not count:
         return segments
