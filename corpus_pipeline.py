@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, spread(docs), sf_dir), name)
+        docs = stored(stage(spark, spread(docs), sf_dir), name, release_shuffles=True)
     return docs
 
 
