@@ -22,9 +22,12 @@ from liftgauge.mailing import jobs as mailing
 from liftgauge.mailing.activity import SunsetPolicy
 from liftgauge.plans.report import Report
 from liftgauge.quality import jobs as quality
+from liftgauge.questions import jobs as questions
 from liftgauge.runtime import STEP_ERRORS, describe_error
 from liftgauge.session import build_session
+from liftgauge.sources import mixed_dates
 from liftgauge.streaming import standard as streaming
+from liftgauge.streaming.gate import keep_gating
 
 COULD_NOT_RUN = 2
 
@@ -38,12 +41,18 @@ _ARGUMENTS = {
     "csv_path": {"help": "the CSV file, or folder of them, to audit"},
     "landing_dir": {"help": "a folder of CSV files, each with its own header"},
     "sql_dir": {"help": "a folder of .sql files with one query each"},
+    "email_sql_dir": {"help": "a folder of .sql files on the email tables"},
+    "channel_sql_dir": {"help": "a folder of .sql files on videos"},
+    "name": {"help": "the table to load"},
+    "column": {"help": "the column that holds the dates"},
+    "file_name": {"help": "the name of an audited file"},
     "data_dir": {"help": "the folder that holds the input tables"},
     "output_dir": {"help": "where to write; results of an earlier run are replaced"},
     "--change-date": {"type": date.fromisoformat, "help": "the first day of the After period"},
     "--date-format": {"help": "a pattern for dates besides yyyy-MM-dd, such as 'MMM d, yyyy'"},
     "--split-date": {"type": date.fromisoformat, "help": "train before this day, score from it"},
     "--as-of": {"type": date.fromisoformat, "help": "the analysis date"},
+    "--decision-date": {"type": date.fromisoformat, "help": "when the win-back list was drawn"},
     "--win-back-days": {"type": int, "help": "quiet days before a win-back mailing"},
     "--suppress-days": {"type": int, "help": "quiet days before suppression"},
     "--preview-rows": {"type": int, "help": "rows to keep of each result"},
@@ -53,7 +62,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},
 }
 _EXPORT = ("export_csv", "output_dir", "--change-date", "--date-format")
-_POLICY = ("--as-of", "--win-back-days", "--suppress-days")
+_LIMITS = ("--win-back-days", "--suppress-days")
+_POLICY = ("--as-of", *_LIMITS)
 
 JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "import-videos": (channel.import_videos, _EXPORT),
@@ -65,8 +75,13 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
         mailing.run_saved_questions,
         ("sql_dir", "data_dir", "output_dir", "--preview-rows"),
     ),
+    "answer-questions": (
+        questions.answer_folders,
+        ("email_sql_dir", "channel_sql_dir", "data_dir", "output_dir"),
+    ),
     "refresh-status": (mailing.refresh_statuses, ("data_dir", "output_dir", *_POLICY)),
     "sunset": (mailing.run_sunset, ("data_dir", "output_dir", *_POLICY)),
+    "win-back": (mailing.review_win_back, ("data_dir", "output_dir", "--decision-date", *_LIMITS)),
     "merge-updates": (mailing.merge_updates, ("data_dir", "output_dir")),
     "score-opens": (mailing.score_opens, ("data_dir", "output_dir", "--split-date")),
     "prepare-facilities": (facilities.prepare, ("register_csv", "output_dir")),
@@ -74,6 +89,11 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "load-campaigns": (campaigns.load_folder, ("landing_dir", "output_dir")),
     "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir", "--date-format")),
     "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
+    "audit-folder": (quality.audit_folder, ("landing_dir", "output_dir", "--key", "--rules")),
+    "show-report": (quality.show_reports, ("output_dir", "file_name")),
+    "load-dated-files": (mixed_dates.load_folder, ("landing_dir", "column", "output_dir")),
+    "load-dated-table": (mixed_dates.load_stored, ("data_dir", "name", "column", "output_dir")),
+    "stream-gate": (keep_gating, ("landing_dir", "output_dir", "--every")),
     "gate": (quality.gate_folder, ("landing_dir", "output_dir")),
     "quarantine-orders": (quality.quarantine_orders, ("data_dir", "output_dir")),
     "stream": (streaming.keep_current, ("table", "data_dir", "output_dir", "--every")),
@@ -133,4 +153,6 @@ def _show(outcome: object) -> int:
             return outcome.exit_code
         case DataFrame():
             outcome.show(truncate=60)
+        case str():
+            print(outcome)
     return 0

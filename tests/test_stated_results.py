@@ -1,26 +1,31 @@
 """Every query whose result is also stated in SQL must return exactly that, by a sound plan."""
 
-import importlib
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from liftgauge import catalog
-from tests.helpers import assert_matches_sql, data_dir, plan_of
+from tests.helpers import assert_matches_sql, data_dir, executed_plans
 
 STATEMENTS = {
     name: statement
     for area in catalog.AREAS
+    if importlib.util.find_spec(f"liftgauge.{area}.sql")
     for name in catalog.queries(area)
     if (statement := vars(importlib.import_module(f"liftgauge.{area}.sql")).get(name.upper()))
 }
 QUADRATIC_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These parse the few rule files with Python's strict JSON reader.
+READ_RULE_FILES = ("rules_from_json", "range_problems")
 
 
 def check(spark, name, folder):
-    result = catalog.queries()[name](spark, folder)
-    assert_matches_sql(result, STATEMENTS[name], folder)
-    assert [step for step in QUADRATIC_OR_ROW_BY_ROW if step in plan_of(result)] == []
+    with executed_plans(spark) as plans:
+        result = catalog.queries()[name](spark, folder)
+        assert_matches_sql(result, STATEMENTS[name], folder)
+    unsound = {step for step in QUADRATIC_OR_ROW_BY_ROW for plan in plans if step in plan}
+    assert plans and unsound <= ({"BatchEvalPython"} if name in READ_RULE_FILES else set())
 
 
 @pytest.fixture(scope="module")
