@@ -13,7 +13,6 @@
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,14 +25,13 @@ from liftgauge.llm.batches import (
     Columns,
     chunks,
     document_key,
-    map_batches,
     read_texts,
     text_bytes,
     unused_name,
     with_fields,
 )
 from liftgauge.llm.parity import Similarity, shingle_sets
-from liftgauge.llm.repeats import lanes_of, repeated
+from liftgauge.llm.repeats import repeated_keys
 from liftgauge.operators.components import connected_components
 from liftgauge.operators.joins import broadcast_if_small, join_counted, look_up
 from liftgauge.operators.totals import first_per_group
@@ -128,29 +126,20 @@ def _summarise(width: int, texts: list[bytes]) -> Columns:
     return {"set_id": digests[::2], "set_check": digests[1::2], "n_shingles": list(map(len, sets))}
 
 
-def _sketch(
-    width: int, similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _sketch(width: int, similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     """One row per cell of every different set in a batch."""
-    for batch in batches:
-        sketched = {}
-        for run in chunks(batch["text"]):
-            for tokens in shingle_sets(batch["text"][run].to_pylist(), width):
-                digest = xxhash.xxh3_128_digest(tokens)
-                if len(tokens) and digest not in sketched:
-                    sketched[digest] = list(similarity.cell_keys(tokens))
-        if not sketched:
-            continue
-        sketches = ((digest, *sketch) for digest, own in sketched.items() for sketch in own)
-        digests, bands, spares, cells = zip(*sketches, strict=True)
-        keys, counts = np.concatenate(cells).view(np.int64), list(map(len, cells))
-        yield {
-            "key": keys,
-            "lane": lanes_of(keys),
-            "set_id": np.repeat(np.frombuffer(b"".join(digests), np.int64)[::2], counts),
-            "band": np.repeat(np.int32(bands), counts),
-            "spare": np.repeat(np.int32(spares), counts),
-        }
+    seen, labels, cells = set(), [], []
+    for run in chunks(batch["text"]):
+        for tokens in shingle_sets(batch["text"][run].to_pylist(), width):
+            digest = xxhash.xxh3_128_digest(tokens)
+            if len(tokens) and digest not in seen:
+                seen.add(digest)
+                for band, spare, keys in similarity.cell_keys(tokens):
+                    labels.append((np.frombuffer(digest, np.int64)[0], band, spare))
+                    cells.append(keys)
+    labels = np.array(labels, np.int64).reshape(-1, 3).T.repeat(list(map(len, cells)), axis=1)
+    keys = np.concatenate([np.empty(0, np.uint64), *cells]).view(np.int64)
+    return dict(zip(("key", "set_id", "band", "spare"), (keys, *labels), strict=True))
 
 
 def _candidate_cells(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
@@ -158,12 +147,9 @@ def _candidate_cells(texts: DataFrame, width: int, similarity: Similarity) -> Da
 
     All sets rank cells alike, so two linked sets both keep the rarest cell that they share.
     """
-    cells = map_batches(
-        texts.select("text"),
-        partial(_sketch, width, similarity),
-        "key bigint, lane int, set_id bigint, band int, spare int",
-    )
-    shared = _stored(repeated(cells).distinct(), "shared-cells")
+    schema = "key bigint, set_id bigint, band int, spare int"
+    cells = repeated_keys(texts, partial(_sketch, width, similarity), schema)
+    shared = _stored(cells.distinct(), "shared-cells")
     holders = shared.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     sketch = Window.partitionBy("set_id", "band", "spare")
     return _stored(

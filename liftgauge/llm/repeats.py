@@ -4,14 +4,44 @@ A task that sees a key twice in one batch already knows that it repeats. Only th
 of that key needs to meet those of other batches; the others are scattered over lanes.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.llm.arrays import run_starts
+from liftgauge.llm.batches import Columns, chunks, map_batches
+
+_BATCH_BYTES = 1 << 26
+
+
+def repeated_keys(
+    texts: DataFrame, list_keys: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``list_keys`` makes of batches of texts, if their ``key`` occurs more than once.
+
+    ``texts`` has ``id``, ``digest`` and ``text``.
+    """
+
+    def with_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for run in chunks(batch["text"], _BATCH_BYTES):
+                rows = list_keys(batch[run])
+                yield {**rows, "lane": _lanes_of(rows["key"])}
+
+    # A task that is run again must form the same batches, or its rows would take other lanes.
+    rows = map_batches(texts.sortWithinPartitions("id", "digest"), with_lanes, f"{schema}, lane int")
+    together = F.count("*").over(Window.partitionBy("key", F.greatest("lane", F.lit(0))))
+    return (
+        rows.withColumn("repeats", (F.col("lane") != 0) | (together > 1))
+        .where("repeats")
+        .drop("repeats", "lane")
+    )
 
 
-def lanes_of(keys: np.ndarray) -> np.ndarray:
+def _lanes_of(keys: np.ndarray) -> np.ndarray:
     """The ``lane`` of each row of a batch.
 
     One row of every key gets zero or less: minus the number of its other rows. Those get 1, 2, ...
@@ -23,13 +53,3 @@ def lanes_of(keys: np.ndarray) -> np.ndarray:
     lanes[order] = np.arange(len(keys)) - np.repeat(firsts, sizes)
     lanes[order[firsts]] = 1 - sizes
     return lanes
-
-
-def repeated(rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` occurs more than once. They must carry the ``lane`` of ``lanes_of``."""
-    together = F.count("*").over(Window.partitionBy("key", F.greatest("lane", F.lit(0))))
-    return (
-        rows.withColumn("_repeats", (F.col("lane") != 0) | (together > 1))
-        .where("_repeats")
-        .drop("_repeats", "lane")
-    )

@@ -17,7 +17,7 @@ Hashes only route the segments. Every removal rests on a comparison of the bytes
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ from liftgauge.llm.batches import (
     unused_name,
     with_fields,
 )
-from liftgauge.llm.repeats import lanes_of, repeated
+from liftgauge.llm.repeats import repeated_keys
 from liftgauge.llm.suffixes import longest_previous_factors
 from liftgauge.llm.words import Joined
 from liftgauge.operators.joins import join_counted
@@ -125,30 +125,26 @@ class _Anchors:
         hashes, sightings = np.unique(hashes, return_counts=True)
         return _Anchors(self.min_bytes, _slots(hashes[sightings >= _COMMON_SIGHTINGS]))
 
-    def list_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def list_all(self, batch: pa.RecordBatch) -> Columns:
         """One row per segment. Its ``place`` packs its start with its number of windows."""
-        is_common = np.zeros(1 << _SLOT_BITS, bool)
-        is_common[self.common] = True
-        for batch in batches:
-            parts = [
-                self._segments(batch["text"][run].to_pylist(), run.start, is_common)
-                for run in chunks(batch["text"])
-            ]
-            rows, keys, places = map(np.concatenate, zip(*parts, strict=True))
-            yield {
-                "key": keys.view(np.int64),
-                "lane": lanes_of(keys),
-                "id": batch["id"].take(rows),
-                "digest": batch["digest"].take(rows),
-                "place": places,
-            }
-
-    def _segments(self, texts: Sequence[bytes], first_row: int, is_common: np.ndarray) -> tuple:
+        texts = batch["text"]
+        parts = [self._segments(texts[run].to_pylist(), run.start) for run in chunks(texts)]
+        rows, keys, places = map(np.concatenate, zip(*parts, strict=True))
+        owners = {name: batch[name].take(rows) for name in ("id", "digest")}
+        return {"key": keys.view(np.int64), "place": places, **owners}
+
+    @cached_property
+    def _is_common(self) -> np.ndarray:
+        marks = np.zeros(1 << _SLOT_BITS, bool)
+        marks[self.common] = True
+        return marks
+
+    def _segments(self, texts: Sequence[bytes], first_row: int) -> tuple:
         joined = Joined.of_bytes(texts)
         hashes = self.hashes(joined)
         # From the top: one bit for being common, 31 of the hash, and 32 that break ties leftwards.
         ranks = (hashes >> 33 << 32) | np.arange(len(hashes), dtype=np.uint64)
-        ranks[is_common.take(_slots(hashes))] |= np.uint64(1 << 63)
+        ranks[self._is_common.take(_slots(hashes))] |= np.uint64(1 << 63)
         windows = np.maximum(np.diff(joined.offsets) - self.min_bytes, 0)
         starts = ranges(joined.offsets[:-1], windows)
         anchors = window_minima(ranks, self.min_bytes - self.width + 1)[starts].astype(np.uint32)
@@ -166,11 +162,9 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 def _suspect_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The segments whose anchor recurs. ``bytes`` is null where a batch held an earlier copy."""
     anchors = _Anchors(min_bytes, np.empty(0, np.int64)).avoiding_boilerplate(texts)
-    listed = map_batches(
-        texts, anchors.list_all, "key bigint, lane int, id bigint, digest bigint, place bigint"
-    )
+    schema = "key bigint, id bigint, digest bigint, place bigint"
     marks = F.collect_set(F.struct("key", "place")).alias("marks")
-    marked = repeated(listed).groupBy("id", "digest").agg(marks)
+    marked = repeated_keys(texts, anchors.list_all, schema).groupBy("id", "digest").agg(marks)
     marked = stored(marked, "suspects", release_shuffles=True)
     suspects = texts.join(marked.hint("shuffle_hash"), ["id", "digest"])
     return map_batches(suspects, partial(_cut_segments, min_bytes), _SEGMENT)
