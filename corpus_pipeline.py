@@ -4,6 +4,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, where
 ``labels`` and ``benchmark`` lie. All but the last return the columns that they were given.
+
+A null text counts as empty. The classifier scores it like any other; if it stays, it matches nothing
+and is packed as a single end token. Repeated rows become one in the second stage, nulls in other
+columns pass through, and an empty table gives an empty one.
 """
 
 import sys
@@ -21,10 +25,10 @@ from liftgauge.sources.tables import read_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier, fitted to the labelled documents, accepts. Null and empty texts go."""
+    """Keep what a classifier, fitted to the labelled documents, accepts."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(0, 5))
     model = quality_classifier.fit_quality_model(docs, labels)
-    accepted = (F.col("quality_score") >= quality_classifier.MIN_SCORE) & (F.col("text") != "")
+    accepted = F.col("quality_score") >= quality_classifier.MIN_SCORE
     return keep_where(docs, lambda texts: quality_classifier.score_quality(texts, model), accepted)
 
 
