@@ -35,7 +35,7 @@ MIN_SCORE = 0.7
 # Added to every length, so that one word in a very short text is not overrated.
 _PRIOR_WORDS = 50
 _STEM_LETTERS = range(3, 10)
-_MIN_TOXIC_EXAMPLES = 3
+_MIN_SIGHTINGS = 3
 # The odds that a word is abusive before any example is seen, and how often such a word then errs.
 _PRIOR_ODDS = 1e-3
 _ERROR_RATE = 0.1
@@ -133,7 +133,10 @@ def learn_lexicon(
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
-    """Words and stems that are mostly in toxic examples: which those are, and how many others."""
+    """Words and stems that are mostly in toxic examples: in which, and how often in clean ones.
+
+    An example counts once for each of its different words, so repeating one adds no evidence.
+    """
 
     def with_stems(word: Column) -> Column:
         stems = (
@@ -142,14 +145,14 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
         )
         return F.array(word, *stems)
 
-    terms = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems)))
+    terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems))
     is_toxic = F.col("label") == 1
     return (
         examples.select("doc_id", "label", F.explode(terms).alias("term"))
         .where(F.col("term") != "")
         .groupBy("term")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
-        .where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (F.col("toxic") > F.col("clean")))
+        .where((F.col("toxic") >= _MIN_SIGHTINGS) & (F.col("toxic") > F.col("clean")))
         .orderBy(F.col("clean") - F.col("toxic"), "term")
         .limit(max_terms)
         .hint("broadcast")
