@@ -2,7 +2,7 @@
 
 The benchmark is indexed in blocks of bounded size by keys of its CGK embeddings (see ``cgk``). Each
 task embeds the item-sized windows of its own texts, looks their keys up, and verifies every
-collision by the exact edit distance. The corpus is never shuffled.
+collision by the exact edit distance. The search itself shuffles nothing.
 """
 
 import math
@@ -14,10 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from liftgauge.functions.text import column_named
 from liftgauge.llm.arrays import distinct_order, ranges
-from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes
+from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, unused_name
 from liftgauge.llm.cgk import SizeClass
 from liftgauge.llm.words import Words, caseless_words
+from liftgauge.operators.joins import join_dimension
+from liftgauge.operators.totals import union_all
+from liftgauge.runtime import stored
 
 EDIT_SHARE = 0.2
 RECALL = 0.98
@@ -61,8 +65,16 @@ def find_leaks(
         index = _Index.of(own, edit_share, recall, max(min_words, 1))
         return read_texts(index.read, f"leaks {_LEAKS}", text_bytes(), _CHUNK_BYTES)["leaks"]
 
-    leaks = F.sort_array(F.concat(*map(search, range(blocks))))
-    return docs.drop("leaks").withColumn("leaks", leaks)
+    # All blocks but one take a pass of their own, so a task never holds more than one index.
+    key, earlier = unused_name(docs, "_text"), unused_name(docs, "_earlier")
+    keyed, leaks = docs.withColumn(key, F.sha2(text_bytes(), 256)), search(0)
+    passes = (keyed.select(key, F.explode(search(block))) for block in range(1, blocks))
+    if found := [stored(hits, "leaks") for hits in passes]:
+        hits = stored(union_all(found).groupBy(key).agg(F.collect_set("col").alias(earlier)), "leaks")
+        keyed = join_dimension(keyed, hits, key, spread_by="doc_id", how="left")
+        leaks = F.concat(leaks, F.coalesce(earlier, F.array()))
+    others = map(column_named, docs.drop("leaks").columns)
+    return keyed.select(*others, F.sort_array(leaks).alias("leaks"))
 
 
 @dataclass(frozen=True)

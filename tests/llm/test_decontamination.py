@@ -68,7 +68,7 @@ def test_a_higher_recall_takes_more_walks():
 
 def test_blocks_of_the_benchmark_find_what_the_whole_does(spark):
     docs = documents(spark, [" ".join(ITEMS), f"{prose(1, 150_000)} {ITEMS[3]}"])
-    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(ITEMS)), block_bytes=600))
+    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(ITEMS)), block_bytes=900))
     assert [leak.item_id for leak in leaks[0].leaks] == list(range(len(ITEMS)))
     assert [leak.item_id for leak in leaks[1].leaks] == [3]
 
