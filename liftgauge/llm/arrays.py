@@ -29,6 +29,19 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """``window_hashes`` for bytes, which it reads eight at a time."""
+    count = max(len(data) - width + 1, 0)
+    words = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1).copy()
+    words &= np.uint64((1 << 8 * min(width, 8)) - 1)
+    hashes = np.zeros(count, np.uint64)
+    for start in (*range(0, width - 8, 8), max(width - 8, 0)):
+        hashes += words[start : start + count]
+        hashes *= _FIRST_MULTIPLIER
+        hashes ^= hashes >> 32
+    return hashes
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     reach = 1

@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.binding import let
 from liftgauge.llm.arrays import (
+    byte_window_hashes,
     distinct_order,
-    mix,
     ranges,
     run_starts,
-    window_hashes,
     window_minima,
 )
 from liftgauge.llm.batches import (
@@ -54,7 +53,7 @@ MIN_BYTES = 100
 CROWDED_SEGMENTS = 5_000
 
 _CUT_BYTES = 1 << 23
-_SEGMENTS_PER_SORT = 256
+_SEGMENTS_PER_SORT = 128
 _POSITION = ("id", "digest", "start")
 _SEGMENT = "key bigint, id bigint, digest bigint, start bigint, end bigint, bytes binary"
 _RANGE = "id bigint, digest bigint, start bigint, end bigint"
@@ -63,7 +62,7 @@ _RANGE = "id bigint, digest bigint, start bigint, end bigint"
 _COMMON_SIGHTINGS = 3
 _PROBE_TEXTS = 1_000
 _PROBE_BYTES_PER_END = 1_000
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 
 
 def remove_repeated_passages(
@@ -97,6 +96,7 @@ def remove_repeated_passages(
         .agg(_merged(F.sort_array(F.collect_list("start")), F.sort_array(F.collect_list("end"))))
         .toDF(*key, found)
     )
+    cuts = stored(cuts, "cuts", release_shuffles=True)
     removed = F.coalesce(F.col(found), F.array())
     result = F.struct(removed.alias("removed"), _without(text_bytes(), removed).alias("kept"))
     return with_fields(keyed.join(cuts.hint("shuffle_hash"), key, "left"), result).drop(*key, found)
@@ -114,7 +114,7 @@ class _Anchors:
         return max(1, self.min_bytes // 3)
 
     def hashes(self, texts: Joined) -> np.ndarray:
-        return mix(window_hashes(texts.values.astype(np.uint64), self.width))
+        return byte_window_hashes(texts.values, self.width)
 
     def avoiding_boilerplate(self, texts: DataFrame) -> "_Anchors":
         """Learn the common substrings from both ends of some texts, where boilerplate gathers."""
@@ -237,12 +237,10 @@ def _match(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
 
 def _match_run(run: pa.RecordBatch, min_bytes: int) -> tuple[Columns, np.ndarray]:
     """The repeated ranges in segments listed by position, and which hold an unmatched window."""
-    content = Joined.of_bytes(run["bytes"].to_pylist())
-    sizes = np.diff(content.offsets) - 1
-    owners = np.repeat(np.arange(len(run)), sizes - min_bytes + 1)
-    starts = ranges(content.offsets[:-1], sizes - min_bytes + 1)
-    shifts = starts - content.offsets[owners]
-    factors = longest_previous_factors(content.values, starts, sizes[owners] - shifts, min_bytes)
+    segments = run["bytes"].to_pylist()
+    windows = np.array([len(segment) - min_bytes + 1 for segment in segments])
+    owners, shifts = np.repeat(np.arange(len(run)), windows), ranges(np.zeros_like(windows), windows)
+    factors = longest_previous_factors(segments, owners, shifts, min_bytes)
     matched = np.flatnonzero(factors)
     # A segment has at most min_bytes windows, so its matches overlap and form one range.
     firsts = np.flatnonzero(run_starts(owners[matched]))

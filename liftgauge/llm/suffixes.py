@@ -1,5 +1,7 @@
 """Suffix order and longest previous factors for one bounded run of text segments."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,17 +9,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 
 def longest_previous_factors(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shortest: int = 1
+    segments: Sequence[bytes], owners: np.ndarray, shifts: np.ndarray, shortest: int = 1
 ) -> np.ndarray:
     """For each suffix, the most leading bytes that it shares with one listed before it.
 
-    Suffix ``i`` is ``data[starts[i]:starts[i] + lengths[i]]``, and they are listed by their
-    position in the corpus. Lengths below ``shortest`` are given as 0.
+    Suffix ``i`` is ``segments[owners[i]][shifts[i]:]``, and they are listed by their position in
+    the corpus. Lengths below ``shortest`` are given as 0.
 
     Among all earlier suffixes, the best match is the nearest one above or below in suffix order
     (Crochemore and Ilie, "Computing longest previous factor in linear time", 2008).
     """
-    order, common = suffix_array(data, starts, lengths)
+    order, common = suffix_array(segments, owners, shifts)
     above = _shared_with_previous_smaller(order, np.append(0, common), shortest)
     below = _shared_with_previous_smaller(order[::-1], np.append(0, common[::-1]), shortest)
     factors = np.empty(len(order), np.int64)
@@ -26,16 +28,20 @@ def longest_previous_factors(
 
 
 def suffix_array(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    segments: Sequence[bytes], owners: np.ndarray, shifts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes' numbers in byte order, and the common prefix length of each adjacent pair."""
-    width = int(lengths.max()) + 1
-    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    rows *= np.tri(width, k=-1, dtype=np.uint8)[lengths]
-    keys = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)])
-    # The length settles the order where padding looks like zero bytes of the text.
-    by = [("key", "ascending"), ("length", "ascending")]
-    order = pc.sort_indices(pa.record_batch({"key": keys, "length": lengths}), by)
+    sizes = np.array([len(segment) for segment in segments])
+    width, lengths = (int(sizes.max()) // 8 + 1) * 8, sizes[owners] - shifts
+    padded = np.array(segments, f"S{2 * width}").view(np.uint8)
+    rows = sliding_window_view(padded, width)[2 * width * owners + shifts]
+    # Most pairs differ within eight bytes. The length decides where padding looks like zero bytes.
+    keys = pa.record_batch({
+        "head": rows.view(">u8")[:, 0].astype(np.uint64),
+        "whole": pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]),
+        "length": lengths,
+    })
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names])
     order = order.to_numpy().astype(np.int64)
     rows, lengths = rows[order], lengths[order]
     differs = rows[1:] != rows[:-1]

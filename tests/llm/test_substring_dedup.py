@@ -43,7 +43,7 @@ def test_longest_previous_factors_follow_their_definition(values, shortest):
         max((len(os.path.commonprefix([data[i:], data[j:]])) for j in range(i)), default=0)
         for i in starts
     ]
-    found = longest_previous_factors(np.uint8(values), starts, len(data) - starts, shortest)
+    found = longest_previous_factors([data], np.zeros_like(starts), starts, shortest)
     assert found.tolist() == [length if length >= shortest else 0 for length in longest]
 
 
