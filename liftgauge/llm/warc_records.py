@@ -55,10 +55,11 @@ def split_message(message: Column) -> Column:
     no blank line ends the header.
     """
 
-    def parse(parts: Column) -> Column:
-        head = F.make_valid_utf8(F.encode(parts[0], "ISO-8859-1").cast("string"))
-        lines = F.split(head, r"\r?\n(?![ \t])")
-        body = F.encode(F.get(parts, 1), "ISO-8859-1")
+    def parse(head: Column) -> Column:
+        lines = F.split(F.rtrim(F.make_valid_utf8(head), F.lit("\r")), r"\r?\n(?![ \t])")
+        size = F.octet_length(head)
+        skipped = size + F.when(F.substr(message, size + 2, F.lit(1)) == b"\r", 3).otherwise(2)
+        body = F.when(size < F.length(message), F.substr(message, skipped + 1))
         return let(
             lines,
             lambda own: F.struct(
@@ -68,8 +69,9 @@ def split_message(message: Column) -> Column:
             ),
         )
 
-    # Latin-1 maps bytes to characters one to one, so a binary body passes through unharmed.
-    return let(F.split(F.decode(message, "ISO-8859-1"), r"\r?\n\r?\n", 2), parse)
+    # Unlike a pattern, these searches go by bytes, stop at the header's end and decode nothing.
+    head = F.substring_index(F.substring_index(message.cast("string"), "\n\r\n", 1), "\n\n", 1)
+    return let(head, parse)
 
 
 def field_value(fields: Column | str, name: str) -> Column:
@@ -100,9 +102,9 @@ def record_id(name: Column) -> Column:
 
 
 def _field(line: Column) -> Column:
-    parts = F.split(line, r"\s*:\s*", 2)
-    value = F.trim(F.regexp_replace(F.get(parts, 1), r"\r?\n\s+", " "))
-    return F.struct(parts[0].alias("name"), value.alias("value"))
+    name = F.substring_index(line, ":", 1)
+    value = F.regexp_replace(F.substr(line, F.length(name) + 2), r"\r?\n\s+", " ")
+    return F.struct(F.rtrim(name).alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
 
 
 def _join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
