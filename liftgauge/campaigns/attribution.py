@@ -79,15 +79,16 @@ def _with_sale(moments: DataFrame) -> DataFrame:
     hour = Window.partitionBy("user_id", "hour")
     sold_at = F.min(F.when(is_sale, F.col("ts")))
     links_hours = sale_ts.isNull() | (is_sale & (sale_ts == F.col("first_sale")))
-    later_hours = Window.partitionBy("user_id", F.when(~links_hours, sale_ts)).orderBy(F.desc("hour"))
+    across_hours = Window.partitionBy("user_id", F.when(~links_hours, sale_ts))
+    # An hour's open rows sort before its own sale, so they see only those of later hours.
+    later_hours = across_hours.orderBy(F.desc("hour"), F.asc_nulls_first("sale_ts"))
     return (
         moments.withColumn("hour", hour_start(F.col("ts")))
         .withColumn("sale_ts", sold_at.over(hour.orderBy(F.desc("ts"))))
         .withColumn("first_sale", sold_at.over(hour))
         .groupBy("user_id", "hour", "first_sale", "sale_ts", "channel")
         .agg(*_pooled())
-        .withColumn("later", F.when(is_sale, sale_ts))
-        .withColumn("sale_ts", F.nvl(sale_ts, F.min("later").over(later_hours)))
+        .withColumn("sale_ts", F.min(sale_ts).over(later_hours))
         .where(sale_ts.isNotNull())
     )
 

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from liftgauge.channel import jobs, lift, queries, robustness, shifts, sql
-from liftgauge.channel.privacy import leaked_columns, require_rates_only
+from liftgauge.channel.privacy import RAW_COUNTS, require_rates_only
 from liftgauge.channel.videos import CHANGE_DATE, tag_periods
 from liftgauge.errors import MissingColumnsError
 from liftgauge.plans.report import Question, publish
 from liftgauge.runtime import STEP_ERRORS
 from liftgauge.sources.outputs import OutputFolder
+from liftgauge.plans.answers import leaked_columns
 from liftgauge.sources.tables import read_table
 from tests.helpers import (
     assert_matches_sql,
@@ -232,7 +233,7 @@ def test_the_report_publishes_eleven_labelled_rates_only_results(spark, awkward_
     assert len(contents) == 11
     for entry in contents:
         result = read_table(spark, f"{tmp_path}/report", entry.name)
-        assert entry.question.endswith("?") and not leaked_columns(result)
+        assert entry.question.endswith("?") and not leaked_columns(result, RAW_COUNTS)
         assert_matches_sql(result, getattr(sql, entry.name.upper()), awkward_dir)
 
 

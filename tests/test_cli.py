@@ -56,7 +56,7 @@ def test_a_landing_folder_is_loaded_and_gated(spark, tmp_path):
     write_file(tmp_path / "in" / "bare.csv", "date\n")
     assert cli.main(["load-campaigns", f"{tmp_path}/in", str(tmp_path)]) == 0
     assert read_table(spark, str(tmp_path), "campaign_rows").count() == 1
-    assert read_table(spark, str(tmp_path), "rejected_files").first().file_id.endswith("bare.csv")
+    assert "/bare.csv?" in read_table(spark, str(tmp_path), "rejected_files").first().file_id
     assert cli.main(["gate", f"{tmp_path}/in", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/records").first().cells["channel"] == "Email"
 

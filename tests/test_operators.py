@@ -62,7 +62,7 @@ def test_copies_count_beyond_the_first_with_nulls_and_nans_equal(spark):
     long_text = "x" * 500
     records = [(None, NAN)] * 3 + [("", NAN)] + [(long_text + end, 1.0) for end in "aab"]
     table = small_table(spark, records, "a string, b double")
-    assert rows(copies.count_copies(table)) == [(3,)]
+    assert rows(copies.count_copies(table)) == [(7, 3)]
 
 
 @pytest.mark.parametrize("sieve_words", [1, joins.BROADCAST_ROWS])
