@@ -25,7 +25,7 @@ def _share(part: str, whole: str) -> Column:
 def _statistics() -> list[tuple[Column, float]]:
     """Each transformed statistic, with the least deviation that it is granted."""
     return [
-        (F.log("n_words"), 0.5),
+        (F.log("n_words"), 1.0),
         (F.log(F.col("word_chars") / F.col("n_words")), 0.05),
         (_share("n_symbols", "word_chars"), 0.03),
         (_share("n_capitals", "word_chars"), 0.05),
