@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.llm import decontamination, jaccard_join, packing, quality_classifier, secret_scan
-from liftgauge.llm.batches import keep_where, spread
+from liftgauge.llm.batches import keep_where, spread, unused_name
 from liftgauge.llm.examples import in_fold
 from liftgauge.llm.tokens import load_tokenizer
 from liftgauge.runtime import stored
@@ -45,10 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted again."""
+    """Keep every document, with any secrets masked and ``n_chars`` then counted again."""
     model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
-    masked = secret_scan.mask_secrets(docs, model)
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    before, length = unused_name(docs, "_length"), F.length("text").cast("bigint")
+    masked = secret_scan.mask_secrets(docs.withColumn(before, length), model)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
