@@ -53,7 +53,7 @@ MIN_BYTES = 100
 CROWDED_SEGMENTS = 5_000
 
 _CUT_BYTES = 1 << 23
-_SEGMENTS_PER_SORT = 128
+_SEGMENTS_PER_SORT = 512
 _POSITION = ("id", "digest", "start")
 _SEGMENT = "key bigint, id bigint, digest bigint, start bigint, end bigint, bytes binary"
 _RANGE = "id bigint, digest bigint, start bigint, end bigint"
@@ -219,7 +219,7 @@ def _split_crowded(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame
 def _match(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The repeated ranges in segments that arrive sorted by key and position.
 
-    Where a key continues in the next run, only its segments with a first occurrence are carried
+    Where a key continues in the next run, only its segments that are no copy are carried
     over, so memory follows the number of different segments and not the number of copies.
     """
     carried = None
@@ -230,16 +230,23 @@ def _match(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
             run, batch = pa.concat_batches([carried, batch[:size]]), batch[size:]
             last_key = run["key"][-1].as_py()
             run = run.take(distinct_order(*(run[name].to_numpy() for name in _POSITION)))
-            matches, originals = _match_run(run, min_bytes)
-            carried = run.filter(originals & (run["key"].to_numpy() == last_key))
-            yield matches
+            # The factor at a segment's start often covers it all, which spares its other suffixes.
+            for suffixes in (1, min_bytes):
+                matches, unsettled = _match_run(run, min_bytes, suffixes)
+                run = run.filter(unsettled)
+                yield matches
+            carried = run.filter(run["key"].to_numpy() == last_key)
 
 
-def _match_run(run: pa.RecordBatch, min_bytes: int) -> tuple[Columns, np.ndarray]:
-    """The repeated ranges in segments listed by position, and which hold an unmatched window."""
+def _match_run(run: pa.RecordBatch, min_bytes: int, suffixes: int) -> tuple[Columns, np.ndarray]:
+    """Sort up to so many suffixes of each segment, where these are listed by position.
+
+    Returns the repeated ranges, and which segments are not covered by a single earlier match.
+    """
     segments = run["bytes"].to_pylist()
-    windows = np.array([len(segment) - min_bytes + 1 for segment in segments])
-    owners, shifts = np.repeat(np.arange(len(run)), windows), ranges(np.zeros_like(windows), windows)
+    sizes = np.array([len(segment) for segment in segments])
+    counts = np.minimum(sizes - min_bytes + 1, suffixes)
+    owners, shifts = np.repeat(np.arange(len(run)), counts), ranges(np.zeros_like(counts), counts)
     factors = longest_previous_factors(segments, owners, shifts, min_bytes)
     matched = np.flatnonzero(factors)
     # A segment has at most min_bytes windows, so its matches overlap and form one range.
@@ -252,7 +259,7 @@ def _match_run(run: pa.RecordBatch, min_bytes: int) -> tuple[Columns, np.ndarray
         "start": origins + shifts[matched[firsts]],
         "end": origins + np.maximum.reduceat((shifts + factors)[matched], firsts),
     }
-    return matches, np.bincount(owners[factors == 0], minlength=len(run)) > 0
+    return matches, factors[shifts == 0] < sizes
 
 
 def _merged(starts: Column, ends: Column) -> Column:
