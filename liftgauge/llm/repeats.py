@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liftgauge.llm.arrays import run_starts
 from liftgauge.llm.batches import Columns, chunks, map_batches
 
-_BATCH_BYTES = 1 << 26
+_BATCH_BYTES = 1 << 23
 
 
 def repeated_keys(
