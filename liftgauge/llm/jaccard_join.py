@@ -8,7 +8,8 @@
 4. Neighbourhoods are cut into lanes of bounded size. Inside a lane, pairs are filtered by Hamming
    distance and verified on the full sets, and only the links of a spanning forest are returned.
 5. Where a neighbourhood has several lanes and is still not connected, the sets outside its largest
-   group are tried against every lane. That is what makes the result exact.
+   group are tried against every lane. That is what makes the result exact. For this step a set
+   travels as its difference from the typical one, which leaves all distances as they are.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -178,6 +179,7 @@ def _neighbourhoods(cells: DataFrame, classes: DataFrame, lane_sets: int) -> Dat
         .select(
             F.xxhash64("centre", "band").alias("area"),
             "node",
+            "n_shingles",
             (F.col("set_id") == F.col("centre")).alias("is_centre"),
             weight.alias("weight"),
         ),
@@ -205,20 +207,30 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     sized = join_counted(members, sizes, count, ["area"], spread_by="node")
     own_lane = F.array(F.pmod(F.xxhash64("node"), F.col("lanes")))
     every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
-    within_lanes = sized.select(
-        "area",
-        "node",
-        F.col("node").alias("group"),
-        F.explode(F.when(F.col("is_centre"), every_lane).otherwise(own_lane)).alias("lane"),
-    ).withColumn("other_lane", F.col("lane"))
-    components = connected_components(_verify(within_lanes, sets, similarity))
-
-    split = sized.where(F.col("lanes") > 1)
+    lane = F.explode(F.when(F.col("is_centre"), every_lane).otherwise(own_lane))
+    linked = _stored(
+        sized.join(sets.hint("shuffle_hash"), "node")
+        .withColumn("lane", lane)
+        .groupBy("area", "lane")
+        .applyInArrow(
+            lambda seats: _link_in_lane(similarity, seats),
+            "area bigint, a bigint, b bigint, n_shingles bigint, weight bigint, tokens binary",
+        ),
+        "linked",
+    )
+    components = connected_components(linked)
+
+    split = linked.where(F.col("tokens").isNotNull()).withColumnRenamed("a", "node")
     if split.isEmpty():
         return components
     grouped = split.join(components, "node", "left").withColumn("group", F.nvl("component", "node"))
-    across_lanes = _across_lanes(_stored(grouped, "split-neighbourhoods"), count)
-    return connected_components(_verify(across_lanes, sets, similarity).union(components))
+    further = (
+        _across_lanes(_stored(grouped, "split-neighbourhoods"), count)
+        .withColumn("pair", F.sort_array(F.array("lane", "other_lane")))
+        .groupBy("area", "pair")
+        .applyInArrow(lambda seats: _link_lane_pair(similarity, seats), "a bigint, b bigint")
+    )
+    return connected_components(further.union(components))
 
 
 def _across_lanes(members: DataFrame, count: int) -> DataFrame:
@@ -240,7 +252,9 @@ def _across_lanes(members: DataFrame, count: int) -> DataFrame:
     lane = F.when(in_main, strays + F.pmod(luck, main)).otherwise(F.pmod(luck, strays))
     others = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + main) - 1)
     return join_counted(members, shapes, count, ["area"], spread_by="node").select(
-        "area", "node", "group", lane.alias("lane"), F.explode(others).alias("other_lane")
+        *("area", "group", "n_shingles", "tokens"),
+        lane.alias("lane"),
+        F.explode(others).alias("other_lane"),
     )
 
 
@@ -248,19 +262,35 @@ def _lanes_for(weight: Column) -> Column:
     return F.ceil(weight / _LANE_SHINGLES)
 
 
-def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between the groups of the sets that sit in one lane or pair of lanes."""
-
-    def link(table: pa.Table) -> pa.Table:
-        tokens = [np.frombuffer(packed, np.uint64) for packed in table["tokens"].to_pylist()]
-        before = table["group"].to_numpy()
-        after = similarity.merge_groups(tokens, before, table["lane"].to_numpy())
-        return pa.table({"a": before[before != after], "b": after[before != after]})
+def _link_in_lane(similarity: Similarity, seats: pa.Table) -> pa.Table:
+    """Link each node ``a`` to ``b``, the lowest of its group in this lane.
 
-    return (
-        seats.join(sets.hint("shuffle_hash"), "node")
-        .withColumn("low", F.least("lane", "other_lane"))
-        .withColumn("high", F.greatest("lane", "other_lane"))
-        .groupBy("area", "low", "high")
-        .applyInArrow(link, "a bigint, b bigint")
+    Where there are more lanes, ``tokens`` is its difference from the centre, given once per node.
+    """
+    sets = _unpacked(seats)
+    nodes, sizes, lane, lanes, is_centre = (
+        seats[name].to_numpy() for name in ("node", "n_shingles", "lane", "lanes", "is_centre")
     )
+    centre = sets[np.lexsort((nodes, ~is_centre))[0]]
+    goes_on = (lanes > 1) & (~is_centre | (lane == 0))
+    differences = [
+        np.setxor1d(tokens, centre, assume_unique=True).tobytes() if wanted else None
+        for tokens, wanted in zip(sets, goes_on, strict=True)
+    ]
+    return pa.table({
+        **{name: seats[name] for name in ("area", "n_shingles", "weight")},
+        "a": nodes,
+        "b": similarity.merge_groups(sets, sizes, nodes, lane),
+        "tokens": pa.array(differences, pa.binary()),
+    })
+
+
+def _link_lane_pair(similarity: Similarity, seats: pa.Table) -> pa.Table:
+    """Links ``a``, ``b`` between groups that sets in this pair of lanes connect."""
+    sizes, before, lane = (seats[name].to_numpy() for name in ("n_shingles", "group", "lane"))
+    after = similarity.merge_groups(_unpacked(seats), sizes, before, lane)
+    return pa.table({"a": before[before != after], "b": after[before != after]})
+
+
+def _unpacked(seats: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint64) for packed in seats["tokens"].to_pylist()]

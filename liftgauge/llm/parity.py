@@ -17,7 +17,7 @@ from liftgauge.llm.arrays import GOLDEN, distinct, window_hashes
 from liftgauge.llm.words import Joined, Words, is_not_space
 
 _LARGEST_SET = 2**31
-_BITS_PER_TOKEN = 4
+_BITS_PER_TOKEN = 8
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
@@ -70,15 +70,15 @@ class Similarity:
             yield band, count - self._most_differences(min(len(tokens), limit)) - 1, cells
 
     def merge_groups(
-        self, sets: Sequence[np.ndarray], groups: np.ndarray, lanes: np.ndarray
+        self, sets: Sequence[np.ndarray], sizes: np.ndarray, groups: np.ndarray, lanes: np.ndarray
     ) -> np.ndarray:
         """The group of each set, once groups with linked sets are merged under the lowest number.
 
         If there are two ``lanes``, only pairs across them are tried. Sketches of one-bit cells
         reject most pairs before any is verified, and pairs that are already connected are skipped.
+        ``sets`` may all be symmetric differences with one common set, given the true ``sizes``.
         """
-        sizes = np.array([len(tokens) for tokens in sets])
-        sketches = _bit_sketches(sets, _BITS_PER_TOKEN * int(sizes.max()))
+        sketches = _bit_sketches(sets, _BITS_PER_TOKEN * max(map(len, sets)) + 1)
         groups = groups.copy()
         near, far = np.flatnonzero(lanes == lanes.min()), np.flatnonzero(lanes != lanes.min())
         for one in near.tolist():
@@ -86,7 +86,10 @@ class Similarity:
             others = others[groups[others] != groups[one]]
             distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
             for other in others[self._allows(distances, sizes[others] + sizes[one])].tolist():
-                if groups[other] != groups[one] and self._verified(sets[one], sets[other]):
+                if groups[other] == groups[one]:
+                    continue
+                differences = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
+                if self._allows(differences, sizes[one] + sizes[other]):
                     low, high = sorted((groups[one], groups[other]))
                     groups[groups == high] = low
         return groups
@@ -97,10 +100,6 @@ class Similarity:
     def _allows(self, differences, total_size):
         return differences * (100 + self.percent) <= total_size * (100 - self.percent)
 
-    def _verified(self, one: np.ndarray, other: np.ndarray) -> bool:
-        differences = len(np.setxor1d(one, other, assume_unique=True))
-        return self._allows(differences, len(one) + len(other))
-
 
 def _cells_of(tokens: np.ndarray, count: int) -> np.ndarray:
     return (tokens % np.uint64(count)).view(np.int64)

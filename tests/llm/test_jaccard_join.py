@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from liftgauge.llm import queries
+from liftgauge.llm import jaccard_join, queries
+from liftgauge.llm.arrays import mix
 from liftgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from liftgauge.llm.parity import Similarity
-from liftgauge.sources.tables import read_table
+from liftgauge.sources.tables import read_table, small_table
 from tests import by_hand
 from tests.helpers import data_dir, rows
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, edited, numbered, prose
@@ -73,6 +74,20 @@ def test_families_chains_and_odd_texts_match_brute_force(spark, width, percent,
     assert outcome(result) == brute_force(enumerate(texts), width, percent)
 
 
+def test_links_are_found_across_lanes_even_if_the_centre_has_none(spark):
+    # Windows of 37 numbers link at a shift of 3, but not of 4.
+    shifts = [500, *range(0, 60, 3), 61, 64, 68, 100]
+    tokens = [np.sort(mix(np.arange(at, at + 37, dtype=np.uint64))).tobytes() for at in shifts]
+    members = small_table(
+        spark,
+        [(1, node, 37, node == 0, 300_000) for node in range(len(shifts))],
+        "area bigint, node bigint, n_shingles bigint, is_centre boolean, weight bigint",
+    )
+    sets = small_table(spark, enumerate(tokens), "node bigint, tokens binary")
+    components = dict(rows(jaccard_join._link(members, sets, Similarity(85))))
+    assert components == dict.fromkeys(range(1, 21), 1) | {21: 21, 22: 21}
+
+
 def test_one_row_per_group_stays_despite_repeats_nulls_and_clashing_columns(spark):
     text, other = prose(5), prose(6)
     records = [(7, text), (7, text), (None, text), (9, edited(text, 1, 0)), (None, other)]

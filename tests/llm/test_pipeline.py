@@ -14,7 +14,8 @@ ITEM = prose(900, 30)
 
 @pytest.fixture
 def tables(spark):
-    junk = [(doc_id, prose(doc_id).upper().replace(" ", "!! ")) for doc_id in range(100, 130)]
+    junk = [(doc_id, prose(doc_id).upper().replace(" ", "!! ")) for doc_id in range(100, 126)]
+    junk += [(doc_id, "") for doc_id in range(126, 130)]
     records = [(doc_id, prose(doc_id, 100 + 20 * doc_id)) for doc_id in range(60)] + junk
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in records]
     records += [(200, records[50][1]), (201, edited(records[51][1], 3, 0)), records[52]]
