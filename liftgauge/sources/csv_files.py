@@ -56,20 +56,15 @@ def read_text_csv(
     record, is_header = F.col("record"), F.col("record_no") == 0
     same_names = split_fields(record) == F.lit(header)
     is_data = F.when(~is_header, True).when(same_names, False).otherwise(_refuse("headers differ"))
-    fits = F.when(F.size("fields") <= len(header), True).otherwise(_refuse("record is too long"))
+    fits = F.when(F.size("cells") <= len(header), True).otherwise(_refuse("record is too long"))
+    cells = F.transform(raw_fields(record), lambda field: null_if_token(cell_of(field), null_tokens))
+    position = F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")
+    columns = [F.get("cells", place).alias(name) for place, name in enumerate(header)]
+    if with_position:
+        columns.append(position.alias(POSITION))
     # As a generator, the split happens once per record however many cells are used afterwards.
-    split = scan.records.where(is_data).withColumn("fields", F.explode(F.array(raw_fields(record))))
-    names = [f"cell_{place}" for place in range(len(header))]
-    position = F.shiftleft(F.col("file_no").cast("bigint"), _RECORD_BITS) + F.col("record_no")
-    cells = split.where(fits).select(
-        *(cell_of(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
-        position.alias(POSITION),
-    )
-    columns = [
-        null_if_token(F.col(name), null_tokens).alias(title)
-        for name, title in zip(names, header, strict=True)
-    ]
-    return cells.select(*columns, *[POSITION] * with_position)
+    split = scan.records.where(is_data).withColumn("cells", F.explode(F.array(cells)))
+    return split.where(fits).select(columns)
 
 
 def read_typed_csv(
@@ -92,12 +87,15 @@ def read_strict_csv(
     """
     fields = StructType.fromDDL(schema)
     cells = F.struct(*typed_cells(fields, mixed_date)).alias("_typed")
-    lost = (
-        F.when(F.col("_typed")[name].isNull() & ~is_missing(null_if_token(column_named(name))), name)
-        for name in fields.names
-    )
-    typed = _respelled(spark, path, fields, date_patterns).select(*map(column_named, fields.names), cells)
-    typed = stored(typed.select("_typed", F.array_compact(F.array(*lost)).alias("lost")), "typed")
+    text = _respelled(spark, path, fields, date_patterns)
+
+    def if_lost(name: str) -> Column:
+        has_value = ~is_missing(null_if_token(column_named(name)))
+        return F.when(F.col("_typed")[name].isNull() & has_value, name)
+
+    lost = F.array_compact(F.array(*map(if_lost, fields.names))).alias("lost")
+    typed = text.select(*map(column_named, fields.names), cells).select("_typed", lost)
+    typed = stored(typed, "typed")
     losses = sorted(typed.select(F.explode("lost")).groupBy("col").count().collect())
     if losses:
         listed = ", ".join(f"{count} in {name}" for name, count in losses)
@@ -138,9 +136,9 @@ def _respelled(
 
 def _header(scan: CsvScan, path: str) -> list[str]:
     """The column names exactly as the file spells them."""
-    if broken := scan.files.where("broken").first():
-        raise InputError(f"{broken.path} has broken quoting")
-    first = scan.records.where(F.col("record_no") == 0).select(split_fields(F.col("record"))).first()
+    if broken := [file.path for file in scan.files if file.broken]:
+        raise InputError(f"{broken[0]} has broken quoting")
+    first = scan.records.where("record_no = 0").select(split_fields(F.col("record"))).first()
     if first is None:
         raise InputError(f"{path} has no header")
     repeated = [name for name, count in Counter(first[0]).items() if count > 1]

@@ -8,51 +8,66 @@ whose quoting is sound, so a stray quote never gathers the rest of its file in o
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftgauge.functions.csv_text import has_odd_quotes, is_sound_line
 from liftgauge.operators.joins import broadcast_if_small
-from liftgauge.runtime import checkpoint, new_run_folder, self_contained, stored
+from liftgauge.runtime import new_run_folder, self_contained, stored
 from liftgauge.sources import storage
+from liftgauge.sources.tables import small_table
+
+
+class ScannedFile(NamedTuple):
+    """A file with any bytes, numbered in name order. ``broken`` is about its quoting."""
+
+    file_no: int
+    path: str
+    size: int
+    modified: int
+    broken: bool
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The outcome of reading some files once.
+    """Some files, and the ``records`` of those that are not broken.
 
-    ``files`` has each file with any bytes: ``file_no`` in name order, ``path``, ``size``,
-    ``modified`` in milliseconds, and whether its quoting is ``broken``. ``records`` has those of the
-    other files: ``file_no``, ``record_no`` with the header as 0, and the raw text of the ``record``.
+    A record has its ``file_no``, a ``record_no`` with the header as 0, and its raw text, ``record``.
     """
 
-    files: DataFrame
+    files: list[ScannedFile]
     records: DataFrame
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str]) -> CsvScan:
-    """Read files, folders or globs. Lines end in LF or CRLF; empty ones are no records."""
+    """Read files, folders or globs once. Lines end in LF or CRLF; empty ones are no records."""
     lines = stored(_numbered_lines(spark, paths), "csv-lines")
-    splits = checkpoint(_settled_splits(lines))
-    count, multiline = splits.agg(F.count("*"), F.max("multiline")).first()
-    sound = splits.where(~F.col("broken")).select("split", "file_no", "starts_inside", "earlier")
-    placed = lines.join(broadcast_if_small(sound, count), "split").withColumns({
-        "record_no": F.col("earlier") + _as_settled("begun") - 1,
+    # This is one row per split: no more than Spark itself has listed in planning the scan.
+    splits = _split_summaries(lines).collect()
+    files, settled = _settle(splits)
+    starts = small_table(
+        spark, settled, "split bigint, file_no bigint, starts_inside boolean, earlier bigint"
+    )
+    begun = F.when(F.col("starts_inside"), F.col("begun_inside")).otherwise(F.col("begun_outside"))
+    placed = lines.join(broadcast_if_small(starts, len(settled)), "split").withColumns({
+        "record_no": F.col("earlier") + begun - 1,
         "is_part": F.col("odd") | (F.col("flipped") != F.col("starts_inside")),
     })
     key = ["file_no", "record_no"]
     records = placed.where(~F.col("is_part") & F.col("filled")).select(*key, "line")
-    if multiline:
+    if any(split.flips for split in splits):
         parts = F.sort_array(F.collect_list(F.struct("first_byte", "row", "line")))["line"]
         records = records.union(placed.where("is_part").groupBy(key).agg(F.array_join(parts, "\n")))
-    return CsvScan(
-        splits.select("file_no", "path", "size", "modified", "broken").distinct(),
-        records.select(*key, F.regexp_replace("line", r"\r\z", "").alias("record")),
-    )
+    text = F.regexp_replace("line", r"\r\z", "")
+    text = F.when(F.col("line").endswith("\r"), text).otherwise(F.col("line"))
+    return CsvScan(files, records.select(*key, text.alias("record")))
 
 
 def visible_path(spark: SparkSession, path: str) -> str:
@@ -104,34 +119,30 @@ def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             )
 
 
-def _settled_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it ``starts_inside`` quotes, and its file's ``earlier`` records."""
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """``begun`` and ``sound`` each hold two values: for a start outside quotes, and inside."""
 
     def all_sound(usual: str, flipped: str) -> Column:
-        return F.min(F.when(F.col("flipped"), F.col(flipped)).otherwise(F.col(usual))).alias(usual)
-
-    file = Window.partitionBy("path")
-    before = file.orderBy("first_byte").rowsBetween(Window.unboundedPreceding, -1)
-    unclosed = F.sum("flips").over(file) % 2 == 1
-    return (
-        lines.groupBy("split", "path", "size", "modified", "first_byte")
-        .agg(
-            F.count_if("odd").alias("flips"),
-            *(F.max(name).alias(name) for name in ("begun_outside", "begun_inside")),
-            all_sound("sound_outside", "sound_inside"),
-            all_sound("sound_inside", "sound_outside"),
-        )
-        # There are only as many rows as Spark itself listed in planning the scan.
-        .withColumn("file_no", F.dense_rank().over(Window.orderBy("path")))
-        .withColumn("starts_inside", F.zeroifnull(F.sum("flips").over(before)) % 2 == 1)
-        .withColumns({
-            "earlier": F.zeroifnull(F.sum(_as_settled("begun")).over(before)),
-            "broken": unclosed | ~F.min(_as_settled("sound")).over(file),
-            "multiline": F.col("flips") > 0,
-        })
+        return F.min(F.when(F.col("flipped"), F.col(flipped)).otherwise(F.col(usual)))
+
+    sound = all_sound("sound_outside", "sound_inside"), all_sound("sound_inside", "sound_outside")
+    return lines.groupBy("path", "size", "modified", "first_byte", "split").agg(
+        F.count_if("odd").alias("flips"),
+        F.array(F.max("begun_outside"), F.max("begun_inside")).alias("begun"),
+        F.array(*sound).alias("sound"),
     )
 
 
-def _as_settled(name: str) -> Column:
-    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+def _settle(splits: Sequence[Row]) -> tuple[list[ScannedFile], list[tuple]]:
+    """The files and, for each split of a sound one, its state and the records before it."""
+    files, settled = [], []
+    for (path, *status), own in groupby(sorted(splits), lambda split: split[:3]):
+        starts, inside, earlier, sound = [], False, 0, True
+        for split in own:
+            starts.append((split.split, len(files), inside, earlier))
+            earlier += split.begun[inside]
+            sound &= split.sound[inside]
+            inside ^= split.flips % 2 == 1
+        files.append(ScannedFile(len(files), unquote(path), *status, broken=inside or not sound))
+        settled += [] if files[-1].broken else starts
+    return files, settled

@@ -33,7 +33,8 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder is listed directly, since Spark's readers pass over empty and hidden files.
     """
-    files = [file for file in storage.list_files(spark, folder) if file.path.lower().endswith(".csv")]
+    listed = storage.list_files(spark, folder)
+    files = [file for file in listed if file.path.lower().endswith(".csv")]
     return as_deliveries(small_table(spark, files, DELIVERIES))
 
 
@@ -64,17 +65,17 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
         F.max(F.size("cells")).alias("widest"),
         F.max("record_no").alias("last_record"),
     )
-    expected = small_table(spark, listed, f"file_id string, {DELIVERIES}")
+    seen = {_identity(*file[1:4]): (file.file_no, file.broken) for file in scan.files}
+    expected = small_table(
+        spark,
+        [(key, status[1], *seen.get(_identity(*status), (None, None))) for key, *status in listed],
+        "file_id string, size bigint, file_no bigint, broken boolean",
+    )
     was_replaced = F.col("file_no").isNull() & (F.col("size") > len(codecs.BOM_UTF8))
     problem = F.when(was_replaced, "changed while it was read").otherwise(
         _problem(F.col("header"), F.col("broken"), F.col("widest"))
     )
-    files = checkpoint(
-        expected.withColumn("path", _without_scheme(F.col("path")))
-        .join(scan.files.withColumn("path", _decoded(F.col("path"))), expected.columns[1:], "left")
-        .join(shapes, "file_no", "left")
-        .withColumn("problem", problem)
-    )
+    files = checkpoint(expected.join(shapes, "file_no", "left").withColumn("problem", problem))
     has_records = F.col("problem").isNull() & (F.col("last_record") > 0)
     known = ["file_id", "header", "problem"]
     data = parsed.where(F.col("record_no") > 0)
@@ -91,9 +92,10 @@ def read_contents(files: DataFrame) -> DataFrame:
     content, parsed = F.col("content"), F.col("parsed")
     header, widest = F.get(parsed, 0), F.array_max(F.transform(parsed, lambda cells: F.size(cells)))
     data = F.when(F.col("problem").isNull(), F.slice(parsed, 2, F.size(parsed)))
+    problem = _problem(header, ~is_well_formed(content), widest)
     records = (
-        files.select("file_id", content, F.transform(split_records(content), split_fields).alias("parsed"))
-        .withColumns({"header": header, "problem": _problem(header, ~is_well_formed(content), widest)})
+        files.withColumn("parsed", F.transform(split_records(content), split_fields))
+        .withColumns({"header": header, "problem": problem})
         .select("file_id", "header", "problem", F.posexplode_outer(data).alias("place", "cells"))
         .withColumn("record_no", F.col("place") + 1)
     )
@@ -175,9 +177,6 @@ def _absent(required: Sequence[str], header: Column) -> Column:
     return F.nullif(F.array_join(F.array_except(names, header), ","), F.lit(""))
 
 
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[^/]*/+", "")
-
-
-def _decoded(uri: Column) -> Column:
-    return _without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+def _identity(path: str, size: int, modified: int) -> tuple:
+    """What tells a delivery, however many slashes follow the scheme of its path."""
+    return path.partition("/")[2].lstrip("/"), size, modified
