@@ -76,7 +76,7 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
 def keep_where(
     docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
-    """The rows, unchanged, that meet a condition on the columns that ``annotate`` gives their text."""
+    """The rows, unchanged, that meet a condition on what ``annotate`` says of their text."""
     wrapped = docs.select(F.struct("*").alias("row"), "text")
     return annotate(wrapped).where(condition).select("row.*")
 

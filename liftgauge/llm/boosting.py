@@ -87,6 +87,7 @@ class Boosting:
             nodes = 2 * nodes + (binned[np.arange(count), feature[nodes]] > cut[nodes])
             features.append(feature)
             cuts.append(cut)
-        slopes, curves = (np.bincount(nodes, sums, 1 << self.depth) for sums in (gradients, hessians))
+        slopes = np.bincount(nodes, gradients, 1 << self.depth)
+        curves = np.bincount(nodes, hessians, 1 << self.depth)
         leaves = self.learning_rate * slopes / (curves + self.ridge)
         return np.concatenate(features), np.concatenate(cuts), leaves, nodes

@@ -88,7 +88,8 @@ class SizeClass:
         sizes = np.array([len(copy) for copy in copies])
         words = np.array([word for copy in copies for word in copy], np.uint64)
         in_copies = self.windows(offsets_of(sizes)[:-1], sizes, self.stride)
-        in_items = self.windows(np.arange(_TRIALS) * self.shortest, np.full(_TRIALS, self.shortest), 1)
+        item_sizes = np.full(_TRIALS, self.shortest)
+        in_items = self.windows(offsets_of(item_sizes)[:-1], item_sizes, stride=1)
         found = np.zeros(_TRIALS, bool)
         for walk in range(_MOST_WALKS):
             both = self.keys(words, in_copies, walk), self.keys(items.ravel(), in_items, walk)

@@ -46,8 +46,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``edits``, ``item_id``, ``start`` and ``end`` of each item's closest copy.
 
-    ``benchmark`` has ``item_id`` and ``text``. A copy differs from its item by inserting, deleting or
-    replacing at most ``edit_share`` of the item's words; case and punctuation are ignored. Every
+    ``benchmark`` has ``item_id`` and ``text``. A copy differs from its item by inserting, deleting
+    or replacing at most ``edit_share`` of the item's words; case and punctuation are ignored. Every
     leak listed is real and no exact copy is missed. Copies with the most edits allowed are found
     with a chance of ``recall``, and closer ones more surely. Leaks are listed by edits and then by
     item, with places in code points and the end exclusive.
@@ -70,7 +70,7 @@ def find_leaks(
     keyed, leaks = docs.withColumn(key, F.sha2(text_bytes(), 256)), search(0)
     passes = (keyed.select(key, F.explode(search(block))) for block in range(1, blocks))
     if found := [stored(hits, "leaks") for hits in passes]:
-        hits = stored(union_all(found).groupBy(key).agg(F.collect_set("col").alias(earlier)), "leaks")
+        hits = union_all(found).groupBy(key).agg(F.collect_set("col").alias(earlier))
         keyed = join_dimension(keyed, hits, key, spread_by="doc_id", how="left")
         leaks = F.concat(leaks, F.coalesce(earlier, F.array()))
     others = map(column_named, docs.drop("leaks").columns)
@@ -79,7 +79,7 @@ def find_leaks(
 
 @dataclass(frozen=True)
 class _Index:
-    """One block of items. Each of the sorted ``keys`` was sampled at one of the items' ``places``."""
+    """One block of items. Each of the sorted ``keys`` was sampled at one of its ``places``."""
 
     item_ids: list[int | None]
     items: Words
@@ -126,7 +126,7 @@ class _Index:
         return 64 - bits, sieve
 
     def _candidates(self, words: Words, size: SizeClass, walks: int) -> np.ndarray:
-        """Distinct rows of a text, an item, and the word where a collision puts the item's start."""
+        """Distinct rows of a text, an item, and where a collision puts the item's first word."""
         shift, sieve = self._sieve
         windows = size.windows(words.offsets[:-1], words.counts, size.stride)
         found = []

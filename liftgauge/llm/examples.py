@@ -31,7 +31,7 @@ def labelled_examples(
 
 
 def sampled_texts(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
-    """The ``count`` rows of ``ids`` whose ``doc_id`` hashes lowest, each with one binary ``text``."""
+    """The ``count`` rows of ``ids`` whose ``doc_id`` hashes lowest, each with one ``text``."""
     chosen = ids.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(count)
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     return first_per_group(texts, "place", 1, by=["doc_id"], order=["text"]).drop("place")

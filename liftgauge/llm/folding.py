@@ -52,7 +52,7 @@ def fold(texts: Sequence[str]) -> list[str]:
 
 def _plain(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return _INVISIBLE
     if category[0] in "LMN" or character in SUBSTITUTES:
         lower = character.lower()[0]

@@ -37,8 +37,8 @@ the MPL was not distributed with this file, You can obtain one at
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU = """
-is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-by the Free Software Foundation, either version {version} of the License
+is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License
 """
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),

@@ -31,12 +31,12 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """Add ``licenses``: every notice's ``license``, ``coverage``, ``start`` and ``end``, best first.
+    """Add ``licenses``: each notice's ``license``, ``coverage``, ``start`` and ``end``.
 
     ``templates`` gives each licence's wordings. Coverage is the share of a wording's words that
     align; places count code points, with the end exclusive. Where matches overlap, the one with the
-    most words aligned less words missing wins. Every row is scanned by itself, without a shuffle.
-    Null and empty texts have none.
+    most words aligned less words missing wins, and the list is in that order. Every row is scanned
+    by itself, without a shuffle. Null and empty texts have none.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed size.
 
 Documents are cut into whole windows and a remainder. Only the histogram of those lengths is
-collected and planned for (see ``packing_plan``). Each piece then finds its sequence by arithmetic on
-its rank among the pieces of its length. Ranks are counted in the tasks and offset by per-task
+collected and planned for (see ``packing_plan``). Each piece then finds its sequence by arithmetic
+on its rank among the pieces of its length. Ranks are counted in the tasks and offset by per-task
 totals, so a length that a third of all pieces share is never gathered or sorted.
 """
 
@@ -41,8 +41,8 @@ def pack(
     """One row per piece of a document, with its place in a sequence of at most ``window`` tokens.
 
     A document is its text's ids and then ``end_id``, so a null or empty text is one token. A piece
-    has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are little-endian 32-bit
-    numbers. ``sequence_id`` counts from 0, and ``offset`` runs from 0 without gaps.
+    has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are little-endian
+    32-bit numbers. ``sequence_id`` counts from 0, and ``offset`` runs from 0 without gaps.
 
     A planned sequence that would be padded by more than ``max_padding`` is given up, and its pieces
     are laid end to end and cut where the windows end. Pass 1 to never cut for that reason.
@@ -59,10 +59,12 @@ def pack(
     )
     pieces = stored(pieces, "pieces")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    tallies = stored(pieces.groupBy("task", "length").count().withColumn("earlier", earlier), "tallies")
+    tallies = pieces.groupBy("task", "length").count().withColumn("earlier", earlier)
+    tallies = stored(tallies, "tallies")
 
     histogram, tally_rows = np.zeros(window + 1, np.int64), 0
-    for length, count, tasks in tallies.groupBy("length").agg(F.sum("count"), F.count("*")).collect():
+    by_length = tallies.groupBy("length").agg(F.sum("count"), F.count("*"))
+    for length, count, tasks in by_length.collect():
         histogram[length] = count
         tally_rows += tasks
     tight = [
@@ -80,7 +82,7 @@ def pack(
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id`` of ``pack``: its ``ids``, and the ``doc_ids`` and ``offsets`` in it.
+    """One row per ``sequence_id`` of ``pack``: its ``ids``, ``doc_ids`` and ``offsets``.
 
     Sequences are padded to ``window``, unless their length is a power of two: those can be batched
     with their like as they are.

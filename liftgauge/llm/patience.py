@@ -42,6 +42,6 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
 def _anchors(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
     """The words unique to both. Failing any, as in a doubled notice, the rarest at first sight."""
     in_text, in_template = Counter(text), Counter(template)
-    rarity = {word: count * in_template[word] for word, count in in_text.items() if word in in_template}
+    rarity = {word: in_text[word] * in_template[word] for word in in_text if word in in_template}
     rarest = min(rarity.values(), default=0)
     return [(text.index(word), template.index(word)) for word in rarity if rarity[word] == rarest]

@@ -1,6 +1,5 @@
 """Scoring the quality of documents with boosted trees over their text statistics."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

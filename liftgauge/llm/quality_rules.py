@@ -37,7 +37,7 @@ def _statistics() -> list[tuple[Column, float]]:
 def apply_quality_rules(
     docs: DataFrame, outlier_chance: float = OUTLIER_CHANCE, min_group: int = MIN_GROUP
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``text_counts``, ``base_failed``, ``kept``, ``distance``.
+    """Per input row: ``doc_id``, the ``text_counts``, ``base_failed``, ``kept`` and ``distance``.
 
     A document fails outright with under 50 words, or over half of them in repeated windows; so do
     null and empty texts. The others of each ``lang`` and ``source`` give a robust estimate of their
@@ -60,8 +60,8 @@ def apply_quality_rules(
         "own": F.xxhash64(F.to_json(F.struct("lang", "source")), F.lit("source")),
         "language": F.xxhash64(F.to_json(F.struct("lang"))),
     })
-    groups = F.explode(F.array("own", "language"))
-    members = stored(rows.where(~failed).select(groups.alias("group"), "vector", "spread"), "vectors")
+    groups = F.explode(F.array("own", "language")).alias("group")
+    members = stored(rows.where(~failed).select(groups, "vector", "spread"), "vectors")
     estimates = minimum_covariance_determinant(members, least_deviations, min_group)
     for level in ("own", "language"):
         measured = estimates.with_distance(rows.withColumn("group", F.col(level)), "left")

@@ -60,7 +60,7 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of matches."""
     docs = _documents(spark, data_dir)
     model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
 
@@ -89,7 +89,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with a sum of its ids."""
+    """Where each piece of a document lies in sequences of 1,024 tokens, with its ids' checksum."""
     pieces = packing.pack(_documents(spark, data_dir), load_tokenizer(spark), window=1024, end_id=0)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 

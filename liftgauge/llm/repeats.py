@@ -20,7 +20,7 @@ _BATCH_BYTES = 1 << 23
 def repeated_keys(
     texts: DataFrame, list_keys: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """The rows that ``list_keys`` makes of batches of texts, if their ``key`` occurs more than once.
+    """The rows that ``list_keys`` makes of batches of texts, if their ``key`` recurs.
 
     ``texts`` has ``id``, ``digest`` and ``text``.
     """
@@ -32,7 +32,8 @@ def repeated_keys(
                 yield {**rows, "lane": _lanes_of(rows["key"])}
 
     # A task that is run again must form the same batches, or its rows would take other lanes.
-    rows = map_batches(texts.sortWithinPartitions("id", "digest"), with_lanes, f"{schema}, lane int")
+    in_order = texts.sortWithinPartitions("id", "digest")
+    rows = map_batches(in_order, with_lanes, f"{schema}, lane int")
     together = F.count("*").over(Window.partitionBy("key", F.greatest("lane", F.lit(0))))
     return (
         rows.withColumn("repeats", (F.col("lane") != 0) | (together > 1))

@@ -50,7 +50,8 @@ class Estimates:
         # A row of estimates is about as large as one narrow row for each dimension.
         size = self.groups * (self.dimensions + 2)
         joined = join_counted(rows, self.table, size, ["group"], spread_by="spread", how=how)
-        return joined.select(*rows.columns, "log_det", F.expr(f"abs({' + '.join(terms)}) AS distance"))
+        distance = F.abs(F.expr(" + ".join(terms))).alias("distance")
+        return joined.select(*rows.columns, "log_det", distance)
 
 
 def minimum_covariance_determinant(
@@ -85,7 +86,8 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
 def _chi_square(value: float, degrees: int) -> float:
     powers = (degrees / 2 + term for term in range(int(value) + 100))
     return math.fsum(
-        math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers
+        math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1))
+        for power in powers
     )
 
 

@@ -14,7 +14,8 @@ WITH texts AS (
     FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), covered AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
-    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
+    FROM (FROM windows WHERE three IS NOT NULL
+          QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS repeated FROM covered GROUP BY doc_id
 )

@@ -51,9 +51,9 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    suspects = _recurring(F.transform(starts, hashed), lambda packed: packed.bitwiseAND(~_PLACE_MASK))
-    repeats = _recurring(F.transform(suspects, spelled), lambda found: found["words"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    suspects = _recurring(F.transform(starts, hashed), lambda one: one.bitwiseAND(~_PLACE_MASK))
+    repeats = _recurring(F.transform(suspects, spelled), lambda one: one["words"])
+    covered = F.transform(repeats["start"], lambda at: F.sequence(at, at + _WINDOW_WORDS - 1))
     count = F.size(F.array_distinct(F.flatten(covered)))
     return F.when(F.size(words) > _WINDOW_WORDS, count).otherwise(0)
 

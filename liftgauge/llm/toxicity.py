@@ -26,8 +26,8 @@ from liftgauge.runtime import stored
 # Everyday phrases in which a common insult is harmless.
 HARMLESS_PHRASES = (
     "circus clown*", "clown fish", "dumb waiter*", "fool proof", "garbage collect*", "guinea pig*",
-    "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "soap scum", "take out the trash",
-    "trash bag*", "trash bin*", "trash can", "trash cans", "ugly duckling*",
+    "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "soap scum",
+    "take out the trash", "trash bag*", "trash bin*", "trash can", "trash cans", "ugly duckling*",
 )
 MAX_TERMS = 5_000
 MIN_SCORE = 0.7
@@ -46,8 +46,8 @@ _MIN_GAIN = 0.25
 class Lexicon:
     """Terms with their weights, phrases that excuse them, and the curve from density to score.
 
-    A term or phrase is one or more whole words. With a final ``*`` its last word may go on, and with
-    a final ``+`` it must.
+    A term or phrase is one or more whole words. With a final ``*`` its last word may go on, and
+    with a final ``+`` it must.
     """
 
     weights: Mapping[str, float]

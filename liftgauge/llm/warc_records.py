@@ -95,7 +95,8 @@ def record_id(name: Column) -> Column:
 
     def spell(hashed: Column) -> Column:
         variant = F.translate(F.substring(hashed, 17, 1), "01234567cdef", "89ab89ab89ab")
-        parts = [F.substring(hashed, *span) for span in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))]
+        spans = (1, 8), (9, 4), (14, 3), (18, 3), (21, 12)
+        parts = [F.substring(hashed, *span) for span in spans]
         return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", *parts[:3], variant, *parts[3:])
 
     return let(F.sha1(F.concat(F.lit(_URL_NAMESPACE), name.cast("binary"))), spell)

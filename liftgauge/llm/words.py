@@ -36,7 +36,7 @@ class Joined:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of joined texts. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """The words of joined texts. Those of text ``i`` begin at number ``offsets[i]``."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -92,15 +92,16 @@ def is_not_space(values: np.ndarray) -> np.ndarray:
 
 
 def caseless_words(texts: Sequence[str]) -> Words:
-    """Runs of letters and digits in any case. Starts and ends count code points of their own text."""
+    """Runs of letters and digits in any case. Places count code points of their own text."""
     joined = Joined.of_characters(texts)
     values = _CASELESS[joined.values]
     # The capital of ß is SS, so it is hashed as two letters.
     doubled = np.flatnonzero(joined.values == ord("ß"))
     values = np.insert(values, doubled, ord("s"))
-    words = Words.of(Joined(values, joined.offsets + doubled.searchsorted(joined.offsets)), values > 0)
+    offsets = joined.offsets + doubled.searchsorted(joined.offsets)
+    words = Words.of(Joined(values, offsets), values > 0)
     added, origins = doubled + np.arange(len(doubled)), joined.offsets[words.owners]
-    starts, ends = (edge - added.searchsorted(edge) - origins for edge in (words.starts, words.ends))
+    starts, ends = (at - added.searchsorted(at) - origins for at in (words.starts, words.ends))
     return replace(words, starts=starts, ends=ends)
 
 

@@ -34,7 +34,9 @@ def distance_to_any_stretch(item, text):
 
 def test_exact_copies_are_found_at_every_offset_in_any_case_and_punctuation(spark):
     cases = [(item, lead) for item in range(len(ITEMS)) for lead in range(34)]
-    texts = [f"{prose(lead, lead)} {ITEMS[item].upper().replace(' ', ', ')}" for item, lead in cases]
+    texts = [
+        f"{prose(lead, lead)} {ITEMS[item].upper().replace(' ', ', ')}" for item, lead in cases
+    ]
     leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, enumerate(ITEMS))))
     for doc_id, (item, _) in enumerate(cases):
         (leak,) = leaks[doc_id].leaks
@@ -63,7 +65,9 @@ def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark):
 
 def test_a_higher_recall_takes_more_walks():
     size = SizeClass(20)
-    assert 1 == size.walks_needed(0, 1) < size.walks_needed(0.2, 0.9) < size.walks_needed(0.2, 0.999)
+    assert 1 == size.walks_needed(0, 1) < size.walks_needed(0.2, 0.9) < size.walks_needed(
+        0.2, 0.999
+    )
 
 
 def test_blocks_of_the_benchmark_find_what_the_whole_does(spark):
@@ -84,7 +88,9 @@ def test_odd_rows_on_both_sides(spark):
     items = benchmark(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "x")])
     docs = numbered(spark, [*enumerate(ODD_TEXTS), *[(None, f"ß {item.upper()}")] * 2])
     result = find_leaks(cluttered(docs, "leaks", "item_id"), items).collect()
-    assert [(row.doc_id, *row.leaks) for row in result if row.leaks] == [(None, (0, None, 2, 33))] * 2
+    assert [
+        (row.doc_id, *row.leaks) for row in result if row.leaks
+    ] == [(None, (0, None, 2, 33))] * 2
     assert [row.item_id for row in result] == ["mine"] * (len(ODD_TEXTS) + 2)
     assert find_leaks(docs, benchmark(spark, [])).where("size(leaks) != 0").isEmpty()
     assert find_leaks(documents(spark, []), items).collect() == []
@@ -93,10 +99,17 @@ def test_odd_rows_on_both_sides(spark):
 
 
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark):
-    items = [" ".join(words(row.text)) for row in read_table(spark, data_dir(), "benchmark").collect()]
-    docs = {row.doc_id: " ".join(words(row.text)) for row in read_table(spark, data_dir(), "documents").collect()}
+    items = [
+        " ".join(words(row.text)) for row in read_table(spark, data_dir(), "benchmark").collect()
+    ]
+    docs = {
+        row.doc_id: " ".join(words(row.text))
+        for row in read_table(spark, data_dir(), "documents").collect()
+    }
     expected = {doc_id for doc_id, text in docs.items() if any(item in text for item in items)}
     flagged = by_id(queries.benchmark_leaks(spark, data_dir()).where("contaminated"))
     assert expected and expected == {doc_id for doc_id, row in flagged.items() if row.edits == 0}
     for doc_id, row in flagged.items():
-        assert distance_to_any_stretch(items[row.item_id].split(), docs[doc_id].split()) == row.edits
+        assert distance_to_any_stretch(
+            items[row.item_id].split(), docs[doc_id].split()
+        ) == row.edits

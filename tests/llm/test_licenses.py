@@ -28,7 +28,9 @@ def names(notices):
 
 @given(st.permutations(range(8)))
 def test_unique_words_align_as_their_longest_increasing_subsequence(order):
-    rising = (part for size in range(9) for part in combinations(order, size) if [*part] == sorted(part))
+    rising = (
+        part for size in range(9) for part in combinations(order, size) if [*part] == sorted(part)
+    )
     assert len(align(order, range(8))) == max(map(len, rising))
 
 
@@ -46,7 +48,9 @@ def test_repeated_words_are_aligned_inside_the_gaps():
 
 def test_every_wording_is_told_from_its_relatives(spark):
     cases = [(name, wording) for name, wordings in TEMPLATES.items() for wording in wordings]
-    notices = found(spark, [f"{prose(i)}\n{text}\n{prose(-i - 99)}" for i, (_, text) in enumerate(cases)])
+    notices = found(
+        spark, [f"{prose(i)}\n{text}\n{prose(-i - 99)}" for i, (_, text) in enumerate(cases)]
+    )
     assert names(notices) == [[name] for name, _ in cases]
     assert min(own[0].coverage for own in notices) == 1
 
@@ -59,7 +63,9 @@ def test_edits_lower_the_coverage_and_comment_marks_do_not(spark):
 
 
 def test_scrambled_or_scattered_words_and_other_versions_are_no_notice(spark):
-    texts = [" ".join(MIT.split()[::-1]), f"All {prose(1)} rights {prose(2)} reserved", "CC BY-NC 3.0"]
+    texts = [
+        " ".join(MIT.split()[::-1]), f"All {prose(1)} rights {prose(2)} reserved", "CC BY-NC 3.0"
+    ]
     assert found(spark, texts) == [[], [], []]
 
 

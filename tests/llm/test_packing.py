@@ -1,4 +1,4 @@
-"""Token ids against the tokenizers library, plans against their histogram, and exact round trips."""
+"""Token ids against the tokenizers library, and plans and pieces against what went in."""
 
 import os
 import zlib
@@ -20,7 +20,9 @@ from liftgauge.sources.tables import read_table
 from tests.helpers import data_dir, rows
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, numbered, prose
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "　", "\x1c", "the", "é", "漢", "7", "'s", "!"]
+FRAGMENTS = [
+    " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x1c", "the", "é", "漢", "7", "'s", "!"
+]
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 40, 10**9]), min_size=1, max_size=32)
 
 
@@ -55,7 +57,12 @@ def unpacked(pieces):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(),
+        min_size=1,
+    )
+)
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer, ids_of, texts):
     encoded = tokenizer.encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))

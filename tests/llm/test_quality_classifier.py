@@ -20,7 +20,9 @@ LABELS = "doc_id bigint, quality int"
 
 def walk(forest, case):
     total = forest.base
-    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves, strict=True):
+    for features, thresholds, leaves in zip(
+        forest.features, forest.thresholds, forest.leaves, strict=True
+    ):
         node = 0
         while node < len(features):
             node = 2 * node + (2 if case[features[node]] > thresholds[node] else 1)
@@ -57,8 +59,12 @@ def test_odd_rows_get_a_score_and_whole_texts_count(spark):
         return prose(seed, words).upper().replace(" ", "!! ")
 
     texts = [shouted(seed) if seed % 3 == 0 else prose(seed) for seed in range(90)]
-    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(90)] + [(1, 1), (2, None), (None, 0)]
-    training = cluttered(numbered(spark, [*enumerate(texts), (0, texts[0]), (None, None)]), "quality")
+    labels = [
+        (doc_id, int(doc_id % 3 > 0)) for doc_id in range(90)
+    ] + [(1, 1), (2, None), (None, 0)]
+    training = cluttered(
+        numbered(spark, [*enumerate(texts), (0, texts[0]), (None, None)]), "quality"
+    )
     model = fit_quality_model(training, small_table(spark, labels, LABELS))
     unseen = [prose(500), f"{prose(501, 2000)} {shouted(502, 150_000)}", *ODD_TEXTS]
     scored = by_id(score_quality(cluttered(documents(spark, unseen), "quality_score"), model))
@@ -88,12 +94,18 @@ def test_the_query_is_right_on_held_out_documents(spark):
     labels = read_table(spark, data_dir("sf0.1"), "labels")
     cases = rows(scored.join(labels, "doc_id").select("quality", "predicted"))
     for label in (0, 1):
-        assert np.mean([predicted == label for quality, predicted in cases if quality == label]) > 0.95
+        assert np.mean(
+            [predicted == label for quality, predicted in cases if quality == label]
+        ) > 0.95
 
 
 def test_held_out_labels_and_other_columns_do_not_affect_scores(spark, tmp_path):
     docs, labels = read_tables(spark, data_dir(), ["documents", "labels"]).values()
     flipped = F.when(in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
-    changed = {"documents": docs.select("doc_id", "text"), "labels": labels.withColumn("quality", flipped)}
-    before, after = (queries.quality_scores(spark, at) for at in (data_dir(), store(tmp_path, changed)))
+    changed = {
+        "documents": docs.select("doc_id", "text"), "labels": labels.withColumn("quality", flipped)
+    }
+    before, after = (
+        queries.quality_scores(spark, at) for at in (data_dir(), store(tmp_path, changed))
+    )
     assert sorted(rows(before)) == sorted(rows(after))

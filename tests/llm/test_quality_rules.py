@@ -40,7 +40,9 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_only_correlation_shows(sp
     luck, covariance = np.random.default_rng(1), np.array([[1, 0.95], [0.95, 1]])
     inliers = luck.multivariate_normal([0, 0], covariance, 2400)
     outliers = luck.normal([1.5, -1.5], 0.1, (600, 2))
-    groups = {0: np.vstack([inliers, outliers]), 1: inliers * 3 + 50, 2: np.ones((40, 2)), 3: inliers[:5]}
+    groups = {
+        0: np.vstack([inliers, outliers]), 1: inliers * 3 + 50, 2: np.ones((40, 2)), 3: inliers[:5]
+    }
     records = [(key, list(row), i) for key, own in groups.items() for i, row in enumerate(own)]
     table = small_table(spark, records, "group bigint, vector array<double>, spread bigint")
     estimates = minimum_covariance_determinant(table, [0.01, 0.01], min_rows=30)
@@ -69,7 +71,9 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
     docs = small_table(spark, [*records, records[0], (None, *texts[0])], SCHEMA)
     result = apply_quality_rules(cluttered(docs, "n_words", "kept", "group", "vector")).collect()
     assert len(result) == len(records) + 2
-    assert sorted(row.doc_id for row in result if not row.kept and not row.base_failed) == [185, 186]
+    assert sorted(
+        row.doc_id for row in result if not row.kept and not row.base_failed
+    ) == [185, 186]
     assert sorted(row.doc_id for row in result if row.base_failed) == list(range(189, len(texts)))
     assert [row.doc_id for row in result if row.kept and row.distance is None] == [188]
 
@@ -84,5 +88,7 @@ def test_the_query_matches_sql_agrees_with_the_labels_and_runs_no_python(spark):
         assert_matches_sql(result.drop("kept", "distance"), sql.TEXT_COUNTS, data_dir())
     assert len(plans) > 3
     assert not any(step in plan for plan in plans for step in ("Python", "InArrow", "InPandas"))
-    labelled = result.where(~F.col("base_failed")).join(read_table(spark, data_dir(), "labels"), "doc_id")
+    labelled = result.where(~F.col("base_failed")).join(
+        read_table(spark, data_dir(), "labels"), "doc_id"
+    )
     assert np.mean([row.kept == row.quality for row in labelled.collect()]) > 0.97

@@ -29,7 +29,8 @@ def model(spark):
 
 
 def base_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assign, re.I | re.A, 2, 12), ("AKIA[A-Z0-9]+", 0, 0, 18), ("[0-9a-f]+", 0, 0, 16)]
     spans = sorted(
         (match.start(group), kind, match.end(group))
@@ -41,18 +42,26 @@ def base_spans(text):
 
 
 def test_the_query_matches_the_plain_patterns(spark, tmp_path):
-    parts = ["PassWord", "api_key", "token", "to\N{KELVIN SIGN}en", " ", "=", ":", '"', "'", "😀", "\n"]
+    parts = [
+        "PassWord", "api_key", "token", "to\N{KELVIN SIGN}en", " ", "=", ":", '"', "'", "😀", "\n"
+    ]
     parts += ["AKIA", "ABCDEF1", "0123abcd", "ef", "x", ".", "token=", "\t"]
     luck = random.Random(0)
     texts = ["".join(luck.choices(parts, k=40)) for _ in range(3000)] + ODD_TEXTS
-    texts += ["token=token=abcde", "token=x secret:0123456789abcdef", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14]
+    texts += [
+        "token=token=abcde", "token=x secret:0123456789abcdef", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14
+    ]
     texts += [prose(1, 150_000) + " passwd='correct.horse'", "f" * 300_000]
     texts += [row.text for row in read_table(spark, data_dir(), "documents").collect()]
-    result = by_id(queries.secret_spans(spark, store(tmp_path, {"documents": documents(spark, texts)})))
+    result = by_id(
+        queries.secret_spans(spark, store(tmp_path, {"documents": documents(spark, texts)}))
+    )
     for doc_id, text in enumerate(texts):
         spans, row = base_spans(text), result[doc_id]
         kinds = [span.split(":")[0] for span in spans]
-        assert [row.n_assign, row.n_access, row.n_hex] == [*map(kinds.count, ("assign", "access", "hex"))]
+        assert [row.n_assign, row.n_access, row.n_hex] == [
+            *map(kinds.count, ("assign", "access", "hex"))
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
 
@@ -78,7 +87,9 @@ def test_unseen_identifiers_do_not(model):
         "internationalization", "quarterly-revenue-2024-draft", "src/main/resources/templates",
         "getElementsByClassName", "Donaudampfschifffahrtsgesellschaft", "convertUtf8ToBase64String",
     ]
-    assert [n for n, r in zip(names, model.mean_ratios(names), strict=True) if r > model.min_ratio] == []
+    assert [
+        n for n, r in zip(names, model.mean_ratios(names), strict=True) if r > model.min_ratio
+    ] == []
 
 
 def test_the_model_follows_the_labels_of_its_samples(spark):
@@ -89,9 +100,13 @@ def test_the_model_follows_the_labels_of_its_samples(spark):
 
 
 def test_the_model_adds_spans_that_no_pattern_finds(spark, model):
-    docs = cluttered(numbered(spark, [(None, f"é {RANDOM_KEY} {'=' * 40} {'0f' * 16}")] * 2), "secrets")
+    docs = cluttered(
+        numbered(spark, [(None, f"é {RANDOM_KEY} {'=' * 40} {'0f' * 16}")] * 2), "secrets"
+    )
     spans = [("random", 2, 30), ("hex", 72, 104)]
-    assert [(row.key, row.secrets) for row in scan_secrets(docs, model).collect()] == [("mine", spans)] * 2
+    assert [
+        (row.key, row.secrets) for row in scan_secrets(docs, model).collect()
+    ] == [("mine", spans)] * 2
 
 
 def test_masking_replaces_overlapping_spans_once_and_leaves_the_rest(spark, model):

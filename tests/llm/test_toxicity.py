@@ -1,4 +1,4 @@
-"""Folding, matching and learning a lexicon. The insults and their disguises are made up for the test."""
+"""Folding, matching and learning a lexicon. The insults are made up for the test."""
 
 import re
 
@@ -24,7 +24,10 @@ LABELS = "doc_id bigint, toxic int"
     [
         ("You IDIOT!!", ["idiot"]),
         ("1d10t, id!ot and @idiot", ["idiot"] * 3),
-        ("\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}di\N{GREEK SMALL LETTER OMICRON}t", ["idiot"]),
+        (
+            "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}di\N{GREEK SMALL LETTER OMICRON}t",
+            ["idiot"],
+        ),
         ("ｉｄｉｏｔ id\N{ZERO WIDTH SPACE}iot", ["idiot"] * 2),
         ("$tup1dest... shut\n up", ["stupid*", "shut up"]),
         ("idiotic antidiot 10107 scum", []),
@@ -81,7 +84,9 @@ def test_without_examples_every_score_is_one_half(spark):
 def test_the_query_finds_held_out_toxic_documents(spark):
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
     cases = rows(
-        scored.join(read_table(spark, data_dir("sf0.1"), "labels"), "doc_id").select("toxic", "predicted")
+        scored.join(
+            read_table(spark, data_dir("sf0.1"), "labels"), "doc_id"
+        ).select("toxic", "predicted")
     )
     caught = cases.count((1, 1))
     assert caught / (caught + cases.count((1, 0))) > 0.88
@@ -91,6 +96,10 @@ def test_the_query_finds_held_out_toxic_documents(spark):
 def test_held_out_labels_and_other_columns_do_not_affect_scores(spark, tmp_path):
     docs, labels = read_tables(spark, data_dir(), ["documents", "labels"]).values()
     flipped = F.when(in_fold(1, 3), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    changed = {"documents": docs.select("doc_id", "text"), "labels": labels.withColumn("toxic", flipped)}
-    before, after = (queries.toxicity_scores(spark, at) for at in (data_dir(), store(tmp_path, changed)))
+    changed = {
+        "documents": docs.select("doc_id", "text"), "labels": labels.withColumn("toxic", flipped)
+    }
+    before, after = (
+        queries.toxicity_scores(spark, at) for at in (data_dir(), store(tmp_path, changed))
+    )
     assert sorted(rows(before)) == sorted(rows(after))

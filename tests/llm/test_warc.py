@@ -17,7 +17,8 @@ from liftgauge.llm.warc_records import digest, read_records, record_id, write_re
 from liftgauge.sources.tables import small_table
 from tests.helpers import rows
 
-PAGE = """<!DOCTYPE html><html lang="fr"><head><title>Café &amp; co</title><meta name=robots content='all'>
+PAGE = """<!DOCTYPE html><html lang="fr"><head><title>Café &amp; co</title>
+<meta name=robots content='all'>
 <style>p{}</style><script>var t="</p>";</script></head><body><!-- <p>ad</p> -->
 <p>One <b>bold</b>ly,
  1 < 2<br><A HREF="/x?a=1&amp;b=2" title="a>b">two</a><img src=i.png>"""
@@ -67,7 +68,9 @@ def test_digests_and_identifiers_follow_their_standards(spark):
 def test_both_derivatives_point_to_the_response_and_keep_its_headers_and_digests(spark):
     http = "Content-Type: text/html\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2;\r\n\tpath=/"
     source = record(1, PAGE.encode(), http, WARC_IP_Address="192.0.2.1")
-    derived = {row.warc_type: parse(row.record) for row in derive_records(table(spark, [source])).collect()}
+    derived = {
+        row.warc_type: parse(row.record) for row in derive_records(table(spark, [source])).collect()
+    }
     (metadata, summary), (conversion, text) = derived["metadata"], derived["conversion"]
     assert text.decode() == TEXT
     for own, other in ((metadata, conversion), (conversion, metadata)):
@@ -79,8 +82,12 @@ def test_both_derivatives_point_to_the_response_and_keep_its_headers_and_digests
 
     summary = json.loads(summary)
     head, _, block = source.partition(b"\r\n\r\n")
-    assert ["{name}: {value}".format(**f) for f in summary["warc_headers"]] == head.decode().split("\r\n")[1:]
-    assert [field["value"] for field in summary["http_headers"]] == ["text/html", "a=1", "b=2; path=/"]
+    assert [
+        "{name}: {value}".format(**f) for f in summary["warc_headers"]
+    ] == head.decode().split("\r\n")[1:]
+    assert [field["value"] for field in summary["http_headers"]] == [
+        "text/html", "a=1", "b=2; path=/"
+    ]
     assert (summary["block_digest"], summary["http_status"]) == (sha1(block), "HTTP/1.1 200 OK")
     assert (summary["title"], summary["language"]) == ("Café & co", "fr")
     assert summary["metas"] == [{"name": "robots", "content": "all"}]
@@ -96,9 +103,15 @@ def test_both_derivatives_point_to_the_response_and_keep_its_headers_and_digests
         (PAGE.encode("utf-16"), "", "identity"),
         (zlib.compress(PAGE.encode())[2:-4], "TEXT/HTML", "deflate"),
         (PAGE.encode(), "text/html", "chunked"),
-        (b"".join(b"1\r\n%c\r\n" % byte for byte in gzip.compress(PAGE.encode())), "text/html", "gzip,chunked"),
+        (
+            b"".join(b"1\r\n%c\r\n" % byte for byte in gzip.compress(PAGE.encode())),
+            "text/html",
+            "gzip,chunked",
+        ),
+    ],
+    ids=[
+        "header charset", "page charset", "mark", "bare deflate", "joined already", "chunked gzip"
     ],
-    ids=["header charset", "page charset", "mark", "bare deflate", "joined already", "chunked gzip"],
 )
 def test_payloads_are_decoded_as_they_were_sent(body, content_type, encodings):
     assert read_payload(body, content_type, encodings).text == TEXT
@@ -134,9 +147,15 @@ def test_unsound_responses_are_marked_and_other_records_skipped(spark):
 
 
 def test_archives_come_back_byte_for_byte(spark, tmp_path):
-    bodies = [b"", b"\r\n", b"\r\n\r", b"\r\n" * 5, bytes(range(256)), record(9, b"x") + b"\r\n\r\n"]
+    bodies = [
+        b"", b"\r\n", b"\r\n\r", b"\r\n" * 5, bytes(range(256)), record(9, b"x") + b"\r\n\r\n"
+    ]
     records = [record(number, body) for number, body in enumerate(bodies * 2)]
     write_records(table(spark, records).repartition(2), str(tmp_path / "own"))
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(one + b"\r\n\r\n") for one in records))
+    (tmp_path / "crawl.warc.gz").write_bytes(
+        b"".join(gzip.compress(one + b"\r\n\r\n") for one in records)
+    )
     for path in ("own", "crawl.warc.gz"):
-        assert sorted(row.record for row in read_records(spark, str(tmp_path / path)).collect()) == sorted(records)
+        assert sorted(
+            row.record for row in read_records(spark, str(tmp_path / path)).collect()
+        ) == sorted(records)
