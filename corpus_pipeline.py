@@ -2,12 +2,12 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, where
-``labels`` and ``benchmark`` lie. All but the last return the columns that they were given.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+where ``labels`` and ``benchmark`` lie. All but the last return the columns that they were given.
 
-A null text counts as empty. The classifier scores it like any other; if it stays, it matches nothing
-and is packed as a single end token. Repeated rows become one in the second stage, nulls in other
-columns pass through, and an empty table gives an empty one.
+A null text counts as empty. The classifier scores it like any other; if it stays, it matches
+nothing and is packed as a single end token. Repeated rows become one in the second stage, nulls in
+other columns pass through, and an empty table gives an empty one.
 """
 
 import sys
