@@ -1,8 +1,8 @@
 """Sharing each sale's revenue among the touches that led to it.
 
 A channel can look underwater because others take the credit for sales that it started. A touch
-belongs to its user's next sale. That is looked up within each hour first, and only the few rows that
-an hour leaves open meet the user's other hours, so one user may hold much of the table.
+belongs to its user's next sale. That is looked up within each hour first, and only the few rows
+that an hour leaves open meet the user's other hours, so one user may hold much of the table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,8 @@ def attribute_revenue(events: DataFrame, sale_event: str = SALE_EVENT) -> DataFr
     """Per channel: the sales it touched and assisted, and its first-, last- and equal-share credit.
 
     A sale is all of a user's ``sale_event`` rows at one time, and earns their finite values. Every
-    other event is a touch, whose type is its channel; touches are ordered by time, id and channel. A
-    sale without touches goes to the null channel, so each credit adds up to all revenue. Events
+    other event is a touch, whose type is its channel; touches are ordered by time, id and channel.
+    A sale without touches goes to the null channel, so each credit adds up to all revenue. Events
     without a user, time or type are ignored, and repeated ones count.
     """
     sale = Window.partitionBy("user_id", "sale_ts")

@@ -78,7 +78,7 @@ def lift_bootstrap_interval(
     a period has fewer than ``MIN_VIDEOS_FOR_INTERVAL`` videos.
     """
     copies = F.col("video_count")
-    # Videos have no key. So equal ones are counted, and draw their total from a seed of their values.
+    # Videos have no key. Equal ones are counted, and draw their total from a seed of their values.
     kinds = checkpoint(
         measured(videos)
         .groupBy("period", "impressions", weighted_points().alias("points"))

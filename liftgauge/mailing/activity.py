@@ -104,7 +104,8 @@ def roll_up_people(people: DataFrame, policy: SunsetPolicy) -> DataFrame:
     """
     responses = (F.signum(name) for name in ("emails_sent", "opens"))
     kind = F.struct(policy.stage(), *responses).alias("kind")
-    return people.groupBy("source", "status", month_start("signup_date").alias("signup_date"), kind).agg(
+    month = month_start("signup_date").alias("signup_date")
+    return people.groupBy("source", "status", month, kind).agg(
         *pooled_counts(), F.max("last_open").alias("last_open"), F.count("*").alias("headcount")
     )
 

@@ -58,7 +58,7 @@ def run_report(
 ) -> Report:
     """Publish the fourteen standard results. Between them they scan engagement twice."""
     subscribers, sends, engagement = read_tables(spark, data_dir, TABLES).values()
-    totals = [with_totals(subscribers, totals_by_subscriber(engagement)), totals_by_send(engagement)]
+    totals = with_totals(subscribers, totals_by_subscriber(engagement)), totals_by_send(engagement)
     people, by_send = run_together(spark, [partial(checkpoint, table) for table in totals])
     summed = (checkpoint(roll_up_people(people, policy)), sends, by_send, policy)
     output = _output(spark, output_dir, data_dir)

@@ -37,7 +37,7 @@ def count_repeats(table: DataFrame, key: str, sieve_words: int = BROADCAST_ROWS)
     word = F.pmod(F.shiftright("_hash", 6), F.lit(sieve_words)).alias("_word")
     bit = F.expr("shiftleft(1L, int(_hash & 63))")
 
-    kinds = hashed.groupBy(column_named(key).alias("_key"), "_hash").agg(F.count("*").alias("_rows"))
+    kinds = hashed.groupBy(column_named(key), "_hash").count().toDF("_key", "_hash", "_rows")
     sieve = kinds.where(F.col("_rows") > 1).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     keys = kinds.groupBy("_key").agg(F.sum("_rows").alias("_rows"))
     repeats = F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1))
@@ -51,7 +51,8 @@ def count_repeats(table: DataFrame, key: str, sieve_words: int = BROADCAST_ROWS)
         .where(F.lit(not sieve.isEmpty()) & (F.col("_bits").bitwiseAND(bit) != 0))
         .drop("_hash", "_word", "_bits")
     )
-    return side_by_side(count_copies(suspects).drop("row_count"), found.select("repeated_key_values"))
+    copies = count_copies(suspects).select("duplicate_rows")
+    return side_by_side(copies, found.select("repeated_key_values"))
 
 
 def repeated_values(table: DataFrame, key: str) -> DataFrame:

@@ -44,8 +44,8 @@ class QuestionSet:
 def publish_answers(sets: Sequence[QuestionSet], output: OutputFolder) -> DataFrame:
     """Write each answer under ``answers``, and write and return ``decisions``, a row per query.
 
-    Every query is ``published``, ``blocked`` or an ``error``; none stops the others. Any answer of an
-    earlier run that this one does not publish again is withdrawn.
+    Every query is ``published``, ``blocked`` or an ``error``; none stops the others. Any answer of
+    an earlier run that this one does not publish again is withdrawn.
     """
     attempts = [partial(_decide, own, query, output) for own in sets for query in own.queries]
     decisions = run_together(output.spark, attempts)

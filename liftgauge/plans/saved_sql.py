@@ -38,7 +38,9 @@ _STRFTIME = re.compile(
     r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*([\w.`]+)\s*\)", re.IGNORECASE
 )
 _LETTERS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
-_QUOTED_OR_COMMENT = re.compile(r"""--[^\r\n]*|/\*.*?\*/|'[^']*'|`[^`]*`|"((?:[^"]|"")+)" """.strip(), re.DOTALL)
+_QUOTED_OR_COMMENT = re.compile(
+    r"""--[^\r\n]*|/\*.*?\*/|"((?:[^"]|"")*)"|'[^']*'|`[^`]*`""", re.DOTALL
+)
 
 
 @dataclass(frozen=True, order=True)
@@ -192,7 +194,7 @@ def _with_backticks(text: str, literals: Collection[str]) -> str:
     """Respell double-quoted names, which Spark would read as text, except for ``literals``."""
 
     def respelled(token: re.Match) -> str:
-        if token[1] is None:
+        if not token[1]:
             return token[0]
         name = "`" + token[1].replace('""', '"').replace("`", "``") + "`"
         return token[0] if name in literals else name

@@ -98,7 +98,8 @@ def findings(
 def reason(check: Column, subject: Column, affected: Column, rows: Column) -> Column:
     """A finding in words. ``subject`` is its column, or what makes a file unreadable."""
     templates = F.map_from_arrays(F.lit(CHECKS), F.lit(list(_REASONS.values())))
-    return F.printf(templates[check], subject, affected, F.bround(F.try_divide(affected * 100, rows)))
+    share = F.bround(F.try_divide(affected * 100, rows))
+    return F.printf(templates[check], subject, affected, share)
 
 
 def verdict(found: DataFrame) -> DataFrame:
@@ -124,7 +125,9 @@ def audit_tables(
 
     def summarise(table: DataFrame) -> DataFrame:
         numbered = table.toDF(*(f"cell_{place}" for place in range(len(table.columns))))
-        measures = [lambda: count_repeats(numbered, "cell_0"), lambda: checkpoint(column_profile(table))]
+        measures = [
+            lambda: count_repeats(numbered, "cell_0"), lambda: checkpoint(column_profile(table))
+        ]
         return (
             union_all(run_together(spark, measures))
             .withColumn("column_count", F.lit(len(table.columns)))

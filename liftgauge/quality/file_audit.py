@@ -131,7 +131,9 @@ def _repeated_keys(records: DataFrame, key: str | None) -> DataFrame:
 def _findings(key: str | None, rules: Rules, thresholds: Thresholds) -> Column:
     rows, copies, repeats = map(F.col, ("row_count", "duplicate_rows", "repeated_key_values"))
 
-    def finding(check: str, name: Column | str | None, count: Column | int, grade: Column) -> Column:
+    def finding(
+        check: str, name: Column | str | None, count: Column | int, grade: Column
+    ) -> Column:
         return F.struct(
             (-grade).alias("urgency"),
             F.lit(CHECKS.index(check)).alias("check_no"),

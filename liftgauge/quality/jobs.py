@@ -88,7 +88,8 @@ def report_on_files(
     A report is named by ``file_name`` and ``origin``, which tells apart the ``files`` of one name.
     """
     name = F.concat_ws("-", "file_name", "origin").alias("report_name")
-    audits = audit_files(records, key, rules).join(files.select("file_id", "file_name", name), "file_id")
+    names = files.select("file_id", "file_name", name)
+    audits = audit_files(records, key, rules).join(names, "file_id")
     audits = checkpoint(with_pages(audits, records, key, rules))
     reports = file_reports(files.sparkSession, output_dir)
     reports.upsert(reports.version() + 1, audits)

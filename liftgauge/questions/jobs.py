@@ -18,10 +18,12 @@ def answer_folders(
     spark: SparkSession, email_sql_dir: str, channel_sql_dir: str, data_dir: str, output_dir: str
 ) -> DataFrame:
     """Publish the full answer to every saved email and channel question, or say why not."""
-    email, channel = (
-        [replace(query, file_path=f"{kind}/{query.file_path}") for query in queries_in_folder(spark, folder)]
-        for kind, folder in (("email", email_sql_dir), ("channel", channel_sql_dir))
-    )
+
+    def filed_under(kind: str, folder: str) -> list[SavedQuery]:
+        queries = queries_in_folder(spark, folder)
+        return [replace(query, file_path=f"{kind}/{query.file_path}") for query in queries]
+
+    email, channel = filed_under("email", email_sql_dir), filed_under("channel", channel_sql_dir)
     return answer_queries(spark, email, channel, data_dir, output_dir)
 
 
@@ -32,7 +34,7 @@ def answer_queries(
     data_dir: str,
     output_dir: str,
 ) -> DataFrame:
-    """Email questions see the three email tables. Channel ones see ``videos``, and only as rates."""
+    """Email questions see the three email tables. Channel ones see ``videos``, as rates only."""
 
     def videos(session: SparkSession) -> dict[str, DataFrame]:
         return {"videos": tag_periods(read_table(session, data_dir, "video_export"))}

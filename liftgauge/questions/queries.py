@@ -10,7 +10,7 @@ from liftgauge.sources.tables import read_table
 
 
 def saved_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every answer in full, and return each column's count and total beside the question."""
+    """Publish every answer in full; return each column's count and total beside the question."""
     files = read_table(spark, data_dir, "sql_files")
     email, channel = (queries_in_table(files, folder) for folder in ("email", "channel"))
     output_dir = new_run_folder(spark, "answers")

@@ -57,7 +57,9 @@ def read_text_csv(
     same_names = split_fields(record) == F.lit(header)
     is_data = F.when(~is_header, True).when(same_names, False).otherwise(_refuse("headers differ"))
     fits = F.when(F.size("cells") <= len(header), True).otherwise(_refuse("record is too long"))
-    cells = F.transform(raw_fields(record), lambda field: null_if_token(cell_of(field), null_tokens))
+    cells = F.transform(
+        raw_fields(record), lambda field: null_if_token(cell_of(field), null_tokens)
+    )
     position = F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")
     columns = [F.get("cells", place).alias(name) for place, name in enumerate(header)]
     if with_position:

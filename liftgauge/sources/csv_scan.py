@@ -2,8 +2,8 @@
 
 A split cannot see whether it starts inside quotes, so its lines are numbered and checked under both
 assumptions. One row per split then settles which holds: a split starts inside quotes exactly if an
-odd number of quotes precede it. Only the lines of multi-line records are shuffled, and only in files
-whose quoting is sound, so a stray quote never gathers the rest of its file in one task.
+odd number of quotes precede it. Only the lines of multi-line records are shuffled, and only in
+files whose quoting is sound, so a stray quote never gathers the rest of its file in one task.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,7 +39,8 @@ class ScannedFile(NamedTuple):
 class CsvScan:
     """Some files, and the ``records`` of those that are not broken.
 
-    A record has its ``file_no``, a ``record_no`` with the header as 0, and its raw text, ``record``.
+    A record has its ``file_no``, a ``record_no`` with the header as 0, and its raw text,
+    ``record``.
     """
 
     files: list[ScannedFile]
@@ -99,7 +100,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 @self_contained
 def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add whether the split's quotes so far are odd, and the records begun under each assumption."""
+    """Add whether the split's quotes so far are odd, and the records begun by each start."""
     split = None
     for batch in batches:
         ids = batch["split"].to_numpy()

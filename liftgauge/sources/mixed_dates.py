@@ -69,11 +69,12 @@ def load_files(records: DataFrame, name: str, column: str, output: OutputFolder)
 
 def _outcomes(cells: DataFrame) -> DataFrame:
     """The calendar bounds an input's rows here, so its window is small however large it is."""
+    all_readable = F.min(F.col("outcome") != UNREADABLE).over(Window.partitionBy("file_id"))
     return checkpoint(
         cells.withColumn("parsed_date", mixed_date(F.col("cell")))
         .groupBy("file_id", _outcome().alias("outcome"), "parsed_date")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("loaded", F.min(F.col("outcome") != UNREADABLE).over(Window.partitionBy("file_id")))
+        .withColumn("loaded", all_readable)
     )
 
 

@@ -53,7 +53,7 @@ class OutputFolder:
         return f"{self.path}/{name}.csv"
 
     def write_csv(self, name: str, table: DataFrame) -> str:
-        """Store UTF-8 CSV with a header, doubled quotes and empty cells for null; return its path."""
+        """Store UTF-8 CSV with a header, doubled quotes and nothing for null; return its path."""
         path = self._apart_from_inputs(self.csv_path(name))
         table.write.csv(path, mode="overwrite", **WRITE_OPTIONS)
         return path

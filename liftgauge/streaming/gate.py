@@ -59,7 +59,9 @@ class FolderGate:
         self._sweep()
         return self.gate.ledger()
 
-    def follow(self, every: str = "10 seconds", sweep_seconds: int = SWEEP_SECONDS) -> StreamingQuery:
+    def follow(
+        self, every: str = "10 seconds", sweep_seconds: int = SWEEP_SECONDS
+    ) -> StreamingQuery:
         """Keep taking up files until the returned query is stopped."""
         return self._stream(sweep_seconds).trigger(processingTime=every).start()
 
@@ -72,7 +74,8 @@ class FolderGate:
             .select("path", "length", F.unix_millis("modificationTime"))
             .toDF("path", "size", "modified")
         )
-        ticks = self._spark.readStream.format("rate").load().where(F.col("value") % sweep_seconds == 0)
+        seconds = self._spark.readStream.format("rate").load()
+        ticks = seconds.where(F.col("value") % sweep_seconds == 0)
         events = names.unionByName(ticks.select(), allowMissingColumns=True)
         return _writer(events, self._output_dir).foreachBatch(self._take_up)
 

@@ -250,6 +250,7 @@ def _exports(luck: random.Random) -> dict[str, list[tuple]]:
 
 def _warehouse(luck: random.Random) -> dict[str, list[tuple]]:
     long_text = "word " * 40
+    times = [None, *(datetime(2025, 3, 9) + timedelta(minutes=20 * step) for step in range(40))]
     return {
         "orders": [(key, key / 4, datetime(2020, 1, 1)) for key in range(30)],
         "lineitem": [(1, luck.choice([NAN, None, 0.0, -0.0]), "A") for _ in range(30)],
@@ -259,7 +260,7 @@ def _warehouse(luck: random.Random) -> dict[str, list[tuple]]:
                 luck.choice([1.5, 20.0, -3.0, None, NAN, float("inf")]),
                 "oops" if key == 3 else str(key),
                 luck.choice([1, 1, 1, 2, 3, key, None]),
-                luck.choice([datetime(2025, 3, 9) + timedelta(minutes=20 * luck.randrange(40))] * 9 + [None]),
+                luck.choice(times),
                 luck.choice(["purchase", "Purchase", "view", "view", "click", "click", "", None]),
             )
             for key in range(300)

@@ -94,9 +94,13 @@ def test_the_report_reads_dates_in_any_spelling_and_refuses_unreadable_cells(spa
     body = "2025-01-05 00:00:00,Email,VIP,10,1,1,n/a,30\n2/5/2025,Email,VIP,1000,1,1,-,30\n"
     damaged = body.replace("1000", '"1,000.00"').replace("2/5", "2/30")
     with pytest.raises(InputError, match="1 in date, 1 in spend"):
-        jobs.run_report(spark, write_file(tmp_path / "a.csv", f"{HEADER}\n{damaged}"), f"{tmp_path}/out")
+        jobs.run_report(
+            spark, write_file(tmp_path / "a.csv", f"{HEADER}\n{damaged}"), f"{tmp_path}/out"
+        )
     assert not (tmp_path / "out").exists()
-    report = jobs.run_report(spark, write_file(tmp_path / "b.csv", f"{HEADER}\n{body}"), f"{tmp_path}/out")
+    report = jobs.run_report(
+        spark, write_file(tmp_path / "b.csv", f"{HEADER}\n{body}"), f"{tmp_path}/out"
+    )
     trend = report.where("section = 'trend'").select("month", "roas")
     assert_same_rows(rows(trend), [("2025-01", 3.0), ("2025-02", 0.03)])
 
@@ -111,10 +115,17 @@ def test_revenue_is_shared_among_the_touches_before_each_sale(spark):
     ]
     events = small_table(
         spark,
-        [(at, 1, datetime(2025, 1, day, 12, minute), *rest) for at, (day, minute, *rest) in enumerate(path)],
+        [
+            (at, 1, datetime(2025, 1, day, 12, minute), *rest)
+            for at, (day, minute, *rest) in enumerate(path)
+        ],
         "event_id bigint, user_id bigint, ts timestamp_ntz, event_type string, value double",
     )
     assert_same_rows(
         rows(attribution.attribute_revenue(events)),
-        [("ad", 2, 1, 90.0, 0.0, 60.0), ("mail", 1, 0, 0.0, 90.0, 30.0), (None, 1, 0, 7.0, 7.0, 7.0)],
+        [
+            ("ad", 2, 1, 90.0, 0.0, 60.0),
+            ("mail", 1, 0, 0.0, 90.0, 30.0),
+            (None, 1, 0, 7.0, 7.0, 7.0),
+        ],
     )

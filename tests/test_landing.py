@@ -79,7 +79,9 @@ def test_the_streamed_gate_resumes_and_takes_up_files_while_it_runs(spark, tmp_p
     finally:
         running.stop()
     assert by_name(live.catch_up()) == [
-        ("a b.csv", "FAIL", 0), ("a b.csv", "PASS", 2), ("empty.csv", "ERROR", 0), ("new.csv", "PASS", 2),
+        ("a b.csv", "FAIL", 0), ("a b.csv", "PASS", 2), ("empty.csv", "ERROR", 0), (
+            "new.csv", "PASS", 2
+        ),
     ]
 
 
@@ -116,7 +118,9 @@ def test_each_files_findings_are_as_by_hand(spark, folder):
     for file in read_table(spark, folder, "campaign_files").collect():
         found = findings_by_hand(file.content)
         worst = max((one[-1] for one in found), key=["PASS", "REVIEW", "FAIL", "ERROR"].index)
-        expected += [(file.file_id, *one, worst, f"{file.file_name}-{file.file_id}") for one in found]
+        expected += [
+            (file.file_id, *one, worst, f"{file.file_name}-{file.file_id}") for one in found
+        ]
     assert_same_rows(rows(queries.audit_folder_reports(spark, folder)), expected)
 
 
@@ -152,7 +156,9 @@ def test_date_spellings(spark):
         "2025-01-05 24:00", "2025-01-05 9:5", "2025-01-05T", "2025-01-05 x", "２025-01-05", "12025-01-05",
     ]
     expected = dict.fromkeys(fifth, date(2025, 1, 5)) | dict.fromkeys(unreadable)
-    expected |= {"0001-1-1": date.min, "1582-10-10": date(1582, 10, 10), "2/29/2024": date(2024, 2, 29)}
+    expected |= {
+        "0001-1-1": date.min, "1582-10-10": date(1582, 10, 10), "2/29/2024": date(2024, 2, 29)
+    }
     texts = small_table(spark, [(text,) for text in expected], "text string")
     assert dict(rows(texts.select("text", mixed_date(F.col("text"))))) == expected
 
@@ -163,7 +169,9 @@ def date_outcome(cell):
     year, month, day = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
     forms = [f"{year}-{month}-{day}", f"{year}/{month}/{day}", f"{month}/{day}/{year}"]
     for form in [*forms, rf"(?=\d{{8}}){year}{month}{day}"]:
-        match = re.fullmatch(rf"{form}(?:[ T](\d\d?):(\d\d).*)?", cell.strip(), re.ASCII | re.DOTALL)
+        match = re.fullmatch(
+            rf"{form}(?:[ T](\d\d?):(\d\d).*)?", cell.strip(), re.ASCII | re.DOTALL
+        )
         if match and int(match[4] or 0) < 24 and int(match[5] or 0) < 60:
             try:
                 return "parsed", date(**{part: int(n) for part, n in match.groupdict().items()})
@@ -195,8 +203,12 @@ def test_a_refused_file_leaves_no_record_and_is_listed(spark, tmp_path):
         land(tmp_path, f"{name}.csv", content)
     mixed_dates.load_folder(spark, f"{tmp_path}/in", "day", str(tmp_path))
     loaded = read_table(spark, str(tmp_path), "records").orderBy("record_no")
-    assert rows(loaded.select("day", "cells")) == [(date(2025, 1, 2), {"n": "1"}), (None, {"n": "2"})]
-    assert rows(read_table(spark, str(tmp_path), "records_refused").orderBy("file_id").drop("file_id")) == [
+    assert rows(loaded.select("day", "cells")) == [
+        (date(2025, 1, 2), {"n": "1"}), (None, {"n": "2"})
+    ]
+    assert rows(
+        read_table(spark, str(tmp_path), "records_refused").orderBy("file_id").drop("file_id")
+    ) == [
         ("unreadable dates", "day", 1),
         ("missing columns: day", None, None),
         ("broken quoting", None, None),
@@ -205,7 +217,9 @@ def test_a_refused_file_leaves_no_record_and_is_listed(spark, tmp_path):
 
 def test_a_table_that_is_now_refused_replaces_its_earlier_load(spark, tmp_path):
     for run, (cell, count) in enumerate([("2025/1/2", 2), ("soon", 0)]):
-        source = store(tmp_path / str(run), {"t": small_table(spark, [("",), (cell,)], "day string")})
+        source = store(
+            tmp_path / str(run), {"t": small_table(spark, [("",), (cell,)], "day string")}
+        )
         mixed_dates.load_stored(spark, source, "t", "day", str(tmp_path))
         loaded = read_table(spark, str(tmp_path), "t")
         assert (loaded.dtypes, loaded.count()) == ([("day", "date")], count)

@@ -43,7 +43,8 @@ def test_the_recency_cutoff_reaches_the_scan(spark):
 @pytest.mark.parametrize("query", [queries.engagement_upsert, stream_engagement_upsert])
 def test_an_upsert_shuffles_the_feed_and_not_the_table(spark, query):
     feed = read_table(spark, data_dir(), "engagement_updates").count()
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), row_traffic(spark) as rows:
+    no_guessing = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, no_guessing), row_traffic(spark) as rows:
         query(spark, data_dir()).count()
     assert 0 < rows["shuffled"] < 3 * feed < read_table(spark, data_dir(), "engagement").count() / 3
 

@@ -115,7 +115,9 @@ def test_the_sample_answers_have_the_counts_and_totals_of_duckdb(spark, tmp_path
         assert row.value_total == (pytest.approx(sum(numbers)) if numbers else None)
 
 
-def test_no_old_answer_outlives_a_question_that_now_fails_or_is_blocked(spark, awkward_dir, tmp_path):
+def test_no_old_answer_outlives_a_question_that_now_fails_or_is_blocked(
+    spark, awkward_dir, tmp_path
+):
     def run(email, channel):
         write_file(tmp_path / "email" / "q.sql", f"-- Business question\n-- Which?\n{email}")
         write_file(tmp_path / "channel" / "q.sql", channel)
@@ -134,7 +136,9 @@ def test_no_old_answer_outlives_a_question_that_now_fails_or_is_blocked(spark, a
 def test_a_report_withdraws_the_old_result_of_a_failing_question(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     for column in ("id", "nothing"):
-        failures = publish(output, [Question("ids", "Which?", partial(spark.range(3).select, column))])
+        failures = publish(
+            output, [Question("ids", "Which?", partial(spark.range(3).select, column))]
+        )
         assert read_table(spark, str(tmp_path), "ids").count() == (0 if failures else 3)
     assert list(failures) == ["ids"]
 

@@ -58,7 +58,10 @@ def test_signup_cohorts(spark, four_people):
 def test_source_scorecard(spark, four_people):
     assert_same_rows(
         rows(mailing.source_quality_scorecard(spark, four_people)),
-        [("Event", 3, 75.0, 5, 40.0, 20.0, 0.0, 3, 2), ("Organic", 1, 25.0, 2, 50.0, 50.0, 100.0, 0, 1)],
+        [
+            ("Event", 3, 75.0, 5, 40.0, 20.0, 0.0, 3, 2),
+            ("Organic", 1, 25.0, 2, 50.0, 50.0, 100.0, 0, 1),
+        ],
     )
 
 
@@ -84,7 +87,9 @@ def test_the_half_life_of_opens_that_follow_the_curve_exactly(spark, tmp_path):
     emails = [(send, 0, int(n < opens), 0) for send, opens in enumerate([6, 4]) for n in range(10)]
     days = [signup + timedelta(60), signup + timedelta(120)]
     folder = email_folder(spark, tmp_path, [(signup, "Event", "active")], days, emails)
-    assert_same_rows(rows(mailing.tenure_half_life_fit(spark, folder)), [("Event", 20, 60, 0.8, 0.24)])
+    assert_same_rows(
+        rows(mailing.tenure_half_life_fit(spark, folder)), [("Event", 20, 60, 0.8, 0.24)]
+    )
 
 
 def test_a_send_to_the_keen_is_marked_down(spark, tmp_path):
@@ -118,7 +123,9 @@ def ad_folder(spark, path, lines):
 def test_channel_mix(spark, tmp_path):
     lines = [("Email", 10.0, 100, 90.0), ("Email", 15.0, 100, 70.0), ("Display", 75.0, 1800, 40.0)]
     assert_same_rows(
-        rows(campaigns.channel_mix(spark, ad_folder(spark, tmp_path, [*lines, (None, 9.0, 9, 9.0)]))),
+        rows(
+            campaigns.channel_mix(spark, ad_folder(spark, tmp_path, [*lines, (None, 9.0, 9, 9.0)]))
+        ),
         [("Display", 0.75, 0.9, 0.2, -35.0), ("Email", 0.25, 0.1, 0.8, 135.0)],
     )
 
