@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftgauge.functions.binding import let
 from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, with_fields
 from liftgauge.llm.examples import sampled_texts
 from liftgauge.llm.words import CharacterTable, Joined
@@ -59,11 +58,12 @@ _SYMBOLS = CharacterTable(_ALPHABET.index)
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # The share of each model that is spread evenly, so that no unseen pair decides on its own.
 _SMOOTHING = 0.1
+_SAMPLE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """``log_ratios[a, b]`` is how much likelier ``b`` follows ``a`` in random than in ordinary text.
+    """``log_ratios[a, b]`` is how much likelier ``b`` is to follow ``a`` in a random string.
 
     A string is random if the mean of that over its characters exceeds ``min_ratio``, in nats.
     """
@@ -90,7 +90,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = MASK) -> DataFrame:
-    """Replace each stretch of secrets in ``text`` by ``mask``. Texts without any stay as they are."""
+    """Replace each stretch of secrets in ``text`` by ``mask``. Other texts stay as they are."""
 
     def rewrite(texts: list[bytes]) -> Columns:
         found = zip(decoded(texts), _scan(model, texts)["secrets"], strict=True)
@@ -128,21 +128,27 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
     Ordinary ones are identifiers in the usual styles, made of ``PROGRAM_WORDS`` and of the words of
     at most ``max_documents`` documents. Random ones are their digests in the usual key encodings.
     """
-    program_words = F.split(F.lit(PROGRAM_WORDS.strip()), r"\s")
-    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z]+"), 0)
+    seed_text = small_table(docs.sparkSession, [(PROGRAM_WORDS.encode() * 10,)], "text binary")
     texts = sampled_texts(docs, docs.select("doc_id"), max_documents).select("text")
+    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z]+"), 0)
+
+    def draw(salt: int, count: int) -> Column:
+        return F.pmod(F.hash("seed", F.lit(salt)), F.lit(count)) + 1
+
+    def program_word(salt: int) -> Column:
+        listed = PROGRAM_WORDS.split()
+        return F.element_at(F.split(F.lit(" ".join(listed)), " "), draw(salt, len(listed)))
+
     seeded = (
-        texts.union(small_table(docs.sparkSession, [(PROGRAM_WORDS.encode() * 10,)], "text binary"))
+        texts.union(seed_text)
         .select(F.posexplode(words).alias("place", "word"))
-        .select(F.lower("word").alias("word"), F.xxhash64("place", "word").alias("seed"))
+        .withColumn("seed", F.xxhash64("place", F.lower("word")))
+        .repartition(_SAMPLE_PARTITIONS)
+        .select("seed", F.array(program_word(0), F.lower("word"), program_word(1)).alias("parts"))
     )
-
-    def one_of(options: Column, salt: int) -> Column:
-        return let(options, lambda all_: all_[F.pmod(F.hash("seed", F.lit(salt)), F.size(all_))])
-
-    parts = F.array(one_of(program_words, 0), "word", one_of(program_words, 1))
+    parts = F.col("parts")
     number = F.pmod("seed", F.lit(3000)).cast("string")
-    identifiers = F.array(
+    identifiers = (
         F.array_join(parts, ""),
         F.array_join(parts, "_"),
         F.upper(F.array_join(parts, "_")),
@@ -153,10 +159,11 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
     digest = F.sha1(F.col("seed").cast("string"))
     base64 = F.base64(F.unhex(digest))
     base62 = F.translate(base64, "+/=", "")
-    keys = F.array(
+    keys = (
         digest, base64, F.translate(base64, "+/=", "-_"), base62, F.upper(base62), F.lower(base62)
     )
-    both = F.stack(F.lit(2), one_of(identifiers, 2), F.lit(False), one_of(keys, 3), F.lit(True))
+    ordinary = F.elt(draw(2, len(identifiers)), *identifiers)
+    both = F.stack(F.lit(2), ordinary, F.lit(False), F.elt(draw(3, len(keys)), *keys), F.lit(True))
     return seeded.select(both.alias("sample", "is_random"))
 
 

@@ -83,7 +83,8 @@ def test_unseen_random_strings_look_random(model, alphabet):
 
 def test_unseen_identifiers_do_not(model):
     names = [
-        "AbstractSingletonProxyFactoryBean", "maximum_number_of_retries", "SPARK_WORKER_MEMORY_LIMIT",
+        "AbstractSingletonProxyFactoryBean", "maximum_number_of_retries",
+        "SPARK_WORKER_MEMORY_LIMIT",
         "internationalization", "quarterly-revenue-2024-draft", "src/main/resources/templates",
         "getElementsByClassName", "Donaudampfschifffahrtsgesellschaft", "convertUtf8ToBase64String",
     ]
