@@ -152,8 +152,9 @@ def test_date_spellings(spark):
         "2025-01-05 0:00", "20250105T23:59:99+14:00\nanything",
     ]
     unreadable = [
-        None, "", "2025-01/05", "2025-02-29", "13/1/2025", "0000-01-01", "25-1-5", "2025015", "2025-01",
-        "2025-01-05 24:00", "2025-01-05 9:5", "2025-01-05T", "2025-01-05 x", "２025-01-05", "12025-01-05",
+        None, "", "2025-01/05", "2025-02-29", "13/1/2025", "0000-01-01", "25-1-5",
+        "2025015", "2025-01", "2025-01-05 24:00", "2025-01-05 9:5", "2025-01-05T", "2025-01-05 x",
+        "２025-01-05", "12025-01-05",
     ]
     expected = dict.fromkeys(fifth, date(2025, 1, 5)) | dict.fromkeys(unreadable)
     expected |= {
