@@ -40,6 +40,7 @@ _MIN_SIGHTINGS = 3
 _PRIOR_ODDS = 1e-3
 _ERROR_RATE = 0.1
 _MIN_GAIN = 0.25
+_FEW_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
@@ -166,9 +167,10 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
 def _select_terms(candidates: list[Row], toxic_share: float) -> dict[str, float]:
     """Take terms in the order of how much they explain that earlier ones did not.
 
-    An example counts half as much for each term already found in it, so the ordinary words that
-    merely keep company with abuse are left out. A word and its stems claim an example only once.
-    Ties go to whole words, and then to longer stems.
+    An example counts less for each term already found in it, so the ordinary words that merely keep
+    company with abuse are left out. The more examples there are, the less it counts, as a true term
+    then has some to itself. A word and its stems claim an example only once. Ties go to whole
+    words, and then to longer stems.
     """
     candidates = sorted(candidates, key=lambda row: (row.term[-1] == "+", -len(row.term), row.term))
     toxic = np.array([len(row.examples) for row in candidates], np.int64)
@@ -188,7 +190,7 @@ def _select_terms(candidates: list[Row], toxic_share: float) -> dict[str, float]
             break
         term, claimed = candidates[best].term, examples[terms == best]
         chosen[term] = float(weights[best])
-        unexplained[claimed] /= 2
+        unexplained[claimed] *= min(0.5, _FEW_EXAMPLES / len(ids))
         kin = np.array([_covers(term, row.term) or _covers(row.term, term) for row in candidates])
         unclaimed = ~(kin[terms] & np.isin(examples, claimed))
         terms, examples = terms[unclaimed], examples[unclaimed]
