@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftgauge.errors import InputError
 from liftgauge.functions.binding import let
 from liftgauge.llm.batches import Columns, map_batches
 
@@ -21,12 +22,15 @@ _URL_NAMESPACE = bytes.fromhex("6ba7b8119dad11d180b400c04fd430c8")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the gzip-compressed archives in a folder or glob, whose names end in ``.gz``.
+    """The records of the gzip-compressed archives in a file, folder or glob.
 
-    Each file is streamed through one task, a record at a time. A truncated record is returned as
-    far as it goes, and anything between records is skipped.
+    Each file is streamed through one task. Any other file is refused, since Spark would split it in
+    the middle of a record. A truncated record is returned as far as it goes, and anything between
+    records is skipped.
     """
-    fragments = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
+    fragments = spark.read.text(path, lineSep=_BLANK_LINE)
+    if plain := [file for file in fragments.inputFiles() if not file.endswith(".gz")]:
+        raise InputError(f"{plain[0]} is not compressed with gzip")
     tagged = fragments.select(F.col("value").cast("binary"), F.col("_metadata.file_path"))
     return map_batches(tagged, _join_fragments, "record binary")
 

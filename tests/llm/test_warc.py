@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from liftgauge.errors import InputError
 from liftgauge.llm.html_text import read_html
 from liftgauge.llm.http_payload import read_payload
 from liftgauge.llm.warc import derive_records
@@ -159,3 +160,9 @@ def test_archives_come_back_byte_for_byte(spark, tmp_path):
         assert sorted(
             row.record for row in read_records(spark, str(tmp_path / path)).collect()
         ) == sorted(records)
+
+
+def test_an_uncompressed_archive_is_refused_and_not_skipped(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(record(1, b"x"))
+    with pytest.raises(InputError, match="crawl.warc"):
+        read_records(spark, str(tmp_path))
