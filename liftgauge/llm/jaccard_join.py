@@ -40,7 +40,7 @@ from liftgauge.runtime import stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-LANE_SETS = 512
+LANE_SETS = 256
 _LANE_SHINGLES = 1_000_000
 
 _DOCUMENT = ["id", "digest"]
@@ -59,7 +59,8 @@ def near_duplicate_groups(
     Two documents link if they share at least ``min_percent`` of their distinct shingles, and
     ``component_id`` is the smallest id that links lead to. A null or wordless text has no shingles
     and links with nothing. Rows with null or repeated ids link by their texts like any other; a
-    component without any id has a null one. ``lane_sets`` bounds the work of a task, not the result.
+    component without any id has a null one. ``lane_sets`` bounds the work of a task, not the
+    result.
     """
     grouped = _grouped(docs, shingle_words, Similarity(min_percent), lane_sets)
     return grouped.select(
@@ -165,11 +166,8 @@ def _candidate_cells(texts: DataFrame, width: int, similarity: Similarity) -> Da
 
 def _neighbourhoods(cells: DataFrame, classes: DataFrame, lane_sets: int) -> DataFrame:
     """One row per neighbourhood (``area``) and class, with its ``weight`` as a share of a lane."""
-    centres = (
-        cells.groupBy("key")
-        .agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    centre = F.max(F.struct("typical", "set_id"))["set_id"].alias("centre")
+    centres = cells.groupBy("key").agg(centre, F.count("*").alias("holders")).where("holders > 1")
     weight = F.greatest("n_shingles", F.lit(_LANE_SHINGLES // lane_sets))
     return _stored(
         look_up(cells, centres, ["key"], spread_by="set_id", how="inner")
@@ -234,7 +232,7 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _across_lanes(members: DataFrame, count: int) -> DataFrame:
-    """Seat the sets outside a neighbourhood's largest group with each other, and with that group."""
+    """Seat the sets outside a neighbourhood's largest group with each other and with it."""
     largest = F.max(F.struct("weight", "group"))
     shapes = (
         members.groupBy("area", "group")

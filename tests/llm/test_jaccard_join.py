@@ -59,7 +59,7 @@ def test_exactly_85_percent_links_and_less_does_not(spark):
     assert sorted(rows(result)) == [(0, 100, 0, 2), (1, 85, 0, 2), (2, 84, 2, 1)]
 
 
-@pytest.mark.parametrize(("width", "percent", "lane_sets"), [(4, 85, 5), (5, 80, 512)])
+@pytest.mark.parametrize(("width", "percent", "lane_sets"), [(4, 85, 5), (5, 80, 256)])
 def test_families_chains_and_odd_texts_match_brute_force(spark, width, percent, lane_sets):
     texts = [edited(prose(1, 150), 1 + seed % 5, seed) for seed in range(90)]
     texts += [edited(prose(size, size), seed % 3, seed) for size in range(4, 70) for seed in (1, 3)]
