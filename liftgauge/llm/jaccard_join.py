@@ -207,7 +207,7 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
     lane = F.explode(F.when(F.col("is_centre"), every_lane).otherwise(own_lane))
     linked = _stored(
-        sized.join(sets.hint("shuffle_hash"), "node")
+        sized.join(sets.hint("merge"), "node")
         .withColumn("lane", lane)
         .groupBy("area", "lane")
         .applyInArrow(

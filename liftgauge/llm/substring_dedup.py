@@ -99,7 +99,7 @@ def remove_repeated_passages(
     cuts = stored(cuts, "cuts", release_shuffles=True)
     removed = F.coalesce(F.col(found), F.array())
     result = F.struct(removed.alias("removed"), _without(text_bytes(), removed).alias("kept"))
-    return with_fields(keyed.join(cuts.hint("shuffle_hash"), key, "left"), result).drop(*key, found)
+    return with_fields(keyed.join(cuts.hint("merge"), key, "left"), result).drop(*key, found)
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,7 @@ def _suspect_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     marks = F.collect_set(F.struct("key", "place")).alias("marks")
     marked = repeated_keys(texts, anchors.list_all, schema).groupBy("id", "digest").agg(marks)
     marked = stored(marked, "suspects", release_shuffles=True)
-    suspects = texts.join(marked.hint("shuffle_hash"), ["id", "digest"])
+    suspects = texts.join(marked.hint("merge"), ["id", "digest"])
     return map_batches(suspects, partial(_cut_segments, min_bytes), _SEGMENT)
 
 
