@@ -53,6 +53,7 @@ time to type update url user util valid value version view window with work writ
 _ALPHABET = "\n" + string.ascii_letters + string.digits + "+/_=-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
 _CANDIDATE = _KEY_CHARACTER + "{20,}"
+_WORD = "(?<![A-Za-z])[A-Za-z]{1,30}+(?![A-Za-z])"
 _ANY_PATTERN = "|".join([_CANDIDATE, *(pattern for pattern, _ in RULES.values())])
 _SYMBOLS = CharacterTable(_ALPHABET.index)
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -106,12 +107,12 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null in either column are ignored. Without samples, nothing looks random.
     """
     runs = F.explode(F.regexp_extract_all("sample", F.lit(_KEY_CHARACTER + "+"), 0))
-    pair = F.substr(F.concat(F.lit(_ALPHABET[0]), "run"), F.col("place"), F.lit(2))
+    pairs = F.regexp_extract_all(F.concat(F.lit(_ALPHABET[0]), "run"), F.lit("(?s)(?=(..))"), 1)
     counted = (
         samples.where(F.col("is_random").isNotNull())
         .select(F.col("is_random").cast("int"), runs.alias("run"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("run"))))
-        .groupBy("is_random", pair)
+        .select("is_random", F.explode(pairs).alias("pair"))
+        .groupBy("is_random", "pair")
         .count()
     )
     counts = np.full((2, len(_ALPHABET), len(_ALPHABET)), 1e-3)
@@ -130,7 +131,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
     """
     seed_text = small_table(docs.sparkSession, [(PROGRAM_WORDS.encode() * 10,)], "text binary")
     texts = sampled_texts(docs, docs.select("doc_id"), max_documents).select("text")
-    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z]+"), 0)
+    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(_WORD), 0)
 
     def draw(salt: int, count: int) -> Column:
         return F.pmod(F.hash("seed", F.lit(salt)), F.lit(count)) + 1

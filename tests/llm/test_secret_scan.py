@@ -94,7 +94,7 @@ def test_unseen_identifiers_do_not(model):
 
 
 def test_the_model_follows_the_labels_of_its_samples(spark):
-    samples = [("ab" * 20, True), ("cd" * 20, False), (None, True), ("cd é", None)]
+    samples = [("ab" * 200_000, True), ("cd" * 20, False), (None, True), ("cd é", None)]
     fitted = fit_randomness_model(small_table(spark, samples, SAMPLES))
     assert np.sign(fitted.mean_ratios(["abab", "cdcd"])).tolist() == [1, -1]
     assert not fit_randomness_model(small_table(spark, [], SAMPLES)).log_ratios.any()
