@@ -1,11 +1,11 @@
-"""Handing texts to vectorised code inside tasks, and keeping tables between steps."""
+"""Handing texts to vectorised code inside tasks, and adding its results to their rows."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from liftgauge.sources import storage
 
 # Working arrays take tens of bytes per byte of text. This much keeps them near the CPU's cache.
 CHUNK_BYTES = 1 << 18
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 _SMALL_TABLE_BYTES = 1 << 27
 _LAST_ID = 2**63 - 1
 
@@ -43,6 +44,7 @@ def read_texts(
     reader: TextReader, schema: str, text: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct of ``schema`` per row, which ``reader`` computes for many texts at a time."""
+    _prefer_small_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -60,6 +62,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns by name."""
+    _prefer_small_batches(table.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
     return table.mapInArrow(lambda rows: (_batch(part, layout) for part in function(rows)), fields)
@@ -108,5 +111,11 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Batches lie outside the heap, in several copies. A size that the session sets is kept."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], layout)
