@@ -16,8 +16,12 @@ from liftgauge.sources import storage
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level tokenizers cut text before merging.
-_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut text before merging. Long white space is crossed in strides, because
+# the matcher keeps a way back for every step and gives up at a million of them.
+_SPLIT = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"
+    r"|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"
+)
 # Bytes that can start a white-space character in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

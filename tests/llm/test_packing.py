@@ -68,6 +68,12 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, ids_of, texts):
     assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("length", [1023, 1024, 1025, 1026, 1027, 2049, 2050, 1_100_001])
+def test_white_space_of_any_length_is_encoded(tokenizer, ids_of, length):
+    for text in ("a" + "\n" * length, "\n" * length + "a"):
+        assert tokenizer.encode([text.encode()])[0].tolist() == ids_of(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer.from_json(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
