@@ -12,6 +12,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No code point has eight digits, and Python refuses to read a number with thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Elements that start and end a line of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption "
@@ -56,9 +58,13 @@ def read_html(markup: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _attributes(match: re.Match) -> dict[str, str]:
     pairs = _ATTRIBUTE.findall(match["attributes"])
-    return {name.lower(): html.unescape("".join(values)) for name, *values in pairs}
+    return {name.lower(): _unescaped("".join(values)) for name, *values in pairs}

@@ -166,3 +166,8 @@ def test_an_uncompressed_archive_is_refused_and_not_skipped(spark, tmp_path):
     (tmp_path / "crawl.warc").write_bytes(record(1, b"x"))
     with pytest.raises(InputError, match="crawl.warc"):
         read_records(spark, str(tmp_path))
+
+
+def test_an_overlong_character_reference_does_not_cost_the_page_its_text():
+    page = read_html(f"<p>a &#{'9' * 5000}; &#{'0' * 5000}98; &#99;</p>")
+    assert page.text == "a \N{REPLACEMENT CHARACTER} b c"
