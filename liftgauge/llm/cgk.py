@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from liftgauge.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from liftgauge.llm.arrays import GOLDEN, mix, offsets_of, ranges, window_hashes
 
 _KEYS_PER_WALK = 4
 _SAMPLES_PER_KEY = 3
@@ -55,6 +55,22 @@ class SizeClass:
         starts = firsts[owners] + stride * ranges(np.zeros_like(numbers), numbers)
         return Windows(owners, starts, starts + np.minimum(self.width, counts)[owners] - 1)
 
+    def unrepeated(self, words: np.ndarray, windows: Windows) -> Windows:
+        """Leave out each window that its text has had before, with all the words around it.
+
+        It could only lead to a later copy of the same stretch. So a text that goes round in
+        circles, such as a table of zeros, has few windows however long it is.
+        """
+        strides = windows.owners.astype(np.uint64)
+        for step in range(self.stride):
+            strides = mix(strides) + words.take(windows.firsts + step, mode="clip")
+        # A copy, with its insertions, reaches under four times ``shortest`` from a window's start.
+        reach = 4 * self.shortest // self.stride + 2
+        surroundings = window_hashes(strides, 2 * reach + 1)
+        inner = np.flatnonzero(windows.owners[: -2 * reach] == windows.owners[2 * reach :])
+        repeats = reach + np.delete(inner, np.unique(surroundings[inner], return_index=True)[1])
+        return Windows(*(np.delete(field, repeats) for field in vars(windows).values()))
+
     def keys(
         self, words: np.ndarray, windows: Windows, walk: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

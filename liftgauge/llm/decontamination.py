@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named
-from liftgauge.llm.arrays import distinct_order, ranges
+from liftgauge.llm.arrays import distinct_order, mix, offsets_of, ranges, run_starts
 from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, unused_name
 from liftgauge.llm.cgk import SizeClass
 from liftgauge.llm.words import Words, caseless_words
@@ -110,8 +110,7 @@ class _Index:
         words = caseless_words(decoded(texts))
         leaks = [{} for _ in texts]
         for size, walks in self.walks:
-            candidates = self._candidates(words, size, walks)
-            for part in np.array_split(candidates, len(candidates) * size.shortest // _CELLS + 1):
+            for part in self._candidates(words, size, walks):
                 for text, item, edits, first, last in self._verified(words, *part.T):
                     leak = edits, self.item_ids[item], words.starts[first], words.ends[last]
                     leaks[text][item] = min(leak, leaks[text].get(item, leak))
@@ -125,24 +124,48 @@ class _Index:
         sieve[self.keys >> (64 - bits)] = True
         return 64 - bits, sieve
 
-    def _candidates(self, words: Words, size: SizeClass, walks: int) -> np.ndarray:
-        """Distinct rows of a text, an item, and where a collision puts the item's first word."""
+    def _collisions(self, words: Words, size: SizeClass, walks: int) -> np.ndarray:
+        """Rows of a text, a place sampled in it, and the start of the bucket with the same key."""
         shift, sieve = self._sieve
         windows = size.windows(words.offsets[:-1], words.counts, size.stride)
-        found = []
+        windows, found = size.unrepeated(words.hashes, windows), []
         for walk in range(walks):
             for keys, places in size.keys(words.hashes, windows, walk):
                 hopeful = np.flatnonzero(sieve.take((keys >> shift).view(np.int64)))
-                first = self.keys.searchsorted(keys[hopeful])
-                equal = self.keys.take(first, mode="clip") == keys[hopeful]
-                hits, first = hopeful[equal], first[equal]
-                counts = self.keys.searchsorted(keys[hits], side="right") - first
-                hits, sampled = np.repeat(hits, counts), self.places[ranges(first, counts)]
-                items = self.items.offsets.searchsorted(sampled, side="right") - 1
-                origins = places[hits] - (sampled - self.items.offsets[items])
-                found.append(np.column_stack([windows.owners[hits], items, origins]))
-        found = np.concatenate(found)
-        return found[distinct_order(*found.T)]
+                buckets = self.keys.searchsorted(keys[hopeful])
+                equal = self.keys.take(buckets, mode="clip") == keys[hopeful]
+                hits = hopeful[equal]
+                found.append(np.column_stack([windows.owners[hits], places[hits], buckets[equal]]))
+        return np.concatenate(found)
+
+    def _candidates(self, words: Words, size: SizeClass, walks: int) -> Iterator[np.ndarray]:
+        """Bounded parts of rows of a text, an item, and where a collision puts its first word.
+
+        Items that share a passage, such as a prompt, fill many buckets alike. Of the collisions
+        that would put the same items in the same places, only one is followed up.
+        """
+        texts, places, buckets = self._collisions(words, size, walks).T
+        used, which = np.unique(buckets, return_inverse=True)
+        counts, items, sampled = self._entries(used)
+        firsts = offsets_of(counts)[:-1]
+        lowest = np.minimum.reduceat(sampled, firsts)
+        entries = (items << 32) + sampled - np.repeat(lowest, counts)
+        shapes = np.add.reduceat(mix(entries.view(np.uint64)), firsts)
+        telling = distinct_order(texts, places - lowest[which], shapes[which])
+
+        parts = offsets_of(counts[which[telling]])[:-1] * size.shortest // _CELLS
+        for part in np.split(telling, np.flatnonzero(run_starts(parts))[1:]):
+            counts, items, sampled = self._entries(buckets[part])
+            hits = np.repeat(part, counts)
+            origins = places[hits] - (sampled - self.items.offsets[items])
+            found = np.column_stack([texts[hits], items, origins])
+            yield found[distinct_order(*found.T)]
+
+    def _entries(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The size of each bucket and, end to end, the items and places that they hold."""
+        counts = self.keys.searchsorted(self.keys[buckets], side="right") - buckets
+        places = self.places[ranges(buckets, counts)]
+        return counts, self.items.offsets.searchsorted(places, side="right") - 1, places
 
     def _verified(
         self, words: Words, texts: np.ndarray, items: np.ndarray, origins: np.ndarray

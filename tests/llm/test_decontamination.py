@@ -77,6 +77,32 @@ def test_blocks_of_the_benchmark_find_what_the_whole_does(spark):
     assert [leak.item_id for leak in leaks[1].leaks] == [3]
 
 
+def test_a_repetitive_item_is_found_at_the_end_of_a_long_table_of_zeros(spark):
+    item = "0 " * 20 + "which number comes next in this row of numbers"
+    texts = ["0 " * 500_000 + item + " 0" * 500, "0 " * 500_000]
+    leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, [(7, item)])))
+    assert leaks[0].leaks == [(0, 7, 1_000_000, 1_000_000 + len(item))]
+    assert leaks[1].leaks == []
+
+
+def test_of_many_copies_in_one_text_the_first_is_listed(spark):
+    lead = prose(1, 300) + " "
+    texts = [(lead + ITEMS[3] + " ") * 40] * 2
+    docs = documents(spark, texts).coalesce(1)
+    for row in find_leaks(docs, benchmark(spark, enumerate(ITEMS))).collect():
+        assert [(leak.item_id, leak.start) for leak in row.leaks] == [(3, len(lead))]
+
+
+def test_items_that_share_a_prompt_are_told_apart(spark):
+    prompt = prose(77, 22)
+    items = [f"{prompt} {prose(5000 + number, 22)}" for number in range(1500)]
+    texts = [f"{prose(number, number % 13)} {items[number]}" for number in range(60)]
+    docs = documents(spark, [*texts, f"{prompt} {prose(3)}"]).coalesce(1)
+    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(items))))
+    listed = [[leak.item_id for leak in leaks[doc_id].leaks] for doc_id in range(61)]
+    assert listed == [*([number] for number in range(60)), []]
+
+
 def test_a_copy_never_spans_two_documents(spark):
     halves = ITEMS[3][: len(ITEMS[3]) // 2], ITEMS[3][len(ITEMS[3]) // 2 :]
     docs = documents(spark, halves).coalesce(1).orderBy("doc_id")
