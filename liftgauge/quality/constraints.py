@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,10 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class NotNull:
-    """The columns must hold no null. All of them are counted in one scan."""
+    """The columns must hold no null.
+
+    One scan counts them all, and skips every Parquet row group whose statistics show no null.
+    """
 
     table: str
     columns: Sequence[str]
@@ -37,7 +42,8 @@ class NotNull:
     def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """A row of ``column_name`` and ``violations`` per column."""
         nulls = {name: column_named(name).isNull() for name in self.columns}
-        return count_violations(tables[self.table], nulls).toDF("column_name", "violations")
+        incomplete = tables[self.table].where(reduce(or_, nulls.values(), F.lit(False)))
+        return count_violations(incomplete, nulls).toDF("column_name", "violations")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import pytest
 
 from liftgauge.mailing import queries
 from liftgauge.quality.audit import audit_tables
+from liftgauge.quality.constraints import NotNull
 from liftgauge.runtime import configured
 from liftgauge.sources.tables import read_table, read_tables
 from liftgauge.streaming.queries import stream_engagement_upsert
@@ -40,6 +41,13 @@ def test_the_recency_cutoff_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(open_datetime,2026-03-03" in scan
 
 
+def test_the_null_check_reads_no_rows_of_a_complete_table(spark):
+    tables = read_tables(spark, data_dir(), ["engagement"])
+    with row_traffic(spark) as rows:
+        counts = NotNull("engagement", ("send_id", "opened")).violations(tables).collect()
+    assert (counts, rows["read"]) == ([("send_id", 0), ("opened", 0)], 0)
+
+
 @pytest.mark.parametrize("query", [queries.engagement_upsert, stream_engagement_upsert])
 def test_an_upsert_shuffles_the_feed_and_not_the_table(spark, query):
     feed = read_table(spark, data_dir(), "engagement_updates").count()
