@@ -70,11 +70,12 @@ class OpenModel:
         own_rate = _shrink(opens, F.col("exposure"), F.col("source_rate"), PERSON_PRIOR_EMAILS)
         baseline = _shrink(opens, F.col("emails"), self.open_rate, BASELINE_PRIOR_EMAILS)
         sources = broadcast_if_small(self.sources, self.sources.count())
-        people = (
+        people = checkpoint(
             subscribers.join(sources, "source", "left")
             .join(self.histories, "subscriber_id", "left")
             .fillna({"emails": 0, "opens": 0, "exposure": 0.0, "source_rate": self.open_rate})
             .withColumns({"own_rate": own_rate, "baseline": baseline})
+            .select("subscriber_id", "signup_date", "own_rate", "baseline")
         )
         faded = F.col("own_rate") * _factor_of(self.tenure_factors, _tenure_band())
         chance = (F.least(faded, F.lit(1.0)) + F.col("baseline")) / 2
