@@ -64,10 +64,8 @@ def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark):
 
 
 def test_a_higher_recall_takes_more_walks():
-    size = SizeClass(20)
-    assert 1 == size.walks_needed(0, 1) < size.walks_needed(0.2, 0.9) < size.walks_needed(
-        0.2, 0.999
-    )
+    walks = SizeClass(20).walks_needed
+    assert 1 == walks(0, 1) < walks(0.2, 0.9) < walks(0.2, 0.999)
 
 
 def test_blocks_of_the_benchmark_find_what_the_whole_does(spark):
@@ -114,9 +112,8 @@ def test_odd_rows_on_both_sides(spark):
     items = benchmark(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "x")])
     docs = numbered(spark, [*enumerate(ODD_TEXTS), *[(None, f"ß {item.upper()}")] * 2])
     result = find_leaks(cluttered(docs, "leaks", "item_id"), items).collect()
-    assert [
-        (row.doc_id, *row.leaks) for row in result if row.leaks
-    ] == [(None, (0, None, 2, 33))] * 2
+    flagged = [(row.doc_id, *row.leaks) for row in result if row.leaks]
+    assert flagged == [(None, (0, None, 2, 33))] * 2
     assert [row.item_id for row in result] == ["mine"] * (len(ODD_TEXTS) + 2)
     assert find_leaks(docs, benchmark(spark, [])).where("size(leaks) != 0").isEmpty()
     assert find_leaks(documents(spark, []), items).collect() == []
@@ -136,6 +133,5 @@ def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark):
     flagged = by_id(queries.benchmark_leaks(spark, data_dir()).where("contaminated"))
     assert expected and expected == {doc_id for doc_id, row in flagged.items() if row.edits == 0}
     for doc_id, row in flagged.items():
-        assert distance_to_any_stretch(
-            items[row.item_id].split(), docs[doc_id].split()
-        ) == row.edits
+        item, text = items[row.item_id].split(), docs[doc_id].split()
+        assert distance_to_any_stretch(item, text) == row.edits

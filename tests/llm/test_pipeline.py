@@ -22,9 +22,9 @@ def tables(spark):
     records += [(202, f"{prose(202)} {edited(ITEM, 2, 0)}"), (203, None), (204, "")]
     records += [(205, f'{prose(205, 600)} token = "{"5e" * 20}"'), (206, prose(206, 50_000))]
     docs = numbered(spark, records).withColumns({
-        "lang": F.lit(None).cast(
-            "string"
-        ), "source": F.lit("web"), "n_chars": F.length("text").cast("bigint")
+        "lang": F.lit(None).cast("string"),
+        "source": F.lit("web"),
+        "n_chars": F.length("text").cast("bigint"),
     })
     return {
         "documents": cluttered(docs, "row", "leaks", "quality_score", "secrets"),

@@ -94,9 +94,8 @@ def test_the_query_is_right_on_held_out_documents(spark):
     labels = read_table(spark, data_dir("sf0.1"), "labels")
     cases = rows(scored.join(labels, "doc_id").select("quality", "predicted"))
     for label in (0, 1):
-        assert np.mean(
-            [predicted == label for quality, predicted in cases if quality == label]
-        ) > 0.95
+        right = [predicted == label for quality, predicted in cases if quality == label]
+        assert np.mean(right) > 0.95
 
 
 def test_held_out_labels_and_other_columns_do_not_affect_scores(spark, tmp_path):

@@ -71,9 +71,8 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
     docs = small_table(spark, [*records, records[0], (None, *texts[0])], SCHEMA)
     result = apply_quality_rules(cluttered(docs, "n_words", "kept", "group", "vector")).collect()
     assert len(result) == len(records) + 2
-    assert sorted(
-        row.doc_id for row in result if not row.kept and not row.base_failed
-    ) == [185, 186]
+    outliers = [row.doc_id for row in result if not row.kept and not row.base_failed]
+    assert sorted(outliers) == [185, 186]
     assert sorted(row.doc_id for row in result if row.base_failed) == list(range(189, len(texts)))
     assert [row.doc_id for row in result if row.kept and row.distance is None] == [188]
 

@@ -88,9 +88,8 @@ def test_unseen_identifiers_do_not(model):
         "internationalization", "quarterly-revenue-2024-draft", "src/main/resources/templates",
         "getElementsByClassName", "Donaudampfschifffahrtsgesellschaft", "convertUtf8ToBase64String",
     ]
-    assert [
-        n for n, r in zip(names, model.mean_ratios(names), strict=True) if r > model.min_ratio
-    ] == []
+    weighed = zip(names, model.mean_ratios(names), strict=True)
+    assert [name for name, ratio in weighed if ratio > model.min_ratio] == []
 
 
 def test_the_model_follows_the_labels_of_its_samples(spark):
@@ -105,9 +104,8 @@ def test_the_model_adds_spans_that_no_pattern_finds(spark, model):
         numbered(spark, [(None, f"é {RANDOM_KEY} {'=' * 40} {'0f' * 16}")] * 2), "secrets"
     )
     spans = [("random", 2, 30), ("hex", 72, 104)]
-    assert [
-        (row.key, row.secrets) for row in scan_secrets(docs, model).collect()
-    ] == [("mine", spans)] * 2
+    scanned = scan_secrets(docs, model).collect()
+    assert [(row.key, row.secrets) for row in scanned] == [("mine", spans)] * 2
 
 
 def test_masking_replaces_overlapping_spans_once_and_leaves_the_rest(spark, model):

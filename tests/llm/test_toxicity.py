@@ -83,11 +83,8 @@ def test_without_examples_every_score_is_one_half(spark):
 
 def test_the_query_finds_held_out_toxic_documents(spark):
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
-    cases = rows(
-        scored.join(
-            read_table(spark, data_dir("sf0.1"), "labels"), "doc_id"
-        ).select("toxic", "predicted")
-    )
+    labels = read_table(spark, data_dir("sf0.1"), "labels")
+    cases = rows(scored.join(labels, "doc_id").select("toxic", "predicted"))
     caught = cases.count((1, 1))
     assert caught / (caught + cases.count((1, 0))) > 0.88
     assert caught / (caught + cases.count((0, 1))) > 0.95

@@ -83,9 +83,8 @@ def test_both_derivatives_point_to_the_response_and_keep_its_headers_and_digests
 
     summary = json.loads(summary)
     head, _, block = source.partition(b"\r\n\r\n")
-    assert [
-        "{name}: {value}".format(**f) for f in summary["warc_headers"]
-    ] == head.decode().split("\r\n")[1:]
+    spelled = ["{name}: {value}".format(**field) for field in summary["warc_headers"]]
+    assert spelled == head.decode().split("\r\n")[1:]
     assert [field["value"] for field in summary["http_headers"]] == [
         "text/html", "a=1", "b=2; path=/"
     ]
@@ -157,9 +156,8 @@ def test_archives_come_back_byte_for_byte(spark, tmp_path):
         b"".join(gzip.compress(one + b"\r\n\r\n") for one in records)
     )
     for path in ("own", "crawl.warc.gz"):
-        assert sorted(
-            row.record for row in read_records(spark, str(tmp_path / path)).collect()
-        ) == sorted(records)
+        read = read_records(spark, str(tmp_path / path)).collect()
+        assert sorted(row.record for row in read) == sorted(records)
 
 
 def test_an_uncompressed_archive_is_refused_and_not_skipped(spark, tmp_path):
