@@ -29,10 +29,8 @@ _PREPARED_COLUMNS = {
 
 @dataclass(frozen=True)
 class Prepared:
-    """The two tables as written, and how many facilities they hold."""
+    """How many facilities were written. ``read_prepared`` gives the tables themselves."""
 
-    hospitals: DataFrame
-    measures: DataFrame
     facilities: int
     rated: int
     top_rated: int
@@ -49,19 +47,20 @@ def prepare(spark: SparkSession, register_csv: str, output_dir: str) -> Prepared
         counts = facilities.agg(
             F.count("*"), F.count("overall_rating"), F.count_if("is_top_rated")
         ).first()
-        writes = [partial(output.export_csv, *part) for part in register.split(facilities).items()]
-        hospitals, measures = run_together(spark, writes)
+        writes = [partial(output.write_csv, *part) for part in register.split(facilities).items()]
+        run_together(spark, writes)
     log.info("wrote %d facilities: %d rated, %d top-rated", *counts)
-    return Prepared(hospitals, measures, *counts)
+    return Prepared(*counts)
 
 
 def read_prepared(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ``hospitals`` and ``measures`` that ``prepare`` wrote to a folder."""
     prepared = OutputFolder(spark, folder)
-    return {
-        name: read_written_csv(spark, prepared.csv_path(name), ", ".join(columns))
+    reads = [
+        partial(read_written_csv, spark, prepared.csv_path(name), ", ".join(columns))
         for name, columns in _PREPARED_COLUMNS.items()
-    }
+    ]
+    return dict(zip(_PREPARED_COLUMNS, run_together(spark, reads), strict=True))
 
 
 def run_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

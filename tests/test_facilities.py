@@ -19,10 +19,11 @@ def test_the_prepared_tables_and_their_dashboard_match_the_sql(spark, awkward_di
     lines = read_table(spark, awkward_dir, "facility_file").repartitionByRange(4, LINE_NO)
     landing.write_csv("register", lines.sortWithinPartitions(LINE_NO).drop(LINE_NO))
     for _ in range(2):
-        prepared = jobs.prepare(spark, landing.csv_path("register"), str(tmp_path))
+        jobs.prepare(spark, landing.csv_path("register"), str(tmp_path))
 
-    assert (len(prepared.hospitals.columns), len(prepared.measures.columns)) == (14, 6)
-    joined = register.relate(prepared.hospitals, prepared.measures)
+    hospitals, measures = jobs.read_prepared(spark, str(tmp_path)).values()
+    assert (len(hospitals.columns), len(measures.columns)) == (14, 6)
+    joined = register.relate(hospitals, measures)
     assert_matches_sql(joined, sql.FACILITY_CLEAN, awkward_dir)
     dashboard = jobs.run_dashboard(spark, str(tmp_path), str(tmp_path))
     assert_matches_sql(dashboard, sql.FACILITY_DASHBOARD, awkward_dir)
@@ -40,7 +41,8 @@ def test_headings_written_for_people_are_understood(spark, tmp_path, mark):
     prepared = jobs.prepare(spark, landed, str(tmp_path))
     assert (prepared.facilities, prepared.rated, prepared.top_rated) == (2, 1, 1)
     shown = ("facility_id", "facility_name", "city", "state", "zip_code", "is_top_rated")
-    assert sorted(rows(prepared.hospitals.select(*shown))) == [
+    hospitals = jobs.read_prepared(spark, str(tmp_path))["hospitals"]
+    assert sorted(rows(hospitals.select(*shown))) == [
         ("007", "First", "Town", "NA", "00501", True),
         ("008", "", None, None, None, False),
     ]
