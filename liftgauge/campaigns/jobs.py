@@ -65,15 +65,16 @@ def write_report(lines: DataFrame, output: OutputFolder, source_name: str) -> di
     monthly = checkpoint(roll_up(lines))
     kpis = checkpoint(campaign_kpis(monthly))
     row_count = overall(monthly, F.zeroifnull(F.sum("row_count")))
+    sections = {
+        "channels": summaries.channel_summary(monthly),
+        "segments": summaries.segment_summary(monthly),
+        "trend": summaries.monthly_trend(monthly),
+        "performers": summaries.top_bottom_performers(monthly),
+    }
     return output.write_tables(
         {
             "kpis": kpi_table(kpis),
-            "channels": summaries.channel_summary(monthly).withColumn("roas_band", roas_band()),
-            "segments": summaries.segment_summary(monthly).withColumn("roas_band", roas_band()),
-            "trend": summaries.monthly_trend(monthly).withColumn("roas_band", roas_band()),
-            "performers": summaries.top_bottom_performers(monthly).withColumn(
-                "roas_band", roas_band()
-            ),
+            **{name: rows.withColumn("roas_band", roas_band()) for name, rows in sections.items()},
             "cover": kpis.select(
                 F.lit(source_name).alias("source_name"), row_count.alias("row_count"), "*"
             ),

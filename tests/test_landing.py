@@ -207,9 +207,8 @@ def test_a_refused_file_leaves_no_record_and_is_listed(spark, tmp_path):
     assert rows(loaded.select("day", "cells")) == [
         (date(2025, 1, 2), {"n": "1"}), (None, {"n": "2"})
     ]
-    assert rows(
-        read_table(spark, str(tmp_path), "records_refused").orderBy("file_id").drop("file_id")
-    ) == [
+    refused = read_table(spark, str(tmp_path), "records_refused")
+    assert rows(refused.orderBy("file_id").drop("file_id")) == [
         ("unreadable dates", "day", 1),
         ("missing columns: day", None, None),
         ("broken quoting", None, None),
