@@ -5,13 +5,17 @@ belongs to its user's next sale. That is looked up within each hour first, and o
 that an hour leaves open meet the user's other hours, so one user may hold much of the table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import hour_start
 from liftgauge.functions.numbers import finite
+from liftgauge.functions.rates import safe_divide
 
 SALE_EVENT = "purchase"
+WINDOW_DAYS = (1, 3, 7, 14, 30)
 
 
 def attribute_revenue(events: DataFrame, sale_event: str = SALE_EVENT) -> DataFrame:
@@ -52,6 +56,36 @@ def attribute_revenue(events: DataFrame, sale_event: str = SALE_EVENT) -> DataFr
     )
 
 
+def sale_lags(
+    events: DataFrame, window_days: Sequence[int] = WINDOW_DAYS, sale_event: str = SALE_EVENT
+) -> DataFrame:
+    """Per opening channel and window: the sales that closed so soon after their first touch.
+
+    This shows how much of a channel's credit each attribution window would keep. Sales and touches
+    are those of ``attribute_revenue``; a sale without touches has no lag and is left out.
+    """
+    lag = F.col("sale_ts") - F.col("first.ts")
+
+    def within(days: int) -> Column:
+        in_time = lag <= F.make_dt_interval(F.lit(days))
+        return F.struct(
+            F.lit(days).alias("window_days"),
+            F.count_if(in_time).alias("sales_within"),
+            F.zeroifnull(F.sum(F.when(in_time, F.col("revenue")))).alias("revenue_within"),
+        )
+
+    return (
+        _with_sale(_moments(events, sale_event))
+        .groupBy("user_id", "sale_ts")
+        .agg(*_pooled())
+        .where(F.col("first").isNotNull())
+        .groupBy(F.col("first.channel").alias("channel"))
+        .agg(F.count("*").alias("sales"), F.array(*map(within, window_days)).alias("windows"))
+        .select("channel", "sales", F.inline("windows"))
+        .withColumn("share_within", safe_divide("sales_within", "sales"))
+    )
+
+
 def _moments(events: DataFrame, sale_event: str) -> DataFrame:
     """Events pooled by user, time and channel. The rows of sales have a null channel."""
     is_touch = F.col("event_type") != sale_event

@@ -85,6 +85,11 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_revenue(read_table(spark, data_dir, "events"))
 
 
+def sale_lag_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the sales that each channel opened closed within 1 to 30 days."""
+    return attribution.sale_lags(read_table(spark, data_dir, "events"))
+
+
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed campaign files into one typed table, and list those that were rejected."""
     output = OutputFolder(spark, new_run_folder(spark, "campaign-load"))

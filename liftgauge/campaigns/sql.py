@@ -130,8 +130,7 @@ SELECT channel, segment, roas, slope AS elasticity, slope * roas AS marginal_roa
 FROM {_FITS} WHERE fitted
 """
 
-MULTI_TOUCH_ATTRIBUTION = """
-WITH known AS (
+_SALES_AND_TOUCHES = """known AS (
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
 ), sales AS (
     SELECT user_id, ts AS sold, coalesce(sum(value) FILTER (isfinite(value)), 0) AS revenue
@@ -140,7 +139,10 @@ WITH known AS (
     SELECT user_id, ts, event_id, event_type AS channel,
            (SELECT min(sold) FROM sales WHERE sales.user_id = known.user_id AND sold >= ts) AS sold
     FROM known WHERE event_type <> 'purchase'
-), paths AS (
+)"""
+
+MULTI_TOUCH_ATTRIBUTION = f"""
+WITH {_SALES_AND_TOUCHES}, paths AS (
     SELECT user_id, sold, channel, revenue, row_number() OVER path AS place,
            count(*) OVER path AS steps, last(channel) OVER path AS closer
     FROM sales LEFT JOIN touches USING (user_id, sold)
@@ -154,3 +156,16 @@ SELECT channel, count(DISTINCT (user_id, sold)) AS sales_touched,
        sum(revenue / steps) AS linear_revenue
 FROM paths GROUP BY channel
 """
+
+SALE_LAG_BY_CHANNEL = f"""
+WITH {_SALES_AND_TOUCHES}, openers AS (
+    FROM sales JOIN touches USING (user_id, sold)
+    QUALIFY row_number() OVER (PARTITION BY user_id, sold ORDER BY ts, event_id, channel) = 1
+), trials AS (
+    SELECT channel, window_days, revenue, sold <= ts + to_days(window_days) AS in_time
+    FROM openers, (VALUES (1), (3), (7), (14), (30)) windows(window_days)
+)
+SELECT channel, count(*) AS sales, window_days, count(*) FILTER (in_time) AS sales_within,
+       sum(if(in_time, revenue, 0)) AS revenue_within, avg(in_time::INT) AS share_within
+FROM trials GROUP BY channel, window_days
+"""

@@ -12,6 +12,7 @@ from liftgauge.mailing import (
     affinity,
     audience,
     estimates,
+    fatigue,
     funnels,
     growth,
     hygiene,
@@ -192,6 +193,11 @@ def audience_adjusted_open_rate(spark: SparkSession, data_dir: str) -> DataFrame
     return affinity.audience_adjusted_open_rate(_emails(spark, data_dir))
 
 
+def send_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel by how many emails the recipient had in the week before."""
+    return fatigue.send_fatigue(_emails(spark, data_dir), _sends(spark, data_dir))
+
+
 def open_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of an open for each recent email, learned from the earlier ones."""
     return jobs.score_opens(spark, data_dir, new_run_folder(spark, "open-scores"))

@@ -281,3 +281,15 @@ SELECT source, count(*) AS win_back_subscribers, count(*) FILTER (won) AS won_ba
        {_percent("won_back", "win_back_subscribers")} AS won_back_pct
 FROM people GROUP BY ROLLUP (source)
 """
+
+SEND_FATIGUE = f"""
+WITH mail AS (FROM {_CAMPAIGN_MAIL}), pressed AS (
+    SELECT opened, clicked, avg(opened) OVER (PARTITION BY subscriber_id) AS own_rate,
+           (SELECT count(*) FROM mail AS earlier WHERE earlier.subscriber_id = mail.subscriber_id
+            AND mail.send_date - earlier.send_date BETWEEN 1 AND 7) AS recent_emails
+    FROM mail
+)
+SELECT recent_emails, {_SENT}, {_OPENS}, {_CLICKS},
+       sum(opened) / nullif(sum(own_rate), 0) AS open_index, {_RATES}
+FROM pressed GROUP BY recent_emails
+"""

@@ -107,6 +107,38 @@ def test_a_send_to_the_keen_is_marked_down(spark, tmp_path):
     assert (wide, narrow) == pytest.approx((1 / 2, 3 / 4), abs=0.01)
 
 
+def test_send_fatigue_counts_the_seven_days_before_a_send(spark, tmp_path):
+    days = [date(2026, 1, day) for day in (1, 1, 8, 16)]
+    keen = [(0, 0, 1, 1), (1, 0, 1, 0), (2, 0, 0, 0), (3, 0, 1, 0)]
+    other, of_unknown_send = [(0, 1, 0, 0), (2, 1, 1, 0)], (-1, 1, 1, 1)
+    people = [(date(2025, 1, 1), "Organic", "active")] * 2
+    folder = email_folder(spark, tmp_path, people, days, [*keen, *other, of_unknown_send])
+    assert_same_rows(
+        rows(mailing.send_fatigue(spark, folder)),
+        [
+            (0, 4, 3, 1, 3 / (3 * 0.75 + 0.5), 75.0, 25.0, 33.3),
+            (1, 1, 1, 0, 1 / 0.5, 100.0, 0.0, 0.0),
+            (2, 1, 0, 0, 0.0, 0.0, 0.0, None),
+        ],
+    )
+
+
+def test_a_sale_lags_from_the_first_touch_since_the_sale_before(spark, tmp_path):
+    steps = [(1, 0, "view", 9.0), (1, 20, "click", 9.0), (1, 24, "purchase", 10.0)]
+    steps += [(1, 30, "view", 9.0), (1, 55, "purchase", 5.0), (1, 60, "click", 9.0)]
+    steps += [(2, 0, "purchase", 7.0), (2, 1, "click", 9.0), (2, 400, "purchase", None)]
+    records = [
+        (key, user, datetime(2026, 3, 7, 12) + timedelta(hours=hour), *event)
+        for key, (user, hour, *event) in enumerate(steps)
+    ]
+    schema = "event_id bigint, user_id bigint, ts timestamp_ntz, event_type string, value double"
+    folder = store(tmp_path, {"events": small_table(spark, records, schema)})
+    expected = [("view", 2, 1, 1, 10.0, 0.5), ("click", 1, 30, 1, 0.0, 1.0)]
+    expected += [("view", 2, days, 2, 15.0, 1.0) for days in (3, 7, 14, 30)]
+    expected += [("click", 1, days, 0, 0.0, 0.0) for days in (1, 3, 7, 14)]
+    assert_same_rows(rows(campaigns.sale_lag_by_channel(spark, folder)), expected)
+
+
 def test_lift_year_over_year(spark, tmp_path):
     videos = [("2024-11-01", 100, 2.0), ("2024-11-30", 300, 6.0), ("2025-11-15", 50, 7.5)]
     videos += [("2024-09-01", 10, 1.0), ("2025-09-01", 10, 9.0), ("2025-12-01", 10, 3.0)]
