@@ -15,6 +15,9 @@ of the same name. A null text counts as empty, and texts are always read whole.
 ``packing``                fills fixed-size training sequences with tokenised documents
 ``substring_dedup``        removes every later copy of a long passage
 ``jaccard_join``           groups documents whose word shingles largely agree
+``filter_audit``           shows what each filter removes, in every order of applying them
+``token_counts``           counts the tokens of a byte-level BPE tokenizer
+``spelling``               groups rare spellings under the frequent words one edit away
 =========================  ===================================================================
 """
 

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from liftgauge.llm import (
     decontamination,
+    filter_audit,
     jaccard_join,
     licenses,
     packing,
     quality_classifier,
     quality_rules,
     secret_scan,
+    spelling,
     substring_dedup,
+    token_counts,
     toxicity,
 )
 from liftgauge.llm.batches import spread, text_bytes
@@ -113,6 +116,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(docs, shingle_words=4, min_percent=85)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five standard filters removes in each of their 120 orders."""
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, filter_audit.standard_filters(), labels)
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and in tokens, and whether it has more than 512 of those."""
+    counter = token_counts.load_counter(spark)
+    counted = token_counts.count_tokens(_documents(spark, data_dir), counter, limit=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring long word, with the far more frequent one that it is a slip of, if any."""
+    return spelling.group_spellings(spelling.words_of(_documents(spark, data_dir)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -25,6 +25,8 @@ _SPLIT = (
 # Bytes that can start a white-space character in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The vocabulary spells unprintable bytes with the characters from U+0100 on.
+_SPELLING = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
 
 
 @dataclass(frozen=True)
@@ -41,22 +43,14 @@ class ByteTokenizer:
     def from_json(cls, definition: str) -> "ByteTokenizer":
         """Read the JSON that ``tokenizers`` saves. It must describe plain byte-level BPE."""
         parts = json.loads(definition)
-        model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+        require_byte_level(parts)
+        model = parts["model"]
         merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"]]
-        if (
-            (splitter.get("type"), splitter.get("use_regex", True)) != ("ByteLevel", True)
-            or splitter.get("add_prefix_space")
-            or parts.get("normalizer")
-            or None in merged
-            or merged != sorted(merged)
-        ):
+        if None in merged or merged != sorted(merged):
             raise ValueError("the tokenizer must be plain byte-level BPE with ids in merge order")
         special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        # The vocabulary spells unprintable bytes with the characters from U+0100 on.
-        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        spelling = dict(enumerate(unprintable, 0x100))
         ranks = {
-            token.translate(spelling).encode("latin-1"): rank
+            token_bytes(token): rank
             for token, rank in model["vocab"].items()
             if token not in special
         }
@@ -120,7 +114,12 @@ class ByteTokenizer:
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> ByteTokenizer:
-    """Read a tokenizer from any path that Spark can reach. It travels to the tasks with their code.
+    """Read a tokenizer by ``read_definition``. It travels to the tasks with their code."""
+    return ByteTokenizer.from_json(read_definition(spark, path))
+
+
+def read_definition(spark: SparkSession, path: str | None = None) -> str:
+    """The JSON of a tokenizer, from any path that Spark can reach.
 
     The default is ``DEFAULT_FILE`` in the local folder that the variable TOKENIZER_DIR names.
     """
@@ -128,4 +127,20 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> ByteTokenize
         if "TOKENIZER_DIR" not in os.environ:
             raise InputError("give the path of a tokenizer, or set TOKENIZER_DIR")
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_FILE}"
-    return ByteTokenizer.from_json(storage.read_text(spark, path))
+    return storage.read_text(spark, path)
+
+
+def require_byte_level(definition: dict) -> None:
+    """Raise unless texts reach the merges as they are, cut in the usual byte-level way."""
+    splitter = definition.get("pre_tokenizer") or {}
+    if (
+        (splitter.get("type"), splitter.get("use_regex", True)) != ("ByteLevel", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+    ):
+        raise ValueError("the tokenizer must be plain byte-level BPE")
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_SPELLING).encode("latin-1")
