@@ -1,4 +1,4 @@
-"""Errors that a job raises when it refuses its input."""
+"""Errors that a job raises when it refuses its input or gives up."""
 
 from collections.abc import Sequence
 
@@ -13,3 +13,7 @@ class MissingColumnsError(InputError):
     def __init__(self, missing: Sequence[str]):
         super().__init__(f"required columns are absent: {', '.join(missing)}")
         self.missing = list(missing)
+
+
+class TimeLimitError(TimeoutError):
+    """A step was cancelled because it ran for longer than its caller allowed."""

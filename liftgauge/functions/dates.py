@@ -1,5 +1,6 @@
 """Calendar helpers. None of them depends on the session's time zone."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -7,13 +8,29 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.text import PADDING
 
+# The spellings that a column's format is inferred among, in order of preference.
+DATE_FORMATS = (
+    "yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "yyyy/M/d", "yyyyMMdd", "MMM d, yyyy",
+    "d MMM yyyy",
+)
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MMM": f"(?<month>(?i:{'|'.join(MONTH_NAMES)}))",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+}
+_TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d.*+"
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MIXED_DAY = (
     rf"(?s)\A{PADDING}"
     r"(?:(?!0000)(\d{4})([-/])(\d\d?)\2(\d\d?)"
     r"|(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
     r"|(?!0000)(\d{4})(\d\d)(\d\d))"
-    rf"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d.*+|{PADDING})\z"
+    rf"(?:{_TIME}|{PADDING})\z"
 )
 
 
@@ -36,6 +53,22 @@ def mixed_date(text: Column) -> Column:
     return F.when(text.rlike(_MIXED_DAY), iso.try_cast("date"))
 
 
+def formatted_date(text: Column, pattern: str, *, with_time: bool = False) -> Column:
+    """The real day that the text spells in one of ``DATE_FORMATS``, padding aside; else null.
+
+    ``with_time`` also lets a time of day follow. Unlike ``to_date``, this depends on no setting.
+    """
+    spelling = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]], re.escape(pattern))
+    ending = f"(?:{_TIME}|{PADDING})" if with_time else PADDING
+    whole = rf"(?s)\A{PADDING}{spelling}{ending}\z"
+    iso = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+    if "MMM" in pattern:
+        place = len("yyyy-") + 1
+        month = F.find_in_set(F.lower(iso.substr(place, 3)), F.lit(",".join(MONTH_NAMES)))
+        iso = F.overlay(iso, month.cast("string"), place, 3)
+    return F.when(text.rlike(whole), iso.try_cast("date"))
+
+
 def as_iso(text: Column, pattern: str) -> Column:
     """Respell a date that fits a Spark pattern, such as ``MMM d, yyyy``; keep any other text."""
     return F.coalesce(F.try_to_date(text, pattern).cast("string"), text)

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from liftgauge.functions.text import PADDING
+from liftgauge.functions.text import PADDING, strip
 
 # Marks that dress a number up without changing that it is one.
 DECORATIONS = ("$", ",", "%")
@@ -53,6 +53,12 @@ def looks_numeric(text: Column) -> Column:
     return text.isNotNull() & ~is_word & (is_digits | spelled)
 
 
+def dressed_number(text: Column) -> Column:
+    """The double that a cell spells if it ``looks_numeric``; else null. A ``%`` does not scale it."""
+    bare = strip(F.translate(text, "".join(DECORATIONS) + "_", ""))
+    return F.when(looks_numeric(text), bare.try_cast("double"))
+
+
 def plain_number(text: Column) -> Column:
     """The double that an undecorated number or infinity spells; null for any other text."""
     spelled = text.rlike(rf"\A\s*+[+-]?(?:{_DECIMAL}|(?i:inf|infinity))\s*+\z")

@@ -1,6 +1,6 @@
 """White space, and the ways in which exports spell "no value"."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, each lengthened by underscores until no earlier one equals it in any case."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.casefold() in taken:
+            name += "_"
+        taken[name.casefold()] = name
+    return list(taken.values())
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends. Spark's ``trim`` removes only plain spaces."""
     is_tidy = _starts_visibly(text) & _starts_visibly(text.substr(-1, 1))

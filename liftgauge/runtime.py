@@ -14,16 +14,17 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from liftgauge.errors import InputError
+from liftgauge.errors import InputError, TimeLimitError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What one step of a job can raise while the session itself stays usable.
-STEP_ERRORS = (InputError, PySparkException, Py4JJavaError)
+STEP_ERRORS = (InputError, TimeLimitError, PySparkException, Py4JJavaError)
 
 _CONCURRENT_ACTIONS = 8
+_CANCEL_EVERY_SECONDS = 0.2
 _SETTINGS_LOCK = threading.Lock()
 
 Result = TypeVar("Result")
@@ -88,14 +89,56 @@ def stored(table: DataFrame, label: str, release_shuffles: bool = False) -> Data
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session with views and settings of its own: those of ``spark`` as of now, and these."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        # Keys that are not Spark's own are for file systems, such as their credentials.
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or key[:6] != "spark."):
+            session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Once the block has run so long, cancel its jobs and no others, and raise ``TimeLimitError``."""
+    context, tag = spark.sparkContext, f"liftgauge-{uuid.uuid4().hex}"
+    finished, overdue = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query is a series of jobs, and the limit may fall between two of them.
+        while not finished.wait(_CANCEL_EVERY_SECONDS if overdue.is_set() else seconds):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    except STEP_ERRORS:
+        if not overdue.is_set():
+            raise
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)
+    if overdue.is_set():
+        raise TimeLimitError(f"cancelled at the time limit of {seconds:g} seconds")
 
 
 @contextmanager

@@ -4,12 +4,17 @@ import csv
 import io
 import math
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pandas._libs.parsers import STR_NA_VALUES
 
 AD_COLUMNS = "date channel segment spend impressions clicks conversions revenue".split()
+DATE_FORMATS = {
+    "yyyy-M-d": "%Y-%m-%d", "M/d/yyyy": "%m/%d/%Y", "d/M/yyyy": "%d/%m/%Y", "d.M.yyyy": "%d.%m.%Y",
+    "yyyy/M/d": "%Y/%m/%d", "yyyyMMdd": "%Y%m%d", "MMM d, yyyy": "%b %d, %Y",
+    "d MMM yyyy": "%d %b %Y",
+}
 
 
 def is_missing(cell: str | None) -> bool:
@@ -119,6 +124,65 @@ def gate_decision(content: str) -> tuple[str, int, int | None, int]:
     return "PASS", 0, size, size
 
 
+def column_profile(cells: list[str | None]) -> tuple[str, int, int, float | None]:
+    """A column's narrowest type, its rows, its filled cells and the total of its finite numbers."""
+    filled = [cell for cell in cells if cell is not None]
+    tests = {
+        "bigint": lambda cell: whole_number(cell) is not None and not set(cell) & set(".eE"),
+        "double": lambda cell: plain_number(cell) is not None,
+        "boolean": lambda cell: cell.lower() in ("true", "false"),
+    }
+    kind = next((name for name, fits in tests.items() if filled and all(map(fits, filled))), "string")
+    numbers = map(float, filled) if kind in ("bigint", "double") else ()
+    finite = list(filter(math.isfinite, numbers))
+    return kind, len(cells), len(filled), math.fsum(finite) if finite else None
+
+
+def inferred_columns(contents: dict[int, str]) -> list[tuple]:
+    """The ``column_profile`` of each column of each readable file and, under None, of them all."""
+    files = {key: parsed for key, text in contents.items() if (parsed := parse_csv(text))}
+    named = {
+        key: (header, [dict(zip(header, record, strict=True)) for record in records])
+        for key, (header, records) in files.items()
+    }
+    titles = {title for header, _ in named.values() for title in header}
+    named[None] = titles, [record for _, records in named.values() for record in records]
+    return [
+        (key, title, *column_profile([record.get(title) for record in records]))
+        for key, (header, records) in named.items()
+        for title in header
+    ]
+
+
+def date_readings(cell: str) -> list[date | None]:
+    """The day that each of ``DATE_FORMATS`` reads in a cell."""
+
+    def read(text, form):
+        # Python alone would also take runs of spaces, other digits and fewer than eight bare ones.
+        if not text.isascii() or " ".join(text.split()) != text or len(text) < 8:
+            return None
+        try:
+            return datetime.strptime(text, form).date()
+        except ValueError:
+            return None
+
+    return [read(cell.strip(), form) for form in DATE_FORMATS.values()]
+
+
+def date_vote(cells: list[str | None]) -> tuple:
+    """A column's format, unread cells, status, rows loaded, and first and last date."""
+    voters = [cell for cell in cells if not is_missing(cell) and cell not in STR_NA_VALUES]
+    known = {cell: date_readings(cell) for cell in set(voters)}
+    readings = [[known[cell][place] for cell in voters] for place in range(len(DATE_FORMATS))]
+    winner = min(readings, key=lambda days: days.count(None))
+    pattern = list(DATE_FORMATS)[readings.index(winner)] if any(winner) else None
+    if None in winner:
+        return pattern, winner.count(None), "unreadable", 0, None, None
+    if any(None not in days and days != winner for days in readings):
+        return pattern, 0, "ambiguous", 0, None, None
+    return pattern, 0, "loaded", len(cells), min(winner, default=None), max(winner, default=None)
+
+
 def components(edges: list[tuple]) -> dict:
     """The lowest node that each node is connected to."""
     groups: dict = {}

@@ -45,6 +45,11 @@ def write_file(path: Path, text: str) -> str:
     return str(path)
 
 
+def files_under(folder: Path) -> set[tuple[str, int]]:
+    """The path and the time of the last change of every file."""
+    return {(str(path), path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
 def failing(result: DataFrame) -> DataFrame:
     """The same table, except that any task computing it fails."""
     return result.where(F.assert_true(F.rand() + 1 < 0, "made to fail").isNull())

@@ -37,3 +37,12 @@ def test_concurrent_actions_keep_their_order_and_the_job_description(spark):
     finally:
         spark.sparkContext.setJobDescription(None)
     assert results == [(number, "nightly") for number in range(12)]
+
+
+def test_a_side_session_takes_over_the_settings_as_they_were(spark):
+    runtime.shared_folder(spark)
+    with runtime.configured(spark, {"spark.sql.shuffle.partitions": "3", "fs.made.up": "key"}):
+        side = runtime.side_session(spark, {"spark.sql.ansi.enabled": False})
+    keys = ("spark.sql.shuffle.partitions", "fs.made.up", "spark.sql.ansi.enabled")
+    assert [side.conf.get(key) for key in keys] == ["3", "key", "false"]
+    assert [spark.conf.get(key, None) for key in keys] == ["8", None, None]
