@@ -1,7 +1,7 @@
 """The folder into which a job writes its named results."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from liftgauge.runtime import run_together
 from liftgauge.sources import storage
 from liftgauge.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from liftgauge.sources.tables import small_table, table_path
+from liftgauge.sources.versions import Version, VersionedStore
 
 
 class OutputFolder:
@@ -27,6 +28,8 @@ class OutputFolder:
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Store ``<name>.parquet`` and return the stored table."""
         path = self._apart_from_inputs(table_path(self.path, name))
+        if name in self._published.entries:
+            raise InputError(f"{self.path} has a published table {name}, which would hide this one")
         table.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(table.schema).parquet(path)
 
@@ -37,6 +40,16 @@ class OutputFolder:
         writes = [partial(self.write_table, name, table) for name, table in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
+    def publish_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store tables that belong together as the folder's next version, and return them.
+
+        Until all are written, and for good if one fails, readers get the whole earlier set.
+        """
+        with VersionedStore(self.spark, self.path).draft() as draft:
+            run_together(self.spark, [partial(draft.write, *table) for table in tables.items()])
+        self._published = draft
+        return {name: draft.table(name) for name in tables}
+
     def withdraw(self, name: str) -> None:
         """Empty a table of an earlier run, if there is one, so that it cannot pass for current."""
         path = table_path(self.path, name)
@@ -68,6 +81,10 @@ class OutputFolder:
         storage.write_text(self.spark, path, text)
         return path
 
+    @cached_property
+    def _published(self) -> Version:
+        return VersionedStore(self.spark, self.path).open()
+
     def _apart_from_inputs(self, path: str) -> str:
         if self._holds_input(path):
             raise InputError(f"{path} holds an input of this job; choose another output folder")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,28 @@ def list_files(spark: SparkSession, path: str) -> list[FileStatus]:
     ]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it is absent."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and when it was modified; None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        return None
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at exactly this path."""
     system, location = _locate(spark, path)
@@ -86,6 +109,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that no reader sees in part: it gets its name when complete."""
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, unfinished, text)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, unfinished)[1], location):
+        raise InputError(f"{path} exists already or cannot be written")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Pass only one that this run has itself named and made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,24 @@
-"""The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of parts."""
+"""The input tables, and the data folders that hold them.
+
+A data folder holds a table either as ``<name>.parquet``, a file or a folder of parts, or in the
+versions that were published to it (see ``versions``).
+"""
 
 from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftgauge.errors import InputError
+from liftgauge.functions.text import column_named
+from liftgauge.operators.cleaning import require_columns
+from liftgauge.sources.layouts import MONTH, month_code
+from liftgauge.sources.versions import VersionedStore
 
 _ENGAGEMENT = (
     "engagement_id bigint, send_id bigint, subscriber_id bigint, opened int, clicked int, "
@@ -54,20 +64,65 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+class DataFolder:
+    """The tables of a data folder. Published ones all come from one version.
+
+    That is the one current when the folder is opened, unless ``version`` names an earlier one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.spark = spark
+        self.path = path
+        self.version = VersionedStore(spark, path).open(version)
+
+    def table(self, name: str) -> DataFrame:
+        """A published table as it was published, or else a plain one under any declared schema."""
+        if name in self.version.entries:
+            return self.version.table(name)
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        try:
+            return reader.parquet(table_path(self.path, name))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise InputError(f"table {name} is absent from {self.path}") from error
+            raise
+
+    def between(
+        self, name: str, column: str, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """The rows whose date or time in ``column`` falls on the days ``first`` through ``last``.
+
+        If the table is stored by the months of that column, no other month is opened.
+        """
+        moment, month = column_named(column), F.col(MONTH)
+        days, months = moment.isNotNull(), month.isNotNull()
+        if first:
+            days &= moment >= first
+            months &= month >= month_code(F.lit(first))
+        if last:
+            days &= moment < last + timedelta(1)
+            months &= month <= month_code(F.lit(last))
+        entry = self.version.entries.get(name)
+        is_monthly = entry is not None and entry.layout.months_of == column
+        return (self.version.table(name, months) if is_monthly else self.table(name)).where(days)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table under its declared schema, or under the stored one if none is declared."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    try:
-        return reader.parquet(table_path(folder, name))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"table {name} is absent from {folder}") from error
-        raise
+    """One table of a data folder."""
+    return DataFolder(spark, folder).table(name)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables of one data folder, by name."""
-    return {name: read_table(spark, folder, name) for name in names}
+    """Several tables of one data folder, by name, and never a mix of two versions."""
+    opened = DataFolder(spark, folder)
+    return {name: opened.table(name) for name in names}
+
+
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Just the declared columns of the table ``name``, in their order and types."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    columns = [F.col(field.name).cast(field.dataType) for field in schema]
+    return require_columns(rows, schema.names).select(columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
