@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.operators.membership import split_by_keys
 from liftgauge.runtime import checkpoint
 
 
@@ -23,15 +24,13 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Replace stored rows by their changed versions, nulls included, and add the new ones.
 
     Both tables have one row per key. The result has the stored table's columns and
-    ``merge_action``, which is ``inserted``, ``updated`` or ``kept``. While the changed keys are few
-    enough to broadcast, the stored table is scanned but not shuffled.
+    ``merge_action``, which is ``inserted``, ``updated`` or ``kept``. The stored table is scanned,
+    but what is shuffled follows the changes (see ``split_by_keys``).
     """
     keys, changes = list(keys), checkpoint(changes.select(stored.columns))
     count = changes.count()
-    changed_keys = broadcast_if_small(changes.select(keys), count)
-    kept = stored.join(changed_keys, keys, "left_anti").withColumn("merge_action", F.lit("kept"))
-    known = stored.join(changed_keys, keys, "left_semi").select(
-        *keys, F.lit("updated").alias("merge_action")
-    )
+    replaced, kept = split_by_keys(stored, changes.select(keys), count)
+    known = replaced.select(*keys, F.lit("updated").alias("merge_action"))
     applied = changes.join(broadcast_if_small(known, count), keys, "left")
+    kept = kept.withColumn("merge_action", F.lit("kept"))
     return kept.unionByName(applied.fillna({"merge_action": "inserted"}))

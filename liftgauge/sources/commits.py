@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftgauge.operators.joins import broadcast_if_small
+from liftgauge.operators.membership import split_by_keys
 from liftgauge.operators.merge import latest_per_key
 from liftgauge.operators.totals import union_all
 from liftgauge.sources import storage
@@ -101,11 +101,9 @@ class KeyedTable:
             return small_table(self._spark, [], self._schema.toDDL())
         if not pending:
             return snapshot.select(self._schema.names)
-        # Only the changed keys are resolved, so that few changes leave the snapshot unshuffled.
+        # Only the changed keys are resolved, so the rest of the snapshot is not shuffled.
         changes = self._changes.read(pending)
-        keys = broadcast_if_small(changes.select(self._keys), changes.count())
-        changed = snapshot.join(keys, self._keys, "left_semi")
-        untouched = snapshot.join(keys, self._keys, "left_anti")
+        changed, untouched = split_by_keys(snapshot, changes.select(self._keys), changes.count())
         return untouched.unionByName(self._latest(changed, changes)).select(self._schema.names)
 
     def upsert(self, version: int, rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftgauge.errors import MissingColumnsError
-from liftgauge.operators import cleaning, copies, joins, merge, sampling, totals
+from liftgauge.operators import cleaning, copies, joins, membership, merge, sampling, totals
 from liftgauge.operators.components import connected_components
 from liftgauge.runtime import configured
 from liftgauge.sources.tables import small_table
@@ -116,6 +116,26 @@ def test_an_upsert_replaces_values_even_with_nulls(spark, monkeypatch, broadcast
     )
 
 
+@pytest.mark.parametrize("most_blocks", [1, 8, membership.MOST_BLOCKS])
+def test_splitting_by_keys_is_exact_however_small_the_bloom_filter(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(membership, "MOST_BLOCKS", most_blocks)
+    records = [(number % 2_500 or None, "ab"[number % 2], number) for number in range(5_000)]
+    listed = [(number or None, "a") for number in range(0, 3_000, 3)]
+    table = small_table(spark, records, "id int, kind string, place int")
+    keys = small_table(spark, listed, "id bigint, kind string")
+    matched, others = membership.split_by_keys(table, keys, len(listed))
+    expected = {row for row in records if row[0] is not None and row[:2] in listed}
+    assert_same_rows(rows(matched), expected)
+    assert_same_rows(rows(others), set(records) - expected)
+
+
+def test_a_bloom_filter_of_the_usual_size_lets_few_other_rows_pass(spark):
+    blocks = 32_000 * membership.BITS_PER_KEY // 512
+    passed, _ = membership.sift(spark.range(1_032_000), spark.range(32_000), blocks)
+    assert 32_000 <= passed.count() < 32_000 + 2_000
+
+
 @pytest.mark.parametrize(("size", "count"), [(5, 5), (12, 3), (40, 3)])
 def test_distinct_draws_are_uniform_in_every_place(spark, size, count):
     trials = 8000

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftgauge.mailing import queries
+from liftgauge.operators import joins
+from liftgauge.operators.merge import upsert
 from liftgauge.quality.audit import audit_tables
 from liftgauge.quality.constraints import NotNull
 from liftgauge.runtime import configured
+from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.tables import read_table, read_tables
 from liftgauge.streaming.queries import stream_engagement_upsert
 from tests.helpers import data_dir, plan_of, row_traffic
@@ -57,6 +61,21 @@ def test_an_upsert_shuffles_the_feed_and_not_the_table(spark, query):
     assert 0 < rows["shuffled"] < 3 * feed < read_table(spark, data_dir(), "engagement").count() / 3
 
 
+def test_above_the_broadcast_limit_upserts_still_shuffle_in_proportion_to_the_feed(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    stored = spark.range(1_000_000).withColumn("note", F.lit(0))
+    feed = spark.range(500, 2_000_000, 1_000).withColumn("note", F.lit(1))
+    keyed = KeyedTable(spark, str(tmp_path), stored.schema, ["id"], initial=stored)
+    no_guessing = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, no_guessing), row_traffic(spark) as rows:
+        keyed.upsert(0, feed)
+        for merged in (upsert(stored, feed, ["id"]), keyed.read()):
+            assert merged.agg(F.count("*"), F.sum("note")).first() == (1_001_000, 2_000)
+    assert rows["shuffled"] < 2 * 6 * feed.count()
+
+
 @pytest.mark.parametrize(("name", "scans"), [("engagement", 2), ("video_export", 3)])
 def test_an_audit_scans_a_table_at_most_three_times(spark, name, scans):
     tables = read_tables(spark, data_dir(), [name])
