@@ -1,4 +1,4 @@
-"""The campaign jobs: load landed files, and turn ad lines into the five-section report."""
+"""The campaign jobs: load landed files, keep the history by month, and write the report."""
 
 from collections.abc import Mapping
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftgauge.campaigns import summaries
+from liftgauge.campaigns import history, summaries
 from liftgauge.campaigns.kpis import campaign_kpis, kpi_table
 from liftgauge.campaigns.metrics import roas_band, roll_up
 from liftgauge.operators.totals import overall, stack, union_all
 from liftgauge.runtime import checkpoint
-from liftgauge.sources.csv_files import read_strict_csv
+from liftgauge.sources.csv_files import lost_cells, read_strict_csv, require_nothing_lost
 from liftgauge.sources.landed_files import (
     list_deliveries,
     read_deliveries,
@@ -19,7 +19,7 @@ from liftgauge.sources.landed_files import (
     typed_records,
 )
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import SCHEMAS
+from liftgauge.sources.tables import SCHEMAS, read_table
 
 AD_LINES = SCHEMAS["campaign_rows"]
 
@@ -44,6 +44,16 @@ def load_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> DataF
     return load_files(read_deliveries(list_deliveries(spark, landing_dir)), output)
 
 
+def store_by_month(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Store ``campaign_rows`` by month, as the history that restated exports are applied to."""
+    return history.store_history(read_table(spark, data_dir, "campaign_rows"), store_dir)
+
+
+def reload_months(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+    """Replace the stored months that a folder of restated CSV files covers, and no others."""
+    return history.restate(read_deliveries(list_deliveries(spark, landing_dir)), store_dir)
+
+
 def run_report(
     spark: SparkSession, campaign_csv: str, output_dir: str, date_format: str | None = None
 ) -> DataFrame:
@@ -53,33 +63,17 @@ def run_report(
     cannot be read: leaving it out would falsify the totals.
     """
     lines = read_strict_csv(spark, campaign_csv, AD_LINES, date=date_format)
-    output = OutputFolder(spark, output_dir, inputs=[campaign_csv])
-    return digest(write_report(lines, output, campaign_csv.rstrip("/").rpartition("/")[2]))
+    monthly = require_nothing_lost(checkpoint(roll_up(lines, lost_cells(lines))), campaign_csv)
+    output = OutputFolder(spark, output_dir)
+    return digest(_publish_report(monthly, output, campaign_csv.rstrip("/").rpartition("/")[2]))
 
 
 def write_report(lines: DataFrame, output: OutputFolder, source_name: str) -> dict[str, DataFrame]:
-    """Write the five sections from a single scan of the ad lines, and return them as written.
+    """Publish the five sections as one version, from a single scan, and return them as written.
 
     A sixth table, ``cover``, is one row: the source's name and row count, and the KPIs as columns.
     """
-    monthly = checkpoint(roll_up(lines))
-    kpis = checkpoint(campaign_kpis(monthly))
-    row_count = overall(monthly, F.zeroifnull(F.sum("row_count")))
-    sections = {
-        "channels": summaries.channel_summary(monthly),
-        "segments": summaries.segment_summary(monthly),
-        "trend": summaries.monthly_trend(monthly),
-        "performers": summaries.top_bottom_performers(monthly),
-    }
-    return output.write_tables(
-        {
-            "kpis": kpi_table(kpis),
-            **{name: rows.withColumn("roas_band", roas_band()) for name, rows in sections.items()},
-            "cover": kpis.select(
-                F.lit(source_name).alias("source_name"), row_count.alias("row_count"), "*"
-            ),
-        }
-    )
+    return _publish_report(checkpoint(roll_up(lines)), output, source_name)
 
 
 def digest(report: Mapping[str, DataFrame]) -> DataFrame:
@@ -98,3 +92,25 @@ def digest(report: Mapping[str, DataFrame]) -> DataFrame:
     figures = ("spend", "revenue", "conversions", "roas", "roas_band")
     everything = union_all([stack("section", sections), performers])
     return everything.select("section", "channel", "segment", "month", *figures)
+
+
+def _publish_report(
+    monthly: DataFrame, output: OutputFolder, source_name: str
+) -> dict[str, DataFrame]:
+    kpis = checkpoint(campaign_kpis(monthly))
+    row_count = overall(monthly, F.zeroifnull(F.sum("row_count")))
+    sections = {
+        "channels": summaries.channel_summary(monthly),
+        "segments": summaries.segment_summary(monthly),
+        "trend": summaries.monthly_trend(monthly),
+        "performers": summaries.top_bottom_performers(monthly),
+    }
+    return output.publish_tables(
+        {
+            "kpis": kpi_table(kpis),
+            **{name: rows.withColumn("roas_band", roas_band()) for name, rows in sections.items()},
+            "cover": kpis.select(
+                F.lit(source_name).alias("source_name"), row_count.alias("row_count"), "*"
+            ),
+        }
+    )

@@ -27,13 +27,14 @@ RATIOS = {
 BREAK_EVEN_ROAS = 1
 
 
-def roll_up(lines: DataFrame) -> DataFrame:
+def roll_up(lines: DataFrame, *also: Column) -> DataFrame:
     """Ad lines condensed to one per month, channel and segment, with a ``row_count``.
 
     Every monthly or coarser summary is the same on these, so many can share a single scan.
+    ``also`` are further aggregates to take in it.
     """
     return lines.groupBy(month_start("date").alias("date"), "channel", "segment").agg(
-        *amount_sums(), F.count("*").alias("row_count")
+        *amount_sums(), F.count("*").alias("row_count"), *also
     )
 
 

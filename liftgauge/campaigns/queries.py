@@ -1,12 +1,14 @@
 """The campaign analyses, on a data folder that holds ``campaign_rows`` and ``campaign_files``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftgauge.campaigns import attribution, jobs, kpis, response, summaries
+from liftgauge.campaigns import attribution, history, jobs, kpis, response, summaries
 from liftgauge.operators.totals import stack
-from liftgauge.runtime import new_run_folder
+from liftgauge.runtime import new_run_folder, run_together
 from liftgauge.sources.landed_files import check_headers, read_contents
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table
@@ -96,6 +98,17 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_files(read_contents(read_table(spark, data_dir, "campaign_files")), output)
 
 
+def campaign_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ad lines by month, restate them from the landed files, and show what changed."""
+    store_dir = new_run_folder(spark, "campaign-history")
+    steps = [
+        partial(history.store_history, _lines(spark, data_dir), store_dir),
+        partial(read_contents, read_table(spark, data_dir, "campaign_files")),
+    ]
+    _, delivery = run_together(spark, steps)
+    return history.restate(delivery, store_dir)
+
+
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed campaign file, every required column that its header lacks."""
     files = read_table(spark, data_dir, "campaign_files")

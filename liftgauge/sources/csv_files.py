@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftgauge.errors import InputError
+from liftgauge.functions.cell_types import fitting_types, narrowest, read_as
 from liftgauge.functions.csv_text import cell_of, raw_fields, split_fields
-from liftgauge.functions.dates import as_iso, exact_date, mixed_date
+from liftgauge.functions.dates import as_iso, exact_date, formatted_date, mixed_date
 from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, is_missing, null_if_token
 from liftgauge.operators.cleaning import require_columns
-from liftgauge.runtime import stored
+from liftgauge.operators.date_vote import infer_date_format
 from liftgauge.sources.csv_scan import CsvScan, scan_csv, visible_path
 
 # Spark's defaults escape quotes with a backslash and trim cells on writing.
@@ -31,6 +32,11 @@ WRITE_OPTIONS = {
 POSITION = "_file_position"
 _RECORD_BITS = 38
 
+# In place of a date pattern, this has the column's own cells decide on one.
+INFER = "infer"
+# The struct that says, per column, how many cells of a row could not be read.
+LOST = "_lost"
+
 
 def read_text_csv(
     spark: SparkSession,
@@ -70,39 +76,65 @@ def read_text_csv(
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: str, **date_patterns: str | None
+    spark: SparkSession, path: str, schema: str | None = None, **date_patterns: str | None
 ) -> DataFrame:
     """Read the columns of ``schema``, found by name. Raises once, naming all that are absent.
 
-    Dates are ``yyyy-MM-dd``. A keyword gives a column a further pattern, as in ``day="M/d/yyyy"``.
+    Without a schema, every column gets the narrowest type that all of its cells fit, which takes
+    one more pass. Dates then stay text.
+
+    Dates are ``yyyy-MM-dd``. A keyword gives a column a further pattern, as in ``day="M/d/yyyy"``,
+    or has it inferred, as in ``day=INFER``. That raises if the column could be read in two ways.
     """
+    if schema is None:
+        return with_inferred_types(_respelled(read_text_csv(spark, path), date_patterns))
     fields = StructType.fromDDL(schema)
-    return _respelled(spark, path, fields, date_patterns).select(typed_cells(fields))
+    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+    return _respelled(text, date_patterns).select(typed_cells(fields))
+
+
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """A table of text with each column as the narrowest type that all of its cells fit."""
+    numbered = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
+    cells = list(map(F.col, numbered.columns))
+    kinds = numbered.agg(*(narrowest(F.bit_and(fitting_types(cell))) for cell in cells)).first()
+    return numbered.select(*map(read_as, cells, kinds)).toDF(*text.columns)
 
 
 def read_strict_csv(
     spark: SparkSession, path: str, schema: str, **date_patterns: str | None
 ) -> DataFrame:
-    """``read_typed_csv`` that loses no cell. Dates may have any spelling of ``mixed_date``.
+    """``read_typed_csv`` that marks in ``LOST`` each cell with a value that is not of its type.
 
-    Raises, naming the columns, if a cell is neither of its type nor a stand-in for no value.
+    Add up the marks by ``lost_cells`` in the first pass that you make anyway, and hand its result to
+    ``require_nothing_lost``. Unless their format is inferred, dates may have any spelling of
+    ``mixed_date``.
     """
     fields = StructType.fromDDL(schema)
-    cells = F.struct(*typed_cells(fields, mixed_date)).alias("_typed")
-    text = _respelled(spark, path, fields, date_patterns)
+    read_date = exact_date if INFER in date_patterns.values() else mixed_date
+    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+    cells = F.struct(*typed_cells(fields, read_date)).alias("_typed")
 
-    def if_lost(name: str) -> Column:
+    def is_lost(name: str) -> Column:
         has_value = ~is_missing(null_if_token(column_named(name)))
-        return F.when(F.col("_typed")[name].isNull() & has_value, name)
-
-    lost = F.array_compact(F.array(*map(if_lost, fields.names))).alias("lost")
-    typed = text.select(*map(column_named, fields.names), cells).select("_typed", lost)
-    typed = stored(typed, "typed")
-    losses = sorted(typed.select(F.explode("lost")).groupBy("col").count().collect())
-    if losses:
-        listed = ", ".join(f"{count} in {name}" for name, count in losses)
+        return (F.col("_typed")[name].isNull() & has_value).cast("int").alias(name)
+
+    both = _respelled(text, date_patterns).select(*map(column_named, fields.names), cells)
+    return both.select("_typed.*", F.struct(*map(is_lost, fields.names)).alias(LOST))
+
+
+def lost_cells(table: DataFrame) -> Column:
+    """An aggregate that adds up ``LOST``, under the same name."""
+    names = table.schema[LOST].dataType.names
+    return F.struct(*(F.sum(F.col(LOST)[name]).alias(name) for name in names)).alias(LOST)
+
+
+def require_nothing_lost(table: DataFrame, path: str) -> DataFrame:
+    """The table without ``LOST``. Raises, naming the columns, if that counts any cell."""
+    counts = table.agg(lost_cells(table)).first()[LOST].asDict()
+    if listed := ", ".join(f"{count} in {name}" for name, count in sorted(counts.items()) if count):
         raise InputError(f"{path} has cells that cannot be read: {listed}")
-    return typed.select("_typed.*")
+    return table.drop(LOST)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -128,25 +160,30 @@ def typed_cells(
     ]
 
 
-def _respelled(
-    spark: SparkSession, path: str, fields: StructType, date_patterns: Mapping[str, str | None]
-) -> DataFrame:
-    text = require_columns(read_text_csv(spark, path, null_tokens=()), fields.names)
+def _respelled(text: DataFrame, date_patterns: Mapping[str, str | None]) -> DataFrame:
+    def in_iso_form(name: str, pattern: str) -> Column:
+        cell = column_named(name)
+        if pattern != INFER:
+            return as_iso(cell, pattern)
+        if (inferred := infer_date_format(text, name)) is None:
+            return cell
+        return F.coalesce(formatted_date(cell, inferred, with_time=True).cast("string"), cell)
+
     patterns = {name: form for name, form in date_patterns.items() if form}
-    return text.withColumns({name: as_iso(F.col(name), form) for name, form in patterns.items()})
+    return text.withColumns({name: in_iso_form(name, form) for name, form in patterns.items()})
 
 
 def _header(scan: CsvScan, path: str) -> list[str]:
     """The column names exactly as the file spells them."""
     if broken := [file.path for file in scan.files if file.broken]:
         raise InputError(f"{broken[0]} has broken quoting")
-    first = scan.records.where("record_no = 0").select(split_fields(F.col("record"))).first()
-    if first is None:
+    names = scan.any_header()
+    if names is None:
         raise InputError(f"{path} has no header")
-    repeated = [name for name, count in Counter(first[0]).items() if count > 1]
+    repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
         raise InputError(f"the header of {path} repeats: {', '.join(map(repr, repeated))}")
-    return first[0]
+    return names
 
 
 def _refuse(reason: str) -> Column:

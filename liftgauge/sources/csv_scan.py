@@ -1,29 +1,38 @@
 """Cutting CSV files into records in parallel, whatever their size and although cells hold breaks.
 
-A split cannot see whether it starts inside quotes, so its lines are numbered and checked under both
-assumptions. One row per split then settles which holds: a split starts inside quotes exactly if an
-odd number of quotes precede it. Only the lines of multi-line records are shuffled, and only in
-files whose quoting is sound, so a stray quote never gathers the rest of its file in one task.
+A split cannot see whether it starts inside quotes. So a first pass counts and checks its lines under
+both assumptions, and one row per split settles which holds: a split starts inside quotes exactly if
+an odd number of quotes precede it. The records are then read from the files themselves, over the
+same byte ranges. Nothing is copied, and no line leaves the JVM.
+
+Only the lines of multi-line records are shuffled, and only in files whose quoting is sound, so a
+stray quote never gathers the rest of its file in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from liftgauge.functions.csv_text import has_odd_quotes, is_sound_line
+from liftgauge.functions.csv_text import has_odd_quotes, is_sound_line, split_fields
 from liftgauge.operators.joins import broadcast_if_small
-from liftgauge.runtime import new_run_folder, self_contained, stored
+from liftgauge.operators.totals import union_all
+from liftgauge.runtime import new_run_folder, side_session
 from liftgauge.sources import storage
 from liftgauge.sources.tables import small_table
 
+_LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+# The part of a monotonically increasing id that counts the rows of one task.
+_ROW_MASK = (1 << 33) - 1
+_SETTLED = (
+    "split bigint, first_row bigint, last_row bigint, inverted boolean, shift bigint, file_no bigint"
+)
+
 
 class ScannedFile(NamedTuple):
     """A file with any bytes, numbered in name order. ``broken`` is about its quoting."""
@@ -37,38 +46,62 @@ class ScannedFile(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvScan:
-    """Some files, and the ``records`` of those that are not broken.
+    """Some files, and the records of those that are not broken.
 
-    A record has its ``file_no``, a ``record_no`` with the header as 0, and its raw text,
-    ``record``.
+    The ``parts`` are the records of a single line and, if there are any, those of several.
     """
 
     files: list[ScannedFile]
-    records: DataFrame
+    parts: list[DataFrame]
+
+    @property
+    def records(self) -> DataFrame:
+        """Each record's ``file_no``, its ``record_no`` with the header as 0, and raw ``record``."""
+        return union_all(self.parts)
+
+    def any_header(self) -> list[str] | None:
+        """The names in the header of one of the files. This reads no more than it has to."""
+        for part in self.parts:
+            if found := part.where("record_no = 0").select(split_fields(F.col("record"))).first():
+                return found[0]
+        return None
+
+    def is_current(self) -> bool:
+        """Whether every file still has the size and time with which it was scanned."""
+        spark = self.parts[0].sparkSession
+        return all(storage.stamp(spark, file.path) == file[2:4] for file in self.files)
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str]) -> CsvScan:
-    """Read files, folders or globs once. Lines end in LF or CRLF; empty ones are no records."""
-    lines = stored(_numbered_lines(spark, paths), "csv-lines")
+    """Scan files, folders or globs. Lines end in LF or CRLF; empty ones are no records.
+
+    The files must stay as they are for as long as the records are in use.
+    """
+    lines = _numbered_lines(_with_fixed_splits(spark, frozenset(spark.conf.getAll.items())), paths)
     # This is one row per split: no more than Spark itself has listed in planning the scan.
     splits = _split_summaries(lines).collect()
     files, settled = _settle(splits)
-    starts = small_table(
-        spark, settled, "split bigint, file_no bigint, starts_inside boolean, earlier bigint"
+    starts = broadcast_if_small(small_table(spark, settled, _SETTLED), len(settled))
+
+    as_scanned = F.col("row").between(F.col("first_row"), F.col("last_row"))
+    changed = F.raise_error("a CSV file changed while it was read")
+    inside = F.col("flipped") != F.col("inverted")
+    begun = F.when(F.col("inverted"), F.col("begun_flipped")).otherwise(F.col("begun_unflipped"))
+    placed = (
+        starts.join(lines, "split", "right")
+        .where(F.when(as_scanned, F.col("file_no").isNotNull()).otherwise(changed))
+        .withColumn("record_no", F.col("shift") + begun - inside.cast("int"))
+        .withColumn("is_part", F.col("odd") | inside)
     )
-    begun = F.when(F.col("starts_inside"), F.col("begun_inside")).otherwise(F.col("begun_outside"))
-    placed = lines.join(broadcast_if_small(starts, len(settled)), "split").withColumns({
-        "record_no": F.col("earlier") + begun - 1,
-        "is_part": F.col("odd") | (F.col("flipped") != F.col("starts_inside")),
-    })
     key = ["file_no", "record_no"]
-    records = placed.where(~F.col("is_part") & F.col("filled")).select(*key, "line")
+    parts = [placed.where(~F.col("is_part") & F.col("filled"))]
     if any(split.flips for split in splits):
-        parts = F.sort_array(F.collect_list(F.struct("first_byte", "row", "line")))["line"]
-        records = records.union(placed.where("is_part").groupBy(key).agg(F.array_join(parts, "\n")))
+        in_order = F.sort_array(F.collect_list(F.struct("first_byte", "row", "line")))["line"]
+        joined = F.array_join(in_order, "\n").alias("line")
+        parts.append(placed.where("is_part").groupBy(key).agg(joined))
     text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line").endswith("\r"), text).otherwise(F.col("line"))
-    return CsvScan(files, records.select(*key, text.alias("record")))
+    return CsvScan(files, [part.select(*key, text.alias("record")) for part in parts])
 
 
 def visible_path(spark: SparkSession, path: str) -> str:
@@ -79,71 +112,92 @@ def visible_path(spark: SparkSession, path: str) -> str:
     return storage.copy(spark, path, f"{new_run_folder(spark, 'unhidden')}/copy{name}")
 
 
+@lru_cache(maxsize=4)
+def _with_fixed_splits(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """A session with these settings for good, in which a table's tasks never change.
+
+    Spark cuts a table's files anew for every job, by the settings of the session that opened it and,
+    unless one of those says otherwise, by the number of cores that the cluster has just then.
+    """
+    least_tasks = dict(settings).get(_LEAST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return side_session(spark, {_LEAST_TASKS_SETTING: least_tasks})
+
+
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line, with counts of the lines before it in its task.
+
+    ``flipped`` is whether those hold an odd number of quotes. The ``begun`` columns count the filled
+    ones on either side of that, since records begin on one side only.
+    """
     line, file = F.col("value"), F.col("_metadata")
+    filled, flipped = F.col("filled"), F.col("flipped")
     lines = spark.read.text(list(paths), lineSep="\n").select(
         line.alias("line"),
         file.file_path.alias("path"),
         file.file_size.alias("size"),
         F.unix_millis(file.file_modification_time).alias("modified"),
         file.file_block_start.alias("first_byte"),
-        F.xxhash64(file.file_path, file.file_block_start).alias("split"),
-        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(file.file_path, file.file_block_start, file.file_block_length).alias("split"),
+        _times_evaluated().alias("row"),
         has_odd_quotes(line).alias("odd"),
         (~line.isin("", "\r")).alias("filled"),
         is_sound_line(line, starts_inside=False).alias("sound_outside"),
         is_sound_line(line, starts_inside=True).alias("sound_inside"),
     )
-    added = StructType.fromDDL("flipped boolean, begun_outside bigint, begun_inside bigint")
-    return lines.mapInArrow(_count_within_splits, StructType([*lines.schema, *added]))
-
-
-@self_contained
-def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add whether the split's quotes so far are odd, and the records begun by each start."""
-    split = None
-    for batch in batches:
-        ids = batch["split"].to_numpy()
-        cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(batch)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            lines = batch[start:end]
-            if ids[start] != split:
-                split, flips, outside, inside = ids[start], [0], [0], [0]
-            odd, filled = (lines[name].to_numpy(zero_copy_only=False) for name in ("odd", "filled"))
-            flips = flips[-1] + np.cumsum(odd)
-            flipped = (flips - odd) % 2 == 1
-            outside = outside[-1] + np.cumsum(filled & ~flipped)
-            inside = inside[-1] + np.cumsum(filled & flipped)
-            yield pa.record_batch(
-                [*lines.columns, flipped, outside, inside],
-                [*lines.schema.names, "flipped", "begun_outside", "begun_inside"],
-            )
+    return (
+        lines.withColumn("earlier_flips", _rows_before(F.col("odd")))
+        .withColumn("flipped", F.col("earlier_flips") % 2 == 1)
+        .withColumn("begun_unflipped", _rows_before(filled & ~flipped))
+        .withColumn("begun_flipped", _rows_before(filled & flipped))
+    )
+
+
+def _rows_before(condition: Column) -> Column:
+    """How many earlier rows of the task meet a condition. A window would shuffle every line.
+
+    Each branch has a counter of its own, which advances only on the rows that take that branch.
+    """
+    return F.when(condition, _times_evaluated()).otherwise(F.col("row") - _times_evaluated())
+
+
+def _times_evaluated() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
 
 
 def _split_summaries(lines: DataFrame) -> DataFrame:
-    """``begun`` and ``sound`` each hold two values: for a start outside quotes, and inside."""
+    """The arrays hold two values: for records that begin on unflipped lines, and on flipped ones."""
+    sides = ~F.col("flipped"), F.col("flipped")
 
-    def all_sound(usual: str, flipped: str) -> Column:
-        return F.min(F.when(F.col("flipped"), F.col(flipped)).otherwise(F.col(usual)))
+    def all_sound(is_outside: Column) -> Column:
+        return F.min(F.when(is_outside, F.col("sound_outside")).otherwise(F.col("sound_inside")))
 
-    sound = all_sound("sound_outside", "sound_inside"), all_sound("sound_inside", "sound_outside")
     return lines.groupBy("path", "size", "modified", "first_byte", "split").agg(
+        F.min("row").alias("first_row"),
+        F.max("row").alias("last_row"),
+        (F.min("earlier_flips") % 2 == 1).alias("starts_flipped"),
         F.count_if("odd").alias("flips"),
-        F.array(F.max("begun_outside"), F.max("begun_inside")).alias("begun"),
-        F.array(*sound).alias("sound"),
+        F.array(F.min("begun_unflipped"), F.min("begun_flipped")).alias("begun_before"),
+        F.array(*(F.count_if(F.col("filled") & side) for side in sides)).alias("begun"),
+        F.array(*map(all_sound, sides)).alias("sound"),
     )
 
 
 def _settle(splits: Sequence[Row]) -> tuple[list[ScannedFile], list[tuple]]:
-    """The files and, for each split of a sound one, its state and the records before it."""
+    """The files and, per split, whether its flips are ``inverted`` and how to number its records.
+
+    The splits of a broken file get no ``file_no``.
+    """
     files, settled = [], []
     for (path, *status), own in groupby(sorted(splits), lambda split: split[:3]):
         starts, inside, earlier, sound = [], False, 0, True
         for split in own:
-            starts.append((split.split, len(files), inside, earlier))
-            earlier += split.begun[inside]
-            sound &= split.sound[inside]
+            inverted = inside != split.starts_flipped
+            shift = earlier - split.begun_before[inverted]
+            starts.append((split.split, split.first_row, split.last_row, inverted, shift))
+            earlier += split.begun[inverted]
+            sound &= split.sound[inverted]
             inside ^= split.flips % 2 == 1
-        files.append(ScannedFile(len(files), unquote(path), *status, broken=inside or not sound))
-        settled += [] if files[-1].broken else starts
+        file = ScannedFile(len(files), unquote(path), *status, broken=inside or not sound)
+        files.append(file)
+        settled += [(*start, None if file.broken else file.file_no) for start in starts]
     return files, settled

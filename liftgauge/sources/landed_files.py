@@ -15,27 +15,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from liftgauge.errors import InputError
 from liftgauge.functions.csv_text import first_record, is_well_formed, split_fields, split_records
 from liftgauge.functions.numbers import finite
 from liftgauge.functions.text import null_if_token
 from liftgauge.operators.joins import look_up
-from liftgauge.runtime import checkpoint, stored
+from liftgauge.runtime import STEP_ERRORS, checkpoint, stored
 from liftgauge.sources import storage
 from liftgauge.sources.csv_files import typed_cells
-from liftgauge.sources.csv_scan import scan_csv, visible_path
+from liftgauge.sources.csv_scan import CsvScan, scan_csv, visible_path
 from liftgauge.sources.tables import small_table
 
 DELIVERIES = "path string, size bigint, modified bigint"
 
+_READ_ATTEMPTS = 3
+
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``as_deliveries`` for every file of a folder that ends in ``.csv``, in any case.
+    """``as_deliveries`` for one file, or for those of a folder that end in ``.csv`` in any case.
 
     The folder is listed directly, since Spark's readers pass over empty and hidden files.
     """
     listed = storage.list_files(spark, folder)
-    files = [file for file in listed if file.path.lower().endswith(".csv")]
-    return as_deliveries(small_table(spark, files, DELIVERIES))
+    if not storage.is_file(spark, folder):
+        listed = [file for file in listed if file.path.lower().endswith(".csv")]
+    return as_deliveries(small_table(spark, listed, DELIVERIES))
 
 
 def as_deliveries(files: DataFrame) -> DataFrame:
@@ -56,9 +60,7 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
             status = status if source == status[0] else storage.list_files(spark, source)[0]
             patterns.append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", source))
         listed.append((file_id, *status))
-    scan = scan_csv(spark, patterns)
-    cells = split_fields(F.col("record")).alias("cells")
-    parsed = stored(scan.records.select("file_no", "record_no", cells), "records")
+    scan, parsed = _snapshot(spark, patterns)
 
     shapes = parsed.groupBy("file_no").agg(
         F.max(F.when(F.col("record_no") == 0, F.col("cells"))).alias("header"),
@@ -146,6 +148,26 @@ def rejected_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
     return reasons.where(F.col("reason").isNotNull())
 
 
+def _snapshot(spark: SparkSession, patterns: Sequence[str]) -> tuple[CsvScan, DataFrame]:
+    """Parse the files into a stored table, so that a verdict and a load see the very same cells.
+
+    Senders may land a file again at any time. If that happens between the scan's passes, it is made
+    anew, and then sees that the file is no longer the one listed.
+    """
+    cells = split_fields(F.col("record")).alias("cells")
+    for _ in range(_READ_ATTEMPTS):
+        scan = scan_csv(spark, patterns)
+        try:
+            parsed = stored(scan.records.select("file_no", "record_no", cells), "records")
+        except STEP_ERRORS:
+            if scan.is_current():
+                raise
+        else:
+            if scan.is_current():
+                return scan, parsed
+    raise InputError("the landed files keep changing; land each under its name when it is complete")
+
+
 def _problem(header: Column, broken: Column, widest: Column) -> Column:
     return (
         F.when(broken, "broken quoting")

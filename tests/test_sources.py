@@ -1,6 +1,7 @@
 """Reading and writing: CSV files, landed files, output folders and commits."""
 
 import itertools
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.campaigns.jobs import AD_LINES
 from liftgauge.errors import InputError
-from liftgauge.runtime import STEP_ERRORS, configured
+from liftgauge.runtime import STEP_ERRORS, configured, shared_folder
 from liftgauge.sources import csv_files, csv_scan, landed_files
 from liftgauge.sources.commits import CommitFolder, KeyedTable
 from liftgauge.sources.csv_files import read_text_csv
@@ -16,7 +17,15 @@ from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, small_table
 from tests import by_hand
 from tests.awkward import BOM, HEADER
-from tests.helpers import assert_same_rows, data_dir, failing, rows, write_file
+from tests.helpers import (
+    assert_same_rows,
+    data_dir,
+    failing,
+    files_under,
+    plan_of,
+    rows,
+    write_file,
+)
 
 
 @pytest.fixture(params=["as a small file", "as a large file"])
@@ -97,6 +106,43 @@ def test_a_large_file_stays_split_beside_a_multiline_one(spark, tmp_path):
     assert sum(per_task) == 40_001 and max(per_task) < 10_000
 
 
+def test_reading_copies_nothing_and_keeps_its_splits_when_the_settings_change(spark, tmp_path):
+    records = [(str(number), "x\n" * (number % 3) + "y") for number in range(900)]
+    path = write_file(tmp_path / "in.csv", "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in records))
+    scratch = files_under(Path(shared_folder(spark)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        table = read_text_csv(spark, path)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1100"}):
+        assert_same_rows(rows(table), records)
+    assert table.sparkSession is spark and not re.search("Arrow|Python", plan_of(table))
+    assert files_under(Path(shared_folder(spark))) == scratch
+
+
+def test_a_file_that_changes_after_its_scan_fails_the_job(spark, tmp_path):
+    table = read_text_csv(spark, write_file(tmp_path / "in.csv", "a\n12345\n"))
+    write_file(tmp_path / "in.csv", "a\n1\n2\n3\n")
+    with pytest.raises(STEP_ERRORS, match="changed while it was read"):
+        table.collect()
+
+
+def test_a_delivery_replaced_between_the_passes_spoils_no_other(spark, tmp_path, monkeypatch):
+    for name in "ab":
+        write_file(tmp_path / f"{name}.csv", "n\n12345\n")
+    replacements = ['n\n"1\n2\n3\n4\n']
+
+    def scan_then_replace(session, paths):
+        scan = csv_scan.scan_csv(session, paths)
+        while replacements:
+            write_file(tmp_path / "a.csv", replacements.pop())
+        return scan
+
+    monkeypatch.setattr(landed_files, "scan_csv", scan_then_replace)
+    records = landed_files.read_deliveries(landed_files.list_deliveries(spark, str(tmp_path)))
+    assert rows(records.orderBy("file_id").select("problem", "cells")) == [
+        ("changed while it was read", None), (None, ["12345"]),
+    ]
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, either_size):
     write_file(tmp_path / "1.csv", "a,b\n1,2\n")
     write_file(tmp_path / "2.csv", "b,a\n2,1\n")
@@ -165,13 +211,13 @@ def test_short_files_in_a_folder_are_read_alike_wherever_splits_fall(
         write_file(tmp_path / f"{number}.csv", text)
     listed = landed_files.list_deliveries(spark, str(tmp_path))
     contents = {row.file_id: texts[int(row.file_name[:-4])] for row in listed.collect()}
-    store = csv_scan.stored
+    tiny = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"}
 
-    def store_in_such_splits(lines, label):
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            return store(lines.coalesce(8), label)
+    def scan_in_such_splits(session, paths):
+        with configured(session, tiny):
+            return csv_scan.scan_csv(session, paths)
 
-    monkeypatch.setattr(csv_scan, "stored", store_in_such_splits)
+    monkeypatch.setattr(landed_files, "scan_csv", scan_in_such_splits)
     assert misread(landed_files.read_deliveries(listed), contents) == []
 
 
