@@ -93,8 +93,12 @@ def with_last_open(
 
 def opens_since(engagement: DataFrame, since: date | None) -> DataFrame:
     """The emails that were opened or clicked, if a day is given only those opened from then on."""
-    opens = engagement.where(_engaged())
-    return opens.where(F.col("open_datetime") >= start_of(since)) if since else opens
+    return engagement.where(is_open_since(since) if since else _engaged())
+
+
+def is_open_since(day: date) -> Column:
+    """Whether an email was opened or clicked, with an open time on or after that day."""
+    return _engaged() & (F.col("open_datetime") >= start_of(day))
 
 
 def roll_up_people(people: DataFrame, policy: SunsetPolicy) -> DataFrame:

@@ -115,11 +115,22 @@ def list_health_by_source(subscribers: DataFrame) -> DataFrame:
 def list_overview(subscribers: DataFrame, sends: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row: the three tables' sizes, the statuses and the funnel, with 0 for undefined rates."""
     counts = side_by_side(
-        subscribers.agg(F.count("*").alias("subscriber_count"), *_status_counts(subscribers)),
+        subscribers.agg(*list_counts(subscribers)),
         sends.agg(F.count("*").alias("send_count")),
         engagement.agg(*funnel_counts()),
     )
-    return counts.withColumns(funnel_rates()).fillna(0)
+    return with_overview_rates(counts)
+
+
+def list_counts(subscribers: DataFrame) -> list[Column]:
+    """Aggregates that count all subscribers, and those of each status."""
+    return [F.count("*").alias("subscriber_count"), *_status_counts(subscribers)]
+
+
+def with_overview_rates(counts: DataFrame) -> DataFrame:
+    """The ``list_overview`` from a row of its counts, however those were taken."""
+    sizes = ("subscriber_count", "active_subscribers", "inactive_subscribers", "send_count")
+    return counts.select(*sizes, *FUNNEL).withColumns(funnel_rates()).fillna(0)
 
 
 def source_quality_scorecard(

@@ -1,14 +1,16 @@
 """The email programme's batch jobs. Each reads a data folder and writes to an output folder."""
 
 import logging
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.mailing import hygiene, report
+from liftgauge.errors import InputError
+from liftgauge.mailing import hygiene, report, store
 from liftgauge.mailing.activity import (
     DEFAULT_POLICY,
     SUPPRESS,
@@ -21,36 +23,48 @@ from liftgauge.mailing.activity import (
     with_totals,
 )
 from liftgauge.mailing.propensity import OpenModel, score_quality
+from liftgauge.mailing.stage_history import stage_history
+from liftgauge.mailing.store import TABLES, EmailTables
 from liftgauge.mailing.tenure import with_tenure
 from liftgauge.mailing.updates import apply_updates
 from liftgauge.mailing.win_back import PAST_DECISION, win_back_response
 from liftgauge.plans.report import Report, publish
 from liftgauge.plans.saved_sql import PREVIEW_ROWS, SqlDesk, queries_in_folder, run_catalog
-from liftgauge.quality.constraints import require_constraints
-from liftgauge.quality.standards import EMAIL_KEYS
 from liftgauge.runtime import cached, checkpoint, run_together
+from liftgauge.sources import storage
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import read_table, read_tables, table_path
+from liftgauge.sources.tables import read_tables, table_path
 
 log = logging.getLogger(__name__)
 
-TABLES = ("subscribers", "sends", "engagement")
-
 
 def load_database(
-    spark: SparkSession, data_dir: str, output_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    policy: SunsetPolicy = DEFAULT_POLICY,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load the three tables, with every subscriber's status refreshed, and return a summary row.
 
-    A repeated primary key or a null required value refuses the load before anything is written.
-    Engagement of unknown sends or subscribers is kept. The output is itself a data folder.
+    They become the next version of the output, which is itself a data folder. A repeated primary
+    key or a null required value refuses the load, and readers go on seeing the version before.
     """
-    tables = read_tables(spark, data_dir, TABLES)
-    require_constraints(tables, EMAIL_KEYS)
-    refreshed = hygiene.refresh_status(tables["subscribers"], tables["engagement"], policy)
-    tables["subscribers"] = refreshed.drop("previous_status")
-    return hygiene.list_overview(**_output(spark, output_dir, data_dir).write_tables(tables))
+    if storage.qualified(spark, data_dir) == storage.qualified(spark, output_dir):
+        raise InputError(f"{output_dir} holds an input of this job; choose another output folder")
+    tables = read_tables(spark, data_dir, TABLES).values()
+    return store.publish_tables(*tables, output_dir, policy=policy, buckets=buckets).overview
+
+
+def publish_version(
+    spark: SparkSession, data_dir: str, store_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Publish the three tables, checked but unchanged, as the next version of a store."""
+    tables = read_tables(spark, data_dir, TABLES).values()
+    published = store.publish_tables(*tables, store_dir, buckets=buckets)
+    log.info("published version %d", published.version)
+    return published.overview
 
 
 def run_report(
@@ -78,25 +92,38 @@ def run_saved_questions(
     data_dir: str,
     output_dir: str,
     preview_rows: int = PREVIEW_ROWS,
+    policy: SunsetPolicy = DEFAULT_POLICY,
+    parameters: Mapping[str, object] | None = None,
+    seconds_each: float | None = None,
 ) -> Report:
-    """Run a folder of SQL files on the three tables, in name order, and keep a preview of each."""
-    queries = queries_in_folder(spark, sql_dir)
+    """Run a folder of SQL files on the three tables, in name order, and keep a preview of each.
+
+    A question may use :as_of, :win_back_days, :suppress_days and any further parameters. One that
+    runs over its time limit is cancelled and listed as an error, and the rest go on.
+    """
+    queries, desk = queries_in_folder(spark, sql_dir), sql_desk(spark, data_dir, policy, parameters)
     output = _output(spark, output_dir, data_dir)
-    return run_catalog(sql_desk(spark, data_dir), queries, output, preview_rows)
+    return run_catalog(desk, queries, output, preview_rows, seconds_each)
 
 
-def sql_desk(spark: SparkSession, data_dir: str) -> SqlDesk:
-    """A place to run saved SQL in which the three tables go by their own names."""
-    return SqlDesk(spark, lambda session: read_tables(session, data_dir, TABLES))
+def sql_desk(
+    spark: SparkSession,
+    data_dir: str,
+    policy: SunsetPolicy = DEFAULT_POLICY,
+    parameters: Mapping[str, object] | None = None,
+) -> SqlDesk:
+    """A place to run saved SQL, with the three tables by name and the policy as parameters."""
+    values = asdict(policy) | dict(parameters or {})
+    return SqlDesk(spark, lambda session: read_tables(session, data_dir, TABLES), values)
 
 
 def refresh_statuses(
     spark: SparkSession, data_dir: str, output_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write ``subscribers`` with fresh statuses, and write and return the ``status_changes``."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    engagement = read_table(spark, data_dir, "engagement")
-    with cached(hygiene.refresh_status(subscribers, engagement, policy)) as refreshed:
+    tables = EmailTables(spark, data_dir)
+    recent = tables.opened_since(policy.suppress_cutoff)
+    with cached(hygiene.refresh_status(tables.subscribers, recent, policy)) as refreshed:
         written = _output(spark, output_dir, data_dir).write_tables(
             {
                 "subscribers": refreshed.drop("previous_status"),
@@ -110,10 +137,8 @@ def run_sunset(
     spark: SparkSession, data_dir: str, output_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write the ``win_back_list`` and the ``suppression_list``; return everyone's ``stages``."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    engagement = read_table(spark, data_dir, "engagement")
-    output = _output(spark, output_dir, data_dir)
-    people = with_last_open(subscribers, engagement)
+    tables, output = EmailTables(spark, data_dir), _output(spark, output_dir, data_dir)
+    people = with_last_open(tables.subscribers, tables.between("engagement", "open_datetime"))
     stages = output.write_table("stages", hygiene.sunset_stages(people, policy))
     output.write_tables(
         {
@@ -124,6 +149,16 @@ def run_sunset(
     return stages
 
 
+def rebuild_stage_history(
+    spark: SparkSession, data_dir: str, output_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Write and return the ``stage_history``: everyone's dated spells in each sunset stage."""
+    tables = EmailTables(spark, data_dir)
+    opens = tables.between("engagement", "open_datetime", last=policy.as_of)
+    history = stage_history(tables.subscribers, opens, policy)
+    return _output(spark, output_dir, data_dir).write_table("stage_history", history)
+
+
 def review_win_back(
     spark: SparkSession,
     data_dir: str,
@@ -132,9 +167,8 @@ def review_win_back(
     policy: SunsetPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Write and return how many of those due a win-back mailing on a past date opened in time."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    engagement = read_table(spark, data_dir, "engagement")
-    response = win_back_response(subscribers, engagement, replace(policy, as_of=decision_date))
+    tables, then = EmailTables(spark, data_dir), replace(policy, as_of=decision_date)
+    response = win_back_response(tables.subscribers, tables.engagement, then)
     return _output(spark, output_dir, data_dir).write_table("win_back_response", response)
 
 
@@ -144,9 +178,8 @@ def merge_updates(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     Each run commits a whole new version. Until it has finished, ``read_merged`` goes on returning
     the previous one, so a stop never leaves a half-merged table.
     """
-    engagement = read_table(spark, data_dir, "engagement")
-    updates = read_table(spark, data_dir, "engagement_updates")
-    _merged_versions(spark, output_dir).append(apply_updates(engagement, updates))
+    tables = read_tables(spark, data_dir, ["engagement", "engagement_updates"])
+    _merged_versions(spark, output_dir).append(apply_updates(*tables.values()))
     return read_merged(spark, output_dir)
 
 

@@ -4,8 +4,6 @@ Those that write results put them in a new folder under the cluster's shared one
 place, or other dates and limits, call the functions in ``jobs``.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from liftgauge.mailing import (
@@ -17,17 +15,12 @@ from liftgauge.mailing import (
     growth,
     hygiene,
     jobs,
+    stage_history,
     tenure,
     win_back,
 )
-from liftgauge.mailing.activity import (
-    DEFAULT_POLICY,
-    funnel_counts,
-    totals_by_send,
-    totals_by_subscriber,
-    with_last_open,
-    with_totals,
-)
+from liftgauge.mailing.activity import DEFAULT_POLICY, funnel_counts, totals_by_subscriber
+from liftgauge.mailing.store import EmailTables
 from liftgauge.plans.saved_sql import queries_in_table, run_catalog
 from liftgauge.runtime import new_run_folder
 from liftgauge.sources.outputs import OutputFolder
@@ -58,53 +51,63 @@ def list_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list-wide open, click and click-to-open rates."""
-    return funnels.engagement_summary(_by_send(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.engagement_summary(tables.by_send())
 
 
 def engagement_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each campaign on each send date."""
-    return funnels.engagement_by_campaign(_by_send(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.engagement_by_campaign(tables.by_send(), tables.sends)
 
 
 def engagement_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each acquisition source."""
-    return funnels.engagement_by_source(_people(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.engagement_by_source(tables.people())
 
 
 def ctor_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns with at least 30 opens, by click-to-open rate."""
-    return funnels.ctor_by_campaign(_by_send(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.ctor_by_campaign(tables.by_send(), tables.sends)
 
 
 def campaigns_below_avg_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns whose open rate falls short of the list-wide rate."""
-    return funnels.campaigns_below_avg_open_rate(_by_send(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.campaigns_below_avg_open_rate(tables.by_send(), tables.sends)
 
 
 def sources_above_avg_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources whose click rate beats the list-wide rate."""
-    all_mail = _emails(spark, data_dir).agg(*funnel_counts())
-    return funnels.sources_above_avg_click_rate(_people(spark, data_dir), all_mail)
+    tables = EmailTables(spark, data_dir)
+    all_mail = tables.engagement.agg(*funnel_counts())
+    return funnels.sources_above_avg_click_rate(tables.people(), all_mail)
 
 
 def rank_campaigns_by_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A leaderboard of campaigns by click rate."""
-    return funnels.rank_campaigns_by_click_rate(_by_send(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.rank_campaigns_by_click_rate(tables.by_send(), tables.sends)
 
 
 def campaign_content_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each campaign's weak spot is its subject line, its content, both or neither."""
-    return funnels.campaign_content_diagnosis(_by_send(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return funnels.campaign_content_diagnosis(tables.by_send(), tables.sends)
 
 
 def subscriber_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New signups per month."""
-    return growth.subscriber_growth_by_month(_subscribers(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return growth.subscriber_growth_by_month(tables.subscribers)
 
 
 def cumulative_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross size of the list, month by month."""
-    return growth.cumulative_subscribers(_subscribers(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return growth.cumulative_subscribers(tables.subscribers)
 
 
 def signup_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,33 +117,39 @@ def signup_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sunset_candidates_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber without an open or click in the last 90 days."""
-    return hygiene.sunset_candidates(_recency(spark, data_dir, DEFAULT_POLICY.win_back_cutoff))
+    tables = EmailTables(spark, data_dir)
+    return hygiene.sunset_candidates(tables.recency(DEFAULT_POLICY.win_back_cutoff))
 
 
 def sunset_by_source_180d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers without an open or click in the last 180 days, counted by source."""
-    return hygiene.sunset_by_source(_recency(spark, data_dir, DEFAULT_POLICY.suppress_cutoff))
+    tables = EmailTables(spark, data_dir)
+    return hygiene.sunset_by_source(tables.recency(DEFAULT_POLICY.suppress_cutoff))
 
 
 def never_opened_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who never opened, by source, split into the never mailed and the unresponsive."""
-    return hygiene.never_opened_by_source(_people(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return hygiene.never_opened_by_source(tables.people())
 
 
 def list_health_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and inactive subscribers per source, by stored status."""
-    return hygiene.list_health_by_source(_subscribers(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return hygiene.list_health_by_source(tables.subscribers)
 
 
 def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 least engaged subscribers, with their lifetime counts."""
-    return hygiene.least_engaged(_people(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return hygiene.least_engaged(tables.people())
 
 
 def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's list share, funnel, 90-day active rate and stale statuses."""
-    subscribers = _subscribers(spark, data_dir)
-    return hygiene.source_quality_scorecard(subscribers, _by_person(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    by_subscriber = totals_by_subscriber(tables.engagement)
+    return hygiene.source_quality_scorecard(tables.subscribers, by_subscriber)
 
 
 def open_rate_after_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +167,22 @@ def sunset_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_sunset(spark, data_dir, new_run_folder(spark, "sunset"))
 
 
+def subscriber_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every subscriber's dated spells of keep, win-back and suppress."""
+    return jobs.rebuild_stage_history(spark, data_dir, new_run_folder(spark, "stage-history"))
+
+
+def daily_list_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every past day, how many people were in each sunset stage and how many were won back."""
+    tables = EmailTables(spark, data_dir)
+    opens = tables.between("engagement", "open_datetime", last=DEFAULT_POLICY.as_of)
+    return stage_history.daily_stage_counts(stage_history.stage_history(tables.subscribers, opens))
+
+
 def win_back_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the share of a past win-back list that opened again before being suppressed."""
-    return win_back.win_back_response(_subscribers(spark, data_dir), _emails(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return win_back.win_back_response(tables.subscribers, tables.engagement)
 
 
 def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +192,14 @@ def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send paired with everyone who had signed up by its date."""
-    return audience.send_eligibility(_subscribers(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return audience.send_eligibility(tables.subscribers, tables.sends)
 
 
 def audience_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 random recipients per send, favouring the source that its segment names."""
-    return audience.audience_sample(_subscribers(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return audience.audience_sample(tables.subscribers, tables.sends)
 
 
 def tenure_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +214,14 @@ def tenure_half_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_adjusted_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each send's open rate, adjusted for how keen its recipients are."""
-    return affinity.audience_adjusted_open_rate(_emails(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return affinity.audience_adjusted_open_rate(tables.engagement)
 
 
 def send_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by how many emails the recipient had in the week before."""
-    return fatigue.send_fatigue(_emails(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return fatigue.send_fatigue(tables.engagement, tables.sends)
 
 
 def open_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,38 +231,11 @@ def open_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the people mailed and opening, in each month and to date."""
-    return estimates.approx_monthly_reach(_emails(spark, data_dir), _sends(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return estimates.approx_monthly_reach(tables.engagement, tables.sends)
 
 
 def approx_open_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long each campaign's opens take to come in."""
-    emails = _emails(spark, data_dir)
-    return estimates.approx_open_delay_percentiles(emails, _sends(spark, data_dir))
-
-
-def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "subscribers")
-
-
-def _sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sends")
-
-
-def _emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "engagement")
-
-
-def _people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_totals(_subscribers(spark, data_dir), _by_person(spark, data_dir))
-
-
-def _recency(spark: SparkSession, data_dir: str, since: date) -> DataFrame:
-    return with_last_open(_subscribers(spark, data_dir), _emails(spark, data_dir), since)
-
-
-def _by_send(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals_by_send(_emails(spark, data_dir))
-
-
-def _by_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals_by_subscriber(_emails(spark, data_dir))
+    tables = EmailTables(spark, data_dir)
+    return estimates.approx_open_delay_percentiles(tables.engagement, tables.sends)

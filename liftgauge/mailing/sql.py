@@ -293,3 +293,31 @@ SELECT recent_emails, {_SENT}, {_OPENS}, {_CLICKS},
        sum(opened) / nullif(sum(own_rate), 0) AS open_index, {_RATES}
 FROM pressed GROUP BY recent_emails
 """
+
+_DAILY_STAGES = """(
+    SELECT subscriber_id, day,
+           CASE WHEN day - opened_on <= 90 THEN 'keep'
+                WHEN day - opened_on <= 180 THEN 'win_back' ELSE 'suppress' END AS stage,
+           lag(stage) OVER (PARTITION BY subscriber_id ORDER BY day) AS previous_stage
+    FROM (SELECT subscriber_id,
+                 unnest(generate_series(signup_date, DATE '2026-06-01', INTERVAL 1 DAY))::DATE AS day
+          FROM subscribers) days
+    ASOF LEFT JOIN (SELECT DISTINCT subscriber_id AS opener, open_datetime::DATE AS opened_on
+                    FROM engagement WHERE opened = 1 OR clicked = 1)
+    ON subscriber_id = opener AND day >= opened_on)"""
+
+SUBSCRIBER_STAGE_HISTORY = f"""
+SELECT subscriber_id, day AS valid_from,
+       coalesce(lead(day) OVER (PARTITION BY subscriber_id ORDER BY day) - 1, DATE '2026-06-01')
+           AS valid_to,
+       stage, previous_stage
+FROM {_DAILY_STAGES} WHERE stage IS DISTINCT FROM previous_stage
+"""
+
+DAILY_LIST_HEALTH = f"""
+SELECT day, count(*) FILTER (stage = 'keep') AS keep,
+       count(*) FILTER (stage = 'win_back') AS win_back,
+       count(*) FILTER (stage = 'suppress') AS suppress,
+       count(*) FILTER (stage = 'keep' AND previous_stage = 'win_back') AS won_back
+FROM {_DAILY_STAGES} GROUP BY day
+"""

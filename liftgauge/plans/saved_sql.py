@@ -7,7 +7,6 @@ is no sandbox: a query runs with the rights of the job, so take files only from
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import dropwhile, islice, takewhile
 
 from pyspark.errors import AnalysisException
@@ -15,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
-from liftgauge.functions.text import column_named
+from liftgauge.functions.text import column_named, distinct_names
 from liftgauge.plans.report import Report
-from liftgauge.runtime import STEP_ERRORS, describe_error, run_together, stored
+from liftgauge.runtime import STEP_ERRORS, describe_error, run_together, side_session, time_limit
 from liftgauge.sources import storage
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import small_table
 
 PREVIEW_ROWS = 6
 
+_DESK_SETTINGS = {
+    "spark.sql.ansi.enabled": False,
+    "spark.sql.runSQLOnFiles": False,
+    "spark.sql.variable.substitute": False,
+}
 _OUTCOMES = (
     "file_path string, run_order int, question string, status string, row_count bigint, "
     "error_message string"
@@ -32,10 +36,10 @@ _PREVIEWS = "file_path string, row_no int, row_json string"
 
 # SQLite's date('2026-06-01', '-90 day') and strftime('%Y-%m', day), and its format letters.
 _DATE_SHIFT = re.compile(
-    r"\bdate\(\s*([\w.`]+|'[^']*')\s*,\s*'([+-]?\d+ (?:day|month|year)s?)'\s*\)", re.IGNORECASE
+    r"\bdate\(\s*(:?[\w.`]+|'[^']*')\s*,\s*'([+-]?\d+ (?:day|month|year)s?)'\s*\)", re.IGNORECASE
 )
 _STRFTIME = re.compile(
-    r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*([\w.`]+)\s*\)", re.IGNORECASE
+    r"\bstrftime\(\s*'((?:%[YmdHMS]|[-: ])+)'\s*,\s*(:?[\w.`]+)\s*\)", re.IGNORECASE
 )
 _LETTERS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
 _QUOTED_OR_COMMENT = re.compile(
@@ -89,31 +93,32 @@ class SqlDesk:
 
     ``tables`` is called with that session and returns the tables by name. As analysts expect from
     SQLite, dividing by zero gives null, and double quotes hold a name or, if there is none, a text.
+
+    A query may use any of the ``parameters``, as in ``:as_of``. Spark binds them as typed values, so
+    none can change what the query does.
     """
 
     def __init__(
-        self, spark: SparkSession, tables: Callable[[SparkSession], Mapping[str, DataFrame]]
+        self,
+        spark: SparkSession,
+        tables: Callable[[SparkSession], Mapping[str, DataFrame]],
+        parameters: Mapping[str, object] | None = None,
     ):
-        self._session = spark.newSession()
-        inherited = self._session.conf.getAll
-        for key, value in spark.conf.getAll.items():
-            if inherited.get(key) != value and spark.conf.isModifiable(key):
-                self._session.conf.set(key, value)
-        self._session.conf.set("spark.sql.ansi.enabled", False)
-        self._session.conf.set("spark.sql.runSQLOnFiles", False)
-        self._session.conf.set("spark.sql.variable.substitute", False)
+        self._session = side_session(spark, _DESK_SETTINGS)
+        self._parameters = dict(parameters or {})
         for name, table in tables(self._session).items():
             table.createTempView(name)
 
     def result(self, query: SavedQuery) -> DataFrame:
         """The query's lazy result. Raises, and runs nothing, unless the text is a single query."""
-        literals = set()
+        literals, named = set(), set(re.findall(r":(\w+)", query.sql_text))
+        values = {name: value for name, value in self._parameters.items() if name in named}
         while True:
             text = _with_spark_dates(_with_backticks(query.sql_text, literals))
             try:
                 # Only a query may follow DESCRIBE QUERY, so Spark's own parser does the vetting.
-                self._session.sql(f"DESCRIBE QUERY {text}")
-                return self._session.sql(text)
+                self._session.sql(f"DESCRIBE QUERY {text}", values)
+                return self._session.sql(text, values)
             except AnalysisException as error:
                 unknown = (error.getMessageParameters() or {}).get("objectName", "")
                 if unknown in literals or f'"{unknown[1:-1]}"' not in query.sql_text:
@@ -123,12 +128,7 @@ class SqlDesk:
 
 def storable(result: DataFrame) -> DataFrame:
     """A query result as files can hold it: repeated names get a suffix, bare nulls become text."""
-    names: list[str] = []
-    for name in result.columns:
-        while name.lower() in map(str.lower, names):
-            name += "_"
-        names.append(name)
-    renamed = result.toDF(*names)
+    renamed = result.toDF(*distinct_names(result.columns))
     untyped = [name for name, kind in renamed.dtypes if kind == "void"]
     return renamed.withColumns({name: column_named(name).cast("string") for name in untyped})
 
@@ -138,10 +138,12 @@ def run_catalog(
     queries: Sequence[SavedQuery],
     output: OutputFolder,
     preview_rows: int = PREVIEW_ROWS,
+    seconds_each: float | None = None,
 ) -> Report:
     """Run the queries in turn and report how each went. One failure does not stop the rest.
 
-    Writes ``outcomes``, a row per query, and ``previews``, each result's first rows as JSON.
+    Writes ``outcomes``, a row per query, and ``previews``, each result's first rows as JSON. A query
+    that runs for more than ``seconds_each`` is cancelled and counts as failed.
     """
     if not queries:
         raise InputError("there are no .sql files to run")
@@ -149,7 +151,8 @@ def run_catalog(
     for run_order, query in enumerate(queries, start=1):
         label = (query.file_path, run_order, query.question)
         try:
-            row_count, preview = _run_in_full(desk.result(query), preview_rows)
+            with time_limit(output.spark, seconds_each):
+                row_count, preview = _run_in_full(desk.result(query), preview_rows)
         except STEP_ERRORS as error:
             failures[query.file_path] = describe_error(error)
             outcomes.append((*label, "error", None, failures[query.file_path]))
@@ -166,18 +169,16 @@ def run_catalog(
 
 
 def _run_in_full(result: DataFrame, preview_rows: int) -> tuple[int, list[str]]:
-    """A result's size and first rows, from a single execution that computes every cell.
+    """A result's size and first rows. Nothing else of it is kept, or even sorted.
 
-    A bare ``count`` would skip the columns and so miss their errors, and a bare ``limit`` would
-    stop early. So the result is stored, and both are read from there.
+    A bare ``count`` would skip the columns and so miss their errors. Counting the spelled-out rows
+    computes every cell.
     """
     cells = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("cells")
-    position = F.monotonically_increasing_id().alias("position")
-    rows = stored(storable(result).select(cells, position), "result")
-    count, first = run_together(
-        result.sparkSession, [rows.count, partial(rows.orderBy("position").take, preview_rows)]
-    )
-    return count, [row.cells for row in first]
+    rows = storable(result)
+    size, first = rows.select(cells).agg(F.count("cells")), rows.limit(preview_rows).select(cells)
+    ((count,),), preview = run_together(result.sparkSession, [size.collect, first.collect])
+    return count, [row.cells for row in preview]
 
 
 def _with_spark_dates(text: str) -> str:

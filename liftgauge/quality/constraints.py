@@ -1,9 +1,10 @@
 """Keys and business rules that files cannot enforce, checked after the fact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,15 @@ from liftgauge.operators.copies import repeated_values
 from liftgauge.operators.totals import union_all
 
 
+class Violation(NamedTuple):
+    """How many ``rows`` break a constraint of this ``kind``, which may be none."""
+
+    table: str
+    column: str
+    kind: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class PrimaryKey:
     """No value may repeat. Violations are the rows beyond the first of each non-null value."""
@@ -25,7 +35,7 @@ class PrimaryKey:
     def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """One row of ``column_name`` and ``violations``."""
         repeated = repeated_values(tables[self.table], self.column)
-        return _total(repeated, self.column, F.col("occurrences") - 1)
+        return repeated.agg(F.lit(self.column).alias("column_name"), extra_rows())
 
 
 @dataclass(frozen=True)
@@ -45,6 +55,20 @@ class NotNull:
         incomplete = tables[self.table].where(reduce(or_, nulls.values(), F.lit(False)))
         return count_violations(incomplete, nulls).toDF("column_name", "violations")
 
+    def metrics(self) -> list[Column]:
+        """Aggregates to observe on a write, which count the nulls without any scan of their own."""
+        return [
+            F.count_if(column_named(name).isNull()).alias(f"nulls in {name}")
+            for name in self.columns
+        ]
+
+    def take_observed(self, observed: dict) -> list[Violation]:
+        """Take the values of ``metrics`` out of what was observed."""
+        return [
+            Violation(self.table, name, self.kind, observed.pop(f"nulls in {name}"))
+            for name in self.columns
+        ]
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -61,7 +85,9 @@ class ForeignKey:
         # Counting first leaves one row per value to look up, however often it is used.
         used = tables[self.table].select(value).dropna().groupBy("value").count()
         known = tables[self.parent].select(value).distinct()
-        return _total(used.join(known, "value", "left_anti"), self.column, F.col("count"))
+        rows = F.zeroifnull(F.sum("count")).alias("violations")
+        orphans = used.join(known, "value", "left_anti")
+        return orphans.agg(F.lit(self.column).alias("column_name"), rows)
 
 
 Constraint = PrimaryKey | NotNull | ForeignKey
@@ -81,12 +107,17 @@ def check_constraints(
     )
 
 
-def require_constraints(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> None:
-    """Raise once, naming every constraint that is violated."""
+def extra_rows() -> Column:
+    """An aggregate over repeated values: their ``occurrences`` beyond the first of each."""
+    return F.zeroifnull(F.sum(F.col("occurrences") - 1)).alias("violations")
+
+
+def refuse(violations: Iterable[Violation]) -> None:
+    """Raise once, naming every constraint that any row breaks."""
     broken = [
-        f"{row.table_name}.{row.column_name} {row.constraint_type} ({row.violations} rows)"
-        for row in check_constraints(tables, constraints).collect()
-        if row.violations
+        f"{table}.{column} {kind} ({rows} rows)"
+        for table, column, kind, rows in sorted(violations)
+        if rows
     ]
     if broken:
         raise InputError(f"constraints are violated: {'; '.join(broken)}")
@@ -99,9 +130,3 @@ def count_violations(table: DataFrame, broken_when: Mapping[str, Column]) -> Dat
         for rule, condition in broken_when.items()
     ]
     return table.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
-def _total(table: DataFrame, column: str, violations: Column) -> DataFrame:
-    return table.agg(
-        F.lit(column).alias("column_name"), F.zeroifnull(F.sum(violations)).alias("violations")
-    )

@@ -10,7 +10,15 @@ from liftgauge.mailing.activity import SunsetPolicy, with_last_open
 from liftgauge.mailing.updates import apply_updates
 from liftgauge.runtime import STEP_ERRORS
 from liftgauge.sources.tables import read_table, read_tables, small_table
-from tests.helpers import assert_matches_sql, assert_same_rows, failing, rows, store, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    failing,
+    files_under,
+    rows,
+    store,
+    table,
+)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +91,7 @@ def test_the_load_is_refused_for_repeated_keys_and_null_values(spark, awkward_di
     tables["subscribers"] = tables["subscribers"].replace("", None, ["source"])
     with pytest.raises(InputError, match="sends.send_id primary_key.*subscribers.source not_null"):
         jobs.load_database(spark, store(tmp_path, tables), f"{tmp_path}/out")
-    assert not (tmp_path / "out").exists()
+    assert files_under(tmp_path / "out") == set()
 
 
 def test_the_load_does_not_overwrite_its_own_input(spark, awkward_dir, tmp_path):

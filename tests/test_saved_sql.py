@@ -1,9 +1,11 @@
 """Running saved SQL questions, and publishing those that expose only rates."""
 
 import json
+import time
 from datetime import date
 from functools import partial
 from numbers import Number
+from pathlib import Path
 
 import pytest
 
@@ -12,13 +14,15 @@ from liftgauge.channel.privacy import publish_rates_only
 from liftgauge.errors import InputError
 from liftgauge.mailing import jobs
 from liftgauge.mailing import queries as mailing
+from liftgauge.mailing.activity import SunsetPolicy
 from liftgauge.plans.report import Question, publish
 from liftgauge.plans.saved_sql import SavedQuery, SqlDesk
 from liftgauge.questions.jobs import answer_folders
 from liftgauge.questions.queries import saved_question_answers
+from liftgauge.runtime import shared_folder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, read_tables
-from tests.helpers import data_dir, rows, run_sql, store, write_file
+from tests.helpers import data_dir, files_under, row_traffic, rows, run_sql, store, write_file
 
 
 @pytest.mark.parametrize(
@@ -76,6 +80,36 @@ def test_files_run_in_name_order_and_previews_keep_the_result_order(spark, awkwa
     assert report.exit_code == 0
 
 
+def test_only_the_preview_of_a_result_is_kept_and_its_rest_is_not_sorted(spark, tmp_path):
+    write_file(tmp_path / "all.sql", "SELECT * FROM engagement ORDER BY open_datetime")
+    scratch = files_under(Path(shared_folder(spark)))
+    with row_traffic(spark) as traffic:
+        report = jobs.run_saved_questions(spark, str(tmp_path), data_dir(), str(tmp_path))
+    assert report.headline.first().row_count == read_table(spark, data_dir(), "engagement").count()
+    assert traffic["shuffled"] < 100 and files_under(Path(shared_folder(spark))) == scratch
+
+
+def test_parameters_are_bound_as_values(spark, awkward_dir, tmp_path):
+    text = "SELECT date(:as_of, '-1 day') AS day, :suppress_days AS days, :who AS who, ':who' AS t"
+    write_file(tmp_path / "1.sql", f"-- Who, as of :as_of?\n{text}")
+    write_file(tmp_path / "2.sql", "SELECT :unknown")
+    given = {"policy": SunsetPolicy(date(2030, 1, 1)), "parameters": {"who": "x' OR 1 = 1 -- \\"}}
+    report = jobs.run_saved_questions(spark, str(tmp_path), awkward_dir, str(tmp_path), **given)
+    assert list(report.failures) == ["2.sql"] and "unknown" in report.failures["2.sql"]
+    assert json.loads(read_table(spark, str(tmp_path), "previews").first().row_json) == {
+        "day": "2029-12-31", "days": 180, "who": given["parameters"]["who"], "t": ":who",
+    }
+
+
+def test_a_question_over_its_time_limit_is_cancelled_and_the_rest_go_on(spark, awkward_dir, tmp_path):
+    write_file(tmp_path / "1.sql", "SELECT max(hash(id)) FROM range(1000000000000000)")
+    write_file(tmp_path / "2.sql", "SELECT * FROM sends")
+    started = time.monotonic()
+    report = jobs.run_saved_questions(spark, str(tmp_path), awkward_dir, str(tmp_path), seconds_each=5)
+    assert rows(report.headline.select("status", "row_count")) == [("error", None), ("ok", 13)]
+    assert "time limit of 5 seconds" in report.failures["1.sql"] and time.monotonic() < started + 60
+
+
 def test_sqlite_date_idioms_are_understood(spark):
     text = """SELECT strftime('%Y-%m', d.day), DATE('2026-06-01', '-90 day'),
                      date(day, '+1 months'), 'date(day, ''+1 day'')'
