@@ -30,7 +30,7 @@ class Gate:
         """
         number = self._verdicts.latest() + 1
         if number > 0:
-            files = checkpoint(files.join(self.verdicts(), "file_id", "left_anti"))
+            files = files.join(self.verdicts(), "file_id", "left_anti")
             if files.isEmpty():
                 return
         records = read_contents(files) if "content" in files.columns else read_deliveries(files)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from liftgauge.quality.gate import Gate
-from liftgauge.runtime import stored
 from liftgauge.sources.landed_files import as_deliveries, list_deliveries
 from liftgauge.sources.tables import small_table
 from liftgauge.streaming.live_table import ANY_AGE
@@ -80,11 +79,12 @@ class FolderGate:
         return _writer(events, self._output_dir).foreachBatch(self._take_up)
 
     def _take_up(self, events: DataFrame, _batch_no: int) -> None:
-        events = stored(events, "arrivals")
-        if events.where(F.col("path").isNull()).isEmpty():
-            Gate(events.sparkSession, self._output_dir).load(as_deliveries(events))
-        else:
+        """Nothing is written unless a file is new, so an idle gate does not grow."""
+        arrivals, everything = events.agg(F.count("path"), F.count("*")).first()
+        if everything > arrivals:
             self._sweep()
+        elif arrivals:
+            Gate(events.sparkSession, self._output_dir).load(as_deliveries(events))
 
     def _sweep(self) -> None:
         self.gate.load(list_deliveries(self._spark, self._landing_dir))

@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import mixed_date
 from liftgauge.quality import jobs, queries
+from liftgauge.runtime import shared_folder
 from liftgauge.sources import mixed_dates
 from liftgauge.sources.landed_files import list_deliveries
 from liftgauge.sources.queries import mixed_date_load
@@ -19,7 +21,15 @@ from liftgauge.sources.tables import read_table, small_table
 from liftgauge.streaming.gate import FolderGate
 from liftgauge.streaming.queries import stream_gate_load
 from tests import by_hand
-from tests.helpers import assert_same_rows, data_dir, rows, stopping_at, store, write_file
+from tests.helpers import (
+    assert_same_rows,
+    data_dir,
+    files_under,
+    rows,
+    stopping_at,
+    store,
+    write_file,
+)
 
 GOOD, BAD = "a,b\n1,x\n2,y\n", "a,b\n1,\n2,\n"
 AMOUNTS = ("spend", "impressions", "clicks", "conversions", "revenue")
@@ -85,6 +95,20 @@ def test_the_streamed_gate_resumes_and_takes_up_files_while_it_runs(spark, tmp_p
     ]
 
 
+def test_an_idle_gate_stores_nothing(spark, tmp_path):
+    land(tmp_path, "a.csv", GOOD)
+    live = FolderGate(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    live.catch_up()
+    scratch = files_under(Path(shared_folder(spark)))
+    running, deadline = live.follow("1 second", sweep_seconds=2), time.monotonic() + 60
+    try:
+        while len(running.recentProgress) < 4 and time.monotonic() < deadline:
+            running.awaitTermination(1)
+    finally:
+        running.stop()
+    assert len(running.recentProgress) >= 4 and files_under(Path(shared_folder(spark))) == scratch
+
+
 def test_the_streamed_gate_decides_each_file_as_by_hand(spark, folder):
     files = read_table(spark, folder, "campaign_files").collect()
     expected = [(row.file_id, *by_hand.gate_decision(row.content)) for row in files]
