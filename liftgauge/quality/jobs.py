@@ -1,4 +1,4 @@
-"""The quality jobs: audit a CSV file, gate landed files, quarantine bad rows."""
+"""The quality jobs: audit a CSV file, gate landed files, quarantine bad rows, vet a join."""
 
 import re
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftgauge.quality.fanout import fanout_summary, matches_per_id
 from liftgauge.quality.file_audit import audit_files, with_pages
 from liftgauge.quality.gate import Gate
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds, grade_name
@@ -20,7 +21,7 @@ from liftgauge.sources.commits import KeyedTable
 from liftgauge.sources.csv_files import POSITION, read_text_csv
 from liftgauge.sources.landed_files import list_deliveries, read_deliveries
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import LINE_NO, read_table
+from liftgauge.sources.tables import LINE_NO, read_table, read_tables
 
 
 @dataclass(frozen=True)
@@ -161,3 +162,24 @@ def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str) -> Da
         required=ORDER_REQUIRED,
         rules=ORDER_RANGES,
     )
+
+
+def audit_join(orders: DataFrame, customers: DataFrame, key: str, output_dir: str) -> DataFrame:
+    """Show what joining orders to customers on ``key`` would invent or lose, by number of matches.
+
+    Writes that as ``fanout``, and as ``ids_to_fix`` each id that matches no customer row or several.
+    """
+    per_id = checkpoint(matches_per_id(orders, customers, key))
+    tables = {
+        "fanout": fanout_summary(per_id),
+        "ids_to_fix": per_id.where(F.col("customer_matches") != 1),
+    }
+    return OutputFolder(orders.sparkSession, output_dir).write_tables(tables)["fanout"]
+
+
+def audit_order_join(
+    spark: SparkSession, data_dir: str, output_dir: str, key: str = EXPORT_KEYS["customer_export"]
+) -> DataFrame:
+    """Show how much revenue joining ``order_export`` to ``customer_export`` would invent or lose."""
+    exports = read_tables(spark, data_dir, ["order_export", "customer_export"]).values()
+    return audit_join(*(export.drop(LINE_NO) for export in exports), key, output_dir)

@@ -160,6 +160,11 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return clusters.duplicate_clusters(customers, ("customer_id", "email"), LINE_NO)
 
 
+def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that a join to customers would repeat or lose, by their matches."""
+    return jobs.audit_order_join(spark, data_dir, new_run_folder(spark, "join-audit"))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how distinct each export column is, and which value dominates it."""
     return _per_export(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from liftgauge.functions.sql import filled, missing, numeric, plain, without_token
+from liftgauge.functions.sql import filled, missing, numeric, plain, stripped, without_token
 
 _EXPORTS = {
     "customer_export": ("customer_id", "name", "email", "phone", "city", "signup_date"),
@@ -303,3 +303,27 @@ SELECT *, CASE WHEN worst_null_rate >= 0.5 OR duplicate_rows >= 0.1 * row_count
                ELSE 'PASS' END AS verdict
 FROM ({_TABLE_SUMMARIES})
 """
+
+
+def _dressed(cell: str) -> str:
+    bare = stripped(f"translate({cell}, '$,%_', '')")
+    return f"CASE WHEN {numeric(cell)} THEN try_cast({bare} AS DOUBLE) END"
+
+
+JOIN_FANOUT_AUDIT = f"""
+WITH priced AS (
+    SELECT if({missing("customer_id")}, NULL, customer_id) AS known_id,
+           {_dressed("price")} * {_dressed("quantity")} AS product,
+           if(isfinite(product), product, 0) AS amount,
+           row_number() OVER (PARTITION BY {", ".join(_EXPORTS["order_export"])}) > 1 AS is_copy
+    FROM order_export
+), matched AS (
+    SELECT *, (SELECT count(*) FROM customer_export WHERE customer_id = known_id) AS customer_matches
+    FROM priced
+)
+SELECT customer_matches, count(DISTINCT known_id) AS customer_ids, count(*) AS order_rows,
+       sum(customer_matches)::BIGINT AS joined_rows, sum(if(is_copy, 0, amount)) AS revenue,
+       sum(if(is_copy, amount, 0)) AS copied_revenue,
+       sum(amount * customer_matches) AS joined_revenue
+FROM matched GROUP BY customer_matches
+"""

@@ -9,7 +9,7 @@ from liftgauge.quality import jobs, queries
 from liftgauge.quality.clusters import duplicate_clusters
 from liftgauge.quality.first_look import approx_column_profile
 from liftgauge.quality.rules import rules_from_json
-from liftgauge.sources.tables import LINE_NO, read_table, read_tables
+from liftgauge.sources.tables import LINE_NO, read_table, read_tables, small_table
 from tests import by_hand
 from tests.helpers import assert_same_rows, data_dir, rows, store, table
 
@@ -91,3 +91,19 @@ def test_the_quick_profile_keeps_its_error_bounds(spark):
         assert row.top_value in seen if seen else row.top_value is None
         assert seen[row.top_value] >= max(seen.values(), default=0) - slack
         assert abs(row.top_count_estimate - seen[row.top_value]) <= slack
+
+
+def test_the_join_audit_lists_the_ids_that_match_no_row_or_several(spark, tmp_path):
+    records = [("a", "$1,000", "2"), ("a", "$1,000", "2"), ("b", "5", "1"), ("A", "7", "1")]
+    records += [("n/a", "3", "1"), (None, "inf", "1")]
+    orders = small_table(spark, records, "buyer string, price string, quantity string")
+    customers = small_table(spark, [(key,) for key in ("a", "a", "a", "b", "n/a")], "buyer string")
+    for _ in range(2):
+        summary = jobs.audit_join(orders, customers, "buyer", str(tmp_path))
+    assert sorted(rows(summary)) == [
+        (0, 1, 3, 0, 10.0, 0.0, 0.0), (1, 1, 1, 1, 5.0, 0.0, 5.0), (3, 1, 2, 6, 2e3, 2e3, 12e3),
+    ]
+    assert_same_rows(
+        rows(read_table(spark, str(tmp_path), "ids_to_fix")),
+        [("a", 3, 2, 2e3, 2e3), ("A", 0, 1, 7.0, 0.0), (None, 0, 2, 3.0, 0.0)],
+    )
