@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,13 @@ from liftgauge.runtime import checkpoint, self_contained, shuffle_partitions
 
 MIN_VIDEOS_FOR_INTERVAL = 30
 
+# A draw is 16 random bits, looked up among this many quantiles of its distribution.
+_QUANTILES = 1 << 16
+_DRAWS_PER_BLOCK = 1 << 17
+# The constants of SplitMix64: its increment, and the shift and multiplier of each round.
+_INCREMENT = 0x9E3779B97F4A7C15
+_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def measured(videos: DataFrame) -> DataFrame:
     """The videos that say something about CTR: those shown at least once, with a finite rate."""
@@ -85,7 +92,7 @@ def lift_bootstrap_interval(
         .agg(F.count("*").alias("video_count"))
         .withColumn("seed", F.xxhash64(F.lit(seed), "period", "impressions", "points"))
         .repartition(shuffle_partitions(videos.sparkSession), "seed")
-        .sortWithinPartitions("seed")
+        .sortWithinPartitions("video_count", "period", "seed")
     )
     totals = kinds.withColumns({
         "weight": copies * F.col("impressions").cast("double"),
@@ -118,9 +125,13 @@ def lift_bootstrap_interval(
 def _redraw(replicates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """This task's share of each period's totals in every replicate."""
     totals = defaultdict(lambda: np.zeros((2, replicates)))
-    for kind in (row for batch in batches for row in batch.to_pylist()):
-        draws = np.random.default_rng(kind["seed"] % 2**64).poisson(kind["video_count"], replicates)
-        totals[kind["period"]] += np.outer([float(kind["impressions"]), kind["points"]], draws)
+    quantiles_of = lru_cache(maxsize=1)(_poisson_quantiles)
+    for batch in batches:
+        for kinds in _blocks(batch, max(1, _DRAWS_PER_BLOCK // replicates)):
+            period, copies = (kinds[name][0].as_py() for name in ("period", "video_count"))
+            draws = quantiles_of(copies).take(_random_bits(kinds["seed"].to_numpy(), replicates))
+            values = np.array([kinds["impressions"].to_numpy(), kinds["points"].to_numpy()], float)
+            totals[period] += values @ draws
     for period, (weight, points) in totals.items():
         yield pa.record_batch({
             "period": [period] * replicates,
@@ -128,3 +139,31 @@ def _redraw(replicates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             "weight": weight,
             "weighted_points": points,
         })
+
+
+def _blocks(kinds: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of at most ``size`` rows with one period and one number of copies."""
+    is_start = np.arange(len(kinds)) % size == 0
+    for column in (kinds["video_count"], kinds["period"].dictionary_encode().indices):
+        is_start[1:] |= np.diff(column.to_numpy()) != 0
+    starts = np.flatnonzero(is_start).tolist()
+    return (kinds[start:end] for start, end in zip(starts, [*starts[1:], len(kinds)], strict=False))
+
+
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    """Evenly spaced quantiles, from the chances of all counts within ten deviations of the mean."""
+    reach = int(10 * mean**0.5)
+    counts = np.arange(max(mean - reach, 0), mean + reach + 1, dtype=float)
+    log_chances = np.append(0, np.cumsum(np.log(mean / counts[1:])))
+    cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
+    shares = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
+    return counts[cumulative.searchsorted(shares * cumulative[-1])]
+
+
+def _random_bits(seeds: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``count`` 16-bit numbers for each seed, which depends on nothing but that seed."""
+    steps = np.arange(1, count // 4 + 2, dtype=np.uint64) * np.uint64(_INCREMENT)
+    states = seeds.view(np.uint64)[:, None] + steps
+    for shift, multiplier in _ROUNDS:
+        states = (states ^ states >> np.uint64(shift)) * np.uint64(multiplier)
+    return states.view(np.uint16)[:, :count]
