@@ -20,17 +20,26 @@ from liftgauge.channel import jobs as channel
 from liftgauge.facilities import jobs as facilities
 from liftgauge.mailing import jobs as mailing
 from liftgauge.mailing.activity import SunsetPolicy
+from liftgauge.mailing.store import compare_versions
 from liftgauge.plans.report import Report
 from liftgauge.quality import jobs as quality
 from liftgauge.questions import jobs as questions
 from liftgauge.runtime import STEP_ERRORS, describe_error
 from liftgauge.session import build_session
-from liftgauge.sources import mixed_dates
+from liftgauge.sources import inferred_dates, inferred_types, mixed_dates
 from liftgauge.streaming import standard as streaming
 from liftgauge.streaming.gate import keep_gating
 
 COULD_NOT_RUN = 2
 
+
+def _named_value(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("write it as NAME=VALUE")
+    return name, value
+
+
 # Every argument is stored under the name of the job parameter that it sets.
 _ARGUMENTS = {
     "query": {"choices": list(catalog.queries()), "metavar": "query", "help": "one of %(choices)s"},
@@ -38,7 +47,7 @@ _ARGUMENTS = {
     "export_csv": {"help": "the per-video export: a CSV file or a folder of them"},
     "register_csv": {"help": "the hospital register: a CSV file or a folder of them"},
     "campaign_csv": {"help": "the ad lines: a CSV file or a folder of them"},
-    "csv_path": {"help": "the CSV file, or folder of them, to audit"},
+    "csv_path": {"help": "a CSV file, or a folder of them"},
     "landing_dir": {"help": "a folder of CSV files, each with its own header"},
     "sql_dir": {"help": "a folder of .sql files with one query each"},
     "email_sql_dir": {"help": "a folder of .sql files on the email tables"},
@@ -48,14 +57,23 @@ _ARGUMENTS = {
     "file_name": {"help": "the name of an audited file"},
     "data_dir": {"help": "the folder that holds the input tables"},
     "output_dir": {"help": "where to write; results of an earlier run are replaced"},
+    "store_dir": {"help": "the folder that keeps every published version of the tables"},
     "--change-date": {"type": date.fromisoformat, "help": "the first day of the After period"},
-    "--date-format": {"help": "a pattern for dates besides yyyy-MM-dd, such as 'MMM d, yyyy'"},
+    "--date-format": {"help": "'infer', or a pattern besides yyyy-MM-dd, such as 'MMM d, yyyy'"},
     "--split-date": {"type": date.fromisoformat, "help": "train before this day, score from it"},
     "--as-of": {"type": date.fromisoformat, "help": "the analysis date"},
     "--decision-date": {"type": date.fromisoformat, "help": "when the win-back list was drawn"},
     "--win-back-days": {"type": int, "help": "quiet days before a win-back mailing"},
     "--suppress-days": {"type": int, "help": "quiet days before suppression"},
     "--preview-rows": {"type": int, "help": "rows to keep of each result"},
+    "--buckets": {"type": int, "help": "buckets of subscribers; by default the shuffle partitions"},
+    "--parameter": {
+        "dest": "parameters",
+        "action": "append",
+        "type": _named_value,
+        "help": "NAME=VALUE, a text for questions to use as :NAME; may be repeated",
+    },
+    "--time-limit": {"dest": "seconds_each", "type": float, "help": "seconds for each question"},
     "--key": {"help": "a column that should be unique"},
     "--rules": {"dest": "rules_path", "help": "a JSON file of min and max per column"},
     "--output-dir": {"help": "where to store the result; without it only the first rows are shown"},
@@ -64,16 +82,19 @@ _ARGUMENTS = {
 _EXPORT = ("export_csv", "output_dir", "--change-date", "--date-format")
 _LIMITS = ("--win-back-days", "--suppress-days")
 _POLICY = ("--as-of", *_LIMITS)
+_QUESTIONS = ("--preview-rows", "--parameter", "--time-limit")
 
 JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "import-videos": (channel.import_videos, _EXPORT),
     "channel-report": (channel.run_report, _EXPORT),
     "channel-questions": (channel.publish_saved_questions, ("sql_dir", "data_dir", "output_dir")),
-    "load-email": (mailing.load_database, ("data_dir", "output_dir", *_POLICY)),
+    "load-email": (mailing.load_database, ("data_dir", "output_dir", *_POLICY, "--buckets")),
+    "publish-email": (mailing.publish_version, ("data_dir", "store_dir", "--buckets")),
+    "email-versions": (compare_versions, ("store_dir",)),
     "email-report": (mailing.run_report, ("data_dir", "output_dir", *_POLICY)),
     "email-questions": (
         mailing.run_saved_questions,
-        ("sql_dir", "data_dir", "output_dir", "--preview-rows"),
+        ("sql_dir", "data_dir", "output_dir", *_POLICY, *_QUESTIONS),
     ),
     "answer-questions": (
         questions.answer_folders,
@@ -81,16 +102,23 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     ),
     "refresh-status": (mailing.refresh_statuses, ("data_dir", "output_dir", *_POLICY)),
     "sunset": (mailing.run_sunset, ("data_dir", "output_dir", *_POLICY)),
+    "stage-history": (mailing.rebuild_stage_history, ("data_dir", "output_dir", *_POLICY)),
     "win-back": (mailing.review_win_back, ("data_dir", "output_dir", "--decision-date", *_LIMITS)),
     "merge-updates": (mailing.merge_updates, ("data_dir", "output_dir")),
     "score-opens": (mailing.score_opens, ("data_dir", "output_dir", "--split-date")),
     "prepare-facilities": (facilities.prepare, ("register_csv", "output_dir")),
     "facility-dashboard": (facilities.run_dashboard, ("data_dir", "output_dir")),
     "load-campaigns": (campaigns.load_folder, ("landing_dir", "output_dir")),
+    "store-campaigns": (campaigns.store_by_month, ("data_dir", "store_dir")),
+    "reload-months": (campaigns.reload_months, ("landing_dir", "store_dir")),
     "campaign-report": (campaigns.run_report, ("campaign_csv", "output_dir", "--date-format")),
     "audit": (quality.audit_csv, ("csv_path", "output_dir", "--key", "--rules")),
     "audit-folder": (quality.audit_folder, ("landing_dir", "output_dir", "--key", "--rules")),
     "show-report": (quality.show_reports, ("output_dir", "file_name")),
+    "audit-join": (quality.audit_order_join, ("data_dir", "output_dir", "--key")),
+    "load-csv": (inferred_types.load_csv, ("csv_path", "output_dir")),
+    "infer-dated-files": (inferred_dates.load_folder, ("landing_dir", "column", "output_dir")),
+    "infer-dated-table": (inferred_dates.load_stored, ("data_dir", "name", "column", "output_dir")),
     "load-dated-files": (mixed_dates.load_folder, ("landing_dir", "column", "output_dir")),
     "load-dated-table": (mixed_dates.load_stored, ("data_dir", "name", "column", "output_dir")),
     "stream-gate": (keep_gating, ("landing_dir", "output_dir", "--every")),

@@ -19,7 +19,8 @@ def test_every_argument_is_a_parameter_of_its_job(command):
     for argument in arguments:
         words.append({"query": "lift_summary", "table": "daily-roas"}.get(argument, argument))
         if argument.startswith("--"):
-            words.append("2026-01-01" if argument.endswith(("date", "as-of")) else "5")
+            value = "2026-01-01" if argument.endswith(("date", "as-of")) else "5"
+            words.append("name=5" if argument == "--parameter" else value)
     parsed_job, options = cli.parse(words)
     assert parsed_job is job
     inspect.signature(job).bind(None, **options)
