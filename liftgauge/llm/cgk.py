@@ -122,3 +122,18 @@ class SizeClass:
             item[place : place + 1] = ([new], [new, item[place]], [])[luck.integers(3)]
         lead = luck.integers(self.stride)
         return noise[:lead] + item + noise[lead:]
+
+
+class ExactSizeClass(SizeClass):
+    """For items too short to be allowed an edit. The whole window is then its only key."""
+
+    def keys(
+        self, words: np.ndarray, windows: Windows, walk: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys = np.full(len(windows.firsts), self.shortest, np.uint64)
+        for step in range(self.width):
+            keys = mix(keys + words.take(np.minimum(windows.firsts + step, windows.lasts)))
+        yield keys, windows.firsts
+
+    def walks_needed(self, edit_share: float, recall: float) -> int:
+        return 1

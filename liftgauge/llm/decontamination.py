@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from liftgauge.functions.text import column_named
 from liftgauge.llm.arrays import distinct_order, mix, offsets_of, ranges, run_starts
 from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, unused_name
-from liftgauge.llm.cgk import SizeClass
+from liftgauge.llm.cgk import ExactSizeClass, SizeClass
 from liftgauge.llm.words import Words, caseless_words
 from liftgauge.operators.joins import join_dimension
 from liftgauge.operators.totals import union_all
@@ -25,7 +25,6 @@ from liftgauge.runtime import stored
 
 EDIT_SHARE = 0.2
 RECALL = 0.98
-MIN_WORDS = 5
 # About 30 MB of index for each megabyte of items.
 BLOCK_BYTES = 1 << 21
 
@@ -41,7 +40,6 @@ def find_leaks(
     benchmark: DataFrame,
     edit_share: float = EDIT_SHARE,
     recall: float = RECALL,
-    min_words: int = MIN_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: the ``edits``, ``item_id``, ``start`` and ``end`` of each item's closest copy.
@@ -52,8 +50,11 @@ def find_leaks(
     with a chance of ``recall``, and closer ones more surely. Leaks are listed by edits and then by
     item, with places in code points and the end exclusive.
 
-    Null and empty texts have none. Items of under ``min_words`` words, null ones included, prove
-    nothing and are ignored; repeated items count once. Repeated documents each get their result.
+    Every item with a word is searched for, those too short for an edit exactly. So take items such
+    as a bare "yes" out of the benchmark first. In scripts without spaces, characters count as words.
+
+    Null and empty texts have none, and repeated items count once. Repeated documents each get their
+    result, and an empty table gives no rows.
     """
     if not 0 <= edit_share < 0.5:
         raise ValueError("edit_share must be at least 0 and below 0.5")
@@ -62,7 +63,7 @@ def find_leaks(
 
     def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = _Index.of(own, edit_share, recall, max(min_words, 1))
+        index = _Index.of(own, edit_share, recall)
         return read_texts(index.read, f"leaks {_LEAKS}", text_bytes(), _CHUNK_BYTES)["leaks"]
 
     # All blocks but one take a pass of their own, so a task never holds more than one index.
@@ -89,13 +90,16 @@ class _Index:
     places: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence[Row], edit_share: float, recall: float, min_words: int) -> "_Index":
+    def of(cls, rows: Sequence[Row], edit_share: float, recall: float) -> "_Index":
         items = caseless_words(decoded([row.text for row in rows]))
         walks, entries = [], [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        waiting = items.counts >= min_words
+        allowed = np.floor(edit_share * items.counts + 1e-9).astype(np.int64)
+        waiting = items.counts > 0
         while waiting.any():
-            size = SizeClass(int(items.counts[waiting].min()))
-            members = waiting & (items.counts < 2 * size.shortest)
+            exact = waiting & (allowed == 0)
+            kind, members = (ExactSizeClass, exact) if exact.any() else (SizeClass, waiting)
+            size = kind(int(items.counts[members].min()))
+            members = members & (items.counts < 2 * size.shortest)
             windows = size.windows(items.offsets[:-1][members], items.counts[members], stride=1)
             walks.append((size, size.walks_needed(edit_share, recall)))
             for walk in range(walks[-1][1]):
@@ -103,7 +107,6 @@ class _Index:
             waiting &= ~members
         keys, places = map(np.concatenate, zip(*entries, strict=True))
         order = np.argsort(keys)
-        allowed = np.floor(edit_share * items.counts + 1e-9).astype(np.int64)
         return cls([row.item_id for row in rows], items, allowed, walks, keys[order], places[order])
 
     def read(self, texts: list[bytes]) -> Columns:

@@ -9,6 +9,12 @@ import numpy as np
 from liftgauge.llm.arrays import mix, offsets_of, true_runs
 
 _UNKNOWN = np.uint32(0xFFFFFFFF)
+# The code points of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, Kana
+# and the Han ideographs.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+)
 
 
 @dataclass(frozen=True)
@@ -44,9 +50,13 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: Joined, inside: np.ndarray) -> "Words":
-        """The maximal runs of the places marked ``inside``."""
+    def of(cls, texts: Joined, inside: np.ndarray, alone: np.ndarray = ()) -> "Words":
+        """The maximal runs of the places marked ``inside``, cut around those listed as ``alone``."""
         starts, ends = true_runs(inside)
+        if len(alone):
+            cuts = np.union1d(alone, alone + 1)
+            cuts = cuts[inside[cuts - 1] & inside[cuts]]
+            starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
         firsts = offsets_of(ends - starts)
         places = np.arange(firsts[-1]) - np.repeat(firsts[:-1], ends - starts)
         # A sum of independent random numbers, one for each letter in its place.
@@ -92,17 +102,24 @@ def is_not_space(values: np.ndarray) -> np.ndarray:
 
 
 def caseless_words(texts: Sequence[str]) -> Words:
-    """Runs of letters and digits in any case. Places count code points of their own text."""
+    """Runs of letters and digits in any case. Places count code points of their own text.
+
+    In a script without spaces, every character is a word.
+    """
     joined = Joined.of_characters(texts)
     values = _CASELESS[joined.values]
     # The capital of ß is SS, so it is hashed as two letters.
     doubled = np.flatnonzero(joined.values == ord("ß"))
     values = np.insert(values, doubled, ord("s"))
     offsets = joined.offsets + doubled.searchsorted(joined.offsets)
-    words = Words.of(Joined(values, offsets), values > 0)
+    rare = np.flatnonzero(values >= _UNSPACED_BLOCKS[0][0])
+    words = Words.of(Joined(values, offsets), values > 0, rare[_IS_UNSPACED[values[rare]] > 0])
     added, origins = doubled + np.arange(len(doubled)), joined.offsets[words.owners]
     starts, ends = (at - added.searchsorted(at) - origins for at in (words.starts, words.ends))
     return replace(words, starts=starts, ends=ends)
 
 
 _CASELESS = CharacterTable(lambda letter: ord(letter.casefold()[0]) if letter.isalnum() else 0)
+_IS_UNSPACED = CharacterTable(
+    lambda letter: any(first <= ord(letter) <= last for first, last in _UNSPACED_BLOCKS)
+)

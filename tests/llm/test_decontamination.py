@@ -63,6 +63,20 @@ def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark):
     assert np.mean(caught) >= RECALL
 
 
+def test_short_items_are_found_exactly_and_unspaced_ones_by_character(spark):
+    unspaced = "".join(chr(0x4E00 + 37 * place) for place in range(55))
+    items = ["Who painted Guernica? Picasso", "Guernica", "painted Guernica", unspaced, "คำถาม"]
+    texts = [
+        f"{prose(1)} who painted GUERNICA: Picasso.", "Who drew Guernica? Picasso", "Guernicas",
+        unspaced, f"の{unspaced[:20]}の{unspaced[22:]}abc", "นี่คือคำถามแรก",
+    ]
+    leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items))))
+    assert [[leak[:2] for leak in leaks[doc_id].leaks] for doc_id in range(len(texts))] == [
+        [(0, 0), (0, 1), (0, 2)], [(0, 1)], [], [(0, 3)], [(2, 3)], [(0, 4)],
+    ]
+    assert leaks[4].leaks[0][2:] == (1, 55)
+
+
 def test_a_higher_recall_takes_more_walks():
     walks = SizeClass(20).walks_needed
     assert 1 == walks(0, 1) < walks(0.2, 0.9) < walks(0.2, 0.999)
@@ -113,7 +127,7 @@ def test_odd_rows_on_both_sides(spark):
     docs = numbered(spark, [*enumerate(ODD_TEXTS), *[(None, f"ß {item.upper()}")] * 2])
     result = find_leaks(cluttered(docs, "leaks", "item_id"), items).collect()
     flagged = [(row.doc_id, *row.leaks) for row in result if row.leaks]
-    assert flagged == [(None, (0, None, 2, 33))] * 2
+    assert sorted(flagged, key=str) == [(3, (0, 3, 0, 1)), *[(None, (0, None, 2, 33))] * 2]
     assert [row.item_id for row in result] == ["mine"] * (len(ODD_TEXTS) + 2)
     assert find_leaks(docs, benchmark(spark, [])).where("size(leaks) != 0").isEmpty()
     assert find_leaks(documents(spark, []), items).collect() == []
