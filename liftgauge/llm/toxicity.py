@@ -29,7 +29,6 @@ HARMLESS_PHRASES = (
     "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "soap scum",
     "take out the trash", "trash bag*", "trash bin*", "trash can", "trash cans", "ugly duckling*",
 )
-MAX_TERMS = 5_000
 MIN_SCORE = 0.7
 
 # Added to every length, so that one word in a very short text is not overrated.
@@ -102,7 +101,8 @@ class Lexicon:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``toxicity`` (0 to 1), ``toxic_density`` and ``toxic_terms``, from the text alone.
 
-    Every row is scored by itself, without a shuffle. Null and empty texts get the lowest score.
+    Every row is scored by itself, without a shuffle, so repeated rows each get their score and an
+    empty table gives no rows. Null and empty texts get the lowest score.
     """
     schema = "toxicity double, toxic_density double, toxic_terms array<string>"
     return with_fields(docs, read_texts(lexicon.read, schema, text_bytes()))
@@ -114,9 +114,8 @@ def learn_lexicon(
     label: str = "toxic",
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Learn at most ``max_terms`` words and stems from at most ``max_examples`` labelled documents.
+    """Learn the telling words and stems of at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and the 0 or 1 column ``label``. Without telling examples the lexicon
     is empty, and scores every text near the share of toxic examples, or one half if there are none.
@@ -125,7 +124,7 @@ def learn_lexicon(
     words = read_texts(lambda texts: {"words": fold(decoded(texts))}, "words string", F.col("text"))
     examples = stored(examples.withColumn("text", words["words"]), "examples")
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    weights = _select_terms(_candidate_terms(examples, max_terms), (toxic + 1) / (total + 2))
+    weights = _select_terms(_candidate_terms(examples), (toxic + 1) / (total + 2))
     lexicon = Lexicon(weights, tuple(exceptions))
     scored = score_toxicity(examples, lexicon).select("toxic_density", "label").collect()
     densities, outcomes = np.array(sorted(scored)).reshape(-1, 2).T
@@ -133,10 +132,11 @@ def learn_lexicon(
     return replace(lexicon, intercept=intercept, slope=slope)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+def _candidate_terms(examples: DataFrame) -> list[Row]:
     """Words and stems that are mostly in toxic examples: in which, and how often in clean ones.
 
-    An example counts once for each of its different words, so repeating one adds no evidence.
+    An example counts once for each of its different words, so repeating one adds no evidence. Of a
+    word's stems that were seen in just the same examples, only the longest is listed.
     """
 
     def with_stems(word: Column) -> Column:
@@ -146,20 +146,21 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
         )
         return F.array(word, *stems)
 
-    terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems))
-    is_toxic = F.col("label") == 1
-    return (
-        examples.select("doc_id", "label", F.explode(terms).alias("term"))
-        .where(F.col("term") != "")
-        .groupBy("term")
+    is_toxic, term = F.col("label") == 1, F.col("term")
+    words = examples.withColumn("word", F.explode(F.array_distinct(F.split("text", " "))))
+    sightings = words.withColumn("term", F.explode(with_stems(F.col("word")))).where(term != "")
+    telling = (
+        sightings.groupBy(term)
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
         .where((F.col("toxic") >= _MIN_SIGHTINGS) & (F.col("toxic") > F.col("clean")))
-        .orderBy(F.col("clean") - F.col("toxic"), "term")
-        .limit(max_terms)
-        .hint("broadcast")
-        .join(examples.where(is_toxic).select("doc_id", F.explode(terms).alias("term")), "term")
-        .groupBy("term", "clean")
-        .agg(F.collect_list("doc_id").alias("examples"))
+    )
+    return (
+        telling.hint("merge")
+        .join(sightings.where(is_toxic), "term")
+        .groupBy(term, "clean")
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("examples"), F.max("word").alias("word"))
+        .groupBy("word", "examples", "clean")
+        .agg(F.max_by(term, F.length(F.rtrim(term, F.lit("+")))).alias("term"))
         .collect()
     )
 
@@ -191,8 +192,10 @@ def _select_terms(candidates: list[Row], toxic_share: float) -> dict[str, float]
         term, claimed = candidates[best].term, examples[terms == best]
         chosen[term] = float(weights[best])
         unexplained[claimed] *= min(0.5, _FEW_EXAMPLES / len(ids))
-        kin = np.array([_covers(term, row.term) or _covers(row.term, term) for row in candidates])
-        unclaimed = ~(kin[terms] & np.isin(examples, claimed))
+        shared = np.isin(examples, claimed)
+        rivals = {other: candidates[other].term for other in np.unique(terms[shared]).tolist()}
+        kin = [other for other, own in rivals.items() if _covers(term, own) or _covers(own, term)]
+        unclaimed = ~(shared & np.isin(terms, kin))
         terms, examples = terms[unclaimed], examples[unclaimed]
     return chosen
 

@@ -1,5 +1,6 @@
 """Folding, matching and learning a lexicon. The insults are made up for the test."""
 
+import random
 import re
 
 import pytest
@@ -74,6 +75,15 @@ def test_learning_finds_the_abusive_words_and_not_their_company(spark):
     assert disguised > 0.7 > 0.1 > clean
 
 
+def test_a_large_abusive_vocabulary_is_learned_in_full(spark):
+    luck = random.Random(0)
+    abuse = ["".join(luck.choices("bcdfgjkmpqvxz", k=11)) for _ in range(1_500)]
+    texts = [f"hello {word}" for word in abuse * 6] + ["hello"] * 10_000
+    labels = [(doc_id, int(text != "hello")) for doc_id, text in enumerate(texts)]
+    lexicon = learn_lexicon(documents(spark, texts), small_table(spark, labels, LABELS))
+    assert [word for word in abuse if not lexicon.find(word)] == []
+
+
 def test_without_examples_every_score_is_one_half(spark):
     lexicon = learn_lexicon(documents(spark, []), small_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), lexicon).collect() == []
