@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<hidden>script|style|title|template)\b[^<>]*+>(?P<content>.*?)(?:</(?P=hidden)\s*>|\Z)
+      | <(?P<hidden>script|style|title|template)(?=[\s/>])[^<>]*+(?<!/)>
+        (?P<content>.*?)(?:</(?P=hidden)\s*>|\Z)
       | <(?P<closing>/)?(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>
       | <[!?][^<>]*+>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -25,13 +26,17 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "
 
 @dataclass
 class Page:
-    """What a page says. Links are as written, each with the element and attribute that held it."""
+    """What a page says. Links are as written, each with the element and attribute that held it.
+
+    ``problem`` says why this is only a part of the page, if it is.
+    """
 
     text: str = ""
     title: str | None = None
     language: str | None = None
     metas: list[dict[str, str]] = field(default_factory=list)
     links: list[dict[str, str]] = field(default_factory=list)
+    problem: str | None = None
 
 
 def read_html(markup: str) -> Page:

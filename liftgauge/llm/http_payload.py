@@ -3,10 +3,11 @@
 import codecs
 import re
 import zlib
+from dataclasses import replace
 
 from liftgauge.llm.html_text import Page, read_html
 
-# Compressed bodies that would grow beyond this are refused, as they may be decompression bombs.
+# By default a body is inflated no further than this, as it may be a decompression bomb.
 MAX_BODY_BYTES = 1 << 28
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -17,54 +18,75 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_LE: "utf-16",
     codecs.BOM_UTF16_BE: "utf-16",
 }
+# Browsers read pages with these labels as a wider character set, which such pages often need.
+_WIDER_CHARSETS = {
+    "ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gb18030",
+    "gbk": "gb18030", "euc_kr": "cp949", "shift_jis": "cp932",
+}
+_GZIP_MAGIC = b"\x1f\x8b"
 # How far into a page browsers look for its character set.
 _PRESCAN_BYTES = 1024
 
 
-def read_payload(body: bytes, content_type: str, encodings: str) -> Page | None:
+def read_payload(
+    body: bytes, content_type: str, encodings: str, max_bytes: int | None = MAX_BODY_BYTES
+) -> Page | None:
     """The page in a body, or None if it is neither HTML nor plain text.
 
     ``encodings`` lists the content and then the transfer encodings, as they were applied. Raises
-    ValueError if they cannot be undone.
+    ValueError if they cannot be undone. A body that breaks off, or inflates to more than
+    ``max_bytes`` unless that is None, gives the page up to there with a ``problem``.
     """
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain", ""):
         return None
+    problem = None
     for encoding in reversed(re.findall(r"[\w-]+", encodings.lower())):
-        body = _undo(encoding, body)
+        body, fault = _undo(encoding, body, max_bytes)
+        problem = problem or fault
     text = _decode(body, content_type)
     if media_type == "text/plain":
-        return Page(text)
-    return read_html(text) if media_type or text.lstrip().startswith("<") else None
+        return Page(text, problem=problem)
+    is_html = media_type or text.lstrip().startswith("<")
+    return replace(read_html(text), problem=problem) if is_html else None
 
 
-def _undo(encoding: str, body: bytes) -> bytes:
-    if encoding == "identity":
-        return body
+def _undo(encoding: str, body: bytes, max_bytes: int | None) -> tuple[bytes, str | None]:
+    if encoding == "identity" or not body:
+        return body, None
     if encoding == "chunked":
         return _join_chunks(body)
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported encoding {encoding}")
     # Servers send deflate both with a header and bare.
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        inflater = zlib.decompressobj(window_bits)
         try:
-            inflated = inflater.decompress(body, MAX_BODY_BYTES)
+            return _inflate(body, window_bits, max_bytes)
         except zlib.error:
             continue
-        if inflater.unconsumed_tail:
-            raise ValueError("body too large once decompressed")
-        return inflated
     raise ValueError(f"broken {encoding} body")
 
 
-def _join_chunks(body: bytes) -> bytes:
+def _inflate(body: bytes, window_bits: int, max_bytes: int | None) -> tuple[bytes, str | None]:
+    """A gzip body may hold several members, one after the other."""
+    inflated = bytearray()
+    while True:
+        inflater = zlib.decompressobj(window_bits)
+        inflated += inflater.decompress(body, max_bytes + 1 - len(inflated) if max_bytes else 0)
+        if max_bytes and len(inflated) > max_bytes:
+            return bytes(inflated[:max_bytes]), "body too large once decompressed"
+        body = inflater.unused_data
+        if not body.startswith(_GZIP_MAGIC):
+            return bytes(inflated), None if inflater.eof else "truncated compressed body"
+
+
+def _join_chunks(body: bytes) -> tuple[bytes, str | None]:
     """Some crawlers join the chunks but keep the header, so a body without any is left alone."""
-    parts, at = [], 0
-    while (match := _CHUNK_SIZE.match(body, at)) and (size := int(match[1], 16)):
-        at = min(match.end() + size, len(body))
-        parts.append(body[match.end() : at])
-    return b"".join(parts) if parts or match else body
+    parts, end = [], 0
+    while (match := _CHUNK_SIZE.match(body, min(end, len(body)))) and (size := int(match[1], 16)):
+        end = match.end() + size
+        parts.append(body[match.end() : end])
+    return b"".join(parts) if parts or match else body, "truncated chunk" if end > len(body) else None
 
 
 def _decode(body: bytes, content_type: str) -> str:
@@ -73,7 +95,8 @@ def _decode(body: bytes, content_type: str) -> str:
     declared = _CHARSET.findall(content_type.encode() + b" " + body[:_PRESCAN_BYTES])
     for name in [*marked, *map(bytes.decode, declared)]:
         try:
-            return body.decode(name, "replace").encode(errors="replace").decode()
+            charset = _WIDER_CHARSETS.get(codecs.lookup(name).name, name)
+            return body.decode(charset, "replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             continue
     return body.decode(errors="replace")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from liftgauge.llm.http_payload import read_payload
+from liftgauge.llm.http_payload import MAX_BODY_BYTES, read_payload
 from liftgauge.llm.warc_records import build_record, digest, field_value, record_id, split_message
 
 _PAGE = (
@@ -19,7 +19,7 @@ _PAGE = (
 )
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_body_bytes: int | None = MAX_BODY_BYTES) -> DataFrame:
     """For every response, a ``metadata`` record and, if it holds text, a ``conversion`` record.
 
     Both refer to the response by its identifier, address and date, and to each other. The metadata
@@ -30,10 +30,14 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``source_digest`` (of the response's payload) and ``problem``. That is null, or says why a
     response is unsound: truncated, at odds with its digests, or undecodable. Such a response still
     gets its metadata and whatever text it holds. Other kinds of record, and nulls or bytes that are
-    no record, yield nothing. Repeated responses yield equal records. Other columns are ignored.
+    no record, yield nothing. Repeated responses yield equal records. Other columns are ignored, and
+    an empty table gives no rows.
+
+    Against decompression bombs, a body is inflated to ``max_body_bytes`` at most, and beyond that is
+    marked as a problem. None lifts the limit.
     """
     has_text = F.col("page.text").isNotNull()
-    linked = _responses(records).withColumns({
+    linked = _responses(records, max_body_bytes).withColumns({
         "metadata_id": record_id(F.concat(F.lit("metadata:"), "source")),
         "conversion_id": F.when(has_text, record_id(F.concat(F.lit("conversion:"), "source"))),
     })
@@ -67,7 +71,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _responses(records: DataFrame) -> DataFrame:
+def _responses(records: DataFrame, max_body_bytes: int | None) -> DataFrame:
     """The response records, taken apart and checked."""
     # Exploding a single value makes Spark parse once, instead of once for each use of the result.
     parsed = records.select(F.inline(F.array(split_message(F.col("record").cast("binary")))))
@@ -88,7 +92,7 @@ def _responses(records: DataFrame) -> DataFrame:
         "date": field_value("fields", "WARC-Date"),
         "block_digest": digest(F.col("block")),
         "source_digest": digest(payload),
-        "page": _page(payload, content_type, F.concat_ws(",", *encodings)),
+        "page": _page(payload, content_type, F.concat_ws(",", *encodings), max_body_bytes),
     })
     problem = (
         F.when(F.length("block") < declared_length, "truncated block")
@@ -123,13 +127,13 @@ def _summary() -> Column:
     )
 
 
-def _page(body: Column, content_type: Column, encodings: Column) -> Column:
+def _page(body: Column, content_type: Column, encodings: Column, max_bytes: int | None) -> Column:
     fields = StructType.fromDDL(_PAGE)
     layout = to_arrow_type(fields)
 
     def read_one(body: pa.Scalar, content_type: str, encodings: str) -> dict:
         try:
-            page = read_payload(body.as_py(), content_type, encodings)
+            page = read_payload(body.as_py(), content_type, encodings, max_bytes)
         except ValueError as error:
             return {"problem": str(error)}
         return vars(page) if page else {}

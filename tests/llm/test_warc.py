@@ -6,6 +6,7 @@ import hashlib
 import json
 import uuid
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from liftgauge.llm.html_text import read_html
 from liftgauge.llm.http_payload import read_payload
 from liftgauge.llm.warc import derive_records
 from liftgauge.llm.warc_records import digest, read_records, record_id, write_records
-from liftgauge.sources.tables import small_table
-from tests.helpers import rows
+from liftgauge.sources.tables import read_table, small_table
+from tests.helpers import data_dir, rows
 
 PAGE = """<!DOCTYPE html><html lang="fr"><head><title>Café &amp; co</title>
 <meta name=robots content='all'>
@@ -122,6 +123,49 @@ def test_endless_broken_markup_is_read_in_linear_time(unit):
     assert read_html("start " + unit * 100_000).text.startswith("start")
 
 
+@pytest.mark.parametrize(
+    "between", ["<style-guide></style-guide>", "<svg><title/></svg>", '<script src="a.js"/>']
+)
+def test_custom_and_self_closed_elements_hide_nothing(between):
+    assert read_html(f"<p>one</p>{between}<p>two</p><p>three</p>").text == "one\ntwo\nthree"
+
+
+def test_the_sample_pages_read_as_in_an_independent_parser(spark):
+    class Reader(HTMLParser):
+        text = ""
+
+        def handle_data(self, data):
+            self.text += "" if self.cdata_elem in ("script", "style") else data
+
+    for (markup,) in read_table(spark, data_dir(), "pages").select("html").collect():
+        reader = Reader()
+        reader.feed(markup)
+        reader.close()
+        assert "".join(read_html(markup).text.split()) == "".join(reader.text.split())
+
+
+def test_bodies_in_several_members_or_under_a_narrow_label_read_as_in_a_browser():
+    assert read_payload(b"\x93a\x94", "text/plain; charset=iso-8859-1", "").text == "“a”"
+    page = read_payload(gzip.compress(b"one ") + gzip.compress(b"two"), "text/plain", "gzip")
+    assert (page.text, page.problem) == ("one two", None)
+    assert read_payload(b"ff\r\nab", "text/plain", "chunked").problem == "truncated chunk"
+
+
+def test_a_cut_or_oversized_body_gives_its_start_and_says_so(spark):
+    text = " ".join(map(str, range(5_000))).encode()
+    packed, http = gzip.compress(text), "Content-Type: text/plain\r\nContent-Encoding: gzip"
+
+    def converted(body, **options):
+        derived = derive_records(table(spark, [record(0, body, http)]), **options)
+        row = derived.where("warc_type = 'conversion'").first()
+        assert text.startswith(parse(row.record)[1])
+        return len(parse(row.record)[1]), row.problem
+
+    assert converted(packed[: len(packed) // 2])[1] == "truncated compressed body"
+    assert converted(packed, max_body_bytes=100) == (100, "body too large once decompressed")
+    assert converted(packed, max_body_bytes=None) == (len(text), None)
+
+
 def test_unsound_responses_are_marked_and_other_records_skipped(spark):
     records = [
         record(0, b"\x89PNG\r\n\r\n\xff\x00", "Content-Type: image/png"),
