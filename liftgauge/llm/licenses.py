@@ -5,6 +5,7 @@ a dense stretch of the template's words, and only if those could reach the requi
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,8 +20,6 @@ from liftgauge.llm.words import caseless_words
 
 MIN_COVERAGE = 0.8
 
-# In a notice this short every word tells, the version above all, so none may be missing.
-_SHORT_NOTICE = 10
 # A template tolerates a run of foreign words, such as a name or address, of a quarter its length.
 _WORDS_PER_FOREIGN_WORD = 4
 _MATCHES = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
@@ -34,9 +33,13 @@ def scan_licenses(
     """Add ``licenses``: each notice's ``license``, ``coverage``, ``start`` and ``end``.
 
     ``templates`` gives each licence's wordings. Coverage is the share of a wording's words that
-    align; places count code points, with the end exclusive. Where matches overlap, the one with the
-    most words aligned less words missing wins, and the list is in that order. Every row is scanned
-    by itself, without a shuffle. Null and empty texts have none.
+    align. Its phrases in square brackets, such as the name and version, tell it from its relatives:
+    each must align in full, with no other word inside. Places count code points, with the end
+    exclusive. Where matches overlap, the one with the most words aligned less words missing wins,
+    then the earlier and then the first by name, and the list is in that order.
+
+    Every row is scanned by itself, without a shuffle, so repeated rows each get their result and an
+    empty table gives no rows. Null and empty texts have none.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -48,6 +51,16 @@ class _Template(NamedTuple):
     license: str
     words: list[int]
     needed: int
+    phrases: list[range]
+
+    def has_phrases(self, places: Mapping[int, int]) -> bool:
+        """Whether each phrase stands unbroken, given the place in the text of every aligned word."""
+        shifts = {word: place - word for word, place in places.items()}
+        return all(
+            word in shifts and shifts[word] == shifts.get(phrase[0])
+            for phrase in self.phrases
+            for word in phrase
+        )
 
 
 class _Match(NamedTuple):
@@ -62,18 +75,20 @@ class _Scanner:
     """Templates as numbers into one vocabulary."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_coverage: float):
-        names = [name for name, wordings in templates.items() for _ in wordings]
-        words = caseless_words([wording for own in templates.values() for wording in own])
+        listed = [(name, wording) for name, own in templates.items() for wording in own]
+        words = caseless_words([wording for _, wording in listed])
         self.british, self.american = caseless_words(["licence license"]).hashes
         hashes = self._respelled(words.hashes)
         self.vocabulary = distinct(np.append(hashes, np.uint64(2**64 - 1)))
         numbers = self.vocabulary.searchsorted(hashes)
-        self.counts = np.zeros((len(self.vocabulary), len(names)), np.float32)
+        self.counts = np.zeros((len(self.vocabulary), len(listed)), np.float32)
         np.add.at(self.counts, (numbers, words.owners), 1)
         self.templates = []
-        for name, own in zip(names, np.split(numbers, words.offsets[1:]), strict=False):
-            needed = len(own) if len(own) <= _SHORT_NOTICE else math.ceil(min_coverage * len(own))
-            self.templates.append(_Template(name, own.tolist(), max(needed, 1)))
+        for (name, wording), own in zip(listed, np.split(numbers, words.offsets[1:]), strict=False):
+            bounds = caseless_words(re.split(r"[\[\]]", wording)).offsets.tolist()
+            needed = max(math.ceil(min_coverage * len(own)), 1)
+            phrases = list(map(range, bounds[1::2], bounds[2::2]))
+            self.templates.append(_Template(name, own.tolist(), needed, phrases))
 
     def read(self, texts: list[bytes]) -> Columns:
         words = caseless_words(decoded(texts))
@@ -117,8 +132,9 @@ def _matches(template: _Template, numbers: np.ndarray, places: np.ndarray) -> It
         pairs = align(numbers[view].tolist(), template.words)
         if len(pairs) >= template.needed:
             first, last = pairs[0][0], pairs[-1][0]
-            lead = 2 * len(pairs) - size
-            yield _Match(lead, template.license, len(pairs) / size, view[first], view[last])
+            if template.has_phrases({word: view[place] for place, word in pairs}):
+                lead = 2 * len(pairs) - size
+                yield _Match(lead, template.license, len(pairs) / size, view[first], view[last])
             stretches += [stretch[:first], stretch[last + 1 :]]
         elif len(stretch) > len(view):
             stretches.append(stretch[2 * size :])

@@ -69,6 +69,29 @@ def test_scrambled_or_scattered_words_and_other_versions_are_no_notice(spark):
     assert found(spark, texts) == [[], [], []]
 
 
+def test_a_notice_never_gets_the_name_of_a_relative(spark):
+    notice = (
+        "This is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "{} License as published by the Free Software Foundation; either version {} of the License."
+    )
+    expected = {
+        notice.format("Library General Public", "2"): ["LGPL-2.0"],
+        notice.format("General Public", "1"): ["GPL-1.0"],
+        notice.format("Free Documentation", "1.3"): ["GFDL-1.3"],
+        notice.format("Imaginary General Public", "3"): [],
+        notice.format("General Public", "7"): [],
+        "Apache License 2.0": ["Apache-2.0"],
+        "Apache License, Version 1.0": [],
+    }
+    assert names(found(spark, list(expected))) == list(expected.values())
+    assert found(spark, ["Apache License 2.0"], min_coverage=0.9) == [[]]
+
+
+def test_a_whole_licence_is_reported_to_its_end(spark):
+    whole = TEMPLATES["MIT"][1].strip()
+    assert found(spark, [whole]) == [[("MIT", 1, 0, len(whole) - 1)]]
+
+
 def test_several_notices_are_placed_by_code_point_even_at_the_end_of_a_long_text(spark):
     text = f"😀 Straße. MIT licence. {prose(3, 150_000)} All rights reserved."
     (notices, repeats) = found(spark, [text, MIT * 40])
