@@ -2,7 +2,8 @@
 
 Three patterns find assignments, access keys and hexadecimal strings. Any other long run of key-like
 characters is weighed by two character Markov models, one of random strings and one of ordinary
-identifiers, and is a secret if the first explains it clearly better.
+identifiers. A stretch that the first explains clearly better is a secret, also where it is only a
+part of its run, such as a key in a path or after a long name.
 """
 
 import re
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.llm.arrays import offsets_of, ranges, true_runs
 from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, with_fields
 from liftgauge.llm.examples import sampled_texts
-from liftgauge.llm.words import CharacterTable, Joined
+from liftgauge.llm.words import Joined
 from liftgauge.sources.tables import small_table
 
 # Per kind: the pattern, whose group is the secret, and the secret's least length.
@@ -52,10 +54,10 @@ time to type update url user util valid value version view window with work writ
 
 _ALPHABET = "\n" + string.ascii_letters + string.digits + "+/_=-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
-_CANDIDATE = _KEY_CHARACTER + "{20,}"
 _WORD = "(?<![A-Za-z])[A-Za-z]{1,30}+(?![A-Za-z])"
-_ANY_PATTERN = "|".join([_CANDIDATE, *(pattern for pattern, _ in RULES.values())])
-_SYMBOLS = CharacterTable(_ALPHABET.index)
+_ANY_PATTERN = "|".join(pattern for pattern, _ in RULES.values())
+# The place of each byte in the alphabet, where the first stands for any other character.
+_SYMBOLS = np.array([max(_ALPHABET.find(chr(byte)), 0) for byte in range(256)], np.uint8)
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # The share of each model that is spread evenly, so that no unseen pair decides on its own.
 _SMOOTHING = 0.1
@@ -66,26 +68,68 @@ _SAMPLE_PARTITIONS = 8
 class RandomnessModel:
     """``log_ratios[a, b]`` is how much likelier ``b`` is to follow ``a`` in a random string.
 
-    A string is random if the mean of that over its characters exceeds ``min_ratio``, in nats.
+    A secret has ``min_length`` characters or more, a mean above ``min_ratio``, and a stretch whose
+    ratios add up to ``min_evidence``, all in nats. It is a whole run of key-like characters if that
+    qualifies, and else such a stretch with the letters and digits that adjoin it.
     """
 
     log_ratios: np.ndarray
+    min_length: int = 12
+    min_evidence: float = 9.0
     min_ratio: float = 0.2
 
     def mean_ratios(self, strings: Sequence[str]) -> np.ndarray:
         """The log-likelihood ratio per character of each string of key-like characters."""
-        joined = Joined.of_characters(strings)
-        symbols = _SYMBOLS[joined.values]
+        joined = Joined.of_bytes([text.encode() for text in strings])
+        symbols = _SYMBOLS.take(joined.values)
         ratios = np.where(symbols > 0, self.log_ratios[np.roll(symbols, 1), symbols], 0)
         return np.add.reduceat(ratios, joined.offsets[:-1]) / (np.diff(joined.offsets) - 1)
 
+    def random_strings(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
+        """In order: the number of a text, and the first byte and the end of a secret in it."""
+        joined = Joined.of_bytes(texts)
+        symbols = _SYMBOLS.take(joined.values)
+        starts, ends = true_runs(symbols > 0)
+        is_long = ends - starts >= self.min_length
+        starts, lengths = starts[is_long], (ends - starts)[is_long]
+        places, bounds = ranges(starts, lengths), offsets_of(lengths)
+        ratios = self.log_ratios[symbols[places - 1], symbols[places]]
+        # Nearly all long words fall short even if only their telling characters count.
+        hopeful = np.add.reduceat(np.maximum(ratios, 0), bounds[:-1]) >= self.min_evidence
+        for run in np.flatnonzero(hopeful).tolist():
+            text = joined.offsets.searchsorted(starts[run], side="right") - 1
+            shift, own = starts[run] - joined.offsets[text], slice(bounds[run], bounds[run + 1])
+            for start, end in self._secrets_in(joined.values[places[own]].tobytes(), ratios[own]):
+                yield text, shift + start, shift + end
+
+    def _secrets_in(self, run: bytes, ratios: np.ndarray) -> Iterator[tuple[int, int]]:
+        """A stretch climbs from a lowest point of the running sum to its peak before a like fall."""
+        telling = np.zeros(len(run), bool)
+        first, last, total, peak = 0, 0, 0.0, 0.0
+        for place, ratio in enumerate([*ratios.tolist(), -np.inf], start=1):
+            total += ratio
+            if total > peak:
+                last, peak = place, total
+            elif total <= max(peak - self.min_evidence, 0):
+                telling[first:last] = peak >= self.min_evidence
+                first, last, total, peak = place, place, 0.0, 0.0
+        if telling.any() and ratios.mean() > self.min_ratio:
+            telling[:] = True
+        for word in re.finditer(rb"[A-Za-z0-9]+", run):
+            telling[word.start() : word.end()] = telling[word.start() : word.end()].any()
+        for start, end in zip(*true_runs(telling), strict=True):
+            is_random = end - start >= self.min_length and ratios[start:end].mean() > self.min_ratio
+            if is_random and run[start:end].strip(b"+/_=-"):
+                yield start, end
+
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each.
 
     They are listed by start and then in the order of ``KINDS``. Matches of different patterns may
     overlap; the model adds those random strings that the patterns have not covered. Every row is
-    scanned by itself, without a shuffle. Null and empty texts have none.
+    scanned by itself, without a shuffle, so repeated rows each get their result and an empty table
+    gives no rows. Null and empty texts have none.
     """
     return with_fields(docs, read_texts(partial(_scan, model), f"secrets {_SPANS}", text_bytes()))
 
@@ -171,28 +215,25 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
 def _scan(model: RandomnessModel, texts: list[bytes]) -> Columns:
     # Most texts match no pattern at all, which one linear-time pass over the bytes settles.
     suspect = pc.match_substring_regex(pa.array(texts, pa.binary()), _ANY_PATTERN).to_pylist()
-    return {
-        "secrets": [
-            _spans(model, text.decode(errors="replace")) if matters else []
-            for text, matters in zip(texts, suspect, strict=True)
-        ]
-    }
+    random = [[] for _ in texts]
+    for text, *span in model.random_strings(texts):
+        random[text].append(span)
+    found = zip(texts, suspect, random, strict=True)
+    return {"secrets": [_spans(text, own) if matches or own else [] for text, matches, own in found]}
 
 
-def _spans(model: RandomnessModel, text: str) -> list[tuple[str, int, int]]:
+def _spans(data: bytes, random: list[list[int]]) -> list[tuple[str, int, int]]:
+    text = data.decode(errors="replace")
     spans, explained = [], np.zeros(len(text), bool)
     for kind, match in _rule_matches(text):
         spans.append((kind, *match.span(1)))
         explained[match.start() : match.end()] = True
-    candidates = [
-        match
-        for match in re.finditer(_CANDIDATE, text)
-        if not explained[match.start() : match.end()].all() and match[0].strip("+/_=-")
-    ]
-    ratios = model.mean_ratios([match[0] for match in candidates])
-    for match, ratio in zip(candidates, ratios, strict=True):
-        if ratio > model.min_ratio:
-            spans.append((RANDOM, *match.span()))
+    done, end = 0, 0
+    for first_byte, end_byte in random:
+        start = end + len(data[done:first_byte].decode(errors="replace"))
+        done, end = end_byte, start + end_byte - first_byte
+        if not explained[start:end].all():
+            spans.append((RANDOM, start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

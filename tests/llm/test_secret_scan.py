@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -90,6 +91,40 @@ def test_unseen_identifiers_do_not(model):
     ]
     weighed = zip(names, model.mean_ratios(names), strict=True)
     assert [name for name, ratio in weighed if ratio > model.min_ratio] == []
+    assert list(model.random_strings([name.encode() for name in [*names, prose(77, 50_000)]])) == []
+
+
+@pytest.mark.parametrize(
+    ("setting", "length", "share"),
+    [
+        ("DATABASE_CONNECTION_STRING_CREDENTIAL={}", 24, 0.98),
+        ("é https://example.com/services/notification/{}/messages/latest_document_version", 24, 0.98),
+        ("it is {} now", 12, 0.85),
+    ],
+)
+def test_embedded_and_short_keys_are_masked_in_full(spark, model, setting, length, share):
+    luck = random.Random(length)
+    keys = ["".join(luck.choices(string.ascii_letters + string.digits, k=length)) for _ in range(300)]
+    scanned = scan_secrets(documents(spark, map(setting.format, keys)), model).collect()
+    start = setting.index("{}")
+    hidden = [
+        any(span.start <= start and span.end >= start + length for span in row.secrets)
+        for row in scanned
+    ]
+    assert np.mean(hidden) > share
+
+
+def test_a_run_is_a_secret_exactly_if_its_mean_and_its_best_stretch_suffice(model):
+    luck = random.Random(2)
+    runs = ["".join(luck.choices(["the", "tion", "er", "Q", "7", "z", "X"], k=14)) for _ in range(300)]
+    expected = []
+    for number, run in enumerate(runs):
+        totals = [0, *(model.mean_ratios([run[:end]])[0] * end for end in range(1, len(run) + 1))]
+        evidence = max(late - early for early, late in combinations(totals, 2))
+        if evidence >= model.min_evidence and totals[-1] > model.min_ratio * len(run):
+            expected.append((number, 0, len(run)))
+    assert 30 < len(expected) < 270
+    assert list(model.random_strings([run.encode() for run in runs])) == expected
 
 
 def test_the_model_follows_the_labels_of_its_samples(spark):
