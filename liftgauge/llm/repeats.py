@@ -22,7 +22,7 @@ def repeated_keys(
 ) -> DataFrame:
     """The rows that ``list_keys`` makes of batches of texts, if their ``key`` recurs.
 
-    ``texts`` has ``id``, ``digest`` and ``text``.
+    ``texts`` has ``text``, and other columns that tell its rows apart.
     """
 
     def with_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -32,7 +32,7 @@ def repeated_keys(
                 yield {**rows, "lane": _lanes_of(rows["key"])}
 
     # A task that is run again must form the same batches, or its rows would take other lanes.
-    in_order = texts.sortWithinPartitions("id", "digest")
+    in_order = texts.sortWithinPartitions(texts.drop("text").columns)
     rows = map_batches(in_order, with_lanes, f"{schema}, lane int")
     together = F.count("*").over(Window.partitionBy("key", F.greatest("lane", F.lit(0))))
     return (

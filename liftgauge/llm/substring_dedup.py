@@ -3,7 +3,7 @@
 One suffix array over the corpus would shuffle many times its size. But only suffixes that agree in
 their first ``min_bytes`` need to be sorted together, and those share an *anchor*: the short
 substring of that window which hashes lowest. Neighbouring windows mostly have the same anchor, and
-travel as one *segment*.
+travel as one *segment*. Long texts are worked on in blocks, so no row lists all segments of one.
 
 1. The hashes of all anchors are shuffled. One that occurs once rules out its whole segment.
 2. The other segments are cut from their texts and dealt out by anchor. Of equal segments in one
@@ -52,8 +52,10 @@ MIN_BYTES = 100
 # An anchor with more different segments than this is dealt out window by window instead.
 CROWDED_SEGMENTS = 5_000
 
+_BLOCK_BYTES = 1 << 18
 _CUT_BYTES = 1 << 23
 _SEGMENTS_PER_SORT = 512
+_BLOCK = ("id", "digest", "origin")
 _POSITION = ("id", "digest", "start")
 _SEGMENT = "key bigint, id bigint, digest bigint, start bigint, end bigint, bytes binary"
 _RANGE = "id bigint, digest bigint, start bigint, end bigint"
@@ -92,8 +94,11 @@ def remove_repeated_passages(
     )
     cuts = (
         matches.union(segments.where(F.col("bytes").isNull()).select(*_POSITION, "end"))
+        .groupBy("id", "digest", F.floor(F.col("start") / _BLOCK_BYTES))
+        .agg(_merged().alias("ranges"))
+        .select("id", "digest", F.inline("ranges"))
         .groupBy("id", "digest")
-        .agg(_merged(F.sort_array(F.collect_list("start")), F.sort_array(F.collect_list("end"))))
+        .agg(_merged())
         .toDF(*key, found)
     )
     cuts = stored(cuts, "cuts", release_shuffles=True)
@@ -131,6 +136,7 @@ class _Anchors:
         parts = [self._segments(texts[run].to_pylist(), run.start) for run in chunks(texts)]
         rows, keys, places = map(np.concatenate, zip(*parts, strict=True))
         owners = {name: batch[name].take(rows) for name in ("id", "digest")}
+        places += batch["origin"].to_numpy()[rows] * self.min_bytes
         return {"key": keys.view(np.int64), "place": places, **owners}
 
     @cached_property
@@ -150,6 +156,14 @@ class _Anchors:
         anchors = window_minima(ranks, self.min_bytes - self.width + 1)[starts].astype(np.uint32)
         firsts = np.flatnonzero(run_starts(anchors))
         rows = np.searchsorted(joined.offsets, starts[firsts], side="right") - 1
+        # Where a text goes round in circles, the anchor moves on with every turn but stays equal.
+        # All turns but the first are joined, so that such an anchor is still seen to recur.
+        differs = run_starts(rows, hashes[anchors[firsts]])
+        differs |= np.roll(differs, 1)
+        firsts, rows = firsts[differs], rows[differs]
+        parts = -(-np.diff(firsts, append=len(starts)) // self.min_bytes)
+        firsts = np.repeat(firsts, parts) + self.min_bytes * ranges(np.zeros_like(parts), parts)
+        rows = np.repeat(rows, parts)
         sizes = np.diff(firsts, append=len(starts))
         places = (starts[firsts] - joined.offsets[rows]) * self.min_bytes + sizes - 1
         return first_row + rows, hashes[anchors[firsts]], places
@@ -164,12 +178,26 @@ def _suspect_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     anchors = _Anchors(min_bytes, np.empty(0, np.int64)).avoiding_boilerplate(texts)
     schema = "key bigint, id bigint, digest bigint, place bigint"
     marks = F.collect_set(F.struct("key", "place")).alias("marks")
-    marked = repeated_keys(texts, anchors.list_all, schema).groupBy("id", "digest").agg(marks)
-    marked = stored(marked, "suspects", release_shuffles=True)
-    suspects = texts.join(marked.hint("merge"), ["id", "digest"])
+    blocks = _in_blocks(texts, min_bytes)
+    origin = F.floor(F.col("place") / (min_bytes * _BLOCK_BYTES)) * _BLOCK_BYTES
+    marked = repeated_keys(blocks, anchors.list_all, schema).withColumn("origin", origin)
+    marked = stored(marked.groupBy(*_BLOCK).agg(marks), "suspects", release_shuffles=True)
+    suspects = blocks.join(marked.hint("merge"), list(_BLOCK))
     return map_batches(suspects, partial(_cut_segments, min_bytes), _SEGMENT)
 
 
+def _in_blocks(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Overlapping parts of the texts, each from its ``origin`` on. Every window lies in just one."""
+    last_window = F.greatest(F.length("text") - min_bytes, F.lit(0)).cast("bigint")
+    origins = F.sequence(F.lit(0).cast("bigint"), last_window, F.lit(_BLOCK_BYTES))
+
+    def cut(whole: Column) -> Column:
+        size = F.lit(_BLOCK_BYTES + min_bytes - 1)
+        return F.transform(origins, lambda at: F.struct(at, F.substr(whole, at + 1, size)))
+
+    return texts.select("id", "digest", F.inline(let(F.col("text"), cut)).alias("origin", "text"))
+
+
 def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in (whole[run] for whole in batches for run in chunks(whole["text"], _CUT_BYTES)):
         texts = batch["text"].to_pylist()
@@ -177,7 +205,8 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         keys, places = (field.to_numpy() for field in batch["marks"].flatten().flatten())
         starts = places // min_bytes
         ends = starts + places % min_bytes + min_bytes
-        spans = zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True)
+        origins = batch["origin"].to_numpy()[rows]
+        spans = zip(*(part.tolist() for part in (rows, starts - origins, ends - origins)), strict=True)
         content = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary())
         kinds = content.dictionary_encode().indices.to_numpy()
         ids, digests = batch["id"].to_numpy()[rows], batch["digest"].to_numpy()[rows]
@@ -262,8 +291,8 @@ def _match_run(run: pa.RecordBatch, min_bytes: int, suffixes: int) -> tuple[Colu
     return matches, factors[shifts == 0] < sizes
 
 
-def _merged(starts: Column, ends: Column) -> Column:
-    """The union of ranges whose starts and ends were sorted separately."""
+def _merged() -> Column:
+    """An aggregate: the union of the ranges, for which starts and ends can be sorted separately."""
 
     def merge(bounds: Column) -> Column:
         starts, ends = bounds[0], bounds[1]
@@ -273,7 +302,7 @@ def _merged(starts: Column, ends: Column) -> Column:
             opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
         )
 
-    return let(F.array(starts, ends), merge)
+    return let(F.array(*(F.sort_array(F.collect_list(side)) for side in ("start", "end"))), merge)
 
 
 def _without(text: Column, removed: Column) -> Column:

@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from liftgauge.llm import queries, substring_dedup
 from liftgauge.llm.substring_dedup import remove_repeated_passages
 from liftgauge.llm.suffixes import longest_previous_factors
+from liftgauge.runtime import stored
 from liftgauge.sources.tables import read_table
-from tests.helpers import data_dir, rows
+from tests.helpers import data_dir, row_traffic, rows
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, edited, numbered, prose
 
 
@@ -75,6 +77,24 @@ def test_dense_chance_repeats_match_brute_force(spark, size):
     assert outcome(result) == brute_force(enumerate(texts), size)
 
 
+def test_texts_cut_into_many_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_BLOCK_BYTES", 170)
+    texts = [prose(6, 300), edited(prose(6, 300), 5, 0), "seven, " * 300 + prose(7) + "seven, " * 20]
+    texts += [prose(6, 300)[:size] for size in (269, 270, 271)]
+    result = remove_repeated_passages(documents(spark, texts))
+    assert outcome(result) == brute_force(enumerate(texts), 100)
+
+
+def test_megabytes_that_go_round_in_circles_cost_less_than_a_row_for_ten_bytes(spark):
+    size = 12_000_000
+    turns = documents(spark, ["  ", "ab"])
+    docs = stored(turns.withColumn("text", F.repeat("text", size // 2)), "circles")
+    with row_traffic(spark) as traffic:
+        result = outcome(remove_repeated_passages(docs).drop("text"))
+    assert result == {0: ([(1, size)], b" "), 1: ([(2, size)], b"ab")}
+    assert traffic["shuffled"] < 2 * size / 10
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(5)
     docs = numbered(spark, [(None, text), (7, text), (7, text), (9, text)])
