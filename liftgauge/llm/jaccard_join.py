@@ -10,10 +10,13 @@
 5. Where a neighbourhood has several lanes and is still not connected, the sets outside its largest
    group are tried against every lane. That is what makes the result exact. For this step a set
    travels as its difference from the typical one, which leaves all distances as they are.
+   Pages made from one template would all be such sets. But two that each have enough shingles to
+   themselves cannot link, so those are not tried against each other.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +29,7 @@ from liftgauge.llm.batches import (
     Columns,
     chunks,
     document_key,
+    map_batches,
     read_texts,
     text_bytes,
     unused_name,
@@ -43,6 +47,10 @@ MIN_PERCENT = 80
 LANE_SETS = 256
 _LANE_SHINGLES = 1_000_000
 
+# Up to so many lanes of stray sets cost less to try than to look for loners among them.
+_FEW_LANES = 2
+_LONERS = -1
+
 _DOCUMENT = ["id", "digest"]
 _CLASS = ["set_id", "set_check"]
 _stored = partial(stored, release_shuffles=True)
@@ -223,7 +231,7 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         return components
     grouped = split.join(components, "node", "left").withColumn("group", F.nvl("component", "node"))
     further = (
-        _across_lanes(_stored(grouped, "split-neighbourhoods"), count)
+        _across_lanes(_stored(grouped, "split-neighbourhoods"), count, similarity)
         .withColumn("pair", F.sort_array(F.array("lane", "other_lane")))
         .groupBy("area", "pair")
         .applyInArrow(lambda seats: _link_lane_pair(similarity, seats), "a bigint, b bigint")
@@ -231,21 +239,20 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     return connected_components(further.union(components))
 
 
-def _across_lanes(members: DataFrame, count: int) -> DataFrame:
-    """Seat the sets outside a neighbourhood's largest group with each other and with it."""
-    largest = F.max(F.struct("weight", "group"))
-    shapes = (
-        members.groupBy("area", "group")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("area")
-        .agg(
-            largest["group"].alias("main_group"),
-            _lanes_for(largest["weight"]).alias("main_lanes"),
-            _lanes_for(F.sum("weight") - largest["weight"]).alias("stray_lanes"),
-        )
-        .where("stray_lanes > 0")
-    )
-    in_main, luck = F.col("group") == F.col("main_group"), F.xxhash64("node")
+def _across_lanes(members: DataFrame, count: int, similarity: Similarity) -> DataFrame:
+    """Seat the sets outside a neighbourhood's main camp with each other and with it.
+
+    That camp needs no pairs of its own. It is the largest group or, if they are more, the loners.
+    """
+    members = members.withColumn("camps", F.array("group"))
+    crowded = _shapes(members).where(F.col("stray_lanes") > _FEW_LANES).select("area")
+    if not crowded.isEmpty():
+        inside = join_counted(members, crowded, count, ["area"], spread_by="node")
+        loners = _stored(_loners(inside, similarity).withColumn("camp", F.lit(_LONERS)), "loners")
+        camps = F.array_compact(F.array("group", "camp"))
+        members = members.join(loners, ["area", "node"], "left").withColumn("camps", camps)
+    shapes = _shapes(members).where("stray_lanes > 0")
+    in_main, luck = F.array_contains("camps", F.col("main_camp")), F.xxhash64("node")
     strays, main = F.col("stray_lanes"), F.col("main_lanes")
     lane = F.when(in_main, strays + F.pmod(luck, main)).otherwise(F.pmod(luck, strays))
     others = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + main) - 1)
@@ -256,6 +263,49 @@ def _across_lanes(members: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _shapes(members: DataFrame) -> DataFrame:
+    """Each neighbourhood's ``main_camp``, and how many lanes it and the other sets need."""
+    largest = F.max(F.struct("weight", "camp"))
+    everyone = F.sum(F.when(F.col("camp") != _LONERS, F.col("weight")))
+    return (
+        members.withColumn("camp", F.explode("camps"))
+        .groupBy("area", "camp")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("area")
+        .agg(
+            largest["camp"].alias("main_camp"),
+            _lanes_for(largest["weight"]).alias("main_lanes"),
+            _lanes_for(everyone - largest["weight"]).alias("stray_lanes"),
+        )
+    )
+
+
+def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that differ from all others of their ``area`` by more than their share of a link.
+
+    A link allows differences in proportion to the two sizes, so no two of these can link.
+    """
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sets = _unpacked(batch)
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            labels = {name: batch[name].take(owners) for name in ("area", "node")}
+            yield labels | {"token": np.concatenate(sets).view(np.int64)}
+
+    schema = "area bigint, node bigint, token bigint"
+    own = (
+        map_batches(members.select("area", "node", "tokens"), one_by_one, schema)
+        .groupBy("area", "token")
+        .agg(F.count("*").alias("holders"), F.max("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("area", "node")
+        .count()
+    )
+    too_many = ~similarity.allows(F.col("count"), F.col("n_shingles"))
+    return own.join(members, ["area", "node"]).where(too_many).select("area", "node")
+
+
 def _lanes_for(weight: Column) -> Column:
     return F.ceil(weight / _LANE_SHINGLES)
 
@@ -290,5 +340,5 @@ def _link_lane_pair(similarity: Similarity, seats: pa.Table) -> pa.Table:
     return pa.table({"a": before[before != after], "b": after[before != after]})
 
 
-def _unpacked(seats: pa.Table) -> list[np.ndarray]:
+def _unpacked(seats: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint64) for packed in seats["tokens"].to_pylist()]

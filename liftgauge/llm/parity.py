@@ -85,21 +85,22 @@ class Similarity:
             others = far if len(far) else near[one + 1 :]
             others = others[groups[others] != groups[one]]
             distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
-            for other in others[self._allows(distances, sizes[others] + sizes[one])].tolist():
+            for other in others[self.allows(distances, sizes[others] + sizes[one])].tolist():
                 if groups[other] == groups[one]:
                     continue
                 differences = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
-                if self._allows(differences, sizes[one] + sizes[other]):
+                if self.allows(differences, sizes[one] + sizes[other]):
                     low, high = sorted((groups[one], groups[other]))
                     groups[groups == high] = low
         return groups
 
+    def allows(self, differences, total_size):
+        """Whether two sets with so many elements between them, and differences, link."""
+        return differences * (100 + self.percent) <= total_size * (100 - self.percent)
+
     def _most_differences(self, smaller_size: int) -> int:
         return smaller_size * (100 - self.percent) // self.percent
 
-    def _allows(self, differences, total_size):
-        return differences * (100 + self.percent) <= total_size * (100 - self.percent)
-
 
 def _cells_of(tokens: np.ndarray, count: int) -> np.ndarray:
     return (tokens % np.uint64(count)).view(np.int64)

@@ -15,7 +15,7 @@ from liftgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_grou
 from liftgauge.llm.parity import Similarity
 from liftgauge.sources.tables import read_table, small_table
 from tests import by_hand
-from tests.helpers import data_dir, rows
+from tests.helpers import data_dir, row_traffic, rows
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, edited, numbered, prose
 
 
@@ -88,6 +88,18 @@ def test_links_are_found_across_lanes_even_if_the_centre_has_none(spark):
     assert components == dict.fromkeys(range(1, 21), 1) | {21: 21, 22: 21}
 
 
+def test_the_work_on_pages_of_one_template_grows_in_proportion(spark):
+    shuffled = []
+    for count in (300, 600):
+        texts = [f"{prose(7, 200)} {prose(1000 + seed, 20)}" for seed in range(count)]
+        texts += [edited(texts[seed], 3, seed) for seed in range(3)]
+        with row_traffic(spark) as traffic:
+            result = outcome(near_duplicate_groups(documents(spark, texts), 4, 85, lane_sets=8))
+        assert result == brute_force(enumerate(texts), 4, 85)
+        shuffled.append(traffic["shuffled"])
+    assert shuffled[1] < 2.3 * shuffled[0]
+
+
 def test_one_row_per_group_stays_despite_repeats_nulls_and_clashing_columns(spark):
     text, other = prose(5), prose(6)
     records = [(7, text), (7, text), (None, text), (9, edited(text, 1, 0)), (None, other)]
