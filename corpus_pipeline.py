@@ -7,7 +7,9 @@ where ``labels`` and ``benchmark`` lie. All but the last return the columns that
 
 A null text counts as empty. The classifier scores it like any other; if it stays, it matches
 nothing and is packed as a single end token. Repeated rows become one in the second stage, nulls in
-other columns pass through, and an empty table gives an empty one.
+other columns pass through, and an empty table gives an empty one. Every stage reads texts of any
+length whole. Of near duplicates with one id, a hash of the text picks the one that stays. Columns
+keep their values even if an operator has a result of the same name.
 """
 
 import sys
@@ -45,8 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with any secrets masked and ``n_chars`` then counted again."""
+    """Keep every document, with any secrets masked and any ``n_chars`` counted again."""
     model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
+    if "n_chars" not in docs.columns:
+        return secret_scan.mask_secrets(docs, model)
     before, length = unused_name(docs, "_length"), F.length("text").cast("bigint")
     masked = secret_scan.mask_secrets(docs.withColumn(before, length), model)
     n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
