@@ -51,6 +51,19 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path, tab
     assert by_id(corpus_pipeline.run(spark, folder)).keys() == after.keys()
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_alone_takes_null_empty_long_and_repeated_rows(spark, tmp_path, name):
+    question = "Who painted Guernica? Picasso"
+    items = small_table(spark, [(0, question)], "item_id bigint, text string")
+    records = [(0, None), (1, ""), (2, prose(2, 30_000)), (3, prose(3)), (3, prose(3)), (4, question)]
+    stage, folder = dict(corpus_pipeline.STAGES)[name], store(tmp_path, {"benchmark": items})
+    kept = stage(spark, cluttered(numbered(spark, records), "leaks", "start"), folder)
+    firsts = kept.where("start = 0") if name == "packing" else kept
+    lost = {"near_duplicates": 3, "decontamination": 5}.get(name)
+    expected = [doc_id for place, (doc_id, _) in enumerate(records) if place != lost]
+    assert sorted(row.doc_id for row in firsts.collect()) == expected
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path, tables):
     folder = store(tmp_path, {name: table.limit(0) for name, table in tables.items()})
     assert corpus_pipeline.run(spark, folder).collect() == []
