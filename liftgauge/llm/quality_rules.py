@@ -14,7 +14,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # The share of normally distributed documents to reject. Real tails are heavier, so it is tiny.
 OUTLIER_CHANCE = 1e-9
-MIN_GROUP = 30
 
 
 def _share(part: str, whole: str) -> Column:
@@ -22,51 +21,51 @@ def _share(part: str, whole: str) -> Column:
     return F.asin(F.sqrt(F.least(F.col(part) / F.col(whole), F.lit(1.0))))
 
 
-def _statistics() -> list[tuple[Column, float]]:
-    """Each transformed statistic, with the least deviation that it is granted."""
+def _statistics() -> list[tuple[Column, float, float]]:
+    """Each transformed statistic, its usual deviation, and the least one that it is granted.
+
+    Most documents have no symbol or repeat at all. Those three statistics then have no spread to
+    estimate, and without a least one a single symbol would make an outlier.
+    """
     return [
-        (F.log("n_words"), 1.0),
-        (F.log(F.col("word_chars") / F.col("n_words")), 0.05),
-        (_share("n_symbols", "word_chars"), 0.03),
-        (_share("n_capitals", "word_chars"), 0.05),
-        (_share("n_dup_lines", "n_words"), 0.05),
-        (_share("n_repeat_words", "n_words"), 0.12),
+        (F.log("n_words"), 1.0, 0.001),
+        (F.log(F.col("word_chars") / F.col("n_words")), 0.05, 0.001),
+        (F.log(F.col("n_distinct_words") / F.col("n_words")), 0.1, 0.001),
+        (_share("n_capitals", "word_chars"), 0.05, 0.001),
+        (_share("n_symbols", "word_chars"), 0.0, 0.03),
+        (_share("n_dup_lines", "n_words"), 0.0, 0.05),
+        (_share("n_repeat_words", "n_words"), 0.0, 0.12),
     ]
 
 
-def apply_quality_rules(
-    docs: DataFrame, outlier_chance: float = OUTLIER_CHANCE, min_group: int = MIN_GROUP
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, outlier_chance: float = OUTLIER_CHANCE) -> DataFrame:
     """Per input row: ``doc_id``, the ``text_counts``, ``base_failed``, ``kept`` and ``distance``.
 
     A document fails outright with under 50 words, or over half of them in repeated windows; so do
     null and empty texts. The others of each ``lang`` and ``source`` give a robust estimate of their
-    statistics, and one is not kept if its Mahalanobis ``distance`` from that is extreme.
+    statistics, and one is not kept if its Mahalanobis ``distance`` from that is extreme. The
+    smaller a source is, the more its estimate is that of its whole language.
 
-    Null labels form groups like any other, and repeated rows all count. A source with under
-    ``min_group`` such documents is held against its whole language. If that is too small as well,
-    the distance is null and the document is kept. Other columns are ignored.
+    Null labels form groups like any other. Repeated rows and copies each get their result, but
+    count once in the estimate. Other columns are ignored, and an empty table gives no rows.
     """
     labelled = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts"))
     counts = stored(labelled, "counts").select("*", "counts.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    values, least_deviations = zip(*_statistics(), strict=True)
+    values, *deviations = zip(*_statistics(), strict=True)
     rows = counts.withColumns({
         "base_failed": failed,
         "vector": F.when(~failed, F.array(*values)),
         "spread": F.col("doc_id"),
-        "own": F.xxhash64(F.to_json(F.struct("lang", "source")), F.lit("source")),
-        "language": F.xxhash64(F.to_json(F.struct("lang"))),
+        "group": F.xxhash64(F.to_json(F.struct("lang", "source"))),
+        "family": F.xxhash64(F.to_json(F.struct("lang"))),
     })
-    groups = F.explode(F.array("own", "language")).alias("group")
-    members = stored(rows.where(~failed).select(groups, "vector", "spread"), "vectors")
-    estimates = minimum_covariance_determinant(members, least_deviations, min_group)
-    for level in ("own", "language"):
-        measured = estimates.with_distance(rows.withColumn("group", F.col(level)), "left")
-        rows = measured.withColumn(level, F.col("distance")).drop("log_det", "distance")
-    distance = F.coalesce("own", "language")
+    members = rows.where(~failed).select("family", "group", "vector").distinct()
+    members = stored(members.withColumn("spread", F.xxhash64("vector")), "vectors")
+    rows = minimum_covariance_determinant(members, *deviations).with_distance(rows, "left")
+    distance = F.col("distance")
     outlying = distance > chi_square_quantile(1 - outlier_chance, len(values))
     return rows.select(
         "doc_id",

@@ -3,15 +3,18 @@
 The estimate is the mean and covariance of the tightest three quarters of a group. It starts from
 medians and quartiles. Each concentration step keeps the rows nearest to the current estimate and
 fits them again, which cannot raise the determinant (Rousseeuw and Van Driessen, 1999). A last step
-takes back all rows that are not outlying, for precision. Adding a small variance to the diagonal
-keeps constant statistics from making the covariance singular (Boudt and others, 2020).
+takes back all rows that are not outlying, for precision.
+
+Every group is fitted together with some imaginary rows that follow the medians and quartiles of its
+wider family. They decide a tiny group's estimate, and in a large one only keep the covariance from
+being singular (Boudt and others, 2020).
 
 Rows are summed into bins of distance before each shuffle, so a group may be of any size.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +24,15 @@ from liftgauge.operators.joins import join_counted
 from liftgauge.runtime import checkpoint
 
 SUPPORT = 0.75
-MAX_STEPS = 8
+# A group's imaginary rows: so many, and this share of its own number.
+PRIOR_ROWS = 20
+PRIOR_SHARE = 0.01
 
 # The start knows nothing of correlation, so its step trusts only the nearer half of the rows.
 _FIRST_SUPPORT = 0.5
 _REWEIGHTED_SUPPORT = 0.975
-# Steps end once no group's log determinant falls by more than this.
+# Steps end once no group's log determinant falls this far below its lowest yet. The imaginary rows
+# put a floor under it, so they do end.
 _SETTLED = 0.05
 _BINS_PER_E_FOLD = 16
 _INTERQUARTILE_DEVIATIONS = 1.349
@@ -34,14 +40,17 @@ _INTERQUARTILE_DEVIATIONS = 1.349
 
 @dataclass(frozen=True)
 class Estimates:
-    """One row per ``group``: its ``centre``, its ``precision`` matrix by rows, and ``log_det``."""
+    """One row per ``group``: its ``centre``, its ``precision`` matrix by rows, and ``log_det``.
+
+    ``lowest`` is the least ``log_det`` of any step so far, and ``gain`` its fall in the last one.
+    """
 
     table: DataFrame
     groups: int
     dimensions: int
 
     def with_distance(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the group's ``log_det``, and the squared Mahalanobis ``distance`` of ``vector``."""
+        """Add the group's ``lowest``, and the squared Mahalanobis ``distance`` of ``vector``."""
         gaps = [f"(vector[{i}] - centre[{i}])" for i in range(self.dimensions)]
         terms = (
             f"{1 if i == j else 2} * precision[{i * self.dimensions + j}] * {gaps[i]} * {gaps[j]}"
@@ -51,27 +60,38 @@ class Estimates:
         size = self.groups * (self.dimensions + 2)
         joined = join_counted(rows, self.table, size, ["group"], spread_by="spread", how=how)
         distance = F.abs(F.expr(" + ".join(terms))).alias("distance")
-        return joined.select(*rows.columns, "log_det", distance)
+        return joined.select(*rows.columns, "lowest", distance)
 
 
 def minimum_covariance_determinant(
-    rows: DataFrame, least_deviations: Sequence[float], min_rows: int, max_steps: int = MAX_STEPS
+    rows: DataFrame, usual_deviations: Sequence[float], least_deviations: Sequence[float]
 ) -> Estimates:
     """Estimate each ``group`` of rows from their ``vector``; ``spread`` tells equal rows apart.
 
+    Every group lies within one ``family``, whose own imaginary rows have the ``usual_deviations``.
     ``least_deviations`` gives, for each dimension, a spread that is never worth remarking on.
-    Groups of under ``min_rows`` get no estimate.
     """
-    start = checkpoint(_from_quartiles(rows, least_deviations, min_rows))
-    estimates = Estimates(start, start.count(), len(least_deviations))
-    estimates = _refit(rows, estimates, _nearest(_FIRST_SUPPORT), _FIRST_SUPPORT, least_deviations)
-    for step in range(max_steps):
-        estimates = _refit(rows, estimates, _nearest(SUPPORT), SUPPORT, least_deviations)
-        if step and estimates.table.where(F.col("gain") > _SETTLED).isEmpty():
+    size = len(least_deviations)
+    priors = checkpoint(_priors(rows, usual_deviations))
+    start = checkpoint(_fitted(priors.withColumn("weight", F.lit(1.0)), 1.0, least_deviations))
+
+    def refit(estimates: Estimates, weight: Column, support: float) -> Estimates:
+        # The middle of a normal distribution understates its covariance by this factor.
+        consistency = support / _chi_square(chi_square_quantile(support, size), size + 2)
+        bins = _binned(rows, estimates).unionByName(priors).withColumn("weight", weight)
+        return replace(estimates, table=checkpoint(_fitted(bins, consistency, least_deviations)))
+
+    estimates = Estimates(start, start.count(), size)
+    estimates = refit(estimates, _nearest(_FIRST_SUPPORT), _FIRST_SUPPORT)
+    # Determinants of different supports do not compare.
+    estimates = replace(estimates, table=estimates.table.withColumn("lowest", F.lit(math.inf)))
+    while True:
+        estimates = refit(estimates, _nearest(SUPPORT), SUPPORT)
+        if estimates.table.where(F.col("gain") > _SETTLED).isEmpty():
             break
-    limit = F.lit(chi_square_quantile(_REWEIGHTED_SUPPORT, estimates.dimensions))
+    limit = F.lit(chi_square_quantile(_REWEIGHTED_SUPPORT, size))
     inliers = F.greatest(_nearest(SUPPORT), (F.col("bin") <= _bin_of(limit)).cast("double"))
-    return _refit(rows, estimates, inliers, _REWEIGHTED_SUPPORT, least_deviations)
+    return refit(estimates, inliers, _REWEIGHTED_SUPPORT)
 
 
 def chi_square_quantile(chance: float, degrees: int) -> float:
@@ -102,56 +122,60 @@ def _nearest(support: float) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("count")))
 
 
-def _from_quartiles(rows: DataFrame, least_deviations: Sequence[float], min_rows: int) -> DataFrame:
-    # Rounding bounds the number of distinct values, which is all that exact percentiles keep.
-    rounded = [F.round(F.col("vector")[i], 2) for i in range(len(least_deviations))]
-    quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded))
+def _moments(size: int) -> dict[str, str]:
+    """The name and the SQL of each entry of ``vector``, and of each product of two."""
+    return {f"m{i}": f"vector[{i}]" for i in range(size)} | {
+        f"m{i}_{j}": f"vector[{i}] * vector[{j}]"
+        for i, j in combinations_with_replacement(range(size), 2)
+    }
 
-    def covariance(i: int, j: int) -> str:
-        deviation = f"(quartiles[{i}][2] - quartiles[{i}][0]) / {_INTERQUARTILE_DEVIATIONS}"
-        return f"pow({deviation}, 2)" if i == j else "0"
 
-    summary = (
-        rows.groupBy("group")
-        .agg(quartiles.alias("quartiles"), F.count("*").alias("count"), F.lit(0.0).alias("before"))
-        .where(F.col("count") >= min_rows)
+def _priors(rows: DataFrame, usual_deviations: Sequence[float]) -> DataFrame:
+    """Each group's imaginary rows, summed as ``_binned`` would into a bin nearer than any other."""
+    # Rounding bounds the number of distinct values, which is all that exact percentiles keep.
+    rounded = [F.round(F.col("vector")[i], 3) for i in range(len(usual_deviations))]
+    quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded))
+    families = rows.groupBy("family").agg(quartiles.alias("quartiles"), F.count("*").alias("known"))
+    groups = rows.groupBy("family", "group").agg(
+        (PRIOR_ROWS + PRIOR_SHARE * F.count("*")).alias("count")
+    )
+    moments = _moments(len(usual_deviations))
+    for i, usual in enumerate(usual_deviations):
+        seen = f"pow((quartiles[{i}][2] - quartiles[{i}][0]) / {_INTERQUARTILE_DEVIATIONS}, 2)"
+        variance = f"(known * {seen} + {PRIOR_ROWS * usual**2}D) / (known + {PRIOR_ROWS})"
+        moments[f"m{i}_{i}"] += f" + {variance}"
+    sums = (F.expr(f"count * ({value}) AS {name}") for name, value in moments.items())
+    return (
+        groups.join(families, "family")
+        .withColumn("vector", F.transform("quartiles", lambda own: own[1]))
+        .select("group", F.lit(-1).alias("bin"), "count", F.lit(math.inf).alias("before"), *sums)
     )
-    centre = F.transform("quartiles", lambda own: own[1])
-    return _inverted(summary, centre, covariance, least_deviations)
 
 
-def _refit(
-    rows: DataFrame,
-    estimates: Estimates,
-    weight: Column,
-    support: float,
-    least_deviations: Sequence[float],
-) -> Estimates:
-    """The mean and covariance of the rows, each bin of distance counting by ``weight``."""
-    size = estimates.dimensions
-    moments = {f"m{i}": f"vector[{i}]" for i in range(size)} | {
-        f"m{i}_{j}": f"vector[{i}] * vector[{j}]"
-        for i, j in combinations_with_replacement(range(size), 2)
-    }
+def _binned(rows: DataFrame, estimates: Estimates) -> DataFrame:
+    """The ``count`` and the summed ``_moments`` of each group's rows, per ``bin`` of distance."""
+    moments = _moments(estimates.dimensions)
     sums = (F.expr(f"sum({value}) AS {name}") for name, value in moments.items())
-    means = (F.expr(f"sum(weight * {name}) / sum(weight * count) AS {name}") for name in moments)
-    fitted = (
+    return (
         estimates.with_distance(rows)
         .groupBy("group", _bin_of(F.col("distance")).alias("bin"))
-        .agg(F.count("*").alias("count"), F.max("log_det").alias("before"), *sums)
-        .withColumn("weight", weight)
-        .groupBy("group")
-        .agg(F.max("before").alias("before"), *means)
+        .agg(F.count("*").alias("count"), F.min("lowest").alias("before"), *sums)
+    )
+
+
+def _fitted(bins: DataFrame, consistency: float, least_deviations: Sequence[float]) -> DataFrame:
+    """Estimates from the mean and covariance of each group's bins, which count by ``weight``."""
+    size = len(least_deviations)
+    means = (
+        F.expr(f"sum(weight * {name}) / sum(weight * count) AS {name}") for name in _moments(size)
     )
-    # The middle of a normal distribution understates its covariance by this factor.
-    consistency = support / _chi_square(chi_square_quantile(support, size), size + 2)
+    fitted = bins.groupBy("group").agg(F.min("before").alias("before"), *means)
 
     def covariance(i: int, j: int) -> str:
         return f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j}) * {consistency}D"
 
     centre = F.array(*(f"m{i}" for i in range(size)))
-    table = checkpoint(_inverted(fitted, centre, covariance, least_deviations))
-    return Estimates(table, estimates.groups, size)
+    return _inverted(fitted, centre, covariance, least_deviations)
 
 
 def _inverted(
@@ -190,5 +214,6 @@ def _inverted(
         centre.alias("centre"),
         F.transform("swept.matrix", lambda value: -value).alias("precision"),
         F.col("swept.log_det").alias("log_det"),
+        F.least("before", "swept.log_det").alias("lowest"),
         (F.col("before") - F.col("swept.log_det")).alias("gain"),
     )

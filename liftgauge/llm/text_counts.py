@@ -18,7 +18,8 @@ def text_counts(text: Column) -> Column:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``#*$%&|<>``;
     ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``, words inside
-    any three-word window that occurs twice or more; and ``n_capitals``, the upper-case letters.
+    any three-word window that occurs twice or more; ``n_capitals``, the upper-case letters; and
+    ``n_distinct_words``.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
@@ -31,6 +32,7 @@ def text_counts(text: Column) -> Column:
             "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             "n_repeat_words": _repeated_words(words),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_distinct_words": F.size(F.array_distinct(words)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 

@@ -1,11 +1,13 @@
 """Text counts against SQL and by hand, and robust covariance against known distributions."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from liftgauge.llm import queries, sql
-from liftgauge.llm.quality_rules import apply_quality_rules
+from liftgauge.llm.quality_rules import OUTLIER_CHANCE, apply_quality_rules
 from liftgauge.llm.robust_covariance import chi_square_quantile, minimum_covariance_determinant
 from liftgauge.llm.text_counts import text_counts
 from liftgauge.sources.tables import read_table, small_table
@@ -15,17 +17,41 @@ from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, prose
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 
+def squared_distances(vectors, centre, covariance):
+    return np.sum((vectors - centre) @ np.linalg.inv(covariance) * (vectors - centre), axis=1)
+
+
+def plain_estimate(vectors):
+    """Concentration steps by sorting, on the rows of one source and its imaginary ones."""
+    count, size = vectors.shape
+    usual, least = np.array([1, 0.05, 0.1, 0.05, 0, 0, 0]), np.array([0, 0, 0, 0, 0.03, 0.05, 0.12])
+    low, middle, high = np.quantile(vectors, [0.25, 0.5, 0.75], axis=0)
+    variances = (count * ((high - low) / 1.349) ** 2 + 20 * usual**2) / (count + 20)
+    star = np.diag(np.sqrt(size * variances))
+    imaginary, weight = middle + np.vstack([star, -star]), 20 + count / 100
+    estimate = middle, np.diag(variances + least**2)
+    for support, consistency in [(0.5, 1.65), *[(0.75, 1.32)] * 9, (0.975, 1.04)]:
+        distances = squared_distances(vectors, *estimate)
+        taken = round(min(support, 0.75) * (count + weight) - weight)
+        taken = max(taken, np.sum(distances <= 16.01)) if support > 0.75 else taken
+        points = np.vstack([imaginary, vectors[np.argsort(distances)[:taken]]])
+        weights = [weight / len(imaginary)] * len(imaginary) + [1] * taken
+        covariance = consistency * np.cov(points.T, aweights=weights, bias=True)
+        estimate = np.average(points, 0, weights), covariance + np.diag(least**2)
+    return estimate
+
+
 def test_counts_by_hand(spark):
     cases = {
-        None: (0, 0, 0, 0, 0, 0),
-        " \t\n\n \n \n": (0, 0, 0, 0, 0, 0),
-        "a b c": (3, 3, 0, 0, 0, 0),
-        "a a a a": (4, 4, 0, 0, 4, 0),
-        "a b c x a b c A b c": (10, 10, 0, 0, 6, 1),
-        "ab c d a bc d": (6, 8, 0, 0, 0, 0),
-        "😀\xa0É\x0b#*$%&|<>@": (2, 12, 8, 0, 0, 1),
-        "x\nx\r\nx\n\nx \nx": (5, 5, 0, 2, 5, 0),
-        "one two " * 100_000 + "end": (200_001, 600_003, 0, 0, 200_000, 0),
+        None: (0, 0, 0, 0, 0, 0, 0),
+        " \t\n\n \n \n": (0, 0, 0, 0, 0, 0, 0),
+        "a b c": (3, 3, 0, 0, 0, 0, 3),
+        "a a a a": (4, 4, 0, 0, 4, 0, 1),
+        "a b c x a b c A b c": (10, 10, 0, 0, 6, 1, 5),
+        "ab c d a bc d": (6, 8, 0, 0, 0, 0, 5),
+        "😀\xa0É\x0b#*$%&|<>@": (2, 12, 8, 0, 0, 1, 2),
+        "x\nx\r\nx\n\nx \nx": (5, 5, 0, 2, 5, 0, 1),
+        "one two " * 100_000 + "end": (200_001, 600_003, 0, 0, 200_000, 0, 3),
     }
     counted = by_id(documents(spark, cases).select("doc_id", text_counts(F.col("text")).alias("n")))
     assert [tuple(counted[doc_id].n) for doc_id in range(len(cases))] == list(cases.values())
@@ -45,10 +71,11 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_only_correlation_shows(sp
     }
     records = [(key, list(row), i) for key, own in groups.items() for i, row in enumerate(own)]
     table = small_table(spark, records, "group bigint, vector array<double>, spread bigint")
-    estimates = minimum_covariance_determinant(table, [0.01, 0.01], min_rows=30)
+    table = table.withColumn("family", F.col("group"))
+    estimates = minimum_covariance_determinant(table, [1, 1], [0.01, 0.01])
 
     fitted = {row.group: row for row in estimates.table.collect()}
-    assert sorted(fitted) == [0, 1, 2]
+    assert sorted(fitted) == [0, 1, 2, 3]
     for key, scale, shift in ((0, 1, 0), (1, 3, 50)):
         found = np.linalg.inv(np.reshape(fitted[key].precision, (2, 2)))
         assert fitted[key].centre == pytest.approx([shift, shift], abs=0.1 * scale)
@@ -74,7 +101,29 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
     outliers = [row.doc_id for row in result if not row.kept and not row.base_failed]
     assert sorted(outliers) == [185, 186]
     assert sorted(row.doc_id for row in result if row.base_failed) == list(range(189, len(texts)))
-    assert [row.doc_id for row in result if row.kept and row.distance is None] == [188]
+    assert all((row.distance is None) == row.base_failed for row in result)
+
+
+def test_a_vocabulary_too_small_for_its_length_is_rejected_as_by_a_plain_estimate(spark):
+    def of_vocabulary(length, known):
+        luck, words = random.Random(0), prose(9, length).split()
+        return " ".join(words[:known] + luck.choices(words[:known], k=length - known))
+
+    texts = [prose(seed, int(60 * 1.009**seed)) for seed in range(500)]
+    texts += [of_vocabulary(60, 20), prose(1, 300).upper()]
+    docs = small_table(spark, [(key, text, "en", "web") for key, text in enumerate(texts)], SCHEMA)
+    result = apply_quality_rules(docs).orderBy("doc_id").toPandas()
+
+    shares = [result[name] / result.word_chars for name in ("n_capitals", "n_symbols")]
+    shares += [result[name] / result.n_words for name in ("n_dup_lines", "n_repeat_words")]
+    per_word = [result[name] / result.n_words for name in ("word_chars", "n_distinct_words")]
+    vectors = np.vstack([np.log([result.n_words, *per_word]), np.arcsin(np.sqrt(shares))]).T
+    centre, covariance = plain_estimate(vectors)
+    distances = squared_distances(vectors, centre, covariance)
+    limit = chi_square_quantile(1 - OUTLIER_CHANCE, 7)
+    assert result.kept.tolist() == (distances <= limit).tolist() == [True] * 500 + [False] * 2
+    assert result.distance.tolist() == pytest.approx(np.sqrt(distances), rel=0.1)
+    assert squared_distances(vectors, centre, np.diag(np.diag(covariance)))[500] < limit
 
 
 def test_an_empty_table_gives_no_rows(spark):
