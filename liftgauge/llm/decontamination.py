@@ -51,7 +51,8 @@ def find_leaks(
     item, with places in code points and the end exclusive.
 
     Every item with a word is searched for, those too short for an edit exactly. So take items such
-    as a bare "yes" out of the benchmark first. In scripts without spaces, characters count as words.
+    as a bare "yes" out of the benchmark first. In scripts without spaces, characters count as
+    words.
 
     Null and empty texts have none, and repeated items count once. Repeated documents each get their
     result, and an empty table gives no rows.

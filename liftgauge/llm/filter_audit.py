@@ -52,7 +52,7 @@ def fails_when(condition: Column) -> Filter:
 
 
 def later_copies() -> Filter:
-    """A filter that fails each text which a smaller ``doc_id`` has too, wherever that one ends up."""
+    """A filter that fails each text which a smaller ``doc_id`` has too, kept or not."""
 
     def failing(measured: DataFrame) -> DataFrame:
         # With the rank in the join's key, the copies of one text spread over all tasks.
@@ -94,8 +94,8 @@ def audit_filters(
     """One row, zeros included, per ``part``, ``filter_order`` and ``step``, counting documents.
 
     Filters are named by single letters, and an order applies them from left to right. ``kept`` are
-    left after the step and ``removed`` go in it. ``redundant`` fail its ``filter`` but went earlier,
-    and ``unique_fails`` fail no other. ``losses`` count the removed by their ``labels``.
+    left after the step and ``removed`` go in it. ``redundant`` fail its ``filter`` but went
+    earlier, and ``unique_fails`` fail no other. ``losses`` count the removed by their ``labels``.
     ``shapley`` sums the filter's ``removed`` over all orders; divided by their number, it is the
     filter's fair share of all removals.
 

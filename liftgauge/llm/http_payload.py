@@ -86,7 +86,8 @@ def _join_chunks(body: bytes) -> tuple[bytes, str | None]:
     while (match := _CHUNK_SIZE.match(body, min(end, len(body)))) and (size := int(match[1], 16)):
         end = match.end() + size
         parts.append(body[match.end() : end])
-    return b"".join(parts) if parts or match else body, "truncated chunk" if end > len(body) else None
+    problem = "truncated chunk" if end > len(body) else None
+    return b"".join(parts) if parts or match else body, problem
 
 
 def _decode(body: bytes, content_type: str) -> str:

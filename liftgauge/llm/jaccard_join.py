@@ -67,8 +67,8 @@ def near_duplicate_groups(
     Two documents link if they share at least ``min_percent`` of their distinct shingles, and
     ``component_id`` is the smallest id that links lead to. A null or wordless text has no shingles
     and links with nothing. Rows with null or repeated ids link by their texts like any other; a
-    component without any id has a null one. ``lane_sets`` bounds the work of a task, not the
-    result.
+    component without any id has a null one, and an empty table gives no rows. ``lane_sets`` bounds
+    the work of a task, not the result.
     """
     grouped = _grouped(docs, shingle_words, Similarity(min_percent), lane_sets)
     return grouped.select(

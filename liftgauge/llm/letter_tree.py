@@ -138,7 +138,7 @@ class LetterTree:
         return np.hstack(found)
 
     def _descend(self, vectors: np.ndarray, fewer: np.ndarray, more: int) -> Iterator[np.ndarray]:
-        """Bounded parts of: vectors' numbers, over the leaves whose boxes are within their reach."""
+        """Bounded parts of: vectors' numbers, over the leaves whose boxes they can reach."""
         step = max(1, _FRONTIER_CELLS // len(vectors))
         waiting = [(np.arange(len(fewer)), np.zeros(len(fewer), np.int64))]
         while waiting:

@@ -54,7 +54,7 @@ class _Template(NamedTuple):
     phrases: list[range]
 
     def has_phrases(self, places: Mapping[int, int]) -> bool:
-        """Whether each phrase stands unbroken, given the place in the text of every aligned word."""
+        """Whether each phrase stands unbroken, given where the text has each aligned word."""
         shifts = {word: place - word for word, place in places.items()}
         return all(
             word in shifts and shifts[word] == shifts.get(phrase[0])

@@ -103,7 +103,7 @@ class RandomnessModel:
                 yield text, shift + start, shift + end
 
     def _secrets_in(self, run: bytes, ratios: np.ndarray) -> Iterator[tuple[int, int]]:
-        """A stretch climbs from a lowest point of the running sum to its peak before a like fall."""
+        """A stretch climbs from a low of the running sum to its peak before a clear fall."""
         telling = np.zeros(len(run), bool)
         first, last, total, peak = 0, 0, 0.0, 0.0
         for place, ratio in enumerate([*ratios.tolist(), -np.inf], start=1):
@@ -219,7 +219,7 @@ def _scan(model: RandomnessModel, texts: list[bytes]) -> Columns:
     for text, *span in model.random_strings(texts):
         random[text].append(span)
     found = zip(texts, suspect, random, strict=True)
-    return {"secrets": [_spans(text, own) if matches or own else [] for text, matches, own in found]}
+    return {"secrets": [_spans(text, own) if hit or own else [] for text, hit, own in found]}
 
 
 def _spans(data: bytes, random: list[list[int]]) -> list[tuple[str, int, int]]:

@@ -71,8 +71,8 @@ def group_spellings(
     """A row per distinct ``word`` of ``min_length`` code points and ``min_count`` rows or more.
 
     ``n`` counts its rows, and ``n_near`` the other such words that differ from it by one inserted,
-    deleted or replaced code point. Its ``form`` is the most frequent of those, on a tie the first in
-    code-point order, if ``form_n`` is at least ``min_ratio`` times ``n``; else both are null.
+    deleted or replaced code point. Its ``form`` is the most frequent of those, on a tie the first
+    in code-point order, if ``form_n`` is at least ``min_ratio`` times ``n``; else both are null.
     Following forms to the last gives the ``root``, which is the word itself without one.
 
     Null and empty words are ignored, words of any length are compared whole, and repeated rows
@@ -264,7 +264,7 @@ def _traits(texts: list[bytes]) -> Columns:
 
 
 def _running_terms(words: Letters, shift: int = 0) -> np.ndarray:
-    """A fingerprint is a sum over a word's letters, so an edit's follows from these partial sums."""
+    """A fingerprint is a sum over a word's letters, so an edit's follows from these sums."""
     places = np.arange(len(words.points)) - words.offsets[words.owners] + shift
     return np.append(0, np.cumsum(_term(words.points, places)))
 

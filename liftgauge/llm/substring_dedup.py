@@ -77,7 +77,8 @@ def remove_repeated_passages(
     judged on the input. ``kept`` is binary, because a cut can fall inside a character.
 
     Null, empty and short texts lose nothing. Rows equal in id and text are one document and all
-    get its result; other ties of id are ordered by a hash of the text, and null ids come last.
+    get its result; other ties of id are ordered by a hash of the text, and null ids come last. An
+    empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -187,7 +188,7 @@ def _suspect_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _in_blocks(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Overlapping parts of the texts, each from its ``origin`` on. Every window lies in just one."""
+    """Overlapping parts of the texts, each from its ``origin`` on. A window lies in just one."""
     last_window = F.greatest(F.length("text") - min_bytes, F.lit(0)).cast("bigint")
     origins = F.sequence(F.lit(0).cast("bigint"), last_window, F.lit(_BLOCK_BYTES))
 
@@ -205,8 +206,8 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         keys, places = (field.to_numpy() for field in batch["marks"].flatten().flatten())
         starts = places // min_bytes
         ends = starts + places % min_bytes + min_bytes
-        origins = batch["origin"].to_numpy()[rows]
-        spans = zip(*(part.tolist() for part in (rows, starts - origins, ends - origins)), strict=True)
+        in_block = np.array([starts, ends]) - batch["origin"].to_numpy()[rows]
+        spans = zip(rows.tolist(), *in_block.tolist(), strict=True)
         content = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary())
         kinds = content.dictionary_encode().indices.to_numpy()
         ids, digests = batch["id"].to_numpy()[rows], batch["digest"].to_numpy()[rows]

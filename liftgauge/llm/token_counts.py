@@ -88,9 +88,9 @@ def load_counter(spark: SparkSession, path: str | None = None) -> TokenCounter:
 def count_tokens(docs: DataFrame, counter: TokenCounter, limit: int = CONTEXT_LIMIT) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens``, and ``over_limit``: whether there are more than ``limit``.
 
-    Null and empty texts have no tokens, and no text is truncated, however long. Every row is counted
-    by itself, so repeated rows each get their result and an empty table gives no rows. Other columns
-    stay, unless they have one of the three names.
+    Null and empty texts have no tokens, and no text is truncated, however long. Every row is
+    counted by itself, so repeated rows each get their result and an empty table gives no rows.
+    Other columns stay, unless they have one of the three names.
     """
     sized = docs.withColumn("n_bytes", F.length(text_bytes()).cast("bigint"))
     counts = read_texts(counter.read, "n_tokens bigint", text_bytes(), _CHUNK_BYTES)

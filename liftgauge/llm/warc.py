@@ -33,8 +33,8 @@ def derive_records(records: DataFrame, max_body_bytes: int | None = MAX_BODY_BYT
     no record, yield nothing. Repeated responses yield equal records. Other columns are ignored, and
     an empty table gives no rows.
 
-    Against decompression bombs, a body is inflated to ``max_body_bytes`` at most, and beyond that is
-    marked as a problem. None lifts the limit.
+    Against decompression bombs, a body is inflated to ``max_body_bytes`` at most, and beyond that
+    is marked as a problem. None lifts the limit.
     """
     has_text = F.col("page.text").isNotNull()
     linked = _responses(records, max_body_bytes).withColumns({

@@ -51,7 +51,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: Joined, inside: np.ndarray, alone: np.ndarray = ()) -> "Words":
-        """The maximal runs of the places marked ``inside``, cut around those listed as ``alone``."""
+        """The maximal runs of the places marked ``inside``, cut around those in ``alone``."""
         starts, ends = true_runs(inside)
         if len(alone):
             cuts = np.union1d(alone, alone + 1)

@@ -76,7 +76,8 @@ def test_every_step_of_every_order_matches_brute_force_on_odd_rows(spark):
     labels += [(2, 1, None), (3, 0, 0), (None, 1, 1), (999, 1, 1), (31, None, None)]
 
     docs = cluttered(small_table(spark, records, DOCUMENTS), "part", "rank", "value_0", "good_lost")
-    result = audit_filters(docs.repartition(3), standard_filters(), small_table(spark, labels, LABELS))
+    labelled = small_table(spark, labels, LABELS)
+    result = audit_filters(docs.repartition(3), standard_filters(), labelled)
     assert_same_rows(rows(result), brute_force(records, labels))
     assert plan_of(result).count("LeftAnti") == plan_of(result).count("LeftSemi") == 5
 

@@ -71,8 +71,9 @@ def test_scrambled_or_scattered_words_and_other_versions_are_no_notice(spark):
 
 def test_a_notice_never_gets_the_name_of_a_relative(spark):
     notice = (
-        "This is free software; you can redistribute it and/or modify it under the terms of the GNU "
-        "{} License as published by the Free Software Foundation; either version {} of the License."
+        "This is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU {} License as published by the Free Software Foundation; either version {} of the "
+        "License."
     )
     expected = {
         notice.format("Library General Public", "2"): ["LGPL-2.0"],

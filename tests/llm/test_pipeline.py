@@ -55,7 +55,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path, tab
 def test_each_later_stage_alone_takes_null_empty_long_and_repeated_rows(spark, tmp_path, name):
     question = "Who painted Guernica? Picasso"
     items = small_table(spark, [(0, question)], "item_id bigint, text string")
-    records = [(0, None), (1, ""), (2, prose(2, 30_000)), (3, prose(3)), (3, prose(3)), (4, question)]
+    records = [(0, None), (1, ""), (2, prose(2, 30_000)), *[(3, prose(3))] * 2, (4, question)]
     stage, folder = dict(corpus_pipeline.STAGES)[name], store(tmp_path, {"benchmark": items})
     kept = stage(spark, cluttered(numbered(spark, records), "leaks", "start"), folder)
     firsts = kept.where("start = 0") if name == "packing" else kept

@@ -98,13 +98,13 @@ def test_unseen_identifiers_do_not(model):
     ("setting", "length", "share"),
     [
         ("DATABASE_CONNECTION_STRING_CREDENTIAL={}", 24, 0.98),
-        ("é https://example.com/services/notification/{}/messages/latest_document_version", 24, 0.98),
+        ("é https://example.com/services/notification/{}/latest_document_version", 24, 0.98),
         ("it is {} now", 12, 0.85),
     ],
 )
 def test_embedded_and_short_keys_are_masked_in_full(spark, model, setting, length, share):
-    luck = random.Random(length)
-    keys = ["".join(luck.choices(string.ascii_letters + string.digits, k=length)) for _ in range(300)]
+    luck, alphabet = random.Random(length), string.ascii_letters + string.digits
+    keys = ["".join(luck.choices(alphabet, k=length)) for _ in range(300)]
     scanned = scan_secrets(documents(spark, map(setting.format, keys)), model).collect()
     start = setting.index("{}")
     hidden = [
@@ -115,8 +115,8 @@ def test_embedded_and_short_keys_are_masked_in_full(spark, model, setting, lengt
 
 
 def test_a_run_is_a_secret_exactly_if_its_mean_and_its_best_stretch_suffice(model):
-    luck = random.Random(2)
-    runs = ["".join(luck.choices(["the", "tion", "er", "Q", "7", "z", "X"], k=14)) for _ in range(300)]
+    luck, parts = random.Random(2), ["the", "tion", "er", "Q", "7", "z", "X"]
+    runs = ["".join(luck.choices(parts, k=14)) for _ in range(300)]
     expected = []
     for number, run in enumerate(runs):
         totals = [0, *(model.mean_ratios([run[:end]])[0] * end for end in range(1, len(run) + 1))]

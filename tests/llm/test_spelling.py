@@ -86,7 +86,7 @@ def test_chains_ties_and_both_floors(spark):
     counts = {"abcdefghij": 2_000, "abcdefghi": 200, "abcdefgh": 20, "abcdefg": 2, "abcdef": 900}
     counts |= {"spelling": 29, "speling": 3, "spellnig": 2, "spellin": 1}
     counts |= {"tiedwørd": 20, "tiedword": 20, "tiedwrd": 2, None: 5, "": 5}
-    result = {row.word: tuple(row)[1:] for row in group_spellings(occurrences(spark, counts)).collect()}
+    result = {row[0]: row[1:] for row in rows(group_spellings(occurrences(spark, counts)))}
     assert result.keys() == counts.keys() - {"abcdef", "spellin", None, ""}
     assert result["abcdefg"] == ("abcdefgh", "abcdefghij", 2, 1, 20)
     assert result["speling"] == (None, "speling", 3, 1, None)
@@ -101,7 +101,7 @@ def test_very_long_words_are_compared_whole(spark):
 
 
 def test_a_crowd_of_anagrams_is_not_compared_in_pairs(spark):
-    words = ["".join(order) for letters in ("abcdefg", "abcdefh") for order in permutations(letters)]
+    words = ["".join(order) for last in "gh" for order in permutations(f"abcdef{last}")]
     with row_traffic(spark) as traffic:
         result = group_spellings(occurrences(spark, dict.fromkeys(words, 2))).collect()
     assert [row.n_near for row in result] == [1] * len(words)

@@ -79,7 +79,8 @@ def test_dense_chance_repeats_match_brute_force(spark, size):
 
 def test_texts_cut_into_many_blocks_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_BLOCK_BYTES", 170)
-    texts = [prose(6, 300), edited(prose(6, 300), 5, 0), "seven, " * 300 + prose(7) + "seven, " * 20]
+    texts = [prose(6, 300), edited(prose(6, 300), 5, 0)]
+    texts += ["seven, " * 300 + prose(7) + "seven, " * 20]
     texts += [prose(6, 300)[:size] for size in (269, 270, 271)]
     result = remove_repeated_passages(documents(spark, texts))
     assert outcome(result) == brute_force(enumerate(texts), 100)
