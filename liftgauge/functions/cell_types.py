@@ -33,6 +33,6 @@ def fitting_types(text: Column) -> Column:
 
 
 def narrowest(bits: Column) -> Column:
-    """The name of the first type among the bits; ``string`` if there is none or nothing is known."""
+    """The first type among the bits; ``string`` if there is none or nothing is known."""
     named = (F.when(bits.bitwiseAND(bit) != 0, kind) for kind, bit in TYPE_BITS.items())
     return F.coalesce(*named, F.lit("string"))

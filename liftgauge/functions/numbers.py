@@ -54,7 +54,7 @@ def looks_numeric(text: Column) -> Column:
 
 
 def dressed_number(text: Column) -> Column:
-    """The double that a cell spells if it ``looks_numeric``; else null. A ``%`` does not scale it."""
+    """The double that a cell spells if it ``looks_numeric``; else null. ``5%`` is 5."""
     bare = strip(F.translate(text, "".join(DECORATIONS) + "_", ""))
     return F.when(looks_numeric(text), bare.try_cast("double"))
 

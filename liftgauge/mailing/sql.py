@@ -300,7 +300,8 @@ _DAILY_STAGES = """(
                 WHEN day - opened_on <= 180 THEN 'win_back' ELSE 'suppress' END AS stage,
            lag(stage) OVER (PARTITION BY subscriber_id ORDER BY day) AS previous_stage
     FROM (SELECT subscriber_id,
-                 unnest(generate_series(signup_date, DATE '2026-06-01', INTERVAL 1 DAY))::DATE AS day
+                 unnest(generate_series(signup_date, DATE '2026-06-01', INTERVAL 1 DAY))::DATE
+                     AS day
           FROM subscribers) days
     ASOF LEFT JOIN (SELECT DISTINCT subscriber_id AS opener, open_datetime::DATE AS opened_on
                     FROM engagement WHERE opened = 1 OR clicked = 1)

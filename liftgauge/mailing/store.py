@@ -192,7 +192,7 @@ class _Load:
 
 
 def _repeats_and_openers(engagement: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
-    """From one scan: the ``occurrences`` of repeated ids, and the ``last_open`` of recent openers."""
+    """From one scan: the ``occurrences`` of repeated ids, and the ``last_open`` of openers."""
     email, opener = F.col("engagement_id"), F.col("subscriber_id")
     is_repeat = email.isNotNull() & (F.col("occurrences") > 1)
     found = stored(

@@ -1,7 +1,8 @@
 """Working out how a column spells its dates, by a vote of all its cells.
 
-``03/04/2025`` cannot tell March from April, but one ``25/04/2025`` anywhere in the column can. So no
-sample will do. Equal cells are counted before the shuffle, and each distinct one is read only once.
+``03/04/2025`` cannot tell March from April, but one ``25/04/2025`` anywhere in the column can. So
+no sample will do. Equal cells are counted before the shuffle, and each distinct one is read only
+once.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ def vote(cells: DataFrame, *, with_time: bool = False) -> DataFrame:
     Every cell but the stand-ins for no value votes for each of ``DATE_FORMATS`` that reads it as a
     real day. ``date_format`` is the winner, on a tie the first listed, and ``unread_count`` the
     cells that it cannot read. ``rival_formats`` have as many votes but read some cell as another
-    day. Only with neither is the ``status`` ``loaded``, with ``rows_loaded`` and the range of dates.
+    day. Only with neither is the ``status`` ``loaded``, with ``rows_loaded`` and the range of
+    dates.
     """
     cell, day, days = F.col("cell"), F.col("day"), F.col("days")
     readings = F.array(*(formatted_date(cell, form, with_time=with_time) for form in DATE_FORMATS))
@@ -47,10 +49,8 @@ def vote(cells: DataFrame, *, with_time: bool = False) -> DataFrame:
         )
     )
     winner = F.col("ranked")[0]
-    rivals = F.filter(
-        "ranked",
-        lambda other: (other.unread == winner.unread) & (F.getbit(winner.dissenters, other.place) > 0),
-    )["pattern"]
+    tied = F.filter("ranked", lambda other: other.unread == winner.unread)
+    rivals = F.filter(tied, lambda other: F.getbit(winner.dissenters, other.place) == 1)["pattern"]
     status = F.when(winner.unread > 0, UNREADABLE).when(F.size(rivals) > 0, AMBIGUOUS)
     is_sound = status.isNull()
     return (

@@ -25,9 +25,9 @@ _BLOCK_BITS = 64 * len(_WORDS)
 def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
     """The semi-join and the anti-join of ``rows`` with ``keys``, a narrow table of that many rows.
 
-    Few keys are broadcast. More are condensed into a Bloom filter of checked size, and only the rows
-    that it lets through are shuffled for an exact join. Keys too many even for that get a plain
-    join. The results are the same in every case.
+    Few keys are broadcast. More are condensed into a Bloom filter of checked size, and only the
+    rows that it lets through are shuffled for an exact join. Keys too many even for that get a
+    plain join. The results are the same in every case.
     """
     names = keys.columns
     blocks = min(math.ceil(key_count * BITS_PER_KEY / _BLOCK_BITS), MOST_BLOCKS)
@@ -43,8 +43,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[Dat
 def sift(rows: DataFrame, keys: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     """The rows that may be among ``keys``, and those that are certainly not.
 
-    This is a split-block Bloom filter (Putze, Sanders and Singler, 2007): a key sets one bit in each
-    of the eight words of one block. A block is a row, so an aggregate builds the filter and a
+    This is a split-block Bloom filter (Putze, Sanders and Singler, 2007): a key sets one bit in
+    each of the eight words of one block. A block is a row, so an aggregate builds the filter and a
     broadcast join asks it.
     """
     # Equal numbers hash differently as different types, so both sides take their common one.

@@ -94,8 +94,8 @@ class SqlDesk:
     ``tables`` is called with that session and returns the tables by name. As analysts expect from
     SQLite, dividing by zero gives null, and double quotes hold a name or, if there is none, a text.
 
-    A query may use any of the ``parameters``, as in ``:as_of``. Spark binds them as typed values, so
-    none can change what the query does.
+    A query may use any of the ``parameters``, as in ``:as_of``. Spark binds them as typed values,
+    so none can change what the query does.
     """
 
     def __init__(
@@ -142,8 +142,8 @@ def run_catalog(
 ) -> Report:
     """Run the queries in turn and report how each went. One failure does not stop the rest.
 
-    Writes ``outcomes``, a row per query, and ``previews``, each result's first rows as JSON. A query
-    that runs for more than ``seconds_each`` is cancelled and counts as failed.
+    Writes ``outcomes``, a row per query, and ``previews``, each result's first rows as JSON. A
+    query that runs for more than ``seconds_each`` is cancelled and counts as failed.
     """
     if not queries:
         raise InputError("there are no .sql files to run")

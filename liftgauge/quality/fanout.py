@@ -49,7 +49,7 @@ def matches_per_id(
 
 
 def fanout_summary(per_id: DataFrame) -> DataFrame:
-    """Per number of ``customer_matches``: its orders and revenue, and what the join makes of them."""
+    """Per number of ``customer_matches``: its orders and revenue, before and after the join."""
     matches = F.col("customer_matches")
     return per_id.groupBy(matches).agg(
         F.count("key_value").alias("customer_ids"),

@@ -167,7 +167,8 @@ def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 def audit_join(orders: DataFrame, customers: DataFrame, key: str, output_dir: str) -> DataFrame:
     """Show what joining orders to customers on ``key`` would invent or lose, by number of matches.
 
-    Writes that as ``fanout``, and as ``ids_to_fix`` each id that matches no customer row or several.
+    Writes that as ``fanout``, and as ``ids_to_fix`` each id that matches no customer row or
+    several.
     """
     per_id = checkpoint(matches_per_id(orders, customers, key))
     tables = {
@@ -180,6 +181,6 @@ def audit_join(orders: DataFrame, customers: DataFrame, key: str, output_dir: st
 def audit_order_join(
     spark: SparkSession, data_dir: str, output_dir: str, key: str = EXPORT_KEYS["customer_export"]
 ) -> DataFrame:
-    """Show how much revenue joining ``order_export`` to ``customer_export`` would invent or lose."""
+    """Show the revenue that joining ``order_export`` to ``customer_export`` would invent or lose."""
     exports = read_tables(spark, data_dir, ["order_export", "customer_export"]).values()
     return audit_join(*(export.drop(LINE_NO) for export in exports), key, output_dir)

@@ -318,7 +318,8 @@ WITH priced AS (
            row_number() OVER (PARTITION BY {", ".join(_EXPORTS["order_export"])}) > 1 AS is_copy
     FROM order_export
 ), matched AS (
-    SELECT *, (SELECT count(*) FROM customer_export WHERE customer_id = known_id) AS customer_matches
+    SELECT *,
+           (SELECT count(*) FROM customer_export WHERE customer_id = known_id) AS customer_matches
     FROM priced
 )
 SELECT customer_matches, count(DISTINCT known_id) AS customer_ids, count(*) AS order_rows,

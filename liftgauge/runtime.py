@@ -108,14 +108,15 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         # Keys that are not Spark's own are for file systems, such as their credentials.
-        if inherited.get(key) != value and (spark.conf.isModifiable(key) or key[:6] != "spark."):
+        is_foreign = not key.startswith("spark.")
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or is_foreign):
             session.conf.set(key, value)
     return session
 
 
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Once the block has run so long, cancel its jobs and no others, and raise ``TimeLimitError``."""
+    """After so long, cancel the block's jobs and no others, and raise ``TimeLimitError``."""
     context, tag = spark.sparkContext, f"liftgauge-{uuid.uuid4().hex}"
     finished, overdue = threading.Event(), threading.Event()
 

@@ -106,8 +106,8 @@ def read_strict_csv(
 ) -> DataFrame:
     """``read_typed_csv`` that marks in ``LOST`` each cell with a value that is not of its type.
 
-    Add up the marks by ``lost_cells`` in the first pass that you make anyway, and hand its result to
-    ``require_nothing_lost``. Unless their format is inferred, dates may have any spelling of
+    Add up the marks by ``lost_cells`` in the first pass that you make anyway, and hand its result
+    to ``require_nothing_lost``. Unless their format is inferred, dates may have any spelling of
     ``mixed_date``.
     """
     fields = StructType.fromDDL(schema)

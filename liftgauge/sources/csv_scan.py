@@ -1,9 +1,9 @@
 """Cutting CSV files into records in parallel, whatever their size and although cells hold breaks.
 
-A split cannot see whether it starts inside quotes. So a first pass counts and checks its lines under
-both assumptions, and one row per split settles which holds: a split starts inside quotes exactly if
-an odd number of quotes precede it. The records are then read from the files themselves, over the
-same byte ranges. Nothing is copied, and no line leaves the JVM.
+A split cannot see whether it starts inside quotes. So a first pass counts and checks its lines
+under both assumptions, and one row per split settles which holds: a split starts inside quotes
+exactly if an odd number of quotes precede it. The records are then read from the files themselves,
+over the same byte ranges. Nothing is copied, and no line leaves the JVM.
 
 Only the lines of multi-line records are shuffled, and only in files whose quoting is sound, so a
 stray quote never gathers the rest of its file in one task.
@@ -30,7 +30,8 @@ _LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 # The part of a monotonically increasing id that counts the rows of one task.
 _ROW_MASK = (1 << 33) - 1
 _SETTLED = (
-    "split bigint, first_row bigint, last_row bigint, inverted boolean, shift bigint, file_no bigint"
+    "split bigint, first_row bigint, last_row bigint, inverted boolean, shift bigint, "
+    "file_no bigint"
 )
 
 
@@ -116,8 +117,8 @@ def visible_path(spark: SparkSession, path: str) -> str:
 def _with_fixed_splits(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     """A session with these settings for good, in which a table's tasks never change.
 
-    Spark cuts a table's files anew for every job, by the settings of the session that opened it and,
-    unless one of those says otherwise, by the number of cores that the cluster has just then.
+    Spark cuts a table's files anew for every job, by the settings of the session that opened it
+    and, unless one of those says otherwise, by the number of cores that the cluster has just then.
     """
     least_tasks = dict(settings).get(_LEAST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     return side_session(spark, {_LEAST_TASKS_SETTING: least_tasks})
@@ -126,8 +127,8 @@ def _with_fixed_splits(spark: SparkSession, settings: frozenset[tuple[str, str]]
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each line, with counts of the lines before it in its task.
 
-    ``flipped`` is whether those hold an odd number of quotes. The ``begun`` columns count the filled
-    ones on either side of that, since records begin on one side only.
+    ``flipped`` is whether those hold an odd number of quotes. The ``begun`` columns count the
+    filled ones on either side of that, since records begin on one side only.
     """
     line, file = F.col("value"), F.col("_metadata")
     filled, flipped = F.col("filled"), F.col("flipped")
@@ -165,7 +166,7 @@ def _times_evaluated() -> Column:
 
 
 def _split_summaries(lines: DataFrame) -> DataFrame:
-    """The arrays hold two values: for records that begin on unflipped lines, and on flipped ones."""
+    """The arrays hold two values: for records that begin on unflipped lines, and on flipped."""
     sides = ~F.col("flipped"), F.col("flipped")
 
     def all_sound(is_outside: Column) -> Column:

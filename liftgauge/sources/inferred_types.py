@@ -51,8 +51,8 @@ def load_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
 def load_records(records: DataFrame, output_dir: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Load the records of landed files, and return the types found per file and column.
 
-    The rows with a null ``file_id`` stand for the whole input. ``value_total`` sums the finite values
-    of a numeric column, to check the load against its source.
+    The rows with a null ``file_id`` stand for the whole input. ``value_total`` sums the finite
+    values of a numeric column, to check the load against its source.
     """
     spark, per_file = records.sparkSession, checkpoint(_evidence_per_file(records))
     size = per_file.where(F.col("place") == 0).agg(F.zeroifnull(F.sum("row_count")))
@@ -65,10 +65,9 @@ def load_records(records: DataFrame, output_dir: str, max_columns: int = MAX_COL
     # Parquet cannot hold an empty name, and Spark takes names that differ in case for the same.
     titles = [*_ORIGIN.values(), *(column.column_name or "unnamed" for column in found)]
     named = list(zip(found, distinct_names(titles)[len(_ORIGIN) :], strict=True))
-    typed = records.where(F.col("record_no").isNotNull()).select(
-        *(F.col(source).alias(name) for source, name in _ORIGIN.items()),
-        *(read_as(cell_named(one.column_name), one.inferred_type).alias(name) for one, name in named),
-    )
+    origin = [F.col(source).alias(name) for source, name in _ORIGIN.items()]
+    values = [read_as(cell_named(title), kind).alias(name) for (title, kind, *_), name in named]
+    typed = records.where(F.col("record_no").isNotNull()).select(*origin, *values)
     columns = small_table(
         spark, [(*one[:2], row_count, *one[2:], name) for one, name in named], _COLUMN_TYPES
     )

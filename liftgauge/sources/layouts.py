@@ -67,7 +67,7 @@ class Layout:
         if self.months_of:
             writer = writer.partitionBy(MONTH)
         if self.key:
-            # Spark writes buckets only for a catalog table. Dropping an external one keeps its files.
+            # Only a catalog table is written in buckets. Dropping an external one keeps its files.
             name = _catalog_name([path])
             writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(f"{name}_new")
             spark.sql(f"DROP TABLE {name}_new")

@@ -78,8 +78,8 @@ class VersionedStore:
         except Exception:
             draft.discard()
             raise
-        marker = json.dumps({name: asdict(entry) for name, entry in draft.entries.items()}, indent=1)
-        storage.write_at_once(self.spark, self.marker(draft.number), marker)
+        listed = {name: asdict(entry) for name, entry in draft.entries.items()}
+        storage.write_at_once(self.spark, self.marker(draft.number), json.dumps(listed, indent=1))
 
     def marker(self, number: int) -> str:
         """The path of the file that makes a version exist."""

@@ -132,7 +132,8 @@ def column_profile(cells: list[str | None]) -> tuple[str, int, int, float | None
         "double": lambda cell: plain_number(cell) is not None,
         "boolean": lambda cell: cell.lower() in ("true", "false"),
     }
-    kind = next((name for name, fits in tests.items() if filled and all(map(fits, filled))), "string")
+    fitting = (name for name, fits in tests.items() if filled and all(map(fits, filled)))
+    kind = next(fitting, "string")
     numbers = map(float, filled) if kind in ("bigint", "double") else ()
     finite = list(filter(math.isfinite, numbers))
     return kind, len(cells), len(filled), math.fsum(finite) if finite else None

@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows, data_dir, failing, rows, write_file
 def by_month(lines):
     months = defaultdict(list)
     for day, _, _, spend, _, _, _, revenue in lines:
-        amounts = [0.0 if value is None or math.isnan(value) else value for value in (spend, revenue)]
+        amounts = [0.0 if one is None or math.isnan(one) else one for one in (spend, revenue)]
         months[day and day.isoformat()[:7]].append(amounts)
     return {key: (len(own), *map(math.fsum, zip(*own, strict=True))) for key, own in months.items()}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
 from liftgauge.mailing import jobs, queries, sql
+from liftgauge.mailing.activity import DEFAULT_POLICY
 from liftgauge.mailing.store import TABLES, EmailTables, compare_versions, publish_tables
 from liftgauge.runtime import configured
 from liftgauge.sources.tables import read_tables
@@ -74,8 +75,9 @@ def test_a_refused_load_changes_nothing_and_any_session_can_open_any_version(
     first = files_under(tmp_path)
 
     copy = engagement.where("engagement_id = 5").withColumn("opened", F.lit(None))
-    with pytest.raises(InputError, match=r"engagement_id primary_key \(1 rows.*opened not_null \(1"):
-        publish_tables(subscribers, sends, engagement.union(copy), store_dir, policy=jobs.DEFAULT_POLICY)
+    faulty = subscribers, sends, engagement.union(copy)
+    with pytest.raises(InputError, match=r"engagement_id primary_key \(1 .*opened not_null \(1 "):
+        publish_tables(*faulty, store_dir, policy=DEFAULT_POLICY)
     assert files_under(tmp_path) == first
 
     fewer = subscribers.where("subscriber_id < 9"), sends, engagement.limit(0)

@@ -30,13 +30,14 @@ def landed(spark, *contents):
 
 
 def test_every_pair_of_cells_gets_the_first_type_that_fits_both(spark):
-    cells = [*AMOUNTS, *NOT_NUMBERS, None, " ", "+5", "\t007\n", "TRUE", "false", " true", "t", "+inf"]
-    cells += [str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 30 + "1", "٣", "2025-01-01"]
+    cells = [*AMOUNTS, *NOT_NUMBERS, None, " ", "+5", "\t007\n", "TRUE", "false", " true"]
+    cells += ["t", "+inf", "٣", "2025-01-01"]
+    cells += [str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 30 + "1"]
     pairs = [(one, other) for one in cells for other in cells]
     listed = [(number, cell) for number, pair in enumerate(pairs) for cell in pair]
     by_pair = small_table(spark, listed, "pair int, cell string").groupBy("pair")
     found = by_pair.agg(narrowest(F.bit_and(fitting_types(F.col("cell")))))
-    assert dict(rows(found)) == {at: by_hand.column_profile(pair)[0] for at, pair in enumerate(pairs)}
+    assert sorted(rows(found)) == list(enumerate(by_hand.column_profile(pair)[0] for pair in pairs))
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "3000"])
@@ -56,16 +57,19 @@ def test_the_types_of_each_file_and_of_all_are_as_by_hand(spark, request, tmp_pa
     folder = data_dir() if tables == "sample" else request.getfixturevalue(tables)
     files = read_table(spark, folder, "campaign_files")
     expected = by_hand.inferred_columns(dict(rows(files.select("file_id", "content"))))
-    assert_same_rows(rows(inferred_types.load_records(read_contents(files), str(tmp_path))), expected)
+    found = inferred_types.load_records(read_contents(files), str(tmp_path))
+    assert_same_rows(rows(found), expected)
 
 
 def test_a_folder_becomes_one_typed_table_that_keeps_similar_names_apart(spark, tmp_path):
-    files = {"a": "n,N,n ,,_file_id\n1,x,true,2.5,mine\n", "b": "n\n2\n", "c": "n\n2.5\n", "d": 'n\n"'}
+    files = {"a": "n,N,n ,,_file_id\n1,x,true,2.5,mine\n"}
+    files |= {"b": "n\n2\n", "c": "n\n2.5\n", "d": 'n\n"'}
     for name, content in files.items():
         write_file(tmp_path / "in" / f"{name}.csv", content)
     output = f"{tmp_path}/out"
     inferred_types.load_csv(spark, f"{tmp_path}/in", output)
-    names = dict(rows(read_table(spark, output, "column_types").select("column_name", "stored_name")))
+    columns = read_table(spark, output, "column_types")
+    names = dict(rows(columns.select("column_name", "stored_name")))
     records = read_table(spark, output, "records").orderBy("_file_id")
     assert rows(records.select([names[title] for title in ("n", "N", "n ", "", "_file_id")])) == [
         (1.0, "x", True, 2.5, "mine"), (2.0, *[None] * 4), (2.5, *[None] * 4),
@@ -107,7 +111,7 @@ def test_each_file_is_loaded_or_refused_by_its_own_vote(spark, tmp_path):
         (0, date(2025, 4, 3)), (0, date(2025, 4, 25)), (0, None), (2, date(2025, 4, 4)),
         (4, None), (4, None), (8, date(2025, 1, 5)),
     ]
-    refused = {row.file_id: row[1:] for row in read_table(spark, output.path, "t_refused").collect()}
+    refused = {row[0]: row[1:] for row in rows(read_table(spark, output.path, "t_refused"))}
     assert refused.keys() == {1, 5, 6, 7, 9, 10}
     assert refused[1] == ("ambiguous dates", "M/d/yyyy", ["d/M/yyyy"], 0)
     assert refused[5] == ("unreadable dates", "MMM d, yyyy", [], 1)
@@ -115,7 +119,8 @@ def test_each_file_is_loaded_or_refused_by_its_own_vote(spark, tmp_path):
 
 
 def test_a_table_that_is_now_ambiguous_or_empty_replaces_its_earlier_load(spark, tmp_path):
-    cases = [(["1/2/2025", "13/2/2025"], "loaded", 2), (["1/2/2025"], "ambiguous", 0), ([], "loaded", 0)]
+    cases = [(["1/2/2025", "13/2/2025"], "loaded", 2), (["1/2/2025"], "ambiguous", 0)]
+    cases += [([], "loaded", 0)]
     for run, (cells, status, count) in enumerate(cases):
         table = small_table(spark, [(cell,) for cell in cells], "day string")
         source = store(tmp_path / str(run), {"t": table})

@@ -101,11 +101,11 @@ def test_parameters_are_bound_as_values(spark, awkward_dir, tmp_path):
     }
 
 
-def test_a_question_over_its_time_limit_is_cancelled_and_the_rest_go_on(spark, awkward_dir, tmp_path):
+def test_an_overdue_question_is_cancelled_and_the_rest_go_on(spark, awkward_dir, tmp_path):
     write_file(tmp_path / "1.sql", "SELECT max(hash(id)) FROM range(1000000000000000)")
     write_file(tmp_path / "2.sql", "SELECT * FROM sends")
-    started = time.monotonic()
-    report = jobs.run_saved_questions(spark, str(tmp_path), awkward_dir, str(tmp_path), seconds_each=5)
+    started, folder = time.monotonic(), str(tmp_path)
+    report = jobs.run_saved_questions(spark, folder, awkward_dir, folder, seconds_each=5)
     assert rows(report.headline.select("status", "row_count")) == [("error", None), ("ok", 13)]
     assert "time limit of 5 seconds" in report.failures["1.sql"] and time.monotonic() < started + 60
 

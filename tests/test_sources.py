@@ -211,7 +211,7 @@ def test_short_files_in_a_folder_are_read_alike_wherever_splits_fall(
         write_file(tmp_path / f"{number}.csv", text)
     listed = landed_files.list_deliveries(spark, str(tmp_path))
     contents = {row.file_id: texts[int(row.file_name[:-4])] for row in listed.collect()}
-    tiny = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"}
+    tiny = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
 
     def scan_in_such_splits(session, paths):
         with configured(session, tiny):

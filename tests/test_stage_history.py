@@ -36,15 +36,16 @@ def test_spells_match_the_stage_of_every_day(spark, limits):
     days = [TODAY - timedelta(back) for back in range(-3, 25)]
     lives = [(luck.choice(days), luck.choices(days, k=person % 7)) for person in range(300)]
     people = [(person, "e", signup, "s", "active") for person, (signup, _) in enumerate(lives)]
+    engaged = [(1, 0), (0, 1)]
     emails = [
         (0, 1, person, *flags, datetime.combine(day, luck.choice([time.min, time.max])), None)
         for person, (_, opens) in enumerate([*lives, (None, days)])
-        for day, flags in [*((day, luck.choice([(1, 0), (0, 1)])) for day in opens), (TODAY, (0, 0))]
+        for day, flags in [*((day, luck.choice(engaged)) for day in opens), (TODAY, (0, 0))]
     ]
     tables = table(spark, "subscribers", people), table(spark, "engagement", emails)
     assert_same_rows(
         rows(stage_history(*tables, policy)),
-        [(key, *spell) for key, life in enumerate(lives) for spell in spells_by_hand(*life, policy)],
+        [(key, *run) for key, life in enumerate(lives) for run in spells_by_hand(*life, policy)],
     )
 
 

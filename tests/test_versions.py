@@ -43,7 +43,8 @@ def test_a_load_killed_before_its_marker_is_invisible_and_the_next_succeeds(spar
     with store.draft() as draft:
         draft.write("b", spark.range(30))
     assert (store.numbers(), sizes(spark, tmp_path)) == ([1, 2], [1, 30])
-    assert opened_early.table("b").count() == DataFolder(spark, store.path, 1).table("b").count() == 2
+    assert opened_early.table("b").count() == 2
+    assert DataFolder(spark, store.path, 1).table("b").count() == 2
     with pytest.raises(InputError, match="no version 3"):
         store.open(3)
 
@@ -63,7 +64,7 @@ def test_a_plain_table_may_not_hide_behind_a_published_one(spark, tmp_path):
         OutputFolder(spark, str(tmp_path)).write_table("a", spark.range(2))
 
 
-@pytest.mark.parametrize("layout", [Layout("day"), Layout("day", "id", 3)], ids=["plain", "buckets"])
+@pytest.mark.parametrize("layout", [Layout("day"), Layout("day", "id", 3)], ids=["flat", "keyed"])
 def test_replacing_months_leaves_the_files_of_the_others_alone(spark, tmp_path, layout):
     store = VersionedStore(spark, f"{tmp_path}/it's 100% here")
     with store.draft() as draft:
@@ -87,9 +88,9 @@ def test_replacing_months_leaves_the_files_of_the_others_alone(spark, tmp_path,
     assert traffic["read"] == 1 and "PartitionFilters: [isnotnull(year_month" in plan_of(period)
 
 
-def test_a_hot_key_is_written_by_many_tasks_and_read_in_ordinary_splits(spark, tmp_path, monkeypatch):
+def test_a_hot_key_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layouts, "HOT_BUCKET_BYTES", 1)
-    even = spark.range(0, 90_000, 1, 6).select(F.col("id").alias("key"), F.hash("id").alias("noise"))
+    even = spark.range(0, 90_000, 1, 6).toDF("key").withColumn("noise", F.hash("key"))
     skewed = even.withColumn("key", F.when(F.col("key") % 3 > 0, F.col("key")).otherwise(7))
     small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
     with configured(spark, small_tasks), VersionedStore(spark, str(tmp_path)).draft() as draft:
