@@ -48,7 +48,7 @@ def pack(
     are laid end to end and cut where the windows end. Pass 1 to never cut for that reason.
 
     Every input row is packed, even with a null or repeated id; other columns are ignored. Which
-    pieces of equal length go where follows the order of the input.
+    pieces of equal length go where follows the order of the input. An empty table gives no rows.
     """
     spark = docs.sparkSession
     pieces = map_batches(

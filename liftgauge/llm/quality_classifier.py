@@ -37,8 +37,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add ``quality_score``, the chance from 0 to 1 that a text is good, from the text alone.
 
-    Every row is scored by itself, without a shuffle. A null or empty text has statistics of zero,
-    and gets the model's score for those.
+    Every row is scored by itself, without a shuffle, so repeated rows each get their score and an
+    empty table gives no rows. A null or empty text has statistics of zero, and gets the model's
+    score for those.
     """
 
     def score(texts: list[bytes]) -> Columns:
