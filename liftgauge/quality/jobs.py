@@ -181,6 +181,6 @@ def audit_join(orders: DataFrame, customers: DataFrame, key: str, output_dir: st
 def audit_order_join(
     spark: SparkSession, data_dir: str, output_dir: str, key: str = EXPORT_KEYS["customer_export"]
 ) -> DataFrame:
-    """Show the revenue that joining ``order_export`` to ``customer_export`` would invent or lose."""
+    """Show what joining ``order_export`` to ``customer_export`` would invent or lose."""
     exports = read_tables(spark, data_dir, ["order_export", "customer_export"]).values()
     return audit_join(*(export.drop(LINE_NO) for export in exports), key, output_dir)
