@@ -110,7 +110,7 @@ def test_a_vocabulary_too_small_for_its_length_is_rejected_as_by_a_plain_estimat
         return " ".join(words[:known] + luck.choices(words[:known], k=length - known))
 
     texts = [prose(seed, int(60 * 1.009**seed)) for seed in range(500)]
-    texts += [of_vocabulary(60, 20), prose(1, 300).upper()]
+    texts += [of_vocabulary(60, 27), prose(1, 300).upper()]
     docs = small_table(spark, [(key, text, "en", "web") for key, text in enumerate(texts)], SCHEMA)
     result = apply_quality_rules(docs).orderBy("doc_id").toPandas()
 
