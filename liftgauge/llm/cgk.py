@@ -85,10 +85,13 @@ class SizeClass:
         pointers, seen = windows.firsts.copy(), dict.fromkeys(samples.ravel().tolist())
         for step in range(samples.max() + 1):
             if step % 64 == 0:
-                coins = mix(words ^ luck.integers(2**64, dtype=np.uint64)).view(np.int64)
+                coins = mix(words ^ luck.integers(2**64, dtype=np.uint64))
+            if step % 8 == 0:
+                # A byte per word serves eight steps, and stays in the CPU's cache.
+                at_hand = coins.view(np.uint8)[step % 64 // 8 :: 8].copy()
             if step in seen:
                 seen[step] = np.minimum(pointers, windows.lasts)
-            pointers += (coins.take(pointers, mode="clip") >> step % 64) & 1
+            pointers += (at_hand.take(pointers, mode="clip") & 1 << step % 8) != 0
         for steps in samples.tolist():
             keys = luck.integers(2**64, dtype=np.uint64)
             for step in steps:
