@@ -1,7 +1,8 @@
 """Joins that stay parallel: on hot keys, on an inequality, and on a table of checked size."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ _NARROW_ROW_BYTES = 48
 
 # A key is hot from this many rows, if it would also fill half of a shuffle partition.
 HOT_ROWS = 10_000
-_MOST_HOT_KEYS = 500
+_SKETCHED_KEYS = 500
+# A key that is just hot has so many rows in a sample, which gives its count to about a tenth.
+_SAMPLED_HOT_ROWS = 100
 # Lanes are much smaller than partitions, because several will hash to the same one.
 _LANES_PER_PARTITION = 16
 _MOST_LANES_PER_MONTH = 256
@@ -47,8 +50,8 @@ def look_up(
     )
     hot = _lanes_of_hot_values(rows if counted_on is None else counted_on, fingerprint)
     if hot:
-        lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        lanes = F.when(fingerprint.isin(list(hot)), lanes_of[fingerprint]).otherwise(1)
+        rows, table = (side.withColumn("_lane", fingerprint) for side in (rows, table))
+        lanes = _lane_count("_lane", hot)
         rows = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
         table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys = [*keys, "_lane"]
@@ -139,14 +142,34 @@ def join_on_or_before(
 
 
 def _lanes_of_hot_values(rows: DataFrame, value: Column) -> dict[int, int]:
-    """Over how many lanes to scatter each hot value, from a sketch: no rows are shuffled.
+    """Over how many lanes to scatter each hot value. There are at most two per partition.
 
-    Lanes go by a value's share of the rows, so the partitions bound their total.
+    A sketch finds them without shuffling rows. Where more could be hot than it resolves, they are
+    counted in a sample of some hundred rows per partition, which only steers the plan. Lanes go by
+    a value's share of the rows, so the partitions bound their total.
     """
-    leaders, total = rows.agg(frequent_values(value, _MOST_HOT_KEYS), F.count("*")).first()
+    leaders, total = rows.agg(frequent_values(value, _SKETCHED_KEYS), F.count("*")).first()
     partitions = shuffle_partitions(rows.sparkSession)
+    hot_from = max(HOT_ROWS, total / partitions / 2)
+    if total > _SKETCHED_KEYS * hot_from:
+        share = min(_SAMPLED_HOT_ROWS / hot_from, 1.0)
+        sampled = rows.select(value.alias("value")).sample(share, seed=0)
+        estimates = sampled.groupBy("value").agg((F.count("*") / share).alias("rows"))
+        leaders = estimates.where(F.col("rows") >= hot_from).collect()
     return {
         leader: math.ceil(_LANES_PER_PARTITION * partitions * count / total)
         for leader, count in leaders
-        if count >= max(HOT_ROWS, total / partitions / 2)
+        if count >= hot_from
     }
+
+
+def _lane_count(name: str, hot: Mapping[int, int]) -> Column:
+    """The lanes of the value in this column, rounded up to a power of two; 1 unless it is hot.
+
+    A row then takes a few set lookups, however many values are hot.
+    """
+    listed = defaultdict(list)
+    for value, lanes in hot.items():
+        listed[1 << (lanes - 1).bit_length()].append(f"{value}L")
+    cases = (f"WHEN {name} IN ({', '.join(own)}) THEN {lanes}" for lanes, own in listed.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

@@ -105,6 +105,25 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, hot_key, nu
     assert max(Counter(row.task for row in found).values()) < 60_000 / 5
 
 
+def test_a_lookup_spreads_every_one_of_many_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 150)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 2_000)
+    key = F.when(F.col("id") < 360_000, F.col("id") % 900).otherwise(F.col("id"))
+    facts = spark.range(450_000).withColumn("key", key)
+    table = spark.range(450_000).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
+    plain_shuffle = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, plain_shuffle):
+        joined = joins.look_up(facts, table, ["key"], spread_by="id")
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(found.id) == list(range(450_000))
+    assert (found.label == -found.key).all()
+    tasks = found.groupby("key").task.nunique()
+    assert tasks[tasks > 1].index.tolist() == list(range(900))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
 def test_an_upsert_replaces_values_even_with_nulls(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
