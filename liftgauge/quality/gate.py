@@ -7,7 +7,7 @@ from liftgauge.operators.joins import join_dimension
 from liftgauge.quality.file_audit import audit_files
 from liftgauge.quality.grading import DEFAULT_THRESHOLDS, Grade, Thresholds
 from liftgauge.runtime import checkpoint
-from liftgauge.sources.commits import CommitFolder
+from liftgauge.sources.commits import FOLD_EVERY, CommitFolder, Journal
 from liftgauge.sources.landed_files import read_contents, read_deliveries
 
 
@@ -16,10 +16,17 @@ class Gate:
 
     A load writes its records first, and they count once its verdicts are committed under the same
     number. So a stopped load leaves nothing behind, and the next one takes up its files afresh.
+    The verdicts are folded every ``fold_every`` loads, which bounds the folders that a load opens.
     """
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
-        self._verdicts = CommitFolder(spark, f"{path}/verdicts")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        fold_every: int = FOLD_EVERY,
+    ):
+        self._verdicts = Journal(spark, f"{path}/verdicts", fold_every)
         self._records = CommitFolder(spark, f"{path}/records")
         self._thresholds = thresholds
 
@@ -43,11 +50,11 @@ class Gate:
         cells = F.map_from_arrays("header", "cells").alias("cells")
         admitted = join_dimension(records, fit, "file_id", spread_by="record_no")
         self._records.write(number, admitted.select("file_id", "record_no", cells))
-        self._verdicts.write(number, verdicts)
+        self._verdicts.append(verdicts)
 
     def exists(self) -> bool:
         """Whether any load has finished, so that the tables below can be read."""
-        return bool(self._verdicts.numbers())
+        return self._verdicts.latest() >= 0
 
     def verdicts(self) -> DataFrame:
         """Every delivery seen: ``verdict``, ``exit_code``, ``row_count`` and ``reasons``."""
@@ -55,7 +62,7 @@ class Gate:
 
     def records(self) -> DataFrame:
         """The target table. Files differ in their columns, so ``cells`` maps names to values."""
-        return self._records.read(self._verdicts.numbers())
+        return self._records.read(range(self._verdicts.latest() + 1))
 
     def held(self) -> DataFrame:
         """The FAIL and ERROR deliveries with their reasons. The files stay where they landed."""

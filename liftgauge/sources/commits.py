@@ -7,6 +7,7 @@ writer at a time.
 
 import re
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from liftgauge.sources import storage
 from liftgauge.sources.tables import small_table
 
 COMMIT_NO = "commit_no"
+FOLD_EVERY = 50
+
+_APPENDED_IN = "appended_in"
 
 
 class CommitFolder:
@@ -38,6 +42,10 @@ class CommitFolder:
         """The newest finished commit, or -1 before the first."""
         return max(self.numbers(), default=-1)
 
+    def is_finished(self, number: int) -> bool:
+        """Whether this commit counts, found out without listing the others."""
+        return storage.exists(self.spark, f"{self.location(number)}/_SUCCESS")
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Commit ``rows``, in place of whatever a stopped attempt left under that number."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -60,6 +68,46 @@ class CommitFolder:
         return f"{self.path}/{COMMIT_NO}={number}"
 
 
+class Journal:
+    """A table that only grows, by commits numbered from 0 without gaps.
+
+    After every ``fold_every`` commits, all rows so far are also written as one snapshot in a folder
+    beside them. A reader opens that and the later commits, and does not even list the earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = FOLD_EVERY):
+        self._commits = CommitFolder(spark, path)
+        self._snapshots = CommitFolder(spark, f"{self._commits.path}_folded")
+        self._fold_every = fold_every
+
+    def latest(self) -> int:
+        """The newest finished commit, or -1 before the first."""
+        folded, pending = self._parts()
+        return folded + len(pending)
+
+    def append(self, rows: DataFrame) -> None:
+        """Commit ``rows`` under the next number. A fold that is stopped is made up next time."""
+        folded, pending = self._parts()
+        number = folded + len(pending) + 1
+        self._commits.write(number, rows)
+        if number - folded >= self._fold_every:
+            self._snapshots.write(number, self.read().withColumnRenamed(COMMIT_NO, _APPENDED_IN))
+
+    def read(self) -> DataFrame:
+        """All rows, each with the ``commit_no`` that added it. There must be a finished commit."""
+        folded, pending = self._parts()
+        if folded < 0:
+            return self._commits.read(pending)
+        snapshot = self._snapshots.read([folded]).drop(COMMIT_NO)
+        snapshot = snapshot.withColumnRenamed(_APPENDED_IN, COMMIT_NO)
+        return snapshot.unionByName(self._commits.read(pending)) if pending else snapshot
+
+    def _parts(self) -> tuple[int, list[int]]:
+        """The number of the newest snapshot, or -1, and the finished commits after it."""
+        folded = self._snapshots.latest()
+        return folded, list(takewhile(self._commits.is_finished, count(folded + 1)))
+
+
 class KeyedTable:
     """A stored table with one row per key, kept current by upserts.
 
@@ -78,7 +126,7 @@ class KeyedTable:
         *,
         newest_by: Sequence[str] = (),
         initial: DataFrame | None = None,
-        fold_every: int = 50,
+        fold_every: int = FOLD_EVERY,
     ):
         self.path = path
         self._spark = spark

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.dates import mixed_date
 from liftgauge.quality import jobs, queries
-from liftgauge.runtime import shared_folder
+from liftgauge.quality.gate import Gate
+from liftgauge.runtime import STEP_ERRORS, shared_folder
 from liftgauge.sources import mixed_dates
+from liftgauge.sources.commits import Journal
 from liftgauge.sources.landed_files import list_deliveries
 from liftgauge.sources.queries import mixed_date_load
 from liftgauge.sources.tables import read_table, small_table
@@ -109,6 +111,35 @@ def test_an_idle_gate_stores_nothing(spark, tmp_path):
     assert len(running.recentProgress) >= 4 and files_under(Path(shared_folder(spark))) == scratch
 
 
+def folders_read(table):
+    return {file.rpartition("/")[0] for file in table.inputFiles()}
+
+
+def test_a_journal_keeps_every_row_and_opens_few_folders(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/log", fold_every=3)
+    assert journal.latest() == -1
+    for number in range(7):
+        journal.append(small_table(spark, [("same",)] * (number % 3), "note string"))
+        expected = [("same", commit) for commit in range(number + 1) for _ in range(commit % 3)]
+        assert (journal.latest(), sorted(rows(journal.read()))) == (number, expected)
+        assert len(folders_read(journal.read())) <= 3
+
+
+def test_folded_verdicts_still_keep_out_known_files_even_after_a_stopped_fold(spark, tmp_path):
+    gate, schema = Gate(spark, str(tmp_path), fold_every=2), "file_id bigint, content string"
+    files = [(1, GOOD), (2, BAD), (3, GOOD)]
+    gate.load(small_table(spark, files[:1], schema))
+    with stopping_at("verdicts_folded"), pytest.raises(STEP_ERRORS):
+        gate.load(small_table(spark, files[:2], schema))
+    assert sorted(rows(gate.verdicts().select("file_id"))) == [(1,), (2,)]
+    for _ in range(2):
+        gate.load(small_table(spark, files, schema))
+    assert len(folders_read(gate.verdicts())) == 1
+    assert sorted(rows(gate.ledger().select("file_id", "verdict", "rows_loaded"))) == [
+        (1, "PASS", 2), (2, "FAIL", 0), (3, "PASS", 2)
+    ]
+
+
 def test_the_streamed_gate_decides_each_file_as_by_hand(spark, folder):
     files = read_table(spark, folder, "campaign_files").collect()
     expected = [(row.file_id, *by_hand.gate_decision(row.content)) for row in files]
