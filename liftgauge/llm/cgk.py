@@ -8,7 +8,7 @@ with several keys each make a miss unlikely (Zhang and Zhang, "EmbedJoin", 2017)
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,9 @@ _SAMPLES_PER_KEY = 3
 _TRIALS = 1_000
 _MOST_WALKS = 200
 
+# A key for each window, and the place of a word that was sampled for it.
+Sample = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -29,6 +32,12 @@ class Windows:
     firsts: np.ndarray
     lasts: np.ndarray
 
+    def parts(self, walks: int, most_keys: int) -> Iterator["Windows"]:
+        """Consecutive runs of windows, which so many walks give at most ``most_keys`` keys."""
+        step = max(1, most_keys // (walks * _KEYS_PER_WALK))
+        for start in range(0, len(self.owners), step):
+            yield Windows(*(field[start : start + step] for field in vars(self).values()))
+
 
 @dataclass(frozen=True)
 class SizeClass:
@@ -71,9 +80,12 @@ class SizeClass:
         repeats = reach + np.delete(inner, np.unique(surroundings[inner], return_index=True)[1])
         return Windows(*(np.delete(field, repeats) for field in vars(windows).values()))
 
-    def keys(
-        self, words: np.ndarray, windows: Windows, walk: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def samples(self, words: np.ndarray, windows: Windows, walks: int) -> Iterator[Sample]:
+        """The ``keys`` of so many walks."""
+        for walk in range(walks):
+            yield from self.keys(words, windows, walk)
+
+    def keys(self, words: np.ndarray, windows: Windows, walk: int) -> Iterator[Sample]:
         """Embed all windows at once. Yields their keys, each with the place of a word sampled."""
         luck = np.random.default_rng([self.shortest, walk])
         # The pointer stays two steps on average, so sampled steps lie apart to see different words.
@@ -130,9 +142,7 @@ class SizeClass:
 class ExactSizeClass(SizeClass):
     """For items too short to be allowed an edit. The whole window is then its only key."""
 
-    def keys(
-        self, words: np.ndarray, windows: Windows, walk: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def keys(self, words: np.ndarray, windows: Windows, walk: int) -> Iterator[Sample]:
         keys = np.full(len(windows.firsts), self.shortest, np.uint64)
         for step in range(self.width):
             keys = mix(keys + words.take(np.minimum(windows.firsts + step, windows.lasts)))
@@ -140,3 +150,19 @@ class ExactSizeClass(SizeClass):
 
     def walks_needed(self, edit_share: float, recall: float) -> int:
         return 1
+
+
+def allowed_edits(lengths: np.ndarray | int, edit_share: float) -> np.ndarray:
+    """How many of its words may be edited in a copy of an item of each length."""
+    return np.floor(edit_share * lengths + 1e-9).astype(np.int64)
+
+
+def size_classes(lengths: Iterable[int], edit_share: float) -> dict[int, SizeClass]:
+    """The class of each of these numbers of words, from the shortest up. Zero has none."""
+    classes, size = {}, None
+    for length in sorted(set(lengths) - {0}):
+        kind = SizeClass if allowed_edits(length, edit_share) else ExactSizeClass
+        if type(size) is not kind or length >= 2 * size.shortest:
+            size = kind(length)
+        classes[length] = size
+    return classes

@@ -1,38 +1,46 @@
 """Finding benchmark items that leaked into documents, word for word or lightly edited.
 
-The benchmark is indexed in blocks of bounded size by keys of its CGK embeddings (see ``cgk``). Each
-task embeds the item-sized windows of its own texts, looks their keys up, and verifies every
-collision by the exact edit distance. The search itself shuffles nothing.
+The benchmark is indexed in blocks of bounded size by keys of its CGK embeddings (see ``cgk`` and
+``item_index``). Each task embeds the item-sized windows of its own texts once, looks their keys up
+in one block after another, and verifies every collision by the exact edit distance.
+
+Common words make keys collide by chance, many times per text and block. So the blocks travel to
+the texts, where such collisions are dismissed at once, and the search itself shuffles nothing.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.functions.text import column_named
-from liftgauge.llm.arrays import distinct_order, mix, offsets_of, ranges, run_starts
-from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, unused_name
-from liftgauge.llm.cgk import ExactSizeClass, SizeClass
+from liftgauge.llm.batches import Columns, decoded, read_texts, text_bytes, unused_name, with_fields
+from liftgauge.llm.cgk import SizeClass, size_classes
+from liftgauge.llm.item_index import INDEX_ROW, ItemIndex
 from liftgauge.llm.words import Words, caseless_words
 from liftgauge.operators.joins import join_dimension
 from liftgauge.operators.totals import union_all
-from liftgauge.runtime import stored
+from liftgauge.runtime import new_run_folder, stored
+from liftgauge.sources import storage
 
 EDIT_SHARE = 0.2
 RECALL = 0.98
-# About 30 MB of index for each megabyte of items.
+# About 25 MB of index for each megabyte of items.
 BLOCK_BYTES = 1 << 21
+# So 256 MB of items take one scan, and some 6 GB of each executor's disk.
+SHIPPED_BLOCKS = 128
 
 _CHUNK_BYTES = 1 << 20
-_CELLS = 1 << 20
-_LEAKS = "array<struct<edits: int, item_id: bigint, start: bigint, end: bigint>>"
-# Edit counts are scaled by this, and carry the start of their alignment in the bits below.
-_EDIT = 1 << 32
+# Shipped blocks are loaded again for every chunk of texts, so those chunks are larger.
+_SHIPPED_CHUNK_BYTES = 1 << 22
+_KEYS_AT_ONCE = 1 << 22
+_LEAKS = "leaks array<struct<edits: int, item_id: bigint, start: bigint, end: bigint>>"
 
 
 def find_leaks(
@@ -41,6 +49,7 @@ def find_leaks(
     edit_share: float = EDIT_SHARE,
     recall: float = RECALL,
     block_bytes: int = BLOCK_BYTES,
+    shipped_blocks: int = SHIPPED_BLOCKS,
 ) -> DataFrame:
     """Add ``leaks``: the ``edits``, ``item_id``, ``start`` and ``end`` of each item's closest copy.
 
@@ -54,6 +63,9 @@ def find_leaks(
     as a bare "yes" out of the benchmark first. In scripts without spaces, characters count as
     words.
 
+    One scan of the documents serves up to ``shipped_blocks`` times ``block_bytes`` of items. That
+    bounds the index on each executor's disk. Every block beyond it takes a scan of its own.
+
     Null and empty texts have none, and repeated items count once. Repeated documents each get their
     result, and an empty table gives no rows.
     """
@@ -61,16 +73,22 @@ def find_leaks(
         raise ValueError("edit_share must be at least 0 and below 0.5")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes().alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    together = max(1, min(blocks, shipped_blocks))
+
+    def search_alone(number: int) -> Column:
+        own = items.where(block == number)
+        return _search(_held_shelves(own, edit_share, recall), _CHUNK_BYTES)
 
-    def search(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = _Index.of(own, edit_share, recall)
-        return read_texts(index.read, f"leaks {_LEAKS}", text_bytes(), _CHUNK_BYTES)["leaks"]
+    if together == 1:
+        leaks = search_alone(0)
+    else:
+        shelves = _shipped_shelves(items.where(block < together), edit_share, recall, block_bytes)
+        leaks = _search(shelves, _SHIPPED_CHUNK_BYTES)
 
-    # All blocks but one take a pass of their own, so a task never holds more than one index.
     key, earlier = unused_name(docs, "_text"), unused_name(docs, "_earlier")
-    keyed, leaks = docs.withColumn(key, F.sha2(text_bytes(), 256)), search(0)
-    passes = (keyed.select(key, F.explode(search(block))) for block in range(1, blocks))
+    keyed = docs.withColumn(key, F.sha2(text_bytes(), 256))
+    passes = (keyed.select(key, F.explode(search_alone(rest))) for rest in range(together, blocks))
     if found := [stored(hits, "leaks") for hits in passes]:
         hits = union_all(found).groupBy(key).agg(F.collect_set("col").alias(earlier))
         keyed = join_dimension(keyed, hits, key, spread_by="doc_id", how="left")
@@ -80,125 +98,104 @@ def find_leaks(
 
 
 @dataclass(frozen=True)
-class _Index:
-    """One block of items. Each of the sorted ``keys`` was sampled at one of its ``places``."""
-
-    item_ids: list[int | None]
-    items: Words
-    allowed_edits: np.ndarray
-    walks: list[tuple[SizeClass, int]]
-    keys: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, rows: Sequence[Row], edit_share: float, recall: float) -> "_Index":
-        items = caseless_words(decoded([row.text for row in rows]))
-        walks, entries = [], [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        allowed = np.floor(edit_share * items.counts + 1e-9).astype(np.int64)
-        waiting = items.counts > 0
-        while waiting.any():
-            exact = waiting & (allowed == 0)
-            kind, members = (ExactSizeClass, exact) if exact.any() else (SizeClass, waiting)
-            size = kind(int(items.counts[members].min()))
-            members = members & (items.counts < 2 * size.shortest)
-            windows = size.windows(items.offsets[:-1][members], items.counts[members], stride=1)
-            walks.append((size, size.walks_needed(edit_share, recall)))
-            for walk in range(walks[-1][1]):
-                entries += size.keys(items.hashes, windows, walk)
-            waiting &= ~members
-        keys, places = map(np.concatenate, zip(*entries, strict=True))
-        order = np.argsort(keys)
-        return cls([row.item_id for row in rows], items, allowed, walks, keys[order], places[order])
-
-    def read(self, texts: list[bytes]) -> Columns:
-        words = caseless_words(decoded(texts))
-        leaks = [{} for _ in texts]
-        for size, walks in self.walks:
-            for part in self._candidates(words, size, walks):
-                for text, item, edits, first, last in self._verified(words, *part.T):
-                    leak = edits, self.item_ids[item], words.starts[first], words.ends[last]
-                    leaks[text][item] = min(leak, leaks[text].get(item, leak))
-        return {"leaks": [list(found.values()) for found in leaks]}
-
-    @cached_property
-    def _sieve(self) -> tuple[int, np.ndarray]:
-        """Which leading bits the keys have: a far quicker first test than a binary search."""
-        bits = len(self.keys).bit_length() + 4
-        sieve = np.zeros(1 << bits, bool)
-        sieve[self.keys >> (64 - bits)] = True
-        return 64 - bits, sieve
-
-    def _collisions(self, words: Words, size: SizeClass, walks: int) -> np.ndarray:
-        """Rows of a text, a place sampled in it, and the start of the bucket with the same key."""
-        shift, sieve = self._sieve
+class _Shelf:
+    """The blocks of one size class: each an index, or the name of a shipped file that holds one."""
+
+    size: SizeClass
+    walks: int
+    blocks: Sequence[ItemIndex | str]
+
+    def leaks(self, words: Words) -> Iterator[tuple[int, tuple, tuple]]:
+        """For each copy: its text, what tells its item from all others, and the leak."""
+        size = self.size
         windows = size.windows(words.offsets[:-1], words.counts, size.stride)
-        windows, found = size.unrepeated(words.hashes, windows), []
-        for walk in range(walks):
-            for keys, places in size.keys(words.hashes, windows, walk):
-                hopeful = np.flatnonzero(sieve.take((keys >> shift).view(np.int64)))
-                buckets = self.keys.searchsorted(keys[hopeful])
-                equal = self.keys.take(buckets, mode="clip") == keys[hopeful]
-                hits = hopeful[equal]
-                found.append(np.column_stack([windows.owners[hits], places[hits], buckets[equal]]))
-        return np.concatenate(found)
-
-    def _candidates(self, words: Words, size: SizeClass, walks: int) -> Iterator[np.ndarray]:
-        """Bounded parts of rows of a text, an item, and where a collision puts its first word.
-
-        Items that share a passage, such as a prompt, fill many buckets alike. Of the collisions
-        that would put the same items in the same places, only one is followed up.
-        """
-        texts, places, buckets = self._collisions(words, size, walks).T
-        used, which = np.unique(buckets, return_inverse=True)
-        counts, items, sampled = self._entries(used)
-        firsts = offsets_of(counts)[:-1]
-        lowest = np.minimum.reduceat(sampled, firsts)
-        entries = (items << 32) + sampled - np.repeat(lowest, counts)
-        shapes = np.add.reduceat(mix(entries.view(np.uint64)), firsts)
-        telling = distinct_order(texts, places - lowest[which], shapes[which])
-
-        parts = offsets_of(counts[which[telling]])[:-1] * size.shortest // _CELLS
-        for part in np.split(telling, np.flatnonzero(run_starts(parts))[1:]):
-            counts, items, sampled = self._entries(buckets[part])
-            hits = np.repeat(part, counts)
-            origins = places[hits] - (sampled - self.items.offsets[items])
-            found = np.column_stack([texts[hits], items, origins])
-            yield found[distinct_order(*found.T)]
-
-    def _entries(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The size of each bucket and, end to end, the items and places that they hold."""
-        counts = self.keys.searchsorted(self.keys[buckets], side="right") - buckets
-        places = self.places[ranges(buckets, counts)]
-        return counts, self.items.offsets.searchsorted(places, side="right") - 1, places
-
-    def _verified(
-        self, words: Words, texts: np.ndarray, items: np.ndarray, origins: np.ndarray
-    ) -> Iterator[tuple[int, ...]]:
-        """Text, item, edits, and first and last word, for the candidates within their limit.
-
-        This is the edit distance to any substring near the origin, for all candidates at once and
-        one word of the items at a time. Most drop out after a few words.
-        """
-        reach = int(self.allowed_edits[items].max(initial=0)) + 1
-        band = np.arange(2 * reach + 1)
-        costs = np.tile(band, (len(items), 1))
-        origins, done = origins - reach, 0
-        while len(items):
-            places = origins[:, None] + done + band
-            lowest, highest = words.offsets[texts], words.offsets[texts + 1] - 1
-            wanted = self.items.hashes[self.items.offsets[items] + done]
-            differs = words.hashes.take(places, mode="clip") != wanted[:, None]
-            differs |= (places < lowest[:, None]) | (places > highest[:, None])
-            step = costs + differs * _EDIT
-            step[:, :-1] = np.minimum(step[:, :-1], costs[:, 1:] + _EDIT)
-            costs = np.minimum.accumulate(step - band * _EDIT, axis=1) + band * _EDIT
-            edits, lead = np.divmod(costs.min(axis=1), _EDIT)
-            alive = edits <= self.allowed_edits[items]
-            ended = self.items.offsets[items] + done + 1 == self.items.offsets[items + 1]
-            if (whole := alive & ended).any():
-                first = np.clip(origins + lead, lowest, highest)
-                last = np.clip(origins + done + costs.argmin(axis=1), lowest, highest)
-                yield from np.column_stack([texts, items, edits, first, last])[whole].tolist()
-            going = alive & ~ended
-            texts, items, origins, costs = texts[going], items[going], origins[going], costs[going]
-            done += 1
+        for part in size.unrepeated(words.hashes, windows).parts(self.walks, _KEYS_AT_ONCE):
+            samples = size.samples(words.hashes, part, self.walks)
+            samples = list(samples) if len(self.blocks) > 1 else samples
+            for block, index in enumerate(map(_opened, self.blocks)):
+                for text, item, edits, first, last in index.copies(words, size, part, samples):
+                    leak = edits, index.item_ids[item], words.starts[first], words.ends[last]
+                    yield text, (size.shortest, block, item), leak
+
+
+def _opened(block: ItemIndex | str) -> ItemIndex:
+    return ItemIndex.from_file(SparkFiles.get(block)) if isinstance(block, str) else block
+
+
+def _search(shelves: Sequence[_Shelf], chunk_bytes: int) -> Column:
+    return read_texts(partial(_closest_copies, shelves), _LEAKS, text_bytes(), chunk_bytes)["leaks"]
+
+
+def _closest_copies(shelves: Sequence[_Shelf], texts: list[bytes]) -> Columns:
+    words = caseless_words(decoded(texts))
+    leaks = [{} for _ in texts]
+    for shelf in shelves:
+        for text, item, leak in shelf.leaks(words):
+            leaks[text][item] = min(leak, leaks[text].get(item, leak))
+    return {"leaks": [list(found.values()) for found in leaks]}
+
+
+def _word_counts(texts: list[bytes]) -> Columns:
+    return {"words": caseless_words(decoded(texts)).counts.tolist()}
+
+
+def _held_shelves(items: DataFrame, edit_share: float, recall: float) -> list[_Shelf]:
+    """Index a single block of items here. It is small enough to travel with the tasks."""
+    rows, members = items.collect(), defaultdict(list)
+    lengths = _word_counts([row.text for row in rows])["words"]
+    classes = size_classes(lengths, edit_share)
+    for row, length in zip(rows, lengths, strict=True):
+        if length:
+            members[classes[length]].append(row)
+    shelves = []
+    for size, own in members.items():
+        walks = size.walks_needed(edit_share, recall)
+        index = ItemIndex.of(*zip(*own, strict=True), size, walks, edit_share)
+        shelves.append(_Shelf(size, walks, [index]))
+    return shelves
+
+
+def _shipped_shelves(
+    items: DataFrame, edit_share: float, recall: float, block_bytes: int
+) -> list[_Shelf]:
+    """Index many blocks in tasks, under size classes that they share, and ship them as files."""
+    lengths = read_texts(_word_counts, "words bigint", F.col("text"))
+    items = stored(with_fields(items, lengths), "items").where(F.col("words") > 0)
+    bytes_by_length = dict(items.groupBy("words").agg(F.sum(F.length("text"))).collect())
+    bytes_by_class = Counter()
+    for length, size in size_classes(bytes_by_length, edit_share).items():
+        bytes_by_class[size] += bytes_by_length[length]
+    if not bytes_by_class:
+        return []
+
+    plans, shortest, block = {}, F.lit(None), F.lit(None)
+    for size, total in bytes_by_class.items():
+        plans[size.shortest] = size, size.walks_needed(edit_share, recall)
+        is_long_enough = F.col("words") >= size.shortest
+        dealt = F.pmod(F.hash("item_id", "text"), F.lit(math.ceil(total / block_bytes)))
+        shortest = F.when(is_long_enough, size.shortest).otherwise(shortest)
+        block = F.when(is_long_enough, dealt).otherwise(block)
+
+    def index(own: pa.Table) -> pa.Table:
+        size, walks = plans[own["shortest"][0].as_py()]
+        item_ids, texts = own["item_id"].to_pylist(), own["text"].to_pylist()
+        return ItemIndex.of(item_ids, texts, size, walks, edit_share).as_row(size)
+
+    grouped = items.withColumns({"shortest": shortest, "block": block}).groupBy("shortest", "block")
+    files = _ship(grouped.applyInArrow(index, INDEX_ROW))
+    return [_Shelf(size, walks, files[size.shortest]) for size, walks in plans.values()]
+
+
+def _ship(indexes: DataFrame) -> dict[int, list[str]]:
+    """Store each index as a file that Spark hands to every executor, also to one that starts later.
+
+    Returns the files' names by size class.
+    """
+    spark, names = indexes.sparkSession, defaultdict(list)
+    folder = new_run_folder(spark, "indexes")
+    indexes.write.option("maxRecordsPerFile", 1).parquet(folder, compression="none")
+    files = spark.read.parquet(folder).select("shortest", "_metadata.file_name")
+    for shortest, name in files.collect():
+        spark.sparkContext.addFile(storage.qualified(spark, f"{folder}/{name}"))
+        names[shortest].append(name)
+    return names

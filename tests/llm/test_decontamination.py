@@ -5,11 +5,11 @@ import re
 import numpy as np
 import pytest
 
-from liftgauge.llm import queries
+from liftgauge.llm import decontamination, queries
 from liftgauge.llm.cgk import SizeClass
-from liftgauge.llm.decontamination import EDIT_SHARE, RECALL, find_leaks
+from liftgauge.llm.decontamination import BLOCK_BYTES, EDIT_SHARE, RECALL, find_leaks
 from liftgauge.sources.tables import read_table, small_table
-from tests.helpers import data_dir
+from tests.helpers import data_dir, executed_plans, store
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, edited, numbered, prose
 
 ITEMS = [prose(1000 + size, size) for size in (5, 9, 14, 20, 27, 33, 48, 60, 130)]
@@ -44,7 +44,8 @@ def test_exact_copies_are_found_at_every_offset_in_any_case_and_punctuation(spar
         assert words(texts[doc_id][leak.start : leak.end]) == words(ITEMS[item])
 
 
-def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100])
+def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark, block_bytes):
     cases = []
     for seed in range(900):
         item = seed % len(ITEMS)
@@ -52,7 +53,7 @@ def test_edited_copies_reach_the_recall_and_every_leak_is_real(spark):
         copy = edited(ITEMS[item], limit + 3 * (seed % 4 == 0), seed)
         cases.append((item, limit, f"{prose(seed, seed % 23)} {copy} {prose(-seed - 9, seed % 7)}"))
     docs = documents(spark, [text for _, _, text in cases])
-    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(ITEMS))))
+    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(ITEMS)), block_bytes=block_bytes))
     caught = []
     for doc_id, (item, limit, text) in enumerate(cases):
         distance = distance_to_any_stretch(words(ITEMS[item]), words(text))
@@ -82,13 +83,29 @@ def test_a_higher_recall_takes_more_walks():
     assert 1 == walks(0, 1) < walks(0.2, 0.9) < walks(0.2, 0.999)
 
 
-def test_blocks_of_the_benchmark_find_what_the_whole_does(spark):
+@pytest.mark.parametrize("shipped_blocks", [0, 2, decontamination.SHIPPED_BLOCKS])
+def test_blocks_of_the_benchmark_find_what_the_whole_does(spark, shipped_blocks):
     docs = documents(spark, [" ".join(ITEMS), f"{prose(1, 150_000)} {ITEMS[3]}"])
-    leaks = by_id(find_leaks(docs, benchmark(spark, enumerate(ITEMS)), block_bytes=900))
+    items = benchmark(spark, enumerate(ITEMS))
+    leaks = by_id(find_leaks(docs, items, block_bytes=900, shipped_blocks=shipped_blocks))
     assert [leak.item_id for leak in leaks[0].leaks] == list(range(len(ITEMS)))
     assert [leak.item_id for leak in leaks[1].leaks] == [3]
 
 
+def test_many_blocks_take_one_scan_of_the_documents_and_no_shuffle(spark, tmp_path, monkeypatch):
+    items = [prose(7000 + number, 3 + number % 50) for number in range(300)]
+    texts = [f"{prose(number, 30)} {item} {prose(-number, 5)}" for number, item in enumerate(items)]
+    docs = read_table(spark, store(tmp_path, {"corpus": documents(spark, texts)}), "corpus")
+    whole = by_id(find_leaks(docs, benchmark(spark, enumerate(items))))
+    monkeypatch.setattr(decontamination, "_KEYS_AT_ONCE", 20_000)
+    with executed_plans(spark) as plans:
+        blocked = by_id(find_leaks(docs, benchmark(spark, enumerate(items)), block_bytes=2_000))
+    (scan,) = (plan for plan in plans if "doc_id" in plan)
+    assert scan.count("ReadSchema") == 1 and "Exchange" not in scan
+    assert all((0, doc_id) in [leak[:2] for leak in row.leaks] for doc_id, row in blocked.items())
+    assert blocked == whole
+
+
 def test_a_repetitive_item_is_found_at_the_end_of_a_long_table_of_zeros(spark):
     item = "0 " * 20 + "which number comes next in this row of numbers"
     texts = ["0 " * 500_000 + item + " 0" * 500, "0 " * 500_000]
@@ -135,6 +152,16 @@ def test_odd_rows_on_both_sides(spark):
         find_leaks(docs, items, edit_share=0.5)
 
 
+def test_odd_items_in_shipped_blocks(spark):
+    odd = [(None, ITEMS[1]), (None, ITEMS[1]), (1, None), (2, "?! ..."), (3, "x"), (3, ITEMS[2])]
+    docs = documents(spark, [*ODD_TEXTS, " ".join(ITEMS)])
+    blocked = by_id(find_leaks(docs, benchmark(spark, odd), block_bytes=20))
+    assert blocked == by_id(find_leaks(docs, benchmark(spark, odd)))
+    assert [leak.item_id for leak in blocked[len(ODD_TEXTS)].leaks] == [None, 3]
+    wordless = find_leaks(docs, benchmark(spark, odd[2:4]), block_bytes=2)
+    assert wordless.where("size(leaks) != 0").isEmpty()
+
+
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark):
     items = [
         " ".join(words(row.text)) for row in read_table(spark, data_dir(), "benchmark").collect()
