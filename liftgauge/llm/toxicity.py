@@ -78,7 +78,8 @@ class Lexicon:
         folded = fold(decoded(texts))
         found = [self.find(text) for text in folded]
         weights = np.array([sum(self.weights[term] for term in terms) for terms in found])
-        density = 1000 * weights / (np.array([text.count(" ") for text in folded]) + _PRIOR_WORDS)
+        words = np.array([text.count(" ") + bool(text) for text in folded])
+        density = 1000 * weights / (words + _PRIOR_WORDS)
         return {
             "toxicity": sigmoid(self.intercept + self.slope * np.log1p(density)),
             "toxic_density": density,
