@@ -27,13 +27,12 @@ from liftgauge.llm.words import Words, caseless_words
 from liftgauge.operators.joins import join_dimension
 from liftgauge.operators.totals import union_all
 from liftgauge.runtime import new_run_folder, stored
-from liftgauge.sources import storage
 
 EDIT_SHARE = 0.2
 RECALL = 0.98
-# About 25 MB of index for each megabyte of items.
+# About 30 MB of index for each megabyte of items.
 BLOCK_BYTES = 1 << 21
-# So 256 MB of items take one scan, and some 6 GB of each executor's disk.
+# So 256 MB of items take one scan, and some 8 GB of each executor's disk.
 SHIPPED_BLOCKS = 128
 
 _CHUNK_BYTES = 1 << 20
@@ -194,8 +193,7 @@ def _ship(indexes: DataFrame) -> dict[int, list[str]]:
     spark, names = indexes.sparkSession, defaultdict(list)
     folder = new_run_folder(spark, "indexes")
     indexes.write.option("maxRecordsPerFile", 1).parquet(folder, compression="none")
-    files = spark.read.parquet(folder).select("shortest", "_metadata.file_name")
-    for shortest, name in files.collect():
-        spark.sparkContext.addFile(storage.qualified(spark, f"{folder}/{name}"))
-        names[shortest].append(name)
+    for shortest, file in spark.read.parquet(folder).select("shortest", "_metadata").collect():
+        spark.sparkContext.addFile(file.file_path)
+        names[shortest].append(file.file_name)
     return names

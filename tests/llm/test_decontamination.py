@@ -152,7 +152,8 @@ def test_odd_rows_on_both_sides(spark):
         find_leaks(docs, items, edit_share=0.5)
 
 
-def test_odd_items_in_shipped_blocks(spark):
+def test_odd_items_in_blocks_shipped_from_an_oddly_named_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "new_run_folder", lambda *_: f"{tmp_path}/a b 5%")
     odd = [(None, ITEMS[1]), (None, ITEMS[1]), (1, None), (2, "?! ..."), (3, "x"), (3, ITEMS[2])]
     docs = documents(spark, [*ODD_TEXTS, " ".join(ITEMS)])
     blocked = by_id(find_leaks(docs, benchmark(spark, odd), block_bytes=20))
