@@ -1,5 +1,6 @@
 """A block of benchmark items of like size, indexed by the keys of their CGK embeddings."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +28,37 @@ _CELLS = 1 << 20
 _EDIT = 1 << 32
 
 
+class WordBits:
+    """Which words each item has, and each stretch of the texts, hashed into a few numbers.
+
+    A bit of an item that no nearby stretch has stands for a word that must be deleted or replaced.
+    So counting such bits bounds the edits from below, far more cheaply than aligning the words.
+    """
+
+    def __init__(self, texts: Words, items: Words, shortest: int):
+        self._stretch = 8 * math.ceil(shortest / 8)
+        self._lengths = items.counts
+        self._items = self._of(items.hashes, items.owners)
+        self._stretches = self._of(texts.hashes, np.arange(len(texts.hashes)) // self._stretch)
+
+    def missing(self, items: np.ndarray, origins: np.ndarray, reach: int) -> np.ndarray:
+        """That bound, for copies within ``reach`` words of where each origin puts its item."""
+        firsts, lasts = (
+            np.clip(place // self._stretch, 0, len(self._stretches) - 1)
+            for place in (origins - reach, origins + self._lengths[items] + reach)
+        )
+        unseen = self._items[items]
+        for step in range((lasts - firsts).max(initial=0) + 1):
+            unseen &= ~self._stretches.take(np.minimum(firsts + step, lasts), axis=0)
+        return np.bitwise_count(unseen).sum(axis=1, dtype=np.int64)
+
+    def _of(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """A row for each group, with eight bits for every word of a stretch."""
+        bits = np.zeros((groups[-1] + 1, 8 * self._stretch), bool)
+        bits[groups, (hashes % bits.shape[1]).view(np.int64)] = True
+        return np.packbits(bits, axis=1).view(np.uint64)
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Items of one size class. Each of the sorted ``keys`` was sampled at one of its ``places``."""
@@ -76,8 +108,12 @@ class ItemIndex:
         self, words: Words, size: SizeClass, windows: Windows, samples: Iterable[Sample]
     ) -> Iterator[tuple[int, ...]]:
         """Text, item, edits, and first and last word, of the copies that these windows lead to."""
+        bits = WordBits(words, self.items, size.shortest)
         for part in self._candidates(self._collisions(windows, samples), size):
-            yield from self._verified(words, *part.T)
+            _, items, origins = part.T
+            allowed = self.allowed_edits[items]
+            missing = bits.missing(items, origins, reach=int(allowed.max(initial=0)) + 1)
+            yield from self._verified(words, *part[missing <= allowed].T)
 
     @cached_property
     def _sieve(self) -> tuple[int, np.ndarray]:

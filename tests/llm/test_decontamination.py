@@ -8,6 +8,8 @@ import pytest
 from liftgauge.llm import decontamination, queries
 from liftgauge.llm.cgk import SizeClass
 from liftgauge.llm.decontamination import BLOCK_BYTES, EDIT_SHARE, RECALL, find_leaks
+from liftgauge.llm.item_index import WordBits
+from liftgauge.llm.words import caseless_words
 from liftgauge.sources.tables import read_table, small_table
 from tests.helpers import data_dir, executed_plans, store
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, edited, numbered, prose
@@ -78,6 +80,20 @@ def test_short_items_are_found_exactly_and_unspaced_ones_by_character(spark):
     assert leaks[4].leaks[0][2:] == (1, 55)
 
 
+@pytest.mark.parametrize("item", ITEMS)
+def test_word_bits_never_overstate_the_edits_and_dismiss_other_text(item):
+    size, dismissed = len(words(item)), []
+    for seed in range(30):
+        edits = seed % (size // 3 + 1)
+        copy = edited(item, edits, seed)
+        text = caseless_words([f"{prose(seed, seed)} {copy} {prose(seed + 50, 8 * size)}"])
+        bits = WordBits(text, caseless_words([item]), size)
+        here, elsewhere = bits.missing(np.zeros(2, int), np.array([seed, seed + 6 * size]), edits)
+        assert here <= distance_to_any_stretch(words(item), words(copy))
+        dismissed.append(elsewhere > EDIT_SHARE * size)
+    assert np.mean(dismissed) > 0.8
+
+
 def test_a_higher_recall_takes_more_walks():
     walks = SizeClass(20).walks_needed
     assert 1 == walks(0, 1) < walks(0.2, 0.9) < walks(0.2, 0.999)
