@@ -69,8 +69,8 @@ class CsvScan:
 
     def is_current(self) -> bool:
         """Whether every file still has the size and time with which it was scanned."""
-        spark = self.parts[0].sparkSession
-        return all(storage.stamp(spark, file.path) == file[2:4] for file in self.files)
+        now = storage.stamps(self.parts[0].sparkSession, (file.path for file in self.files))
+        return now == [(file.size, file.modified) for file in self.files]
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str]) -> CsvScan:

@@ -53,9 +53,11 @@ def as_deliveries(files: DataFrame) -> DataFrame:
 def read_deliveries(deliveries: DataFrame) -> DataFrame:
     """The records of the listed files, and of no others. Large files are read in parallel."""
     spark = deliveries.sparkSession
+    announced = deliveries.select("file_id", "path", "size", "modified").collect()
+    stamps = storage.stamps(spark, (file.path for file in announced))
     listed, patterns = [], []
-    for file_id, *status in deliveries.select("file_id", "path", "size", "modified").collect():
-        if storage.is_file(spark, status[0]):
+    for (file_id, *status), stamp in zip(announced, stamps, strict=True):
+        if stamp is not None:
             source = visible_path(spark, status[0])
             status = status if source == status[0] else storage.list_files(spark, source)[0]
             patterns.append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", source))

@@ -1,12 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from liftgauge.errors import InputError
 
+_CONCURRENT_REQUESTS = 16
+
 
 class FileStatus(NamedTuple):
     """A file's full path, its length in bytes, and when it was modified, in milliseconds."""
@@ -56,6 +61,12 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return status.getLen(), status.getModificationTime()
 
 
+def stamps(spark: SparkSession, paths: Iterable[str]) -> list[tuple[int, int] | None]:
+    """The ``stamp`` of each path, asked side by side: on remote storage each is a round trip."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(partial(stamp, spark), paths))
+
+
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under a folder."""
     system, location = _locate(spark, folder)
