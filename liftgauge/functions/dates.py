@@ -13,10 +13,24 @@ DATE_FORMATS = (
     "yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "yyyy/M/d", "yyyyMMdd", "MMM d, yyyy",
     "d MMM yyyy",
 )
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+# Those and the further ones of spreadsheets and web exports, as they are left by ``bare_date``.
+EXPORT_FORMATS = (
+    *DATE_FORMATS, "yyyy.M.d", "M-d-yyyy", "d-M-yyyy", "MMM d yyyy", "d MMM, yyyy", "d-MMM-yyyy",
+    "d/MMM/yyyy", "MMM-d-yyyy", "yyyy-MMM-d", "yyyy MMM d", "M/d/yy", "d/M/yy", "yy/MM/dd",
+    "M-d-yy", "d-M-yy", "yy-MM-dd", "d.M.yy", "yy.MM.dd", "d-MMM-yy", "d MMM yy",
+)
+FULL_MONTH_NAMES = (
+    "january", "february", "march", "april", "may", "june", "july", "august", "september",
+    "october", "november", "december",
+)
+MONTH_NAMES = tuple(name[:3] for name in FULL_MONTH_NAMES)
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+# As in POSIX, a year of two digits is one of 1969 to 2068.
+_FIRST_SHORT_YEAR = "69"
 
 _FIELDS = {
     "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "yy": "(?<year>[0-9]{2})",
     "MMM": f"(?<month>(?i:{'|'.join(MONTH_NAMES)}))",
     "MM": "(?<month>[0-9]{2})",
     "M": "(?<month>[0-9]{1,2})",
@@ -24,6 +38,13 @@ _FIELDS = {
     "d": "(?<day>[0-9]{1,2})",
 }
 _TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d.*+"
+_ANY_MONTH = "|".join([*FULL_MONTH_NAMES, "sept", *MONTH_NAMES])
+_ANY_WEEKDAY = "|".join([*WEEKDAYS, *(name[:3] for name in WEEKDAYS)])
+_TRIMMINGS = (
+    rf"(?s)\A{PADDING}(?i:{_ANY_WEEKDAY})\.?,? (?=\w)"
+    rf"|\b(?=(?i:{_ANY_MONTH})\b)(\w{{3}})\w*+\.?"
+    rf"|(?<=\d)(?:(?i:st|nd|rd|th)\b(?: of)?|(?:,| at)?{_TIME})"
+)
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MIXED_DAY = (
     rf"(?s)\A{PADDING}"
@@ -53,15 +74,24 @@ def mixed_date(text: Column) -> Column:
     return F.when(text.rlike(_MIXED_DAY), iso.try_cast("date"))
 
 
-def formatted_date(text: Column, pattern: str, *, with_time: bool = False) -> Column:
-    """The real day that the text spells in one of ``DATE_FORMATS``, padding aside; else null.
+def bare_date(text: Column) -> Column:
+    """The text without a weekday, a time of day or the ending of ``5th``, and with short months.
+
+    So ``Sunday, January 5th, 2025 at 9:30 PM`` becomes ``Jan 5, 2025``. A zone goes with its time.
+    """
+    return F.regexp_replace(text, _TRIMMINGS, "$1")
+
+
+def formatted_date(text: Column, pattern: str) -> Column:
+    """The real day that the text spells in one of ``EXPORT_FORMATS``, padding aside; else null.
 
-    ``with_time`` also lets a time of day follow. Unlike ``to_date``, this depends on no setting.
+    Unlike ``to_date``, this depends on no setting.
     """
     spelling = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]], re.escape(pattern))
-    ending = f"(?:{_TIME}|{PADDING})" if with_time else PADDING
-    whole = rf"(?s)\A{PADDING}{spelling}{ending}\z"
+    whole = rf"(?s)\A{PADDING}{spelling}{PADDING}\z"
     iso = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+    if "yyyy" not in pattern:
+        iso = F.concat(F.when(iso >= _FIRST_SHORT_YEAR, "19").otherwise("20"), iso)
     if "MMM" in pattern:
         place = len("yyyy-") + 1
         month = F.find_in_set(F.lower(iso.substr(place, 3)), F.lit(",".join(MONTH_NAMES)))

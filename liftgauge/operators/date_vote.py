@@ -5,11 +5,13 @@ no sample will do. Equal cells are counted before the shuffle, and each distinct
 once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
-from liftgauge.functions.dates import DATE_FORMATS, formatted_date
+from liftgauge.functions.dates import DATE_FORMATS, EXPORT_FORMATS, bare_date, formatted_date
 from liftgauge.functions.text import column_named, is_missing, null_if_token
 from liftgauge.operators.cleaning import require_columns
 from liftgauge.sources.tables import small_table
@@ -17,18 +19,18 @@ from liftgauge.sources.tables import small_table
 LOADED, AMBIGUOUS, UNREADABLE = "loaded", "ambiguous", "unreadable"
 
 
-def vote(cells: DataFrame, *, with_time: bool = False) -> DataFrame:
+def vote(cells: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One row per input, from rows of its ``file_id``, a ``cell`` and the ``records`` that hold it.
 
-    Every cell but the stand-ins for no value votes for each of ``DATE_FORMATS`` that reads it as a
+    Every cell but the stand-ins for no value votes for each of the ``formats`` that reads it as a
     real day. ``date_format`` is the winner, on a tie the first listed, and ``unread_count`` the
     cells that it cannot read. ``rival_formats`` have as many votes but read some cell as another
     day. Only with neither is the ``status`` ``loaded``, with ``rows_loaded`` and the range of
     dates.
     """
     cell, day, days = F.col("cell"), F.col("day"), F.col("days")
-    readings = F.array(*(formatted_date(cell, form, with_time=with_time) for form in DATE_FORMATS))
-    dissent = [F.when(days[place] != day, 1 << place) for place in range(len(DATE_FORMATS))]
+    readings = F.array(*(formatted_date(cell, form) for form in formats))
+    dissent = [F.when(days[place] != day, 1 << place) for place in range(len(formats))]
     unread = F.when(F.col("is_voter") & day.isNull(), F.col("records"))
     tallies = (
         cells.groupBy("file_id", "cell")
@@ -40,7 +42,7 @@ def vote(cells: DataFrame, *, with_time: bool = False) -> DataFrame:
             F.struct(
                 F.zeroifnull(F.sum(unread)).alias("unread"),
                 "place",
-                F.get(F.lit(list(DATE_FORMATS)), "place").alias("pattern"),
+                F.get(F.lit(list(formats)), "place").alias("pattern"),
                 F.sum("records").alias("records"),
                 F.min(day).alias("first_date"),
                 F.max(day).alias("last_date"),
@@ -68,21 +70,26 @@ def vote(cells: DataFrame, *, with_time: bool = False) -> DataFrame:
     )
 
 
-def vote_on_column(table: DataFrame, column: str, *, with_time: bool = False) -> DataFrame:
+def vote_on_column(
+    table: DataFrame, column: str, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """The one row of the ``vote`` on a whole table, also an empty one, with a null ``file_id``."""
     text = column_named(column).cast("string")
     cells = require_columns(table, [column]).select(F.lit(None), text, F.lit(1))
     no_cell = [(None, None, 0)]
     nothing = small_table(table.sparkSession, no_cell, "file_id bigint, cell string, records int")
-    return vote(nothing.union(cells), with_time=with_time)
+    return vote(nothing.union(cells), formats)
 
 
 def infer_date_format(table: DataFrame, column: str) -> str | None:
-    """The format that reads most of a column's cells, a time of day aside; None if none reads any.
+    """Which of ``EXPORT_FORMATS`` reads the ``bare_date`` of most cells; None if none reads any.
 
-    Raises rather than guess where another format would do as well but give other days.
+    Raises rather than guess where another format would do as well but give other days. Times of day
+    go before the cells are counted, so a task shuffles a row per day and not one per moment.
     """
-    outcome = vote_on_column(table, column, with_time=True).first()
+    days = bare_date(column_named(column).cast("string")).alias("day")
+    voters = require_columns(table, [column]).select(days)
+    outcome = vote_on_column(voters, "day", EXPORT_FORMATS).first()
     if outcome.rival_formats:
         formats = " or ".join([outcome.date_format, *outcome.rival_formats])
         raise InputError(f"the dates in {column} could be {formats}; give the pattern")

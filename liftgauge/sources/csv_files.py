@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from liftgauge.errors import InputError
 from liftgauge.functions.cell_types import fitting_types, narrowest, read_as
 from liftgauge.functions.csv_text import cell_of, raw_fields, split_fields
-from liftgauge.functions.dates import as_iso, exact_date, formatted_date, mixed_date
+from liftgauge.functions.dates import as_iso, bare_date, exact_date, formatted_date, mixed_date
 from liftgauge.functions.numbers import plain_number, whole_number
 from liftgauge.functions.text import READER_TOKENS, column_named, is_missing, null_if_token
 from liftgauge.operators.cleaning import require_columns
@@ -167,7 +167,7 @@ def _respelled(text: DataFrame, date_patterns: Mapping[str, str | None]) -> Data
             return as_iso(cell, pattern)
         if (inferred := infer_date_format(text, name)) is None:
             return cell
-        return F.coalesce(formatted_date(cell, inferred, with_time=True).cast("string"), cell)
+        return F.coalesce(formatted_date(bare_date(cell), inferred).cast("string"), cell)
 
     patterns = {name: form for name, form in date_patterns.items() if form}
     return text.withColumns({name: in_iso_form(name, form) for name, form in patterns.items()})
