@@ -15,7 +15,7 @@ from liftgauge.functions.numbers import nan_to_null
 from liftgauge.operators.totals import stack
 from liftgauge.runtime import run_together
 from liftgauge.sources.landed_files import rejected_files, typed_records
-from liftgauge.sources.layouts import MONTH, Layout, month_code
+from liftgauge.sources.layouts import MONTH, Layout, is_among, month_code
 from liftgauge.sources.tables import SCHEMAS, as_declared
 from liftgauge.sources.versions import Version, VersionedStore
 
@@ -58,11 +58,11 @@ def month_changes(before: Version, after: Version) -> DataFrame:
     added = [month for month in new if month not in old]
     replaced = [month for month in new if old.get(month, new[month]) != new[month]]
     sides = {
-        "before": before.table(HISTORY, _among(F.col(MONTH), replaced)),
+        "before": before.table(HISTORY, is_among(F.col(MONTH), replaced)),
         "after": after.table(HISTORY),
     }
     code, is_after = month_code(F.col("month")), F.col("side") == "after"
-    action = F.when(_among(code, added), "added").when(_among(code, replaced), "replaced")
+    action = F.when(is_among(code, added), "added").when(is_among(code, replaced), "replaced")
     is_before = ~is_after | (F.col("load_action") == "kept")
 
     def total(amount: str, counted: Column) -> Column:
@@ -81,8 +81,3 @@ def month_changes(before: Version, after: Version) -> DataFrame:
         )
         .withColumn("month", month_label("month"))
     )
-
-
-def _among(code: Column, months: list[int | None]) -> Column:
-    dated = code.isin([month for month in months if month is not None])
-    return dated | code.isNull() if None in months else dated

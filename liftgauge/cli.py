@@ -27,6 +27,7 @@ from liftgauge.questions import jobs as questions
 from liftgauge.runtime import STEP_ERRORS, describe_error
 from liftgauge.session import build_session
 from liftgauge.sources import inferred_dates, inferred_types, mixed_dates
+from liftgauge.sources.versions import restore_version
 from liftgauge.streaming import standard as streaming
 from liftgauge.streaming.gate import keep_gating
 
@@ -67,6 +68,7 @@ _ARGUMENTS = {
     "--suppress-days": {"type": int, "help": "quiet days before suppression"},
     "--preview-rows": {"type": int, "help": "rows to keep of each result"},
     "--buckets": {"type": int, "help": "buckets of subscribers; by default the shuffle partitions"},
+    "--version": {"type": int, "required": True, "help": "the number of a published version"},
     "--parameter": {
         "dest": "parameters",
         "action": "append",
@@ -90,7 +92,9 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "channel-questions": (channel.publish_saved_questions, ("sql_dir", "data_dir", "output_dir")),
     "load-email": (mailing.load_database, ("data_dir", "output_dir", *_POLICY, "--buckets")),
     "publish-email": (mailing.publish_version, ("data_dir", "store_dir", "--buckets")),
+    "update-email": (mailing.update_store, ("data_dir", "store_dir", *_POLICY)),
     "email-versions": (compare_versions, ("store_dir",)),
+    "restore-version": (restore_version, ("store_dir", "--version")),
     "email-report": (mailing.run_report, ("data_dir", "output_dir", *_POLICY)),
     "email-questions": (
         mailing.run_saved_questions,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.errors import InputError
-from liftgauge.mailing import hygiene, report, store
+from liftgauge.mailing import feed, hygiene, report, store
 from liftgauge.mailing.activity import (
     DEFAULT_POLICY,
     SUPPRESS,
@@ -34,7 +34,7 @@ from liftgauge.runtime import cached, checkpoint, run_together
 from liftgauge.sources import storage
 from liftgauge.sources.commits import COMMIT_NO, CommitFolder
 from liftgauge.sources.outputs import OutputFolder
-from liftgauge.sources.tables import read_tables, table_path
+from liftgauge.sources.tables import read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,16 @@ def publish_version(
     return published.overview
 
 
+def update_store(
+    spark: SparkSession, data_dir: str, store_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Merge ``engagement_updates`` into a store and refresh statuses, as its next version.
+
+    Only the months that change are rewritten. Returns what became of each month.
+    """
+    return feed.publish_feed(read_table(spark, data_dir, "engagement_updates"), store_dir, policy)
+
+
 def run_report(
     spark: SparkSession, data_dir: str, output_dir: str, policy: SunsetPolicy = DEFAULT_POLICY
 ) -> Report:

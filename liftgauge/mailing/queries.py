@@ -190,6 +190,13 @@ def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_updates(spark, data_dir, new_run_folder(spark, "merge"))
 
 
+def engagement_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables, merge the change feed into them, and say what became of each month."""
+    store_dir = new_run_folder(spark, "email-store")
+    jobs.publish_version(spark, data_dir, store_dir)
+    return jobs.update_store(spark, data_dir, store_dir)
+
+
 def send_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send paired with everyone who had signed up by its date."""
     tables = EmailTables(spark, data_dir)

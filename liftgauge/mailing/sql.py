@@ -216,6 +216,28 @@ UNION ALL
 SELECT *, 'kept' FROM engagement ANTI JOIN engagement_updates USING (engagement_id)
 """
 
+ENGAGEMENT_FEED_PUBLISH = f"""
+WITH merged AS (SELECT * EXCLUDE (merge_action) FROM ({ENGAGEMENT_UPSERT})),
+emails AS (
+    SELECT *, 'stored' AS side FROM merged
+    UNION ALL SELECT *, 'removed' FROM (FROM engagement EXCEPT FROM merged)
+    UNION ALL SELECT *, 'added' FROM (FROM merged EXCEPT FROM engagement)
+), months AS (
+    SELECT strftime(open_datetime, '%Y-%m') AS month,
+           count(*) FILTER (side = 'removed') AS rows_removed,
+           count(*) FILTER (side = 'added') AS rows_added,
+           count(*) FILTER (side = 'stored') AS emails_sent,
+           coalesce(sum(opened) FILTER (side = 'stored'), 0)::BIGINT AS opens,
+           coalesce(sum(clicked) FILTER (side = 'stored'), 0)::BIGINT AS clicks
+    FROM emails GROUP BY month
+)
+SELECT *, CASE WHEN rows_removed + rows_added = 0 THEN 'kept'
+               WHEN emails_sent = 0 THEN 'emptied'
+               WHEN rows_removed = 0 AND rows_added = emails_sent THEN 'added'
+               ELSE 'replaced' END AS load_action
+FROM months
+"""
+
 SEND_ELIGIBILITY = """
 SELECT send_id, subscriber_id FROM sends JOIN subscribers ON signup_date <= send_date
 """

@@ -36,9 +36,9 @@ from liftgauge.sources.tables import DataFolder, as_declared, small_table
 from liftgauge.sources.versions import Draft, VersionedStore
 
 TABLES = ("subscribers", "sends", "engagement")
+REQUIRED = {rule.table: rule for rule in EMAIL_KEYS if isinstance(rule, NotNull)}
 
 _KEYS = {rule.table: rule.column for rule in EMAIL_KEYS if isinstance(rule, PrimaryKey)}
-_REQUIRED = {rule.table: rule for rule in EMAIL_KEYS if isinstance(rule, NotNull)}
 
 
 class EmailTables(DataFolder):
@@ -161,7 +161,7 @@ class _Load:
         self._layouts = layouts
 
     def stage(self, name: str, rows: DataFrame) -> None:
-        required = _REQUIRED[name]
+        required = REQUIRED[name]
         metrics = [*_overview_counts(name, rows), *required.metrics()]
         observed = dict(self._draft.write(name, rows, self._layouts[name], metrics))
         self.violations += required.take_observed(observed)

@@ -29,15 +29,24 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[Dat
     rows that it lets through are shuffled for an exact join. Keys too many even for that get a
     plain join. The results are the same in every case.
     """
-    names = keys.columns
+    listed, unmoved, shuffled = sort_out(rows, keys, key_count)
+    return listed, unmoved.unionByName(shuffled)
+
+
+def sort_out(
+    rows: DataFrame, keys: DataFrame, key_count: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``split_by_keys`` with the anti-join in two parts: rows still in their tasks, and others."""
+    names, nothing = keys.columns, rows.limit(0)
+    if key_count <= joins.BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+        return rows.join(keys, names, "left_semi"), rows.join(keys, names, "left_anti"), nothing
     blocks = min(math.ceil(key_count * BITS_PER_KEY / _BLOCK_BITS), MOST_BLOCKS)
-    if key_count <= joins.BROADCAST_ROWS or blocks * _BLOCK_BITS < key_count * _LEAST_BITS_PER_KEY:
-        keys = joins.broadcast_if_small(keys, key_count)
-        return rows.join(keys, names, "left_semi"), rows.join(keys, names, "left_anti")
+    if blocks * _BLOCK_BITS < key_count * _LEAST_BITS_PER_KEY:
+        return rows.join(keys, names, "left_semi"), nothing, rows.join(keys, names, "left_anti")
     passed, absent = sift(rows, keys, blocks)
     passed = stored(passed, "passed")
-    unlisted = absent.unionByName(passed.join(keys, names, "left_anti"))
-    return passed.join(keys, names, "left_semi"), unlisted
+    return passed.join(keys, names, "left_semi"), absent, passed.join(keys, names, "left_anti")
 
 
 def sift(rows: DataFrame, keys: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:

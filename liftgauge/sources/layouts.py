@@ -2,7 +2,7 @@
 
 import hashlib
 import threading
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,12 @@ def month_code(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def is_among(code: Column, months: Collection[int | None]) -> Column:
+    """Whether a ``month_code`` is one of these, where None stands for the undated rows."""
+    dated = code.isin([month for month in months if month is not None])
+    return dated | code.isNull() if None in months else dated
+
+
 def month_of_folder(folder: str) -> int | None:
     """The ``month_code`` of the rows in one month's folder; None for the undated ones."""
     value = folder.rpartition("=")[2]

@@ -11,7 +11,7 @@ store has one writer at a time, and any number of readers.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -20,8 +20,12 @@ from pyspark.sql.types import StructType
 
 from liftgauge.errors import InputError
 from liftgauge.functions.text import column_named
+from liftgauge.runtime import configured
 from liftgauge.sources import storage
-from liftgauge.sources.layouts import PLAIN, Layout, month_of_folder
+from liftgauge.sources.layouts import MONTH, PLAIN, Layout, month_code, month_of_folder
+
+# Left alone, Spark reads a table by its buckets only for a join or an aggregate.
+_READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -132,9 +136,7 @@ class Draft(Version):
         arranged, observed = layout.arrange(rows), Observation()
         if metrics:
             arranged = arranged.observe(observed, *metrics)
-        root, load = self.store.root_of(name), f"load_id=v{self.number}-{uuid.uuid4().hex[:12]}"
-        self._made.append(f"{root}/{load}")
-        folders = layout.write(arranged, root, load)
+        folders = self._stage(name, arranged, layout)
         self.entries[name] = Entry(rows.schema.toNullable().jsonValue(), layout, folders)
         return observed.get if metrics else {}
 
@@ -145,17 +147,54 @@ class Draft(Version):
         one in, so a stop between the two loses it. Here all of them change with the marker.
         """
         earlier = self.entry(name)
-        columns = [(field.name, field.dataType) for field in StructType.fromJson(earlier.schema)]
-        if not earlier.layout.months_of:
-            raise InputError(f"table {name} is not stored by month")
-        if dict(columns) != {field.name: field.dataType for field in rows.schema.toNullable()}:
-            raise InputError(f"the new rows differ from table {name} in their columns or types")
-        self.write(name, rows.select([column_named(title) for title, _ in columns]), earlier.layout)
+        self.write(name, self.for_months_of(name, rows), earlier.layout)
         delivered = self.entries[name].months
         self.entries[name] = replace(earlier, folders=list((earlier.months | delivered).values()))
         return list(delivered)
 
+    def amend_months(
+        self, name: str, months: Collection[int | None], kept: DataFrame, added: DataFrame
+    ) -> None:
+        """Stage these months anew from those of their rows that are ``kept``, and ``added`` ones.
+
+        Only the added rows are shuffled. The kept ones go from each bucket's files straight to one
+        new file, so small files do not pile up. A month that is left without rows is dropped.
+        """
+        earlier = self.entry(name)
+        in_place = kept.withColumn(MONTH, month_code(column_named(earlier.layout.months_of)))
+        arranged = in_place.unionByName(earlier.layout.arrange(added))
+        with configured(kept.sparkSession, _READ_BY_BUCKET):
+            written = self._stage(name, arranged, earlier.layout)
+        untouched = [folder for month, folder in earlier.months.items() if month not in months]
+        self.entries[name] = replace(earlier, folders=untouched + written)
+
+    def for_months_of(self, name: str, rows: DataFrame) -> DataFrame:
+        """New rows in the column order of a table stored by month. Raises if they do not fit it."""
+        entry = self.entry(name)
+        columns = {field.name: field.dataType for field in StructType.fromJson(entry.schema)}
+        if not entry.layout.months_of:
+            raise InputError(f"table {name} is not stored by month")
+        if columns != {field.name: field.dataType for field in rows.schema.toNullable()}:
+            raise InputError(f"the new rows differ from table {name} in their columns or types")
+        return rows.select(*map(column_named, columns))
+
     def discard(self) -> None:
         """Remove the folders that this draft itself made. No version lists them."""
         for path in self._made:
             storage.remove(self.store.spark, path)
+
+    def _stage(self, name: str, arranged: DataFrame, layout: Layout) -> list[str]:
+        root, load = self.store.root_of(name), f"load_id=v{self.number}-{uuid.uuid4().hex[:12]}"
+        self._made.append(f"{root}/{load}")
+        return layout.write(arranged, root, load)
+
+
+def restore_version(spark: SparkSession, store_dir: str, version: int) -> str:
+    """Undo later loads by publishing the tables of an earlier version again, as the next one.
+
+    No table is copied, and the versions in between can still be opened.
+    """
+    store = VersionedStore(spark, store_dir)
+    with store.draft() as draft:
+        draft.entries = store.open(version).entries
+    return f"version {draft.number} has the tables of version {version}"
