@@ -58,6 +58,8 @@ _WORD = "(?<![A-Za-z])[A-Za-z]{1,30}+(?![A-Za-z])"
 _ANY_PATTERN = "|".join(pattern for pattern, _ in RULES.values())
 # The place of each byte in the alphabet, where the first stands for any other character.
 _SYMBOLS = np.array([max(_ALPHABET.find(chr(byte)), 0) for byte in range(256)], np.uint8)
+# The groups of a rule's match: all of it, and the secret without any name that it is assigned to.
+_WHOLE_MATCH, _SECRET = 0, 1
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # The share of each model that is spread evenly, so that no unseen pair decides on its own.
 _SMOOTHING = 0.1
@@ -126,19 +128,23 @@ class RandomnessModel:
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each.
 
-    They are listed by start and then in the order of ``KINDS``. Matches of different patterns may
-    overlap; the model adds those random strings that the patterns have not covered. Every row is
-    scanned by itself, without a shuffle, so repeated rows each get their result and an empty table
-    gives no rows. Null and empty texts have none.
+    They are listed by start and then in the order of ``KINDS``. A pattern's span is its whole
+    match, so an assignment starts at its name. Matches of different patterns may overlap; the model
+    adds those random strings that the patterns have not covered. Every row is scanned by itself,
+    without a shuffle, so repeated rows each get their result and an empty table gives no rows. Null
+    and empty texts have none.
     """
     return with_fields(docs, read_texts(partial(_scan, model), f"secrets {_SPANS}", text_bytes()))
 
 
 def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = MASK) -> DataFrame:
-    """Replace each stretch of secrets in ``text`` by ``mask``. Other texts stay as they are."""
+    """Replace each stretch of secrets in ``text`` by ``mask``. Other texts stay as they are.
+
+    An assignment keeps its name and loses only its value.
+    """
 
     def rewrite(texts: list[bytes]) -> Columns:
-        found = zip(decoded(texts), _scan(model, texts)["secrets"], strict=True)
+        found = zip(decoded(texts), _scan(model, texts, _SECRET)["secrets"], strict=True)
         return {"text": [_masked(text, spans, mask) if spans else None for text, spans in found]}
 
     masked = read_texts(rewrite, "text string", text_bytes())["text"]
@@ -212,21 +218,21 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
     return seeded.select(both.alias("sample", "is_random"))
 
 
-def _scan(model: RandomnessModel, texts: list[bytes]) -> Columns:
+def _scan(model: RandomnessModel, texts: list[bytes], group: int = _WHOLE_MATCH) -> Columns:
     # Most texts match no pattern at all, which one linear-time pass over the bytes settles.
     suspect = pc.match_substring_regex(pa.array(texts, pa.binary()), _ANY_PATTERN).to_pylist()
     random = [[] for _ in texts]
     for text, *span in model.random_strings(texts):
         random[text].append(span)
     found = zip(texts, suspect, random, strict=True)
-    return {"secrets": [_spans(text, own) if hit or own else [] for text, hit, own in found]}
+    return {"secrets": [_spans(text, own, group) if hit or own else [] for text, hit, own in found]}
 
 
-def _spans(data: bytes, random: list[list[int]]) -> list[tuple[str, int, int]]:
+def _spans(data: bytes, random: list[list[int]], group: int) -> list[tuple[str, int, int]]:
     text = data.decode(errors="replace")
     spans, explained = [], np.zeros(len(text), bool)
     for kind, match in _rule_matches(text):
-        spans.append((kind, *match.span(1)))
+        spans.append((kind, *match.span(group)))
         explained[match.start() : match.end()] = True
     done, end = 0, 0
     for first_byte, end_byte in random:

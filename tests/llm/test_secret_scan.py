@@ -34,7 +34,7 @@ def base_spans(text):
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assign, re.I | re.A, 2, 12), ("AKIA[A-Z0-9]+", 0, 0, 18), ("[0-9a-f]+", 0, 0, 16)]
     spans = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, flags, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least
@@ -67,6 +67,20 @@ def test_the_query_matches_the_plain_patterns(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, model):
+    # These credentials are made up for the test. In the last, a hex run reaches into the name.
+    texts = ["😀 Api_Key = 'correct.horse'", f"token:{'0f' * 8}", f"{'0' * 15}apikey={'x' * 12}"]
+    docs = documents(spark, texts)
+    assert [row.secrets for row in scan_secrets(docs, model).orderBy("doc_id").collect()] == [
+        [("assign", 2, 26)],
+        [("assign", 0, 22), ("hex", 6, 22)],
+        [("hex", 0, 16), ("assign", 15, 34)],
+    ]
+    assert [row.text for row in mask_secrets(docs, model).orderBy("doc_id").collect()] == [
+        "😀 Api_Key = '[SECRET]'", "token:[SECRET]", "[SECRET]pikey=[SECRET]",
+    ]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
