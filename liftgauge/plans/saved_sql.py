@@ -4,10 +4,12 @@ A file must hold exactly one query. That keeps a stray ``DROP`` or ``INSERT`` fr
 is no sandbox: a query runs with the rights of the job, so take files only from people you trust.
 """
 
+import math
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, islice, takewhile
+from functools import partial
+from itertools import accumulate, dropwhile, islice, takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,24 @@ from pyspark.sql import functions as F
 from liftgauge.errors import InputError
 from liftgauge.functions.text import column_named, distinct_names
 from liftgauge.plans.report import Report
-from liftgauge.runtime import STEP_ERRORS, describe_error, run_together, side_session, time_limit
+from liftgauge.runtime import (
+    PARTITIONS_SETTING,
+    STEP_ERRORS,
+    describe_error,
+    run_together,
+    shuffle_partitions,
+    side_session,
+    time_limit,
+)
 from liftgauge.sources import storage
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import small_table
 
 PREVIEW_ROWS = 6
 
+_ROWS_PER_TASK = 1_000_000
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 _DESK_SETTINGS = {
     "spark.sql.ansi.enabled": False,
     "spark.sql.runSQLOnFiles": False,
@@ -45,6 +58,9 @@ _LETTERS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S":
 _QUOTED_OR_COMMENT = re.compile(
     r"""--[^\r\n]*|/\*.*?\*/|"((?:[^"]|"")*)"|'[^']*'|`[^`]*`""", re.DOTALL
 )
+_MEMBERSHIP_TEST = re.compile(r"\b(?:(EXISTS)|IN)\s*\((?=\s*(?:SELECT|WITH)\b)", re.IGNORECASE)
+_JOIN_STEP = re.compile(r"\w+Join\b|CartesianProduct")
+_GROUPING_STEP = re.compile(r"(?:Hash|Sort)Aggregate\b")
 
 
 @dataclass(frozen=True, order=True)
@@ -96,6 +112,8 @@ class SqlDesk:
 
     A query may use any of the ``parameters``, as in ``:as_of``. Spark binds them as typed values,
     so none can change what the query does.
+
+    The tables are counted once, and queries get a task per million rows of the largest.
     """
 
     def __init__(
@@ -106,8 +124,10 @@ class SqlDesk:
     ):
         self._session = side_session(spark, _DESK_SETTINGS)
         self._parameters = dict(parameters or {})
-        for name, table in tables(self._session).items():
+        views = tables(self._session)
+        for name, table in views.items():
             table.createTempView(name)
+        _size_tasks(self._session, views.values())
 
     def result(self, query: SavedQuery) -> DataFrame:
         """The query's lazy result. Raises, and runs nothing, unless the text is a single query."""
@@ -118,13 +138,36 @@ class SqlDesk:
             try:
                 # Only a query may follow DESCRIBE QUERY, so Spark's own parser does the vetting.
                 self._session.sql(f"DESCRIBE QUERY {text}", values)
-                return self._session.sql(text, values)
+                return self._session.sql(self._with_reduced_subqueries(text, values), values)
             except AnalysisException as error:
                 unknown = (error.getMessageParameters() or {}).get("objectName", "")
                 if unknown in literals or f'"{unknown[1:-1]}"' not in query.sql_text:
                     raise
                 literals.add(unknown)
 
+    def _with_reduced_subqueries(self, text: str, values: dict[str, object]) -> str:
+        """Have ``EXISTS`` and ``IN`` look only at the distinct rows of their subqueries.
+
+        Spark would bring all rows of a key to one task and sort them, where one row is enough. A
+        subquery stays as written unless its plan gains a grouping and no join. One that is tied to
+        the outer row by an inequality would gain a nested loop.
+        """
+
+        def steps(statement: str) -> tuple[int, int]:
+            try:
+                plan = self._session.sql(f"EXPLAIN {statement}", values).first()[0]
+            except AnalysisException:
+                return 0, 0
+            return len(_JOIN_STEP.findall(plan)), len(_GROUPING_STEP.findall(plan))
+
+        # From the last to the first, so that those still to come keep their places.
+        for opening in reversed(list(_MEMBERSHIP_TEST.finditer(_blanked(text)))):
+            reduced = _with_distinct(text, opening)
+            (joins, groupings), (new_joins, new_groupings) = steps(text), steps(reduced)
+            if new_joins == joins and new_groupings > groupings:
+                text = reduced
+        return text
+
 
 def storable(result: DataFrame) -> DataFrame:
     """A query result as files can hold it: repeated names get a suffix, bare nulls become text."""
@@ -168,6 +211,29 @@ def run_catalog(
     return Report(written["outcomes"].orderBy("run_order"), failures)
 
 
+def _size_tasks(session: SparkSession, tables: Iterable[DataFrame]) -> None:
+    """Cut the session's scans and shuffles by rows, once a table is too much for one task.
+
+    Spark cuts files and merges shuffle partitions by their compressed size. Repetitive columns have
+    next to none, so it would hand one task tens of millions of rows to sort or group.
+    """
+    counts = run_together(session, [partial(_readable_rows, table) for table in tables])
+    tasks = math.ceil(max(counts, default=0) / _ROWS_PER_TASK)
+    if tasks > 1:
+        splits = session.conf.get(_SPLITS_SETTING, None) or session.sparkContext.defaultParallelism
+        session.conf.set(_SPLITS_SETTING, max(tasks, int(splits)))
+        session.conf.set(PARTITIONS_SETTING, max(tasks, shuffle_partitions(session)))
+        session.conf.set(_COALESCE_SETTING, False)
+
+
+def _readable_rows(table: DataFrame) -> int:
+    try:
+        return table.count()
+    except STEP_ERRORS:
+        # The queries that read this table will report the error, and the others can still run.
+        return 0
+
+
 def _run_in_full(result: DataFrame, preview_rows: int) -> tuple[int, list[str]]:
     """A result's size and first rows. Nothing else of it is kept, or even sorted.
 
@@ -181,6 +247,19 @@ def _run_in_full(result: DataFrame, preview_rows: int) -> tuple[int, list[str]]:
     return count, [row.cells for row in preview]
 
 
+def _with_distinct(text: str, opening: re.Match) -> str:
+    """Wrap the subquery that follows ``opening``, up to its closing bracket, in a ``DISTINCT``."""
+    start, columns = opening.end(), "1" if opening[1] else "*"
+    depths = accumulate((sign == "(") - (sign == ")") for sign in _blanked(text)[start:])
+    end = start + len(list(takewhile(lambda depth: depth >= 0, depths)))
+    return f"{text[:start]}SELECT DISTINCT {columns} FROM ({text[start:end]}){text[end:]}"
+
+
+def _blanked(text: str) -> str:
+    """The text with spaces in place of its comments and of all that is quoted."""
+    return _QUOTED_OR_COMMENT.sub(lambda token: " " * len(token[0]), text)
+
+
 def _with_spark_dates(text: str) -> str:
     """Respell the two SQLite date idioms that saved questions commonly use and Spark lacks."""
 

@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections import Counter
 from datetime import date
 from functools import partial
 from numbers import Number
@@ -16,13 +17,22 @@ from liftgauge.mailing import jobs
 from liftgauge.mailing import queries as mailing
 from liftgauge.mailing.activity import SunsetPolicy
 from liftgauge.plans.report import Question, publish
-from liftgauge.plans.saved_sql import SavedQuery, SqlDesk
+from liftgauge.plans.saved_sql import SavedQuery, SqlDesk, run_catalog
 from liftgauge.questions.jobs import answer_folders
 from liftgauge.questions.queries import saved_question_answers
-from liftgauge.runtime import shared_folder
+from liftgauge.runtime import PARTITIONS_SETTING, configured, shared_folder
 from liftgauge.sources.outputs import OutputFolder
 from liftgauge.sources.tables import read_table, read_tables
-from tests.helpers import data_dir, files_under, row_traffic, rows, run_sql, store, write_file
+from tests.helpers import (
+    data_dir,
+    files_under,
+    plan_of,
+    row_traffic,
+    rows,
+    run_sql,
+    store,
+    write_file,
+)
 
 
 @pytest.mark.parametrize(
@@ -89,6 +99,86 @@ def test_only_the_preview_of_a_result_is_kept_and_its_rest_is_not_sorted(spark,
     assert traffic["shuffled"] < 100 and files_under(Path(shared_folder(spark))) == scratch
 
 
+def test_rows_that_compress_well_are_not_heaped_on_few_tasks(spark, tmp_path):
+    emails = spark.range(6_000_000).selectExpr("id div 10000 AS send_id")
+    emails.write.option("maxRecordsPerFile", 250_000).parquet(f"{tmp_path}/engagement.parquet")
+    few_tasks = {
+        PARTITIONS_SETTING: "2",
+        "spark.sql.files.minPartitionNum": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, few_tasks):
+        settings = spark.conf.getAll
+        desk = SqlDesk(spark, lambda session: read_tables(session, str(tmp_path), ["engagement"]))
+        assert spark.conf.getAll == settings
+    for source in ("engagement", "engagement JOIN range(700) ON send_id = id"):
+        tasks = desk.result(SavedQuery("q.sql", f"SELECT spark_partition_id() task FROM {source}"))
+        loads = [load for _, load in rows(tasks.groupBy("task").count())]
+        assert sum(loads) == 6_000_000 and max(loads) <= 1_500_000
+
+
+@pytest.mark.parametrize(
+    "unsent",
+    [
+        "NOT EXISTS (SELECT 1 FROM emails e WHERE e.send_id = s.id)",
+        "not exists ( -- any (\n select * from emails where (send_id = s.id) and ')' <> :who)",
+        "id NOT IN (SELECT send_id FROM emails)",
+    ],
+)
+def test_a_membership_test_shuffles_keys_and_not_their_rows(spark, unsent):
+    def tables(session):
+        return {"emails": session.range(0, 50_000, 1, 4).selectExpr("id % 3 AS send_id")}
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        desk = SqlDesk(spark, tables, {"who": "me"})
+    result = desk.result(SavedQuery("q.sql", f"SELECT id FROM range(5) s WHERE {unsent};"))
+    with row_traffic(spark) as traffic:
+        assert sorted(rows(result)) == [(3,), (4,)]
+    assert 0 < traffic["shuffled"] < 100
+
+
+@pytest.mark.parametrize(
+    "test",
+    [
+        "EXISTS (SELECT map(1, v) FROM e WHERE e.k <=> s.k)",
+        "EXISTS (SELECT count(*) FROM e WHERE e.k = s.k)",
+        "EXISTS (SELECT 1 FROM e WHERE e.k = s.k HAVING count(*) = 0)",
+        "EXISTS (SELECT v FROM e WHERE e.k = s.k GROUP BY 1 HAVING count(*) > 1)",
+        "EXISTS (SELECT 1 FROM e WHERE e.k = s.k ORDER BY v LIMIT 1 OFFSET 1)",
+        "EXISTS (SELECT k FROM e WHERE k = 1 EXCEPT ALL SELECT 1)",
+        "EXISTS (SELECT 1 FROM e WHERE e.k = s.k AND v IN (SELECT v FROM e WHERE k = 2))",
+        "k NOT IN (SELECT k FROM e)",
+        "k NOT IN (SELECT v FROM e WHERE e.k = s.k)",
+        "0 IN (SELECT count(*) FROM e WHERE e.k = s.k)",
+        "(k, k) IN (SELECT k, k FROM e)",
+        r"length('it\'s IN (SELECT 1)') = 18",
+    ],
+)
+def test_membership_tests_answer_as_they_are_written(spark, test):
+    text = f"""WITH s(k) AS (VALUES (1), (1), (2), (3), (NULL)),
+                    e(k, v) AS (VALUES (1, 5), (1, 5), (1, NULL), (2, 7), (NULL, 7))
+               SELECT k FROM s WHERE {test}"""
+    result = SqlDesk(spark, lambda _: {}).result(SavedQuery("q.sql", text))
+    assert Counter(rows(result)) == Counter(rows(spark.sql(text)))
+
+
+def test_a_subquery_tied_by_an_inequality_gains_no_join(spark):
+    text = """SELECT id FROM range(9) a
+              WHERE EXISTS (SELECT 1 FROM range(9) b WHERE b.id % 3 = a.id % 3 AND b.id > a.id)"""
+    result = SqlDesk(spark, lambda _: {}).result(SavedQuery("q.sql", text))
+    assert len(rows(result)) == 6 and plan_of(result).count("Join") == 1
+
+
+def test_an_unreadable_table_fails_only_the_questions_that_read_it(spark, tmp_path):
+    folder = store(tmp_path, {"sound": spark.range(3)})
+    # A corrupt file, made up for the test.
+    write_file(tmp_path / "sends.parquet", "not Parquet")
+    desk = SqlDesk(spark, lambda session: read_tables(session, folder, ["sends", "sound"]))
+    saved = [SavedQuery(f"{name}.sql", f"SELECT * FROM {name}") for name in ("sends", "sound")]
+    report = run_catalog(desk, saved, OutputFolder(spark, f"{tmp_path}/out"))
+    assert rows(report.headline.select("status", "row_count")) == [("error", None), ("ok", 3)]
+
+
 def test_parameters_are_bound_as_values(spark, awkward_dir, tmp_path):
     text = "SELECT date(:as_of, '-1 day') AS day, :suppress_days AS days, :who AS who, ':who' AS t"
     write_file(tmp_path / "1.sql", f"-- Who, as of :as_of?\n{text}")
